@@ -1,0 +1,26 @@
+"""Ready-made queries: every view, report and job as a function of ``(spark, data_dir)``.
+
+``data_dir`` holds a snapshot of the CRM as Parquet data, ``<table>.parquet``; see
+:class:`~leadlake.queries.snapshot.Snapshot`. Each query fixes the parameters of one function from
+``plans``, ``jobs`` or ``streaming``; call that function itself to choose others. The snapshot is
+never changed: jobs write to a new folder under ``spark.checkpoint.dir``.
+
+The folder ``sql`` states many of the results a second time, in plain DuckDB SQL. The tests compare
+the two.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+from string import Template
+
+
+class _Statements(dict):
+    def __missing__(self, name: str) -> str:
+        return plain_sql(name)
+
+
+def plain_sql(name: str) -> str:
+    """The SQL statement of a query. In its file, ``$other`` stands for another statement."""
+    text = files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return Template(text.strip()).substitute(_Statements())

@@ -1,0 +1,62 @@
+"""Checking landed pages, and each cleaning rule applied to the fields that exercise it most."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake.model import Field, Kind
+from leadlake.queries.snapshot import Snapshot
+from leadlake.sources import entities, pages
+from leadlake.sources.entities import clean_fields
+
+
+def validate_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed pages are unreadable, empty, or hold records without an id."""
+    return pages.validate_pages(Snapshot(spark, data_dir).pages())
+
+
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message bodies made safe for CSV files and databases, whole and capped at 32."""
+    fields = {Field("body"): "body", Field("body_capped", cap=32): "body"}
+    return clean_fields(Snapshot(spark, data_dir).pages(), entities.MESSAGES, fields)
+
+
+def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrays, objects and booleans of contacts as the flat text that is stored."""
+    fields = {
+        Field("tag_list"): "tags",
+        Field("lead_source"): "source",
+        Field("custom_fields"): "customFields",
+        Field("dnd"): "dnd",
+    }
+    return clean_fields(Snapshot(spark, data_dir).pages(), entities.CONTACTS, fields)
+
+
+def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids, email addresses and phone numbers of contacts, normalised."""
+    fields = {
+        Field("contact_id", Kind.ID): "id",
+        Field("assigned_to_user_id", Kind.ID): "assignedTo",
+        Field("email", Kind.EMAIL): "email",
+        Field("phone", Kind.PHONE): "phone",
+    }
+    return clean_fields(Snapshot(spark, data_dir).pages(), entities.CONTACTS, fields)
+
+
+def clean_numbers_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loosely typed counts and yes-or-no values of conversations."""
+    fields = {
+        Field("unread_count", Kind.INTEGER): "unreadCount",
+        Field("is_starred", Kind.FLAG): "starred",
+    }
+    return clean_fields(Snapshot(spark, data_dir).pages(), entities.CONVERSATIONS, fields)
+
+
+def clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISO and epoch times of contacts in UTC, and their dates of birth."""
+    fields = {
+        Field("date_added_utc", Kind.TIME): "dateAdded",
+        Field("date_updated_utc", Kind.TIME): "dateUpdated",
+        Field("date_of_birth", Kind.DATE): "dateOfBirth",
+    }
+    return clean_fields(Snapshot(spark, data_dir).pages(), entities.CONTACTS, fields)

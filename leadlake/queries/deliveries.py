@@ -1,0 +1,67 @@
+"""The jobs that hand warehouse data on: files, a database, stored reports and scores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake import model
+from leadlake.jobs import export, propensity, reporting, tags
+from leadlake.queries.snapshot import BOUGHT_LISTS, Snapshot, warehouse
+from leadlake.session import scratch_folder
+from leadlake.sources.database import Database
+
+
+def export_csv_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export contacts, conversations and messages; return the lines found in the files."""
+    snapshot = Snapshot(spark, data_dir)
+    exports = snapshot.new_exports()
+    export.export_tables(snapshot.warehouse(), exports)
+    return export.exported_lines(exports.files())
+
+
+def backfill_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all messages of the conversations active in the last 90 days, and list them."""
+    stored = export.backfill_messages(warehouse(spark, data_dir), scratch_folder(spark, "backfill"))
+    return stored.select(
+        "message_id",
+        "conversation_id",
+        "direction",
+        "date_added_utc",
+        "driver_contact_id",
+        "driver_location_id",
+        "last_message_date_utc",
+    )
+
+
+def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the deals to an embedded database, reload them, and read them back."""
+    deals, table = warehouse(spark, data_dir).opportunities, model.OPPORTUNITIES
+    database = Database.embedded(spark)
+    database.write(deals, table)
+    database.write(deals, table, truncate=True)
+    return database.read(table)
+
+
+def build_tag_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tag catalogue as an audited file, and return it."""
+    snapshot = Snapshot(spark, data_dir)
+    return tags.build_tag_taxonomy(snapshot.warehouse(), snapshot.new_exports())
+
+
+def executive_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the owner's twenty standing reports; return the number of rows of each."""
+    folder = scratch_folder(spark, "executive")
+    run = reporting.executive_report_run(warehouse(spark, data_dir), folder, BOUGHT_LISTS)
+    return run.drop("seconds")
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the data behind all dashboard pages; return the number of rows of each dataset."""
+    folder = scratch_folder(spark, "dashboard")
+    return reporting.dashboard_refresh(warehouse(spark, data_dir), folder)
+
+
+def reply_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from older leads who replies, and score those of the last 30 days."""
+    state = warehouse(spark, data_dir)
+    return propensity.reply_propensity(state, scratch_folder(spark, "model"), state.days_ago(30))

@@ -1,0 +1,72 @@
+"""The extract jobs: from landed pages to audited CSV shards with manifests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake.jobs import extract
+from leadlake.queries.snapshot import REFRESH_TIME, Snapshot
+from leadlake.sources import entities, manifests
+
+
+def extract_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed contacts as resumable shards; return the records."""
+    snapshot = Snapshot(spark, data_dir)
+    return extract.extract_entity(snapshot.pages(), entities.CONTACTS, snapshot.new_exports())
+
+
+def extract_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed conversations as resumable shards; return the records."""
+    snapshot = Snapshot(spark, data_dir)
+    return extract.extract_entity(snapshot.pages(), entities.CONVERSATIONS, snapshot.new_exports())
+
+
+def extract_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed messages, of either page shape, as resumable shards; return the records."""
+    snapshot = Snapshot(spark, data_dir)
+    return extract.extract_entity(snapshot.pages(), entities.MESSAGES, snapshot.new_exports())
+
+
+def extract_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed deals as resumable shards; return the records."""
+    snapshot = Snapshot(spark, data_dir)
+    return extract.extract_entity(snapshot.pages(), entities.OPPORTUNITIES, snapshot.new_exports())
+
+
+def extract_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the last 90 days of calendar events as resumable shards; return the records."""
+    snapshot = Snapshot(spark, data_dir)
+    return extract.extract_appointments(snapshot.pages(), snapshot.new_exports())
+
+
+def extract_boards_and_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one file of boards and one of stages; return the stages with their boards."""
+    snapshot = Snapshot(spark, data_dir)
+    return extract.extract_boards_and_stages(snapshot.pages(), snapshot.new_exports())
+
+
+def extract_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed users as one file; return the records."""
+    snapshot = Snapshot(spark, data_dir)
+    return extract.extract_dimension(snapshot.pages(), entities.USERS, snapshot.new_exports())
+
+
+def extract_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed custom-field definitions as one file; return the records."""
+    snapshot = Snapshot(spark, data_dir)
+    exports = snapshot.new_exports()
+    return extract.extract_dimension(snapshot.pages(), entities.CUSTOM_FIELDS, exports)
+
+
+def extract_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the conversations and deals changed since the last manifest as increments."""
+    snapshot = Snapshot(spark, data_dir)
+    since = manifests.start_times(snapshot.manifest_entries(), REFRESH_TIME)
+    return extract.extract_increments(snapshot.pages(), snapshot.new_exports(), since)
+
+
+def resolve_referenced_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the users who own contacts or deals; return every owner, found or not."""
+    snapshot = Snapshot(spark, data_dir)
+    exports = snapshot.new_exports()
+    return extract.resolve_referenced_users(snapshot.warehouse(), snapshot.pages(), exports)

@@ -1,0 +1,59 @@
+"""The jobs that change the warehouse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake import model
+from leadlake.jobs import load, refresh, tags
+from leadlake.plans import views
+from leadlake.queries.snapshot import REFRESH_TIME, UPSERT_RUN_TIME, Snapshot
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all full extracts into an empty warehouse; return the counts per entity."""
+    snapshot = Snapshot(spark, data_dir)
+    return load.load_warehouse(snapshot.shards(), snapshot.new_store())
+
+
+def load_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the deals table from its shards; return it with each row's file and number."""
+    snapshot = Snapshot(spark, data_dir)
+    store, table = snapshot.working_copy(), model.OPPORTUNITIES
+    _, origins = load.load_table(snapshot.shards(), table, store, truncate=True)
+    return store.table(table).read().join(origins, table.key)
+
+
+def upsert_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge this run's newest increment into the conversations; return the merged table."""
+    snapshot = Snapshot(spark, data_dir)
+    files, table = snapshot.shards(), model.CONVERSATIONS
+    increment = load.latest_increment(files, table, UPSERT_RUN_TIME)
+    return load.upsert_increment(files, table, snapshot.working_copy(), increment)
+
+
+def append_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed to the stored messages, each key once; return the rows added."""
+    snapshot = Snapshot(spark, data_dir)
+    return load.append_new_messages(snapshot.feed(), snapshot.working_copy())
+
+
+def build_contact_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the bridge table of contacts and their tags, and return it."""
+    return tags.build_contact_tags(Snapshot(spark, data_dir).working_copy())
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the landed pulls; return what became of each conversation, deal and message."""
+    snapshot = Snapshot(spark, data_dir)
+    store = snapshot.working_copy()
+    run = refresh.daily_refresh(snapshot.pages(), snapshot.manifest_entries(), store, REFRESH_TIME)
+    return run.table_states(store)
+
+
+def raw_pages_to_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new warehouse from the landed pages alone, and report its daily funnel."""
+    snapshot = Snapshot(spark, data_dir)
+    store = snapshot.new_store()
+    load.load_pages(snapshot.pages(), store)
+    return views.daily_lead_funnel(store.snapshot(REFRESH_TIME))

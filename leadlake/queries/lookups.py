@@ -1,0 +1,62 @@
+"""Searches, latest-row lists and ad hoc SQL, each with an example request."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake.operators import selection
+from leadlake.plans import adhoc, lookups
+from leadlake.queries.snapshot import warehouse
+
+STALE_LEADS_BY_OWNER_AND_SOURCE = """
+    SELECT assigned_to_user_id, lead_source, count(*) AS stale_leads
+    FROM activity_decay
+    WHERE decay_bucket IN (:bucket, :other_bucket)
+    GROUP BY assigned_to_user_id, lead_source
+    ORDER BY stale_leads DESC, assigned_to_user_id, lead_source
+"""
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A parameterised statement over a view: stale leads by owner and source."""
+    buckets = {"bucket": "Cold", "other_bucket": "Dormant"}
+    return adhoc.adhoc_sql(warehouse(spark, data_dir), STALE_LEADS_BY_OWNER_AND_SOURCE, buckets)
+
+
+def keyset_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next ten pages of contacts after a cursor."""
+    contacts = warehouse(spark, data_dir).contacts
+    listed = contacts.select("contact_id", "date_added_utc", "full_name")
+    cursor = ("2023-12-15T15:05:00Z", "a")
+    return selection.keyset_slice(listed, "date_added_utc", "contact_id", cursor)
+
+
+def search_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 newest won deals, with their contact, board and stage."""
+    return lookups.search_opportunities(warehouse(spark, data_dir), opp_status="won")
+
+
+def search_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 conversations whose last message is the newest email."""
+    return lookups.search(warehouse(spark, data_dir), "conversations", last_message_type="TYPE_EMAIL")
+
+
+def search_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 latest appointments that were missed or cancelled."""
+    missed = ["noshow", "cancelled"]
+    return lookups.search(warehouse(spark, data_dir), "appointments", appointment_status=missed)
+
+
+def find_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 newest contacts with a fragment in their name, email or phone."""
+    return lookups.find_contact(warehouse(spark, data_dir), " VELMAR ")
+
+
+def recent_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 conversations with the latest activity."""
+    return lookups.recent_conversations(warehouse(spark, data_dir))
+
+
+def recent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 latest messages, with the name of the contact."""
+    return lookups.recent_messages(warehouse(spark, data_dir))

@@ -1,0 +1,65 @@
+"""Audits of the export folder, its manifests, and the health of the warehouse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake.jobs import health, quality
+from leadlake.operators import audit
+from leadlake.plans import preload
+from leadlake.queries.snapshot import REFRESH_TIME, REPORT_TIME, Snapshot, warehouse
+from leadlake.session import scratch_folder
+from leadlake.sources import manifests
+
+
+def audit_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit every shard, store the findings, and say which extracts may be loaded."""
+    return quality.audit_files(Snapshot(spark, data_dir).shards(), scratch_folder(spark, "audit"))
+
+
+def audit_file_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard, the faults of encoding and line ends that would break a bulk loader."""
+    return audit.byte_report(audit.file_findings(Snapshot(spark, data_dir).shards()))
+
+
+def audit_shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard, the rows of the wrong width and the rows without a key."""
+    return audit.row_report(audit.file_findings(Snapshot(spark, data_dir).shards()))
+
+
+def audit_shard_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsafe cells per shard, column and kind of issue."""
+    return audit.field_report(audit.file_findings(Snapshot(spark, data_dir).shards()))
+
+
+def audit_long_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's five longest cells of over 1,000 characters."""
+    return audit.long_cell_report(audit.file_findings(Snapshot(spark, data_dir).shards()))
+
+
+def build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the manifests of extracts that have none; return the shards that they list."""
+    snapshot = Snapshot(spark, data_dir)
+    entries = snapshot.manifest_entries()
+    return quality.build_manifests(snapshot.shards(), entries, snapshot.new_exports())
+
+
+def verify_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shard is present, listed, complete, unchanged and of the right schema."""
+    snapshot = Snapshot(spark, data_dir)
+    return manifests.verify_manifests(snapshot.shards(), snapshot.manifest_entries())
+
+
+def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the next incremental pull of each entity must start."""
+    return manifests.high_water_marks(Snapshot(spark, data_dir).manifest_entries(), REFRESH_TIME)
+
+
+def preload_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day lead funnel straight from the shards, before anything is loaded."""
+    return preload.preload_funnel(Snapshot(spark, data_dir).shards(), REPORT_TIME)
+
+
+def warehouse_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and freshness of every table and view."""
+    return health.warehouse_health(warehouse(spark, data_dir))

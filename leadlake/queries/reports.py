@@ -1,0 +1,254 @@
+"""Sales reports, with the parameters at which they are usually read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake.jobs.reporting import SMALLEST_TAG_SHOWN
+from leadlake.plans import agents, deals, duplicates, funnel, messaging, profiles, responses, tags
+from leadlake.queries.snapshot import BOUGHT_LISTS, warehouse
+
+
+def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline numbers."""
+    return profiles.kpi_totals(warehouse(spark, data_dir))
+
+
+def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of totals, date coverage and engagement."""
+    return profiles.warehouse_summary(warehouse(spark, data_dir))
+
+
+def warehouse_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent sources, states, owners and kinds of conversation and message."""
+    return profiles.warehouse_top_values(warehouse(spark, data_dir))
+
+
+def phone_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contacts have a missing or malformed phone number."""
+    return profiles.phone_quality(warehouse(spark, data_dir))
+
+
+def audit_warehouse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cells that would fail an export's audit, per table, column and issue."""
+    return profiles.audit_warehouse_fields(warehouse(spark, data_dir))
+
+
+def orphaned_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link between two tables, the rows that point to no row."""
+    return profiles.orphaned_references(warehouse(spark, data_dir))
+
+
+def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, conversations and messages with their personal fields masked."""
+    return profiles.mask_personal_data(warehouse(spark, data_dir))
+
+
+def duplicate_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People entered as several leads, found by a shared phone or email."""
+    return duplicates.duplicate_contact_groups(warehouse(spark, data_dir))
+
+
+def daily_lead_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New leads per day over the last 60 and the last 30 days."""
+    return funnel.daily_lead_trend(warehouse(spark, data_dir))
+
+
+def funnel_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 100 rows of the daily funnel for the first four weeks of 2024."""
+    return funnel.funnel_by_date(warehouse(spark, data_dir), "2024-01-01", "2024-01-28")
+
+
+def funnel_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four funnel stages for each of the last 30 days, with totals."""
+    return funnel.funnel_window(warehouse(spark, data_dir))
+
+
+def funnel_window_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four funnel stages per day and lead source over the last 30 days, with totals."""
+    return funnel.funnel_window(warehouse(spark, data_dir), by_source=True)
+
+
+def funnel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the funnel view and the looser pre-load rules part, day by day."""
+    return funnel.funnel_reconciliation(warehouse(spark, data_dir))
+
+
+def recent_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the 12 newest weekly cohorts are converting."""
+    return funnel.recent_cohorts(warehouse(spark, data_dir))
+
+
+def rank_lead_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 sources with the most leads."""
+    return funnel.rank_lead_sources(warehouse(spark, data_dir))
+
+
+def activity_decay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale the contact base is."""
+    return funnel.activity_decay_summary(warehouse(spark, data_dir))
+
+
+def rank_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top agents by deals won, and by messages sent this week."""
+    return agents.rank_agents(warehouse(spark, data_dir))
+
+
+def agent_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every agent with name and measures, the 15 most active, and team totals."""
+    return agents.agent_directory(warehouse(spark, data_dir))
+
+
+def stale_leads_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 agents with the most cold and dormant leads."""
+    return agents.stale_leads_by_agent(warehouse(spark, data_dir))
+
+
+def agent_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 agents who sent most over the last seven days."""
+    return agents.agent_throughput(warehouse(spark, data_dir))
+
+
+def response_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and delay of first replies per response bucket."""
+    return responses.response_sla(warehouse(spark, data_dir))
+
+
+def response_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response buckets and exact percentiles for the last 30 days, from messages alone."""
+    return responses.response_distribution(warehouse(spark, data_dir))
+
+
+def median_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median first-response time by agent, conversation type, weekday and hour."""
+    return responses.median_response_times(warehouse(spark, data_dir))
+
+
+def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated first-response percentiles per month and overall."""
+    return responses.approx_response_percentiles(warehouse(spark, data_dir))
+
+
+def awaiting_reply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 latest leads who wrote in the last day and are still waiting for an answer."""
+    return responses.awaiting_reply(warehouse(spark, data_dir))
+
+
+def sms_touch_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts by how many text messages they have been sent."""
+    return messaging.sms_touch_histogram(warehouse(spark, data_dir))
+
+
+def hourly_message_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which hours outbound messages go out, per type and overall."""
+    return messaging.hourly_message_totals(warehouse(spark, data_dir))
+
+
+def message_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types of outbound message that are in use."""
+    return messaging.message_types(warehouse(spark, data_dir))
+
+
+def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday-by-hour matrix of outbound messages."""
+    return messaging.heatmap_matrix(warehouse(spark, data_dir))
+
+
+def busiest_message_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 busiest combinations of direction, weekday and hour."""
+    return messaging.busiest_message_slots(warehouse(spark, data_dir))
+
+
+def message_time_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message counts for every hour of the day and every weekday."""
+    return messaging.message_time_histograms(warehouse(spark, data_dir))
+
+
+def approx_heatmap_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated conversations and contacts reached per weekday and hour, with subtotals."""
+    return messaging.approx_heatmap_reach(warehouse(spark, data_dir))
+
+
+def new_leads_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 tags that this week's new leads carry most."""
+    return tags.new_leads_by_tag(warehouse(spark, data_dir))
+
+
+def best_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 large lead lists whose contacts reply most."""
+    return tags.best_tags(warehouse(spark, data_dir))
+
+
+def dead_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead lists from which nobody has ever replied."""
+    return tags.dead_lists(warehouse(spark, data_dir))
+
+
+def rank_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 tags with the most contacts."""
+    return tags.rank_tags(warehouse(spark, data_dir))
+
+
+def tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply rate and wins of every tag that the dashboard can show."""
+    return tags.tag_performance(warehouse(spark, data_dir), SMALLEST_TAG_SHOWN)
+
+
+def reply_rate_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply rates of the bought lead lists."""
+    return tags.reply_rate_by_tag(warehouse(spark, data_dir), BOUGHT_LISTS)
+
+
+def tag_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 tags whose contacts reply most, and the 30 whose contacts reply least."""
+    return tags.tag_extremes(warehouse(spark, data_dir))
+
+
+def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 most used tags, and the size of the tag catalogue."""
+    return tags.tag_usage(warehouse(spark, data_dir))
+
+
+def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 pairs of tags that most often sit on the same contact."""
+    return tags.tag_cooccurrence(warehouse(spark, data_dir))
+
+
+def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of tags that at least 2% of tagged contacts carry."""
+    return tags.frequent_tag_sets(warehouse(spark, data_dir))
+
+
+def deal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's deals by board and status, with those added this week."""
+    return deals.deal_snapshot(warehouse(spark, data_dir))
+
+
+def board_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every board with its number of stages and its open, lost and won deals."""
+    return deals.board_overview(warehouse(spark, data_dir))
+
+
+def opportunities_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, value and idle time of deals per stage, with the ten worst bottlenecks."""
+    return deals.opportunities_by_stage(warehouse(spark, data_dir))
+
+
+def stale_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 stages with the most open deals that have not moved for over 30 days."""
+    return deals.stale_opportunities(warehouse(spark, data_dir))
+
+
+def wins_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every won deal, latest first, with its agent, board and days to close."""
+    return deals.wins_ledger(warehouse(spark, data_dir))
+
+
+def conversion_stage_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board, the deals in texting, response, appointment and closing stages."""
+    return deals.conversion_stage_map(warehouse(spark, data_dir))
+
+
+def deal_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every board's status mix and the 25 fullest stages, orphaned deals included."""
+    return deals.deal_health(warehouse(spark, data_dir))

@@ -1,0 +1,63 @@
+"""The inputs of the ready-made queries, and the fixed instants at which they are evaluated."""
+
+from __future__ import annotations
+
+import string
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake.session import scratch_folder
+from leadlake.sources import feed, manifests, pages, shards
+from leadlake.sources.exports import ExportFolder
+from leadlake.warehouse import Warehouse, WarehouseStore
+
+# Pinning the clock makes every result repeatable. The command line defaults to the real time.
+REPORT_TIME = datetime(2024, 1, 31, 6, 30, tzinfo=UTC)
+UPSERT_RUN_TIME = datetime(2024, 1, 31, 10, 0, tzinfo=UTC)
+REFRESH_TIME = datetime(2024, 2, 1, 6, 30, tzinfo=UTC)
+
+# The tags by which bought lead lists are known.
+BOUGHT_LISTS = tuple(f"list {letter}" for letter in string.ascii_lowercase[:15])
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A folder with the warehouse tables and with what is waiting to get into them."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"
+
+    def warehouse(self) -> Warehouse:
+        return Warehouse.open(self.spark, self.data_dir, REPORT_TIME)
+
+    def pages(self) -> DataFrame:
+        return pages.read_pages(self.spark, self.path("api_pages"))
+
+    def shards(self) -> DataFrame:
+        return shards.read_shard_table(self.spark, self.path("csv_shards"))
+
+    def manifest_entries(self) -> DataFrame:
+        return manifests.read_entry_table(self.spark, self.path("manifest_entries"))
+
+    def feed(self) -> DataFrame:
+        return feed.read_feed(self.spark, self.path("message_feed"))
+
+    def new_exports(self) -> ExportFolder:
+        return ExportFolder(self.spark, scratch_folder(self.spark, "exports"))
+
+    def new_store(self) -> WarehouseStore:
+        """An empty warehouse."""
+        return WarehouseStore(self.spark, scratch_folder(self.spark, "warehouse"))
+
+    def working_copy(self) -> WarehouseStore:
+        """A warehouse that starts as the snapshot's tables and can be changed."""
+        return WarehouseStore(self.spark, scratch_folder(self.spark, "warehouse"), self.data_dir)
+
+
+def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Snapshot(spark, data_dir).warehouse()

@@ -1,0 +1,72 @@
+"""The streaming jobs, each run until it has worked off everything that has landed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadlake import model
+from leadlake.operators.joins import union_all
+from leadlake.queries.snapshot import Snapshot
+from leadlake.session import scratch_folder
+from leadlake.sources import feed, pages, shards
+from leadlake.streaming import ingest, messages
+from leadlake.streaming.increments import IncrementUpserts
+from leadlake.streaming.runner import await_all
+
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pages into one table per entity; return the columns that all of them have."""
+    folder = scratch_folder(spark, "ingest")
+    landed = pages.stream_pages(spark, Snapshot(spark, data_dir).path("api_pages"))
+    await_all(*ingest.ingest_pages(landed, folder))
+    return union_all(
+        ingest.read_ingested(spark, folder, entity).select(
+            "page_id",
+            "record_no",
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.table.key).alias("row_id"),
+            "location_id",
+            "contact_id",
+            "date_added_utc",
+            "extracted_at_utc",
+        )
+        for entity in ingest.STREAMED
+    )
+
+
+def stream_upsert_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deal increments that pass the audit; return the current deals."""
+    snapshot = Snapshot(spark, data_dir)
+    upserts = IncrementUpserts(snapshot.working_copy(), model.OPPORTUNITIES)
+    await_all(upserts.start(shards.stream_shard_table(spark, snapshot.path("csv_shards"))))
+    return upserts.current.read()
+
+
+def stream_append_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each message of the feed once; return the table, with the added rows marked."""
+    snapshot = Snapshot(spark, data_dir)
+    store = snapshot.working_copy()
+    stored = store.table(model.MESSAGES)
+    before = stored.read()
+    await_all(messages.append_messages(_feed(spark, data_dir), store))
+    added = stored.read_batches(stored.current().batches)
+    return before.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep hourly counts of the feed's messages, each counted once; return them."""
+    volume = messages.HourlyVolume(spark, scratch_folder(spark, "hourly-volume"))
+    await_all(volume.start(_feed(spark, data_dir)))
+    return volume.counts.read(missing_ok=True)
+
+
+def stream_reply_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each conversation's first response and waiting state current; return them."""
+    replies = messages.ReplyState(spark, scratch_folder(spark, "reply-state"))
+    await_all(replies.start(_feed(spark, data_dir)))
+    return replies.state.read(missing_ok=True)
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.stream_feed(spark, Snapshot(spark, data_dir).path("message_feed"))

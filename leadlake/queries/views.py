@@ -1,0 +1,48 @@
+"""The eight analytic views."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake.plans import views
+from leadlake.queries.snapshot import warehouse
+
+
+def daily_lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and source: the leads, and how many replied, booked, showed and won."""
+    return views.daily_lead_funnel(warehouse(spark, data_dir))
+
+
+def funnel_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly cohort: how many leads reached each stage within a number of days."""
+    return views.funnel_cohorts(warehouse(spark, data_dir))
+
+
+def agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, messages, appointments and deals per agent."""
+    return views.agent_leaderboard(warehouse(spark, data_dir))
+
+
+def lead_source_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, engagement, wins and won value per lead source."""
+    return views.lead_source_roi(warehouse(spark, data_dir))
+
+
+def response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay from each conversation's first inbound message to the first answer."""
+    return views.response_times(warehouse(spark, data_dir))
+
+
+def message_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message volume and reach by direction, weekday, hour and type."""
+    return views.message_heatmap(warehouse(spark, data_dir))
+
+
+def tag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies, deals and wins per contact tag."""
+    return views.tag_engagement(warehouse(spark, data_dir))
+
+
+def activity_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact's last activity, and how stale it is."""
+    return views.activity_decay(warehouse(spark, data_dir))

@@ -1,0 +1,19 @@
+"""The message feed: cleaned messages as pulls delivered them, numbered by arrival."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
+
+from leadlake import model
+from leadlake.sources.tables import stream_parquet
+
+FEED_SCHEMA = StructType([StructField("feed_no", LongType()), *model.MESSAGES.schema])
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
+
+
+def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    return stream_parquet(spark, path, FEED_SCHEMA, files_per_batch)

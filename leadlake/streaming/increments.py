@@ -1,0 +1,65 @@
+"""Keeping a table current from a stream of CSV increments."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from leadlake.jobs.load import upsert_rows
+from leadlake.jobs.screening import screen_shards
+from leadlake.model import Table
+from leadlake.operators import audit, merge
+from leadlake.session import stage
+from leadlake.sources import shards
+from leadlake.sources.tables import StoredTable
+from leadlake.streaming.runner import for_each_batch
+from leadlake.warehouse import WarehouseStore
+
+log = logging.getLogger(__name__)
+
+VERDICT_SCHEMA = (
+    "extract_name string, files bigint, data_rows bigint, wrong_width_rows bigint, "
+    "field_issues bigint, total_issues bigint, passed boolean"
+)
+
+
+class IncrementUpserts:
+    """Applies a table's increments in order of name, skipping whole any that fails the audit.
+
+    Increments must arrive oldest first, each with all its files in one batch. The table gets one
+    more column, ``increment_name``, which says what last wrote a row.
+    """
+
+    def __init__(self, store: WarehouseStore, table: Table):
+        self.store = store
+        self.table = table
+        plain = store.table(table)
+        schema = table.schema.add("increment_name", "string")
+        self.current = StoredTable(store.spark, plain.path, schema, plain.seed)
+        self.verdicts = StoredTable(store.spark, f"{store.path}/audits/{table.name}", VERDICT_SCHEMA)
+
+    def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        increments = shards.increments_of(files, self.table)
+        return for_each_batch(increments, self.apply, f"{self.current.path}/_checkpoint", every)
+
+    def apply(self, files: DataFrame) -> None:
+        """Audit and merge one batch, which may hold any number of increments."""
+        verdicts, counts = stage(
+            audit.gate(audit.file_findings(files)), failed=F.count_if(~F.col("passed"))
+        )
+        upsert_rows(self.verdicts, verdicts, "extract_name")
+        if counts["failed"]:
+            log.warning("%d increments failed the audit: see %s", counts["failed"], self.verdicts.path)
+
+        passed = verdicts.where("passed").select("extract_name")
+        named = files.select("*", shards.extract_name())
+        screened = screen_shards(named.join(passed, "extract_name", "left_semi"), self.table)
+        screened.set_aside(self.store)
+
+        key = self.table.key
+        rows = screened.accepted.withColumn("increment_name", shards.extract_name())
+        counting = merge.first_per_key(rows, [key, "increment_name"], shards.FILE_ORDER)
+        upsert_rows(self.current, merge.last_per_key(counting, key, ["increment_name"]), key)

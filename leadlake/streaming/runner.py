@@ -1,0 +1,31 @@
+"""Starting streaming queries and waiting for them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+
+def resumable(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
+    """A writer that carries on from ``checkpoint``, once or at the interval ``every``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch to ``apply``, which must tolerate getting the last batch again."""
+    return resumable(stream, checkpoint, every).foreachBatch(lambda batch, _: apply(batch)).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
