@@ -1,178 +1,177 @@
 """Loosely typed JSON values, and how they are read as text, flags, numbers and times.
 
 The CRM sends the same field now as a number, now as text and now as an object. Records are
-therefore parsed with every declared field as a string, which accepts anything and keeps the key
-order of objects. That loses one fact: whether ``2``, ``true`` or ``[1]`` stood in quotes. It is
-looked up in the record, as a variant, only for the values where it makes a difference.
+therefore parsed with every field declared as a string, which accepts anything and keeps the key
+order of objects. By itself that would lose two things: whether ``2``, ``true`` or ``[1]`` stood
+in quotes, and the spelling of fractions, since Spark turns ``12500000.50`` into ``1.25000005E7``.
+
+:func:`self_describing` prepares JSON so that neither is lost. A *value* in this module is a string
+parsed from JSON so prepared: it is an array, object, boolean or number exactly if it looks like one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadlake.functions import times
-from leadlake.functions.text import clean_text, null_if_empty, strip
+from leadlake.functions.binding import let
+from leadlake.functions.text import clean_phone, clean_text, null_if_empty, strip
 
 # The words that mean yes and no, in lower case.
 TRUE_WORDS = ("1", "true", "t", "yes", "y")
 FALSE_WORDS = ("0", "false", "f", "no", "n")
 
-_NUMERAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
+# This goes in front of text that could pass for another type. It is white space, so every reader
+# trims it away without a rule of its own.
+_TEXT_MARK = "\N{OGHAM SPACE MARK}"
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_LOOSE_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-@dataclass(frozen=True, eq=False)
-class JsonValue:
-    """A value's ``text``, and its ``path`` within the JSON ``document`` that it came from.
+# A closing quote is followed only by punctuation, so in these patterns this is an opening one.
+_QUOTE = r'"(?<!\\")'
+_MISLEADING_TEXT = rf'{_QUOTE}(?=[\[{{{_TEXT_MARK}]|\\u1680|(?:true|false|{_NUMBER})")'
+_UP_TO_A_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_NUMBER})(?!\s*:)'
 
-    A value without a path is plain text.
-    """
 
-    text: Column
-    path: Column
-    document: Column
+def self_describing(json: Column | str) -> Column:
+    """JSON with misleading text marked and fractions put in quotes. Invalid JSON stays invalid."""
+    marked = F.regexp_replace(json, _MISLEADING_TEXT, f'"{_TEXT_MARK}')
+    return F.regexp_replace(marked, _UP_TO_A_FRACTION, '$1"$2"')
+
+
+def _compact_json(container: Column) -> Column:
+    """An array or object as it was sent, without white space and with non-ASCII text unescaped."""
+    bare_fractions = F.regexp_replace(container, f'{_QUOTE}({_NUMBER})"', "$1")
+    unmarked = F.regexp_replace(bare_fractions, _QUOTE + _TEXT_MARK, '"')
+
+    # Spark has escaped characters beyond U+FFFF, and spelled other escapes in upper case.
+    def restored(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"), F.lit(""))), "UTF-16BE")
+        escape = F.when(F.length(piece) == 12, character).otherwise(F.lower(piece))
+        return F.when(piece.startswith("\\u"), escape).otherwise(piece)
+
+    pieces = r"[^\\]++|\\uD[89AB]\w\w\\uD[C-F]\w\w|\\u\w{4}|\\."
+    return F.array_join(F.transform(F.regexp_extract_all(unmarked, F.lit(pieces), 0), restored), "")
+
 
-    @staticmethod
-    def plain(text: Column) -> JsonValue:
-        nothing = F.lit(None).cast("string")
-        return JsonValue(text, nothing, nothing)
+def _spelled(value: Column) -> Column:
+    """A value as the text that was sent for it; null if that is empty."""
+    return F.when(is_object(value) | is_array(value), _compact_json(value)).when(value != "", value)
 
-    @staticmethod
-    def unpacked(packed: Column, document: Column) -> JsonValue:
-        return JsonValue(packed["text"], packed["path"], document)
 
-    @cached_property
-    def packed(self) -> Column:
-        """Text and path as one struct, so that values can be put in an array."""
-        return F.named_struct(F.lit("text"), self.text, F.lit("path"), self.path)
+def of_text(text: Column) -> Column:
+    """Plain text as a value."""
+    return F.regexp_replace(text, rf"\A(?=[\[{{]|(?:true|false|{_NUMBER})\z)", _TEXT_MARK)
 
-    @cached_property
-    def is_text(self) -> Column:
-        typed = F.try_variant_get(F.try_parse_json(self.document), self.path, "variant")
-        return F.isnull(self.path) | F.equal_null(F.schema_of_variant(typed), F.lit("STRING"))
 
-    def _is_unquoted(self, looks_like: str) -> Column:
-        return F.when(self.text.rlike(looks_like), ~self.is_text).otherwise(False)
+def is_array(value: Column) -> Column:
+    return value.startswith("[")
 
-    @cached_property
-    def is_array(self) -> Column:
-        return self._is_unquoted(r"\A\[")
 
-    @cached_property
-    def is_object(self) -> Column:
-        return self._is_unquoted(r"\A\{")
+def is_filled_array(value: Column) -> Column:
+    """Never null: an absent value is no filled array."""
+    return F.coalesce(value.rlike(r"\A\[[^\]]"), F.lit(False))
 
-    @cached_property
-    def is_boolean(self) -> Column:
-        return self._is_unquoted(r"\A(?:true|false)\z")
 
-    @cached_property
-    def is_number(self) -> Column:
-        return self._is_unquoted(_NUMERAL)
+def is_object(value: Column) -> Column:
+    return value.startswith("{")
 
-    @property
-    def is_filled_array(self) -> Column:
-        return F.when(self.text != "[]", self.is_array).otherwise(False)
 
-    def or_else(self, other: JsonValue) -> JsonValue:
-        """This value, unless it is absent, null or empty text. Zero and junk count as values."""
-        return other.unless(self.text != "", self)
+def is_number(value: Column) -> Column:
+    return value.rlike(rf"\A{_NUMBER}\z")
 
-    def unless(self, condition: Column, other: JsonValue) -> JsonValue:
-        """This value, or ``other`` where ``condition`` holds; the document is that of ``other``."""
-        chosen = F.when(condition, other.packed).otherwise(self.packed)
-        return JsonValue.unpacked(chosen, other.document)
 
-    def member(self, name: str) -> JsonValue:
-        """A member of this value if it is an object; otherwise null."""
-        text = F.when(self.is_object, F.from_json(self.text, f"`{name}` string")[name])
-        return JsonValue(text, F.concat(self.path, F.lit(f".{name}")), self.document)
+def is_text(value: Column) -> Column:
+    return ~value.rlike(rf"\A(?:[\[{{]|(?:true|false|{_NUMBER})\z)")
 
-    def items(self) -> Column:
-        """The packed items of this value, which must be an array."""
 
-        def item(text: Column, index: Column) -> Column:
-            path = F.concat(self.path, F.lit("["), index.cast("string"), F.lit("]"))
-            return JsonValue(text, path, self.document).packed
+def either(value: Column, fallback: Column) -> Column:
+    """``value``, unless it is absent, null or empty text. Zero and junk count as values."""
+    return F.when(value != "", value).otherwise(fallback)
 
-        return F.transform(F.from_json(self.text, "array<string>"), item)
 
-    def first_item(self) -> JsonValue:
-        return JsonValue.unpacked(F.when(self.is_array, F.get(self.items(), 0)), self.document)
+def member(value: Column, name: str) -> Column:
+    """A member of an object; null for any other value."""
+    return F.when(is_object(value), F.from_json(value, f"`{name}` string")[name])
 
 
-def joined_names(*parts: JsonValue) -> JsonValue:
-    """The parts that are not empty, joined by spaces."""
-    return JsonValue.plain(F.concat_ws(" ", *(null_if_empty(part.text) for part in parts)))
+def items(value: Column) -> Column:
+    """The items of an array; null for any other value."""
+    return F.when(is_array(value), F.from_json(value, "array<string>"))
 
 
-def flat_text(value: JsonValue) -> Column:
+def joined(*values: Column) -> Column:
+    """The values that are not empty, as one text with spaces between them."""
+    return of_text(F.array_join(F.transform(F.array(*values), _spelled), " "))
+
+
+def flat_text(value: Column) -> Column:
     """Any value as one line of clean text, or null.
 
     Booleans become 1 and 0, and objects compact JSON. The items of an array are joined by ``|``:
     null and empty items are dropped, but one that merely cleans to nothing leaves an empty slot.
     """
-    cleaned = F.transform(
-        _leaves(value), lambda leaf: _scalar_text(JsonValue.unpacked(leaf, value.document))
-    )
-    joined = F.array_remove(F.array(F.array_join(cleaned, "|", "")), "")
-    return F.when(value.is_array, F.get(joined, 0)).otherwise(_scalar_text(value))
+    listed = F.array_join(F.transform(_leaves(value), _single_text), "|", "")
+    return F.when(is_array(value), let(listed, null_if_empty)).otherwise(_single_text(value))
 
 
-def _scalar_text(value: JsonValue) -> Column:
-    return F.when(value.is_boolean, _bit(value)).otherwise(clean_text(value.text))
+def _single_text(value: Column) -> Column:
+    return F.coalesce(_bit(value), let(_spelled(value), clean_text))
 
 
-def _bit(boolean: JsonValue) -> Column:
-    return F.when(boolean.text == "true", "1").otherwise("0")
+def _bit(value: Column) -> Column:
+    return F.when(value == "true", "1").when(value == "false", "0")
 
 
-def _leaves(array: JsonValue) -> Column:
-    """The packed items of an array, with arrays inside it opened in place, to any depth."""
+def _leaves(array: Column) -> Column:
+    """The items of an array that are not empty, with inner arrays opened in place, to any depth."""
 
-    def opened(packed: Column) -> Column:
-        value = JsonValue.unpacked(packed, array.document)
-        filled = F.filter(value.items(), lambda item: item["text"] != "")
+    def opened(value: Column) -> Column:
+        filled = F.filter(items(value), lambda item: item != "")
         # An inner array with nothing in it still takes one empty slot.
-        slots = F.get(F.filter(F.array(filled, F.array(F.lit(None))), lambda a: F.size(a) > 0), 0)
-        return F.when(value.is_array, slots).otherwise(F.array(packed))
+        slots = let(filled, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(F.lit([""])))
+        return F.when(is_array(value), slots).otherwise(F.array(value))
 
     # Each step opens one level, and there cannot be more levels than opening brackets.
-    steps = F.regexp_extract_all(array.text, F.lit(r"\["), 0)
-    start = F.array(array.packed).cast("array<struct<text: string, path: string>>")
+    steps = F.regexp_extract_all(array, F.lit(r"\["), 0)
+    start = F.array(array).cast("array<string>")
     return F.aggregate(steps, start, lambda values, _: F.flatten(F.transform(values, opened)))
 
 
-def flag(value: JsonValue) -> Column:
+def phone(value: Column) -> Column:
+    return let(_spelled(value), clean_phone)
+
+
+def flag(value: Column) -> Column:
     """A yes-or-no value, or null. Any number but 0 is true, whereas the text "2" is unknown."""
-    word = F.lower(strip(value.text))
-    return (
-        F.when(word.isin(*FALSE_WORDS), False)
-        .when(word.isin(*TRUE_WORDS), True)
-        .when(value.is_number, value.text.try_cast("double") != 0)
-    )
 
+    def meaning(word: Column) -> Column:
+        return F.when(word.isin(*FALSE_WORDS), False).when(word.isin(*TRUE_WORDS), True)
 
-def number(value: JsonValue) -> Column:
+    as_number = value.try_cast("double") != 0
+    return F.when(is_number(value), as_number).otherwise(let(F.lower(strip(value)), meaning))
+
+
+def number(value: Column) -> Column:
     """A number, numeric text or boolean as a decimal; null for anything else, such as "1,500"."""
-    numeral = strip(value.text)
-    digits = F.when(numeral.rlike(_NUMERAL), numeral).when(value.is_boolean, _bit(value))
-    return digits.try_cast("decimal(38,18)")
+    numeral = F.regexp_extract(strip(value), _LOOSE_NUMERAL, 0)
+    return F.coalesce(_bit(value), numeral).try_cast("decimal(38,18)")
 
 
-def whole_number(value: JsonValue) -> Column:
+def whole_number(value: Column) -> Column:
     """As :func:`number`, truncated toward zero."""
     return number(value).try_cast("long")
 
 
-def instant(value: JsonValue) -> Column:
+def instant(value: Column) -> Column:
     """A time given as ISO 8601 text, epoch seconds or epoch milliseconds; otherwise null."""
-    text = strip(value.text)
-    is_epoch = text.rlike(r"\A-?\d+\z") | value.is_number
-    epoch = F.array(text.try_cast("decimal(38,18)").try_cast("long"))
-    return F.coalesce(
-        times.parse_iso_time(text), F.when(is_epoch, F.get(F.transform(epoch, times.from_epoch), 0))
-    )
+
+    def read(text: Column) -> Column:
+        is_epoch = text.rlike(r"\A-?\d++\z") | is_number(value)
+        epoch = let(text.try_cast("decimal(38,18)").try_cast("long"), times.from_epoch)
+        return F.when(is_epoch, epoch).otherwise(times.parse_iso_time(text))
+
+    return let(strip(value), read)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadlake.functions.binding import let
+
 # Words that sources write where they mean "no value".
 MISSING_WORDS = ("none", "null", "nan", "undefined")
 
@@ -45,8 +47,8 @@ def clean_text(text: Column, collapse_spaces: bool = True) -> Column:
     line = composed(F.regexp_replace(printable, r"[\t\n\r]+", " "))
     if collapse_spaces:
         line = F.regexp_replace(line, SPACE + "{2,}", " ")
-    meaningful = F.regexp_extract_all(strip(line), F.lit(rf"(?s)\A(?!{_MISSING}).++"), 0)
-    return F.when(text.rlike(_ALREADY_CLEAN), text).when(text != "", F.get(meaningful, 0))
+    meaningful = let(strip(line), lambda rest: F.when(rest.rlike(rf"\A(?!{_MISSING}|\z)"), rest))
+    return F.when(text.rlike(_ALREADY_CLEAN), text).when(text != "", meaningful)
 
 
 def cap_length(text: Column, cap: int | None) -> Column:

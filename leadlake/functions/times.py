@@ -15,10 +15,10 @@ _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 # Epoch numbers of this magnitude or more are milliseconds rather than seconds.
 _MILLISECONDS_FROM = 10**12
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _ISO_TIME = rf"\A{_DATE}(?:[T ](\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)({_ZONE})?)?\z"
-_EXPORTED_TIME = rf"\A(?!0000){_DATE}T\d\d:\d\d:\d\d\.\d\d\dZ\z"
+_EXPORTED_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\d\.\d\d\dZ\z"
 
 
 def periods_since_epoch(time: Column | str, seconds: int) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from leadlake.functions import json_values, text, times
-from leadlake.functions.json_values import JsonValue
 from leadlake.model import Field, Kind
 
 # The columns that hold personal data.
@@ -24,18 +23,13 @@ PERSONAL_COLUMNS = (
     "address1",
 )
 
-
-def _phone(value: JsonValue) -> Column:
-    return text.clean_phone(value.text)
-
-
 # How each kind of column is read from a raw value, and what is then done to the reading.
-_READERS: dict[Kind, Callable[[JsonValue], Column]] = {
+_READERS: dict[Kind, Callable[[Column], Column]] = {
     Kind.TEXT: json_values.flat_text,
     Kind.ID: json_values.flat_text,
     Kind.EMAIL: json_values.flat_text,
     Kind.DATE: json_values.flat_text,
-    Kind.PHONE: _phone,
+    Kind.PHONE: json_values.phone,
     Kind.FLAG: json_values.flag,
     Kind.INTEGER: json_values.whole_number,
     Kind.COUNT: json_values.whole_number,
@@ -50,9 +44,9 @@ _FINISHERS: dict[Kind, Callable[[Column], Column]] = {
 
 
 def clean_values(
-    rows: DataFrame, values: Mapping[Field, JsonValue], document: Column, keep_cents: bool = False
+    rows: DataFrame, values: Mapping[Field, Column], keep_cents: bool = False
 ) -> DataFrame:
-    """Add or replace one typed, clean column per field, read from its value in ``document``.
+    """Add or replace one typed, clean column per field, read from its JSON value.
 
     A value that cannot be read becomes null and never fails the job. Money is cut to whole units
     unless ``keep_cents`` is set.
@@ -68,19 +62,12 @@ def clean_values(
     readings, cleaned = {}, {}
     for reader, fields in by_reader.items():
         name = f"_read_{reader.__name__}"
-        readings[name] = _read_together(reader, [values[field] for field in fields], document)
+        readings[name] = F.transform(F.array(*(values[field] for field in fields)), reader)
         for position, field in enumerate(fields):
             cleaned[field.name] = _finish(F.get(name, position), field)
     return rows.withColumns(readings).withColumns(cleaned).drop(*readings)
 
 
-def _read_together(
-    reader: Callable[[JsonValue], Column], values: list[JsonValue], document: Column
-) -> Column:
-    packed = F.array(*(value.packed for value in values))
-    return F.transform(packed, lambda value: reader(JsonValue.unpacked(value, document)))
-
-
 def _finish(reading: Column, field: Field) -> Column:
     if field.kind in _FINISHERS:
         reading = _FINISHERS[field.kind](reading)
@@ -95,15 +82,10 @@ def clean_columns(rows: DataFrame, *fields: Field, keep_cents: bool = False) ->
     """
     names = [field.name for field in fields]
     as_json = F.to_json(F.struct(*names), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    parsed = rows.withColumn("_json", as_json).withColumn(
-        "_texts", F.from_json("_json", ", ".join(f"`{name}` string" for name in names))
-    )
-    document = F.col("_json")
-    values = {
-        field: JsonValue(F.col("_texts")[field.name], F.lit(f"$['{field.name}']"), document)
-        for field in fields
-    }
-    return clean_values(parsed, values, document, keep_cents).select(*rows.columns)
+    schema = ", ".join(f"`{name}` string" for name in names)
+    parsed = rows.withColumn("_values", F.from_json(json_values.self_describing(as_json), schema))
+    values = {field: F.col("_values")[field.name] for field in fields}
+    return clean_values(parsed, values, keep_cents).select(*rows.columns)
 
 
 def mask_personal_columns(

@@ -11,16 +11,50 @@ the two.
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 from string import Template
 
+from pyspark.sql import DataFrame, SparkSession
 
-class _Statements(dict):
-    def __missing__(self, name: str) -> str:
-        return plain_sql(name)
+from leadlake.queries import (
+    cleaning,
+    deliveries,
+    extracts,
+    loads,
+    lookups,
+    quality,
+    reports,
+    streams,
+    views,
+)
+from leadlake.queries.snapshot import REPORT_TIME
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """All ready-made queries by name."""
+    modules = (views, reports, lookups, cleaning, extracts, quality, loads, deliveries, streams)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def has_plain_sql(name: str) -> bool:
+    return files(__package__).joinpath("sql", f"{name}.sql").is_file()
 
 
 def plain_sql(name: str) -> str:
-    """The SQL statement of a query. In its file, ``$other`` stands for another statement."""
+    """The SQL statement of a query, for a DuckDB connection whose time zone is UTC.
+
+    In its file, ``$now`` stands for the report time and any other ``$name`` for another file.
+    """
     text = files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return Template(text.strip()).substitute(_Statements())
+    template = Template(text.strip())
+    parts = {part: plain_sql(part) for part in template.get_identifiers() if part != "now"}
+    return template.substitute(parts, now=f"(TIMESTAMPTZ '{REPORT_TIME}')")

@@ -2,7 +2,7 @@
 
 Each entity has a small function that says which raw value feeds which column. How the value is
 then cleaned follows from the column's declaration in :mod:`leadlake.model`. The CRM has renamed
-fields over time and may send either name, which is what ``or_else`` is for.
+fields over time and may send either name, which is what ``either`` is for.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.functions import json_values
-from leadlake.functions.json_values import JsonValue, joined_names
+from leadlake.functions.json_values import either, member
 from leadlake.functions.text import strip
 from leadlake.model import Table
 from leadlake.operators.cleaning import clean_values
@@ -24,38 +24,38 @@ from leadlake.sources.pages import page_records
 # The order in which records arrived.
 ARRIVAL = ("page_id", "record_no")
 
-# A raw value is cleaned as its column demands; a finished Column is taken as it is.
-Mapped = dict[str, JsonValue | Column]
+# For each column, the JSON value that it is read from.
+Mapped = dict[str, Column]
 
 
 class Record:
     """The JSON object in one column. The fields that are asked for make up its schema."""
 
     def __init__(self, column: str = "record"):
-        self.document = F.col(column)
-        self._parsed = f"_{column}_fields"
-        self._values: dict[str, JsonValue] = {}
+        self._column = column
+        self._fields: dict[str, Column] = {}
 
-    def __getitem__(self, name: str) -> JsonValue:
-        if name not in self._values:
-            text = F.col(f"{self._parsed}.{name}")
-            self._values[name] = JsonValue(text, F.lit(f"$.{name}"), self.document)
-        return self._values[name]
+    def __getitem__(self, name: str) -> Column:
+        return self._fields.setdefault(name, F.col(f"_fields.{name}"))
 
     def clean(
         self, rows: DataFrame, table: Table, mapped: Mapped, keep_cents: bool = False
     ) -> DataFrame:
-        """Parse the object, once, and add the ``mapped`` columns of ``table`` to ``rows``."""
-        schema = ", ".join(f"`{name}` string" for name in self._values)
-        finished = {name: value for name, value in mapped.items() if isinstance(value, Column)}
-        raw = {f: mapped[f.name] for f in table.fields if f.name in mapped.keys() - finished.keys()}
-        parsed = rows.withColumn(self._parsed, F.from_json(self.document, schema))
-        return clean_values(parsed.withColumns(finished), raw, self.document, keep_cents)
+        """Parse the object, once, and add the ``mapped`` columns, cleaning those of ``table``."""
+        schema = ", ".join(f"`{name}` string" for name in self._fields)
+        parsed = rows.withColumn("_fields", F.from_json(self._column, schema))
+        raw = {name: value for name, value in mapped.items() if name not in table.columns}
+        values = {field: mapped[field.name] for field in table.fields if field.name in mapped}
+        return clean_values(parsed.withColumns(raw), values, keep_cents).drop("_fields")
 
 
-def _asked_for(column: str) -> JsonValue:
+def _asked_for(column: str) -> Column:
     """What the page's request named, for records that leave it out."""
-    return JsonValue.plain(F.col(column))
+    return json_values.of_text(F.col(column))
+
+
+def _boolean(test: Column) -> Column:
+    return test.cast("string")
 
 
 def _contact(record: Record) -> Mapped:
@@ -65,7 +65,7 @@ def _contact(record: Record) -> Mapped:
         "location_id": record["locationId"],
         "first_name": first,
         "last_name": last,
-        "full_name": record["contactName"].or_else(joined_names(first, last)),
+        "full_name": either(record["contactName"], json_values.joined(first, last)),
         "email": record["email"],
         "phone": record["phone"],
         "contact_type": record["type"],
@@ -86,19 +86,20 @@ def _contact(record: Record) -> Mapped:
 def _conversation(record: Record) -> Mapped:
     unread = record["unreadCount"]
     # The flag is set only from a proper count, though the count itself also accepts "2.0".
-    is_count = strip(unread.text).rlike(r"\A[+-]?\d+\z") | unread.is_number
+    is_count = strip(unread).rlike(r"\A[+-]?\d+\z") | json_values.is_number(unread)
+    is_unread = F.when(is_count, json_values.whole_number(unread).try_cast("int") > 0)
     return {
         "conversation_id": record["id"],
         "location_id": record["locationId"],
         "contact_id": record["contactId"],
-        "contact_name": record["fullName"].or_else(record["contactName"]),
+        "contact_name": either(record["fullName"], record["contactName"]),
         "contact_email": record["email"],
         "contact_phone": record["phone"],
         "last_message_type": record["lastMessageType"],
         "last_message_body": record["lastMessageBody"],
         "last_message_date_utc": record["lastMessageDate"],
         "last_message_direction": record["lastMessageDirection"],
-        "is_unread": F.when(is_count, json_values.whole_number(unread).try_cast("int") > 0),
+        "is_unread": _boolean(is_unread),
         "is_starred": record["starred"],
         "unread_count": unread,
         "conversation_type": record["type"],
@@ -110,87 +111,88 @@ def _conversation(record: Record) -> Mapped:
 def _message(record: Record) -> Mapped:
     return {
         "message_id": record["id"],
-        "conversation_id": record["conversationId"].or_else(_asked_for("conversation_id")),
-        "contact_id": record["contactId"].or_else(_asked_for("contact_id")),
-        "location_id": record["locationId"].or_else(_asked_for("location_id")),
+        "conversation_id": either(record["conversationId"], _asked_for("conversation_id")),
+        "contact_id": either(record["contactId"], _asked_for("contact_id")),
+        "location_id": either(record["locationId"], _asked_for("location_id")),
         "direction": record["direction"],
-        "message_type": record["messageType"].or_else(record["type"]),
+        "message_type": either(record["messageType"], record["type"]),
         "message_status": record["status"],
         "body": record["body"],
-        "has_attachment": record["attachments"].is_filled_array,
+        "has_attachment": _boolean(json_values.is_filled_array(record["attachments"])),
         "date_added_utc": record["dateAdded"],
     }
 
 
 def _opportunity(record: Record) -> Mapped:
-    last_move = record["lastStageChangeAt"].or_else(record["lastStatusChangeAt"])
+    last_move = either(record["lastStageChangeAt"], record["lastStatusChangeAt"])
     return {
         "opportunity_id": record["id"],
         "location_id": record["locationId"],
         "board_id": record["pipelineId"],
-        "stage_id": record["pipelineStageId"].or_else(record["stageId"]),
-        "contact_id": record["contactId"].or_else(record["contact"].member("id")),
+        "stage_id": either(record["pipelineStageId"], record["stageId"]),
+        "contact_id": either(record["contactId"], member(record["contact"], "id")),
         "assigned_to_user_id": record["assignedTo"],
         "opp_name": record["name"],
         "opp_status": record["status"],
         "monetary_value": record["monetaryValue"],
         "lead_source": record["source"],
         "lost_reason_id": record["lostReasonId"],
-        "date_added_utc": record["createdAt"].or_else(record["dateAdded"]),
-        "date_updated_utc": record["updatedAt"].or_else(record["dateUpdated"]),
+        "date_added_utc": either(record["createdAt"], record["dateAdded"]),
+        "date_updated_utc": either(record["updatedAt"], record["dateUpdated"]),
         "date_last_stage_change_utc": last_move,
-        "date_closed_utc": record["dateClosed"].or_else(record["closedAt"]),
+        "date_closed_utc": either(record["dateClosed"], record["closedAt"]),
     }
 
 
 def _appointment(record: Record) -> Mapped:
-    first_user = record["users"].first_item()
-    first_user_id = first_user.member("id").unless(first_user.is_text, first_user)
+    user = F.get(json_values.items(record["users"]), 0)
+    first_user_id = F.when(json_values.is_text(user), user).otherwise(member(user, "id"))
     return {
         "appointment_id": record["id"],
         "location_id": record["locationId"],
         "calendar_id": record["calendarId"],
         "contact_id": record["contactId"],
-        "assigned_to_user_id": first_user_id.or_else(record["assignedUserId"]),
+        "assigned_to_user_id": either(first_user_id, record["assignedUserId"]),
         "title": record["title"],
-        "appointment_status": record["appointmentStatus"].or_else(record["status"]),
+        "appointment_status": either(record["appointmentStatus"], record["status"]),
         "lead_source": record["source"],
         "start_time_utc": record["startTime"],
         "end_time_utc": record["endTime"],
-        "date_added_utc": record["dateAdded"].or_else(record["createdAt"]),
-        "date_updated_utc": record["dateUpdated"].or_else(record["updatedAt"]),
+        "date_added_utc": either(record["dateAdded"], record["createdAt"]),
+        "date_updated_utc": either(record["dateUpdated"], record["updatedAt"]),
     }
 
 
 def _user(record: Record) -> Mapped:
     first, last = record["firstName"], record["lastName"]
     roles, deleted = record["roles"], record["deleted"]
-    roles_are_flat = roles.is_filled_array | ((roles.text != "") & roles.is_text)
-    is_deleted = F.when(deleted.is_text, deleted.text != "").otherwise(json_values.flag(deleted))
+    roles_are_flat = json_values.is_filled_array(roles) | (json_values.is_text(roles) & (roles != ""))
+    role_holder = F.when(roles_are_flat, F.col("record")).otherwise(roles)
+    says_deleted = json_values.is_text(deleted) & (deleted != "")
+    is_deleted = says_deleted | json_values.flag(deleted)
     return {
         "user_id": record["id"],
         "location_id": record["locationId"],
         "first_name": first,
         "last_name": last,
-        "full_name": record["name"].or_else(joined_names(first, last)),
+        "full_name": either(record["name"], json_values.joined(first, last)),
         "email": record["email"],
         "phone": record["phone"],
-        "user_role": roles.member("role").unless(roles_are_flat, record["role"]),
-        "role_type": roles.member("type").unless(roles_are_flat, record["type"]),
-        "is_active": ~is_deleted.eqNullSafe(True),
-        "date_added_utc": record["dateAdded"].or_else(record["createdAt"]),
+        "user_role": member(role_holder, "role"),
+        "role_type": member(role_holder, "type"),
+        "is_active": _boolean(~is_deleted.eqNullSafe(True)),
+        "date_added_utc": either(record["dateAdded"], record["createdAt"]),
     }
 
 
 def _board(record: Record) -> Mapped:
-    stages = record["stages"]
     return {
         "board_id": record["id"],
-        "location_id": record["locationId"].or_else(_asked_for("location_id")),
+        "location_id": either(record["locationId"], _asked_for("location_id")),
         "board_name": record["name"],
-        "date_added_utc": record["dateAdded"].or_else(record["createdAt"]),
-        "date_updated_utc": record["dateUpdated"].or_else(record["updatedAt"]),
-        "stages": F.when(stages.is_array, F.from_json(stages.text, "array<string>")),
+        "date_added_utc": either(record["dateAdded"], record["createdAt"]),
+        "date_updated_utc": either(record["dateUpdated"], record["updatedAt"]),
+        "stages": json_values.items(record["stages"]),
     }
 
 
@@ -198,7 +200,7 @@ def _stage(record: Record) -> Mapped:
     return {
         "stage_id": record["id"],
         "stage_name": record["name"],
-        "stage_position": record["position"].or_else(record["order"]),
+        "stage_position": either(record["position"], record["order"]),
         "show_in_funnel": record["showInFunnel"],
         "show_in_pie_chart": record["showInPieChart"],
     }
@@ -207,15 +209,15 @@ def _stage(record: Record) -> Mapped:
 def _custom_field(record: Record) -> Mapped:
     return {
         "custom_field_id": record["id"],
-        "location_id": record["locationId"].or_else(_asked_for("location_id")),
+        "location_id": either(record["locationId"], _asked_for("location_id")),
         "model": record["model"],
-        "field_key": record["fieldKey"].or_else(record["key"]),
+        "field_key": either(record["fieldKey"], record["key"]),
         "field_name": record["name"],
         "data_type": record["dataType"],
         "placeholder": record["placeholder"],
         "field_position": record["position"],
         "is_required": record["isRequired"],
-        "date_added_utc": record["dateAdded"].or_else(record["createdAt"]),
+        "date_added_utc": either(record["dateAdded"], record["createdAt"]),
     }
 
 

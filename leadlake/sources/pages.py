@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import json_values, text
-from leadlake.functions.json_values import JsonValue
+from leadlake.functions.binding import let
 from leadlake.sources.tables import stream_parquet
 
 PAGE_SCHEMA = (
@@ -54,22 +54,22 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _parsed(page_type: str) -> Column:
-    """The payload as a value ``page``, beside ``whole``, which is true only for valid JSON.
+def _opened(json: Column, page_type: str) -> Column:
+    """``json`` as a ``page_type``, in an array of one; null unless all of it is valid JSON.
 
     Spark stops reading after the first complete value and would overlook rubbish behind it.
     A marker placed after the payload is reached only if there is none.
     """
-    wrapped = F.concat(F.lit('{"page":'), "payload", F.lit(',"whole":true}'))
-    return F.from_json(wrapped, f"page {page_type}, whole boolean", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"pages":['), json, F.lit('],"whole":true}'))
+    parsed = F.from_json(wrapped, f"pages array<{page_type}>, whole boolean", _STRICT_JSON)
+    return let(parsed, lambda it: F.when(it["whole"] & (F.size(it["pages"]) == 1), it["pages"]))
 
 
-def _page_items(entity: str) -> Column:
-    """The JSON text of each item in a page's record array; null if the page is unreadable."""
+def _page_items(json: Column, entity: str) -> Column:
+    """The items of a page's record array, as JSON values; null if the page is unreadable."""
 
     def under_entity(value_type: str) -> Column:
-        parsed = F.array(_parsed(f"struct<`{entity}`: {value_type}>"))
-        return F.get(F.filter(parsed, lambda attempt: attempt["whole"]), 0)["page"][entity]
+        return F.get(_opened(json, f"struct<`{entity}`: {value_type}>"), 0)[entity]
 
     items = under_entity("array<string>")
     if entity == "messages":
@@ -77,15 +77,18 @@ def _page_items(entity: str) -> Column:
     return items
 
 
-def _is_record(item: Column) -> Column:
-    return item.startswith("{")
-
-
 def page_records(pages: DataFrame, entity: str) -> DataFrame:
-    """One row per ``record`` of the entity's readable pages, with its ``record_no`` from 0."""
-    items = F.posexplode(_page_items(entity)).alias("record_no", "record")
-    of_entity = pages.where(F.col("entity") == entity)
-    return of_entity.select("*", items).drop("payload").where(_is_record(F.col("record")))
+    """One row per ``record`` of the entity's readable pages, with its ``record_no`` from 0.
+
+    A record is a value in the sense of :mod:`leadlake.functions.json_values`.
+    """
+    items = let(json_values.self_describing("payload"), lambda json: _page_items(json, entity))
+    return (
+        pages.where(F.col("entity") == entity)
+        .select("*", F.posexplode(items).alias("record_no", "record"))
+        .drop("payload")
+        .where(json_values.is_object(F.col("record")))
+    )
 
 
 def validate_pages(pages: DataFrame) -> DataFrame:
@@ -95,29 +98,30 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     pass over unreadable pages in silence, so this is where they become visible.
     """
 
-    def cleaned_id(record: Column) -> Column:
-        raw = JsonValue(F.from_json(record, "id string")["id"], F.lit("$.id"), record)
-        return json_values.flat_text(raw)
+    def page_items(json: Column) -> Column:
+        # As a map, the payload can be opened under whichever entity the row names.
+        members = F.get(_opened(json, "map<string, string>"), 0)
+        of_entity = json_values.items(F.try_element_at(members, F.col("entity")))
+        is_messages = F.col("entity") == "messages"
+        return F.when(is_messages, _page_items(json, "messages")).otherwise(of_entity)
 
-    # As a map, the payload can be opened under whichever entity the row names.
-    by_name = F.try_element_at("parsed.page", F.col("entity"))
-    items = F.when(F.col("entity") == "messages", _page_items("messages")).when(
-        F.col("parsed.whole"), by_name
-    )
-    ids = F.transform(F.transform(F.filter(items, _is_record), cleaned_id), text.id_characters)
-    state = (
-        F.when(F.isnull("payload"), "no_payload")
-        .when(F.isnull("parsed.whole"), "bad_json")
-        .when(F.isnull("ids"), "no_array")
-        .when(F.size("ids") == 0, "empty")
-        .otherwise("ok")
-    )
+    def cleaned_id(record: Column) -> Column:
+        flat = let(json_values.member(record, "id"), json_values.flat_text)
+        return let(flat, text.id_characters)
 
     def count(array: Column | str) -> Column:
         return F.zeroifnull(F.array_size(array)).cast("long")
 
-    opened = pages.withColumn("parsed", _parsed("map<string, array<string>>"))
-    return opened.withColumn("ids", ids).select(
+    items = let(json_values.self_describing("payload"), page_items)
+    ids = F.transform(F.filter(items, json_values.is_object), cleaned_id)
+    state = (
+        F.when(F.array_size("ids") > 0, "ok")
+        .when(F.isnotnull("ids"), "empty")
+        .when(F.isnull("payload"), "no_payload")
+        .when(F.isnull(_opened(F.col("payload"), "string")), "bad_json")
+        .otherwise("no_array")
+    )
+    return pages.withColumn("ids", ids).select(
         "page_id",
         "entity",
         state.alias("page_state"),
