@@ -1 +1,6 @@
-"""Column expressions. All of them run inside the JVM, and none depends on the session's zone."""
+"""Column expressions. All of them run inside the JVM, and none depends on the session's zone.
+
+Patterns that see every value are anchored and repeat single character classes greedily, inside a
+possessive or atomic group: ``(?:[^,]+|...)*+``. Java runs that form as a tight loop, several times
+faster than a search or a possessive class, and it still takes linear time and no stack.
+"""

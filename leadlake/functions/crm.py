@@ -43,10 +43,12 @@ def or_label(column: str, label: str = UNKNOWN) -> Column:
     return F.coalesce(null_if_empty(F.col(column)), F.lit(label))
 
 
-def tag_slugs(tag_list: Column | str = "tag_list") -> Column:
+def tag_slugs(tag_list: str = "tag_list") -> Column:
     """A contact's distinct tags: the pieces between bars, lower-cased and trimmed of spaces."""
-    tidy = F.regexp_replace(F.trim(F.lower(tag_list)), r" ++\| *+|\| ++", "|")
-    return F.array_distinct(F.array_remove(F.split(tidy, r"\|"), ""))
+    tags = F.col(tag_list)
+    is_padded = tags.contains(" |") | tags.contains("| ")
+    tidy = F.when(is_padded, F.regexp_replace(tags, r" *\| *", "|")).otherwise(tags)
+    return F.array_distinct(F.array_remove(F.split(F.lower(F.trim(tidy)), r"\|"), ""))
 
 
 @dataclass(frozen=True)

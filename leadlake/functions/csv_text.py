@@ -18,12 +18,11 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINE_END = "\r\n"
 
 # A quote opens quoted text only at the start of a cell, and a cut-off file may never close it.
-# All repeats are possessive, so matching takes linear time and no stack, however long a cell is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
-_ROW = rf'(?!\z)((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
-_CELL_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
-_QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*+)'
+_ROW = rf'(?!\z)((?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
+_CELL_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*)"
+_QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 
 def has_byte_order_mark(content: Column) -> Column:
@@ -37,8 +36,9 @@ def count_bytes(content: Column, sequence: str) -> Column:
 
 
 def _decoded(content: Column) -> Column:
+    """A file's text without the mark. Matching a pattern reads each invalid byte as U+FFFD."""
     body = F.substr(content, F.when(has_byte_order_mark(content), 4).otherwise(1))
-    return F.make_valid_utf8(body.cast("string"))
+    return body.cast("string")
 
 
 def split_rows(content: Column) -> Column:
@@ -96,7 +96,7 @@ def _format_cell(field: Field) -> Column:
     if field.is_text:
         quote = F.lit('"')
         quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-        return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
+        return F.when(value.rlike(r'\A(?>[^,"\r\n]*)(?!\z)'), quoted).otherwise(value)
     if field.kind is Kind.TIME:
         return times.iso_text(value)
     return (value.cast("int") if field.kind is Kind.FLAG else value).cast("string")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions import times
 from leadlake.functions.binding import let
-from leadlake.functions.text import clean_phone, clean_text, null_if_empty, strip
+from leadlake.functions.text import CLEAN_LINE, clean_phone, clean_text, null_if_empty, strip
 
 # The words that mean yes and no, in lower case.
 TRUE_WORDS = ("1", "true", "t", "yes", "y")
@@ -28,17 +28,19 @@ _TEXT_MARK = "\N{OGHAM SPACE MARK}"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _LOOSE_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 
 # A closing quote is followed only by punctuation, so in these patterns this is an opening one.
 _QUOTE = r'"(?<!\\")'
-_MISLEADING_TEXT = rf'{_QUOTE}(?=[\[{{{_TEXT_MARK}]|\\u1680|(?:true|false|{_NUMBER})")'
-_UP_TO_A_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_NUMBER})(?!\s*:)'
+_MISLEADING = rf'{_QUOTE}(?=[\[{{{_TEXT_MARK}]|\\u1680|(?:true|false|{_NUMBER})")'
+_HARMLESS_QUOTE = rf'"(?![-0123456789tf\[{{\\{_TEXT_MARK}])|(?!{_MISLEADING})"'
+_UP_TO_MISLEADING_TEXT = rf'\G(?>[^"]*)(?:(?:{_HARMLESS_QUOTE})[^"]*)*+"'
+_UP_TO_A_FRACTION = rf'\G((?:{_STRING}|[^"\d-]+|-?(?>\d+)(?![.eE]))*+)({_NUMBER})(?!\s*:)'
 
 
 def self_describing(json: Column | str) -> Column:
     """JSON with misleading text marked and fractions put in quotes. Invalid JSON stays invalid."""
-    marked = F.regexp_replace(json, _MISLEADING_TEXT, f'"{_TEXT_MARK}')
+    marked = F.regexp_replace(json, _UP_TO_MISLEADING_TEXT, f"$0{_TEXT_MARK}")
     return F.regexp_replace(marked, _UP_TO_A_FRACTION, '$1"$2"')
 
 
@@ -119,7 +121,10 @@ def flat_text(value: Column) -> Column:
 
 
 def _single_text(value: Column) -> Column:
-    return F.coalesce(_bit(value), let(_spelled(value), clean_text))
+    is_plain = value.rlike(rf"\A(?!\{{|(?:true|false)\z){CLEAN_LINE}")
+    return F.when(is_plain, value).otherwise(
+        F.coalesce(_bit(value), let(_spelled(value), clean_text))
+    )
 
 
 def _bit(value: Column) -> Column:
@@ -152,12 +157,12 @@ def flag(value: Column) -> Column:
         return F.when(word.isin(*FALSE_WORDS), False).when(word.isin(*TRUE_WORDS), True)
 
     as_number = value.try_cast("double") != 0
-    return F.when(is_number(value), as_number).otherwise(let(F.lower(strip(value)), meaning))
+    return F.when(is_number(value), as_number).otherwise(let(F.lower(_trimmed(value)), meaning))
 
 
 def number(value: Column) -> Column:
     """A number, numeric text or boolean as a decimal; null for anything else, such as "1,500"."""
-    numeral = F.regexp_extract(strip(value), _LOOSE_NUMERAL, 0)
+    numeral = F.regexp_extract(_trimmed(value), _LOOSE_NUMERAL, 0)
     return F.coalesce(_bit(value), numeral).try_cast("decimal(38,18)")
 
 
@@ -174,4 +179,8 @@ def instant(value: Column) -> Column:
         epoch = let(text.try_cast("decimal(38,18)").try_cast("long"), times.from_epoch)
         return F.when(is_epoch, epoch).otherwise(times.parse_iso_time(text))
 
-    return let(strip(value), read)
+    return let(_trimmed(value), read)
+
+
+def _trimmed(value: Column) -> Column:
+    return F.when(value.rlike(r"\A[!-~]*\z"), value).otherwise(strip(value))

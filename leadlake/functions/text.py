@@ -15,12 +15,16 @@ SPACE = r"\p{IsWhite_Space}"
 _CONTROL = r"[\x00-\x1F&&[^\t\n\r]]"
 _MISSING = rf"(?i:{'|'.join(MISSING_WORDS)})\z"
 
-# Text made only of characters below U+0300 is always in normal form C.
-MAY_COMPOSE = r"[^\x00-\u02FF]"
+# Visible characters beyond ASCII that no normal form C would change: Latin, Greek and Cyrillic
+# letters, punctuation, symbols, the common CJK ideographs and emoji.
+STABLE_SYMBOL = (
+    r"[\u00A1-\u02FF\u0391-\u0481\u2010-\u2027\u20A0-\u20BF\u2600-\u27BF\u4E00-\u9FFF\uFE0F"
+    r"\x{1F300}-\x{1FAFF}]"
+)
 
 # Most values are words of such characters with single spaces between them, and need no work.
-_WORD = r"[!-~\u00A1-\u02FF]++"
-_ALREADY_CLEAN = rf"\A(?!{_MISSING}){_WORD}(?: {_WORD})*+\z"
+_WORD = rf"(?:[!-~]+|{STABLE_SYMBOL})++"
+CLEAN_LINE = rf"(?!{_MISSING}){_WORD}(?: {_WORD})*+\z"
 
 
 def null_if_empty(text: Column) -> Column:
@@ -48,7 +52,7 @@ def clean_text(text: Column, collapse_spaces: bool = True) -> Column:
     if collapse_spaces:
         line = F.regexp_replace(line, SPACE + "{2,}", " ")
     meaningful = let(strip(line), lambda rest: F.when(rest.rlike(rf"\A(?!{_MISSING}|\z)"), rest))
-    return F.when(text.rlike(_ALREADY_CLEAN), text).when(text != "", meaningful)
+    return F.when(text.rlike(rf"\A{CLEAN_LINE}"), text).when(text != "", meaningful)
 
 
 def cap_length(text: Column, cap: int | None) -> Column:
@@ -60,22 +64,30 @@ def cap_length(text: Column, cap: int | None) -> Column:
 
 def id_characters(text: Column) -> Column:
     """Only the letters, numbers, dashes and underscores of ``text``; null if it has none."""
-    return null_if_empty(F.regexp_replace(text, r"[^\p{L}\p{N}_-]+", ""))
+    kept = composed(F.regexp_replace(text, r"[^\p{L}\p{N}_-]+", ""))
+    return F.when(text.rlike(r"\A(?:\w+|-)++\z"), text).when(text != "", null_if_empty(kept))
+
+
+def lower_case(text: Column) -> Column:
+    """Clean text in lower case. A few accents compose only with a small letter, and now do."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(~is_ascii, composed(F.lower(text))).otherwise(F.lower(text))
 
 
 def clean_id(text: Column) -> Column:
-    return id_characters(clean_text(text))
+    return let(clean_text(text), id_characters)
 
 
 def clean_email(text: Column) -> Column:
     """Clean and lower-case an address. It is not validated: a malformed one is still a clue."""
-    return F.lower(clean_text(text))
+    return let(clean_text(text), lower_case)
 
 
 def clean_phone(text: Column) -> Column:
     """The digits of a phone number, after a plus if it starts with one; null without digits."""
     digits = null_if_empty(F.regexp_replace(text, r"\P{Nd}+", ""))
-    return F.concat(F.regexp_extract(text, rf"\A{SPACE}*+(\+?)", 1), digits)
+    rebuilt = F.concat(F.regexp_extract(text, rf"\A{SPACE}*+(\+?)", 1), digits)
+    return F.when(text.rlike(r"\A\+?\d+\z"), text).otherwise(rebuilt)
 
 
 def cell_issues(cell: Column) -> dict[str, Column]:
@@ -85,7 +97,7 @@ def cell_issues(cell: Column) -> dict[str, Column]:
         "tab": cell.contains("\t"),
         "control": cell.rlike(_CONTROL),
         "untrimmed": cell.rlike(rf"\A{SPACE}|{SPACE}\z"),
-        "not_nfc": F.when(cell.rlike(MAY_COMPOSE), composed(cell) != cell),
+        "not_nfc": F.when(cell.isNotNull(), composed(cell) != cell),
     }
 
 
@@ -97,7 +109,7 @@ def issue_names(cell: Column) -> Column:
 
 def may_have_issues(cell: Column) -> Column:
     """A cheap test that is true for every cell with an issue, and for few others."""
-    return (cell != "") & ~cell.rlike(_ALREADY_CLEAN)
+    return (cell != "") & ~cell.rlike(rf"\A{CLEAN_LINE}")
 
 
 def mask(text: Column, visible: int = 4, most_stars: int = 12) -> Column:

@@ -116,11 +116,10 @@ def _zoneless_epoch() -> Column:
 
 def iso_text(time: Column | str) -> Column:
     """An instant written like 2024-01-30T06:00:00.000Z."""
-    to_the_second = F.substring(utc_wall_clock(time).cast("string"), 1, 19)
-    millis = F.lpad(F.pmod(F.unix_millis(time), 1000).cast("string"), 3, "0")
-    return F.concat(
-        F.replace(to_the_second, F.lit(" "), F.lit("T")), F.lit("."), millis, F.lit("Z")
-    )
+    # Casting drops zeros at the end of the fraction, so one microsecond is added to hold them.
+    padded = F.timestamp_micros(F.unix_millis(time) * 1000 + 1)
+    spelled = F.substring(utc_wall_clock(padded).cast("string"), 1, 23)
+    return F.concat(F.overlay(spelled, F.lit("T"), 11), F.lit("Z"))
 
 
 def instant_of(micros: int) -> datetime:

@@ -16,8 +16,7 @@ from leadlake.functions.rates import total
 from leadlake.jobs.screening import Screened, screen_records, screen_shards
 from leadlake.model import Table
 from leadlake.operators import merge
-from leadlake.operators.selection import recent_appointments
-from leadlake.params import as_utc
+from leadlake.operators.selection import changed_since, recent_appointments
 from leadlake.plans.adhoc import register_views
 from leadlake.session import concurrently, local_rows, stage
 from leadlake.sources import entities, shards
@@ -124,10 +123,14 @@ def load_pages(pages: DataFrame, store: WarehouseStore) -> None:
     concurrently(store.spark, load, concurrently(store.spark, screen, entities.GROWING))
 
 
-def latest_increment(files: DataFrame, table: Table, run_started: datetime | str) -> str | None:
-    """The table's newest increment that has a file written since the run began, if any."""
-    fresh = shards.increments_of(files, table).where(F.col("modified_at_utc") >= as_utc(run_started))
-    return fresh.agg(F.max(shards.extract_name())).first()[0]
+def latest_increment(
+    files: DataFrame, table: Table, run_started: datetime | str | None = None
+) -> str | None:
+    """The table's newest increment, of those with a file written since the run began; or None."""
+    increments = shards.increments_of(files, table)
+    if run_started is not None:
+        increments = changed_since(increments, "modified_at_utc", run_started)
+    return increments.agg(F.max(shards.extract_name())).first()[0]
 
 
 def upsert_increment(

@@ -11,8 +11,6 @@ from enum import Enum, auto
 
 from pyspark.sql import types as T
 
-from leadlake.params import one_of
-
 
 class Kind(Enum):
     """What a column holds, which decides how it is cleaned, stored and written as text."""
@@ -320,8 +318,3 @@ PARENTS = {
 
 # The tables that can be exported and loaded, by the name that their files carry.
 ENTITIES = {table.entity: table for table in (*CORE_TABLES, CUSTOM_FIELDS, TAGS)}
-
-
-def table_of(entity: str) -> Table:
-    """The table whose files are named after ``entity``."""
-    return ENTITIES[one_of(entity, ENTITIES, "entity")]

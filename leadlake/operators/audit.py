@@ -7,59 +7,60 @@ when the findings are staged first, all reports together cost one pass over the
 
 from __future__ import annotations
 
+import re
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.errors import AuditError
 from leadlake.functions import csv_text, text
 from leadlake.functions.rates import total
-from leadlake.functions.text import SPACE
 from leadlake.model import Table
 from leadlake.sources import shards
 
 LONG_CELL = 1_000
 EXAMPLES = 5
 
-# A row can hold an unsafe cell only if it has a control character, a character that might
-# compose, or white space next to a comma, a quote or either of its ends.
-_SUSPECT_ROW = rf'[\x00-\x1F]|{text.MAY_COMPOSE}|{SPACE}(?:(?![^,"])|(?<![^,"]{SPACE}))'
+# A cell that is certainly safe: visible ASCII and stable symbols, with spaces only inside.
+_VISIBLE = re.escape("".join(chr(code) for code in range(32, 127) if chr(code) not in '",'))
+_SAFE_CELL = (
+    rf'(?>"(?! )(?:[,{_VISIBLE}]+|""|{text.STABLE_SYMBOL})*+(?<! )"'
+    rf"|(?! )(?:[{_VISIBLE}]+|{text.STABLE_SYMBOL})*+(?<! ))"
+)
+
+
+def byte_findings(files: DataFrame) -> DataFrame:
+    """The part of :func:`file_findings` that needs no look at cells, and no shuffle."""
+    logical_rows = F.size(csv_text.split_rows(F.col("file_bytes"))).cast("long")
+    return files.withColumns({**_byte_checks(), "logical_rows": logical_rows}).drop("file_bytes")
 
 
 def file_findings(files: DataFrame, long_cell: int = LONG_CELL) -> DataFrame:
-    """One row per file, with everything that the audit finds in it."""
-    content = F.col("file_bytes")
-    of_file = {
-        "has_bom": csv_text.has_byte_order_mark(content),
-        "nul_bytes": csv_text.count_bytes(content, "\0"),
-        "valid_utf8": F.is_valid_utf8(content.cast("string")),
-        "crlf_count": csv_text.count_bytes(content, "\r\n"),
-        "physical_lines": csv_text.count_bytes(content, "\n"),
-        "header_fields": F.size("header"),
-    }
-    is_data, width = shards.is_data_row(), F.size("cells")
-    is_suspect = is_data & F.col("row_text").rlike(_SUSPECT_ROW)
-    is_long = is_data & (F.octet_length("row_text") > long_cell)
-    of_row = {
-        "wrong_row": F.when(
-            is_data & (width != F.col("header_fields")), F.struct("row_no", width.alias("width"))
-        ),
-        "empty_key": is_data & (F.get("cells", 0) == ""),
-        "unsafe_cells": F.when(is_suspect, _unsafe_cells()),
-        "long_cells": F.when(is_long, _long_cells(long_cell)),
-    }
-    rows = shards.with_cells(shards.text_rows(shards.with_header(files).withColumns(of_file)))
+    """One row per file, with everything that the audit finds in it.
+
+    Nearly all rows are plainly sound, which one pattern shows. Only the others are split up.
+    """
+    of_file = {**_byte_checks(), "header_fields": F.size("header")}
+    rows = shards.text_rows(
+        shards.with_header(files).withColumns(of_file).withColumn("sound_row", _sound_row())
+    )
+    is_long = F.octet_length("row_text") > long_cell
+    is_doubtful = is_long | (F.regexp_instr("row_text", F.col("sound_row")) == 0)
+    # The header row stays, so that a file without findings is still reported.
+    examined = rows.where(F.when(shards.is_data_row(), is_doubtful).otherwise(True))
 
     def first_few(findings: Column) -> Column:
         return F.slice(F.sort_array(findings), 1, EXAMPLES)
 
     # Each list is drawn from one file, which has already fitted into one row.
     return (
-        rows.withColumns(of_row)
+        shards.with_cells(examined)
+        .withColumns(_row_checks(long_cell))
         .groupBy("file_name")
         .agg(
-            *(F.max(name).alias(name) for name in of_file),
-            F.count("row_no").alias("logical_rows"),
-            F.count_if(is_data).alias("data_rows"),
+            *(F.max(name).alias(name) for name in (*of_file, "logical_rows")),
+            F.greatest(F.max("logical_rows") - 1, F.lit(0)).alias("data_rows"),
             F.count("wrong_row").alias("wrong_width_rows"),
             first_few(F.collect_list("wrong_row")).alias("wrong_rows"),
             F.count_if("empty_key").alias("empty_key_rows"),
@@ -70,6 +71,38 @@ def file_findings(files: DataFrame, long_cell: int = LONG_CELL) -> DataFrame:
     )
 
 
+@cache
+def _byte_checks() -> dict[str, Column]:
+    content = F.col("file_bytes")
+    return {
+        "has_bom": csv_text.has_byte_order_mark(content),
+        "nul_bytes": csv_text.count_bytes(content, "\0"),
+        "valid_utf8": F.is_valid_utf8(content.cast("string")),
+        "crlf_count": csv_text.count_bytes(content, "\r\n"),
+        "physical_lines": csv_text.count_bytes(content, "\n"),
+    }
+
+
+@cache
+def _row_checks(long_cell: int) -> dict[str, Column]:
+    is_data, width = shards.is_data_row(), F.size("cells")
+    is_wrong = is_data & (width != F.col("header_fields"))
+    return {
+        "wrong_row": F.when(is_wrong, F.struct("row_no", width.alias("width"))),
+        "empty_key": is_data & (F.get("cells", 0) == ""),
+        "unsafe_cells": F.when(is_data, _unsafe_cells()),
+        "long_cells": F.when(is_data, _long_cells(long_cell)),
+    }
+
+
+def _sound_row() -> Column:
+    """A file's pattern for a row with a key and exactly as many safe cells as its header."""
+    further_cells = F.greatest(F.col("header_fields") - 1, F.lit(0)).cast("string")
+    before, after = rf'\A(?=\w){_SAFE_CELL}(?:,{_SAFE_CELL}){{', r"}+\z"
+    pattern = F.concat(F.lit(before), further_cells, F.lit(after))
+    return F.when(F.col("header_fields") > 0, pattern).otherwise("(?!)")
+
+
 def _column_name(position: Column) -> Column:
     """The file's own name for a position, or one like ``col22`` beyond its header."""
     unnamed = F.concat(F.lit("col"), position.cast("string"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ _READERS: dict[Kind, Callable[[Column], Column]] = {
 }
 _FINISHERS: dict[Kind, Callable[[Column], Column]] = {
     Kind.ID: text.id_characters,
-    Kind.EMAIL: F.lower,
+    Kind.EMAIL: text.lower_case,
     Kind.DATE: times.parse_day,
 }
 
@@ -59,13 +60,20 @@ def clean_values(
     for field in values:
         by_reader[readers[field.kind]].append(field)
 
-    readings, cleaned = {}, {}
+    raw, readings, cleaned = {}, {}, {}
     for reader, fields in by_reader.items():
-        name = f"_read_{reader.__name__}"
-        readings[name] = F.transform(F.array(*(values[field] for field in fields)), reader)
+        name = f"_{reader.__name__}"
+        raw[name] = F.array(*(values[field] for field in fields))
+        readings[name] = _read_all(name, reader)
         for position, field in enumerate(fields):
             cleaned[field.name] = _finish(F.get(name, position), field)
-    return rows.withColumns(readings).withColumns(cleaned).drop(*readings)
+    return rows.withColumns(raw).withColumns(readings).withColumns(cleaned).drop(*readings)
+
+
+@cache
+def _read_all(array: str, reader: Callable[[Column], Column]) -> Column:
+    """Building a rule takes hundreds of calls into the JVM, and the result never changes."""
+    return F.transform(array, reader)
 
 
 def _finish(reading: Column, field: Field) -> Column:

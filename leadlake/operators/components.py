@@ -25,18 +25,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for pass_no in count():
         edges, measured = stage(_simplified(edges), edges=F.count("*"))
-        if not measured["edges"]:
+        if not (size := measured["edges"]):
             break
         merged, _ = stage(_first_neighbours(edges, pass_no))
-        merges.append(merged)
-        edges = _renamed(_renamed(edges, merged, "a", "b"), merged, "b", "a")
+        merges.append((merged, 2 * size))
+        edges = _renamed(_renamed(edges, merged, "a", size), merged, "b", size)
 
     if not merges:
         return edges.toDF("node", "component")
     # Last pass first, so that the large early passes are joined only once each.
-    labels = merges.pop()
-    for merged in reversed(merges):
-        labels, _ = stage(_renamed(merged, labels, "component", "node"))
+    labels, _ = merges.pop()
+    for merged, size in reversed(merges):
+        labels, _ = stage(_renamed(merged, labels, "component", size))
     return labels
 
 
@@ -55,7 +55,8 @@ def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["node"].alias("component"))
 
 
-def _renamed(rows: DataFrame, labels: DataFrame, column: str, spread_by: str) -> DataFrame:
+def _renamed(rows: DataFrame, labels: DataFrame, column: str, row_count: int) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
-    joined = join_hot_keys(rows, labels.toDF(column, "_label"), column, [spread_by], "left")
+    lookup = labels.toDF(column, "_label")
+    joined = join_hot_keys(rows, lookup, column, rows.columns, "left", row_count)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

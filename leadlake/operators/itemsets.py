@@ -64,7 +64,8 @@ def frequent_sets(baskets: DataFrame, min_share: float, measures: Sequence[str]
     growing = _extend(_distinct_baskets(baskets, frequent_items, measures))
     levels = []
     while True:
-        candidates, _ = stage(_extend(growing).groupBy("items", "rest").agg(*sums))
+        grown = _extend(growing).groupBy("items", "rest").agg(*sums)
+        candidates, size = stage(grown, rows=F.count("*"))
         counted = candidates.groupBy("items").agg(*sums)
         level, measured = stage(counted.where(is_frequent), sets=F.count("*"))
         levels.append(level)
@@ -72,7 +73,9 @@ def frequent_sets(baskets: DataFrame, min_share: float, measures: Sequence[str]
         if measured["sets"] <= len(levels) + 1:
             return union_all(levels)
         unfinished = candidates.where(F.size("rest") > 0)
-        growing = join_hot_keys(unfinished, level.select("items"), "items", ["rest"], "left_semi")
+        growing = join_hot_keys(
+            unfinished, level.select("items"), "items", ["rest"], "left_semi", size["rows"]
+        )
 
 
 def _item_counts(baskets: DataFrame) -> DataFrame:

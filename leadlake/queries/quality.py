@@ -19,7 +19,7 @@ def audit_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_file_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, the faults of encoding and line ends that would break a bulk loader."""
-    return audit.byte_report(audit.file_findings(Snapshot(spark, data_dir).shards()))
+    return audit.byte_report(audit.byte_findings(Snapshot(spark, data_dir).shards()))
 
 
 def audit_shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:

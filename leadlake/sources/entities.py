@@ -8,7 +8,7 @@ fields over time and may send either name, which is what ``either`` is for.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -223,13 +223,21 @@ def _custom_field(record: Record) -> Mapped:
 
 @dataclass(frozen=True)
 class Entity:
-    """A kind of API page: its ``name`` there, the table that it feeds, and how."""
+    """A kind of API page: its ``name`` there, the table that it feeds, and how.
+
+    ``source_system`` labels its rows. Money is cut to whole units unless ``keep_cents`` is set.
+    """
 
     name: str
     table: Table
     mapping: Callable[[Record], Mapped]
+    source_system: str = model.SOURCE_SYSTEM
+    keep_cents: bool = False
+
+    def with_options(self, **options: str | bool) -> Entity:
+        return replace(self, **options)
 
-    def records(self, pages: DataFrame, *carried: str, keep_cents: bool = False) -> DataFrame:
+    def records(self, pages: DataFrame, *carried: str) -> DataFrame:
         """One clean row per record: its place of arrival, then the table's columns.
 
         Repeats and records without an id stay. ``carried`` names further columns to keep. This
@@ -237,8 +245,9 @@ class Entity:
         """
         record = Record()
         rows = page_records(pages, self.name)
-        cleaned = record.clean(rows, self.table, self.mapping(record), keep_cents)
-        return with_lineage(cleaned, self.table).select(*ARRIVAL, *self.table.columns, *carried)
+        cleaned = record.clean(rows, self.table, self.mapping(record), self.keep_cents)
+        labelled = with_lineage(cleaned, self.table, self.source_system)
+        return labelled.select(*ARRIVAL, *self.table.columns, *carried)
 
 
 CONTACTS = Entity("contacts", model.CONTACTS, _contact)

@@ -10,6 +10,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Reader options for files that people may have edited. On a mounted disk Hadoop keeps a checksum
+# beside each file that it wrote, and would refuse an edited one instead of letting it be audited.
+EDITABLE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A folder on HDFS, an object store or a shared mount, which need not exist yet."""
@@ -29,6 +36,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._entry(name))
 
+    def is_file(self, name: str = "") -> bool:
+        return self._system.isFile(self._entry(name))
+
     def names(self, subfolder: str = "", skip_empty: bool = False) -> list[str]:
         """The names in a folder, sorted, without those that Spark regards as hidden."""
         if not self.exists(subfolder):

@@ -18,7 +18,7 @@ from leadlake.functions import csv_text, times
 from leadlake.params import as_utc
 from leadlake.session import local_rows
 from leadlake.sources import shards
-from leadlake.sources.files import Folder
+from leadlake.sources.files import EDITABLE_FILES, Folder
 
 SUFFIX = ".manifest.json"
 LOOKBACK_DAYS = 2
@@ -55,9 +55,8 @@ def read_manifests(spark: SparkSession, *paths: str) -> DataFrame:
     """The entries of the manifests among the given files and folders."""
     if not paths:
         return local_rows(spark, [], ENTRY_SCHEMA)
-    documents = spark.read.schema(_DOCUMENT_SCHEMA).json(
-        list(paths), multiLine=True, mode="FAILFAST", pathGlobFilter=f"*{SUFFIX}"
-    )
+    reader = spark.read.schema(_DOCUMENT_SCHEMA).options(mode="FAILFAST", **EDITABLE_FILES)
+    documents = reader.json(list(paths), multiLine=True, pathGlobFilter=f"*{SUFFIX}")
     return documents.withColumn("shard", F.explode("shards")).select(
         F.col("shard.file").alias("file_name"),
         F.col("entity").alias("extract_name"),

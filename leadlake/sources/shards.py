@@ -18,7 +18,7 @@ from leadlake.functions import csv_text, times
 from leadlake.model import Kind, Table
 from leadlake.params import as_utc, positive
 from leadlake.session import concurrently, local_rows
-from leadlake.sources.files import Folder
+from leadlake.sources.files import EDITABLE_FILES, Folder
 from leadlake.sources.tables import stream_parquet
 
 FILE_SCHEMA = "file_name string, modified_at_utc timestamp, file_bytes binary"
@@ -39,11 +39,14 @@ def stream_shard_table(
     return stream_parquet(spark, path, FILE_SCHEMA, files_per_batch)
 
 
-def read_shard_files(spark: SparkSession, *paths: str, pattern: str = "*.csv") -> DataFrame:
-    """The shards among the given files and folders. A file is opened only if its bytes are used."""
+def read_shard_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The CSV files among the given files, folders and globs.
+
+    A file is opened only if its bytes are used. Spark passes over files of no bytes at all.
+    """
     if not paths:
         return local_rows(spark, [], FILE_SCHEMA)
-    files = spark.read.load(list(paths), "binaryFile", pathGlobFilter=pattern)
+    files = spark.read.load(list(paths), "binaryFile", pathGlobFilter="*.csv", **EDITABLE_FILES)
     return files.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("modificationTime").alias("modified_at_utc"),
@@ -83,11 +86,15 @@ def with_header(files: DataFrame) -> DataFrame:
 def text_rows(files: DataFrame) -> DataFrame:
     """One row per CSV row, as ``row_text`` with its ``row_no``; the header is row 1.
 
-    An empty file keeps one row, with null in both.
+    ``logical_rows`` is their number in the file. An empty file keeps one row, without a text.
     """
-    rows = F.posexplode_outer(csv_text.split_rows(F.col("file_bytes"))).alias("row_no", "row_text")
-    numbered = files.select("*", rows).withColumn("row_no", F.col("row_no").cast("long") + 1)
-    return numbered.drop("file_bytes")
+    split = files.withColumn("_rows", csv_text.split_rows(F.col("file_bytes")))
+    return (
+        split.withColumn("logical_rows", F.size("_rows").cast("long"))
+        .select("*", F.posexplode_outer("_rows").alias("row_no", "row_text"))
+        .withColumn("row_no", F.col("row_no").cast("long") + 1)
+        .drop("file_bytes", "_rows")
+    )
 
 
 def with_cells(rows: DataFrame) -> DataFrame:

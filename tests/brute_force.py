@@ -13,12 +13,10 @@ from functools import cache
 from itertools import groupby
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
 from leadlake import model
 from leadlake.functions.crm import SHOWED_STATUSES
 from leadlake.model import Field, Kind, Table
-from tests.support import ago, at
+from tests.support import ago, at, read_rows
 
 SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -351,7 +349,7 @@ class Expected:
     """One method per query, over the snapshot in ``folder``."""
 
     def __init__(self, folder: Path):
-        self._table = cache(lambda name: pq.read_table(folder / f"{name}.parquet").to_pylist())
+        self._table = cache(lambda name: read_rows(folder / f"{name}.parquet"))
 
     def _raw(self, entity: str):
         for page in sorted(self._table("api_pages"), key=lambda page: page["page_id"]):

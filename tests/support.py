@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +50,19 @@ def write_rows(path: Path, schema: StructType | str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(_struct(schema))), path)
 
 
+def read_rows(path: Path) -> list[dict]:
+    return pq.read_table(path).to_pylist()
+
+
+def run_sql(folder: Path, statement: str) -> list[dict]:
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for path in folder.glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+        result = connection.sql(statement)
+        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
 def complete(table: Table, rows: Iterable[dict]) -> list[dict]:
     """Give each row a key and the other required values, unless it has its own."""
     required = {f.name: NOW if f.kind is Kind.TIME else "x" for f in table.fields if f.required}
@@ -115,3 +133,35 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         nearest = max(lacking, key=lambda row: len(set(row) & set(surplus[0])))
         assert dict(surplus[0]) == dict(nearest)
     assert (surplus[:3], lacking[:3]) == ([], [])
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Make the ``call``-th call of a function, and all later ones, fail; expect the block to stop."""
+    real, calls = getattr(owner, name), count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) >= call:
+            raise Stop("stopped by the test")
+        return real(*args, **kwargs)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def csv_of(table: Table, *rows: dict) -> str:
+    """Rows without commas or quotes, as the text of a well-formed shard."""
+
+    def cell(value) -> str:
+        return value.isoformat() if isinstance(value, datetime) else str("" if value is None else value)
+
+    lines = [[cell(row[name]) for name in table.columns] for row in complete(table, rows)]
+    return "\ufeff" + "".join(",".join(line) + "\r\n" for line in [table.headers, *lines])
+
+
+def contents_of(folder: Path | str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

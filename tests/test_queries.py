@@ -10,13 +10,12 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from leadlake.queries import catalogue, has_plain_sql, plain_sql
 from tests.brute_force import Expected
 from tests.hostile import write_hostile_snapshot, write_snapshot
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 QUERIES = catalogue()
 WITH_SQL = [name for name in QUERIES if has_plain_sql(name)]
@@ -30,15 +29,6 @@ WITH_OWN_TEST = [
 ]
 
 
-def run_sql(folder: Path, statement: str) -> list[dict]:
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for path in folder.glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-        result = connection.sql(statement)
-        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "hostile", "empty"])
 def folder(request, spark, data_root, tmp_path_factory) -> Path:
     if request.param not in ("hostile", "empty"):
