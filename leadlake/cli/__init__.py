@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from leadlake.cli import analysis, intake
 from leadlake.errors import JobError
-from leadlake.session import build_session
+from leadlake.session import build_session, temporary_stages
 
 log = logging.getLogger("leadlake")
 
@@ -33,8 +33,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        args.run(spark or build_session(), args)
+        with temporary_stages(spark):
+            args.run(spark, args)
     except (JobError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

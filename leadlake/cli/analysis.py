@@ -146,12 +146,12 @@ def preview(spark: SparkSession, args: Namespace) -> None:
     WAREHOUSE,
     EXPORTS,
     SHARD_SIZE,
-    option("--only", "export this entity; repeatable", choices=list(model.ENTITIES), action="append"),
+    option("--only", "one entity; repeatable", choices=list(model.ENTITIES), action="append"),
     switch("--single-files", "write one file per table"),
     switch("--append", "keep the earlier export"),
 )
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Export warehouse tables as CSV files for a bulk loader. Fails if they do not pass the audit."""
+    """Export tables as CSV files for a bulk loader. Fails if they do not pass the audit."""
     tables = [model.ENTITIES[entity] for entity in args.only] if args.only else EXPORTED_TABLES
     shard_size = None if args.single_files else args.shard_size
     state, exports = warehouse_of(spark, args), exports_of(spark, args)

@@ -41,6 +41,8 @@ COMMANDS = Commands()
 
 _SHARDED = {entity.name: entity for entity in ingest.STREAMED}
 _SINGLE_FILE = {"users": entities.USERS, "custom-fields": entities.CUSTOM_FIELDS}
+_EXTRACTS = [*_SHARDED, "appointments", "boards", *_SINGLE_FILE]
+_STREAMS = ["pages", "upserts", "messages", "volume", "replies"]
 _LOOKBACK = option(
     "--lookback-days", "days to look back", type=float, default=manifests.LOOKBACK_DAYS
 )
@@ -54,7 +56,7 @@ def validate_pages(spark: SparkSession, args: Namespace) -> None:
 
 
 @COMMANDS.add(
-    option("entity", "what to extract", choices=[*_SHARDED, "appointments", "boards", *_SINGLE_FILE]),
+    option("entity", "what to extract", choices=_EXTRACTS),
     *PAGES,
     EXPORTS,
     SHARD_SIZE,
@@ -111,7 +113,7 @@ def resolve_users(spark: SparkSession, args: Namespace) -> None:
     *RESULT,
 )
 def audit(spark: SparkSession, args: Namespace) -> None:
-    """Audit CSV shards and store the findings in <exports>/_audit. Fails on any issue or no files."""
+    """Audit CSV shards, with the findings in <exports>/_audit. Fails on any issue or no files."""
     exports = exports_of(spark, args)
     files = shards.read_shard_files(spark, *args.files) if args.files else exports.files()
     verdicts = quality.audit_files(files, f"{args.exports}/_audit", args.strict)
@@ -216,7 +218,7 @@ def build_tags(spark: SparkSession, args: Namespace) -> None:
 
 
 @COMMANDS.add(
-    option("job", "what to keep current", choices=["pages", "upserts", "messages", "volume", "replies"]),
+    option("job", "what to keep current", choices=_STREAMS),
     option("--source", "the Parquet folder where pages, shards or messages land", required=True),
     WAREHOUSE,
     option("--entity", "upserts: the table", choices=list(model.ENTITIES), default="Opportunities"),

@@ -6,7 +6,8 @@ order of objects. By itself that would lose two things: whether ``2``, ``true``
 in quotes, and the spelling of fractions, since Spark turns ``12500000.50`` into ``1.25000005E7``.
 
 :func:`self_describing` prepares JSON so that neither is lost. A *value* in this module is a string
-parsed from JSON so prepared: it is an array, object, boolean or number exactly if it looks like one.
+parsed from JSON so prepared. It is an array, an object, a boolean or a number exactly if it looks
+like one, and otherwise it is text.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ FALSE_WORDS = ("0", "false", "f", "no", "n")
 _TEXT_MARK = "\N{OGHAM SPACE MARK}"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_LOOKS_TYPED = rf"[\[{{]|(?:true|false|{_NUMBER})\z"
 _LOOSE_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
 _STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 
@@ -66,7 +68,7 @@ def _spelled(value: Column) -> Column:
 
 def of_text(text: Column) -> Column:
     """Plain text as a value."""
-    return F.regexp_replace(text, rf"\A(?=[\[{{]|(?:true|false|{_NUMBER})\z)", _TEXT_MARK)
+    return F.regexp_replace(text, rf"\A(?={_LOOKS_TYPED})", _TEXT_MARK)
 
 
 def is_array(value: Column) -> Column:
@@ -86,8 +88,8 @@ def is_number(value: Column) -> Column:
     return value.rlike(rf"\A{_NUMBER}\z")
 
 
-def is_text(value: Column) -> Column:
-    return ~value.rlike(rf"\A(?:[\[{{]|(?:true|false|{_NUMBER})\z)")
+def is_filled_text(value: Column) -> Column:
+    return ~value.rlike(rf"\A(?:\z|{_LOOKS_TYPED})")
 
 
 def either(value: Column, fallback: Column) -> Column:

@@ -103,15 +103,13 @@ def _from_millis(millis: Column) -> Column:
 
 def utc_wall_clock(time: Column | str) -> Column:
     """An instant as the zoneless time that a clock in UTC shows."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), _zoneless_epoch())
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
 
 
-def from_utc_wall_clock(clock: Column | str) -> Column:
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _zoneless_epoch(), clock))
-
-
-def _zoneless_epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
+def from_utc_wall_clock(clock: str) -> Column:
+    """The reverse. It goes through text, since a direct cast would apply the session's zone."""
+    return F.concat(F.col(clock).cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def iso_text(time: Column | str) -> Column:

@@ -19,7 +19,9 @@ from leadlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-HEALTH_SCHEMA = "object_name string, kind string, row_count bigint, latest_extracted_at_utc timestamp"
+HEALTH_SCHEMA = (
+    "object_name string, kind string, row_count bigint, latest_extracted_at_utc timestamp"
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,8 @@ def _check(warehouse: Warehouse, objects: Sequence[_Object]) -> DataFrame:
         except Exception:
             log.exception("%s %s does not answer", checked.kind, checked.name)
             return None
-        return checked.name, checked.kind, count, None if micros is None else times.instant_of(micros)
+        extracted_at = None if micros is None else times.instant_of(micros)
+        return checked.name, checked.kind, count, extracted_at
 
     measured = concurrently(warehouse.spark, measure, objects)
     if failed := [each.name for each, row in zip(objects, measured, strict=True) if row is None]:

@@ -48,7 +48,7 @@ class ReplyModel:
 
     @staticmethod
     def fit(contacts: DataFrame) -> ReplyModel:
-        """Learn from contacts with a ``tag_list``, a ``lead_source`` and whether they ``engaged``."""
+        """Learn from each contact's ``tag_list``, ``lead_source`` and whether it ``engaged``."""
         spark = contacts.sparkSession
         examples, counts = stage(
             contacts.select(_features(), F.col("engaged").cast("double").alias("label")),

@@ -42,8 +42,8 @@ def build_manifests(files: DataFrame, entries: DataFrame, exports: ExportFolder)
     the time in an increment's name, or else when its first file was written, and its shard size
     is that of its fullest shard.
     """
-    has_manifest = entries.select("extract_name").distinct()
-    unlisted = files.select("*", shards.extract_name()).join(has_manifest, "extract_name", "left_anti")
+    sealed = entries.select("extract_name").distinct()
+    unlisted = files.select("*", shards.extract_name()).join(sealed, "extract_name", "left_anti")
     listed = manifests.with_extract_totals(checkpoint(manifests.measure_shards(unlisted)))
     inferred = {
         "extracted_at_utc": F.coalesce(shards.increment_time(), "first_written_utc"),

@@ -64,8 +64,13 @@ class Refresh:
                 rows = merge.with_outcomes(rows, self.outcomes[entity], table.key)
             else:
                 rows = rows.withColumn("outcome", F.lit(merge.KEPT))
-            chosen = rows.select(F.lit(table.name), table.key, "outcome", time, "extracted_at_utc")
-            return chosen.toDF("table_name", "row_id", "outcome", "activity_utc", "extracted_at_utc")
+            return rows.select(
+                F.lit(table.name).alias("table_name"),
+                F.col(table.key).alias("row_id"),
+                "outcome",
+                F.col(time).alias("activity_utc"),
+                "extracted_at_utc",
+            )
 
         return union_all(states(entity, time) for entity, time in ACTIVITY_TIMES.items())
 

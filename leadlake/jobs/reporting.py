@@ -111,11 +111,10 @@ def dashboard_refresh(warehouse: Warehouse, folder: str) -> DataFrame:
     # The funnel and tag pages both ask who replied, which takes a scan of all messages.
     with _cached(facts.replies(warehouse)):
         done = _deliver(warehouse, datasets, folder)
-    return local_rows(
-        warehouse.spark,
-        [(page, name, done[name].rows) for page, names in DASHBOARD_PAGES.items() for name in names],
-        "page string, dataset string, row_count bigint",
-    )
+    sizes = [
+        (page, name, done[name].rows) for page, names in DASHBOARD_PAGES.items() for name in names
+    ]
+    return local_rows(warehouse.spark, sizes, "page string, dataset string, row_count bigint")
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:

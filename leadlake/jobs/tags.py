@@ -28,7 +28,8 @@ def build_tag_taxonomy(warehouse: Warehouse, exports: ExportFolder) -> DataFrame
     """Write the tag catalogue as one audited file with a manifest, and return it."""
     catalogue = tags.tag_taxonomy(warehouse)
     dated = catalogue.withColumn("extracted_at_utc", F.lit(warehouse.as_of))
-    exports.write(with_lineage(dated, model.TAGS).orderBy("usage_rank"), model.TAGS, shard_size=None)
+    rows = with_lineage(dated, model.TAGS).orderBy("usage_rank")
+    exports.write(rows, model.TAGS, shard_size=None)
     exports.seal({model.TAGS.entity: warehouse.as_of}, shard_size=None)
 
     if most_used := tags.most_used(catalogue).collect():

@@ -112,7 +112,8 @@ def _column_name(position: Column) -> Column:
 def _unsafe_cells() -> Column:
     def issues(cell: Column, position: Column) -> Column:
         names = F.when(text.may_have_issues(cell), text.issue_names(cell)).otherwise(F.array())
-        return F.transform(names, lambda name: F.struct(_column_name(position), name.alias("issue")))
+        column_name = _column_name(position)
+        return F.transform(names, lambda name: F.struct(column_name, name.alias("issue")))
 
     return F.flatten(F.transform("cells", issues))
 
@@ -207,6 +208,7 @@ def row_issue_count(table: Table) -> Column:
 def table_field_report(rows: DataFrame, table: Table) -> DataFrame:
     """The number of unsafe cells per column and issue in typed rows."""
     texts = [field.name for field in table.fields if field.is_text]
-    cells = rows.unpivot([], texts, "column_name", "cell").where(text.may_have_issues(F.col("cell")))
-    issues = cells.withColumn("issue", F.explode(text.issue_names(F.col("cell"))))
+    cells = rows.unpivot([], texts, "column_name", "cell")
+    doubtful = cells.where(text.may_have_issues(F.col("cell")))
+    issues = doubtful.withColumn("issue", F.explode(text.issue_names(F.col("cell"))))
     return issues.groupBy("column_name", "issue").agg(F.count("*").alias("cells"))

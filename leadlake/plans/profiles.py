@@ -129,7 +129,7 @@ def orphaned_references(warehouse: Warehouse) -> DataFrame:
 
     def check(table: model.Table, column: str, parent: model.Table) -> DataFrame:
         uses = warehouse.rows(table).groupBy(text.null_if_empty(F.col(column)).alias("id")).count()
-        known = warehouse.rows(parent).select(F.col(parent.key).alias("id"), F.lit(1).alias("known"))
+        known = warehouse.rows(parent).select(parent.key, F.lit(True)).toDF("id", "known")
         is_orphan = F.isnotnull("id") & F.isnull("known")
         return uses.join(known, "id", "left").agg(
             F.lit(table.name).alias("table_name"),

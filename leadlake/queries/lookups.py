@@ -38,7 +38,8 @@ def search_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 conversations whose last message is the newest email."""
-    return lookups.search(warehouse(spark, data_dir), "conversations", last_message_type="TYPE_EMAIL")
+    state = warehouse(spark, data_dir)
+    return lookups.search(state, "conversations", last_message_type="TYPE_EMAIL")
 
 
 def search_appointments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadlake.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -27,12 +31,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run of many reports generates far more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 CONCURRENT_ACTIONS = 8
 
+# The folder that stage() writes to inside temporary_stages(); None outside.
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -77,11 +87,27 @@ def stage(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str,
     size, which it needs in order to choose between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    enclosing = _stage_folder.get()
+    path = f"{enclosing}/{uuid.uuid4().hex}" if enclosing else scratch_folder(spark, "stage")
     measured = write_parquet(rows, path, **measures)
     return spark.read.schema(rows.schema).parquet(path), measured
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`stage` writes inside this block when the block ends.
+
+    Elsewhere staged rows stay, because a returned DataFrame may still read them. A stream, which
+    stages rows for every batch and may run for months, must not let them pile up.
+    """
+    with Folder(spark, _shared_folder(spark)).temporary_subfolder("stages") as folder:
+        token = _stage_folder.set(folder)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(token)
+
+
 def write_parquet(rows: DataFrame, path: str, /, **measures: Column) -> dict[str, Any]:
     """Write ``rows`` to a new folder, computing the aggregates ``measures`` in the same pass."""
     if not measures:
@@ -111,5 +137,8 @@ def concurrently(
     The cluster then stays busy while any one of them plans, commits or waits for its last task.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]

@@ -146,7 +146,7 @@ def _opportunity(record: Record) -> Mapped:
 
 def _appointment(record: Record) -> Mapped:
     user = F.get(json_values.items(record["users"]), 0)
-    first_user_id = F.when(json_values.is_text(user), user).otherwise(member(user, "id"))
+    first_user_id = F.when(json_values.is_filled_text(user), user).otherwise(member(user, "id"))
     return {
         "appointment_id": record["id"],
         "location_id": record["locationId"],
@@ -166,10 +166,10 @@ def _appointment(record: Record) -> Mapped:
 def _user(record: Record) -> Mapped:
     first, last = record["firstName"], record["lastName"]
     roles, deleted = record["roles"], record["deleted"]
-    roles_are_flat = json_values.is_filled_array(roles) | (json_values.is_text(roles) & (roles != ""))
+    # Where roles is a word or a list rather than an object, role and type are on the record itself.
+    roles_are_flat = json_values.is_filled_array(roles) | json_values.is_filled_text(roles)
     role_holder = F.when(roles_are_flat, F.col("record")).otherwise(roles)
-    says_deleted = json_values.is_text(deleted) & (deleted != "")
-    is_deleted = says_deleted | json_values.flag(deleted)
+    is_deleted = json_values.is_filled_text(deleted) | json_values.flag(deleted)
     return {
         "user_id": record["id"],
         "location_id": record["locationId"],

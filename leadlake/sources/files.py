@@ -1,12 +1,15 @@
 """Listing, naming and small text files on whatever storage the Spark session can reach.
 
 Only names and short markers pass through here. Rows are always read and written by Spark jobs.
-Nothing in the library deletes or overwrites a file.
+The library overwrites no file, and deletes nothing but its own temporary folders.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,8 @@ EDITABLE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+CONCURRENT_RENAMES = 16
+
 
 class Folder:
     """A folder on HDFS, an object store or a shared mount, which need not exist yet."""
@@ -71,3 +76,18 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name}")
         if not self._system.rename(self._entry(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def rename_all(self, new_names: Mapping[str, str]) -> None:
+        """Rename many files at once; on an object store each rename is a slow request."""
+        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+            list(pool.map(self.rename, new_names.keys(), new_names.values()))
+
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """Make a subfolder under a new random name, and delete just that when the block ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._entry(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._entry(name), True)

@@ -30,7 +30,8 @@ ENTRY_SCHEMA = (
 )
 _DOCUMENT_SCHEMA = (
     "entity string, extracted_at_utc string, created_at_utc string, schema_fingerprint string, "
-    "shard_size int, shards array<struct<file: string, rows: bigint, bytes: bigint, sha256: string>>"
+    "shard_size int, "
+    "shards array<struct<file: string, rows: bigint, bytes: bigint, sha256: string>>"
 )
 
 # The entities that are pulled again and again.

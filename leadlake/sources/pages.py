@@ -37,7 +37,8 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The file's name is its ``page_id``. Only message pages have a conversation and a contact.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=True)
     path = F.col("_metadata.file_path")
 
     def part(name: str) -> Column:

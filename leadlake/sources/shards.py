@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import csv_text, times
-from leadlake.model import Kind, Table
+from leadlake.model import Field, Kind, Table
 from leadlake.params import as_utc, positive
-from leadlake.session import concurrently, local_rows
+from leadlake.session import local_rows
 from leadlake.sources.files import EDITABLE_FILES, Folder
 from leadlake.sources.tables import stream_parquet
 
@@ -128,13 +128,15 @@ def typed_rows(files: DataFrame, table: Table) -> DataFrame:
     # The rule for times is a large expression, so all time columns share one copy of it.
     timed = [field for field in table.fields if field.kind is Kind.TIME]
     instants = F.transform(F.array(*(cells[field] for field in timed)), times.parse_iso_time)
-    values = [
-        F.get("instants", timed.index(field)) if field in timed else csv_text.parse_cell(cell, field)
-        for field, cell in cells.items()
-    ]
+
+    def value(field: Field) -> Column:
+        if field in timed:
+            return F.get("instants", timed.index(field))
+        return csv_text.parse_cell(cells[field], field)
+
     return (
         rows.withColumn("instants", instants)
-        .select(*values, *FILE_ORDER, "row_text", F.size("cells") != F.col("width"))
+        .select(*map(value, cells), *FILE_ORDER, "row_text", F.size("cells") != F.col("width"))
         .toDF(*table.columns, *FILE_ORDER, "row_text", "wrong_width")
     )
 
@@ -177,7 +179,7 @@ def write_shards(
 
     if not written:
         folder.create_text(shard_name(0), header)
-    concurrently(spark, lambda at: folder.rename(written[at], shard_name(at)), range(len(written)))
+    folder.rename_all({name: shard_name(index) for index, name in enumerate(written)})
     return len(written) or 1
 
 

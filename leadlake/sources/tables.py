@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -36,6 +37,10 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _marker(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 class VersionedFolder:
     """A folder of immutable batches, of which the newest marker says which ones count."""
 
@@ -46,22 +51,27 @@ class VersionedFolder:
 
     def current(self) -> Version:
         """The newest version; its number is 0 if nothing has been published."""
-        markers = self._markers.names()
-        if not markers:
+        # Versions are numbered without gaps, so a few probes find the last of thousands.
+        beyond = 1
+        while self._markers.exists(_marker(beyond)):
+            beyond *= 2
+        if beyond == 1:
             return Version()
-        return Version(**json.loads(self._markers.read_text(markers[-1])))
+        first_free = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda n: not self._markers.exists(_marker(n))
+        )
+        return Version(**json.loads(self._markers.read_text(_marker(first_free - 1))))
 
     def publish(self, previous: Version, batches: Sequence[str], notes: dict[str, Any]) -> Version:
         """Make ``batches`` current. Fails if someone else has published since ``previous``."""
         version = Version(previous.number + 1, list(batches), notes)
-        self._markers.create_text(f"{version.number:08d}.json", json.dumps(vars(version)))
+        self._markers.create_text(_marker(version.number), json.dumps(vars(version)))
         return version
 
     def superseded(self) -> list[str]:
-        """The batch folders that no longer count, for a retention policy to clear away."""
-        live = set(self.current().batches)
-        names = Folder(self.spark, self.path).names()
-        return self.paths([name for name in names if name.startswith("batch-") and name not in live])
+        """The batch folders that do not count, for a retention policy to clear between runs."""
+        others = set(Folder(self.spark, self.path).names()) - set(self.current().batches)
+        return self.paths(sorted(name for name in others if name.startswith("batch-")))
 
     def paths(self, batches: Sequence[str]) -> list[str]:
         return [f"{self.path}/{batch}" for batch in batches]
@@ -147,7 +157,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet folder, or a single Parquet file, as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file that lands with a time a week behind the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():

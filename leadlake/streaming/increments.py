@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadlake.errors import JobError
 from leadlake.jobs.load import upsert_rows
 from leadlake.jobs.screening import screen_shards
 from leadlake.model import Table
@@ -29,8 +30,9 @@ VERDICT_SCHEMA = (
 class IncrementUpserts:
     """Applies a table's increments in order of name, skipping whole any that fails the audit.
 
-    Increments must arrive oldest first, each with all its files in one batch. The table gets one
-    more column, ``increment_name``, which says what last wrote a row.
+    Increments must arrive oldest first, each with all its files in one batch; if they do not, the
+    stream stops rather than let older rows overwrite newer ones. The table gets one more column,
+    ``increment_name``, which says what last wrote a row.
     """
 
     def __init__(self, store: WarehouseStore, table: Table):
@@ -39,7 +41,8 @@ class IncrementUpserts:
         plain = store.table(table)
         schema = table.schema.add("increment_name", "string")
         self.current = StoredTable(store.spark, plain.path, schema, plain.seed)
-        self.verdicts = StoredTable(store.spark, f"{store.path}/audits/{table.name}", VERDICT_SCHEMA)
+        audits = f"{store.path}/audits/{table.name}"
+        self.verdicts = StoredTable(store.spark, audits, VERDICT_SCHEMA)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         increments = shards.increments_of(files, self.table)
@@ -50,9 +53,9 @@ class IncrementUpserts:
         verdicts, counts = stage(
             audit.gate(audit.file_findings(files)), failed=F.count_if(~F.col("passed"))
         )
-        upsert_rows(self.verdicts, verdicts, "extract_name")
-        if counts["failed"]:
-            log.warning("%d increments failed the audit: see %s", counts["failed"], self.verdicts.path)
+        self._record(verdicts)
+        if failed := counts["failed"]:
+            log.warning("%d increments failed the audit: see %s", failed, self.verdicts.path)
 
         passed = verdicts.where("passed").select("extract_name")
         named = files.select("*", shards.extract_name())
@@ -63,3 +66,12 @@ class IncrementUpserts:
         rows = screened.accepted.withColumn("increment_name", shards.extract_name())
         counting = merge.first_per_key(rows, [key, "increment_name"], shards.FILE_ORDER)
         upsert_rows(self.current, merge.last_per_key(counting, key, ["increment_name"]), key)
+
+    def _record(self, verdicts: DataFrame) -> None:
+        """Keep a batch's verdicts. Those of a replayed batch are all known already."""
+        known = self.verdicts.read(missing_ok=True)
+        new = verdicts.subtract(known)
+        latest = known.agg(F.max("extract_name")).scalar()
+        if late := new.where(F.col("extract_name") <= latest).first():
+            raise JobError(f"files of {late.extract_name} arrived after their turn")
+        self.verdicts.append(new)

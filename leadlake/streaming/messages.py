@@ -41,12 +41,9 @@ class HourlyVolume:
         self.counts = StoredTable(spark, f"{folder}/counts", f"{self._SLOT}, msg_count bigint")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(self.narrow(feed), self.apply, f"{self.folder}/_checkpoint", every)
-
-    @staticmethod
-    def narrow(feed: DataFrame) -> DataFrame:
         hour = times.hour_start("date_added_utc").alias("hour_start_utc")
-        return feed.select("message_id", "feed_no", hour, "direction", "message_type")
+        slotted = feed.select("message_id", "feed_no", hour, "direction", "message_type")
+        return for_each_batch(slotted, self.apply, f"{self.folder}/_checkpoint", every)
 
     def apply(self, batch: DataFrame) -> None:
         load.append_new_keys(self.seen, batch, "message_id", ["feed_no"])
@@ -83,14 +80,16 @@ class ReplyState:
         )
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(message_moments(feed), self.apply, f"{self.folder}/_checkpoint", every)
+        moments = message_moments(feed)
+        return for_each_batch(moments, self.apply, f"{self.folder}/_checkpoint", every)
 
     def apply(self, moments: DataFrame) -> None:
         key = "conversation_id"
         moments, _ = stage(moments)
-        times_now = reply_times(union_all([moments, self._remembered(moments.select(key).distinct())]))
+        earlier = self._remembered(moments.select(key).distinct())
         delay = times.seconds_between("first_inbound_utc", "first_outbound_after_utc")
-        changed, _ = stage(times_now.withColumns({"response_seconds": delay, "is_waiting": is_waiting()}))
+        derived = {"response_seconds": delay, "is_waiting": is_waiting()}
+        changed, _ = stage(reply_times(union_all([moments, earlier])).withColumns(derived))
 
         # Openers go first: a replay may list one twice, which is harmless, but must not lose one.
         firsts = changed.select(key, "first_inbound_utc")
@@ -112,4 +111,5 @@ class ReplyState:
             .select(key, F.col("role").isin(inbound).alias("inbound"), "sent_utc")
             .dropna()
         )
-        return union_all([extremes, join_hot_keys(openers, touched, key, ["sent_utc"], "left_semi")])
+        openers = join_hot_keys(openers, touched, key, ["sent_utc"], "left_semi")
+        return union_all([extremes, openers])

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leadlake.session import temporary_stages
+
 
 def resumable(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that carries on from ``checkpoint``, once or at the interval ``every``."""
@@ -18,7 +20,12 @@ def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch to ``apply``, which must tolerate getting the last batch again."""
-    return resumable(stream, checkpoint, every).foreachBatch(lambda batch, _: apply(batch)).start()
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            apply(batch)
+
+    return resumable(stream, checkpoint, every).foreachBatch(handle).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:

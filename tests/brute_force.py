@@ -195,7 +195,9 @@ def derived(record: dict) -> dict:
     """The values that no single field holds."""
     get = record.get
     unread, roles, deleted = get("unreadCount"), get("roles"), get("deleted")
-    counts = is_number(unread) or (type(unread) is str and spells(r"[+-]?\d+", unread.strip(SPACES)))
+    counts = is_number(unread) or (
+        type(unread) is str and spells(r"[+-]?\d+", unread.strip(SPACES))
+    )
     count = as_whole(unread, 2**31) if counts else None
     user = get("users")[0] if type(get("users")) is list and get("users") else None
     role_holder = record if type(roles) in (str, list) and roles else roles
@@ -217,7 +219,9 @@ def mapped(entity: str, record: dict, page: dict) -> dict:
     values, fields = page | record | derived(record), {f.name: f for f in table.fields}
     row = {}
     for column, names in (rule.split(":") for rule in mapping.split()):
-        filled = [values.get(name) for name in names.split("/") if values.get(name) not in (None, "")]
+        filled = [
+            values.get(name) for name in names.split("/") if values.get(name) not in (None, "")
+        ]
         row[column] = cleaned(fields[column], filled[0] if filled else None)
     return row
 
@@ -366,7 +370,9 @@ class Expected:
 
     def _fields(self, entity: str, **fields: tuple) -> list[dict]:
         return [
-            place | {n: cleaned(Field(n, *rule), record.get(raw)) for n, (raw, *rule) in fields.items()}
+            place | {
+                n: cleaned(Field(n, *rule), record.get(raw)) for n, (raw, *rule) in fields.items()
+            }
             for place, record, _ in self._raw(entity)
         ]
 
@@ -563,9 +569,13 @@ class Expected:
 
     def audit_shard_fields(self):
         for file in self._table("csv_shards"):
-            found = Counter((n, issue) for _, n, cell in data_cells(file) for issue in issues_of(cell))
+            found = Counter(
+                (n, issue) for _, n, cell in data_cells(file) for issue in issues_of(cell)
+            )
             for (name, issue), cells in found.items():
-                yield pick(file, "file_name") | {"column_name": name, "issue": issue, "cells": cells}
+                yield pick(file, "file_name") | {
+                    "column_name": name, "issue": issue, "cells": cells
+                }
 
     def audit_warehouse_fields(self):
         found = Counter(
@@ -641,7 +651,8 @@ class Expected:
     def load_warehouse(self):
         for table in model.CORE_TABLES:
             files, accepted = self._extracts()[table.entity], self._accepted(table.entity, table)
-            read, loaded = sum(len(data_rows(file)) for file in files), first_by_key(table, accepted)
+            read = sum(len(data_rows(file)) for file in files)
+            loaded = first_by_key(table, accepted)
             yield {
                 "entity": table.entity,
                 "files": len(files),
@@ -661,7 +672,8 @@ class Expected:
         fresh = [
             extract_of(file["file_name"])
             for file in self._table("csv_shards")
-            if file["file_name"].startswith("Conversations_inc_") and file["modified_at_utc"] >= began
+            if file["file_name"].startswith("Conversations_inc_")
+            and file["modified_at_utc"] >= began
         ]
         state = {row[table.key]: row | {"outcome": "kept"} for row in self._table(table.name)}
         for key, row in first_by_key(table, self._accepted(max(fresh, default=""), table)).items():
@@ -685,7 +697,9 @@ class Expected:
                     yield defaultdict(str, zip(header_of(file), row, strict=False))
 
         def contacts_with(entity: str, column: str = "", *statuses: str) -> set[str]:
-            return {r["ContactId"] for r in rows(entity) if not column or r[column].lower() in statuses}
+            return {
+                r["ContactId"] for r in rows(entity) if not column or r[column].lower() in statuses
+            }
 
         added = [(row["ContactId"], as_iso_time(row["DateAddedUtc"])) for row in rows("Contacts")]
         days = {key: time.date() for key, time in added if key and time and time >= ago(days=90)}

@@ -12,6 +12,20 @@ from leadlake.sources.exports import ExportFolder
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--snapshots",
+        default="sf0.01,hostile,empty",
+        help="what to check the queries on: hostile, empty, or folders under TEST_DATA_DIR",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "folder" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--snapshots").split(",")
+        metafunc.parametrize("folder", names, indirect=True, scope="module")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

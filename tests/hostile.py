@@ -48,29 +48,52 @@ RARE_TAGS += ["D\xc9J\xc0", "de\u0301ja\u0300", "list b", "list\xa0b", "\U0001d4
 AGES = [timedelta(days=days) for days in (-3, 0, 1, 2, 7, 8, 29, 30, 31, 60, 90, 91, 180, 181, 400)]
 NUDGES = [timedelta(seconds=s) for s in (0, 0, 0.001, -0.001, 0.9, 60.1, 300, 3600, -23400, 62999)]
 
-JSON_TIMES = [
-    *["2024-02-01T05:00:00.123456Z", "2024-02-02 07:00", "2024-01-31", "2024-01-31T23:30-05:00"],
-    *["2023-12-01T10:00:00+0530", "2023-11-03T06:00:00Z", " 2024-02-02T06:00:00,5 ", "2024-01-31T07"],
-    *[1706767200, 1706853600999, " 1706680800 ", 1706767200.9, -1, -1000000000001, "20240131"],
-]
-JSON_VALUES = [
-    *TEXTS,
-    *JSON_TIMES,
-    *[None, True, False, 0, 1, 2, -3.9, 0.0, 2.0, 0.75, 2**31, 10**20, 12500000.5, 0.0005, 1e22],
-    *["true", "FALSE", " Yes ", "2", "2.0", " 3 ", "2e0", "1d", "1,500", "+7", ".5", "1e400", "NaN"],
-    *["now", "12:30:00", "2024-1-5", "2023-02-30", "1706767200.9", 999999999999, "0000-01-01"],
-    *["[1]", "[oops", '{"a": 1}', "{", "[]", " +1 (100) 555-0123", "tel:+1100", "x" * 7 + " y" * 150],
-    *[[], {}, [None], ["a", None, " ", "", "b"], [1, True, "true", "[2]"], [["a", ["b"]], [], "c"]],
-    *[{"z": 1, "a": None, "\xe9": "x  y\n"}, [{"id": "u1"}, "u2"], {"id": "contact3"}, [None, "u1"]],
-    *[{"role": "admin", "type": None}, {"role": True, "type": ["a", "b"]}, [5], "A@Example.TEST"],
-    *[{"price": 12500000.5, "note": "1.5E7"}, [0.0005, 16881811590.0], {"c": "\x1f\x0b"}],
-    *[{"1": "\U0001f600 \\u001F", "true": "\u1680x"}, "\u16802", 'a": 1.5, "', ["\\", "[", 1.5]],
+JSON_TIMES = json.loads(
+    """[
+    "2024-02-01T05:00:00.123456Z", "2024-02-02 07:00", "2024-01-31", "2024-01-31T23:30-05:00",
+    "2023-12-01T10:00:00+0530", "2023-11-03T06:00:00Z", " 2024-02-02T06:00:00,5 ", "2024-01-31T07",
+    1706767200, 1706853600999, " 1706680800 ", 1706767200.9, -1, -1000000000001, "20240131"
+    ]"""
+)
+JSON_VALUES = [*TEXTS, *JSON_TIMES, "x" * 7 + " y" * 150] + json.loads(
+    r"""[
+    null, true, false, 0, 1, 2, -3.9, 0.0, 2.0, 0.75, 2147483648, 100000000000000000000,
+    12500000.5, 0.0005, 1e22, 999999999999,
+    "true", "FALSE", " Yes ", "2", "2.0", " 3 ", "2e0", "1d", "1,500", "+7", ".5", "1e400", "NaN",
+    "now", "12:30:00", "2024-1-5", "2023-02-30", "1706767200.9", "0000-01-01",
+    "[1]", "[oops", "{\"a\": 1}", "{", "[]", "\u16802", "a\": 1.5, \"",
+    " +1 (100) 555-0123", "tel:+1100", "A@Example.TEST",
+    [], [null], [5], ["a", null, " ", "", "b"], [1, true, "true", "[2]"], [["a", ["b"]], [], "c"],
+    [{"id": "u1"}, "u2"], [null, "u1"], [0.0005, 16881811590.0], ["\\", "[", 1.5],
+    {}, {"id": "contact3"}, {"z": 1, "a": null, "\u00e9": "x  y\n"}, {"c": "\u001f\u000b"},
+    {"role": "admin", "type": null}, {"role": true, "type": ["a", "b"]},
+    {"price": 12500000.5, "note": "1.5E7"}, {"1": "\ud83d\ude00 \\u001F", "true": "\u1680x"}
+    ]"""
+)
+
+# Payloads that are unreadable or oddly shaped. The @ stands for the page's entity.
+BROKEN_PAYLOADS = [
+    None,
+    "",
+    "null",
+    "[]",
+    "<html>",
+    '{"error": 429}',
+    '{"@": null}',
+    '{"@": {}}',
+    '{"@": []}',
+    '{"@": [1, null]}',
+    '{"@": "[{}]"}',
+    '{"@": {"@": [{}]}}',
+    '[{"@": [{}]}]',
+    "{'@': [{}]}",
+    '{"@": [{"id": NaN}]}',
+    '{"@": [{"id": "a"}]',
+    '{"@": [{"id": "a"}]}}',
+    '{"@": [{"id": "a"}]} x',
+    '{"@": [{"id": "a"}]}, "more": 1',
+    '{"@": ["{}", "{oops", {"id": "a", "id": "b", "tags": ["x"], "dnd": "true"}]}',
 ]
-BROKEN_PAYLOADS = [None, "", "null", "[]", "<html>", '{"error": 429}', '{"@": null}', '{"@": {}}']
-BROKEN_PAYLOADS += ['{"@": []}', '{"@": [1, null]}', '{"@": [{"id": "a"}]} x', '{"@": [{"id": "a"}]']
-BROKEN_PAYLOADS += ["{'@': [{}]}", '{"@": [{"id": NaN}]}', '[{"@": [{}]}]', '{"@": "[{}]"}']
-BROKEN_PAYLOADS += ['{"@": [{"id": "a"}]}}', '{"@": [{"id": "a"}]}, "more": 1', '{"@": {"@": [{}]}}']
-BROKEN_PAYLOADS += ['{"@": ["{}", "{oops", {"id": "a", "id": "b", "tags": ["x"], "dnd": "true"}]}']
 
 
 class Generator:
@@ -127,7 +150,9 @@ class Generator:
     def record(self, entity: str) -> dict:
         table, mapping = brute_force.MAPPINGS[entity]
         names = set(re.findall(r"[:/](\w+)", mapping)) - set(brute_force.derived({}))
-        names |= {"contact", "users", "roles", "role", "deleted", "attachments", "dnd", "customFields"}
+        names |= {
+            "contact", "users", "roles", "role", "deleted", "attachments", "dnd", "customFields"
+        }
         record = {}
         for name in sorted(name for name in names if "_" not in name):
             if self.chance(0.3):
@@ -180,7 +205,9 @@ class Generator:
                 row = {k: brute_force.as_text(v) if type(v) is str else v for k, v in row.items()}
             cells = [brute_force.csv_line(table.only(field.name), row) for field in fields]
             cells = [self.choice(odd_cells) if self.chance(0.04) else cell for cell in cells]
-            lines.append(",".join(cells if tidy or self.chance(0.9) else cells[: self.choice([0, 3])]))
+            lines.append(
+                ",".join(cells if tidy or self.chance(0.9) else cells[: self.choice([0, 3])])
+            )
         end = self.choice(["\r\n", "\r\n", "\n"])
         content = (self.choice(["\ufeff", "\ufeff", ""]) + end.join(lines) + end).encode()
         if not tidy and self.chance(0.5):
@@ -191,13 +218,19 @@ class Generator:
         extracts = [(table.entity, table, False, 0) for table in model.CORE_TABLES[:-1]]
         for table in (model.CONVERSATIONS, model.OPPORTUNITIES):
             for hour in (9, 12, 15, 18):
-                extracts.append((f"{table.entity}_inc_20240131T{hour:02d}0000Z", table, hour != 12, hour))
+                extracts.append(
+                    (f"{table.entity}_inc_20240131T{hour:02d}0000Z", table, hour != 12, hour)
+                )
         files = [
-            shard(f"{name}_part_{part}.csv", self.csv_file(table, tidy), NOW.replace(hour=hour % 18))
+            shard(
+                f"{name}_part_{part}.csv", self.csv_file(table, tidy), NOW.replace(hour=hour % 18)
+            )
             for name, table, tidy, hour in extracts
             for part in ("002", "10", "9")
         ]
-        scraps = [b"", b"\xef\xbb\xbf", b"\n\n", b'Id\r\n"never closed\r\n', b"Id\r", b"\xf0\x9f\x98"]
+        scraps = [
+            b"", b"\xef\xbb\xbf", b"\n\n", b'Id\r\n"never closed\r\n', b"Id\r", b"\xf0\x9f\x98"
+        ]
         return files + [shard(f"Users_part_x_part_{n}.csv", b) for n, b in enumerate(scraps)]
 
     def manifest_entries(self, files: list[dict]) -> list[dict]:

@@ -141,7 +141,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
-    """Make the ``call``-th call of a function, and all later ones, fail; expect the block to stop."""
+    """Make a function fail from its ``call``-th call on, and expect that to stop the block."""
     real, calls = getattr(owner, name), count(1)
 
     def failing(*args, **kwargs):
@@ -149,7 +149,7 @@ def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
             raise Stop("stopped by the test")
         return real(*args, **kwargs)
 
-    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped by"):
         yield
 
 
@@ -157,7 +157,9 @@ def csv_of(table: Table, *rows: dict) -> str:
     """Rows without commas or quotes, as the text of a well-formed shard."""
 
     def cell(value) -> str:
-        return value.isoformat() if isinstance(value, datetime) else str("" if value is None else value)
+        if isinstance(value, datetime):
+            return value.isoformat()
+        return "" if value is None else str(value)
 
     lines = [[cell(row[name]) for name in table.columns] for row in complete(table, rows)]
     return "\ufeff" + "".join(",".join(line) + "\r\n" for line in [table.headers, *lines])

@@ -41,7 +41,9 @@ EXAMPLES = {
         ),
         "[]": None,
     },
-    Kind.ID: {'"Ab-1_x"': "Ab-1_x", r'" a\"b 1"': "ab1", '"\xe97"': "\xe97", '"?!"': None, "7": "7"},
+    Kind.ID: {
+        '"Ab-1_x"': "Ab-1_x", r'" a\"b 1"': "ab1", '"\xe97"': "\xe97", '"?!"': None, "7": "7"
+    },
     Kind.EMAIL: {
         '" Pat@Example.TEST "': "pat@example.test",
         '"No-Address"': "no-address",
@@ -78,7 +80,9 @@ EXAMPLES = {
         '"2024-1-5"': None,
         '"2023-02-30"': None,
     },
-    Kind.DATE: {'"1952-07-21T23:30:00-05:00"': date(1952, 7, 21), '"1984"': None, '"0000-01-01"': None},
+    Kind.DATE: {
+        '"1952-07-21T23:30:00-05:00"': date(1952, 7, 21), '"1984"': None, '"0000-01-01"': None
+    },
 }
 
 
@@ -150,7 +154,9 @@ def test_columns_of_any_type_can_be_cleaned(spark):
 
 def test_masking_hides_personal_values_and_cuts_others(spark):
     row = {"email": "pat@example.test.example", "phone": "1234", "body": "\U0001f600" * 6}
-    rows = frame(spark, "email string, phone string, body string, city string", [row | {"city": "x" * 81}])
+    rows = frame(
+        spark, "email string, phone string, body string, city string", [row | {"city": "x" * 81}]
+    )
     assert tuples(mask_personal_columns(rows)) == [
         ("pat@" + "*" * 12, "1234", "\U0001f600" * 4 + "**", "x" * 80 + "...")
     ]
@@ -158,7 +164,12 @@ def test_masking_hides_personal_values_and_cuts_others(spark):
 
 def test_a_second_field_name_counts_only_when_the_first_is_empty(spark):
     records = [
-        {"pipelineStageId": "", "stageId": "s1", "contact": {"id": "c1"}, "dateAdded": "2024-01-02"},
+        {
+            "pipelineStageId": "",
+            "stageId": "s1",
+            "contact": {"id": "c1"},
+            "dateAdded": "2024-01-02",
+        },
         {"pipelineStageId": " ", "stageId": "s1", "createdAt": "junk", "dateAdded": "2024-01-02"},
         {"createdAt": 0, "dateAdded": "2024-01-02"},
     ]
@@ -177,7 +188,8 @@ def test_cents_and_source_label_are_options(spark):
 
 
 def test_pages_can_land_as_json_files(spark, tmp_path):
-    folder = tmp_path / "entity=messages/pull=20240201T060000Z/location=L/conversation=v1/contact=c1"
+    folder = tmp_path / "entity=messages/pull=20240201T060000Z/location=L"
+    folder /= "conversation=v1/contact=c1"
     folder.mkdir(parents=True)
     (folder / "17.json").write_text('{\n "messages": {"messages": [{"id": "m1"}]}\n}')
     (message,) = rows_of(entities.MESSAGES.records(pages.read_page_files(spark, str(tmp_path))))

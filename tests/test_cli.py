@@ -45,11 +45,15 @@ def test_the_audit_fails_on_no_files_and_on_any_issue(run, tmp_path):
 
 
 def test_report_parameters_take_the_types_that_the_report_declares(run, store, capsys):
-    fill_store(store, contacts=[{"contact_id": key, "phone": "1005550100"} for key in ("one", "two")])
+    fill_store(
+        store, contacts=[{"contact_id": key, "phone": "1005550100"} for key in ("one", "two")]
+    )
     assert run("report find_contact text=555 limit=1 {warehouse}") == 0
     shown = capsys.readouterr().out
     assert "|one " in shown and "|two " not in shown
-    assert run("""sql "SELECT count(*) * 21 FROM crm_contacts WHERE phone = :p" p=1005550100 {warehouse}""") == 0
+    assert run(
+        """sql "SELECT count(*) * 21 FROM crm_contacts WHERE phone = :p" p=1005550100 {warehouse}"""
+    ) == 0
     assert "|42 " in capsys.readouterr().out
 
 

@@ -15,7 +15,9 @@ def test_one_standing_report_can_be_run_by_number_and_a_rerun_replaces_it(spark,
         state = warehouse_of(spark, contacts=[{}] * contacts)
         run = reporting.executive_report_run(state, str(tmp_path), [], only=18)
         assert tuples(run.where("seconds > 0"), "report", "row_count") == [("phone_quality", 1)]
-        assert tuples(reporting.read_report(spark, str(tmp_path), "phone_quality"), "total") == [(contacts,)]
+        assert tuples(reporting.read_report(spark, str(tmp_path), "phone_quality"), "total") == [
+            (contacts,)
+        ]
     with pytest.raises(ValueError, match="1 to 20"):
         reporting.executive_report_run(state, str(tmp_path), [], only=21)
 
@@ -38,7 +40,9 @@ def test_history_is_backfilled_window_by_window(spark, tmp_path):
     ages = {"new": 1, "edge": 7, "old": 20, "ancient": 200}
     state = warehouse_of(
         spark,
-        conversations=[{"conversation_id": k, "last_message_date_utc": ago(days=n)} for k, n in ages.items()],
+        conversations=[
+            {"conversation_id": k, "last_message_date_utc": ago(days=n)} for k, n in ages.items()
+        ],
         messages=[{"message_id": key, "conversation_id": key} for key in ages],
     )
 
@@ -59,9 +63,13 @@ def test_a_saved_model_scores_new_leads_and_names_the_tags_that_matter(spark, tm
     history += [{"tag_list": "cold", "engaged": n < 5} for n in range(50)]
     ReplyModel.fit(frame(spark, schema, history)).save(str(tmp_path))
     saved = ReplyModel.load(spark, str(tmp_path))
-    assert tuples(saved.strongest_tags(), "effect", "tag_slug") == [("lowers", "cold"), ("raises", "keen")]
+    assert tuples(saved.strongest_tags(), "effect", "tag_slug") == [
+        ("lowers", "cold"), ("raises", "keen")
+    ]
 
     leads = {"a": "keen", "b": " KEEN |unheard of", "c": None, "d": "cold"}
-    rows = frame(spark, schema, [{"contact_id": key, "tag_list": tags} for key, tags in leads.items()])
+    rows = frame(
+        spark, schema, [{"contact_id": key, "tag_list": tags} for key, tags in leads.items()]
+    )
     a, b, c, d = (score for _, score in tuples(saved.score(rows)))
     assert 1 > a == b > 0.7 > c > 0.3 > d > 0

@@ -80,12 +80,16 @@ def test_boards_and_stages_get_one_file_each_which_the_next_run_replaces(spark,
     assert exported_keys(exports, "Pipelines") == ["b1", "b2"]
     assert exported_keys(exports, "PipelineStages") == ["s1", "s2"]
     extract.extract_boards_and_stages(pages_of(spark, page(2, "pipelines", boards[1:])), exports)
-    assert (exported_keys(exports, "Pipelines"), exported_keys(exports, "PipelineStages")) == (["b2"], [])
+    assert (exported_keys(exports, "Pipelines"), exported_keys(exports, "PipelineStages")) == (
+        ["b2"], []
+    )
     assert exports.files().count() == 2 and is_sealed_correctly(exports)
 
 
 def test_increments_leave_other_extracts_alone_even_faulty_ones(spark, exports):
-    exports.write(spark.range(1).select(F.lit(" padded").alias("contact_name")), model.CONVERSATIONS)
+    exports.write(
+        spark.range(1).select(F.lit(" padded").alias("contact_name")), model.CONVERSATIONS
+    )
     times = {"old": "2024-01-31T11:59:59Z", "undated": None, "new": "2024-01-31T07:00:00-05:00"}
     records = [{"id": key, "lastMessageDate": time} for key, time in times.items()]
     pulls = [page(n, "conversations", records, PULLS[n]) for n in range(2)]
@@ -94,7 +98,9 @@ def test_increments_leave_other_extracts_alone_even_faulty_ones(spark, exports):
     extract.extract_increments(pages_of(spark, pulls[0]), exports, since)
     before = contents_of(exports.path)
     second = extract.extract_increments(pages_of(spark, *pulls), exports, since)
-    assert tuples(second, "increment_name", "row_id") == [("Conversations_inc_20240202T060000Z", "new")]
+    assert tuples(second, "increment_name", "row_id") == [
+        ("Conversations_inc_20240202T060000Z", "new")
+    ]
     assert exported_keys(exports, "Conversations_inc_20240201T060000Z") == ["new"]
     assert before.items() <= contents_of(exports.path).items()
     assert tuples(exports.manifest_entries(), "extracted_at_utc") == [(PULLS[0],), (PULLS[1],)]

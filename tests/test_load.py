@@ -41,9 +41,13 @@ def stored_boards(store: WarehouseStore) -> list[tuple]:
 def test_a_load_keeps_first_copies_sets_rejects_aside_and_can_be_repeated(spark, store):
     files = files_of(
         spark,
-        shard("Pipelines_part_9.csv", csv_of(model.BOARDS, board("a", "second"), board("", "keyless"))),
+        shard(
+            "Pipelines_part_9.csv", csv_of(model.BOARDS, board("a", "second"), board("", "keyless"))
+        ),
         shard("Pipelines_part_10.csv", csv_of(model.BOARDS, board("a", "first")) + "b,short\r\n"),
-        shard("Pipelines_inc_20240131T090000Z_part_1.csv", csv_of(model.BOARDS, board("z", "later"))),
+        shard(
+            "Pipelines_inc_20240131T090000Z_part_1.csv", csv_of(model.BOARDS, board("z", "later"))
+        ),
     )
     counts = ("files", "rows_read", "rejected", "duplicates", "loaded")
     assert tuples(load.load_warehouse(files, store, [model.BOARDS]), *counts) == [(2, 4, 2, 1, 1)]
@@ -62,7 +66,8 @@ def test_a_load_keeps_first_copies_sets_rejects_aside_and_can_be_repeated(spark,
 def test_only_truncate_replaces_stored_rows(spark, store):
     fill_store(store, boards=[board("a", "old"), board("b", "old")])
     files = files_of(
-        spark, shard("Pipelines_part_1.csv", csv_of(model.BOARDS, board("a", "new"), board("A", "new")))
+        spark,
+        shard("Pipelines_part_1.csv", csv_of(model.BOARDS, board("a", "new"), board("A", "new"))),
     )
     load.load_table(files, model.BOARDS, store)
     assert stored_boards(store) == [("A", "new"), ("a", "old"), ("b", "old")]
@@ -89,7 +94,9 @@ def test_a_stopped_upsert_changes_nothing_and_a_repeated_one_nothing_more(spark,
 def test_messages_are_appended_once_whatever_stops(spark, store):
     fill_store(store, messages=[{"message_id": "m1", "body": "stored"}])
     copies = [("m1", 1, "again"), ("m2", 3, "later"), ("m2", 2, "first")]
-    rows = complete(model.MESSAGES, [{"message_id": m, "feed_no": n, "body": b} for m, n, b in copies])
+    rows = complete(
+        model.MESSAGES, [{"message_id": m, "feed_no": n, "body": b} for m, n, b in copies]
+    )
     feed = frame(spark, FEED_SCHEMA, rows)
     with stopping_at(VersionedFolder, "publish"):
         load.append_new_messages(feed, store)
@@ -106,7 +113,7 @@ def test_an_unsafe_cleaned_record_stops_a_load(spark):
 
 
 def pulled(number: int) -> list[dict]:
-    """One pull, which touches a conversation and a deal and brings one message again and one anew."""
+    """One pull. It touches a conversation and a deal, and has a repeated and a new message."""
     pull, label = PULLS[number], f"pull {number}"
     time, base = (pull - timedelta(hours=1)).isoformat(), {"locationId": "L"}
     threads = [
@@ -140,7 +147,9 @@ def loaded(store) -> WarehouseStore:
 
 def run_refresh(store: WarehouseStore, pulls: int, run_time="2024-02-01T06:30", **options):
     pages = pages_of(store.spark, *(each for number in range(pulls) for each in pulled(number)))
-    return refresh.daily_refresh(pages, frame(store.spark, ENTRY_SCHEMA, []), store, run_time, **options)
+    return refresh.daily_refresh(
+        pages, frame(store.spark, ENTRY_SCHEMA, []), store, run_time, **options
+    )
 
 
 def refreshed_tables(store: WarehouseStore) -> list[list[tuple]]:

@@ -36,7 +36,9 @@ def cluster(spark):
 def test_a_hot_key_join_gives_the_rows_of_a_plain_join(cluster, rng, how):
     keys = [(rng.choice([0, None, 99, rng.randrange(40)]), n) for n in range(600)]
     rows = local_rows(cluster, keys, "key int, n int")
-    lookup = local_rows(cluster, [(key, "found") for key in (None, *range(20))], "key int, tag string")
+    lookup = local_rows(
+        cluster, [(key, "found") for key in (None, *range(20))], "key int, tag string"
+    )
     spread = joins.join_hot_keys(rows, lookup, "key", ["n"], how)
     assert tuples(spread) == tuples(rows.join(lookup, "key", how))
 
@@ -61,7 +63,9 @@ def test_rows_are_numbered_without_gaps_across_partitions(cluster, rng):
         local_rows(cluster, rows, "score int, n int"), [F.desc("score"), "n"], "place"
     )
     in_order = sorted(rows, key=lambda row: (-row[0], row[1]))
-    assert tuples(numbered, "place", "score", "n") == [(n, *row) for n, row in enumerate(in_order, 1)]
+    assert tuples(numbered, "place", "score", "n") == [
+        (n, *row) for n, row in enumerate(in_order, 1)
+    ]
 
 
 def test_percentiles_are_exact_across_blocks(cluster, rng):
@@ -86,14 +90,24 @@ def test_percentiles_are_exact_across_blocks(cluster, rng):
 
 def test_reply_times_do_not_depend_on_the_slices(cluster, rng):
     rows = [
-        (str(rng.choice([0, rng.randrange(300)])), rng.random() < 0.3, ago(seconds=rng.randrange(12) * 90))
+        (
+            str(rng.choice([0, rng.randrange(300)])),
+            rng.random() < 0.3,
+            ago(seconds=rng.randrange(12) * 90),
+        )
         for _ in range(2_500)
     ]
     moments = defaultdict(lambda: {True: [], False: []})
     for conversation, inbound, time in rows:
         moments[conversation][inbound].append(time)
     expected = [
-        (name, min(got), min((t for t in sent if t > min(got)), default=None), max(got), max(sent, default=None))
+        (
+            name,
+            min(got),
+            min((t for t in sent if t > min(got)), default=None),
+            max(got),
+            max(sent, default=None),
+        )
         for name, (got, sent) in ((name, times.values()) for name, times in moments.items())
         if got
     ]
@@ -141,7 +155,9 @@ def test_a_huge_basket_does_not_explode_into_pairs(spark):
 def test_the_first_copy_replaces_a_stored_row_whole(spark):
     stored = local_rows(spark, [(1, "old"), (3, "same")], "id int, text string")
     copies = [(1, "later", 9), (1, None, 2), (2, "new", 5)]
-    batch = merge.first_per_key(local_rows(spark, copies, "id int, text string, n int"), "id", ["n"])
+    batch = merge.first_per_key(
+        local_rows(spark, copies, "id int, text string, n int"), "id", ["n"]
+    )
     merged = merge.with_outcomes(
         merge.upsert(stored, batch, "id"), merge.upsert_outcomes(stored, batch, "id"), "id"
     )

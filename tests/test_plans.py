@@ -40,7 +40,9 @@ def plan_of(capsys):
 
 
 def scans(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return [
+        line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line
+    ]
 
 
 @pytest.mark.parametrize("name", views.VIEWS)
@@ -52,7 +54,9 @@ def test_views_scan_each_table_once_and_neither_broadcast_nor_gather(large, plan
 
 
 def test_a_conversation_is_sliced_by_time_before_it_is_brought_together(large, plan_of):
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(views.response_times(large)))
+    shuffles = re.findall(
+        r"Exchange hashpartitioning\((.*), \d+\)", plan_of(views.response_times(large))
+    )
     assert ["slice_no" in keys for keys in shuffles] == [False, True, False]
 
 
@@ -71,7 +75,9 @@ def test_a_report_does_not_read_tables_whose_measures_it_drops(large, plan_of):
 
 
 def test_percentiles_read_the_messages_once(large, plan_of):
-    assert len(scans(plan_of(responses.response_distribution(large), run=True), "crm_messages")) == 1
+    assert len(
+        scans(plan_of(responses.response_distribution(large), run=True), "crm_messages")
+    ) == 1
 
 
 def test_names_are_looked_up_without_shuffling_the_contacts(large, plan_of):
@@ -90,4 +96,6 @@ def test_cleaning_and_parsing_stay_in_the_jvm_and_do_not_shuffle(snapshot, large
 
 def test_only_the_wanted_pages_and_files_are_read(snapshot, plan_of):
     assert "EqualTo(entity,users)" in plan_of(entities.USERS.records(snapshot.pages()))
-    assert "StringStartsWith(file_name,Users" in plan_of(shards.of_extract(snapshot.shards(), "Users"))
+    assert "StringStartsWith(file_name,Users" in plan_of(
+        shards.of_extract(snapshot.shards(), "Users")
+    )

@@ -29,7 +29,7 @@ WITH_OWN_TEST = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "hostile", "empty"])
+@pytest.fixture(scope="module")
 def folder(request, spark, data_root, tmp_path_factory) -> Path:
     if request.param not in ("hostile", "empty"):
         return data_root / request.param
@@ -96,7 +96,8 @@ def test_estimated_reach_is_close_to_exact_reach(folder, result):
            GROUP BY direction, ROLLUP (day, hour)""",
     )
     exact, estimated = (
-        {tuple(row.values())[:3]: tuple(row.values())[3:] for row in rows} for rows in (exact, result)
+        {tuple(row.values())[:3]: tuple(row.values())[3:] for row in rows}
+        for rows in (exact, result)
     )
     assert len(result) == len(exact)
     for slot, (messages, *reach) in exact.items():

@@ -20,9 +20,13 @@ def message(direction: str, time, **more) -> dict:
 def test_the_view_counts_seconds_crossed_and_the_distribution_seconds_elapsed(spark):
     asked, answered = at("2024-01-30T00:00:00.900"), at("2024-01-30T00:01:00.100")
     state = warehouse_of(
-        spark, conversations=[THREAD], messages=[message("inbound", asked), message("outbound", answered)]
+        spark,
+        conversations=[THREAD],
+        messages=[message("inbound", asked), message("outbound", answered)],
     )
-    assert tuples(views.response_times(state), "response_seconds", "response_bucket") == [(60, "<5min")]
+    assert tuples(views.response_times(state), "response_seconds", "response_bucket") == [
+        (60, "<5min")
+    ]
     filled = responses.response_distribution(state).where("convs > 0")
     assert tuples(filled, "response_bucket", "p50_seconds") == [("<1min", 59)]
 
@@ -68,7 +72,9 @@ def test_a_deal_without_a_status_is_open_value_but_no_open_deal(spark):
 def test_decay_buckets_end_on_their_last_day(spark):
     buckets = {-1: "Hot", 7: "Hot", 8: "Warm", 30: "Warm", 31: "Cooling", 90: "Cooling"}
     buckets |= {91: "Cold", 180: "Cold", 181: "Dormant"}
-    state = warehouse_of(spark, contacts=[{}, *({"date_updated_utc": ago(days=n)} for n in buckets)])
+    state = warehouse_of(
+        spark, contacts=[{}, *({"date_updated_utc": ago(days=n)} for n in buckets)]
+    )
     found = tuples(views.activity_decay(state), "days_since_activity", "decay_bucket")
     assert found == [(None, "NoActivity"), *buckets.items()]
 
@@ -91,7 +97,12 @@ def shop(spark):
     return warehouse_of(
         spark,
         contacts=[
-            {"contact_id": "c", "full_name": "Ann \\ Lee", "lead_source": "web", "date_added_utc": NOW},
+            {
+                "contact_id": "c",
+                "full_name": "Ann \\ Lee",
+                "lead_source": "web",
+                "date_added_utc": NOW,
+            },
             {"full_name": "Bo Lea", "lead_source": "ad", "date_added_utc": ago(days=2)},
             {"email": "leo@example.test", "lead_source": "ad", "date_added_utc": ago(days=2)},
         ],
@@ -139,8 +150,12 @@ def test_rankings_follow_the_chosen_measure(shop):
 
 
 def test_message_reports_can_be_narrowed(shop):
-    assert tuples(messaging.hourly_message_totals(shop, "inbound", "type_sms")) == [(6, "TYPE_SMS", 1, 1)]
-    assert tuples(messaging.heatmap_matrix(shop, "inbound"), "day_label", "h04", "h05") == [("Wed", 0, 1)]
+    assert tuples(messaging.hourly_message_totals(shop, "inbound", "type_sms")) == [
+        (6, "TYPE_SMS", 1, 1)
+    ]
+    assert tuples(messaging.heatmap_matrix(shop, "inbound"), "day_label", "h04", "h05") == [
+        ("Wed", 0, 1)
+    ]
     assert tuples(messaging.busiest_message_slots(shop, "outbound"), "hour_of_day") == [(4,)]
     assert tuples(lookups.recent_messages(shop, direction="OUTBOUND"), "message_id") == [("auto2",)]
 
@@ -152,7 +167,9 @@ def test_contact_search_keeps_its_wildcards(shop, text, matches):
 
 def test_search_matches_ids_exactly_and_words_in_any_case(shop):
     assert tuples(lookups.search(shop, "users", user_id=["u2", "u9"]), "user_id") == [("u2",)]
-    assert lookups.search(shop, "messages", conversation_id="v", message_type="type_sms").count() == 2
+    assert lookups.search(
+        shop, "messages", conversation_id="v", message_type="type_sms"
+    ).count() == 2
     assert lookups.search(shop, "appointments", calendar_id="k", contact_id=None).count() == 1
     found = lookups.search_opportunities(shop, board_id="b2", contact_id="c")
     assert tuples(found, "contact_name", "board_name") == [("Ann \\ Lee", "Sell")]
@@ -183,7 +200,9 @@ def test_unknown_names_and_malformed_days_are_rejected(shop, request_):
         request_(shop)
 
 
-@pytest.mark.parametrize(("cap", "expected"), [(1, [("web", True)]), (2, [("web", False), ("ad", False)])])
+@pytest.mark.parametrize(
+    ("cap", "expected"), [(1, [("web", True)]), (2, [("web", False), ("ad", False)])]
+)
 def test_adhoc_sql_keeps_the_order_and_flags_a_cut(shop, cap, expected):
     statement = "SELECT lead_source FROM lead_source_roi WHERE leads_total >= ? ORDER BY 1 DESC;"
     result = adhoc.adhoc_sql(shop, statement, [1], cap)

@@ -10,6 +10,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -69,6 +70,24 @@ def test_a_writer_that_has_been_overtaken_is_refused(numbers):
         numbers.publish(seen, [], {})
 
 
+def test_the_newest_of_many_versions_is_found(numbers):
+    for number in range(1, 20):
+        numbers.publish(numbers.current(), [], {})
+        assert numbers.current().number == number
+
+
+def test_only_rows_staged_inside_a_temporary_block_are_removed(spark):
+    def staged_folder(_=None) -> Path:
+        (file, *_) = session.stage(spark.range(1))[0].inputFiles()
+        return Path(urlparse(file).path).parent
+
+    lasting = staged_folder()
+    with session.temporary_stages(spark):
+        (passing,) = session.concurrently(spark, staged_folder, [None])
+        assert passing.exists()
+    assert (lasting.exists(), passing.exists()) == (True, False)
+
+
 def test_a_mistyped_path_is_an_error_rather_than_no_rows(spark, numbers):
     with pytest.raises(FileNotFoundError):
         numbers.read()
@@ -119,7 +138,9 @@ def test_an_export_is_replaced_or_extended(spark, exports):
 def test_text_survives_export_for_any_csv_reader(spark, exports):
     bodies = ["a,b", 'say "hi"', "lf\nin", "crlf\r\nin", "cr\r", " pad ", "back\\", "#x", "nul\0"]
     rows = table_frame(spark, model.MESSAGES, [{"body": body} for body in bodies])
-    exports.write(rows.drop("direction").withColumn("extra", F.lit(1)), model.MESSAGES, shard_size=None)
+    exports.write(
+        rows.drop("direction").withColumn("extra", F.lit(1)), model.MESSAGES, shard_size=None
+    )
     (content,) = shard_contents(exports).values()
     read = csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline=""))
     assert [row["Body"] for row in read] == bodies
@@ -127,7 +148,9 @@ def test_text_survives_export_for_any_csv_reader(spark, exports):
     assert_same_rows(rows_of(typed), rows_of(rows))
 
 
-PIECES = [b"a", b"b", b",", b",", b'"', b'"', b"\r\n", b"\n", b"\r", b" ", b"\0", b"\xe9", b"\xc2\xa0"]
+PIECES = [
+    b"a", b"b", b",", b",", b'"', b'"', b"\r\n", b"\n", b"\r", b" ", b"\0", b"\xe9", b"\xc2\xa0"
+]
 PIECES += [b"\xef\xbb\xbf", b"\xf0\x9f\x98", b"\xf0\x9f\x98\x80", b"\xcc\x81"]
 
 
@@ -142,7 +165,11 @@ def test_any_bytes_are_split_and_audited_as_by_brute_force(spark, rng):
     assert [found for _, found in tuples(files.select("file_name", rows))] == expected
 
     counted = tuples(
-        audit.file_findings(files), "file_name", "physical_lines", "wrong_width_rows", "field_issues"
+        audit.file_findings(files),
+        "file_name",
+        "physical_lines",
+        "wrong_width_rows",
+        "field_issues",
     )
     assert [found[1:] for found in counted] == [
         (
@@ -156,13 +183,19 @@ def test_any_bytes_are_split_and_audited_as_by_brute_force(spark, rng):
 
 def test_a_huge_cell_is_audited_whole(spark):
     cell = 'x""\U0001f600 ' * 100_000
-    findings = audit.file_findings(files_of(spark, shard("A_part_1.csv", f'Id,Body\r\n1,"{cell}"\r\n')))
-    assert tuples(audit.long_cell_report(findings), "column_name", "cell_length") == [("Body", 400_000)]
+    findings = audit.file_findings(
+        files_of(spark, shard("A_part_1.csv", f'Id,Body\r\n1,"{cell}"\r\n'))
+    )
+    assert tuples(audit.long_cell_report(findings), "column_name", "cell_length") == [
+        ("Body", 400_000)
+    ]
     assert tuples(audit.field_report(findings), "issue") == [("untrimmed",)]
 
 
 def test_only_the_strict_gate_minds_encoding_and_empty_keys(spark):
-    files = files_of(spark, shard("A_part_1.csv", b"Id,X\n1,\xe9\n"), shard("B.csv", "\ufeffId,X\r\n,2\r\n"))
+    files = files_of(
+        spark, shard("A_part_1.csv", b"Id,X\n1,\xe9\n"), shard("B.csv", "\ufeffId,X\r\n,2\r\n")
+    )
     findings = audit.file_findings(files)
     assert tuples(audit.gate(findings), "extract_name", "passed") == [("A", True), ("B", True)]
     assert tuples(audit.gate(findings, strict=True), "total_issues") == [(1,), (1,)]
@@ -181,7 +214,12 @@ def test_a_manifest_describes_its_shards_and_exposes_later_edits(spark, exports)
         "row_count_total": 3,
         "shard_size": 2,
         "shards": [
-            {"file": name, "rows": n, "bytes": len(data), "sha256": hashlib.sha256(data).hexdigest()}
+            {
+                "file": name,
+                "rows": n,
+                "bytes": len(data),
+                "sha256": hashlib.sha256(data).hexdigest(),
+            }
             for (name, data), n in zip(shard_contents(exports).items(), (2, 1), strict=True)
         ],
     }
@@ -202,7 +240,9 @@ def test_missing_manifests_are_built_and_existing_ones_left_alone(spark, exports
     built = quality.build_manifests(exports.files(), exports.manifest_entries(), exports)
     assert tuples(built, "extract_name") == [("Pipelines_inc_20240131T090000Z",), ("Users",)]
     assert before.items() <= contents_of(exports.path).items()
-    marks = manifests.high_water_marks(exports.manifest_entries(), NOW, 1, ["Contacts", "Pipelines", "Tags"])
+    marks = manifests.high_water_marks(
+        exports.manifest_entries(), NOW, 1, ["Contacts", "Pipelines", "Tags"]
+    )
     assert tuples(marks, "entity", "since_utc") == [
         ("Contacts", at("2024-01-02")),
         ("Pipelines", at("2024-01-31T09:00")),
@@ -214,7 +254,7 @@ def test_missing_manifests_are_built_and_existing_ones_left_alone(spark, exports
 def test_a_database_keeps_every_value_and_skips_known_keys(spark):
     table, database = model.CONTACTS, Database.embedded(spark)
     rows = [
-        {"contact_id": "a", "first_name": "", "date_added_utc": at("2023-11-05T04:00:00.123")},
+        {"contact_id": "a", "first_name": "", "date_added_utc": at("2023-03-12T02:30:00.123")},
         {"contact_id": "A", "first_name": "\U0001f600" * 100, "date_of_birth": date(1958, 2, 12)},
         {"contact_id": "a ", "tag_list": "x" * 50_000},
     ]
@@ -223,7 +263,9 @@ def test_a_database_keeps_every_value_and_skips_known_keys(spark):
     assert database.write(contacts, table) == 2
     assert_same_rows(rows_of(database.read(table)), rows_of(contacts))
     assert database.read(table).rdd.getNumPartitions() == database.connections
-    assert database.write(contacts.limit(2), table, truncate=True) == database.read(table).count() == 2
+    assert database.write(
+        contacts.limit(2), table, truncate=True
+    ) == database.read(table).count() == 2
 
 
 @pytest.mark.parametrize("doubled_attempts", [1, 3])
@@ -241,4 +283,6 @@ def test_rows_staged_twice_by_a_retried_task_never_reach_the_table(spark, double
             loaded = database.write(users(spark, 4), model.USERS, truncate=True)
         except JobError:
             loaded = None
-    assert (loaded, database.read(model.USERS).count()) == ((4, 4) if doubled_attempts == 1 else (None, 1))
+    assert (loaded, database.read(model.USERS).count()) == (
+        (4, 4) if doubled_attempts == 1 else (None, 1)
+    )

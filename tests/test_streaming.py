@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from leadlake import WarehouseStore, model
+from leadlake.errors import JobError
 from leadlake.queries import plain_sql
 from leadlake.sources import entities, feed, pages, shards
 from leadlake.sources.tables import StoredTable
@@ -19,10 +20,13 @@ from tests.hostile import LANDED_SCHEMAS, write_hostile_snapshot
 from tests.support import (
     ago,
     assert_same_rows,
+    csv_of,
+    files_of,
     page,
     read_rows,
     rows_of,
     run_sql,
+    shard,
     stopping_at,
     tuples,
     write_rows,
@@ -70,11 +74,13 @@ def test_ingest_carries_on_with_new_pages_only(spark, tmp_path):
 
 def test_upserts_one_increment_at_a_time_with_a_stop(spark, snapshot, seeded, tmp_path):
     files = read_rows(snapshot / "csv_shards.parquet")
-    names = sorted({extract_of(f["file_name"]) for f in files if "Opportunities_inc" in f["file_name"]})
+    names = sorted(
+        {extract_of(f["file_name"]) for f in files if "Opportunities_inc" in f["file_name"]}
+    )
     chunks = [[file for file in files if extract_of(file["file_name"]) == name] for name in names]
     stream = shards.stream_shard_table(spark, land(tmp_path / "shards", "csv_shards", *chunks), 1)
     upserts = IncrementUpserts(seeded, model.OPPORTUNITIES)
-    with stopping_at(StoredTable, "replace", 5):
+    with stopping_at(StoredTable, "replace", 2):
         await_all(upserts.start(stream))
     await_all(upserts.start(stream))
     expected = list(Expected(snapshot).stream_upsert_opportunities())
@@ -84,6 +90,18 @@ def test_upserts_one_increment_at_a_time_with_a_stop(spark, snapshot, seeded, tm
     assert not seeded.rejected(model.OPPORTUNITIES).read().isEmpty()
 
 
+def test_an_increment_that_arrives_after_its_turn_stops_the_stream(spark, store):
+    def increment(hour: int):
+        content = csv_of(model.BOARDS, {"board_name": f"at {hour}"})
+        return files_of(spark, shard(f"Pipelines_inc_20240131T{hour}0000Z_part_1.csv", content))
+
+    upserts = IncrementUpserts(store, model.BOARDS)
+    upserts.apply(increment(15))
+    with pytest.raises(JobError, match="after their turn"):
+        upserts.apply(increment(12))
+    assert tuples(upserts.current.read(), "board_name") == [("at 15",)]
+
+
 def test_messages_are_stored_once_across_batches_and_a_stop(snapshot, seeded, feed_in_thirds):
     with stopping_at(StoredTable, "append", 2):
         await_all(messages.append_messages(feed_in_thirds, seeded))
@@ -92,20 +110,28 @@ def test_messages_are_stored_once_across_batches_and_a_stop(snapshot, seeded, fe
     assert_same_rows(rows_of(seeded.snapshot().messages), run_sql(snapshot, expected))
 
 
-def test_hourly_counts_survive_a_stop_between_their_two_tables(spark, snapshot, feed_in_thirds, tmp_path):
+def test_hourly_counts_survive_a_stop_between_their_two_tables(
+    spark, snapshot, feed_in_thirds, tmp_path
+):
     volume = messages.HourlyVolume(spark, str(tmp_path / "volume"))
     with stopping_at(StoredTable, "replace", 2):
         await_all(volume.start(feed_in_thirds))
     await_all(volume.start(feed_in_thirds))
-    assert_same_rows(rows_of(volume.counts.read()), run_sql(snapshot, plain_sql("stream_hourly_volume")))
+    assert_same_rows(
+        rows_of(volume.counts.read()), run_sql(snapshot, plain_sql("stream_hourly_volume"))
+    )
 
 
-def test_reply_state_survives_a_stop_between_its_two_tables(spark, snapshot, feed_in_thirds, tmp_path):
+def test_reply_state_survives_a_stop_between_its_two_tables(
+    spark, snapshot, feed_in_thirds, tmp_path
+):
     replies = messages.ReplyState(spark, str(tmp_path / "replies"))
     with stopping_at(StoredTable, "replace", 2):
         await_all(replies.start(feed_in_thirds))
     await_all(replies.start(feed_in_thirds))
-    assert_same_rows(rows_of(replies.state.read()), run_sql(snapshot, plain_sql("stream_reply_state")))
+    assert_same_rows(
+        rows_of(replies.state.read()), run_sql(snapshot, plain_sql("stream_reply_state"))
+    )
 
 
 def test_a_late_inbound_message_turns_an_earlier_outbound_one_into_the_answer(spark, tmp_path):
@@ -115,6 +141,8 @@ def test_a_late_inbound_message_turns_an_earlier_outbound_one_into_the_answer(sp
 
     replies, answers = messages.ReplyState(spark, str(tmp_path / "replies")), []
     for chunk in (sent("outbound", 9, 7, 5), sent("inbound", 1), sent("inbound", 8)):
-        await_all(replies.start(feed.stream_feed(spark, land(tmp_path / "feed", "message_feed", chunk))))
+        await_all(
+            replies.start(feed.stream_feed(spark, land(tmp_path / "feed", "message_feed", chunk)))
+        )
         answers.append(tuples(replies.state.read(), "first_outbound_after_utc", "is_waiting"))
     assert answers == [[], [(None, True)], [(ago(hours=7), True)]]
