@@ -27,7 +27,7 @@ from leadlake.cli.commands import (
 from leadlake.errors import JobError
 from leadlake.jobs import extract as extracting
 from leadlake.jobs import load as loading
-from leadlake.jobs import quality, tags
+from leadlake.jobs import increments, quality, tags
 from leadlake.jobs.refresh import daily_refresh
 from leadlake.operators.audit import require_passed
 from leadlake.params import as_utc
@@ -94,7 +94,7 @@ def extract_increments(spark: SparkSession, args: Namespace) -> None:
     exports = exports_of(spark, args)
     marks = manifests.start_times(exports.manifest_entries(), args.as_of, args.lookback_days)
     since = {entity: args.since or mark for entity, mark in marks.items()}
-    extracting.extract_increments(pages_of(spark, args), exports, since, args.shard_size)
+    increments.extract_increments(pages_of(spark, args), exports, since, args.shard_size)
 
 
 @COMMANDS.add(*PAGES, EXPORTS, WAREHOUSE, *RESULT)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,21 +92,19 @@ def clean_phone(text: Column) -> Column:
     return F.when(text.rlike(r"\A\+?\d+\z"), text).otherwise(rebuilt)
 
 
-def cell_issues(cell: Column) -> dict[str, Column]:
-    """Each thing that makes a cell unsafe to load, with the test for it."""
-    return {
-        "newline": cell.rlike(r"[\r\n]"),
-        "tab": cell.contains("\t"),
-        "control": cell.rlike(_CONTROL),
-        "untrimmed": cell.rlike(rf"\A{SPACE}|{SPACE}\z"),
-        "not_nfc": F.when(cell.isNotNull(), composed(cell) != cell),
-    }
+# Each thing that makes a cell unsafe to load, with the test for it.
+ISSUES: dict[str, Callable[[Column], Column]] = {
+    "newline": lambda cell: cell.rlike(r"[\r\n]"),
+    "tab": lambda cell: cell.contains("\t"),
+    "control": lambda cell: cell.rlike(_CONTROL),
+    "untrimmed": lambda cell: cell.rlike(rf"\A{SPACE}|{SPACE}\z"),
+    "not_nfc": lambda cell: F.when(cell.isNotNull(), composed(cell) != cell),
+}
 
 
 def issue_names(cell: Column) -> Column:
     """The names of the issues that a cell has, as an array."""
-    found = [F.when(test, name) for name, test in cell_issues(cell).items()]
-    return F.array_compact(F.array(*found))
+    return F.array_compact(F.array(*(F.when(test(cell), name) for name, test in ISSUES.items())))
 
 
 def may_have_issues(cell: Column) -> Column:

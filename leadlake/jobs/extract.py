@@ -7,8 +7,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Collection, Mapping
-from datetime import datetime
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +17,13 @@ from leadlake.errors import JobError
 from leadlake.functions import text, times
 from leadlake.operators.joins import union_all
 from leadlake.operators.merge import last_per_key
-from leadlake.operators.selection import changed_since, recent_appointments
-from leadlake.params import as_utc, positive
-from leadlake.session import concurrently, local_rows, stage
+from leadlake.operators.selection import recent_appointments
+from leadlake.params import positive
+from leadlake.session import concurrently, stage
 from leadlake.sources import entities, shards
-from leadlake.sources.entities import ARRIVAL, Entity
+from leadlake.sources.entities import ARRIVAL, Entity, in_arrival_order
 from leadlake.sources.exports import ExportFolder
+from leadlake.sources.pages import pull_times
 from leadlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,12 +31,6 @@ log = logging.getLogger(__name__)
 PAGES_PER_STEP = 5_000_000
 IDS_TO_LOG = 20
 
-# The entities that are pulled incrementally, each with the time that marks a record as changed.
-CHANGE_TIMES = {
-    entities.CONVERSATIONS: "last_message_date_utc",
-    entities.OPPORTUNITIES: "date_updated_utc",
-}
-
 
 def extract_entity(
     pages: DataFrame,
@@ -56,16 +50,16 @@ def extract_entity(
     """
     name = entity.table.entity
     progress = {} if fresh else exports.notes(name)
-    finished = "manifest" in progress
+    finished = not fresh and exports.is_sealed(name)
     pending = pages.where(F.col("entity") == entity.name)
     if finished and not extend:
         pending = pending.limit(0)
 
     written = []
     for step, covered in _steps(pending, progress, positive(pages_per_step, "pages_per_step")):
-        records, _ = stage(choose(entity.records(step)))
+        records = stage(choose(entity.records(step))).rows
         exports.write(
-            _in_arrival_order(records), entity.table, name, shard_size, bool(progress), **covered
+            in_arrival_order(records), entity.table, name, shard_size, bool(progress), **covered
         )
         written.append(records)
         progress, finished = covered, False
@@ -76,7 +70,9 @@ def extract_entity(
     return union_all(written or [entity.records(pages.limit(0))])
 
 
-def _steps(pages: DataFrame, progress: Mapping[str, int], pages_per_step: int):
+def _steps(
+    pages: DataFrame, progress: Mapping[str, int], pages_per_step: int
+) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """Split the pages beyond ``progress`` into steps; yield each with the progress after it."""
     page_id = F.col("page_id")
     if "last_page_id" in progress:
@@ -95,11 +91,6 @@ def _steps(pages: DataFrame, progress: Mapping[str, int], pages_per_step: int):
         pages = pages.where(page_id > end)
 
 
-def _in_arrival_order(records: DataFrame) -> DataFrame:
-    """A load keeps a key's first copy by file order, so files have to keep the order of arrival."""
-    return records.orderBy(*ARRIVAL)
-
-
 def extract_appointments(
     pages: DataFrame,
     exports: ExportFolder,
@@ -120,18 +111,18 @@ def extract_appointments(
 
 def extract_dimension(pages: DataFrame, entity: Entity, exports: ExportFolder) -> DataFrame:
     """Replace the single file of a small configuration entity, such as users or custom fields."""
-    records, _ = stage(entity.records(pages))
-    _replace_files(exports, {entity.table: _in_arrival_order(records)}, pages, entity)
+    records = stage(entity.records(pages)).rows
+    _replace_files(exports, {entity.table: in_arrival_order(records)}, pages, entity)
     return records
 
 
 def extract_boards_and_stages(pages: DataFrame, exports: ExportFolder) -> DataFrame:
     """Replace the boards file and the stages file. Returns one row per stage, with its board."""
-    boards, _ = stage(entities.BOARDS.records(pages, "stages"))
-    rows, _ = stage(entities.board_stages(boards))
+    boards = stage(entities.BOARDS.records(pages, "stages")).rows
+    rows = stage(entities.board_stages(boards)).rows
     stages = entities.with_lineage(rows.where(F.isnotnull("stage_no")), model.STAGES)
     files = {
-        model.BOARDS: _in_arrival_order(boards),
+        model.BOARDS: in_arrival_order(boards),
         model.STAGES: stages.orderBy(*ARRIVAL, "stage_no"),
     }
     _replace_files(exports, files, pages, entities.BOARDS)
@@ -143,7 +134,7 @@ def _replace_files(
     exports: ExportFolder, files: Mapping[model.Table, DataFrame], pages: DataFrame, source: Entity
 ) -> None:
     """Write one file per table and seal them. If nothing was pulled, the last files stay."""
-    pulled = pull_times(pages.where(F.col("entity") == source.name))
+    pulled = pull_times(pages, source.name)
     if not pulled:
         log.warning("no %s pages have landed; nothing is written", source.name)
         return
@@ -153,77 +144,6 @@ def _replace_files(
     exports.seal({table.entity: pulled[-1] for table in files}, shard_size=None)
 
 
-def pull_times(pages: DataFrame) -> list[datetime]:
-    """The pulls that the pages belong to, oldest first: one value per run of the API client."""
-    pulls = pages.select(F.unix_micros("extracted_at_utc")).distinct().collect()
-    return sorted(times.instant_of(micros) for (micros,) in pulls)
-
-
-def extract_increments(
-    pages: DataFrame,
-    exports: ExportFolder,
-    since: Mapping[str, datetime | str],
-    shard_size: int = shards.SHARD_SIZE,
-) -> DataFrame:
-    """Write the conversations and deals changed at or after ``since``, one increment per pull.
-
-    ``since`` has a start time for each entity, usually its high-water mark. Increments that are
-    already sealed are neither read nor written again.
-    """
-    spark = pages.sparkSession
-
-    def extract(entity: Entity) -> tuple[DataFrame, dict[str, datetime]]:
-        name, time = entity.table.entity, CHANGE_TIMES[entity]
-        pulls = pull_times(pages.where(F.col("entity") == entity.name))
-        named = {shards.increment_name(name, pull): pull for pull in pulls}
-        pending = {n: pull for n, pull in named.items() if "manifest" not in exports.notes(n)}
-        chosen = of_increments(pages, name, pulls).where(F.col("increment_name").isin(*pending))
-        changed = changed_since(entity.records(chosen, "increment_name"), time, since[name])
-        records, _ = stage(changed)
-        windows = {n: (as_utc(since[name]), pull) for n, pull in pending.items()}
-        write_increments(records, entity.table, windows, exports, shard_size)
-        summary = records.select(
-            *ARRIVAL,
-            F.lit(name).alias("entity"),
-            F.col(entity.table.key).alias("row_id"),
-            F.col(time).alias("changed_at_utc"),
-            F.lit(as_utc(since[name])).alias("since_utc"),
-            "increment_name",
-        )
-        return summary, pending
-
-    summaries, pending = zip(*concurrently(spark, extract, CHANGE_TIMES), strict=True)
-    exports.seal({name: pull for pulls in pending for name, pull in pulls.items()}, shard_size)
-    return union_all(summaries)
-
-
-def of_increments(pages: DataFrame, entity: str, pulls: Collection[datetime]) -> DataFrame:
-    """The pages of the given pulls, each with the ``increment_name`` that its pull has."""
-    names = [(pull, shards.increment_name(entity, pull)) for pull in pulls]
-    schema = "extracted_at_utc timestamp, increment_name string"
-    return pages.join(local_rows(pages.sparkSession, names, schema), "extracted_at_utc")
-
-
-def write_increments(
-    records: DataFrame,
-    table: model.Table,
-    windows: Mapping[str, tuple[datetime, datetime]],
-    exports: ExportFolder,
-    shard_size: int = shards.SHARD_SIZE,
-) -> None:
-    """Write staged records as shards under their ``increment_name``, without sealing them.
-
-    ``windows`` gives each increment's start and pull, which are noted with it.
-    """
-
-    def write(name: str) -> None:
-        rows = _in_arrival_order(records.where(F.col("increment_name") == name))
-        since, pull = (moment.isoformat() for moment in windows[name])
-        exports.write(rows, table, name, shard_size, since=since, pull=pull)
-
-    concurrently(exports.spark, write, windows)
-
-
 def resolve_referenced_users(
     warehouse: Warehouse, pages: DataFrame, exports: ExportFolder
 ) -> DataFrame:
@@ -244,15 +164,13 @@ def resolve_referenced_users(
         .where(F.col("user_id") != "")
     )
     users = last_per_key(entities.USERS.records(pages), "user_id", ARRIVAL)
-    resolved, counts = stage(
-        referred_to.join(users, "user_id", "left").withColumn("found", F.isnotnull("page_id")),
-        owners=F.count("*"),
-        found=F.count_if("found"),
-    )
-    if missing := counts["owners"] - counts["found"]:
+    matched = referred_to.join(users, "user_id", "left").withColumn("found", F.isnotnull("page_id"))
+    staged = stage(matched, missing=F.count_if(~F.col("found")))
+    resolved = staged.rows
+    if missing := staged.measures["missing"]:
         examples = resolved.where(~F.col("found")).orderBy("user_id").take(IDS_TO_LOG)
         log.warning("%d owners not found, such as %s", missing, [row.user_id for row in examples])
-        if not counts["found"]:
+        if missing == staged.count:
             raise JobError(f"none of the {missing} owners is among the landed users")
     found = resolved.where("found").orderBy("user_id")
     _replace_files(exports, {model.USERS: found}, pages, entities.USERS)

@@ -18,7 +18,7 @@ from leadlake.model import Table
 from leadlake.operators import merge
 from leadlake.operators.selection import changed_since, recent_appointments
 from leadlake.plans.adhoc import register_views
-from leadlake.session import concurrently, local_rows, stage
+from leadlake.session import Staged, concurrently, local_rows, stage
 from leadlake.sources import entities, shards
 from leadlake.sources.shards import FILE_ORDER
 from leadlake.sources.tables import StoredTable
@@ -61,7 +61,7 @@ def load_table(
     firsts = merge.first_per_key(screened.accepted, table.key, FILE_ORDER)
     before = 0 if truncate else stored.count()
     if before:
-        firsts = merge.unknown_keys(stage(firsts)[0], stored.read(), table.key)
+        firsts = merge.unknown_keys(stage(firsts), stored.read(), table.key)
     nulls = F.size(F.array_remove(F.array(*map(F.isnull, table.columns)), False))
     write = stored.replace if truncate else stored.append
     written = write(firsts, null_cells=total(nulls))
@@ -153,32 +153,26 @@ def upsert_increment(
 
 def upsert_rows(stored: StoredTable, batch: DataFrame, key: str) -> DataFrame:
     """Let each row of ``batch`` replace its stored row whole, or add it; return each outcome."""
-    batch, counted = stage(batch.select(*stored.schema.names), affected=F.count("*"))
+    staged = stage(batch.select(*stored.schema.names))
     stored.create()
     before = stored.read()
-    if counted["affected"]:
-        stored.replace(merge.upsert(before, batch, key))
-    log.info("%s: %d rows affected", stored.path, counted["affected"])
-    return merge.upsert_outcomes(before, batch, key)
+    if staged.count:
+        stored.replace(merge.upsert(before, staged, key))
+    log.info("%s: %d rows affected", stored.path, staged.count)
+    return merge.upsert_outcomes(before, staged, key)
 
 
-def append_new_keys(
-    stored: StoredTable, rows: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
+def append_new_keys(stored: StoredTable, rows: DataFrame, key: str, order: Sequence[str]) -> Staged:
     """Add the first copy of each key that the table lacks, and return the rows added.
 
     Stored rows are never rewritten, so the cost of writing follows the new rows alone.
     """
-    firsts, offered = stage(merge.first_per_key(rows, key, order, "_copies"), rows=total("_copies"))
-    unknown = merge.unknown_keys(firsts.drop("_copies"), stored.read(missing_ok=True), key)
-    added, _ = stage(unknown.select(*rows.columns))
-    inserted = stored.append(added)["rows"]
-    log.info(
-        "%s: %d rows inserted, %d duplicates skipped",
-        stored.path,
-        inserted,
-        offered["rows"] - inserted,
-    )
+    firsts = stage(merge.first_per_key(rows, key, order, "_copies"), offered=total("_copies"))
+    unknown = merge.unknown_keys(firsts, stored.read(missing_ok=True), key)
+    added = stage(unknown.select(*rows.columns))
+    stored.append(added.rows)
+    skipped = firsts.measures["offered"] - added.count
+    log.info("%s: %d rows inserted, %d duplicates skipped", stored.path, added.count, skipped)
     return added
 
 
@@ -186,4 +180,4 @@ def append_new_messages(feed: DataFrame, store: WarehouseStore) -> DataFrame:
     """Store each message of overlapping pulls once, however old it is; return those added."""
     table = model.MESSAGES
     added = append_new_keys(store.table(table), feed, table.key, ["feed_no"])
-    return added.select(*table.columns, "feed_no")
+    return added.rows.select(*table.columns, "feed_no")

@@ -50,12 +50,10 @@ class ReplyModel:
     def fit(contacts: DataFrame) -> ReplyModel:
         """Learn from each contact's ``tag_list``, ``lead_source`` and whether it ``engaged``."""
         spark = contacts.sparkSession
-        examples, counts = stage(
-            contacts.select(_features(), F.col("engaged").cast("double").alias("label")),
-            replied=F.count_if(F.col("label") == 1),
-            silent=F.count_if(F.col("label") == 0),
-        )
-        replied, silent = counts["replied"], counts["silent"]
+        labelled = contacts.select(_features(), F.col("engaged").cast("double").alias("label"))
+        staged = stage(labelled, replied=F.count_if(F.col("label") == 1))
+        examples, replied = staged.rows, staged.measures["replied"]
+        silent = staged.count - replied
         if not (replied and silent):
             # With only one outcome there is nothing to tell apart but the smoothed odds.
             odds = (replied + 1) / (silent + 1)
@@ -121,15 +119,14 @@ def reply_propensity(warehouse: Warehouse, model_path: str, new_from: datetime |
     Their true outcome, ``engaged``, comes beside the score but never informs the model.
     """
     is_new = F.coalesce(F.col("date_added_utc") >= as_utc(new_from), F.lit(False))
-    contacts, _ = stage(
-        facts.with_facts(warehouse.contacts, facts.replies(warehouse)).select(
-            "contact_id",
-            "tag_list",
-            "lead_source",
-            F.isnotnull("engaged").alias("engaged"),
-            is_new.alias("is_new"),
-        )
+    outcomes = facts.with_facts(warehouse.contacts, facts.replies(warehouse)).select(
+        "contact_id",
+        "tag_list",
+        "lead_source",
+        F.isnotnull("engaged").alias("engaged"),
+        is_new.alias("is_new"),
     )
+    contacts = stage(outcomes).rows
     model = ReplyModel.fit(contacts.where(~F.col("is_new")))
     model.save(model_path)
     for tag in model.strongest_tags().collect():

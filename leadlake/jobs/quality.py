@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators import audit
+from leadlake.operators.joins import join_hot_keys
 from leadlake.session import checkpoint, concurrently, stage
 from leadlake.sources import manifests, shards
 from leadlake.sources.exports import ExportFolder
@@ -25,7 +26,7 @@ def audit_files(files: DataFrame, findings_folder: str, strict: bool = False) ->
     The findings go to one table per kind under ``findings_folder``. No audited file is changed.
     """
     spark = files.sparkSession
-    findings, _ = stage(audit.file_findings(files))
+    findings = stage(audit.file_findings(files)).rows
 
     def store(kind: str) -> None:
         report = FINDINGS[kind](findings)
@@ -42,8 +43,9 @@ def build_manifests(files: DataFrame, entries: DataFrame, exports: ExportFolder)
     the time in an increment's name, or else when its first file was written, and its shard size
     is that of its fullest shard.
     """
-    sealed = entries.select("extract_name").distinct()
-    unlisted = files.select("*", shards.extract_name()).join(sealed, "extract_name", "left_anti")
+    sealed = stage(entries.select("extract_name").distinct())
+    named = files.select("*", shards.extract_name())
+    unlisted = join_hot_keys(named, sealed, "extract_name", ["file_name"], "left_anti")
     listed = manifests.with_extract_totals(checkpoint(manifests.measure_shards(unlisted)))
     inferred = {
         "extracted_at_utc": F.coalesce(shards.increment_time(), "first_written_utc"),

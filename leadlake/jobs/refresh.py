@@ -14,38 +14,29 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.errors import StepError
-from leadlake.jobs import extract, health, load, tags
+from leadlake.jobs import health, load, tags
+from leadlake.jobs.increments import CHANGE_TIMES, Increment, active_in, pages_of, write_increments
 from leadlake.jobs.screening import Screened, screen_records
 from leadlake.operators import merge
 from leadlake.operators.joins import join_hot_keys, union_all
 from leadlake.params import as_utc
-from leadlake.session import concurrently, local_rows, stage
+from leadlake.session import concurrently, stage
 from leadlake.sources import manifests, shards
 from leadlake.sources.entities import ARRIVAL, CONVERSATIONS, MESSAGES, Entity
 from leadlake.sources.exports import ExportFolder
+from leadlake.sources.pages import pull_times
 from leadlake.warehouse import WarehouseStore
 
 log = logging.getLogger(__name__)
 
 # The refreshed entities, each with the time of a row's latest activity.
-ACTIVITY_TIMES = {**extract.CHANGE_TIMES, MESSAGES: "date_added_utc"}
+ACTIVITY_TIMES = {**CHANGE_TIMES, MESSAGES: "date_added_utc"}
 
-
-@dataclass(frozen=True)
-class Increment:
-    """One entity's share of one pull: what was active at or after ``since``."""
-
-    entity: Entity
-    pull: datetime
-    since: datetime
-
-    @property
-    def name(self) -> str:
-        return shards.increment_name(self.entity.table.entity, self.pull)
+Plans = dict[Entity, list[Increment]]
 
 
 @dataclass
@@ -97,7 +88,7 @@ def daily_refresh(
 
     with _step("plan"):
         marks = manifests.start_times(loaded_manifests, run_time, lookback_days)
-        pulls, lookback = extract.pull_times(pages), timedelta(days=lookback_days)
+        pulls, lookback = pull_times(pages), timedelta(days=lookback_days)
         plans = {entity: _plan(entity, pulls, marks, lookback, exports) for entity in wanted}
         plans = {entity: planned for entity, planned in plans.items() if planned}
         refresh = Refresh([increment for planned in plans.values() for increment in planned])
@@ -145,30 +136,26 @@ def _plan(
     noted = exports.notes(shards.increment_name(name, pending[0])).get("since")
     first = sealed or (as_utc(noted) if noted else marks[name])
     starts = [first, *pending[:-1]]
-    return [Increment(entity, *times) for times in zip(pending, starts, strict=True)]
+    return [Increment(entity, pull, since) for pull, since in zip(pending, starts, strict=True)]
 
 
 def _apply(
-    pages: DataFrame,
-    plans: dict[Entity, list[Increment]],
-    store: WarehouseStore,
-    exports: ExportFolder,
+    pages: DataFrame, plans: Plans, store: WarehouseStore, exports: ExportFolder
 ) -> dict[Entity, DataFrame]:
     spark = store.spark
-    increments = [increment for planned in plans.values() for increment in planned]
 
     def take(entity: Entity) -> DataFrame:
         screened[entity].set_aside(store)
         rows = _taken(entity, screened, plans[entity])
-        windows = {each.name: (each.since, each.pull) for each in plans[entity]}
-        extract.write_increments(rows, entity.table, windows, exports)
+        write_increments(rows, plans[entity], exports)
         return rows
 
     with _step("extract"):
         screened = _screen(pages, plans)
         taken = dict(zip(plans, concurrently(spark, take, plans), strict=True))
     with _step("audit"):
-        listed = exports.inspect({each.name: each.pull for each in increments}, shards.SHARD_SIZE)
+        pulls = {each.name: each.pull for planned in plans.values() for each in planned}
+        listed = exports.inspect(pulls, shards.SHARD_SIZE)
     with _step("merge"):
         outcomes = concurrently(spark, lambda entity: _merge(entity, taken[entity], store), plans)
     with _step("manifests"):
@@ -176,42 +163,38 @@ def _apply(
     return dict(zip(plans, outcomes, strict=True))
 
 
-def _screen(pages: DataFrame, plans: dict[Entity, list[Increment]]) -> dict[Entity, Screened]:
+def _screen(pages: DataFrame, plans: Plans) -> dict[Entity, Screened]:
     """Clean the planned pulls. Messages are chosen by their pull's conversations, so add those."""
-    pulls = {entity: {each.pull for each in planned} for entity, planned in plans.items()}
-    if MESSAGES in pulls:
-        pulls[CONVERSATIONS] = pulls.get(CONVERSATIONS, set()) | pulls[MESSAGES]
+    needed = dict(plans)
+    if MESSAGES in plans:
+        needed[CONVERSATIONS] = plans.get(CONVERSATIONS, []) + plans[MESSAGES]
     pages = pages.withColumn("asked_for", F.col("conversation_id"))
 
     def screen(entity: Entity) -> Screened:
-        planned = pages.where(F.col("extracted_at_utc").isin(*pulls[entity]))
-        return screen_records(entity.records(planned, "asked_for"), entity.table)
+        records = entity.records(pages_of(pages, needed[entity]), "asked_for")
+        return screen_records(records, entity.table)
 
-    return dict(zip(pulls, concurrently(pages.sparkSession, screen, pulls), strict=True))
+    return dict(zip(needed, concurrently(pages.sparkSession, screen, needed), strict=True))
 
 
 def _taken(entity: Entity, screened: dict[Entity, Screened], planned: list[Increment]) -> DataFrame:
-    """The accepted records that belong to the planned increments, with their ``increment_name``."""
-    records = screened[entity].accepted
-    plan = local_rows(
-        records.sparkSession,
-        [(each.pull, each.since, each.name) for each in planned],
-        "extracted_at_utc timestamp, since_utc timestamp, increment_name string",
-    )
-
-    def active(of: Entity) -> DataFrame:
-        in_plan = screened[of].accepted.join(plan, "extracted_at_utc")
-        return in_plan.where(F.col(ACTIVITY_TIMES[of]) >= F.col("since_utc"))
+    """The accepted records that belong to the planned increments, with their ``increment_name``.
 
+    A message belongs if the conversation that its page was asked for was active in the same pull.
+    """
+    records = screened[entity].accepted
     if entity is not MESSAGES:
-        return active(entity)
+        return active_in(records, CHANGE_TIMES[entity], planned)
 
-    def thread_in_pull(conversation_id: str):
+    def thread_in_pull(conversation_id: str) -> Column:
         return F.struct(F.col(conversation_id).alias("id"), "extracted_at_utc").alias("thread")
 
-    threads = active(CONVERSATIONS).select(thread_in_pull("conversation_id"), "increment_name")
+    active = active_in(screened[CONVERSATIONS].accepted, CHANGE_TIMES[CONVERSATIONS], planned)
+    threads = stage(active.select(thread_in_pull("conversation_id"), "increment_name").distinct())
     messages = records.select("*", thread_in_pull("asked_for"))
-    return stage(join_hot_keys(messages, threads.distinct(), "thread", ARRIVAL).drop("thread"))[0]
+    taken = join_hot_keys(messages, threads, "thread", ARRIVAL).drop("thread")
+    # The rows are read several times. A broadcast join is cheap to repeat, a shuffle is not.
+    return taken if threads.is_small else stage(taken).rows
 
 
 def _merge(entity: Entity, taken: DataFrame, store: WarehouseStore) -> DataFrame:
@@ -222,6 +205,6 @@ def _merge(entity: Entity, taken: DataFrame, store: WarehouseStore) -> DataFrame
     stored, key = store.table(entity.table), entity.table.key
     if entity is MESSAGES:
         added = load.append_new_keys(stored, taken, key, ["extracted_at_utc", *ARRIVAL])
-        return added.select(key, F.lit(merge.INSERTED).alias("outcome"))
+        return added.for_join(added.rows.select(key, F.lit(merge.INSERTED).alias("outcome")))
     latest_pull_first = [-F.unix_micros("extracted_at_utc"), *ARRIVAL]
     return load.upsert_rows(stored, merge.first_per_key(taken, key, latest_pull_first), key)

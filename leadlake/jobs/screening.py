@@ -11,7 +11,7 @@ from leadlake.errors import AuditError
 from leadlake.model import Table
 from leadlake.operators import audit
 from leadlake.operators.merge import unknown_keys
-from leadlake.session import stage
+from leadlake.session import Staged, stage
 from leadlake.sources import shards
 from leadlake.warehouse import WarehouseStore
 
@@ -33,7 +33,8 @@ class Screened:
         """Keep the rejected rows for someone to look at. A rerun does not list them again."""
         if self.rejected:
             kept = store.rejected(self.table)
-            rejected = self.rows.select("rejection.*").where(F.isnotnull("reason"))
+            details = self.rows.select("rejection.*").where(F.isnotnull("reason"))
+            rejected = Staged(details, self.rejected, {})
             kept.append(unknown_keys(rejected, kept.read(missing_ok=True), "origin", "row_no"))
 
 
@@ -42,8 +43,8 @@ def screen_shards(files: DataFrame, table: Table) -> Screened:
     reason = F.when(F.col("wrong_width"), "wrong number of fields").otherwise(_lacking(table))
     rejection = _rejection(reason, F.col("file_name"), F.col("row_no"), F.col("row_text"))
     rows = shards.typed_rows(files, table).select(*table.columns, *shards.FILE_ORDER, rejection)
-    staged, counts = stage(rows, read=F.count("*"), rejected=F.count("rejection"))
-    return Screened(table, staged, **counts)
+    staged = stage(rows, rejected=F.count("rejection"))
+    return Screened(table, staged.rows, staged.count, staged.measures["rejected"])
 
 
 def screen_records(records: DataFrame, table: Table) -> Screened:
@@ -58,12 +59,10 @@ def screen_records(records: DataFrame, table: Table) -> Screened:
         _rejection(_lacking(table), origin, F.col("record_no"), content),
         audit.row_issue_count(table).alias("issues"),
     )
-    staged, counts = stage(
-        rows, read=F.count("*"), rejected=F.count("rejection"), issues=F.sum("issues")
-    )
-    if issues := counts.pop("issues"):
+    staged = stage(rows, rejected=F.count("rejection"), issues=F.sum("issues"))
+    if issues := staged.measures["issues"]:
         raise AuditError(f"the audit failed for cleaned {table.entity} ({issues} issues)")
-    return Screened(table, staged.drop("issues"), **counts)
+    return Screened(table, staged.rows.drop("issues"), staged.count, staged.measures["rejected"])
 
 
 def _lacking(table: Table) -> Column:

@@ -205,10 +205,18 @@ def row_issue_count(table: Table) -> Column:
     return F.size(F.flatten(F.transform(F.filter(cells, text.may_have_issues), text.issue_names)))
 
 
-def table_field_report(rows: DataFrame, table: Table) -> DataFrame:
-    """The number of unsafe cells per column and issue in typed rows."""
+def column_report(rows: DataFrame, table: Table) -> DataFrame:
+    """Per text column of typed rows: its filled and longest cells, and those with each issue."""
     texts = [field.name for field in table.fields if field.is_text]
-    cells = rows.unpivot([], texts, "column_name", "cell")
-    doubtful = cells.where(text.may_have_issues(F.col("cell")))
-    issues = doubtful.withColumn("issue", F.explode(text.issue_names(F.col("cell"))))
-    return issues.groupBy("column_name", "issue").agg(F.count("*").alias("cells"))
+    cell = F.col("cell")
+    issues = F.when(text.may_have_issues(cell), text.issue_names(cell))
+    return (
+        rows.unpivot([], texts, "column_name", "cell")
+        .withColumn("issues", issues)
+        .groupBy("column_name")
+        .agg(
+            F.count_if(cell != "").alias("filled_cells"),
+            F.max(F.length(cell)).alias("longest_cell"),
+            *(F.count_if(F.array_contains("issues", name)).alias(name) for name in text.ISSUES),
+        )
+    )

@@ -8,35 +8,30 @@ shape, so even a long chain takes only logarithmically many passes, each cheaper
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators.joins import join_hot_keys
-from leadlake.session import stage
+from leadlake.session import Staged, stage
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Staged:
     """Label the nodes of the undirected ``edges`` (``a``, ``b``): ``node, component``.
 
     A component's label is one of its nodes. Nodes that are linked only to themselves get no row.
     """
     merges = []
-    for pass_no in count():
-        edges, measured = stage(_simplified(edges), edges=F.count("*"))
-        if not (size := measured["edges"]):
-            break
-        merged, _ = stage(_first_neighbours(edges, pass_no))
-        merges.append((merged, 2 * size))
-        edges = _renamed(_renamed(edges, merged, "a", size), merged, "b", size)
+    while (graph := stage(_simplified(edges))).count:
+        merged = stage(_first_neighbours(graph.rows, pass_no=len(merges)))
+        merges.append(merged)
+        edges = _renamed(_renamed(graph.rows, merged, "a"), merged, "b")
 
     if not merges:
-        return edges.toDF("node", "component")
+        return graph.select(F.col("a").alias("node"), F.col("b").alias("component"))
     # Last pass first, so that the large early passes are joined only once each.
-    labels, _ = merges.pop()
-    for merged, size in reversed(merges):
-        labels, _ = stage(_renamed(merged, labels, "component", size))
+    labels = merges.pop()
+    for merged in reversed(merges):
+        labels = stage(_renamed(merged.rows, labels, "component"))
     return labels
 
 
@@ -55,8 +50,8 @@ def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["node"].alias("component"))
 
 
-def _renamed(rows: DataFrame, labels: DataFrame, column: str, row_count: int) -> DataFrame:
+def _renamed(rows: DataFrame, labels: Staged, column: str) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
-    lookup = labels.toDF(column, "_label")
-    joined = join_hot_keys(rows, lookup, column, rows.columns, "left", row_count)
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    joined = join_hot_keys(rows, lookup, column, rows.columns, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -56,26 +56,23 @@ def frequent_sets(baskets: DataFrame, min_share: float, measures: Sequence[str]
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must be above 0 and at most 1; got {min_share}")
-    baskets, measured = stage(baskets.where(F.size("items") > 0), baskets=F.count("*"))
-    is_frequent = F.col("baskets") >= math.ceil(Fraction(str(min_share)) * measured["baskets"])
+    staged = stage(baskets, filled=F.count_if(F.array_size("items") > 0))
+    baskets, filled = staged.rows, staged.measures["filled"]
+    is_frequent = F.col("baskets") >= math.ceil(Fraction(str(min_share)) * filled)
     sums = [F.sum(name).alias(name) for name in ("baskets", *measures)]
 
     frequent_items = checkpoint(_item_counts(baskets).where(is_frequent))
     growing = _extend(_distinct_baskets(baskets, frequent_items, measures))
     levels = []
     while True:
-        grown = _extend(growing).groupBy("items", "rest").agg(*sums)
-        candidates, size = stage(grown, rows=F.count("*"))
-        counted = candidates.groupBy("items").agg(*sums)
-        level, measured = stage(counted.where(is_frequent), sets=F.count("*"))
-        levels.append(level)
+        candidates = stage(_extend(growing).groupBy("items", "rest").agg(*sums)).rows
+        level = stage(candidates.groupBy("items").agg(*sums).where(is_frequent))
+        levels.append(level.rows)
         # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
-        if measured["sets"] <= len(levels) + 1:
+        if level.count <= len(levels) + 1:
             return union_all(levels)
         unfinished = candidates.where(F.size("rest") > 0)
-        growing = join_hot_keys(
-            unfinished, level.select("items"), "items", ["rest"], "left_semi", size["rows"]
-        )
+        growing = join_hot_keys(unfinished, level.select("items"), "items", ["rest"], "left_semi")
 
 
 def _item_counts(baskets: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def _distinct_baskets(baskets: DataFrame, wanted: DataFrame, measures: Sequence[
     else:
         sums = [F.sum(name).alias(name) for name in measures]
         equal = baskets.groupBy("items").agg(F.count("*").alias("baskets"), *sums)
-        equal, _ = stage(equal.withColumn("basket", F.monotonically_increasing_id()))
+        equal = stage(equal.withColumn("basket", F.monotonically_increasing_id())).rows
         entries = equal.withColumn("item", F.explode("items")).drop("items")
         kept = join_hot_keys(entries, wanted.select("item"), "item", ["basket"], "left_semi")
         # Each list is part of what was one row's array, so it cannot outgrow a task.

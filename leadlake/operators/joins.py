@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.session import checkpoint
+from leadlake.session import Staged, checkpoint
 
 # The session setting for how many rows of one key a task should take, and its default.
 ROWS_PER_SLICE_SETTING = "spark.leadlake.hotKey.rowsPerSlice"
@@ -19,28 +19,28 @@ MOST_SLICES = 50_000
 
 def join_hot_keys(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Staged,
     key: str,
     spread_by: Sequence[str],
     how: str = "inner",
-    row_count: int | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to one ``lookup`` row per key, spreading crowded keys over many tasks.
+    """Join many ``rows`` to one narrow ``lookup`` row per key, without overloading any task.
 
-    A key is cut into as many slices as its row count calls for, by a hash of ``spread_by``, and
-    its lookup row is repeated once per slice. The list of such keys is broadcast, so it holds
-    only the most crowded ones. Keys that are not on it join as usual: the list decides how the
-    work is shared out, never the result. A caller who knows an upper bound on the ``row_count``
-    can pass it, which saves the counting when no key could be crowded.
+    A staged lookup that is known to be small is broadcast. Otherwise each key is cut into as many
+    slices as its row count calls for, by a hash of ``spread_by``, and its lookup row is repeated
+    once per slice. The list of such keys is broadcast, so it holds only the most crowded ones.
+    Keys that are not on it join as usual: it decides how the work is shared, never the result.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
     nothing after it needs the join's partitioning. This works in any position in a plan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows of a hot key")
+    if isinstance(lookup, Staged):
+        if lookup.is_small:
+            return rows.join(F.broadcast(lookup.rows), key, how)
+        lookup = lookup.rows
     per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
-    if row_count is not None and row_count <= per_slice:
-        return rows.join(lookup, key, how)
     crowded = (
         rows.groupBy(key)
         .agg(F.least(F.ceil(F.count("*") / per_slice), F.lit(MOST_SLICES)).alias("_slices"))

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.session import Staged
+
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 
 Key = str | Sequence[str]
@@ -39,28 +41,31 @@ def _pick_per_key(
     return picked.select(*columns, *([F.col("_count").alias(copies)] if copies else []))
 
 
-def unknown_keys(batch: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
-    """The rows of ``batch``, which has one row per key, whose key is not in ``stored``.
+def known_keys(batch: Staged, stored: DataFrame, *keys: str) -> DataFrame:
+    """The keys of ``batch`` that are in ``stored`` too; each has one row per key.
 
-    The stored keys are first narrowed to those in the batch. While the batch is small enough for
-    Spark to broadcast it, a very large table is then scanned for its keys but never shuffled.
-    ``batch`` is read twice, so stage it first.
+    While the batch is small, a very large table is scanned for its keys but never shuffled.
     """
-    known = stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
-    return batch.join(known, list(keys), "left_anti")
+    wanted = batch.for_join(batch.rows.select(*keys))
+    return batch.for_join(stored.select(*keys).join(wanted, list(keys), "left_semi"))
+
+
+def unknown_keys(batch: Staged, stored: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``stored``."""
+    return batch.rows.join(known_keys(batch, stored, *keys), list(keys), "left_anti")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def upsert(stored: DataFrame, batch: Staged, key: str) -> DataFrame:
     """``stored``, with each row of ``batch`` replacing the row of its key whole or being added."""
-    untouched = stored.join(batch.select(key), key, "left_anti")
-    return untouched.unionByName(batch.select(*stored.columns))
+    untouched = stored.join(batch.for_join(batch.rows.select(key)), key, "left_anti")
+    return untouched.unionByName(batch.rows.select(*stored.columns))
 
 
-def upsert_outcomes(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def upsert_outcomes(stored: DataFrame, batch: Staged, key: str) -> DataFrame:
     """For each key of ``batch``, whether an upsert finds it ``replaced`` or ``inserted``."""
-    keys = batch.select(key)
-    replaced = stored.select(key, F.lit(REPLACED).alias("outcome")).join(keys, key, "left_semi")
-    return keys.join(replaced, key, "left").fillna(INSERTED, "outcome")
+    replaced = known_keys(batch, stored, key).withColumn("outcome", F.lit(REPLACED))
+    outcomes = batch.rows.select(key).join(replaced, key, "left").fillna(INSERTED, "outcome")
+    return batch.for_join(outcomes)
 
 
 def with_outcomes(merged: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:

@@ -25,17 +25,15 @@ def duplicate_contact_groups(warehouse: Warehouse) -> DataFrame:
     handles = warehouse.contacts.select("contact_id", phone.alias("phone"), email.alias("email"))
 
     members = handles.select("contact_id", F.coalesce("email", "phone").alias("node")).dropna()
-    members, _ = stage(
-        join_hot_keys(members, _node_labels(handles), "node", ["contact_id"], "left").select(
-            "contact_id", F.coalesce("component", "node").alias("component")
-        )
-    )
+    labelled = join_hot_keys(members, _node_labels(handles), "node", ["contact_id"], "left")
+    component = F.coalesce("component", "node").alias("component")
+    members = stage(labelled.select("contact_id", component)).rows
     groups = (
         members.groupBy("component")
         .agg(F.min("contact_id").alias("group_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return join_hot_keys(members, groups, "component", ["contact_id"]).drop("component")
+    return join_hot_keys(members, stage(groups), "component", ["contact_id"]).drop("component")
 
 
 def _node_labels(handles: DataFrame) -> DataFrame:
@@ -45,12 +43,10 @@ def _node_labels(handles: DataFrame) -> DataFrame:
     several phones then leave an edge, so the search for components sees just a sliver of the data.
     """
     links = handles.select("email", "phone").dropna()
-    anchors, _ = stage(
-        links.groupBy("email").agg(
-            F.min("phone").alias("anchor"), (F.min("phone") != F.max("phone")).alias("bridges")
-        )
-    )
-    edges = join_hot_keys(links, anchors.where("bridges"), "email", ["phone"])
-    phones = connected_components(edges.select("phone", "anchor").toDF("a", "b"))
-    emails = join_hot_keys(anchors, phones.toDF("anchor", "component"), "anchor", ["email"], "left")
-    return phones.union(emails.select("email", F.coalesce("component", "anchor")))
+    anchor, bridges = F.min("phone"), F.min("phone") != F.max("phone")
+    anchors = links.groupBy("email").agg(anchor.alias("node"), bridges.alias("bridges"))
+    anchors = stage(anchors).rows
+    edges = join_hot_keys(links, stage(anchors.where("bridges")), "email", ["phone"])
+    phones = connected_components(edges.select("phone", "node").toDF("a", "b"))
+    emails = join_hot_keys(anchors, phones, "node", ["email"], "left")
+    return phones.rows.union(emails.select("email", F.coalesce("component", "node")))

@@ -109,12 +109,12 @@ def warehouse_top_values(
 
 
 def audit_warehouse_fields(warehouse: Warehouse) -> DataFrame:
-    """The stored cells that would fail an export's audit, per table, column and issue.
+    """Per stored text column: how full it is, and the cells that would fail an export's audit.
 
     A load leaves text untouched, so this shows what hand-edited files have let in.
     """
     return union_all(
-        audit.table_field_report(warehouse.rows(table), table).select(
+        audit.column_report(warehouse.rows(table), table).select(
             F.lit(table.name).alias("table_name"), "*"
         )
         for table in model.CORE_TABLES

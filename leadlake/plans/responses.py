@@ -52,10 +52,13 @@ def response_distribution(warehouse: Warehouse, days: int = 30) -> DataFrame:
     response view, it takes directions exactly as spelled and measures elapsed time.
     """
     messages = warehouse.messages.where(F.col("direction").isin("inbound", "outbound"))
+    # Of the long history before the window, only the ids of conversations begun then are needed.
+    is_recent = warehouse.added_within(days)
+    begun_earlier = messages.where(~is_recent & crm.is_inbound()).select("conversation_id")
     delay = times.seconds_elapsed("first_inbound_utc", "first_outbound_after_utc")
     delays = (
-        reply_times(message_moments(messages))
-        .where(F.col("first_inbound_utc") >= warehouse.days_ago(days))
+        reply_times(message_moments(messages.where(is_recent)))
+        .join(begun_earlier.distinct(), "conversation_id", "left_anti")
         .select(delay.alias("seconds"))
     )
     counts = quantiles.running_counts(delays, "seconds")
@@ -84,26 +87,21 @@ def response_distribution(warehouse: Warehouse, days: int = 30) -> DataFrame:
 
 def median_response_times(warehouse: Warehouse) -> DataFrame:
     """The exact median first-response time by agent, conversation type, weekday and hour."""
-    responses, _ = stage(
-        views.response_times(warehouse).select(
-            "conversation_id",
-            "contact_id",
-            "conversation_type",
-            "first_inbound_utc",
-            "response_seconds",
-        )
-    )
+    # The join reads its left side twice, and the view is costly.
+    unused = ("location_id", "first_outbound_after_utc", "response_bucket")
+    responses = stage(views.response_times(warehouse).drop(*unused)).rows
     owned = join_hot_keys(
         responses, facts.contact_owners(warehouse), "contact_id", ["conversation_id"], "left"
     )
-    dimensions = [
-        crm.or_label("assigned_to_user_id").alias("agent"),
-        crm.or_label("conversation_type").alias("conversation_type"),
-        times.utc_weekday("first_inbound_utc").cast("string").alias("day_of_week"),
-        times.utc_hour("first_inbound_utc").cast("string").alias("hour_of_day"),
-    ]
+    dimensions = {
+        "agent": crm.or_label("assigned_to_user_id"),
+        "conversation_type": crm.or_label("conversation_type"),
+        "day_of_week": times.utc_weekday("first_inbound_utc").cast("string"),
+        "hour_of_day": times.utc_hour("first_inbound_utc").cast("string"),
+    }
     groups = ["dimension", "dimension_value"]
-    delays = owned.unpivot("response_seconds", dimensions, *groups)
+    values = F.map_from_arrays(F.lit(list(dimensions)), F.array(*dimensions.values()))
+    delays = owned.select(F.explode(values).alias(*groups), "response_seconds")
     return (
         quantiles.running_counts(delays, "response_seconds", groups)
         .groupBy(*groups)

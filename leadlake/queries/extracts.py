@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.jobs import extract
+from leadlake.jobs import extract, increments
 from leadlake.queries.snapshot import REFRESH_TIME, Snapshot
 from leadlake.sources import entities, manifests
 
@@ -62,7 +62,7 @@ def extract_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the conversations and deals changed since the last manifest as increments."""
     snapshot = Snapshot(spark, data_dir)
     since = manifests.start_times(snapshot.manifest_entries(), REFRESH_TIME)
-    return extract.extract_increments(snapshot.pages(), snapshot.new_exports(), since)
+    return increments.extract_increments(snapshot.pages(), snapshot.new_exports(), since)
 
 
 def resolve_referenced_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def phone_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_warehouse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cells that would fail an export's audit, per table, column and issue."""
+    """Per stored text column: how full it is, and the cells that would fail an export's audit."""
     return profiles.audit_warehouse_fields(warehouse(spark, data_dir))
 
 

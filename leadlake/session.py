@@ -9,11 +9,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from dataclasses import dataclass
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,13 +35,18 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run of many reports generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    # Beyond this many groups, Spark sorts all input to build sketches. A week has 168 hours.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 CONCURRENT_ACTIONS = 8
 
+# The session setting for the most staged rows that a join may broadcast, and its default.
+BROADCAST_ROWS_SETTING = "spark.leadlake.broadcast.maxRows"
+BROADCAST_ROWS = 500_000
+
 # The folder that stage() writes to inside temporary_stages(); None outside.
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
@@ -80,8 +87,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write ``rows`` to shared scratch space; return the copy and ``measures`` taken on the way.
+@dataclass(frozen=True)
+class Staged:
+    """Rows that lie in shared scratch space, with their number and any other measures taken."""
+
+    rows: DataFrame
+    count: int
+    measures: Mapping[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether a few short columns of these rows can be sent to every executor."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))
+        return self.count <= int(limit)
+
+    def for_join(self, rows: DataFrame) -> DataFrame:
+        """Mark ``rows``, which are these or fewer, for broadcast if they are known to be few."""
+        return F.broadcast(rows) if self.is_small else rows
+
+    def select(self, *columns: Column | str) -> Staged:
+        return Staged(self.rows.select(*columns), self.count, self.measures)
+
+
+def stage(rows: DataFrame, **measures: Column) -> Staged:
+    """Write ``rows`` to shared scratch space, counting them and taking ``measures`` on the way.
 
     Readers of the copy get column pruning and pushed filters, and the planner learns its true
     size, which it needs in order to choose between a broadcast and a shuffle.
@@ -90,7 +119,7 @@ def stage(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str,
     enclosing = _stage_folder.get()
     path = f"{enclosing}/{uuid.uuid4().hex}" if enclosing else scratch_folder(spark, "stage")
     measured = write_parquet(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    return Staged(spark.read.schema(rows.schema).parquet(path), measured["rows"], measured)
 
 
 @contextmanager
@@ -108,13 +137,10 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             _stage_folder.reset(token)
 
 
-def write_parquet(rows: DataFrame, path: str, /, **measures: Column) -> dict[str, Any]:
-    """Write ``rows`` to a new folder, computing the aggregates ``measures`` in the same pass."""
-    if not measures:
-        rows.write.parquet(path)
-        return {}
+def write_parquet(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+    """Write to a new folder. Returns the number of ``rows`` and the aggregates ``measures``."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
+    named = [F.count("*").alias("rows"), *(value.alias(name) for name, value in measures.items())]
     rows.observe(observation, *named).write.parquet(path)
     return observation.get
 

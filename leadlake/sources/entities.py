@@ -268,6 +268,14 @@ def with_lineage(rows: DataFrame, table: Table, system: str = model.SOURCE_SYSTE
     return rows.withColumns({"source_system": F.lit(system), "source_system_id": F.col(table.key)})
 
 
+def in_arrival_order(records: DataFrame) -> DataFrame:
+    """Sort records for export: a load keeps a key's first copy by file order.
+
+    A sort samples its input before it reads it, so stage the records or they are cleaned twice.
+    """
+    return records.orderBy(*ARRIVAL)
+
+
 def board_stages(boards: DataFrame) -> DataFrame:
     """Open the ``stages`` that board records carry: one row per stage, with its ``stage_no``.
 

@@ -45,9 +45,12 @@ class ExportFolder:
         return [name for name in names if not name.endswith((".csv", ".json"))]
 
     def notes(self, name: str) -> dict[str, Any]:
-        """What the extract's writer last noted. A sealed extract has the note ``manifest``."""
+        """What the extract's writer last noted about its progress."""
         return self.extract(name).current().notes
 
+    def is_sealed(self, name: str) -> bool:
+        return "manifest" in self.notes(name)
+
     def write(
         self,
         rows: DataFrame,

@@ -6,10 +6,13 @@ that the page belongs to. The location, conversation and contact are what the re
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.functions import json_values, text
+from leadlake.errors import JobError
+from leadlake.functions import json_values, text, times
 from leadlake.functions.binding import let
 from leadlake.sources.tables import stream_parquet
 
@@ -18,6 +21,9 @@ PAGE_SCHEMA = (
     "conversation_id string, contact_id string, payload string"
 )
 
+# More than ten years of hourly pulls. A job refuses more rather than plan for each.
+MOST_PULLS = 100_000
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -55,6 +61,16 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pull_times(pages: DataFrame, entity: str | None = None) -> list[datetime]:
+    """The pulls of all pages, or of one entity's, oldest first: one per run of the API client."""
+    if entity:
+        pages = pages.where(F.col("entity") == entity)
+    pulls = pages.select(F.unix_micros("extracted_at_utc")).distinct().take(MOST_PULLS + 1)
+    if len(pulls) > MOST_PULLS:
+        raise JobError(f"over {MOST_PULLS} pulls: all pages of a pull must share its time")
+    return sorted(times.instant_of(micros) for (micros,) in pulls)
+
+
 def _opened(json: Column, page_type: str) -> Column:
     """``json`` as a ``page_type``, in an array of one; null unless all of it is valid JSON.
 

@@ -157,7 +157,9 @@ def write_shards(
     """
     spark = rows.sparkSession
     absent = {f.name: F.lit(None).cast(f.type) for f in table.fields if f.name not in rows.columns}
-    lines = rows.withColumns(absent).select(csv_text.format_row(table).alias("line"))
+    # The generator keeps the optimizer from numbering local rows before they are dealt to tasks.
+    line = F.explode(F.array(csv_text.format_row(table))).alias("line")
+    lines = rows.withColumns(absent).select(line)
 
     # The writer opens a new file every shard_size rows of a task, and those rows carry the header.
     place = F.monotonically_increasing_id() % 2**33

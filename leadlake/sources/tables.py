@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlake.session import local_rows, write_parquet
@@ -150,7 +149,7 @@ class StoredTable(VersionedFolder):
 
     def _write(self, rows: DataFrame, batch: str, measures: dict[str, Column]) -> dict[str, Any]:
         declared = rows.select(*self.schema.names)
-        return write_parquet(declared, f"{self.path}/{batch}", rows=F.count("*"), **measures)
+        return write_parquet(declared, f"{self.path}/{batch}", **measures)
 
 
 def stream_parquet(

@@ -13,6 +13,7 @@ from leadlake.jobs.load import upsert_rows
 from leadlake.jobs.screening import screen_shards
 from leadlake.model import Table
 from leadlake.operators import audit, merge
+from leadlake.operators.joins import join_hot_keys
 from leadlake.session import stage
 from leadlake.sources import shards
 from leadlake.sources.tables import StoredTable
@@ -50,16 +51,15 @@ class IncrementUpserts:
 
     def apply(self, files: DataFrame) -> None:
         """Audit and merge one batch, which may hold any number of increments."""
-        verdicts, counts = stage(
-            audit.gate(audit.file_findings(files)), failed=F.count_if(~F.col("passed"))
-        )
-        self._record(verdicts)
-        if failed := counts["failed"]:
+        gate = audit.gate(audit.file_findings(files))
+        verdicts = stage(gate, failed=F.count_if(~F.col("passed")))
+        self._record(verdicts.rows)
+        if failed := verdicts.measures["failed"]:
             log.warning("%d increments failed the audit: see %s", failed, self.verdicts.path)
 
-        passed = verdicts.where("passed").select("extract_name")
         named = files.select("*", shards.extract_name())
-        screened = screen_shards(named.join(passed, "extract_name", "left_semi"), self.table)
+        judged = join_hot_keys(named, verdicts, "extract_name", ["file_name"])
+        screened = screen_shards(judged.where("passed"), self.table)
         screened.set_aside(self.store)
 
         key = self.table.key

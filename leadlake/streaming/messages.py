@@ -10,7 +10,7 @@ from leadlake.functions import times
 from leadlake.jobs import load
 from leadlake.operators.joins import join_hot_keys, union_all
 from leadlake.operators.replies import is_waiting, message_moments, reply_times
-from leadlake.session import stage
+from leadlake.session import Staged, stage
 from leadlake.sources.tables import StoredTable
 from leadlake.streaming.runner import for_each_batch
 from leadlake.warehouse import WarehouseStore
@@ -85,20 +85,19 @@ class ReplyState:
 
     def apply(self, moments: DataFrame) -> None:
         key = "conversation_id"
-        moments, _ = stage(moments)
-        earlier = self._remembered(moments.select(key).distinct())
+        earlier = self._remembered(stage(moments.select(key).distinct()))
         delay = times.seconds_between("first_inbound_utc", "first_outbound_after_utc")
         derived = {"response_seconds": delay, "is_waiting": is_waiting()}
-        changed, _ = stage(reply_times(union_all([moments, earlier])).withColumns(derived))
+        changed = stage(reply_times(union_all([moments, earlier])).withColumns(derived))
 
         # Openers go first: a replay may list one twice, which is harmless, but must not lose one.
         firsts = changed.select(key, "first_inbound_utc")
         sent = join_hot_keys(moments.where(~F.col("inbound")), firsts, key, ["sent_utc"], "left")
         is_answer_or_later = (F.col("sent_utc") > F.col("first_inbound_utc")).eqNullSafe(True)
         self.openers.append(sent.where(~is_answer_or_later).select(key, "sent_utc").distinct())
-        load.upsert_rows(self.state, changed, key)
+        load.upsert_rows(self.state, changed.rows, key)
 
-    def _remembered(self, touched: DataFrame) -> DataFrame:
+    def _remembered(self, touched: Staged) -> DataFrame:
         """The earlier moments of the touched conversations that can still affect their state."""
         key = "conversation_id"
         openers = self.openers.read(missing_ok=True).withColumn("inbound", F.lit(False))
@@ -106,7 +105,7 @@ class ReplyState:
         outbound = ["first_outbound_after_utc", "last_outbound_utc"]
         extremes = (
             self.state.read(missing_ok=True)
-            .join(touched, key, "left_semi")
+            .join(touched.for_join(touched.rows), key, "left_semi")
             .unpivot(key, inbound + outbound, "role", "sent_utc")
             .select(key, F.col("role").isin(inbound).alias("inbound"), "sent_utc")
             .dropna()

@@ -578,15 +578,17 @@ class Expected:
                 }
 
     def audit_warehouse_fields(self):
-        found = Counter(
-            (table.name, name, issue)
-            for table in model.CORE_TABLES
-            for row in self._table(table.name)
-            for name, cell in row.items()
-            for issue in (issues_of(cell) if type(cell) is str else ())
-        )
-        names = ("table_name", "column_name", "issue", "cells")
-        return [dict(zip(names, (*key, cells), strict=True)) for key, cells in found.items()]
+        for table in model.CORE_TABLES:
+            rows = self._table(table.name)
+            for name in (field.name for field in table.fields if field.is_text and rows):
+                cells = [row[name] for row in rows if row[name] is not None]
+                issues = Counter(issue for cell in cells for issue in issues_of(cell))
+                yield pick(issues, "newline tab control untrimmed not_nfc") | {
+                    "table_name": table.name,
+                    "column_name": name,
+                    "filled_cells": sum(map(bool, cells)),
+                    "longest_cell": max(map(len, cells), default=None),
+                }
 
     def audit_long_fields(self):
         for file in self._table("csv_shards"):

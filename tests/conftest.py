@@ -7,6 +7,7 @@ import pytest
 
 from leadlake import WarehouseStore, build_session
 from leadlake.operators.joins import ROWS_PER_SLICE_SETTING
+from leadlake.session import BROADCAST_ROWS_SETTING
 from leadlake.sources.exports import ExportFolder
 
 pytest.register_assert_rewrite("tests.support")
@@ -33,11 +34,14 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # An awkward zone, with a half-hour offset and summer time, that must change nothing.
             "spark.sql.session.timeZone": "America/St_Johns",
-            # So low that even small test tables have hot keys to split.
+            # So low that even small test tables take the paths meant for large ones.
             ROWS_PER_SLICE_SETTING: "25",
+            BROADCAST_ROWS_SETTING: "100",
         },
     )
     session.sparkContext.setLogLevel("OFF")

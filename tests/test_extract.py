@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadlake import model
 from leadlake.errors import AuditError, JobError
 from leadlake.jobs import extract
+from leadlake.jobs.increments import extract_increments
 from leadlake.sources import entities, manifests
 from leadlake.sources.exports import ExportFolder
 from leadlake.sources.tables import VersionedFolder
@@ -95,9 +96,9 @@ def test_increments_leave_other_extracts_alone_even_faulty_ones(spark, exports):
     pulls = [page(n, "conversations", records, PULLS[n]) for n in range(2)]
     since = dict.fromkeys(["Conversations", "Opportunities"], "2024-01-31T12:00")
 
-    extract.extract_increments(pages_of(spark, pulls[0]), exports, since)
+    extract_increments(pages_of(spark, pulls[0]), exports, since)
     before = contents_of(exports.path)
-    second = extract.extract_increments(pages_of(spark, *pulls), exports, since)
+    second = extract_increments(pages_of(spark, *pulls), exports, since)
     assert tuples(second, "increment_name", "row_id") == [
         ("Conversations_inc_20240202T060000Z", "new")
     ]

@@ -14,7 +14,7 @@ from leadlake import model
 from leadlake.operators import itemsets, joins, merge, quantiles, ranking, selection
 from leadlake.operators.components import connected_components
 from leadlake.operators.replies import reply_times
-from leadlake.session import local_rows
+from leadlake.session import local_rows, stage
 from tests.support import NOW, ago, rows_of, table_frame, tuples
 
 
@@ -51,6 +51,13 @@ def test_a_hot_key_is_spread_over_tasks(cluster):
     assert max(per_task.values()) < 1_000
 
 
+@pytest.mark.parametrize(("size", "shuffles"), [(100, False), (101, True)])
+def test_a_staged_lookup_is_broadcast_only_up_to_the_limit(cluster, capsys, size, shuffles):
+    joined = joins.join_hot_keys(cluster.range(500), stage(cluster.range(size)), "id", ["id"])
+    joined.explain()
+    assert ("_slice" in capsys.readouterr().out, joined.count()) == (shuffles, size)
+
+
 def test_hot_keys_beyond_the_broadcast_list_still_join(cluster, monkeypatch):
     monkeypatch.setattr(joins, "MOST_HOT_KEYS", 1)
     rows = cluster.range(300).withColumn("key", F.floor(F.col("id") / 100))
@@ -120,7 +127,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     star = [(1_000, n) for n in range(900, 960)]
     edges = local_rows(spark, [*chain, *star, (70, 71), (71, 70), (80, 80)], "a int, b int")
     members = defaultdict(list)
-    for node, component in tuples(connected_components(edges)):
+    for node, component in tuples(connected_components(edges).rows):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(41)), [70, 71], [*range(900, 960), 1_000]]
 
@@ -155,9 +162,8 @@ def test_a_huge_basket_does_not_explode_into_pairs(spark):
 def test_the_first_copy_replaces_a_stored_row_whole(spark):
     stored = local_rows(spark, [(1, "old"), (3, "same")], "id int, text string")
     copies = [(1, "later", 9), (1, None, 2), (2, "new", 5)]
-    batch = merge.first_per_key(
-        local_rows(spark, copies, "id int, text string, n int"), "id", ["n"]
-    )
+    copies = local_rows(spark, copies, "id int, text string, n int")
+    batch = stage(merge.first_per_key(copies, "id", ["n"]))
     merged = merge.with_outcomes(
         merge.upsert(stored, batch, "id"), merge.upsert_outcomes(stored, batch, "id"), "id"
     )

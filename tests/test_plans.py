@@ -74,10 +74,11 @@ def test_a_report_does_not_read_tables_whose_measures_it_drops(large, plan_of):
     assert not scans(plan_of(funnel.funnel_window(large)), "crm_appointments")
 
 
-def test_percentiles_read_the_messages_once(large, plan_of):
-    assert len(
-        scans(plan_of(responses.response_distribution(large), run=True), "crm_messages")
-    ) == 1
+def test_percentiles_read_recent_messages_and_older_ones_once_each(large, plan_of):
+    plan = plan_of(responses.response_distribution(large), run=True)
+    recent, older = scans(plan, "crm_messages")
+    assert "GreaterThanOrEqual(date_added_utc" in recent and "LessThan(date_added_utc" in older
+    assert plan.index("Join [conversation_id") < plan.index("slice_no")
 
 
 def test_names_are_looked_up_without_shuffling_the_contacts(large, plan_of):

@@ -78,7 +78,7 @@ def test_the_newest_of_many_versions_is_found(numbers):
 
 def test_only_rows_staged_inside_a_temporary_block_are_removed(spark):
     def staged_folder(_=None) -> Path:
-        (file, *_) = session.stage(spark.range(1))[0].inputFiles()
+        (file, *_) = session.stage(spark.range(1)).rows.inputFiles()
         return Path(urlparse(file).path).parent
 
     lasting = staged_folder()
@@ -125,6 +125,13 @@ def test_shards_fill_up_in_order_and_each_has_one_mark_and_one_header(spark, exp
     assert keys == [[f"u{n:02d}" for n in range(12)][start : start + 5] for start in (0, 5, 10)]
 
 
+def test_every_task_heads_its_own_files(spark, exports):
+    exports.write(table_frame(spark, model.USERS, [{}] * 50), model.USERS, shard_size=4)
+    files = [brute_force.csv_rows(content) for content in shard_contents(exports).values()]
+    assert all(rows.index(model.USERS.headers) == 0 and len(rows) <= 5 for rows in files)
+    assert sum(len(rows) - 1 for rows in files) == 50
+
+
 def test_an_export_is_replaced_or_extended(spark, exports):
     exports.write(users(spark, 9).repartition(3), model.USERS, shard_size=2)
     exports.write(users(spark, 9).repartition(3), model.USERS, shard_size=None)
