@@ -33,6 +33,7 @@ from leadlake.jobs.health import warehouse_health
 from leadlake.operators.cleaning import mask_personal_columns
 from leadlake.plans import adhoc, preload
 from leadlake.plans.catalogue import REPORTS, in_reading_order
+from leadlake.plans.views import VIEWS
 from leadlake.sources import shards
 from leadlake.sources.database import Database
 
@@ -94,6 +95,15 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     result.show(adhoc.MOST_ROWS, truncate=False)
 
 
+@COMMANDS.add(WAREHOUSE)
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """List the tables and views that a query can use, with their columns."""
+    for name in adhoc.register_views(warehouse_of(spark, args)):
+        columns = ", ".join(f"{column} {kind}" for column, kind in spark.table(name).dtypes)
+        purpose = inspect.getdoc(VIEWS[name]).splitlines()[0] if name in VIEWS else "A table."
+        print(f"{name}: {purpose}\n    {columns}")
+
+
 @COMMANDS.add(
     WAREHOUSE,
     OUTPUT,

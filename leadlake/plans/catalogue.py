@@ -38,7 +38,7 @@ _READING_ORDERS: dict[Callable[..., DataFrame], str] = {
     profiles.warehouse_summary: "",
     profiles.phone_quality: "",
     profiles.warehouse_top_values: "dimension value_rank",
-    profiles.audit_warehouse_fields: "-cells",
+    profiles.audit_warehouse_fields: "table_name column_name",
     profiles.orphaned_references: "-orphaned_rows",
     profiles.mask_personal_data: "",
     duplicates.duplicate_contact_groups: "-group_size group_id",

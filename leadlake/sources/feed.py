@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from leadlake import model
-from leadlake.sources.tables import stream_parquet
+from leadlake.sources.landed import read_landed, stream_landed
 
 FEED_SCHEMA = StructType([StructField("feed_no", LongType()), *model.MESSAGES.schema])
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    return read_landed(spark, path, FEED_SCHEMA)
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    return stream_parquet(spark, path, FEED_SCHEMA, files_per_batch)
+    return stream_landed(spark, path, FEED_SCHEMA, files_per_batch)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadlake.errors import JobError
 from leadlake.functions import json_values, text, times
 from leadlake.functions.binding import let
-from leadlake.sources.tables import stream_parquet
+from leadlake.sources.landed import read_landed, stream_landed
 
 PAGE_SCHEMA = (
     "page_id bigint, entity string, extracted_at_utc timestamp, location_id string, "
@@ -29,11 +29,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Pages that were landed as Parquet rows."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+    return read_landed(spark, path, PAGE_SCHEMA, spread_by="page_id")
 
 
 def stream_pages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    return stream_parquet(spark, path, PAGE_SCHEMA, files_per_batch)
+    return stream_landed(spark, path, PAGE_SCHEMA, files_per_batch, spread_by="page_id")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:

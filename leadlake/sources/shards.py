@@ -19,7 +19,7 @@ from leadlake.model import Field, Kind, Table
 from leadlake.params import as_utc, positive
 from leadlake.session import local_rows
 from leadlake.sources.files import EDITABLE_FILES, Folder
-from leadlake.sources.tables import stream_parquet
+from leadlake.sources.landed import read_landed, stream_landed
 
 FILE_SCHEMA = "file_name string, modified_at_utc timestamp, file_bytes binary"
 SHARD_SIZE = 5_000
@@ -30,13 +30,13 @@ FILE_ORDER = ("file_name", "row_no")
 
 def read_shard_table(spark: SparkSession, path: str) -> DataFrame:
     """Shards that were landed as Parquet rows."""
-    return spark.read.schema(FILE_SCHEMA).parquet(path)
+    return read_landed(spark, path, FILE_SCHEMA, spread_by="file_name")
 
 
 def stream_shard_table(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    return stream_parquet(spark, path, FILE_SCHEMA, files_per_batch)
+    return stream_landed(spark, path, FILE_SCHEMA, files_per_batch, spread_by="file_name")
 
 
 def read_shard_files(spark: SparkSession, *paths: str) -> DataFrame:

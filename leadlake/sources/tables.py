@@ -150,18 +150,3 @@ class StoredTable(VersionedFolder):
     def _write(self, rows: DataFrame, batch: str, measures: dict[str, Column]) -> dict[str, Any]:
         declared = rows.select(*self.schema.names)
         return write_parquet(declared, f"{self.path}/{batch}", **measures)
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet folder, or a single Parquet file, as a stream of its files, oldest first."""
-    # By default Spark ignores a file that lands with a time a week behind the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, path).is_file():
-        # A stream's path must be a folder or a glob, so one file is named as a glob.
-        parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)

@@ -66,6 +66,8 @@ def test_report_parameters_take_the_types_that_the_report_declares(run, store, c
         ("report rank_tags --warehouse {tmp}/nowhere", 1),
         ("query phone_quality {snapshot}", 0),
         ("refresh {pages} {exports} {warehouse} --dry-run", 0),
+        ("extract-increments {pages} {exports} --since 2024-02-01", 0),
+        ("describe --warehouse {snapshot}", 0),
     ],
 )
 def test_exit_status(run, line, status):

@@ -19,6 +19,7 @@ def snapshot(spark, data_root) -> Snapshot:
     """The tables, in a session where none of them counts as small."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     return Snapshot(session, str(data_root / "sf0.001"))
 
@@ -95,6 +96,11 @@ def test_cleaning_and_parsing_stay_in_the_jvm_and_do_not_shuffle(snapshot, large
         assert not re.search("Python|Exchange", plan_of(rows))
 
 
+def test_a_table_of_few_splits_is_dealt_out_to_all_cores(spark, snapshot):
+    pages = Snapshot(spark, snapshot.data_dir).pages()
+    assert pages.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_only_the_wanted_pages_and_files_are_read(snapshot, plan_of):
     assert "EqualTo(entity,users)" in plan_of(entities.USERS.records(snapshot.pages()))
     assert "StringStartsWith(file_name,Users" in plan_of(

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pytest
 
+from leadlake.plans.catalogue import REPORTS, in_reading_order
 from leadlake.queries import catalogue, has_plain_sql, plain_sql
 from tests.brute_force import Expected
 from tests.hostile import write_hostile_snapshot, write_snapshot
@@ -44,7 +45,11 @@ def runs(request, spark, folder):
     cases = [getattr(item, "callspec", None) for item in request.session.items]
     names = [c.params["name"] for c in cases if c and c.params.get("folder") == folder.name]
     pool = ThreadPoolExecutor(5)
-    yield {n: pool.submit(lambda q: rows_of(q(spark, str(folder))), QUERIES[n]) for n in names}
+
+    def run(name: str) -> list[dict]:
+        return rows_of(QUERIES[name](spark, str(folder)))
+
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -71,6 +76,12 @@ def test_matches_brute_force(folder, name, result):
     assert_same_rows(result, list(getattr(Expected(folder), name)()))
 
 
+@query(*(name for name in REPORTS if name in QUERIES))
+def test_reading_order_names_columns_of_the_report(spark, name, result):
+    for row in result[:1]:
+        in_reading_order(name, spark.range(0).selectExpr(*(f"0 AS {column}" for column in row)))
+
+
 @query("export_csv_shards")
 def test_exported_files_hold_every_row_exactly(folder, result):
     per_file = Counter((row.pop("file_name"), row["entity"]) for row in result)

@@ -15,6 +15,7 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ from leadlake.jobs import quality
 from leadlake.operators import audit
 from leadlake.sources import manifests, shards
 from leadlake.sources.database import Database
-from leadlake.sources.tables import StoredTable, stream_parquet
+from leadlake.sources.landed import stream_landed
+from leadlake.sources.tables import StoredTable
 from tests import brute_force
 from tests.support import (
     NOW,
@@ -92,7 +94,7 @@ def test_a_mistyped_path_is_an_error_rather_than_no_rows(spark, numbers):
     with pytest.raises(FileNotFoundError):
         numbers.read()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        stream_parquet(spark, numbers.path, "id bigint")
+        stream_landed(spark, numbers.path, "id bigint")
 
 
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
@@ -132,6 +134,21 @@ def test_every_task_heads_its_own_files(spark, exports):
     assert sum(len(rows) - 1 for rows in files) == 50
 
 
+def test_tasks_that_die_half_way_leave_no_trace_in_shards_or_counts(spark, exports):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("the executor is lost")
+
+    keys = spark.range(40, numPartitions=2).select(F.col("id").cast("string").alias("user_id"))
+    flaky = keys.mapInArrow(dying_once, keys.schema)
+    exports.write(flaky, model.USERS, shard_size=7)
+    files = [brute_force.csv_rows(content) for content in shard_contents(exports).values()]
+    assert [row[0] for rows in files for row in rows[1:]] == [str(n) for n in range(40)]
+    assert session.stage(flaky).count == 40
+
+
 def test_an_export_is_replaced_or_extended(spark, exports):
     exports.write(users(spark, 9).repartition(3), model.USERS, shard_size=2)
     exports.write(users(spark, 9).repartition(3), model.USERS, shard_size=None)
