@@ -49,8 +49,9 @@ def extract_entity(
     left alone, unless ``extend`` adds the pages that have landed since or ``fresh`` starts over.
     """
     name = entity.table.entity
-    progress = {} if fresh else exports.notes(name)
-    finished = not fresh and exports.is_sealed(name)
+    notes = exports.notes(name)
+    progress = notes if "last_page_id" in notes and not fresh else {}
+    finished = bool(progress) and exports.is_sealed(name)
     pending = pages.where(F.col("entity") == entity.name)
     if finished and not extend:
         pending = pending.limit(0)
@@ -75,7 +76,7 @@ def _steps(
 ) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """Split the pages beyond ``progress`` into steps; yield each with the progress after it."""
     page_id = F.col("page_id")
-    if "last_page_id" in progress:
+    if progress:
         pages = pages.where(page_id > progress["last_page_id"])
     count, last, latest_pull = pages.agg(
         F.count("*"), F.max(page_id), F.unix_micros(F.max("extracted_at_utc"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -98,11 +99,16 @@ def write_increments(
     exports: ExportFolder,
     shard_size: int = shards.SHARD_SIZE,
 ) -> None:
-    """Write staged records as unsealed shards under their ``increment_name``, noting its window."""
-
-    def write(increment: Increment) -> None:
-        rows = in_arrival_order(records.where(F.col("increment_name") == increment.name))
-        window = {"since": increment.since.isoformat(), "pull": increment.pull.isoformat()}
-        exports.write(rows, increment.entity.table, increment.name, shard_size, **window)
-
-    concurrently(exports.spark, write, increments)
+    """Write staged records as the unsealed shards of their increments, noting each window."""
+    # Names go by the second, so two pulls within one second share an increment.
+    by_name = defaultdict(list)
+    for increment in sorted(increments, key=lambda each: each.pull):
+        by_name[increment.name].append(increment)
+
+    def write(name: str) -> None:
+        first, last = by_name[name][0], by_name[name][-1]
+        rows = records.where(F.col("extracted_at_utc").between(first.pull, last.pull))
+        window = {"since": first.since.isoformat(), "pull": last.pull.isoformat()}
+        exports.write(in_arrival_order(rows), first.entity.table, name, shard_size, **window)
+
+    concurrently(exports.spark, write, by_name)

@@ -75,7 +75,7 @@ def daily_refresh(
     skip_messages: bool = False,
     dry_run: bool = False,
 ) -> Refresh:
-    """Apply every pull in ``pages`` that has not been applied yet, oldest first.
+    """Apply the pulls in ``pages`` that are new, oldest first. Each must have landed whole.
 
     ``loaded_manifests`` are the entries of the extracts that the warehouse was loaded from; they
     say where the very first refresh starts. The job keeps its own increments and their manifests

@@ -2,64 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.crm import is_inbound, is_outbound
-from leadlake.functions.times import MINUTE, periods_since_epoch
-
-SLICE_SECONDS = 5 * MINUTE
+from leadlake.operators.joins import join_hot_keys
 
 
 def message_moments(messages: DataFrame) -> DataFrame:
-    """The dated inbound and outbound messages, as ``conversation_id, inbound, sent_utc``."""
+    """The dated inbound and outbound messages: their two ids, ``inbound`` and ``sent_utc``."""
     counted = F.isnotnull("date_added_utc") & (is_inbound() | is_outbound())
     return messages.where(counted).select(
-        "conversation_id", is_inbound().alias("inbound"), F.col("date_added_utc").alias("sent_utc")
+        "message_id",
+        "conversation_id",
+        is_inbound().alias("inbound"),
+        F.col("date_added_utc").alias("sent_utc"),
     )
 
 
-def _earliest_after(time: Column, start: str) -> Column:
-    return F.min(F.when(time > F.col(start), time))
-
-
 def reply_times(moments: DataFrame) -> DataFrame:
     """Per conversation with an inbound moment: its first and last times in each direction.
 
     ``first_outbound_after_utc`` is the earliest outbound time strictly after the first inbound
-    one. The obvious window or self-join on the conversation would send an automated line's
-    millions of messages to one task. So each few minutes of a conversation are summarised on
-    their own first. That loses nothing: the answer either shares a slice with the first inbound
-    message, or is the first outbound message of a later slice.
+    one. A window over the conversation would send an automated line's millions of messages to one
+    task. Here they are spread by a hash of the whole row, so the rows should be distinct.
     """
-    inbound = F.when(F.col("inbound"), F.col("sent_utc"))
-    outbound = F.when(~F.col("inbound"), F.col("sent_utc"))
-    slice_keys = ["conversation_id", "slice_no"]
-    slices = (
-        moments.withColumn("slice_no", periods_since_epoch("sent_utc", SLICE_SECONDS))
-        .withColumn("first_in", F.min(inbound).over(Window.partitionBy(*slice_keys)))
-        .groupBy(*slice_keys, "first_in")
-        .agg(
-            F.min(outbound).alias("first_out"),
-            _earliest_after(outbound, "first_in").alias("answer"),
-            F.max(inbound).alias("last_in"),
-            F.max(outbound).alias("last_out"),
-        )
+    first_inbound = (
+        moments.where("inbound")
+        .groupBy("conversation_id")
+        .agg(F.min("sent_utc").alias("first_inbound_utc"))
     )
-    conversation = Window.partitionBy("conversation_id")
-    answer = F.least(F.min("answer"), _earliest_after(F.col("first_out"), "first_inbound_utc"))
+    is_answer = ~F.col("inbound") & (F.col("sent_utc") > F.col("first_inbound_utc"))
+    first_answer = F.min(F.when(is_answer, F.col("sent_utc")))
     return (
-        slices.withColumn("first_inbound_utc", F.min("first_in").over(conversation))
-        .where(F.isnotnull("first_inbound_utc"))
+        join_hot_keys(moments, first_inbound, "conversation_id", moments.columns)
         .groupBy("conversation_id", "first_inbound_utc")
-        .agg(
-            answer.alias("first_outbound_after_utc"),
-            F.max("last_in").alias("last_inbound_utc"),
-            F.max("last_out").alias("last_outbound_utc"),
-        )
+        .agg(first_answer.alias("first_outbound_after_utc"), *last_words())
     )
 
 
+def last_words() -> list[Column]:
+    """Aggregates over moments: the latest time in each direction."""
+    inbound, sent = F.col("inbound"), F.col("sent_utc")
+    return [
+        F.max(F.when(inbound, sent)).alias("last_inbound_utc"),
+        F.max(F.when(~inbound, sent)).alias("last_outbound_utc"),
+    ]
+
+
 def is_waiting() -> Column:
     """Whether the lead had the last word. An answer at the very same instant counts."""
     return F.isnull("last_outbound_utc") | (F.col("last_outbound_utc") < F.col("last_inbound_utc"))

@@ -11,7 +11,7 @@ from leadlake.functions.rates import percent, quotient, rounded_percent, total
 from leadlake.operators import quantiles
 from leadlake.operators.joins import join_hot_keys, look_up
 from leadlake.operators.ranking import top_k
-from leadlake.operators.replies import is_waiting, message_moments, reply_times
+from leadlake.operators.replies import is_waiting, last_words, message_moments, reply_times
 from leadlake.plans import facts, views
 from leadlake.session import stage
 from leadlake.warehouse import Warehouse
@@ -139,12 +139,9 @@ def awaiting_reply(warehouse: Warehouse, hours: int = 24, limit: int = 25) -> Da
     """The leads who wrote most recently within the last ``hours`` and have had no answer since."""
     # An older message can be neither the lead's last word nor its answer, so it is not read.
     recent = message_moments(warehouse.messages.where(warehouse.added_within(hours / 24)))
-    last_words = recent.groupBy("conversation_id").agg(
-        F.max(F.when(F.col("inbound"), F.col("sent_utc"))).alias("last_inbound_utc"),
-        F.max(F.when(~F.col("inbound"), F.col("sent_utc"))).alias("last_outbound_utc"),
-    )
+    ends = recent.groupBy("conversation_id").agg(*last_words())
     threads = warehouse.conversations.select("conversation_id", "contact_id", "contact_name")
-    waiting = last_words.where(F.isnotnull("last_inbound_utc") & is_waiting())
+    waiting = ends.where(F.isnotnull("last_inbound_utc") & is_waiting())
     order = [F.desc("last_inbound_utc"), "conversation_id"]
     latest = top_k(waiting.join(threads, "conversation_id"), order, limit, "row_no")
     waited = times.hours_between("last_inbound_utc", F.lit(warehouse.as_of))

@@ -85,6 +85,7 @@ class ReplyState:
 
     def apply(self, moments: DataFrame) -> None:
         key = "conversation_id"
+        moments = stage(moments.drop("message_id").distinct()).rows
         earlier = self._remembered(stage(moments.select(key).distinct()))
         delay = times.seconds_between("first_inbound_utc", "first_outbound_after_utc")
         derived = {"response_seconds": delay, "is_waiting": is_waiting()}
@@ -94,7 +95,7 @@ class ReplyState:
         firsts = changed.select(key, "first_inbound_utc")
         sent = join_hot_keys(moments.where(~F.col("inbound")), firsts, key, ["sent_utc"], "left")
         is_answer_or_later = (F.col("sent_utc") > F.col("first_inbound_utc")).eqNullSafe(True)
-        self.openers.append(sent.where(~is_answer_or_later).select(key, "sent_utc").distinct())
+        self.openers.append(sent.where(~is_answer_or_later).select(key, "sent_utc"))
         load.upsert_rows(self.state, changed.rows, key)
 
     def _remembered(self, touched: Staged) -> DataFrame:

@@ -107,6 +107,16 @@ def test_increments_leave_other_extracts_alone_even_faulty_ones(spark, exports):
     assert tuples(exports.manifest_entries(), "extracted_at_utc") == [(PULLS[0],), (PULLS[1],)]
 
 
+def test_two_pulls_within_a_second_share_an_increment(spark, exports):
+    pulls = [
+        page(n, "opportunities", [{"id": f"o{n}", "updatedAt": 1}], PULLS[0].replace(microsecond=n))
+        for n in range(2)
+    ]
+    since = dict.fromkeys(["Conversations", "Opportunities"], "1970-01-01")
+    extract_increments(pages_of(spark, *pulls), exports, since)
+    assert exported_keys(exports, "Opportunities_inc_20240201T060000Z") == ["o0", "o1"]
+
+
 def test_unknown_owners_are_reported_and_fail_the_job_only_if_all_are(spark, exports, caplog):
     state = warehouse_of(spark, contacts=[{"assigned_to_user_id": o} for o in (" u1 ", "gone")])
     with pytest.raises(JobError, match="none of the 2 owners"):

@@ -95,7 +95,7 @@ def test_percentiles_are_exact_across_blocks(cluster, rng):
     ]
 
 
-def test_reply_times_do_not_depend_on_the_slices(cluster, rng):
+def test_reply_times_of_a_hot_conversation_and_many_small_ones(cluster, rng):
     rows = [
         (
             str(rng.choice([0, rng.randrange(300)])),

@@ -10,7 +10,7 @@ from leadlake import Warehouse, model
 from leadlake.operators import audit
 from leadlake.plans import funnel, lookups, responses, tags, views
 from leadlake.queries.snapshot import Snapshot
-from leadlake.sources import entities, shards
+from leadlake.sources import entities, landed, shards
 from tests.support import NOW
 
 
@@ -19,7 +19,6 @@ def snapshot(spark, data_root) -> Snapshot:
     """The tables, in a session where none of them counts as small."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.files.maxPartitionBytes", "32")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     return Snapshot(session, str(data_root / "sf0.001"))
 
@@ -46,19 +45,21 @@ def scans(plan: str, table: str) -> list[str]:
     ]
 
 
-@pytest.mark.parametrize("name", views.VIEWS)
+@pytest.mark.parametrize("name", [name for name in views.VIEWS if name != "response_times"])
 def test_views_scan_each_table_once_and_neither_broadcast_nor_gather(large, plan_of, name):
     plan = plan_of(views.VIEWS[name](large))
-    assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
+    assert not re.search("Python|Cartesian|Broadcast|SinglePartition|Window", plan)
     assert all(len(scans(plan, table.name)) <= 1 for table in model.CORE_TABLES)
     assert "body" not in plan
 
 
-def test_a_conversation_is_sliced_by_time_before_it_is_brought_together(large, plan_of):
-    shuffles = re.findall(
-        r"Exchange hashpartitioning\((.*), \d+\)", plan_of(views.response_times(large))
-    )
-    assert ["slice_no" in keys for keys in shuffles] == [False, True, False]
+def test_first_replies_join_by_slice_and_broadcast_only_the_list_of_hot_keys(large, plan_of):
+    plan = plan_of(views.response_times(large))
+    assert not re.search("Python|Cartesian|SinglePartition|Window|body", plan)
+    assert re.search(r"SortMergeJoin \[conversation_id#\d+, _slice", plan)
+    assert "xxhash64(message_id" in plan
+    broadcast = re.findall(r"BroadcastExchange.*\n.*?- (\w+)", plan)
+    assert set(broadcast) == {"TakeOrderedAndProject"}
 
 
 @pytest.mark.parametrize(
@@ -75,18 +76,20 @@ def test_a_report_does_not_read_tables_whose_measures_it_drops(large, plan_of):
     assert not scans(plan_of(funnel.funnel_window(large)), "crm_appointments")
 
 
-def test_percentiles_read_recent_messages_and_older_ones_once_each(large, plan_of):
-    plan = plan_of(responses.response_distribution(large), run=True)
-    recent, older = scans(plan, "crm_messages")
-    assert "GreaterThanOrEqual(date_added_utc" in recent and "LessThan(date_added_utc" in older
-    assert plan.index("Join [conversation_id") < plan.index("slice_no")
+def test_percentiles_read_the_long_history_once_and_only_for_its_ids(large, plan_of):
+    read = scans(plan_of(responses.response_distribution(large), run=True), "crm_messages")
+    (older,) = [scan for scan in read if "GreaterThanOrEqual(date_added_utc" not in scan]
+    assert "LessThan(date_added_utc" in older and "message_id" not in older
 
 
 def test_names_are_looked_up_without_shuffling_the_contacts(large, plan_of):
     assert "hashpartitioning" not in plan_of(lookups.recent_messages(large))
 
 
-def test_cleaning_and_parsing_stay_in_the_jvm_and_do_not_shuffle(snapshot, large, plan_of):
+def test_cleaning_and_parsing_stay_in_the_jvm_and_do_not_shuffle(
+    snapshot, large, plan_of, monkeypatch
+):
+    monkeypatch.setattr(landed, "ENOUGH_SPLITS_PER_CORE", 0)
     for rows in (
         entities.MESSAGES.records(snapshot.pages()),
         shards.typed_rows(snapshot.shards(), model.MESSAGES),
