@@ -3,4 +3,7 @@
 Patterns that see every value are anchored and repeat single character classes greedily, inside a
 possessive or atomic group: ``(?:[^,]+|...)*+``. Java runs that form as a tight loop, several times
 faster than a search or a possessive class, and it still takes linear time and no stack.
+
+A large expression takes hundreds of calls into the JVM to build. Columns are immutable and belong
+to no session, so the builders that jobs and stream batches call again and again are cached.
 """

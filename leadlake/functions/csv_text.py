@@ -7,6 +7,8 @@ which hides the very faults that an audit must count and a load must reject.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,6 +88,7 @@ def parse_cell(cell: Column, field: Field) -> Column:
     return null_if_empty(cell)
 
 
+@cache
 def format_row(table: Table) -> Column:
     """A row of ``table`` as one CSV line without its line end, quoted only where it must be."""
     return F.array_join(F.array(*(_format_cell(field) for field in table.fields)), ",", "")

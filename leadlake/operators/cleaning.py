@@ -66,17 +66,18 @@ def clean_values(
         raw[name] = F.array(*(values[field] for field in fields))
         readings[name] = _read_all(name, reader)
         for position, field in enumerate(fields):
-            cleaned[field.name] = _finish(F.get(name, position), field)
+            cleaned[field.name] = _finished(name, position, field)
     return rows.withColumns(raw).withColumns(readings).withColumns(cleaned).drop(*readings)
 
 
 @cache
 def _read_all(array: str, reader: Callable[[Column], Column]) -> Column:
-    """Building a rule takes hundreds of calls into the JVM, and the result never changes."""
     return F.transform(array, reader)
 
 
-def _finish(reading: Column, field: Field) -> Column:
+@cache
+def _finished(readings: str, position: int, field: Field) -> Column:
+    reading = F.get(readings, position)
     if field.kind in _FINISHERS:
         reading = _FINISHERS[field.kind](reading)
     return text.cap_length(reading, field.cap) if field.is_text else reading.try_cast(field.type)

@@ -37,8 +37,7 @@ def _pick_per_key(
     picked = rows.groupBy(*keys).agg(
         pick(rest, F.struct(*order)).alias("_row"), F.count("*").alias("_count")
     )
-    columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
-    return picked.select(*columns, *([F.col("_count").alias(copies)] if copies else []))
+    return picked.select(*keys, "_row.*", *([F.col("_count").alias(copies)] if copies else []))
 
 
 def known_keys(batch: Staged, stored: DataFrame, *keys: str) -> DataFrame:

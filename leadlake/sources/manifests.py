@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
@@ -116,6 +117,24 @@ def write_manifests(listed: DataFrame, path: str) -> list[str]:
     added. Each shard becomes one line of its document, and the first and last lines also open and
     close it. So a manifest of millions of shards streams to disk and is never held in memory.
     """
+    (
+        listed.select("extract_name", "file_name", _manifest_line().alias("line"))
+        .repartition("extract_name")
+        .sortWithinPartitions("extract_name", "file_name")
+        .drop("file_name")
+        .write.partitionBy("extract_name")
+        .option("maxRecordsPerFile", 0)
+        .text(f"{path}/_parts", compression="none")
+    )
+    folder = Folder(listed.sparkSession, path)
+    for part in folder.names("_parts"):
+        (file,) = folder.names(f"_parts/{part}")
+        folder.rename(f"_parts/{part}/{file}", part.removeprefix("extract_name=") + SUFFIX)
+    return folder.names()
+
+
+@cache
+def _manifest_line() -> Column:
     head = F.struct(
         F.col("extract_name").alias("entity"),
         times.iso_text(F.current_timestamp()).alias("created_at_utc"),
@@ -132,25 +151,11 @@ def write_manifests(listed: DataFrame, path: str) -> list[str]:
         "sha256",
     )
     opening = F.regexp_replace(F.to_json(head), r"\}\z", ',"shards":[\n')
-    line = F.concat(
+    return F.concat(
         F.when(F.col("file_name") == F.col("first_file"), opening).otherwise(""),
         F.to_json(shard),
         F.when(F.col("file_name") == F.col("last_file"), "\n]}").otherwise(","),
     )
-    (
-        listed.select("extract_name", "file_name", line.alias("line"))
-        .repartition("extract_name")
-        .sortWithinPartitions("extract_name", "file_name")
-        .drop("file_name")
-        .write.partitionBy("extract_name")
-        .option("maxRecordsPerFile", 0)
-        .text(f"{path}/_parts", compression="none")
-    )
-    folder = Folder(listed.sparkSession, path)
-    for part in folder.names("_parts"):
-        (file,) = folder.names(f"_parts/{part}")
-        folder.rename(f"_parts/{part}/{file}", part.removeprefix("extract_name=") + SUFFIX)
-    return folder.names()
 
 
 def verify_manifests(files: DataFrame, entries: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ extract, and ``<entity>_inc_<time of the pull>`` for an increment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +81,13 @@ def increments_of(files: DataFrame, table: Table) -> DataFrame:
     return files.where(F.col("file_name").startswith(f"{table.entity}_inc_"))
 
 
+@cache
+def _applied(function: Callable[[Column], Column], column: str) -> Column:
+    return function(F.col(column))
+
+
 def with_header(files: DataFrame) -> DataFrame:
-    return files.withColumn("header", csv_text.header_cells(F.col("file_bytes")))
+    return files.withColumn("header", _applied(csv_text.header_cells, "file_bytes"))
 
 
 def text_rows(files: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def text_rows(files: DataFrame) -> DataFrame:
 
     ``logical_rows`` is their number in the file. An empty file keeps one row, without a text.
     """
-    split = files.withColumn("_rows", csv_text.split_rows(F.col("file_bytes")))
+    split = files.withColumn("_rows", _applied(csv_text.split_rows, "file_bytes"))
     return (
         split.withColumn("logical_rows", F.size("_rows").cast("long"))
         .select("*", F.posexplode_outer("_rows").alias("row_no", "row_text"))
@@ -103,7 +110,7 @@ def with_cells(rows: DataFrame) -> DataFrame:
     They come out of a generator, because the optimizer would copy an ordinary expression into
     every filter on a cell and so split each row again and again.
     """
-    return rows.withColumn("cells", F.explode(F.array(csv_text.split_cells(F.col("row_text")))))
+    return rows.withColumn("cells", F.explode(F.array(_applied(csv_text.split_cells, "row_text"))))
 
 
 def is_data_row() -> Column:
@@ -124,21 +131,28 @@ def typed_rows(files: DataFrame, table: Table) -> DataFrame:
         places.cast("array<int>").alias("places"),
     )
     rows = with_cells(text_rows(layouts).where(is_data_row()))
+    instants, values = _typed_cells(table)
+    wrong_width = (F.size("cells") != F.col("width")).alias("wrong_width")
+    rows = rows.withColumn("instants", instants)
+    return rows.select(*values, *FILE_ORDER, "row_text", wrong_width)
+
+
+@cache
+def _typed_cells(table: Table) -> tuple[Column, list[Column]]:
+    """An array of a row's ``instants``, and the table's columns, which draw on that array.
+
+    The rule for times is a large expression, so all time columns share one copy of it.
+    """
     cells = {field: F.get("cells", F.get("places", at)) for at, field in enumerate(table.fields)}
-    # The rule for times is a large expression, so all time columns share one copy of it.
     timed = [field for field in table.fields if field.kind is Kind.TIME]
-    instants = F.transform(F.array(*(cells[field] for field in timed)), times.parse_iso_time)
 
     def value(field: Field) -> Column:
         if field in timed:
             return F.get("instants", timed.index(field))
         return csv_text.parse_cell(cells[field], field)
 
-    return (
-        rows.withColumn("instants", instants)
-        .select(*map(value, cells), *FILE_ORDER, "row_text", F.size("cells") != F.col("width"))
-        .toDF(*table.columns, *FILE_ORDER, "row_text", "wrong_width")
-    )
+    instants = F.transform(F.array(*(cells[field] for field in timed)), times.parse_iso_time)
+    return instants, [value(field).alias(field.name) for field in table.fields]
 
 
 def write_shards(
