@@ -1,5 +1,8 @@
+"""Runs the command line, for ``python -m leadlake`` and for ``spark-submit``."""
+
 import sys
 
 from leadlake.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

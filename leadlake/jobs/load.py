@@ -64,7 +64,7 @@ def load_table(
         firsts = merge.unknown_keys(stage(firsts), stored.read(), table.key)
     nulls = F.size(F.array_remove(F.array(*map(F.isnull, table.columns)), False))
     write = stored.replace if truncate else stored.append
-    written = write(firsts, null_cells=total(nulls))
+    written = write(_by_time(firsts, table), null_cells=total(nulls))
 
     loaded = written["rows"]
     if (found := stored.count()) != before + loaded:
@@ -83,6 +83,11 @@ def load_table(
     return report, merge.first_per_key(origins, table.key, FILE_ORDER)
 
 
+def _by_time(rows: DataFrame, table: Table) -> DataFrame:
+    """Sort each file by time, without a shuffle, so that "last week" reads only the end of it."""
+    return rows.sortWithinPartitions(table.time) if table.time else rows
+
+
 def load_warehouse(
     files: DataFrame,
     store: WarehouseStore,
@@ -117,7 +122,7 @@ def load_pages(pages: DataFrame, store: WarehouseStore) -> None:
         table = screened.table
         screened.set_aside(store)
         firsts = merge.first_per_key(screened.accepted, table.key, entities.ARRIVAL)
-        written = store.table(table).replace(firsts)
+        written = store.table(table).replace(_by_time(firsts, table))
         log.info("%s: %d of %d records loaded", table.name, written["rows"], screened.read)
 
     concurrently(store.spark, load, concurrently(store.spark, screen, entities.GROWING))

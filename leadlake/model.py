@@ -63,11 +63,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """One table: ``name`` in the warehouse and ``entity`` in file names. Its key comes first."""
+    """One table: ``name`` in the warehouse and ``entity`` in file names. Its key comes first.
+
+    ``time`` is the column by which its rows count as new or old.
+    """
 
     name: str
     entity: str
     fields: tuple[Field, ...]
+    time: str | None = None
 
     @property
     def key(self) -> str:
@@ -123,6 +127,7 @@ CONTACTS = Table(
         Field("date_updated_utc", Kind.TIME),
         *LINEAGE,
     ),
+    time="date_added_utc",
 )
 
 CONVERSATIONS = Table(
@@ -147,6 +152,7 @@ CONVERSATIONS = Table(
         Field("date_updated_utc", Kind.TIME),
         *LINEAGE,
     ),
+    time="last_message_date_utc",
 )
 
 MESSAGES = Table(
@@ -165,6 +171,7 @@ MESSAGES = Table(
         Field("date_added_utc", Kind.TIME),
         *LINEAGE,
     ),
+    time="date_added_utc",
 )
 
 OPPORTUNITIES = Table(
@@ -188,6 +195,7 @@ OPPORTUNITIES = Table(
         Field("date_closed_utc", Kind.TIME),
         *LINEAGE,
     ),
+    time="date_added_utc",
 )
 
 APPOINTMENTS = Table(
@@ -208,6 +216,7 @@ APPOINTMENTS = Table(
         Field("date_updated_utc", Kind.TIME),
         *LINEAGE,
     ),
+    time="start_time_utc",
 )
 
 USERS = Table(
@@ -227,6 +236,7 @@ USERS = Table(
         Field("date_added_utc", Kind.TIME),
         *LINEAGE,
     ),
+    time="date_added_utc",
 )
 
 BOARDS = Table(
@@ -240,6 +250,7 @@ BOARDS = Table(
         Field("date_updated_utc", Kind.TIME),
         *LINEAGE,
     ),
+    time="date_added_utc",
 )
 
 STAGES = Table(
@@ -273,6 +284,7 @@ CUSTOM_FIELDS = Table(
         Field("date_added_utc", Kind.TIME),
         *LINEAGE,
     ),
+    time="date_added_utc",
 )
 
 TAGS = Table(

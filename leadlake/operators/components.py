@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame) -> Staged:
     while (graph := stage(_simplified(edges))).count:
         merged = stage(_first_neighbours(graph.rows, pass_no=len(merges)))
         merges.append(merged)
-        edges = _renamed(_renamed(graph.rows, merged, "a"), merged, "b")
+        # Renaming one end can make many edges equal, so a hash keeps them apart for the next join.
+        edges = graph.rows.withColumn("edge", F.xxhash64("a", "b"))
+        edges = _renamed(_renamed(edges, merged, "a"), merged, "b")
 
     if not merges:
         return graph.select(F.col("a").alias("node"), F.col("b").alias("component"))

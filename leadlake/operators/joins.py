@@ -27,9 +27,11 @@ def join_hot_keys(
     """Join many ``rows`` to one narrow ``lookup`` row per key, without overloading any task.
 
     A staged lookup that is known to be small is broadcast. Otherwise each key is cut into as many
-    slices as its row count calls for, by a hash of ``spread_by``, and its lookup row is repeated
-    once per slice. The list of such keys is broadcast, so it holds only the most crowded ones.
-    Keys that are not on it join as usual: it decides how the work is shared, never the result.
+    slices as its row count calls for, and its lookup row is repeated once per slice. Rows go to
+    slices by a hash of ``spread_by``, which must therefore tell the rows of one key apart.
+
+    The list of such keys is broadcast, so it holds only the most crowded ones. Keys that are not
+    on it join as usual: it decides how the work is shared, never the result.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
     nothing after it needs the join's partitioning. This works in any position in a plan.

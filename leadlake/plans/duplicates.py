@@ -42,11 +42,11 @@ def _node_labels(handles: DataFrame) -> DataFrame:
     Each email is first merged into the smallest phone that it occurs with. Only emails with
     several phones then leave an edge, so the search for components sees just a sliver of the data.
     """
-    links = handles.select("email", "phone").dropna()
+    links = handles.dropna()
     anchor, bridges = F.min("phone"), F.min("phone") != F.max("phone")
     anchors = links.groupBy("email").agg(anchor.alias("node"), bridges.alias("bridges"))
     anchors = stage(anchors).rows
-    edges = join_hot_keys(links, stage(anchors.where("bridges")), "email", ["phone"])
+    edges = join_hot_keys(links, stage(anchors.where("bridges")), "email", ["contact_id"])
     phones = connected_components(edges.select("phone", "node").toDF("a", "b"))
     emails = join_hot_keys(anchors, phones, "node", ["email"], "left")
     return phones.rows.union(emails.select("email", F.coalesce("component", "node")))

@@ -13,16 +13,15 @@ from leadlake.params import clamp, one_of
 from leadlake.plans import facts
 from leadlake.warehouse import Warehouse
 
-# The tables that can be searched, each with the time that makes a row new.
 SEARCHABLE = {
-    "contacts": (model.CONTACTS, "date_added_utc"),
-    "conversations": (model.CONVERSATIONS, "last_message_date_utc"),
-    "messages": (model.MESSAGES, "date_added_utc"),
-    "opportunities": (model.OPPORTUNITIES, "date_added_utc"),
-    "appointments": (model.APPOINTMENTS, "start_time_utc"),
-    "users": (model.USERS, "date_added_utc"),
-    "boards": (model.BOARDS, "date_added_utc"),
-    "custom_fields": (model.CUSTOM_FIELDS, "date_added_utc"),
+    "contacts": model.CONTACTS,
+    "conversations": model.CONVERSATIONS,
+    "messages": model.MESSAGES,
+    "opportunities": model.OPPORTUNITIES,
+    "appointments": model.APPOINTMENTS,
+    "users": model.USERS,
+    "boards": model.BOARDS,
+    "custom_fields": model.CUSTOM_FIELDS,
 }
 MOST_ROWS = 200
 
@@ -33,11 +32,11 @@ def search(warehouse: Warehouse, table: str, limit: int = 10, **filters: Wanted)
     Any text column can be filtered, by one value or several, as in
     ``search(warehouse, "messages", conversation_id="c1", message_type=["TYPE_SMS", "TYPE_CALL"])``.
     """
-    searched, time = SEARCHABLE[one_of(table, SEARCHABLE, "table")]
+    searched = SEARCHABLE[one_of(table, SEARCHABLE, "table")]
     for column in filters:
         one_of(column, [field.name for field in searched.fields if field.is_text], "a filter")
     found = matching(warehouse.rows(searched), **filters)
-    return top_k(found, [F.desc(time), searched.key], clamp(limit, MOST_ROWS), "row_no")
+    return top_k(found, [F.desc(searched.time), searched.key], clamp(limit, MOST_ROWS), "row_no")
 
 
 def search_opportunities(warehouse: Warehouse, limit: int = 10, **filters: Wanted) -> DataFrame:

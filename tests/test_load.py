@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from leadlake import WarehouseStore, model
@@ -75,6 +77,16 @@ def test_only_truncate_replaces_stored_rows(spark, store):
     assert stored_boards(store) == [("A", "new"), ("a", "new")]
 
 
+def test_loaded_files_are_sorted_by_time_and_have_statistics_on_it(spark, store):
+    rows = [{"date_added_utc": at(f"2024-01-{day:02d}")} for day in (9, 2, 30, 17, 5)]
+    files = files_of(spark, shard("Contacts_part_1.csv", csv_of(model.CONTACTS, *rows)))
+    load.load_table(files, model.CONTACTS, store)
+    (written,) = map(pq.ParquetFile, Path(store.path).rglob("part-*.parquet"))
+    assert [time.day for time in written.read()["date_added_utc"].to_pylist()] == [2, 5, 9, 17, 30]
+    column = written.metadata.row_group(0).column(model.CONTACTS.columns.index("date_added_utc"))
+    assert column.statistics.max == at("2024-01-30")
+
+
 def test_a_stopped_upsert_changes_nothing_and_a_repeated_one_nothing_more(spark, store):
     fill_store(store, boards=[board("a", "old"), board("b", "old")])
     name = "Pipelines_inc_20240131T090000Z"
