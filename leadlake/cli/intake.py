@@ -221,6 +221,7 @@ def build_tags(spark: SparkSession, args: Namespace) -> None:
     option("job", "what to keep current", choices=_STREAMS),
     option("--source", "the Parquet folder where pages, shards or messages land", required=True),
     WAREHOUSE,
+    switch("--json-files", "pages: the source is a folder of JSON files instead"),
     option("--entity", "upserts: the table", choices=list(model.ENTITIES), default="Opportunities"),
     option("--every", "keep running at this interval, such as '5 minutes'"),
     option("--files-per-batch", "most landed files in one batch", type=int),
@@ -230,7 +231,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     store, folder = store_of(spark, args), f"{args.warehouse}/streams/{args.job}"
     source = (spark, args.source, args.files_per_batch)
     if args.job == "pages":
-        await_all(*ingest.ingest_pages(pages.stream_pages(*source), folder, every=args.every))
+        landed = (pages.stream_page_files if args.json_files else pages.stream_pages)(*source)
+        await_all(*ingest.ingest_pages(landed, folder, every=args.every))
     elif args.job == "upserts":
         upserts = IncrementUpserts(store, model.ENTITIES[args.entity])
         await_all(upserts.start(shards.stream_shard_table(*source), args.every))

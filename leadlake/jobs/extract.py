@@ -166,9 +166,10 @@ def resolve_referenced_users(
     )
     users = last_per_key(entities.USERS.records(pages), "user_id", ARRIVAL)
     matched = referred_to.join(users, "user_id", "left").withColumn("found", F.isnotnull("page_id"))
-    staged = stage(matched, missing=F.count_if(~F.col("found")))
+    staged = stage(matched)
     resolved = staged.rows
-    if missing := staged.measures["missing"]:
+    (missing,) = staged.measure(F.count_if(~F.col("found")))
+    if missing:
         examples = resolved.where(~F.col("found")).orderBy("user_id").take(IDS_TO_LOG)
         log.warning("%d owners not found, such as %s", missing, [row.user_id for row in examples])
         if missing == staged.count:

@@ -62,11 +62,10 @@ def load_table(
     before = 0 if truncate else stored.count()
     if before:
         firsts = merge.unknown_keys(stage(firsts), stored.read(), table.key)
-    nulls = F.size(F.array_remove(F.array(*map(F.isnull, table.columns)), False))
+    # Counting needs only the keys. It is done apart from the write, so that it can check it.
+    loaded = firsts.count()
     write = stored.replace if truncate else stored.append
-    written = write(_by_time(firsts, table), null_cells=total(nulls))
-
-    loaded = written["rows"]
+    filled_cells = sum(write(_by_time(firsts, table)).measure(*map(F.count, table.columns)))
     if (found := stored.count()) != before + loaded:
         raise JobError(f"{table.name} holds {found} rows, not the {before + loaded} expected")
     report = LoadReport(
@@ -76,7 +75,7 @@ def load_table(
         rejected=screened.rejected,
         duplicates=screened.read - screened.rejected - loaded,
         loaded=loaded,
-        null_cells=written["null_cells"],
+        null_cells=loaded * len(table.fields) - filled_cells,
     )
     log.info("%s", report)
     origins = screened.accepted.select(table.key, *FILE_ORDER)
@@ -123,7 +122,7 @@ def load_pages(pages: DataFrame, store: WarehouseStore) -> None:
         screened.set_aside(store)
         firsts = merge.first_per_key(screened.accepted, table.key, entities.ARRIVAL)
         written = store.table(table).replace(_by_time(firsts, table))
-        log.info("%s: %d of %d records loaded", table.name, written["rows"], screened.read)
+        log.info("%s: %d of %d records loaded", table.name, written.count, screened.read)
 
     concurrently(store.spark, load, concurrently(store.spark, screen, entities.GROWING))
 
@@ -172,13 +171,13 @@ def append_new_keys(stored: StoredTable, rows: DataFrame, key: str, order: Seque
 
     Stored rows are never rewritten, so the cost of writing follows the new rows alone.
     """
-    firsts = stage(merge.first_per_key(rows, key, order, "_copies"), offered=total("_copies"))
+    firsts = stage(merge.first_per_key(rows, key, order, "_copies"))
+    (offered,) = firsts.measure(total("_copies"))
     unknown = merge.unknown_keys(firsts, stored.read(missing_ok=True), key)
-    added = stage(unknown.select(*rows.columns))
-    stored.append(added.rows)
-    skipped = firsts.measures["offered"] - added.count
-    log.info("%s: %d rows inserted, %d duplicates skipped", stored.path, added.count, skipped)
-    return added
+    added = stage(unknown.select(*rows.columns)).rows
+    count = stored.append(added).count
+    log.info("%s: %d rows inserted, %d duplicates skipped", stored.path, count, offered - count)
+    return Staged(added, count)
 
 
 def append_new_messages(feed: DataFrame, store: WarehouseStore) -> DataFrame:

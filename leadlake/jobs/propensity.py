@@ -51,9 +51,9 @@ class ReplyModel:
         """Learn from each contact's ``tag_list``, ``lead_source`` and whether it ``engaged``."""
         spark = contacts.sparkSession
         labelled = contacts.select(_features(), F.col("engaged").cast("double").alias("label"))
-        staged = stage(labelled, replied=F.count_if(F.col("label") == 1))
-        examples, replied = staged.rows, staged.measures["replied"]
-        silent = staged.count - replied
+        staged = stage(labelled)
+        (replied,) = staged.measure(F.count_if(F.col("label") == 1))
+        examples, silent = staged.rows, staged.count - replied
         if not (replied and silent):
             # With only one outcome there is nothing to tell apart but the smoothed odds.
             odds = (replied + 1) / (silent + 1)

@@ -142,7 +142,7 @@ def _deliver(
         began = time.perf_counter()
         rows = reports[name](warehouse)
         written = StoredTable(warehouse.spark, f"{folder}/{name}", rows.schema).replace(rows)
-        delivery = Delivery(written["rows"], time.perf_counter() - began)
+        delivery = Delivery(written.count, time.perf_counter() - began)
         log.info("%s: %d rows in %.1f s", name, delivery.rows, delivery.seconds)
         return delivery
 

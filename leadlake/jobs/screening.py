@@ -34,7 +34,7 @@ class Screened:
         if self.rejected:
             kept = store.rejected(self.table)
             details = self.rows.select("rejection.*").where(F.isnotnull("reason"))
-            rejected = Staged(details, self.rejected, {})
+            rejected = Staged(details, self.rejected)
             kept.append(unknown_keys(rejected, kept.read(missing_ok=True), "origin", "row_no"))
 
 
@@ -43,8 +43,9 @@ def screen_shards(files: DataFrame, table: Table) -> Screened:
     reason = F.when(F.col("wrong_width"), "wrong number of fields").otherwise(_lacking(table))
     rejection = _rejection(reason, F.col("file_name"), F.col("row_no"), F.col("row_text"))
     rows = shards.typed_rows(files, table).select(*table.columns, *shards.FILE_ORDER, rejection)
-    staged = stage(rows, rejected=F.count("rejection"))
-    return Screened(table, staged.rows, staged.count, staged.measures["rejected"])
+    staged = stage(rows)
+    (rejected,) = staged.measure(F.count("rejection.reason"))
+    return Screened(table, staged.rows, staged.count, rejected)
 
 
 def screen_records(records: DataFrame, table: Table) -> Screened:
@@ -59,10 +60,11 @@ def screen_records(records: DataFrame, table: Table) -> Screened:
         _rejection(_lacking(table), origin, F.col("record_no"), content),
         audit.row_issue_count(table).alias("issues"),
     )
-    staged = stage(rows, rejected=F.count("rejection"), issues=F.sum("issues"))
-    if issues := staged.measures["issues"]:
+    staged = stage(rows)
+    rejected, issues = staged.measure(F.count("rejection.reason"), F.sum("issues"))
+    if issues:
         raise AuditError(f"the audit failed for cleaned {table.entity} ({issues} issues)")
-    return Screened(table, staged.rows.drop("issues"), staged.count, staged.measures["rejected"])
+    return Screened(table, staged.rows.drop("issues"), staged.count, rejected)
 
 
 def _lacking(table: Table) -> Column:

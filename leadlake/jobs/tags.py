@@ -20,7 +20,7 @@ def build_contact_tags(store: WarehouseStore) -> DataFrame:
     """Replace the bridge table of contacts and their tags, and return it."""
     bridge = store.table(model.CONTACT_TAGS)
     written = bridge.replace(views.contact_tags(store.snapshot()))
-    log.info("%s: %d rows", model.CONTACT_TAGS.name, written["rows"])
+    log.info("%s: %d rows", model.CONTACT_TAGS.name, written.count)
     return bridge.read()
 
 

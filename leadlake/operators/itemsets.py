@@ -56,8 +56,9 @@ def frequent_sets(baskets: DataFrame, min_share: float, measures: Sequence[str]
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must be above 0 and at most 1; got {min_share}")
-    staged = stage(baskets, filled=F.count_if(F.array_size("items") > 0))
-    baskets, filled = staged.rows, staged.measures["filled"]
+    staged = stage(baskets)
+    baskets = staged.rows
+    (filled,) = staged.measure(F.count_if(F.array_size("items") > 0))
     is_frequent = F.col("baskets") >= math.ceil(Fraction(str(min_share)) * filled)
     sums = [F.sum(name).alias(name) for name in ("baskets", *measures)]
 

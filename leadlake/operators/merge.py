@@ -51,7 +51,8 @@ def known_keys(batch: Staged, stored: DataFrame, *keys: str) -> DataFrame:
 
 def unknown_keys(batch: Staged, stored: DataFrame, *keys: str) -> DataFrame:
     """The rows of ``batch`` whose key is not in ``stored``."""
-    return batch.rows.join(known_keys(batch, stored, *keys), list(keys), "left_anti")
+    known = known_keys(batch, stored, *keys) if batch.is_small else stored.select(*keys)
+    return batch.rows.join(known, list(keys), "left_anti")
 
 
 def upsert(stored: DataFrame, batch: Staged, key: str) -> DataFrame:

@@ -9,12 +9,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from dataclasses import dataclass
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,13 +86,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@dataclass(frozen=True)
 class Staged:
-    """Rows that lie in shared scratch space, with their number and any other measures taken."""
+    """Rows that have been written as Parquet, so that reading or counting them again is cheap.
 
-    rows: DataFrame
-    count: int
-    measures: Mapping[str, Any]
+    They are measured from the files rather than observed during the write. An observation comes
+    back over Spark's event queue, and never arrives if a busy cluster has made that overflow.
+    """
+
+    def __init__(self, rows: DataFrame, count: int | None = None):
+        self.rows = rows
+        self._count = count
+
+    @property
+    def count(self) -> int:
+        if self._count is None:
+            self._count = self.rows.count()
+        return self._count
+
+    def measure(self, *aggregates: Column) -> list[Any]:
+        """The values of ``aggregates``. The rows are counted in the same pass."""
+        self._count, *values = self.rows.agg(F.count("*"), *aggregates).first()
+        return values
 
     @property
     def is_small(self) -> bool:
@@ -106,11 +119,11 @@ class Staged:
         return F.broadcast(rows) if self.is_small else rows
 
     def select(self, *columns: Column | str) -> Staged:
-        return Staged(self.rows.select(*columns), self.count, self.measures)
+        return Staged(self.rows.select(*columns), self.count)
 
 
-def stage(rows: DataFrame, **measures: Column) -> Staged:
-    """Write ``rows`` to shared scratch space, counting them and taking ``measures`` on the way.
+def stage(rows: DataFrame) -> Staged:
+    """Compute ``rows`` once, into shared scratch space.
 
     Readers of the copy get column pruning and pushed filters, and the planner learns its true
     size, which it needs in order to choose between a broadcast and a shuffle.
@@ -118,8 +131,7 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     spark = rows.sparkSession
     enclosing = _stage_folder.get()
     path = f"{enclosing}/{uuid.uuid4().hex}" if enclosing else scratch_folder(spark, "stage")
-    measured = write_parquet(rows, path, **measures)
-    return Staged(spark.read.schema(rows.schema).parquet(path), measured["rows"], measured)
+    return write_parquet(rows, path)
 
 
 @contextmanager
@@ -137,12 +149,10 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             _stage_folder.reset(token)
 
 
-def write_parquet(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
-    """Write to a new folder. Returns the number of ``rows`` and the aggregates ``measures``."""
-    observation = Observation()
-    named = [F.count("*").alias("rows"), *(value.alias(name) for name, value in measures.items())]
-    rows.observe(observation, *named).write.parquet(path)
-    return observation.get
+def write_parquet(rows: DataFrame, path: str) -> Staged:
+    """Write ``rows`` to a new folder, and return them as they lie there."""
+    rows.write.parquet(path)
+    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def local_rows(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from leadlake.sources.files import Folder
@@ -33,10 +34,7 @@ def stream_landed(
 ) -> DataFrame:
     """As :func:`read_landed`, but as a stream of the files, oldest first."""
     landed_so_far = spark.read.schema(schema).parquet(path)
-    # By default Spark ignores a file that lands with a time a week behind the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(schema)
     if Folder(spark, path).is_file():
         # A stream's path must be a folder or a glob, so one file is named as a glob.
         parent, slash, name = path.rpartition("/")
@@ -44,6 +42,12 @@ def stream_landed(
     return _spread(reader.parquet(path), landed_so_far, spread_by)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file; Spark's default skips those a week behind the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _spread(rows: DataFrame, scan: DataFrame, key: str | None) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if key and scan.rdd.getNumPartitions() < ENOUGH_SPLITS_PER_CORE * cores:

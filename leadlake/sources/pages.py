@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadlake.errors import JobError
 from leadlake.functions import json_values, text, times
 from leadlake.functions.binding import let
-from leadlake.sources.landed import read_landed, stream_landed
+from leadlake.sources.landed import file_stream, read_landed, stream_landed
 
 PAGE_SCHEMA = (
     "page_id bigint, entity string, extracted_at_utc timestamp, location_id string, "
@@ -24,6 +24,7 @@ PAGE_SCHEMA = (
 # More than ten years of hourly pulls. A job refuses more rather than plan for each.
 MOST_PULLS = 100_000
 
+_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -43,8 +44,18 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The file's name is its ``page_id``. Only message pages have a conversation and a contact.
     """
-    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
-    files = reader.text(folder, wholetext=True)
+    return _pages_from_files(spark.read.options(**_JSON_FILES).text(folder, wholetext=True))
+
+
+def stream_page_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """As :func:`read_page_files`, but as a stream. Each file must appear whole, as by a rename."""
+    reader = file_stream(spark, files_per_batch).options(**_JSON_FILES)
+    return _pages_from_files(reader.text(folder, wholetext=True))
+
+
+def _pages_from_files(files: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
 
     def part(name: str) -> Column:

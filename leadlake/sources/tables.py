@@ -20,10 +20,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadlake.session import local_rows, write_parquet
+from leadlake.session import Staged, local_rows, write_parquet
 from leadlake.sources.files import Folder
 
 
@@ -123,30 +123,27 @@ class StoredTable(VersionedFolder):
     def read_batches(self, batches: Sequence[str]) -> DataFrame:
         return self._scan(self.paths(batches))
 
-    def replace(
-        self, rows: DataFrame, notes: dict[str, Any] | None = None, **measures: Column
-    ) -> dict[str, Any]:
-        """Make ``rows`` the whole table. Returns their number, as ``rows``, and ``measures``."""
+    def replace(self, rows: DataFrame, notes: dict[str, Any] | None = None) -> Staged:
+        """Make ``rows`` the whole table, and return them as written."""
         version, batch = self.current(), self.new_batch()
-        measured = self._write(rows, batch, measures)
+        written = self._write(rows, batch)
         self.publish(version, [batch], notes or {})
-        return measured
+        return written
 
-    def append(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
-        """Add ``rows`` to the table. Returns their number, as ``rows``, and ``measures``."""
+    def append(self, rows: DataFrame) -> Staged:
+        """Add ``rows`` to the table, and return them as written."""
         version, batch = self.current(), self.new_batch()
-        measured = self._write(rows, batch, measures)
-        if measured["rows"]:
+        written = self._write(rows, batch)
+        if written.count:
             self.publish(version, [*version.batches, batch], version.notes)
         else:
             self.create()
-        return measured
+        return written
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return local_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, batch: str, measures: dict[str, Column]) -> dict[str, Any]:
-        declared = rows.select(*self.schema.names)
-        return write_parquet(declared, f"{self.path}/{batch}", **measures)
+    def _write(self, rows: DataFrame, batch: str) -> Staged:
+        return write_parquet(rows.select(*self.schema.names), f"{self.path}/{batch}")

@@ -51,10 +51,10 @@ class IncrementUpserts:
 
     def apply(self, files: DataFrame) -> None:
         """Audit and merge one batch, which may hold any number of increments."""
-        gate = audit.gate(audit.file_findings(files))
-        verdicts = stage(gate, failed=F.count_if(~F.col("passed")))
+        verdicts = stage(audit.gate(audit.file_findings(files)))
         self._record(verdicts.rows)
-        if failed := verdicts.measures["failed"]:
+        (failed,) = verdicts.measure(F.count_if(~F.col("passed")))
+        if failed:
             log.warning("%d increments failed the audit: see %s", failed, self.verdicts.path)
 
         named = files.select("*", shards.extract_name())

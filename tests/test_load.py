@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadlake import WarehouseStore, model
-from leadlake.errors import AuditError, StepError
+from leadlake.errors import AuditError, JobError, StepError
 from leadlake.jobs import health, load, refresh, screening
 from leadlake.sources.exports import ExportFolder
 from leadlake.sources.feed import FEED_SCHEMA
@@ -77,6 +77,13 @@ def test_only_truncate_replaces_stored_rows(spark, store):
     assert stored_boards(store) == [("A", "new"), ("a", "new")]
 
 
+def test_a_load_notices_rows_that_did_not_reach_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr(load, "_by_time", lambda rows, _: rows.limit(1))
+    files = files_of(spark, shard("Pipelines_part_1.csv", csv_of(model.BOARDS, {}, {})))
+    with pytest.raises(JobError, match="holds 1 rows, not the 2 expected"):
+        load.load_table(files, model.BOARDS, store)
+
+
 def test_loaded_files_are_sorted_by_time_and_have_statistics_on_it(spark, store):
     rows = [{"date_added_utc": at(f"2024-01-{day:02d}")} for day in (9, 2, 30, 17, 5)]
     files = files_of(spark, shard("Contacts_part_1.csv", csv_of(model.CONTACTS, *rows)))
@@ -226,7 +233,7 @@ def test_the_health_check_tries_everything_and_names_all_failures(store):
     for table in model.CORE_TABLES:
         if table is not model.APPOINTMENTS:
             store.table(table).create()
-    with pytest.raises(Exception, match="do not answer") as failure:
+    with pytest.raises(JobError, match="do not answer") as failure:
         health.warehouse_health(store.snapshot())
     assert str(failure.value).split(": ")[1].split(", ") == [
         "crm_appointments",

@@ -72,6 +72,17 @@ def test_ingest_carries_on_with_new_pages_only(spark, tmp_path):
     assert stored == [[("c1",), ("c2",)], [("c1",), ("c2",)], [("c1",), ("c2",), ("c3",)]]
 
 
+def test_json_files_can_be_ingested_as_they_land(spark, tmp_path):
+    pull = tmp_path / "landing/entity=contacts/pull=20240201T060000Z/location=L"
+    pull.mkdir(parents=True)
+    for number in (1, 2):
+        (pull / f"{number}.json").write_text(f'{{"contacts": [\n{{"id": "c{number}"}}]}}')
+        stream = pages.stream_page_files(spark, str(tmp_path / "landing"))
+        await_all(*ingest.ingest_pages(stream, str(tmp_path / "tables"), [entities.CONTACTS]))
+    stored = ingest.read_ingested(spark, str(tmp_path / "tables"), entities.CONTACTS)
+    assert tuples(stored, "page_id", "contact_id") == [(1, "c1"), (2, "c2")]
+
+
 def test_upserts_one_increment_at_a_time_with_a_stop(spark, snapshot, seeded, tmp_path):
     files = read_rows(snapshot / "csv_shards.parquet")
     names = sorted(
