@@ -1,13 +1,27 @@
-"""Stored reports, the message backfill and the reply model."""
+"""Stored reports and findings, the message backfill and the reply model."""
 
 from __future__ import annotations
 
 import pytest
 
-from leadlake import model
-from leadlake.jobs import export, reporting
+from leadlake import Warehouse, model
+from leadlake.jobs import export, quality, reporting
 from leadlake.jobs.propensity import ReplyModel
-from tests.support import ago, fill_store, frame, table_frame, tuples, warehouse_of
+from leadlake.queries import plain_sql
+from leadlake.queries.snapshot import Snapshot
+from tests.brute_force import Expected
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    fill_store,
+    frame,
+    rows_of,
+    run_sql,
+    table_frame,
+    tuples,
+    warehouse_of,
+)
 
 
 def test_one_standing_report_can_be_run_by_number_and_a_rerun_replaces_it(spark, tmp_path):
@@ -22,6 +36,27 @@ def test_one_standing_report_can_be_run_by_number_and_a_rerun_replaces_it(spark,
         reporting.executive_report_run(state, str(tmp_path), [], only=21)
 
 
+def test_stored_dashboard_datasets_hold_their_reports_whole(spark, data_root, tmp_path):
+    folder = data_root / "sf0.001"
+    stored = reporting.dashboard_refresh(Warehouse.open(spark, str(folder), NOW), str(tmp_path))
+    for (name,) in set(tuples(stored, "dataset")):
+        rows = rows_of(reporting.read_report(spark, str(tmp_path), name))
+        assert_same_rows(rows, run_sql(folder, plain_sql(name)))
+
+
+def test_an_audit_stores_all_four_kinds_of_findings(spark, data_root, tmp_path):
+    folder = data_root / "sf0.01"
+    quality.audit_files(Snapshot(spark, str(folder)).shards(), str(tmp_path))
+    expected = Expected(folder)
+    for kind, findings in {
+        "bytes": expected.audit_file_bytes(),
+        "rows": expected.audit_shard_rows(),
+        "fields": expected.audit_shard_fields(),
+        "long_cells": expected.audit_long_fields(),
+    }.items():
+        assert_same_rows(rows_of(reporting.read_report(spark, str(tmp_path), kind)), list(findings))
+
+
 def test_a_snapshot_does_not_see_later_loads(spark, store):
     fill_store(store, contacts=[{}])
     state = store.snapshot()
