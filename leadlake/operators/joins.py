@@ -23,6 +23,7 @@ def join_hot_keys(
     key: str,
     spread_by: Sequence[str],
     how: str = "inner",
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to one narrow ``lookup`` row per key, without overloading any task.
 
@@ -31,7 +32,8 @@ def join_hot_keys(
     slices by a hash of ``spread_by``, which must therefore tell the rows of one key apart.
 
     The list of such keys is broadcast, so it holds only the most crowded ones. Keys that are not
-    on it join as usual: it decides how the work is shared, never the result.
+    on it join as usual: it decides how the work is shared, never the result. ``strategy`` is a hint
+    for the sliced join, such as ``shuffle_hash``.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
     nothing after it needs the join's partitioning. This works in any position in a plan.
@@ -58,6 +60,8 @@ def join_hot_keys(
 
     spread = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
     repeated = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if strategy:
+        repeated = repeated.hint(strategy)
     return spread.join(repeated, [key, "_slice"], how).drop("_slice")
 
 
