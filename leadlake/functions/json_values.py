@@ -29,7 +29,7 @@ _TEXT_MARK = "\N{OGHAM SPACE MARK}"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _LOOKS_TYPED = rf"[\[{{]|(?:true|false|{_NUMBER})\z"
-_LOOSE_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
+_LOOSE_NUMERAL = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?0*\d{1,3}))?\z"
 _STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 
 # A closing quote is followed only by punctuation, so in these patterns this is an opening one.
@@ -142,8 +142,12 @@ def _leaves(array: Column) -> Column:
         slots = let(filled, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(F.lit([""])))
         return F.when(is_array(value), slots).otherwise(F.array(value))
 
-    # Each step opens one level, and there cannot be more levels than opening brackets.
-    steps = F.regexp_extract_all(array, F.lit(r"\["), 0)
+    def deepest_from(deepest_later: Column, bracket: Column) -> Column:
+        return F.greatest(deepest_later + F.when(bracket == "[", 1).otherwise(-1), F.lit(0))
+
+    # Each step opens one level and passes over all items, so there is just one step per level.
+    brackets = F.regexp_extract_all(F.regexp_replace(array, _STRING, ""), F.lit(r"[\[\]]"), 0)
+    steps = F.array_repeat(F.lit(0), F.aggregate(F.reverse(brackets), F.lit(0), deepest_from))
     start = F.array(array).cast("array<string>")
     return F.aggregate(steps, start, lambda values, _: F.flatten(F.transform(values, opened)))
 
@@ -169,8 +173,18 @@ def number(value: Column) -> Column:
 
 
 def whole_number(value: Column) -> Column:
-    """As :func:`number`, truncated toward zero."""
-    return number(value).try_cast("long")
+    """As :func:`number`, truncated toward zero. Digits are cut as text, as a cast would round."""
+
+    def truncated(numeral: Column) -> Column:
+        sign, whole, fraction, exponent = (
+            F.regexp_extract(numeral, _LOOSE_NUMERAL, group) for group in (1, 2, 3, 4)
+        )
+        n_digits = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+        digits = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), n_digits, "0"))
+        is_plain = numeral.rlike(r"\A-?\d++\z")
+        return F.when(is_plain, numeral).when(numeral.rlike(_LOOSE_NUMERAL), digits)
+
+    return F.coalesce(_bit(value), let(_trimmed(value), truncated)).try_cast("long")
 
 
 def instant(value: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import time
 import unicodedata
 from datetime import date
 from decimal import Decimal
@@ -42,7 +43,12 @@ EXAMPLES = {
         "[]": None,
     },
     Kind.ID: {
-        '"Ab-1_x"': "Ab-1_x", r'" a\"b 1"': "ab1", '"\xe97"': "\xe97", '"?!"': None, "7": "7"
+        '"Ab-1_x"': "Ab-1_x",
+        r'" a\"b 1"': "ab1",
+        '"\xe97"': "\xe97",
+        '"?!"': None,
+        "7": "7",
+        '"\N{HANGUL CHOSEONG KIYEOK} \N{HANGUL JUNGSEONG A}"': "\N{HANGUL SYLLABLE GA}",
     },
     Kind.EMAIL: {
         '" Pat@Example.TEST "': "pat@example.test",
@@ -59,6 +65,12 @@ EXAMPLES = {
     Kind.INTEGER: {
         '"-3.9"': -3,
         '" 2e0 "': 2,
+        '"2e0000"': 2,
+        '"0.9999999999999999999"': 0,
+        '"-19.99999999999999999999e-1"': -1,
+        '"+.25E3"': 250,
+        '"5e-3"': 0,
+        '"."': None,
         "true": 1,
         '"true"': None,
         '"1d"': None,
@@ -129,6 +141,18 @@ def test_very_long_text_is_cleaned_whole(spark):
     assert cleaned == [(0, body.replace("  ", " ").strip()), (1, "ok " * 200_000 + ".")]
 
 
+def test_brackets_in_many_items_do_not_slow_flattening_down(spark):
+    def seconds(item) -> float:
+        landed = pages_of(spark, page(1, "contacts", [{"tags": [item] * 12_000}]))
+        began = time.perf_counter()
+        flat = entities.clean_fields(landed, entities.CONTACTS, {Field("tags"): "tags"})
+        assert tuples(flat, "tags") == [("|".join([brute_force.as_text(item)] * 12_000),)]
+        return time.perf_counter() - began
+
+    plain = seconds("list a")
+    assert max(seconds("list [a]"), seconds(["list a"])) < 3 * plain + 5
+
+
 def test_column_functions_work_on_plain_text(spark):
     rows = frame(spark, "raw string", [{"raw": " A  b\n@C? "}])
     raw = F.col("raw")
