@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import crm
-from leadlake.operators.joins import union_all
+from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.ranking import top_k
 from leadlake.params import as_utc
 from leadlake.plans import facts
@@ -25,11 +25,8 @@ log = logging.getLogger(__name__)
 
 WEIGHT_SCHEMA = "feature string, weight double"
 
-# The model has a weight for at most this many of the commonest features, so it stays small.
-MOST_FEATURES = 50_000
-
-# How strongly weights are pulled toward 0, counted in contacts; it matters only for rare tags.
-PRIOR_STRENGTH = 4.0
+# Each feature is credited with this many average contacts, so that a rare one says little.
+PRIOR_STRENGTH = 20.0
 
 _BASELINE, _TAG, _SOURCE = "baseline", "tag:", "source:"
 
@@ -42,7 +39,11 @@ def _features() -> Column:
 
 @dataclass(frozen=True)
 class ReplyModel:
-    """A logistic regression, kept as a table of weights that analysts can read and query."""
+    """A table with a weight for every tag and source, however many, that analysts can query.
+
+    A weight says how far the feature's contacts are from the average log-odds of a reply. Tags
+    overlap, so the plain sum would overstate the case; a logistic regression on it finds the scale.
+    """
 
     weights: DataFrame
 
@@ -50,29 +51,36 @@ class ReplyModel:
     def fit(contacts: DataFrame) -> ReplyModel:
         """Learn from each contact's ``tag_list``, ``lead_source`` and whether it ``engaged``."""
         spark = contacts.sparkSession
-        labelled = contacts.select(_features(), F.col("engaged").cast("double").alias("label"))
-        staged = stage(labelled)
-        (replied,) = staged.measure(F.count_if(F.col("label") == 1))
-        examples, silent = staged.rows, staged.count - replied
-        if not (replied and silent):
-            # With only one outcome there is nothing to tell apart but the smoothed odds.
-            odds = (replied + 1) / (silent + 1)
-            return ReplyModel(local_rows(spark, [(_BASELINE, math.log(odds))], WEIGHT_SCHEMA))
-
-        uses = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
-        commonest = uses.orderBy(F.desc("count"), "feature").take(MOST_FEATURES)
-        vocabulary = [row.feature for row in commonest]
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
-        fitted = LogisticRegression(
-            featuresCol="vector",
-            regParam=PRIOR_STRENGTH / (replied + silent),
-            standardization=False,
-            maxIter=50,
-            tol=1e-4,
-        ).fit(vectors.transform(examples))
-        weights = zip(vocabulary, fitted.coefficients.toArray().tolist(), strict=True)
-        rows = [(_BASELINE, fitted.intercept), *weights]
-        return ReplyModel(local_rows(spark, rows, WEIGHT_SCHEMA))
+        label = F.col("engaged").cast("double").alias("label")
+        number = F.monotonically_increasing_id().alias("example")
+        examples = stage(contacts.select(number, _features(), label))
+        (n_replied,) = examples.measure(F.count_if(F.col("label") == 1))
+        base_rate = (n_replied + 1) / (examples.count + 2)
+        base_log_odds = math.log(base_rate / (1 - base_rate))
+        if n_replied in (0, examples.count):
+            # With only one outcome there is nothing to tell apart.
+            return ReplyModel(local_rows(spark, [(_BASELINE, base_log_odds)], WEIGHT_SCHEMA))
+
+        def evidence(replied: Column, uses: Column) -> Column:
+            rate = (replied + PRIOR_STRENGTH * base_rate) / (uses + PRIOR_STRENGTH)
+            return F.log(rate / (1 - rate)) - base_log_odds
+
+        uses = examples.rows.select("example", "label", F.explode("features").alias("feature"))
+        tallies = stage(
+            uses.groupBy("feature").agg(F.sum("label").alias("replied"), F.count("*").alias("uses"))
+        ).rows
+        # Each contact is judged by the others alone, as a new lead will be.
+        of_others = evidence(F.col("replied") - F.col("label"), F.col("uses") - 1)
+        sums = stage(
+            join_hot_keys(uses, tallies, "feature", ["example"])
+            .groupBy("example", "label")
+            .agg(F.sum(of_others).alias("evidence"))
+        ).rows
+        regression = LogisticRegression(regParam=1 / examples.count, standardization=False)
+        curve = regression.fit(sums.withColumn("features", array_to_vector(F.array("evidence"))))
+        weight = float(curve.coefficients[0]) * evidence(F.col("replied"), F.col("uses"))
+        baseline = local_rows(spark, [(_BASELINE, curve.intercept)], WEIGHT_SCHEMA)
+        return ReplyModel(tallies.select("feature", weight.alias("weight")).unionByName(baseline))
 
     def save(self, path: str) -> None:
         StoredTable(self.weights.sparkSession, path, WEIGHT_SCHEMA).replace(self.weights)
@@ -86,15 +94,15 @@ class ReplyModel:
 
         Tags and sources that the model has not seen weigh nothing.
         """
-        features = F.explode(F.array_append(_features(), _BASELINE)).alias("feature")
-        weights = F.broadcast(self.weights.limit(MOST_FEATURES + 1))
-        # Decimals add up the same in any order, so equal contacts get exactly equal scores.
-        log_odds = F.sum(F.col("weight").cast("decimal(18,12)")).cast("double")
+        uses = contacts.select("contact_id", *kept, F.explode(_features()).alias("feature"))
+        baseline = self.weights.where(F.col("feature") == _BASELINE).agg(F.sum("weight")).scalar()
+        log_odds = baseline + F.zeroifnull("evidence")
         return (
-            contacts.select("contact_id", *kept, features)
-            .join(weights, "feature")
+            join_hot_keys(uses, self.weights, "feature", ["contact_id"], "left")
             .groupBy("contact_id", *kept)
-            .agg((1 / (1 + F.exp(-log_odds))).alias("reply_probability"))
+            # Decimals add up the same in any order, so equal contacts get exactly equal scores.
+            .agg(F.sum(F.col("weight").cast("decimal(18,12)")).cast("double").alias("evidence"))
+            .select("contact_id", *kept, (1 / (1 + F.exp(-log_odds))).alias("reply_probability"))
         )
 
     def strongest_tags(self, limit: int = 10) -> DataFrame:
@@ -105,12 +113,13 @@ class ReplyModel:
         )
         odds = F.col("odds_ratio")
         sides = {"raises": (odds > 1, odds.desc()), "lowers": (odds < 1, odds.asc())}
-        return union_all(
+        raising, lowering = (
             top_k(tags.where(applies), [order, "tag_slug"], limit, "tag_rank").select(
                 F.lit(effect).alias("effect"), "*"
             )
             for effect, (applies, order) in sides.items()
         )
+        return raising.unionByName(lowering)
 
 
 def reply_propensity(warehouse: Warehouse, model_path: str, new_from: datetime | str) -> DataFrame:
@@ -119,7 +128,7 @@ def reply_propensity(warehouse: Warehouse, model_path: str, new_from: datetime |
     Their true outcome, ``engaged``, comes beside the score but never informs the model.
     """
     is_new = F.coalesce(F.col("date_added_utc") >= as_utc(new_from), F.lit(False))
-    outcomes = facts.with_facts(warehouse.contacts, facts.replies(warehouse)).select(
+    outcomes = warehouse.contacts.join(facts.replies(warehouse), "contact_id", "left").select(
         "contact_id",
         "tag_list",
         "lead_source",

@@ -149,7 +149,7 @@ def test_reply_scores_hold_up_on_leads_that_the_model_has_not_seen(folder, resul
     assert_same_rows(result, outcomes)
     replied, silent = scores[True], sorted(scores[False])
     assert all(0 <= score <= 1 for score in replied + silent)
-    if folder.name == "sf0.01":
+    if folder.name in ("sf0.01", "sf0.1"):
         beaten = sum(bisect_left(silent, score) + bisect_right(silent, score) for score in replied)
-        assert beaten / 2 / len(replied) / len(silent) >= 0.6
+        assert beaten / 2 / len(replied) / len(silent) >= (0.7 if len(result) >= 3_000 else 0.6)
         assert abs(sum(replied + silent) - len(replied)) / len(result) <= 0.08
