@@ -23,13 +23,16 @@ from leadlake.cli.commands import (
     exports_of,
     option,
     present,
+    store_of,
     switch,
     warehouse_of,
 )
 from leadlake.errors import AuditError
 from leadlake.jobs import propensity, reporting
 from leadlake.jobs.export import EXPORTED_TABLES, backfill_messages, export_tables
-from leadlake.jobs.health import warehouse_health
+from leadlake.jobs.health import smoke_check_views, warehouse_health
+from leadlake.jobs.load import build_deal_history
+from leadlake.jobs.tags import reengagement_audience
 from leadlake.operators.cleaning import mask_personal_columns
 from leadlake.plans import adhoc, preload
 from leadlake.plans.catalogue import REPORTS, in_reading_order
@@ -130,6 +133,35 @@ def health(spark: SparkSession, args: Namespace) -> None:
     present(warehouse_health(warehouse_of(spark, args)), args)
 
 
+@COMMANDS.add(WAREHOUSE, AS_OF, *RESULT)
+def smoke_check(spark: SparkSession, args: Namespace) -> None:
+    """Compute every view in full, and show its size and a sample. Fails if any cannot be read."""
+    present(smoke_check_views(warehouse_of(spark, args)), args)
+
+
+@COMMANDS.add(WAREHOUSE, EXPORTS, OUTPUT)
+def deal_history(spark: SparkSession, args: Namespace) -> None:
+    """Store each deal's changes, from the warehouse as it was before the increments were merged."""
+    deals, files = warehouse_of(spark, args).opportunities, exports_of(spark, args).files()
+    build_deal_history(deals, files, args.output)
+
+
+@COMMANDS.add(
+    WAREHOUSE,
+    OUTPUT,
+    AS_OF,
+    option("--wanted", "tags of which a contact must have one", nargs="+", required=True),
+    option("--barred", "tags of which a contact must have none", nargs="+", default=[]),
+    option("--buckets", "how stale the contacts are", nargs="+", default=["Cold", "Dormant"]),
+    *RESULT,
+)
+def audience(spark: SparkSession, args: Namespace) -> None:
+    """Store the audience of a re-engagement campaign, and show its size per owner."""
+    choice = (args.wanted, args.barred, args.buckets, args.as_of)
+    reengagement_audience(store_of(spark, args), args.output, *choice)
+    present(reporting.read_report(spark, args.output, "owners"), args)
+
+
 @COMMANDS.add(
     EXPORTS,
     AS_OF,

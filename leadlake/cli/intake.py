@@ -42,6 +42,7 @@ COMMANDS = Commands()
 _SHARDED = {entity.name: entity for entity in ingest.STREAMED}
 _SINGLE_FILE = {"users": entities.USERS, "custom-fields": entities.CUSTOM_FIELDS}
 _EXTRACTS = [*_SHARDED, "appointments", "boards", *_SINGLE_FILE]
+_REFRESHED = {**_SHARDED, "appointments": entities.APPOINTMENTS, **_SINGLE_FILE}
 _STREAMS = ["pages", "upserts", "messages", "volume", "replies"]
 _LOOKBACK = option(
     "--lookback-days", "days to look back", type=float, default=manifests.LOOKBACK_DAYS
@@ -97,6 +98,13 @@ def extract_increments(spark: SparkSession, args: Namespace) -> None:
     increments.extract_increments(pages_of(spark, args), exports, since, args.shard_size)
 
 
+@COMMANDS.add(option("entity", "what to extract", choices=_REFRESHED), *PAGES, EXPORTS, SHARD_SIZE)
+def refresh_export(spark: SparkSession, args: Namespace) -> None:
+    """Replace one full extract by shards that lie directly in the folder, for an outside loader."""
+    landed, exports = pages_of(spark, args), exports_of(spark, args)
+    extracting.refresh_export_folder(landed, _REFRESHED[args.entity], exports, args.shard_size)
+
+
 @COMMANDS.add(*PAGES, EXPORTS, WAREHOUSE, *RESULT)
 def resolve_users(spark: SparkSession, args: Namespace) -> None:
     """Extract the users who own contacts or deals, and list the owners that were not found."""
@@ -162,6 +170,19 @@ def load(spark: SparkSession, args: Namespace) -> None:
     present(loading.load_warehouse(files, store_of(spark, args), tables, args.truncate), args)
 
 
+@COMMANDS.add(EXPORTS, WAREHOUSE, *RESULT)
+def rejected_rows(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the CSV rows that a load would refuse, and list all that have been."""
+    rejected = loading.rejected_rows(exports_of(spark, args).files(), store_of(spark, args))
+    present(rejected.orderBy("file_name", "row_no"), args)
+
+
+@COMMANDS.add(option("entity", "the table to rewrite", choices=list(model.ENTITIES)), WAREHOUSE)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table with its merges applied, which makes it cheaper to read."""
+    store_of(spark, args).table(model.ENTITIES[args.entity]).compact()
+
+
 @COMMANDS.add(*PAGES, WAREHOUSE)
 def load_pages(spark: SparkSession, args: Namespace) -> None:
     """Replace the five large tables straight from landed pages, without going through CSV."""

@@ -30,6 +30,10 @@ def is_outbound() -> Column:
     return is_any_of("direction", "outbound")
 
 
+def is_text_sent() -> Column:
+    return is_outbound() & is_any_of("message_type", "TYPE_SMS")
+
+
 def is_won() -> Column:
     return is_any_of("opp_status", "won")
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,14 @@ from pyspark.sql import functions as F
 from leadlake import model
 from leadlake.errors import JobError
 from leadlake.functions import text, times
-from leadlake.operators.joins import union_all
 from leadlake.operators.merge import last_per_key
 from leadlake.operators.selection import recent_appointments
-from leadlake.params import positive
+from leadlake.params import as_utc, positive
 from leadlake.session import concurrently, stage
 from leadlake.sources import entities, shards
 from leadlake.sources.entities import ARRIVAL, Entity, in_arrival_order
 from leadlake.sources.exports import ExportFolder
-from leadlake.sources.pages import pull_times
+from leadlake.sources.pages import latest_pull
 from leadlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ def extract_entity(
     if progress and not finished:
         exports.seal({name: times.instant_of(progress["latest_pull"])}, shard_size)
     log.info("%s: %d steps written", name, len(written))
-    return union_all(written or [entity.records(pages.limit(0))])
+    return reduce(DataFrame.unionByName, written or [entity.records(pages.limit(0))])
 
 
 def _steps(
@@ -78,7 +78,7 @@ def _steps(
     page_id = F.col("page_id")
     if progress:
         pages = pages.where(page_id > progress["last_page_id"])
-    count, last, latest_pull = pages.agg(
+    count, last, newest = pages.agg(
         F.count("*"), F.max(page_id), F.unix_micros(F.max("extracted_at_utc"))
     ).first()
     if not count:
@@ -88,7 +88,7 @@ def _steps(
         shares = [step / steps for step in range(1, steps)]
         ends.update(pages.agg(F.percentile_approx(page_id, shares)).first()[0])
     for end in sorted(ends):
-        yield pages.where(page_id <= end), {"last_page_id": end, "latest_pull": latest_pull}
+        yield pages.where(page_id <= end), {"last_page_id": end, "latest_pull": newest}
         pages = pages.where(page_id > end)
 
 
@@ -110,6 +110,21 @@ def extract_appointments(
     return extract_entity(pages, entities.APPOINTMENTS, exports, choose=in_window, **options)
 
 
+def refresh_export_folder(
+    pages: DataFrame, entity: Entity, exports: ExportFolder, shard_size: int = shards.SHARD_SIZE
+) -> None:
+    """Extract an entity afresh for an outside loader that takes every CSV file it finds.
+
+    The new shards and their manifest lie directly in the export folder. The earlier full extract,
+    its manifest and its resume state are retired; increments and other entities are not touched.
+    """
+    records = entity.records(pages)
+    if entity.table is model.APPOINTMENTS:
+        records = recent_appointments(records)
+    rows, pulled = in_arrival_order(stage(records).rows), latest_pull(pages, entity.name)
+    exports.replace_in_place(rows, entity.table, as_utc(pulled), shard_size)
+
+
 def extract_dimension(pages: DataFrame, entity: Entity, exports: ExportFolder) -> DataFrame:
     """Replace the single file of a small configuration entity, such as users or custom fields."""
     records = stage(entity.records(pages)).rows
@@ -135,14 +150,14 @@ def _replace_files(
     exports: ExportFolder, files: Mapping[model.Table, DataFrame], pages: DataFrame, source: Entity
 ) -> None:
     """Write one file per table and seal them. If nothing was pulled, the last files stay."""
-    pulled = pull_times(pages, source.name)
+    pulled = latest_pull(pages, source.name)
     if not pulled:
         log.warning("no %s pages have landed; nothing is written", source.name)
         return
     concurrently(
         exports.spark, lambda table: exports.write(files[table], table, shard_size=None), files
     )
-    exports.seal({table.entity: pulled[-1] for table in files}, shard_size=None)
+    exports.seal({table.entity: pulled for table in files}, shard_size=None)
 
 
 def resolve_referenced_users(
@@ -153,12 +168,12 @@ def resolve_referenced_users(
     Returns one row per owner. Unknown owners are normal, since staff leave; if every owner is
     unknown, the pull itself has gone wrong and the job fails rather than write an empty file.
     """
-    owners = [
+    of_contacts, of_deals = (
         rows.groupBy("assigned_to_user_id").agg(F.count("*").alias(name))
         for name, rows in [("contacts", warehouse.contacts), ("deals", warehouse.opportunities)]
-    ]
+    )
     referred_to = (
-        union_all(owners)
+        of_contacts.unionByName(of_deals, allowMissingColumns=True)
         .fillna(0)
         .groupBy(text.strip(F.col("assigned_to_user_id")).alias("user_id"))
         .agg(F.sum("contacts").alias("contacts"), F.sum("deals").alias("opportunities"))
@@ -174,6 +189,6 @@ def resolve_referenced_users(
         log.warning("%d owners not found, such as %s", missing, [row.user_id for row in examples])
         if missing == staged.count:
             raise JobError(f"none of the {missing} owners is among the landed users")
-    found = resolved.where("found").orderBy("user_id")
+    found = resolved.where(F.col("found")).orderBy("user_id")
     _replace_files(exports, {model.USERS: found}, pages, entities.USERS)
     return resolved.select(*referred_to.columns, "found", "full_name", "email", "is_active")

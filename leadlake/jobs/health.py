@@ -1,20 +1,21 @@
-"""Checking after a load that every table and view answers."""
+"""Checking after a load that every table and view answers, with values that can be read."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.errors import JobError
-from leadlake.functions import times
+from leadlake.functions import crm, times
+from leadlake.operators.ranking import top_k
 from leadlake.plans import views
-from leadlake.session import concurrently, local_rows
+from leadlake.session import Result, concurrently, local_rows, stage, temporary_stages
 from leadlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,49 +23,116 @@ log = logging.getLogger(__name__)
 HEALTH_SCHEMA = (
     "object_name string, kind string, row_count bigint, latest_extracted_at_utc timestamp"
 )
+SAMPLE_SCHEMA = (
+    "view_name string, row_no int, label string, measure double, extra double, view_rows bigint"
+)
 
-
-@dataclass(frozen=True)
-class _Object:
-    name: str
-    kind: str
-    rows: Callable[[Warehouse], DataFrame]
-
-
-_TABLES = [
-    *(_Object(t.name, "table", partial(Warehouse.rows, table=t)) for t in model.CORE_TABLES),
-    _Object(model.CONTACT_TAGS.name, "table", views.contact_tags),
-]
-_VIEWS = [_Object(name, "view", view) for name, view in views.VIEWS.items()]
+_TABLES = {
+    **{table.name: partial(Warehouse.rows, table=table) for table in model.CORE_TABLES},
+    model.CONTACT_TAGS.name: views.stored_contact_tags,
+}
 
 
-def warehouse_health(warehouse: Warehouse) -> DataFrame:
+def warehouse_health(warehouse: Warehouse, views_only: bool = False) -> DataFrame:
     """The row count of every table and view, and how fresh each table is.
 
     All of them are tried even if one fails; the error then names every one that did.
     """
-    return _check(warehouse, _TABLES + _VIEWS)
+    objects = views.VIEWS if views_only else _TABLES | views.VIEWS
+
+    def measure(name: str) -> tuple:
+        rows = objects[name](warehouse)
+        has_lineage = "extracted_at_utc" in rows.columns
+        latest = F.unix_micros(F.max("extracted_at_utc")) if has_lineage else F.lit(None)
+        # For a count alone Spark would read no column, and leave out most of a view's joins.
+        every_value = F.bit_xor(F.xxhash64(*rows.columns))
+        count, micros, _ = rows.agg(F.count("*"), latest, every_value).first()
+        extracted_at = None if micros is None else times.instant_of(micros)
+        return name, "view" if name in views.VIEWS else "table", count, extracted_at
+
+    return local_rows(warehouse.spark, _try_all(warehouse.spark, measure, objects), HEALTH_SCHEMA)
 
 
 def check_views(warehouse: Warehouse) -> DataFrame:
     """As :func:`warehouse_health`, for the views alone."""
-    return _check(warehouse, _VIEWS)
+    return warehouse_health(warehouse, views_only=True)
 
 
-def _check(warehouse: Warehouse, objects: Sequence[_Object]) -> DataFrame:
-    def measure(checked: _Object) -> tuple | None:
+@dataclass(frozen=True)
+class _Sample:
+    """The rows of a view to show. Without a ``measure``, its rows are counted per label."""
+
+    size: int
+    label: list[str]
+    measure: str | None = None
+    extra: str | None = None
+    first_by: Column | None = None
+    among: Column | None = None
+
+
+def smoke_check_views(warehouse: Warehouse) -> DataFrame:
+    """Compute every view in full, and show its size and a few rows that a person can judge.
+
+    A sample's rows have a ``label``, a ``measure`` and at times an ``extra`` one. An empty sample
+    is one row, numbered 0. Failures are handled as in :func:`warehouse_health`.
+    """
+    samples = {
+        "daily_lead_funnel": _Sample(
+            3, ["lead_date", "lead_source"], "leads_created", "opps_won", F.desc("lead_date")
+        ),
+        "funnel_cohorts": _Sample(
+            5, ["lead_week"], "leads_in_cohort", "won_90d", F.desc("lead_week")
+        ),
+        "agent_leaderboard": _Sample(5, ["user_id"], "leads_assigned", "reply_rate_pct"),
+        "lead_source_roi": _Sample(5, ["lead_source"], "leads_total", "value_won"),
+        "response_times": _Sample(len(crm.RESPONSE_BUCKETS.labels), ["response_bucket"]),
+        "message_heatmap": _Sample(
+            5, ["day_of_week", "hour_of_day"], "msg_count", among=crm.is_outbound()
+        ),
+        "tag_engagement": _Sample(
+            10, ["tag_slug"], "engaged_pct", "contacts", among=F.col("contacts") >= 500
+        ),
+        "activity_decay": _Sample(
+            len(crm.DECAY_BUCKETS.labels),
+            ["decay_bucket"],
+            first_by=crm.DECAY_BUCKETS.order("decay_bucket"),
+        ),
+    }
+
+    def show(name: str) -> list[tuple]:
+        view, sample = stage(views.VIEWS[name](warehouse)), samples[name]
+        rows = view.rows if sample.among is None else view.rows.where(sample.among)
+        if sample.measure is None:
+            rows = rows.groupBy(*sample.label).count()
+        shown = {
+            "label": F.concat_ws("|", *(F.col(part).cast("string") for part in sample.label)),
+            "measure": F.col(sample.measure or "count").cast("double"),
+            "extra": (F.col(sample.extra) if sample.extra else F.lit(None)).cast("double"),
+        }
+        order = [] if sample.first_by is None else [sample.first_by]
+        order += [F.desc("measure"), "label"]
+        best = top_k(rows.withColumns(shown), order, sample.size, "row_no")
+        found = best.select("row_no", *shown).collect() or [(0, None, None, None)]
+        return [(name, *row, view.count) for row in found]
+
+    with temporary_stages(warehouse.spark):
+        found = _try_all(warehouse.spark, show, samples)
+    return local_rows(warehouse.spark, [row for rows in found for row in rows], SAMPLE_SCHEMA)
+
+
+def _try_all(
+    spark: SparkSession, check: Callable[[str], Result], names: Collection[str]
+) -> list[Result]:
+    """Check every named object, and only then fail for those that raised an error."""
+
+    def attempt(name: str) -> Result | None:
         try:
-            rows = checked.rows(warehouse)
-            has_lineage = "extracted_at_utc" in rows.columns
-            latest = F.unix_micros(F.max("extracted_at_utc")) if has_lineage else F.lit(None)
-            count, micros = rows.agg(F.count("*"), latest).first()
+            return check(name)
         except Exception:
-            log.exception("%s %s does not answer", checked.kind, checked.name)
+            log.exception("%s does not answer", name)
             return None
-        extracted_at = None if micros is None else times.instant_of(micros)
-        return checked.name, checked.kind, count, extracted_at
 
-    measured = concurrently(warehouse.spark, measure, objects)
-    if failed := [each.name for each, row in zip(objects, measured, strict=True) if row is None]:
+    results = concurrently(spark, attempt, names)
+    if failed := [name for name, result in zip(names, results, strict=True) if result is None]:
         raise JobError(f"these do not answer: {', '.join(failed)}")
-    return local_rows(warehouse.spark, measured, HEALTH_SCHEMA)
+    return results

@@ -6,11 +6,11 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.operators.joins import union_all
 from leadlake.params import as_utc
 from leadlake.session import concurrently, local_rows, stage
 from leadlake.sources import entities, shards
@@ -53,8 +53,12 @@ def extract_increments(
     def extract(entity: Entity) -> tuple[DataFrame, list[Increment]]:
         name, time = entity.table.entity, CHANGE_TIMES[entity]
         start = as_utc(since[name])
-        possible = [Increment(entity, pull, start) for pull in pull_times(pages, entity.name)]
-        pending = [each for each in possible if not exports.is_sealed(each.name)]
+        sealed = filter(exports.is_sealed, exports.extract_names(f"{name}_inc_"))
+        done = local_rows(pages.sparkSession, [(each,) for each in sealed], "extract_name string")
+        pulls = pages.where(F.col("entity") == entity.name).select("extracted_at_utc").distinct()
+        same_second = F.unix_seconds("extracted_at_utc") == F.unix_seconds(shards.increment_time())
+        waiting = pull_times(pulls.join(done, same_second, "left_anti"))
+        pending = [Increment(entity, pull, start) for pull in waiting]
         records = entity.records(pages_of(pages, pending))
         changed = stage(active_in(records, time, pending)).rows
         write_increments(changed, pending, exports, shard_size)
@@ -70,7 +74,7 @@ def extract_increments(
 
     extracted = concurrently(pages.sparkSession, extract, CHANGE_TIMES)
     exports.seal({each.name: each.pull for _, written in extracted for each in written}, shard_size)
-    return union_all(lines for lines, _ in extracted)
+    return reduce(DataFrame.unionByName, (lines for lines, _ in extracted))
 
 
 def pages_of(pages: DataFrame, increments: Collection[Increment]) -> DataFrame:
@@ -88,9 +92,7 @@ def active_in(records: DataFrame, time: str, increments: Collection[Increment])
         [(each.pull, each.since, each.name) for each in increments],
         "extracted_at_utc timestamp, since_utc timestamp, increment_name string",
     )
-    # The broadcast holds one short row per waiting pull.
-    placed = records.join(F.broadcast(windows), "extracted_at_utc")
-    return placed.where(F.col(time) >= F.col("since_utc"))
+    return records.join(windows, "extracted_at_utc").where(F.col(time) >= F.col("since_utc"))
 
 
 def write_increments(

@@ -6,16 +6,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.errors import JobError
 from leadlake.functions.rates import total
+from leadlake.functions.text import null_if_empty
 from leadlake.jobs.screening import Screened, screen_records, screen_shards
 from leadlake.model import Table
-from leadlake.operators import merge
+from leadlake.operators import audit, merge
+from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.selection import changed_since, recent_appointments
 from leadlake.plans.adhoc import register_views
 from leadlake.session import Staged, concurrently, local_rows, stage
@@ -31,6 +34,10 @@ REPORT_SCHEMA = (
     "loaded bigint, null_cells bigint"
 )
 
+# The columns of a deal whose changes its history records.
+TRACKED_TEXTS = ("board_id", "stage_id", "assigned_to_user_id", "opp_status")
+TRACKED = (*TRACKED_TEXTS, "monetary_value")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -61,7 +68,7 @@ def load_table(
     firsts = merge.first_per_key(screened.accepted, table.key, FILE_ORDER)
     before = 0 if truncate else stored.count()
     if before:
-        firsts = merge.unknown_keys(stage(firsts), stored.read(), table.key)
+        firsts = stage(merge.unknown_keys(stage(firsts), stored.read(), table.key)).rows
     # Counting needs only the keys. It is done apart from the write, so that it can check it.
     loaded = firsts.count()
     write = stored.replace if truncate else stored.append
@@ -157,19 +164,16 @@ def upsert_increment(
 
 def upsert_rows(stored: StoredTable, batch: DataFrame, key: str) -> DataFrame:
     """Let each row of ``batch`` replace its stored row whole, or add it; return each outcome."""
-    staged = stage(batch.select(*stored.schema.names))
-    stored.create()
-    before = stored.read()
-    if staged.count:
-        stored.replace(merge.upsert(before, staged, key))
-    log.info("%s: %d rows affected", stored.path, staged.count)
-    return merge.upsert_outcomes(before, staged, key)
+    before = stored.read(missing_ok=True)
+    written = stored.upsert(batch, key)
+    log.info("%s: %d rows affected", stored.path, written.count)
+    return merge.upsert_outcomes(before, written, key)
 
 
 def append_new_keys(stored: StoredTable, rows: DataFrame, key: str, order: Sequence[str]) -> Staged:
     """Add the first copy of each key that the table lacks, and return the rows added.
 
-    Stored rows are never rewritten, so the cost of writing follows the new rows alone.
+    Stored rows never change, so the cost of writing follows the new rows alone.
     """
     firsts = stage(merge.first_per_key(rows, key, order, "_copies"))
     (offered,) = firsts.measure(total("_copies"))
@@ -185,3 +189,70 @@ def append_new_messages(feed: DataFrame, store: WarehouseStore) -> DataFrame:
     table = model.MESSAGES
     added = append_new_keys(store.table(table), feed, table.key, ["feed_no"])
     return added.rows.select(*table.columns, "feed_no")
+
+
+def rejected_rows(
+    files: DataFrame, store: WarehouseStore, tables: Sequence[Table] = model.CORE_TABLES
+) -> DataFrame:
+    """Set aside what a load would refuse of any extract or increment, without loading anything.
+
+    Returns all rejected rows that the store then holds, those of earlier loads included. The
+    ``reason`` is ``wrong_width``, ``missing_key`` or ``missing_required``.
+    """
+
+    def screen(table: Table) -> DataFrame:
+        own = shards.of_extract(files, table.entity).unionByName(shards.increments_of(files, table))
+        screen_shards(own, table).set_aside(store)
+        kept = store.rejected(table).read(missing_ok=True)
+        return kept.withColumn("entity", F.lit(table.entity))
+
+    return reduce(DataFrame.unionByName, concurrently(store.spark, screen, tables)).select(
+        "entity",
+        F.col("origin").alias("file_name"),
+        "row_no",
+        "reason",
+        "column_name",
+        F.col("content").alias("csv_line"),
+    )
+
+
+def build_deal_history(deals: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Store and return each deal's changes of board, stage, owner, status and value.
+
+    A merge keeps only a deal's latest state. Here its row in ``deals``, the table before the
+    merges, is followed by its row in each increment that passes the audit, in order of name. A
+    state that differs from the one before opens a version. A rerun replaces the history.
+    """
+    table, key = model.OPPORTUNITIES, model.OPPORTUNITIES.key
+    increments = shards.increments_of(files, table)
+    verdicts = stage(audit.gate(audit.file_findings(increments)))
+    for verdict in verdicts.rows.where(~F.col("passed")).toLocalIterator():
+        log.warning("%s is skipped: %d issues", verdict.extract_name, verdict.total_issues)
+
+    named = increments.select("*", shards.extract_name())
+    passed = join_hot_keys(named, verdicts, "extract_name", ["file_name"]).where(F.col("passed"))
+    columns = [key, *TRACKED, "extracted_at_utc"]
+    rows = screen_shards(passed, table).accepted.select(
+        *columns, *FILE_ORDER, shards.extract_name().alias("increment_name")
+    )
+    later_states = merge.first_per_key(rows, [key, "increment_name"], FILE_ORDER)
+
+    # A deal has at most one state per increment, which bounds its window.
+    in_turn = Window.partitionBy(key).orderBy(F.asc_nulls_first("increment_name"))
+    state = F.struct(*TRACKED)
+    versions = (
+        deals.select(*columns)
+        .withColumns({name: null_if_empty(F.col(name)) for name in TRACKED_TEXTS})
+        .unionByName(later_states, allowMissingColumns=True)
+        .withColumn("unchanged", state.eqNullSafe(F.lag(state).over(in_turn)))
+        .where(~F.col("unchanged"))
+        .select(
+            key,
+            F.row_number().over(in_turn).alias("version_no"),
+            *TRACKED,
+            F.col("extracted_at_utc").alias("valid_from_utc"),
+            F.lead("extracted_at_utc").over(in_turn).alias("valid_to_utc"),
+            "increment_name",
+        )
+    )
+    return StoredTable(deals.sparkSession, path, versions.schema).replace(versions).rows

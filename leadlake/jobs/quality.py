@@ -41,7 +41,7 @@ def build_manifests(files: DataFrame, entries: DataFrame, exports: ExportFolder)
 
     Returns the shards that they list. What the extraction did not record is inferred: it began at
     the time in an increment's name, or else when its first file was written, and its shard size
-    is that of its fullest shard.
+    is that of its fullest shard. A stopped extract can still be resumed afterwards.
     """
     sealed = stage(entries.select("extract_name").distinct())
     named = files.select("*", shards.extract_name())
@@ -51,7 +51,7 @@ def build_manifests(files: DataFrame, entries: DataFrame, exports: ExportFolder)
         "extracted_at_utc": F.coalesce(shards.increment_time(), "first_written_utc"),
         "shard_size": F.col("fullest_shard"),
     }
-    exports.add_manifests(listed.withColumns(inferred))
+    exports.add_manifests(listed.withColumns(inferred), finished=False)
     return listed.select(
         "file_name",
         "extract_name",

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from leadlake.jobs import health, load, tags
 from leadlake.jobs.increments import CHANGE_TIMES, Increment, active_in, pages_of, write_increments
 from leadlake.jobs.screening import Screened, screen_records
 from leadlake.operators import merge
-from leadlake.operators.joins import join_hot_keys, union_all
+from leadlake.operators.joins import join_hot_keys
 from leadlake.params import as_utc
 from leadlake.session import concurrently, stage
 from leadlake.sources import manifests, shards
@@ -63,7 +64,8 @@ class Refresh:
                 "extracted_at_utc",
             )
 
-        return union_all(states(entity, time) for entity, time in ACTIVITY_TIMES.items())
+        tables = (states(entity, time) for entity, time in ACTIVITY_TIMES.items())
+        return reduce(DataFrame.unionByName, tables)
 
 
 def daily_refresh(
@@ -88,8 +90,14 @@ def daily_refresh(
 
     with _step("plan"):
         marks = manifests.start_times(loaded_manifests, run_time, lookback_days)
+        applied = {entity: _last_applied(entity, exports) for entity in wanted}
+        if all(applied.values()):
+            pages = pages.where(F.col("extracted_at_utc") > min(applied.values()))
         pulls, lookback = pull_times(pages), timedelta(days=lookback_days)
-        plans = {entity: _plan(entity, pulls, marks, lookback, exports) for entity in wanted}
+        plans = {
+            entity: _plan(entity, pulls, applied[entity], marks, lookback, exports)
+            for entity in wanted
+        }
         plans = {entity: planned for entity, planned in plans.items() if planned}
         refresh = Refresh([increment for planned in plans.values() for increment in planned])
         for increment in refresh.increments:
@@ -115,20 +123,26 @@ def _step(name: str) -> Iterator[None]:
         raise StepError(name, error) from error
 
 
+def _last_applied(entity: Entity, exports: ExportFolder) -> datetime | None:
+    """The pull of the entity's newest sealed increment."""
+    names = reversed(exports.extract_names(f"{entity.table.entity}_inc_"))
+    newest = next(filter(exports.is_sealed, names), None)
+    return as_utc(exports.notes(newest)["pull"]) if newest else None
+
+
 def _plan(
     entity: Entity,
     pulls: list[datetime],
+    sealed: datetime | None,
     marks: dict[str, datetime],
     lookback: timedelta,
     exports: ExportFolder,
 ) -> list[Increment]:
-    """The entity's increments that have no manifest yet. Each starts at the pull before it.
+    """The entity's increments after the pull ``sealed``. Each starts at the pull before it.
 
     Messages carry no update time, so they go by a fixed lookback from their pull instead.
     """
     name = entity.table.entity
-    newest_first = map(exports.notes, reversed(exports.extract_names(f"{name}_inc_")))
-    sealed = next((as_utc(notes["pull"]) for notes in newest_first if "manifest" in notes), None)
     pending = [pull for pull in pulls if sealed is None or pull > sealed]
     if entity is MESSAGES or not pending:
         return [Increment(entity, pull, pull - lookback) for pull in pending]

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlake import model
 from leadlake.plans import agents, deals, facts, funnel, messaging, profiles, responses, tags
-from leadlake.session import concurrently, local_rows
+from leadlake.session import concurrently, local_rows, stage, temporary_stages
 from leadlake.sources.tables import StoredTable, VersionedFolder
 from leadlake.warehouse import Warehouse
 
@@ -92,9 +91,7 @@ def executive_report_run(
         if only not in numbered:
             raise ValueError(f"reports are numbered 1 to {len(numbered)}; got {only}")
         numbered = {only: numbered[only]}
-    # Three reports are cuts of the same reach per tag.
-    with _cached(tags.tag_reach(warehouse)):
-        done = _deliver(warehouse, {name: reports[name] for name in numbered.values()}, folder)
+    done = _deliver(warehouse, {name: reports[name] for name in numbered.values()}, folder)
     return local_rows(
         warehouse.spark,
         [(number, name, done[name].rows, done[name].seconds) for number, name in numbered.items()],
@@ -108,9 +105,7 @@ def dashboard_refresh(warehouse: Warehouse, folder: str) -> DataFrame:
     A dataset that several pages show is stored once. Returns the rows per page and dataset.
     """
     datasets = {name: report for page in DASHBOARD_PAGES.values() for name, report in page.items()}
-    # The funnel and tag pages both ask who replied, which takes a scan of all messages.
-    with _cached(facts.replies(warehouse)):
-        done = _deliver(warehouse, datasets, folder)
+    done = _deliver(warehouse, datasets, folder)
     sizes = [
         (page, name, done[name].rows) for page, names in DASHBOARD_PAGES.items() for name in names
     ]
@@ -125,31 +120,32 @@ def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(*stored.paths(batches))
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[None]:
-    """Compute ``rows`` once for every plan that contains them; a lost block is just recomputed."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 def _deliver(
     warehouse: Warehouse, reports: Mapping[str, Report], folder: str
 ) -> dict[str, Delivery]:
+    """Store reports side by side, all from one state and one sum of messages per conversation."""
+    spark, run_began = warehouse.spark, time.perf_counter()
+    state = Warehouse(spark, warehouse.rows, warehouse.as_of)
+    # Opening every table now fixes the state that all reports will see.
+    for table in model.CORE_TABLES:
+        state.rows(table)
+
     def deliver(name: str) -> Delivery:
         began = time.perf_counter()
-        rows = reports[name](warehouse)
-        written = StoredTable(warehouse.spark, f"{folder}/{name}", rows.schema).replace(rows)
+        rows = reports[name](state)
+        written = StoredTable(spark, f"{folder}/{name}", rows.schema).replace(rows)
         delivery = Delivery(written.count, time.perf_counter() - began)
         log.info("%s: %d rows in %.1f s", name, delivery.rows, delivery.seconds)
         return delivery
 
-    run_began = time.perf_counter()
-    # Opening every table now fixes the state that all reports will see.
-    for table in model.CORE_TABLES:
-        warehouse.rows(table)
-    deliveries = concurrently(warehouse.spark, deliver, reports)
+    with temporary_stages(spark):
+        if len(reports) > 1:
+            state.threads = stage(facts.thread_activity(state)).rows
+        # Several reports are cuts of the same reach per tag. It is computed when one first asks.
+        tag_reach = tags.tag_reach(state).persist()
+        try:
+            deliveries = concurrently(spark, deliver, reports)
+        finally:
+            tag_reach.unpersist()
     log.info("%d reports in %.1f s", len(reports), time.perf_counter() - run_began)
     return dict(zip(reports, deliveries, strict=True))

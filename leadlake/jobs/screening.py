@@ -30,18 +30,22 @@ class Screened:
         return self.rows.where(F.isnull("rejection.reason")).drop("rejection")
 
     def set_aside(self, store: WarehouseStore) -> None:
-        """Keep the rejected rows for someone to look at. A rerun does not list them again."""
+        """Keep the rejected rows for someone to repair. A rerun does not list them again.
+
+        Every fresh export reuses the same file names, so a row is known by its content as well.
+        """
         if self.rejected:
             kept = store.rejected(self.table)
-            details = self.rows.select("rejection.*").where(F.isnotnull("reason"))
+            digest = F.sha2(F.to_json("rejection"), 256).alias("digest")
+            details = self.rows.where(F.isnotnull("rejection.reason")).select(digest, "rejection.*")
             rejected = Staged(details, self.rejected)
-            kept.append(unknown_keys(rejected, kept.read(missing_ok=True), "origin", "row_no"))
+            kept.append(unknown_keys(rejected, kept.read(missing_ok=True), "digest"))
 
 
 def screen_shards(files: DataFrame, table: Table) -> Screened:
     """Type the rows of CSV shards. Those of the wrong width or without a required value fail."""
-    reason = F.when(F.col("wrong_width"), "wrong number of fields").otherwise(_lacking(table))
-    rejection = _rejection(reason, F.col("file_name"), F.col("row_no"), F.col("row_text"))
+    origin, content = F.col("file_name"), F.col("row_text")
+    rejection = _rejection(table, origin, F.col("row_no"), content, F.col("wrong_width"))
     rows = shards.typed_rows(files, table).select(*table.columns, *shards.FILE_ORDER, rejection)
     staged = stage(rows)
     (rejected,) = staged.measure(F.count("rejection.reason"))
@@ -57,7 +61,7 @@ def screen_records(records: DataFrame, table: Table) -> Screened:
     content = F.to_json(F.struct(*table.columns), {"timeZone": "UTC"})
     rows = records.select(
         "*",
-        _rejection(_lacking(table), origin, F.col("record_no"), content),
+        _rejection(table, origin, F.col("record_no"), content, wrong_width=F.lit(False)),
         audit.row_issue_count(table).alias("issues"),
     )
     staged = stage(rows)
@@ -67,17 +71,22 @@ def screen_records(records: DataFrame, table: Table) -> Screened:
     return Screened(table, staged.rows.drop("issues"), staged.count, rejected)
 
 
-def _lacking(table: Table) -> Column:
-    """Which required value a row lacks; null if it has them all."""
+def _rejection(
+    table: Table, origin: Column, row_no: Column, content: Column, wrong_width: Column
+) -> Column:
+    """Where a row came from, and the first reason not to load it; null if there is none."""
     required = (field.name for field in table.fields if field.required)
-    return F.coalesce(*(F.when(F.isnull(name), f"no {name}") for name in required))
-
-
-def _rejection(reason: Column, origin: Column, row_no: Column, content: Column) -> Column:
+    lacking = F.coalesce(*(F.when(F.isnull(name), name) for name in required))
+    reason = (
+        F.when(wrong_width, "wrong_width")
+        .when(F.isnull(table.key), "missing_key")
+        .when(lacking.isNotNull(), "missing_required")
+    )
     details = F.struct(
         origin.alias("origin"),
         row_no.cast("long").alias("row_no"),
         reason.alias("reason"),
+        F.when(~wrong_width, lacking).alias("column_name"),
         content.alias("content"),
     )
     return F.when(reason.isNotNull(), details).alias("rejection")

@@ -1,16 +1,21 @@
-"""Rebuilding the two tables that are derived from the contacts' tags."""
+"""The jobs that work from the contacts' tags: the bridge, the catalogue and campaign audiences."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake import model
+from leadlake.functions.crm import DECAY_BUCKETS
+from leadlake.params import one_of
 from leadlake.plans import tags, views
 from leadlake.sources.entities import with_lineage
 from leadlake.sources.exports import ExportFolder
+from leadlake.sources.tables import StoredTable
 from leadlake.warehouse import Warehouse, WarehouseStore
 
 log = logging.getLogger(__name__)
@@ -40,3 +45,45 @@ def build_tag_taxonomy(warehouse: Warehouse, exports: ExportFolder) -> DataFrame
             ", ".join(f"{tag.tag_name} ({tag.contacts_count})" for tag in most_used),
         )
     return catalogue
+
+
+def reengagement_audience(
+    store: WarehouseStore,
+    folder: str,
+    wanted: Collection[str],
+    barred: Collection[str] = (),
+    buckets: Collection[str] = ("Cold", "Dormant"),
+    as_of: datetime | str | None = None,
+) -> DataFrame:
+    """Store and return the stale contacts that have any wanted tag and no barred one.
+
+    Tags come from the stored bridge, which is built if there is none. The list replaces the last
+    one in ``<folder>/audience``, and its size per owner goes to ``<folder>/owners``.
+    """
+    for bucket in buckets:
+        one_of(bucket, DECAY_BUCKETS.labels, "a bucket")
+    try:
+        bridge = store.table(model.CONTACT_TAGS).read()
+    except FileNotFoundError:
+        bridge = build_contact_tags(store)
+
+    is_wanted, is_barred = (
+        F.col("tag_slug").isin([tag.lower().strip(" ") for tag in named])
+        for named in (wanted, barred)
+    )
+    matched_tags = F.array_join(F.sort_array(F.collect_set("tag_slug")), "|")
+    tagged = (
+        bridge.where(is_wanted | is_barred)
+        .groupBy("contact_id")
+        .agg(matched_tags.alias("matched_tags"), F.bool_or(is_barred).alias("barred"))
+        .where(~F.col("barred"))
+        .drop("barred")
+    )
+    stale = views.activity_decay(store.snapshot(as_of)).where(F.col("decay_bucket").isin(*buckets))
+    chosen = stale.join(tagged, "contact_id")
+
+    audience = StoredTable(store.spark, f"{folder}/audience", chosen.schema).replace(chosen)
+    owners = audience.rows.groupBy("assigned_to_user_id").agg(F.count("*").alias("contacts"))
+    sizes = StoredTable(store.spark, f"{folder}/owners", owners.schema).replace(owners)
+    log.info("%d contacts of %d owners: see %s/owners", audience.count, sizes.count, folder)
+    return audience.rows

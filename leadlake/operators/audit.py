@@ -36,12 +36,12 @@ def byte_findings(files: DataFrame) -> DataFrame:
     return files.withColumns({**_byte_checks(), "logical_rows": logical_rows}).drop("file_bytes")
 
 
-def file_findings(files: DataFrame, long_cell: int = LONG_CELL) -> DataFrame:
-    """One row per file, with everything that the audit finds in it.
+def file_findings(files: DataFrame, long_cell: int = LONG_CELL, **measures: Column) -> DataFrame:
+    """One row per file, with everything that the audit finds in it, and any further ``measures``.
 
     Nearly all rows are plainly sound, which one pattern shows. Only the others are split up.
     """
-    of_file = {**_byte_checks(), "header_fields": F.size("header")}
+    of_file = {**_byte_checks(), "header_fields": F.size("header"), **measures}
     rows = shards.text_rows(
         shards.with_header(files).withColumns(of_file).withColumn("sound_row", _sound_row())
     )
@@ -199,6 +199,18 @@ def require_passed(verdicts: DataFrame) -> None:
         raise AuditError(f"the audit failed for {named}")
 
 
+def faulty_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """The lines (``row_text``) of a table's export that have the wrong width or an unsafe cell.
+
+    Lines can be read from a file of any size. A row with a line end inside a cell comes as several
+    lines, the first of them too narrow, so there are faulty lines just when the gate would fail.
+    """
+    sized = lines.withColumn("header_fields", F.lit(len(table.fields)))
+    doubtful = shards.with_cells(sized.where(F.regexp_instr("row_text", _sound_row()) == 0))
+    is_unsafe = F.exists("cells", lambda cell: F.size(text.issue_names(cell)) > 0)
+    return doubtful.where((F.size("cells") != len(table.fields)) | is_unsafe).select("row_text")
+
+
 def row_issue_count(table: Table) -> Column:
     """The number of issues in the text columns of a typed row, for rows that are in no file."""
     cells = F.array(*(field.name for field in table.fields if field.is_text))

@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.operators.joins import join_hot_keys, union_all
+from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.ranking import top_k
 from leadlake.session import checkpoint, stage
 
@@ -71,7 +72,7 @@ def frequent_sets(baskets: DataFrame, min_share: float, measures: Sequence[str]
         levels.append(level.rows)
         # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
         if level.count <= len(levels) + 1:
-            return union_all(levels)
+            return reduce(DataFrame.unionByName, levels)
         unfinished = candidates.where(F.size("rest") > 0)
         growing = join_hot_keys(unfinished, level.select("items"), "items", ["rest"], "left_semi")
 

@@ -1,11 +1,11 @@
-"""Joins and unions for shapes that a plain ``join`` handles badly."""
+"""Joins for shapes that a plain ``join`` handles badly."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.session import Staged, checkpoint
@@ -17,6 +17,12 @@ MOST_HOT_KEYS = 10_000
 MOST_SLICES = 50_000
 
 
+def slices_for(spark: SparkSession, n_rows: Column) -> Column:
+    """Into how many slices a key with so many rows is cut."""
+    per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+    return F.least(F.ceil(n_rows / per_slice), F.lit(MOST_SLICES))
+
+
 def join_hot_keys(
     rows: DataFrame,
     lookup: DataFrame | Staged,
@@ -44,10 +50,9 @@ def join_hot_keys(
         if lookup.is_small:
             return rows.join(F.broadcast(lookup.rows), key, how)
         lookup = lookup.rows
-    per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
     crowded = (
         rows.groupBy(key)
-        .agg(F.least(F.ceil(F.count("*") / per_slice), F.lit(MOST_SLICES)).alias("_slices"))
+        .agg(slices_for(rows.sparkSession, F.count("*")).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), key)
         .limit(MOST_HOT_KEYS)
@@ -85,14 +90,9 @@ def look_up(few: DataFrame, table: DataFrame, key: str, at_most: int) -> DataFra
     return few.join(F.broadcast(wanted), key, "left")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
-
-
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Combine one-row aggregates with different columns into one row, without a cross join."""
-    stacked = union_all(summaries)
+    stacked = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), summaries)
     return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
 
 

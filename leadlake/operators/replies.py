@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.crm import is_inbound, is_outbound
-from leadlake.operators.joins import join_hot_keys
+from leadlake.operators import joins
 
 
 def message_moments(messages: DataFrame) -> DataFrame:
@@ -20,22 +20,40 @@ def message_moments(messages: DataFrame) -> DataFrame:
     )
 
 
-def reply_times(moments: DataFrame) -> DataFrame:
+def reply_times(moments: DataFrame, threads: DataFrame | None = None) -> DataFrame:
     """Per conversation with an inbound moment: its first and last times in each direction.
 
     ``first_outbound_after_utc`` is the earliest outbound time strictly after the first inbound
     one. A window over the conversation would send an automated line's millions of messages to one
     task. Here they are spread by a hash of the whole row, so the rows should be distinct.
+
+    One scan finds each conversation's ``first_inbound_utc`` and number of ``messages``, unless
+    ``threads`` has them, and a second finds the answers.
     """
-    first_inbound = (
-        moments.where("inbound")
-        .groupBy("conversation_id")
-        .agg(F.min("sent_utc").alias("first_inbound_utc"))
+    moments = moments.where(F.isnotnull("conversation_id"))
+    if threads is None:
+        threads = moments.groupBy("conversation_id").agg(
+            F.min(F.when(F.col("inbound"), F.col("sent_utc"))).alias("first_inbound_utc"),
+            F.count("*").alias("messages"),
+        )
+    slices = joins.slices_for(moments.sparkSession, F.col("messages"))
+    opened = threads.where(F.isnotnull("first_inbound_utc")).withColumn("slices", slices)
+    crowded = (
+        opened.where(F.col("slices") > 1)
+        .select("conversation_id", "slices")
+        .orderBy(F.desc("slices"), "conversation_id")
+        .limit(joins.MOST_HOT_KEYS)
+    )
+    own_slice = F.pmod(F.xxhash64(*moments.columns), F.coalesce("slices", F.lit(1)))
+    spread = moments.join(F.broadcast(crowded), "conversation_id", "left").select(
+        *moments.columns, own_slice.alias("_slice")
     )
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    openings = opened.select("conversation_id", "first_inbound_utc", every_slice.alias("_slice"))
     is_answer = ~F.col("inbound") & (F.col("sent_utc") > F.col("first_inbound_utc"))
     first_answer = F.min(F.when(is_answer, F.col("sent_utc")))
     return (
-        join_hot_keys(moments, first_inbound, "conversation_id", moments.columns)
+        spread.join(openings, ["conversation_id", "_slice"])
         .groupBy("conversation_id", "first_inbound_utc")
         .agg(first_answer.alias("first_outbound_after_utc"), *last_words())
     )

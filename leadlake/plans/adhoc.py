@@ -24,7 +24,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
             named[table.name] = warehouse.rows(table)
         except FileNotFoundError:
             warehouse.spark.catalog.dropTempView(table.name)
-    named[model.CONTACT_TAGS.name] = views.contact_tags(warehouse)
+    named[model.CONTACT_TAGS.name] = views.stored_contact_tags(warehouse)
     named |= {name: view(warehouse) for name, view in views.VIEWS.items()}
     for name, rows in named.items():
         rows.createOrReplaceTempView(name)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions import crm
 from leadlake.functions.rates import rounded_percent, rounded_ratio
-from leadlake.operators.joins import union_all, with_totals
+from leadlake.operators.joins import with_totals
 from leadlake.operators.ranking import mark_top_k, top_k
 from leadlake.params import clamp, one_of
 from leadlake.plans import facts, views
@@ -42,12 +43,13 @@ def rank_agents(warehouse: Warehouse, rankings: Mapping[str, int] = STANDING_RAN
         facts.agent_names(warehouse, "user_id"), "user_id", "left"
     )
     board = checkpoint(named) if len(rankings) > 1 else named
-    return union_all(
+    lists = (
         top_k(board, [F.desc(measure), "user_id"], clamp(limit, 100), "agent_rank").select(
             F.lit(measure).alias("order_by"), "agent_rank", "user_id", "agent", *RANKED_MEASURES
         )
         for measure, limit in rankings.items()
     )
+    return reduce(DataFrame.unionByName, lists)
 
 
 def top_agents(warehouse: Warehouse, order_by: str = "opps_won", limit: int = 20) -> DataFrame:
@@ -109,10 +111,12 @@ def agent_throughput(warehouse: Warehouse, days: int = 7, limit: int = 10) -> Da
     """The known agents who sent most in the last ``days`` days, with their conversations."""
     outbound, inbound = f"outbound_{days}d", f"inbound_{days}d"
     recent = warehouse.messages.where(warehouse.added_within(days))
-    tests = {outbound: crm.is_outbound(), inbound: crm.is_inbound()}
+    threads = recent.groupBy("conversation_id").agg(
+        F.count_if(crm.is_outbound()).alias(outbound), F.count_if(crm.is_inbound()).alias(inbound)
+    )
     # A conversation has one contact and one owner, so its count can simply be summed.
     owners = (
-        facts.message_counts(warehouse, recent, **tests)
+        facts.message_counts(warehouse, threads, outbound, inbound)
         .join(facts.contact_owners(warehouse), "contact_id")
         .groupBy("assigned_to_user_id")
         .agg(*(F.sum(name).alias(name) for name in ("convs", outbound, inbound)))

@@ -85,6 +85,8 @@ _READING_ORDERS: dict[Callable[..., DataFrame], str] = {
     deals.deal_health: "-section -board_opps -opps",
     lookups.search: "row_no",
     lookups.search_opportunities: "row_no",
+    lookups.search_users: "row_no",
+    lookups.search_messages: "conversation_id row_no",
     lookups.find_contact: "row_no",
     lookups.recent_conversations: "row_no",
     lookups.recent_messages: "row_no",

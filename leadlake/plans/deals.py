@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from leadlake.functions import crm, times
 from leadlake.functions.rates import MONEY_TOTAL, quotient, total
-from leadlake.operators.joins import join_null_safe, union_all
+from leadlake.operators.joins import join_hot_keys, join_null_safe
 from leadlake.operators.ranking import mark_top_k, number_rows, top_k
 from leadlake.operators.selection import matching
 from leadlake.plans import facts
-from leadlake.session import checkpoint
+from leadlake.session import Staged, checkpoint
 from leadlake.warehouse import Warehouse
 
 # The classes of stage, each with the words that put a stage's name in it.
@@ -115,20 +115,18 @@ def wins_ledger(warehouse: Warehouse) -> DataFrame:
         "date_closed_utc",
     )
     latest_first = [F.coalesce("date_closed_utc", "date_added_utc").desc(), "opportunity_id"]
-    return (
-        number_rows(won, latest_first, "ledger_no")
-        .join(facts.agent_names(warehouse), "assigned_to_user_id", "left")
-        .join(_board_names(warehouse), "board_id", "left")
-        .select(
-            "opportunity_id",
-            "ledger_no",
-            "opp_name",
-            "agent",
-            "board_name",
-            "date_added_utc",
-            "date_closed_utc",
-            times.days_between("date_added_utc", "date_closed_utc").alias("days_to_close"),
-        )
+    ledger = number_rows(won, latest_first, "ledger_no")
+    agents, boards = Staged(facts.agent_names(warehouse)), Staged(_board_names(warehouse))
+    ledger = join_hot_keys(ledger, agents, "assigned_to_user_id", ["ledger_no"], "left")
+    return join_hot_keys(ledger, boards, "board_id", ["ledger_no"], "left").select(
+        "opportunity_id",
+        "ledger_no",
+        "opp_name",
+        "agent",
+        "board_name",
+        "date_added_utc",
+        "date_closed_utc",
+        times.days_between("date_added_utc", "date_closed_utc").alias("days_to_close"),
     )
 
 
@@ -152,7 +150,8 @@ def deal_health(warehouse: Warehouse, fullest: int = 25) -> DataFrame:
         .join(stage_names, F.col("item") == F.col("stage_id"), "left")
         .withColumn("stage_name", F.nvl2("stage_id", "stage_name", F.lit("(unknown stage)")))
     )
-    sections = union_all([section("status", "status", "(unknown pipeline)"), stages])
+    statuses = section("status", "status", "(unknown pipeline)")
+    sections = statuses.unionByName(stages, allowMissingColumns=True)
     boards = (
         counts.groupBy("board_id")
         .agg(F.sum("opps").alias("board_opps"))

@@ -46,7 +46,7 @@ def _node_labels(handles: DataFrame) -> DataFrame:
     anchor, bridges = F.min("phone"), F.min("phone") != F.max("phone")
     anchors = links.groupBy("email").agg(anchor.alias("node"), bridges.alias("bridges"))
     anchors = stage(anchors).rows
-    edges = join_hot_keys(links, stage(anchors.where("bridges")), "email", ["contact_id"])
+    edges = join_hot_keys(links, stage(anchors.where(F.col("bridges"))), "email", ["contact_id"])
     phones = connected_components(edges.select("phone", "node").toDF("a", "b"))
     emails = join_hot_keys(anchors, phones, "node", ["email"], "left")
     return phones.rows.union(emails.select("email", F.coalesce("component", "node")))

@@ -11,34 +11,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.functions.crm import has_showed, is_inbound, is_won, tag_slugs
+from leadlake.functions.crm import (
+    has_showed,
+    is_inbound,
+    is_outbound,
+    is_text_sent,
+    is_won,
+    tag_slugs,
+)
 from leadlake.operators.joins import join_hot_keys
 from leadlake.warehouse import Warehouse
 
 
-def with_facts(contacts: DataFrame, *facts: DataFrame) -> DataFrame:
-    """Add per-contact facts to contacts. They are null for a contact who has none."""
-    for fact in facts:
-        contacts = contacts.join(fact, "contact_id", "left")
-    return contacts
-
-
 def by_tag(contacts: DataFrame) -> DataFrame:
     """Repeat each contact once per ``tag_slug``. Join facts first, while there are fewer rows."""
     return contacts.withColumn("tag_slug", F.explode(tag_slugs()))
 
 
+def thread_activity(warehouse: Warehouse, needed: Column | None = None) -> DataFrame:
+    """The messages added up per conversation, unless the warehouse holds that already.
+
+    A caller whose measures count only some messages names them as ``needed``, to shuffle less.
+    """
+    if warehouse.threads is not None:
+        return warehouse.threads
+    messages = warehouse.messages if needed is None else warehouse.messages.where(needed)
+    return messages.groupBy("conversation_id").agg(
+        F.count("*").alias("messages"),
+        F.count_if(is_inbound()).alias("inbound"),
+        F.count_if(is_outbound()).alias("outbound"),
+        F.count_if(is_outbound() & warehouse.added_within(7)).alias("outbound_last7"),
+        F.count_if(is_text_sent()).alias("texts"),
+        F.min(F.when(is_inbound(), F.col("date_added_utc"))).alias("first_inbound_utc"),
+    )
+
+
 def replies(warehouse: Warehouse) -> DataFrame:
     """Contacts with an inbound message in one of their conversations: ``engaged``, and when first.
 
     The link runs through the conversation; the message's own contact is ignored.
     """
-    inbound = warehouse.messages.where(is_inbound())
-    threads = inbound.groupBy("conversation_id").agg(F.min("date_added_utc").alias("first_utc"))
     return (
-        threads.join(_thread_contacts(warehouse), "conversation_id")
+        thread_activity(warehouse, is_inbound())
+        .where(F.col("inbound") > 0)
+        .join(_thread_contacts(warehouse), "conversation_id")
         .groupBy("contact_id")
-        .agg(F.min("first_utc").alias("first_engaged_utc"))
+        .agg(F.min("first_inbound_utc").alias("first_engaged_utc"))
         .withColumn("engaged", F.lit(True))
     )
 
@@ -57,11 +75,8 @@ def loose_replies(conversations: DataFrame, messages: DataFrame) -> DataFrame:
     return linked.select(contact_id).distinct().withColumn("replied", F.lit(True))
 
 
-def message_counts(warehouse: Warehouse, messages: DataFrame, **counted: Column) -> DataFrame:
-    """Per contact: the ``convs`` that hold any of ``messages``, and how many meet each test."""
-    threads = messages.groupBy("conversation_id").agg(
-        *(F.count_if(test).alias(name) for name, test in counted.items())
-    )
+def message_counts(warehouse: Warehouse, threads: DataFrame, *counted: str) -> DataFrame:
+    """Per contact: its ``convs`` among ``threads``, and the sums of their ``counted`` columns."""
     return (
         threads.join(_thread_contacts(warehouse), "conversation_id")
         .groupBy("contact_id")

@@ -14,6 +14,7 @@ from leadlake.operators.ranking import top_k
 from leadlake.operators.selection import matching
 from leadlake.params import as_day, clamp, one_of
 from leadlake.plans import facts, views
+from leadlake.session import Staged
 from leadlake.warehouse import Warehouse
 
 SOURCE_MEASURES = (
@@ -86,8 +87,18 @@ def funnel_window(warehouse: Warehouse, days: int = 30, by_source: bool = False)
 
 def recent_cohorts(warehouse: Warehouse, weeks: int = 12) -> DataFrame:
     """How the newest weekly cohorts are converting; young cohorts have had less time to."""
-    cohorts = views.funnel_cohorts(warehouse).drop("engaged_90d", "booked_14d", "booked_90d")
-    newest = top_k(cohorts, [F.desc("lead_week")], clamp(weeks, 104), "week_rank")
+    weeks = clamp(weeks, 104)
+    starts = (
+        warehouse.contacts.where(F.isnotnull("date_added_utc"))
+        .groupBy(times.week_start(times.utc_day("date_added_utc")))
+        .agg(F.unix_micros(F.min("date_added_utc")).alias("micros"))
+        .orderBy(F.desc("micros"))
+        .take(weeks)
+    )
+    oldest = F.timestamp_micros(F.lit(starts[-1].micros if starts else 0))
+    recent = _of_leads(warehouse, F.col("date_added_utc") >= oldest)
+    cohorts = views.funnel_cohorts(recent).drop("engaged_90d", "booked_14d", "booked_90d")
+    newest = top_k(cohorts, [F.desc("lead_week")], weeks, "week_rank")
     return newest.select("lead_week", "week_rank", *cohorts.columns[1:])
 
 
@@ -145,7 +156,8 @@ def funnel_reconciliation(warehouse: Warehouse) -> DataFrame:
     ]
     replied = facts.loose_replies(warehouse.conversations, warehouse.messages)
     return (
-        facts.with_facts(views.lead_journeys(warehouse), replied)
+        views.lead_journeys(warehouse)
+        .join(replied, "contact_id", "left")
         .groupBy("lead_date")
         .agg(*pairs)
         .unpivot("lead_date", list(in_view), "stage", "counts")
@@ -156,9 +168,29 @@ def funnel_reconciliation(warehouse: Warehouse) -> DataFrame:
 
 def _created_between(warehouse: Warehouse, first: date | None, last: date | None) -> Warehouse:
     """Narrow the contacts by their stored time, which Parquet can skip by, unlike a derived day."""
-    added = F.col("date_added_utc")
+    added, chosen = F.col("date_added_utc"), F.lit(True)
     if first:
-        warehouse = warehouse.where(model.CONTACTS, added >= datetime.combine(first, time.min, UTC))
+        chosen &= added >= datetime.combine(first, time.min, UTC)
     if last:
-        warehouse = warehouse.where(model.CONTACTS, added <= datetime.combine(last, time.max, UTC))
+        chosen &= added <= datetime.combine(last, time.max, UTC)
+    return _of_leads(warehouse, chosen) if first or last else warehouse
+
+
+def _of_leads(warehouse: Warehouse, chosen: Column) -> Warehouse:
+    """The warehouse with only the ``chosen`` contacts, and without what cannot be theirs.
+
+    While their keys are few enough to broadcast, other contacts' history is dropped as it is read.
+    Beyond that it is cheaper to aggregate the history first, as the views do, than to join it.
+    """
+    warehouse = warehouse.narrowed(model.CONTACTS, warehouse.contacts.where(chosen))
+    children = {model.CONTACTS: [model.CONVERSATIONS, model.OPPORTUNITIES, model.APPOINTMENTS]}
+    if warehouse.threads is None:
+        children[model.CONVERSATIONS] = [model.MESSAGES]
+    for parent, tables in children.items():
+        keys = Staged(warehouse.rows(parent).select(parent.key))
+        if not keys.is_small:
+            break
+        for table in tables:
+            theirs = warehouse.rows(table).join(F.broadcast(keys.rows), parent.key, "left_semi")
+            warehouse = warehouse.narrowed(table, theirs)
     return warehouse

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake import model
@@ -26,17 +26,102 @@ SEARCHABLE = {
 MOST_ROWS = 200
 
 
-def search(warehouse: Warehouse, table: str, limit: int = 10, **filters: Wanted) -> DataFrame:
-    """The newest rows of a table that meet all filters, undated ones last.
+def search(
+    warehouse: Warehouse,
+    table: str,
+    limit: int = 10,
+    order_by: str | None = None,
+    descending: bool = True,
+    skip: int = 0,
+    **filters: Wanted,
+) -> DataFrame:
+    """A page of the rows of a table that meet all filters, by default the newest.
 
-    Any text column can be filtered, by one value or several, as in
+    Nulls come last in either direction, and ties go by the key, so pages neither skip nor repeat a
+    row. Any text column can be filtered, by one value or several, as in
     ``search(warehouse, "messages", conversation_id="c1", message_type=["TYPE_SMS", "TYPE_CALL"])``.
     """
     searched = SEARCHABLE[one_of(table, SEARCHABLE, "table")]
     for column in filters:
         one_of(column, [field.name for field in searched.fields if field.is_text], "a filter")
+    if skip < 0:
+        raise ValueError(f"skip must not be negative; got {skip}")
+    value = F.col(one_of(order_by or searched.time, searched.columns, "order_by"))
+    order = [value.desc_nulls_last() if descending else value.asc_nulls_last(), searched.key]
     found = matching(warehouse.rows(searched), **filters)
-    return top_k(found, [F.desc(searched.time), searched.key], clamp(limit, MOST_ROWS), "row_no")
+    first = top_k(found, order, skip + clamp(limit, MOST_ROWS), "row_no")
+    return first.where(F.col("row_no") > skip)
+
+
+def search_users(
+    warehouse: Warehouse,
+    location_id: str | None = None,
+    user_ids: Wanted = None,
+    order_by: str = "full_name",
+    descending: bool = False,
+    skip: int = 0,
+    limit: int = 100,
+) -> DataFrame:
+    """A page of the agent directory, inactive users included, for a location or a list of ids."""
+    filters = {"location_id": location_id, "user_id": user_ids}
+    return search(warehouse, "users", limit, order_by, descending, skip, **filters).select(
+        "row_no",
+        "user_id",
+        "location_id",
+        "full_name",
+        "email",
+        "phone",
+        "user_role",
+        "role_type",
+        "is_active",
+        "date_added_utc",
+    )
+
+
+def search_messages(
+    warehouse: Warehouse,
+    conversation_id: Wanted = None,
+    message_type: Wanted = None,
+    page_size: int = 20,
+    newest_first: bool = True,
+    after: str | None = None,
+) -> DataFrame:
+    """The first page of matching messages of every conversation, and whether it ``has_more``.
+
+    Undated messages come last, and ties go by id. With the id of a page's last message as
+    ``after``, the result is the next page of that message's conversation.
+    """
+    found = matching(warehouse.messages, conversation_id=conversation_id, message_type=message_type)
+    micros = F.unix_micros("date_added_utc")
+    place = F.coalesce(-micros if newest_first else micros, F.lit(2**63 - 1))
+    if after is not None:
+        last = warehouse.messages.where(F.col("message_id") == after)
+        if not (cursor := last.select("conversation_id", place.alias("place")).first()):
+            raise ValueError(f"there is no message {after!r} to continue after")
+        found = found.where(F.col("conversation_id") == cursor.conversation_id).where(
+            (place > cursor.place) | ((place == cursor.place) & (F.col("message_id") > after))
+        )
+
+    size, conversation = clamp(page_size, MOST_ROWS), Window.partitionBy("conversation_id")
+    # With a constant bound on the number, each task sends on only one page of a hot conversation.
+    return (
+        found.withColumn("row_no", F.row_number().over(conversation.orderBy(place, "message_id")))
+        .where(F.col("row_no") <= size + 1)
+        .withColumn("has_more", F.max("row_no").over(conversation) > size)
+        .where(F.col("row_no") <= size)
+        .select(
+            "conversation_id",
+            "row_no",
+            "message_id",
+            "contact_id",
+            "direction",
+            "message_type",
+            "message_status",
+            "body",
+            "date_added_utc",
+            "has_more",
+        )
+    )
 
 
 def search_opportunities(warehouse: Warehouse, limit: int = 10, **filters: Wanted) -> DataFrame:
@@ -60,7 +145,7 @@ def find_contact(warehouse: Warehouse, text: str, limit: int = 10) -> DataFrame:
     """
     pattern = "%" + text.strip().replace("\\", "\\\\") + "%"
     name, email, phone = (F.col(c).ilike(pattern) for c in ("full_name", "email", "phone"))
-    matches = warehouse.where(model.CONTACTS, name | email | phone)
+    matches = warehouse.narrowed(model.CONTACTS, warehouse.contacts.where(name | email | phone))
     return (
         search(matches, "contacts", clamp(limit, 100))
         .join(facts.agent_names(warehouse), "assigned_to_user_id", "left")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions import crm, times
-from leadlake.operators.joins import union_all
 from leadlake.operators.ranking import top_k
 from leadlake.operators.selection import matching
 from leadlake.params import clamp
@@ -15,7 +14,6 @@ from leadlake.session import local_rows
 from leadlake.warehouse import Warehouse
 
 DAY_LABELS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
-SMS = "TYPE_SMS"
 
 _SLOT = ["direction", "day_of_week", "hour_of_day"]
 
@@ -23,13 +21,14 @@ _SLOT = ["direction", "day_of_week", "hour_of_day"]
 def hourly_message_totals(
     warehouse: Warehouse, direction: str = "outbound", message_type: str | None = None
 ) -> DataFrame:
-    """Messages per UTC hour and upper-cased type, beside the hour's total over those types."""
+    """Messages per UTC hour and upper-cased type, beside the hour's total over all types."""
     counts = (
-        _chosen(warehouse, direction, message_type)
+        _chosen(warehouse, direction)
         .groupBy("hour_of_day", F.upper("message_type").alias("message_type"))
         .agg(F.count("*").alias("msgs"))
+        .withColumn("hour_msgs", F.sum("msgs").over(Window.partitionBy("hour_of_day")))
     )
-    return counts.withColumn("hour_msgs", F.sum("msgs").over(Window.partitionBy("hour_of_day")))
+    return matching(counts, message_type=message_type)
 
 
 def message_types(warehouse: Warehouse, direction: str = "outbound") -> DataFrame:
@@ -77,15 +76,15 @@ def message_time_histograms(warehouse: Warehouse) -> DataFrame:
     )
     slots = [("hour", n, 0) for n in range(24)] + [("weekday", n, 0) for n in range(7)]
     zeros = local_rows(warehouse.spark, slots, "axis string, slot int, msgs bigint")
-    return union_all([zeros, counted]).groupBy("axis", "slot").agg(F.sum("msgs").alias("msgs"))
+    return zeros.unionByName(counted).groupBy("axis", "slot").agg(F.sum("msgs").alias("msgs"))
 
 
 def sms_touch_histogram(warehouse: Warehouse) -> DataFrame:
     """Contacts by how many text messages they have been sent, those with none included."""
-    texts = matching(warehouse.messages, direction="outbound", message_type=SMS)
-    touches = facts.message_counts(warehouse, texts, texts=F.lit(True))
+    threads = facts.thread_activity(warehouse, crm.is_text_sent())
+    touches = facts.message_counts(warehouse, threads, "texts")
     return (
-        facts.with_facts(warehouse.contacts, touches)
+        warehouse.contacts.join(touches, "contact_id", "left")
         .select(crm.TOUCH_BUCKETS.of(F.zeroifnull("texts")).alias("bucket"))
         .groupBy("bucket")
         .agg(

@@ -67,16 +67,16 @@ def preload_funnel(
         crm.or_label("lead_source").alias("lead_source"),
     )
     threads = last_per_key(conversations.dropna(), "conversation_id", FILE_ORDER)
-    journeys = facts.with_facts(
-        leads,
-        facts.loose_replies(threads, messages),
-        facts.bookings(appointments),
-        facts.deals(opportunities),
+    journeys = (
+        leads.join(facts.loose_replies(threads, messages), "contact_id", "left")
+        .join(facts.bookings(appointments), "contact_id", "left")
+        .join(facts.deals(opportunities), "contact_id", "left")
     )
     keys = ["lead_date", "lead_source"] if by_source else ["lead_date"]
     stages = [count.alias(stage) for stage, count in loose_stage_counts().items()]
-    return (
+    funnel = (
         journeys.groupingSets([keys, []], *keys)
         .agg(F.count("*").alias("leads_created"), *stages)
         .withColumn("engaged_pct", percent("engaged", "leads_created"))
     )
+    return funnel.fillna({"lead_source": "(all sources)"}) if by_source else funnel

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from leadlake.functions import crm, text, times
 from leadlake.functions.rates import percent, total
 from leadlake.operators import audit
 from leadlake.operators.cleaning import mask_personal_columns
-from leadlake.operators.joins import side_by_side, union_all
+from leadlake.operators.joins import side_by_side
 from leadlake.session import checkpoint
 from leadlake.warehouse import Warehouse
 
@@ -90,7 +92,7 @@ def warehouse_top_values(
         _value_counts(warehouse.conversations, labelled("conversation_type")),
         _value_counts(warehouse.messages, of_messages),
     ]
-    counts = checkpoint(union_all(tables))
+    counts = checkpoint(reduce(DataFrame.unionByName, tables))
     most_frequent = Window.partitionBy("dimension").orderBy(F.desc("row_count"), "dimension_value")
 
     def ranked(*dimensions: str) -> DataFrame:
@@ -104,7 +106,7 @@ def warehouse_top_values(
         ranked("conversation_type", "direction"),
     ]
     sizes = counts.groupBy("dimension").agg(F.sum("row_count").alias("table_rows"))
-    shares = union_all(listed).join(sizes, "dimension")
+    shares = reduce(DataFrame.unionByName, listed).join(sizes, "dimension")
     return shares.withColumn("share_pct", percent("row_count", "table_rows")).drop("table_rows")
 
 
@@ -113,12 +115,13 @@ def audit_warehouse_fields(warehouse: Warehouse) -> DataFrame:
 
     A load leaves text untouched, so this shows what hand-edited files have let in.
     """
-    return union_all(
+    reports = (
         audit.column_report(warehouse.rows(table), table).select(
             F.lit(table.name).alias("table_name"), "*"
         )
         for table in model.CORE_TABLES
     )
+    return reduce(DataFrame.unionByName, reports)
 
 
 def orphaned_references(warehouse: Warehouse) -> DataFrame:
@@ -141,12 +144,13 @@ def orphaned_references(warehouse: Warehouse) -> DataFrame:
             F.count_if(is_orphan).alias("unknown_ids"),
         )
 
-    return union_all(
+    links = (
         check(table, column, parent)
         for table in model.CORE_TABLES
         for column, parent in model.PARENTS.items()
         if column in table.columns[1:]
     )
+    return reduce(DataFrame.unionByName, links)
 
 
 def mask_personal_data(warehouse: Warehouse) -> DataFrame:
@@ -165,8 +169,12 @@ def mask_personal_data(warehouse: Warehouse) -> DataFrame:
         masked = mask_personal_columns(rows, keep=["row_id"])
         return masked.withColumn("table_name", F.lit(table.name))
 
-    tables = (model.CONTACTS, model.CONVERSATIONS, model.MESSAGES)
-    return union_all(map(preview, tables)).select("table_name", "row_id", *shown)
+    return (
+        preview(model.CONTACTS)
+        .unionByName(preview(model.CONVERSATIONS), allowMissingColumns=True)
+        .unionByName(preview(model.MESSAGES), allowMissingColumns=True)
+        .select("table_name", "row_id", *shown)
+    )
 
 
 def _state() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlake.functions import crm, text
 from leadlake.functions.rates import percent, rounded_percent, total
 from leadlake.operators import itemsets, quantiles
-from leadlake.operators.joins import union_all, with_totals
+from leadlake.operators.joins import with_totals
 from leadlake.operators.ranking import number_rows, top_k
 from leadlake.params import clamp, one_of
 from leadlake.plans import facts, views
@@ -29,7 +29,7 @@ TAG_MEASURES = (
 
 def tag_reach(warehouse: Warehouse) -> DataFrame:
     """Contacts and engaged contacts per tag: the part of the tag view that needs no deals."""
-    contacts = facts.with_facts(warehouse.contacts, facts.replies(warehouse))
+    contacts = warehouse.contacts.join(facts.replies(warehouse), "contact_id", "left")
     return (
         facts.by_tag(contacts)
         .groupBy("tag_slug")
@@ -107,17 +107,18 @@ def tag_extremes(warehouse: Warehouse, min_contacts: int = 200, limit: int = 30)
     """The tags whose contacts reply most and least, by the looser pre-load rule for replies."""
     replied = facts.loose_replies(warehouse.conversations, warehouse.messages)
     rates = (
-        facts.by_tag(facts.with_facts(warehouse.contacts, replied))
+        facts.by_tag(warehouse.contacts.join(replied, "contact_id", "left"))
         .groupBy("tag_slug")
         .agg(F.count("*").alias("contacts"), F.count("replied").alias("engaged"))
         .where(F.col("contacts") >= min_contacts)
         .withColumn("engaged_pct", percent("engaged", "contacts"))
     )
     sides = {"top": F.desc("engaged_pct"), "bottom": F.asc("engaged_pct")}
-    return union_all(
+    top, bottom = (
         top_k(rates, [order, "tag_slug"], limit, "tag_rank").select(F.lit(side).alias("side"), "*")
         for side, order in sides.items()
     )
+    return top.unionByName(bottom)
 
 
 def tag_cooccurrence(warehouse: Warehouse, min_count: int = 1_000, limit: int = 15) -> DataFrame:
@@ -132,7 +133,7 @@ def frequent_tag_sets(warehouse: Warehouse, min_share: float = 0.02) -> DataFram
 
     It shows which lists overlap, and which segments reply.
     """
-    baskets = facts.with_facts(warehouse.contacts, facts.replies(warehouse)).select(
+    baskets = warehouse.contacts.join(facts.replies(warehouse), "contact_id", "left").select(
         crm.tag_slugs().alias("items"),
         F.isnotnull("engaged").cast("long").alias("engaged_contacts"),
     )

@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake import model
 from leadlake.functions import crm, times
 from leadlake.functions.rates import money_total, percent, total
-from leadlake.operators.joins import union_all
 from leadlake.operators.replies import message_moments, reply_times
 from leadlake.plans import facts
 from leadlake.warehouse import Warehouse
@@ -76,14 +76,9 @@ def agent_leaderboard(warehouse: Warehouse) -> DataFrame:
     owner = F.col("assigned_to_user_id").alias("user_id")
     always, won, last_week = F.lit(True), crm.is_won(), warehouse.added_within(7)
     closed = F.coalesce(crm.is_any_of("opp_status", *crm.CLOSED_STATUSES), F.lit(False))
-    traffic = facts.message_counts(
-        warehouse,
-        warehouse.messages,
-        outbound=crm.is_outbound(),
-        inbound=crm.is_inbound(),
-        outbound_last7=crm.is_outbound() & last_week,
-    )
-    leads = facts.with_facts(warehouse.contacts, traffic).select(
+    threads = facts.thread_activity(warehouse)
+    traffic = facts.message_counts(warehouse, threads, "outbound", "inbound", "outbound_last7")
+    leads = warehouse.contacts.join(traffic, "contact_id", "left").select(
         owner,
         always.alias("lead"),
         last_week.alias("lead_last7"),
@@ -104,7 +99,8 @@ def agent_leaderboard(warehouse: Warehouse) -> DataFrame:
         F.when(won, F.col("monetary_value")).alias("won_value"),
     )
     return (
-        union_all([leads, bookings, deals])
+        leads.unionByName(bookings, allowMissingColumns=True)
+        .unionByName(deals, allowMissingColumns=True)
         .where(F.col("user_id") != "")
         .groupBy("user_id")
         .agg(
@@ -157,7 +153,7 @@ def response_times(warehouse: Warehouse) -> DataFrame:
     """The delay from each known conversation's first inbound message to the first answer."""
     seconds = times.seconds_between("first_inbound_utc", "first_outbound_after_utc")
     return (
-        reply_times(message_moments(warehouse.messages))
+        reply_times(message_moments(warehouse.messages), warehouse.threads)
         .join(warehouse.conversations, "conversation_id")
         .select(
             "conversation_id",
@@ -188,8 +184,8 @@ def message_heatmap(warehouse: Warehouse) -> DataFrame:
 
 def tag_engagement(warehouse: Warehouse) -> DataFrame:
     """Replies, deals and wins per tag. A contact's whole value counts for each of its tags."""
-    contacts = facts.with_facts(
-        warehouse.contacts, facts.replies(warehouse), facts.deals(warehouse.opportunities)
+    contacts = warehouse.contacts.join(facts.replies(warehouse), "contact_id", "left").join(
+        facts.deals(warehouse.opportunities), "contact_id", "left"
     )
     tags = (
         facts.by_tag(contacts)
@@ -213,19 +209,17 @@ def tag_engagement(warehouse: Warehouse) -> DataFrame:
 def activity_decay(warehouse: Warehouse) -> DataFrame:
     """Each contact's last activity, and how stale it is. Being created is not an activity."""
     deal_touched = F.coalesce("date_updated_utc", "date_added_utc")
-    signals = [
-        warehouse.conversations.select("contact_id", "last_message_date_utc"),
-        warehouse.opportunities.select("contact_id", deal_touched),
-        warehouse.appointments.select("contact_id", "start_time_utc"),
-    ]
     latest = (
-        union_all(signal.toDF("contact_id", "signal_utc") for signal in signals)
+        warehouse.conversations.select("contact_id", "last_message_date_utc")
+        .union(warehouse.opportunities.select("contact_id", deal_touched))
+        .union(warehouse.appointments.select("contact_id", "start_time_utc"))
+        .toDF("contact_id", "signal_utc")
         .groupBy("contact_id")
         .agg(F.max("signal_utc").alias("signal_utc"))
     )
     last_activity = F.greatest("date_updated_utc", "signal_utc")
     return (
-        facts.with_facts(warehouse.contacts, latest)
+        warehouse.contacts.join(latest, "contact_id", "left")
         .select(
             "contact_id",
             "assigned_to_user_id",
@@ -242,6 +236,14 @@ def contact_tags(warehouse: Warehouse) -> DataFrame:
     return facts.by_tag(warehouse.contacts).select("contact_id", "tag_slug")
 
 
+def stored_contact_tags(warehouse: Warehouse) -> DataFrame:
+    """The bridge as the last rebuild stored it, or as it would be if there has been none."""
+    try:
+        return warehouse.rows(model.CONTACT_TAGS)
+    except FileNotFoundError:
+        return contact_tags(warehouse)
+
+
 def lead_journeys(warehouse: Warehouse) -> DataFrame:
     """Each dated contact with its ``lead_date`` and all its per-contact facts."""
     dated = _journeys(warehouse).where(F.isnotnull("date_added_utc"))
@@ -260,11 +262,10 @@ def timed_messages(warehouse: Warehouse) -> DataFrame:
 
 
 def _journeys(warehouse: Warehouse) -> DataFrame:
-    return facts.with_facts(
-        warehouse.contacts,
-        facts.replies(warehouse),
-        facts.bookings(warehouse.appointments),
-        facts.deals(warehouse.opportunities),
+    return (
+        warehouse.contacts.join(facts.replies(warehouse), "contact_id", "left")
+        .join(facts.bookings(warehouse.appointments), "contact_id", "left")
+        .join(facts.deals(warehouse.opportunities), "contact_id", "left")
     )
 
 

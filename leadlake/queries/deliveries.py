@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlake import model
 from leadlake.jobs import export, propensity, reporting, tags
-from leadlake.queries.snapshot import BOUGHT_LISTS, Snapshot, warehouse
+from leadlake.queries.snapshot import BOUGHT_LISTS, REPORT_TIME, Snapshot, warehouse
 from leadlake.session import scratch_folder
 from leadlake.sources.database import Database
 
@@ -48,6 +48,13 @@ def build_tag_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.build_tag_taxonomy(snapshot.warehouse(), snapshot.new_exports())
 
 
+def reengagement_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and list the cold or dormant homeowners and follow-ups who may be called."""
+    store, folder = Snapshot(spark, data_dir).working_copy(), scratch_folder(spark, "audience")
+    wanted, barred = ["homeowner", "follow up"], ["do not call"]
+    return tags.reengagement_audience(store, folder, wanted, barred, as_of=REPORT_TIME)
+
+
 def executive_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the owner's twenty standing reports; return the number of rows of each."""
     folder = scratch_folder(spark, "executive")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadlake.jobs import extract, increments
+from leadlake.jobs import export, extract, increments
 from leadlake.queries.snapshot import REFRESH_TIME, Snapshot
 from leadlake.sources import entities, manifests
+from leadlake.sources.files import Folder
 
 
 def extract_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,20 @@ def extract_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return increments.extract_increments(snapshot.pages(), snapshot.new_exports(), since)
 
 
+def refresh_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the conversations in a copy of the export folder; count each key that it then has."""
+    snapshot = Snapshot(spark, data_dir)
+    exports = snapshot.new_exports()
+    Folder(spark, exports.path).create_from(snapshot.shards())
+    extract.refresh_export_folder(snapshot.pages(), entities.CONVERSATIONS, exports)
+    row_id = F.nullif("row_id", F.lit(""))
+    return (
+        export.exported_lines(exports.files())
+        .groupBy(F.col("entity").alias("extract_name"), row_id.alias("row_id"))
+        .agg(F.count("*").alias("copies"))
+    )
+
+
 def resolve_referenced_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the users who own contacts or deals; return every owner, found or not."""
     snapshot = Snapshot(spark, data_dir)

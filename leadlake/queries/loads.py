@@ -8,6 +8,7 @@ from leadlake import model
 from leadlake.jobs import load, refresh, tags
 from leadlake.plans import views
 from leadlake.queries.snapshot import REFRESH_TIME, UPSERT_RUN_TIME, Snapshot
+from leadlake.session import scratch_folder
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,18 @@ def append_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.append_new_messages(snapshot.feed(), snapshot.working_copy())
 
 
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every CSV row that a load would refuse; return each with its place and reason."""
+    snapshot = Snapshot(spark, data_dir)
+    return load.rejected_rows(snapshot.shards(), snapshot.new_store())
+
+
+def build_deal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the versions that each deal goes through over the increments."""
+    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark, "deal-history")
+    return load.build_deal_history(snapshot.warehouse().opportunities, snapshot.shards(), folder)
+
+
 def build_contact_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the bridge table of contacts and their tags, and return it."""
     return tags.build_contact_tags(Snapshot(spark, data_dir).working_copy())

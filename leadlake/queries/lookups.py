@@ -48,6 +48,16 @@ def search_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.search(warehouse(spark, data_dir), "appointments", appointment_status=missed)
 
 
+def search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 newest text messages of every conversation, and whether it has more."""
+    return lookups.search_messages(warehouse(spark, data_dir), message_type="TYPE_SMS")
+
+
+def search_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 agents of one location, by name."""
+    return lookups.search_users(warehouse(spark, data_dir), location_id="VNNWD0nzopK")
+
+
 def find_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 newest contacts with a fragment in their name, email or phone."""
     return lookups.find_contact(warehouse(spark, data_dir), " VELMAR ")

@@ -60,6 +60,16 @@ def preload_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return preload.preload_funnel(Snapshot(spark, data_dir).shards(), REPORT_TIME)
 
 
+def preload_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day lead funnel per day and lead source, straight from the shards."""
+    return preload.preload_funnel(Snapshot(spark, data_dir).shards(), REPORT_TIME, by_source=True)
+
+
+def smoke_check_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove that all eight views give readable values, and show a sample of each."""
+    return health.smoke_check_views(warehouse(spark, data_dir))
+
+
 def warehouse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and freshness of every table and view."""
     return health.warehouse_health(warehouse(spark, data_dir))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
-from leadlake.operators.joins import union_all
 from leadlake.queries.snapshot import Snapshot
 from leadlake.session import scratch_folder
 from leadlake.sources import feed, pages, shards
@@ -20,7 +21,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "ingest")
     landed = pages.stream_pages(spark, Snapshot(spark, data_dir).path("api_pages"))
     await_all(*ingest.ingest_pages(landed, folder))
-    return union_all(
+    tables = (
         ingest.read_ingested(spark, folder, entity).select(
             "page_id",
             "record_no",
@@ -33,6 +34,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for entity in ingest.STREAMED
     )
+    return reduce(DataFrame.unionByName, tables)
 
 
 def stream_upsert_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of the feed's messages, each counted once; return them."""
     volume = messages.HourlyVolume(spark, scratch_folder(spark, "hourly-volume"))
     await_all(volume.start(_feed(spark, data_dir)))
-    return volume.counts.read(missing_ok=True)
+    return volume.read()
 
 
 def stream_reply_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Beyond this many groups, Spark sorts all input to build sketches. A week has 168 hours.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A stream that remembers every message id must keep its state on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -131,7 +136,8 @@ def stage(rows: DataFrame) -> Staged:
     spark = rows.sparkSession
     enclosing = _stage_folder.get()
     path = f"{enclosing}/{uuid.uuid4().hex}" if enclosing else scratch_folder(spark, "stage")
-    return write_parquet(rows, path)
+    rows.write.parquet(path)
+    return Staged(spark.read.schema(rows.schema).parquet(path))
 
 
 @contextmanager
@@ -149,12 +155,6 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             _stage_folder.reset(token)
 
 
-def write_parquet(rows: DataFrame, path: str) -> Staged:
-    """Write ``rows`` to a new folder, and return them as they lie there."""
-    rows.write.parquet(path)
-    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path))
-
-
 def local_rows(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

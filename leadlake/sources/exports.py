@@ -8,11 +8,13 @@ Each extract is a versioned folder, so replacing or extending it takes effect in
         _versions/00000002.json
       _manifests/batch-91ab.../Contacts.manifest.json
 
-Shards and manifests that another tool has put directly into the folder are read as well.
+Shards and manifests may also lie directly in the folder, for or from a tool that goes by file names
+alone. A replaced shard is never deleted. It is retired, by a suffix that no loader looks for.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
@@ -22,11 +24,13 @@ from pyspark.sql import functions as F
 
 from leadlake.model import Table
 from leadlake.operators import audit
-from leadlake.session import checkpoint, concurrently, local_rows
+from leadlake.session import local_rows, stage
 from leadlake.sources import manifests, shards
 from leadlake.sources.files import Folder
 from leadlake.sources.tables import VersionedFolder
 
+RETIRED = ".retired"
+
 
 class ExportFolder:
     """Writes extracts, seals them with an audit and a manifest, and reads them back."""
@@ -49,7 +53,8 @@ class ExportFolder:
         return self.extract(name).current().notes
 
     def is_sealed(self, name: str) -> bool:
-        return "manifest" in self.notes(name)
+        """Whether the extract's own job finished and audited it. A manifest does not tell."""
+        return self.notes(name).get("finished", False)
 
     def write(
         self,
@@ -68,6 +73,42 @@ class ExportFolder:
         (path,) = extract.paths([batch])
         count += shards.write_shards(rows, table, path, name, shard_size, count + 1)
         extract.publish(version, [*kept, batch], {**notes, "shards": count})
+        self._retire_superseded(extract)
+
+    def replace_in_place(
+        self, rows: DataFrame, table: Table, extracted_at: datetime, shard_size: int
+    ) -> None:
+        """Make ``rows`` the table's full extract, as sealed shards directly in the folder.
+
+        They are written and audited out of sight, so a failure changes nothing. Then the old
+        manifest goes first and the new one comes last: an extract with a manifest is whole.
+        """
+        name, root = table.entity, self._root
+        with root.temporary_subfolder("_incoming") as incoming:
+            draft = ExportFolder(self.spark, incoming)
+            draft.write(rows, table, shard_size=shard_size)
+            draft.seal({name: extracted_at}, shard_size)
+
+            extract = self.extract(name)
+            if (version := extract.current()).number:
+                extract.publish(version, [], {})
+            self._retire_superseded(extract)
+            present, shelf = root.names(), f"_retired/{extract.new_batch()}"
+            for pattern in (rf"{name}\.\w+\.json", rf"{name}_part_\d+\.csv"):
+                outdated = (file for file in present if re.fullmatch(pattern, file))
+                root.rename_all({file: f"{shelf}/{file}{RETIRED}" for file in outdated})
+
+            hidden, written = incoming.rpartition("/")[2], draft.extract(name).current()
+            batch = f"{hidden}/{name}/{written.batches[0]}"
+            fresh = (file for file in root.names(batch) if file.endswith(".csv"))
+            root.rename_all({f"{batch}/{file}": file for file in fresh})
+            root.rename(f"{hidden}/{written.notes['manifest']}", name + manifests.SUFFIX)
+
+    def _retire_superseded(self, extract: VersionedFolder) -> None:
+        for path in extract.superseded():
+            batch = Folder(self.spark, path)
+            outdated = (file for file in batch.names() if file.endswith(".csv"))
+            batch.rename_all({file: file + RETIRED for file in outdated})
 
     def seal(self, extracted_at: Mapping[str, datetime], shard_size: int | None) -> None:
         """Audit the named extracts and, only if all of them pass, write their manifests."""
@@ -75,26 +116,27 @@ class ExportFolder:
 
     def inspect(self, extracted_at: Mapping[str, datetime], shard_size: int | None) -> DataFrame:
         """Audit the named extracts as they are on disk; return what their manifests will list."""
-        files = self.files_of(*extracted_at)
-        steps = [
-            lambda: audit.require_passed(audit.gate(audit.file_findings(files))),
-            lambda: checkpoint(manifests.measure_shards(files)),
-        ]
-        _, measured = concurrently(self.spark, lambda step: step(), steps)
+        measures = manifests.shard_measures()
+        findings = stage(audit.file_findings(self.files_of(*extracted_at), **measures)).rows
+        audit.require_passed(audit.gate(findings))
+        measured = findings.select("file_name", shards.extract_name(), *measures)
         began = local_rows(
             self.spark, extracted_at.items(), "extract_name string, extracted_at_utc timestamp"
         )
         listed = manifests.with_extract_totals(measured).join(began, "extract_name")
         return listed.withColumn("shard_size", F.coalesce(F.lit(shard_size), "fullest_shard"))
 
-    def add_manifests(self, listed: DataFrame) -> None:
-        """Write the manifests of ``listed`` and attach each to its extract, in order of name."""
+    def add_manifests(self, listed: DataFrame, finished: bool = True) -> None:
+        """Write the manifests of ``listed`` and attach each to its extract, in order of name.
+
+        Only the job that wrote and audited an extract can say that it is ``finished``.
+        """
         batch = f"_manifests/{VersionedFolder.new_batch()}"
         for file in manifests.write_manifests(listed, f"{self.path}/{batch}"):
             extract = self.extract(file.removesuffix(manifests.SUFFIX))
             version = extract.current()
             if version.number:
-                notes = {**version.notes, "manifest": f"{batch}/{file}"}
+                notes = {**version.notes, "manifest": f"{batch}/{file}", "finished": finished}
                 extract.publish(version, version.batches, notes)
             elif not self._root.exists(file):
                 self._root.rename(f"{batch}/{file}", file)
@@ -105,8 +147,8 @@ class ExportFolder:
         return [path for extract in extracts for path in extract.paths(extract.current().batches)]
 
     def files_of(self, *names: str) -> DataFrame:
-        """The current shards of the named extracts."""
-        return shards.read_shard_files(self.spark, *self.shard_folders(*names))
+        """The current shards of the named extracts. As written, each has at least its header."""
+        return shards.read_shard_files(self.spark, *self.shard_folders(*names), with_empty=False)
 
     def files(self) -> DataFrame:
         """All current shards."""
@@ -117,7 +159,8 @@ class ExportFolder:
         """The entries of all current manifests."""
         noted = (self.notes(name).get("manifest") for name in self.extract_names())
         attached = [f"{self.path}/{manifest}" for manifest in noted if manifest]
-        return manifests.read_manifests(self.spark, *attached, *self._loose(manifests.SUFFIX))
+        loose = manifests.read_manifests(self.spark, *self._loose(manifests.SUFFIX))
+        return manifests.read_written_manifests(self.spark, *attached).unionByName(loose)
 
     def _loose(self, suffix: str) -> list[str]:
         """A glob for the files that lie directly in the folder; none if it would match nothing."""

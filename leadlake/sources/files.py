@@ -1,17 +1,21 @@
 """Listing, naming and small text files on whatever storage the Spark session can reach.
 
 Only names and short markers pass through here. Rows are always read and written by Spark jobs.
-The library overwrites no file, and deletes nothing but its own temporary folders.
+The library overwrites no file, and deletes nothing but folders that the same run has made.
 """
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from py4j.java_collections import JavaArray
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 
 # Reader options for files that people may have edited. On a mounted disk Hadoop keeps a checksum
 # beside each file that it wrote, and would refuse an edited one instead of letting it be audited.
@@ -20,14 +24,23 @@ EDITABLE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-CONCURRENT_RENAMES = 16
+# On an object store a rename is a slow copy. More than this many are shared out over tasks.
+RENAMES_PER_TASK = 100
+
+
+def file_names(spark: SparkSession, paths: JavaArray) -> list[str]:
+    """The last part of each path, fetched from the JVM in one call however many there are."""
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return [path.rpartition("/")[2] for path in sequence.mkString("\0").split("\0") if path]
 
 
 class Folder:
     """A folder on HDFS, an object store or a shared mount, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
+        self._made: set[str] = set()
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -44,13 +57,16 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._system.isFile(self._entry(name))
 
-    def names(self, subfolder: str = "", skip_empty: bool = False) -> list[str]:
+    def size(self, name: str) -> int:
+        return self._system.getFileStatus(self._entry(name)).getLen()
+
+    def names(self, subfolder: str = "") -> list[str]:
         """The names in a folder, sorted, without those that Spark regards as hidden."""
         if not self.exists(subfolder):
             return []
         entries = self._system.listStatus(self._entry(subfolder))
-        names = (entry.getPath().getName() for entry in entries if not skip_empty or entry.getLen())
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return sorted(name for name in file_names(self.spark, paths) if name[0] not in "._")
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._entry(name))
@@ -78,16 +94,69 @@ class Folder:
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def rename_all(self, new_names: Mapping[str, str]) -> None:
-        """Rename many files at once; on an object store each rename is a slow request."""
-        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
-            list(pool.map(self.rename, new_names.keys(), new_names.values()))
+        """Give any number of files other names, which must be free."""
+        for parent in {name.rpartition("/")[0] for name in new_names.values()}:
+            self._system.mkdirs(self._entry(parent))
+        if len(new_names) <= RENAMES_PER_TASK:
+            for name, new_name in new_names.items():
+                self.rename(name, new_name)
+            return
+        address = self._address_for_tasks()
+
+        def rename_each(rows: Iterator[Row]) -> None:
+            store, root = FileSystem.from_uri(address)
+            for row in rows:
+                old, new = store.get_file_info([f"{root}/{row.old}", f"{root}/{row.new}"])
+                # A retried task finds some of its files under their new names already.
+                if not new.is_file:
+                    store.move(old.path, new.path)
+                elif old.is_file:
+                    raise FileExistsError(new.path)
+
+        pairs = pa.table({"old": list(new_names), "new": list(new_names.values())})
+        tasks = math.ceil(len(new_names) / RENAMES_PER_TASK)
+        self.spark.createDataFrame(pairs).repartition(tasks, "old").foreachPartition(rename_each)
+
+    def create_from(self, files: DataFrame) -> None:
+        """Create this folder, with a file for each row of ``file_name`` and ``file_bytes``."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._entry(""))
+        address = self._address_for_tasks()
+
+        def write_each(rows: Iterator[Row]) -> None:
+            store, root = FileSystem.from_uri(address)
+            for name, content in rows:
+                if "/" in name:
+                    raise ValueError(f"{name!r} is a path, not a file name")
+                with store.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                    stream.write(content)
+
+        files.select("file_name", "file_bytes").foreachPartition(write_each)
+
+    def _address_for_tasks(self) -> str:
+        """The folder as PyArrow spells it, since Python tasks cannot call Hadoop's file systems."""
+        qualified = self._system.makeQualified(self._entry("")).toUri().toASCIIString()
+        return re.sub(r"\As3[an]:", "s3:", qualified)
+
+    def new_subfolder(self, purpose: str) -> str:
+        """A new random name for a subfolder. Only such subfolders can be removed."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def remove_subfolder(self, name: str) -> None:
+        if name not in self._made:
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._system.delete(self._entry(name), True)
+        self._made.remove(name)
 
     @contextmanager
     def temporary_subfolder(self, purpose: str) -> Iterator[str]:
         """Make a subfolder under a new random name, and delete just that when the block ends."""
-        name = f"{purpose}-{uuid.uuid4().hex}"
+        name = self.new_subfolder(purpose)
         self._system.mkdirs(self._entry(name))
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._system.delete(self._entry(name), True)
+            self.remove_subfolder(name)

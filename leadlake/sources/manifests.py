@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.functions import csv_text, times
+from leadlake.operators.joins import join_hot_keys
 from leadlake.params import as_utc
 from leadlake.session import local_rows
 from leadlake.sources import shards
@@ -29,10 +30,10 @@ ENTRY_SCHEMA = (
     "schema_fingerprint string, shard_size int, listed_rows bigint, listed_bytes bigint, "
     "listed_sha256 string"
 )
+_SHARD_SCHEMA = "struct<file: string, rows: bigint, bytes: bigint, sha256: string>"
 _DOCUMENT_SCHEMA = (
     "entity string, extracted_at_utc string, created_at_utc string, schema_fingerprint string, "
-    "shard_size int, "
-    "shards array<struct<file: string, rows: bigint, bytes: bigint, sha256: string>>"
+    f"shard_size int, shards array<{_SHARD_SCHEMA}>"
 )
 
 # The entities that are pulled again and again.
@@ -54,12 +55,34 @@ def read_entry_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_manifests(spark: SparkSession, *paths: str) -> DataFrame:
-    """The entries of the manifests among the given files and folders."""
+    """The entries of the manifests among the given files and folders, however they are laid out.
+
+    Each manifest is parsed as one row. :func:`read_written_manifests` has no such limit.
+    """
     if not paths:
         return local_rows(spark, [], ENTRY_SCHEMA)
     reader = spark.read.schema(_DOCUMENT_SCHEMA).options(mode="FAILFAST", **EDITABLE_FILES)
     documents = reader.json(list(paths), multiLine=True, pathGlobFilter=f"*{SUFFIX}")
-    return documents.withColumn("shard", F.explode("shards")).select(
+    return _entries(documents.withColumn("shard", F.explode("shards")))
+
+
+def read_written_manifests(spark: SparkSession, *paths: str) -> DataFrame:
+    """The entries of manifests as :func:`write_manifests` lays them out, read line by line."""
+    if not paths:
+        return local_rows(spark, [], ENTRY_SCHEMA)
+    text = spark.read.options(**EDITABLE_FILES).text(list(paths))
+    lines = text.select(F.col("_metadata.file_path").alias("manifest"), "value")
+    is_head, strict = F.col("value").endswith("["), {"mode": "FAILFAST"}
+    head = F.from_json(F.concat("value", F.lit("]}")), _DOCUMENT_SCHEMA, strict)
+    heads = lines.where(is_head).select("manifest", head.alias("head"))
+    listed = lines.where(~is_head & (F.col("value") != "]}"))
+    shard = F.from_json(F.rtrim("value", F.lit(",")), _SHARD_SCHEMA, strict)
+    headed = join_hot_keys(listed, heads, "manifest", ["value"], "left")
+    return _entries(headed.select("head.*", shard.alias("shard")))
+
+
+def _entries(listed: DataFrame) -> DataFrame:
+    return listed.select(
         F.col("shard.file").alias("file_name"),
         F.col("entity").alias("extract_name"),
         times.parse_iso_time(F.col("extracted_at_utc")).alias("extracted_at_utc"),
@@ -72,24 +95,28 @@ def read_manifests(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
-def measure_shards(files: DataFrame) -> DataFrame:
-    """What a manifest records of each file.
+def shard_measures() -> dict[str, Column]:
+    """What a manifest records of a file that has its ``header`` beside it.
 
     Rows are counted as a bulk loader would: physical lines, less the header.
     """
     content = F.col("file_bytes")
     unterminated = F.substring(content, -1, 1) != F.lit(b"\n")
     lines = csv_text.count_bytes(content, "\n") + unterminated.cast("int")
-    return shards.with_header(files).select(
-        "file_name",
-        shards.extract_name(),
-        F.greatest(lines - 1, F.lit(0)).alias("row_count"),
-        F.octet_length(content).cast("long").alias("byte_count"),
-        F.sha2(content, 256).alias("sha256"),
-        F.sha2(F.array_join("header", "\n"), 256).alias("header_fingerprint"),
-        "header",
-        "modified_at_utc",
-    )
+    return {
+        "row_count": F.greatest(lines - 1, F.lit(0)),
+        "byte_count": F.octet_length(content).cast("long"),
+        "sha256": F.sha2(content, 256),
+        "header_fingerprint": F.sha2(F.array_join("header", "\n"), 256),
+        "header": F.col("header"),
+        "modified_at_utc": F.col("modified_at_utc"),
+    }
+
+
+def measure_shards(files: DataFrame) -> DataFrame:
+    """Each file's name, its extract and its :func:`shard_measures`."""
+    measures = (measure.alias(name) for name, measure in shard_measures().items())
+    return shards.with_header(files).select("file_name", shards.extract_name(), *measures)
 
 
 def with_extract_totals(measured: DataFrame) -> DataFrame:
@@ -107,7 +134,7 @@ def with_extract_totals(measured: DataFrame) -> DataFrame:
         F.max("row_count").alias("fullest_shard"),
         F.min("modified_at_utc").alias("first_written_utc"),
     )
-    return measured.drop("header").join(extracts, "extract_name")
+    return join_hot_keys(measured.drop("header"), extracts, "extract_name", ["file_name"])
 
 
 def write_manifests(listed: DataFrame, path: str) -> list[str]:

@@ -11,7 +11,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.errors import JobError
 from leadlake.functions import json_values, text, times
 from leadlake.functions.binding import let
 from leadlake.sources.landed import file_stream, read_landed, stream_landed
@@ -21,9 +20,6 @@ PAGE_SCHEMA = (
     "conversation_id string, contact_id string, payload string"
 )
 
-# More than ten years of hourly pulls. A job refuses more rather than plan for each.
-MOST_PULLS = 100_000
-
 _JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -72,16 +68,19 @@ def _pages_from_files(files: DataFrame) -> DataFrame:
     )
 
 
-def pull_times(pages: DataFrame, entity: str | None = None) -> list[datetime]:
-    """The pulls of all pages, or of one entity's, oldest first: one per run of the API client."""
-    if entity:
-        pages = pages.where(F.col("entity") == entity)
-    pulls = pages.select(F.unix_micros("extracted_at_utc")).distinct().take(MOST_PULLS + 1)
-    if len(pulls) > MOST_PULLS:
-        raise JobError(f"over {MOST_PULLS} pulls: all pages of a pull must share its time")
+def pull_times(waiting: DataFrame) -> list[datetime]:
+    """The pulls of the pages that a job has yet to apply, oldest first, to plan one step each."""
+    pulls = waiting.select(F.unix_micros("extracted_at_utc")).distinct().collect()
     return sorted(times.instant_of(micros) for (micros,) in pulls)
 
 
+def latest_pull(pages: DataFrame, entity: str) -> datetime | None:
+    """The newest pull that has a page of the entity."""
+    own = pages.where(F.col("entity") == entity)
+    (micros,) = own.agg(F.unix_micros(F.max("extracted_at_utc"))).first()
+    return None if micros is None else times.instant_of(micros)
+
+
 def _opened(json: Column, page_type: str) -> Column:
     """``json`` as a ``page_type``, in an array of one; null unless all of it is valid JSON.
 

@@ -20,7 +20,7 @@ from leadlake.functions import csv_text, times
 from leadlake.model import Field, Kind, Table
 from leadlake.params import as_utc, positive
 from leadlake.session import local_rows
-from leadlake.sources.files import EDITABLE_FILES, Folder
+from leadlake.sources.files import EDITABLE_FILES, Folder, file_names
 from leadlake.sources.landed import read_landed, stream_landed
 
 FILE_SCHEMA = "file_name string, modified_at_utc timestamp, file_bytes binary"
@@ -41,19 +41,25 @@ def stream_shard_table(
     return stream_landed(spark, path, FILE_SCHEMA, files_per_batch, spread_by="file_name")
 
 
-def read_shard_files(spark: SparkSession, *paths: str) -> DataFrame:
+def read_shard_files(spark: SparkSession, *paths: str, with_empty: bool = True) -> DataFrame:
     """The CSV files among the given files, folders and globs.
 
-    A file is opened only if its bytes are used. Spark passes over files of no bytes at all.
+    A file is opened only if its bytes are used. Spark lists files of no bytes at all but never
+    scans them, so they are added from its listing, without a time.
     """
     if not paths:
         return local_rows(spark, [], FILE_SCHEMA)
-    files = spark.read.load(list(paths), "binaryFile", pathGlobFilter="*.csv", **EDITABLE_FILES)
-    return files.select(
+    found = spark.read.load(list(paths), "binaryFile", pathGlobFilter="*.csv", **EDITABLE_FILES)
+    files = found.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("modificationTime").alias("modified_at_utc"),
         F.col("content").alias("file_bytes"),
     )
+    if not with_empty:
+        return files
+    listed = [(name, None, b"") for name in file_names(spark, found._jdf.inputFiles())]
+    empty = local_rows(spark, listed, FILE_SCHEMA).join(files, "file_name", "left_anti")
+    return files.unionByName(empty)
 
 
 def extract_name() -> Column:
@@ -188,7 +194,10 @@ def write_shards(
     )
 
     folder = Folder(spark, path)
-    written = sorted(folder.names(skip_empty=True), key=_task_and_file_number)
+    written = sorted(folder.names(), key=_task_and_file_number)
+    # The first task, and only that, leaves a file even if it has no rows.
+    if written and not folder.size(written[0]):
+        del written[0]
 
     def shard_name(index: int) -> str:
         return f"{extract}_part_{first_number + index:08d}.csv"

@@ -5,10 +5,12 @@ file name the batches that now make up the table::
 
     crm_contacts/
       batch-5f0c.../part-00000.snappy.parquet
-      _versions/00000001.json
+      delta-91ab.../part-00000.snappy.parquet
+      _versions/00000002.json
 
-A job that stops before its marker leaves the table as it was, and a reader keeps the version
-that it opened. One writer per table at a time is assumed.
+A delta is a batch whose rows replace earlier ones with the same key, so an upsert writes only its
+own rows. A job that stops before its marker leaves the table as it was, and a reader keeps the
+version that it opened. One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
@@ -18,14 +20,25 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlake.session import Staged, local_rows, write_parquet
+from leadlake.operators import merge
+from leadlake.session import Staged, local_rows
 from leadlake.sources.files import Folder
 
+BATCH, DELTA = "batch", "delta"
+# Beyond this many appended batches, or deltas, the smaller ones are combined into one.
+MOST_BATCHES = 8
+# If the deltas then hold this share of the table's rows, the whole table is rewritten instead.
+DELTA_SHARE = 0.2
+# For how many further versions a stream keeps a superseded batch, for readers that still use it.
+KEPT_VERSIONS = 12
+
 
 @dataclass(frozen=True)
 class Version:
@@ -46,6 +59,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._folder = Folder(spark, path)
         self._markers = Folder(spark, f"{path}/_versions")
 
     def current(self) -> Version:
@@ -69,15 +83,15 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The batch folders that do not count, for a retention policy to clear between runs."""
-        others = set(Folder(self.spark, self.path).names()) - set(self.current().batches)
-        return self.paths(sorted(name for name in others if name.startswith("batch-")))
+        others = set(self._folder.names()) - set(self.current().batches)
+        return self.paths(sorted(name for name in others if name.startswith((BATCH, DELTA))))
 
     def paths(self, batches: Sequence[str]) -> list[str]:
         return [f"{self.path}/{batch}" for batch in batches]
 
     @staticmethod
     def new_batch() -> str:
-        return f"batch-{uuid.uuid4().hex}"
+        return f"{BATCH}-{uuid.uuid4().hex}"
 
 
 class StoredTable(VersionedFolder):
@@ -93,6 +107,13 @@ class StoredTable(VersionedFolder):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.seed = seed
+        # The batches written through this object, each with the last version that it counted in.
+        self._written: dict[str, int | None] = {}
+
+    def publish(self, previous: Version, batches: Sequence[str], notes: dict[str, Any]) -> Version:
+        version = super().publish(previous, batches, notes)
+        self._written |= {batch: version.number for batch in batches if batch in self._written}
+        return version
 
     def current(self) -> Version:
         version = super().current()
@@ -113,8 +134,11 @@ class StoredTable(VersionedFolder):
         version = self.current()
         if version == Version() and not missing_ok:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        seed = [version.notes["seed"]] if "seed" in version.notes else []
-        return self._scan(seed + self.paths(version.batches))
+        if not (deltas := [batch for batch in version.batches if batch.startswith(DELTA)]):
+            return self._before_deltas(version)
+        key, sizes = version.notes["key"], version.notes["sizes"]
+        changes = Staged(self._latest_rows(deltas, key), sum(sizes[delta] for delta in deltas))
+        return merge.upsert(self._before_deltas(version), changes, key).select(*self.schema.names)
 
     def count(self) -> int:
         """The number of rows in the table's files; 0 if it does not exist."""
@@ -123,27 +147,89 @@ class StoredTable(VersionedFolder):
     def read_batches(self, batches: Sequence[str]) -> DataFrame:
         return self._scan(self.paths(batches))
 
-    def replace(self, rows: DataFrame, notes: dict[str, Any] | None = None) -> Staged:
+    def replace(self, rows: DataFrame) -> Staged:
         """Make ``rows`` the whole table, and return them as written."""
-        version, batch = self.current(), self.new_batch()
-        written = self._write(rows, batch)
-        self.publish(version, [batch], notes or {})
+        version = self.current()
+        batch, written = self._write(rows, BATCH)
+        self.publish(version, [batch], {})
         return written
 
     def append(self, rows: DataFrame) -> Staged:
         """Add ``rows`` to the table, and return them as written."""
-        version, batch = self.current(), self.new_batch()
-        written = self._write(rows, batch)
-        if written.count:
-            self.publish(version, [*version.batches, batch], version.notes)
-        else:
+        return self._add(rows, BATCH)
+
+    def upsert(self, rows: DataFrame, key: str) -> Staged:
+        """Let ``rows``, one per key, replace or join the stored ones; return them as written."""
+        return self._add(rows, DELTA, key=key)
+
+    def compact(self) -> None:
+        """Rewrite the table as one batch, so that readers need not apply any deltas."""
+        self.replace(self.read())
+
+    def retire(self) -> None:
+        """Delete the batches that this very object wrote, once they have long ceased to count.
+
+        A stream calls this after each of its batches, and so does not fill the disk. What other
+        runs have left behind is only listed, by :meth:`superseded`.
+        """
+        version = self.current()
+        for batch, last_counted in list(self._written.items()):
+            expired = last_counted is None or last_counted + KEPT_VERSIONS < version.number
+            if expired and batch not in version.batches:
+                self._folder.remove_subfolder(batch)
+                del self._written[batch]
+
+    def _add(self, rows: DataFrame, kind: str, **notes: str) -> Staged:
+        version = self.current()
+        batch, written = self._write(rows, kind)
+        if not written.count:
             self.create()
+            return written
+        sizes = {**version.notes.get("sizes", {}), batch: written.count}
+        notes = {**version.notes, **notes, "sizes": sizes}
+        version = self.publish(version, [*version.batches, batch], notes)
+        if sum(batch.startswith(kind) for batch in sizes) > MOST_BATCHES:
+            self._combine(version, kind)
         return written
 
+    def _combine(self, version: Version, kind: str) -> None:
+        sizes = version.notes["sizes"]
+        parts = [batch for batch in sizes if batch.startswith(kind)]
+        n_rows = sum(sizes[part] for part in parts)
+        if kind == DELTA and n_rows >= DELTA_SHARE * self._before_deltas(version).count():
+            self.compact()
+            return
+        # A batch that is larger than all later ones together stays, so a row is seldom rewritten.
+        while len(parts) > 2 and 2 * sizes[parts[0]] > n_rows:
+            n_rows -= sizes[parts.pop(0)]
+        if kind == DELTA:
+            batch, written = self._write(self._latest_rows(parts, version.notes["key"]), kind)
+        else:
+            batch, written = self._write(self.read_batches(parts), kind)
+        others = [other for other in version.batches if other not in parts]
+        sizes = {other: sizes[other] for other in others if other in sizes} | {batch: written.count}
+        self.publish(version, [*others, batch], {**version.notes, "sizes": sizes})
+
+    def _before_deltas(self, version: Version) -> DataFrame:
+        seed = [version.notes["seed"]] if "seed" in version.notes else []
+        return self._scan(seed + self.paths([b for b in version.batches if b.startswith(BATCH)]))
+
+    def _latest_rows(self, deltas: Sequence[str], key: str) -> DataFrame:
+        if len(deltas) == 1:
+            return self.read_batches(deltas)
+        numbered = (
+            self.read_batches([delta]).withColumn("_delta_no", F.lit(number))
+            for number, delta in enumerate(deltas)
+        )
+        return merge.last_per_key(reduce(DataFrame.unionByName, numbered), key, ["_delta_no"])
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return local_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, batch: str) -> Staged:
-        return write_parquet(rows.select(*self.schema.names), f"{self.path}/{batch}")
+    def _write(self, rows: DataFrame, kind: str) -> tuple[str, Staged]:
+        batch = self._folder.new_subfolder(kind)
+        self._written[batch] = None
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/{batch}")
+        return batch, Staged(self.read_batches([batch]))

@@ -59,13 +59,15 @@ class IncrementUpserts:
 
         named = files.select("*", shards.extract_name())
         judged = join_hot_keys(named, verdicts, "extract_name", ["file_name"])
-        screened = screen_shards(judged.where("passed"), self.table)
+        screened = screen_shards(judged.where(F.col("passed")), self.table)
         screened.set_aside(self.store)
 
         key = self.table.key
         rows = screened.accepted.withColumn("increment_name", shards.extract_name())
         counting = merge.first_per_key(rows, [key, "increment_name"], shards.FILE_ORDER)
         upsert_rows(self.current, merge.last_per_key(counting, key, ["increment_name"]), key)
+        self.current.retire()
+        self.verdicts.retire()
 
     def _record(self, verdicts: DataFrame) -> None:
         """Keep a batch's verdicts. Those of a replayed batch are all known already."""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadlake import model
 from leadlake.functions import times
 from leadlake.jobs import load
-from leadlake.operators.joins import join_hot_keys, union_all
+from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.replies import is_waiting, message_moments, reply_times
-from leadlake.session import Staged, stage
+from leadlake.session import Staged, stage, temporary_stages
 from leadlake.sources.tables import StoredTable
-from leadlake.streaming.runner import for_each_batch
+from leadlake.streaming.runner import for_each_batch, resumable
 from leadlake.warehouse import WarehouseStore
 
 
@@ -20,42 +21,64 @@ def append_messages(
     feed: DataFrame, store: WarehouseStore, every: str | None = None
 ) -> StreamingQuery:
     """Store each message of the feed exactly once. The table's own keys are the only state."""
-    checkpoint = f"{store.path}/_checkpoints/message_feed"
-    return for_each_batch(
-        feed, lambda batch: load.append_new_messages(batch, store), checkpoint, every
-    )
+    stored = store.table(model.MESSAGES)
+
+    def apply(batch: DataFrame) -> None:
+        load.append_new_keys(stored, batch, "message_id", ["feed_no"])
+        stored.retire()
+
+    return for_each_batch(feed, apply, f"{store.path}/_checkpoints/message_feed", every)
 
 
 class HourlyVolume:
     """Message counts per hour of sending, direction and type, with each message counted once.
 
-    ``seen`` gains each message the first time it comes. ``counts`` notes how many batches of
-    ``seen`` it has added up, so whatever a stop interrupts is completed, and never repeated.
+    Spark's state store remembers the ids, so a batch costs what its own messages cost. Each row
+    of ``counts`` names the last batch added to it, so a batch that comes again is not added twice.
     """
 
-    _SLOT = "hour_start_utc timestamp, direction string, message_type string"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.seen = StoredTable(spark, f"{folder}/seen", f"message_id string, {self._SLOT}")
-        self.counts = StoredTable(spark, f"{folder}/counts", f"{self._SLOT}, msg_count bigint")
+        self.counts = StoredTable(
+            spark,
+            f"{folder}/counts",
+            "hour_start_utc timestamp, direction string, message_type string, msg_count bigint, "
+            "batch_id bigint",
+        )
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         hour = times.hour_start("date_added_utc").alias("hour_start_utc")
-        slotted = feed.select("message_id", "feed_no", hour, "direction", "message_type")
-        return for_each_batch(slotted, self.apply, f"{self.folder}/_checkpoint", every)
-
-    def apply(self, batch: DataFrame) -> None:
-        load.append_new_keys(self.seen, batch, "message_id", ["feed_no"])
-
-        batches = self.seen.current().batches
-        if uncounted := batches[self.counts.current().notes.get("batches_counted", 0) :]:
-            slot = self.seen.schema.names[1:]
-            new = self.seen.read_batches(uncounted).dropna(subset=["hour_start_utc", "direction"])
-            ones = new.select(*slot, F.lit(1).alias("msg_count"))
-            merged = union_all([self.counts.read(missing_ok=True), ones])
-            totals = merged.groupBy(*slot).agg(F.sum("msg_count").alias("msg_count"))
-            self.counts.replace(totals, {"batches_counted": len(batches)})
+        # In a stream the current time is that of the batch, and stays the same if it is replayed.
+        new_messages = (
+            feed.withColumn("batch_time", F.current_timestamp())
+            .groupBy("message_id")
+            .agg(
+                F.min_by(F.struct(hour, "direction", "message_type"), "feed_no").alias("slot"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+            .where(F.col("is_new"))
+            .select("slot.*")
+        )
+        writer = resumable(new_messages, f"{self.folder}/_checkpoint", every)
+        return writer.outputMode("update").foreachBatch(self._add).start()
+
+    def read(self) -> DataFrame:
+        return self.counts.read(missing_ok=True).drop("batch_id")
+
+    def _add(self, messages: DataFrame, batch_id: int) -> None:
+        slot = messages.columns
+        placed = messages.dropna(subset=["hour_start_utc", "direction"])
+        with temporary_stages(messages.sparkSession):
+            # Even a replayed batch must be read to its end, since that is what updates the state.
+            new = stage(placed.groupBy(*slot).agg(F.count("*").alias("msg_count"))).rows
+            stored = self.counts.read(missing_ok=True)
+            if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+                self.counts.replace(
+                    stored.unionByName(new.withColumn("batch_id", F.lit(batch_id)))
+                    .groupBy(*slot)
+                    .agg(F.sum("msg_count").alias("msg_count"), F.max("batch_id").alias("batch_id"))
+                )
+        self.counts.retire()
 
 
 class ReplyState:
@@ -89,7 +112,7 @@ class ReplyState:
         earlier = self._remembered(stage(moments.select(key).distinct()))
         delay = times.seconds_between("first_inbound_utc", "first_outbound_after_utc")
         derived = {"response_seconds": delay, "is_waiting": is_waiting()}
-        changed = stage(reply_times(union_all([moments, earlier])).withColumns(derived))
+        changed = stage(reply_times(moments.unionByName(earlier)).withColumns(derived))
 
         # Openers go first: a replay may list one twice, which is harmless, but must not lose one.
         firsts = changed.select(key, "first_inbound_utc")
@@ -97,6 +120,8 @@ class ReplyState:
         is_answer_or_later = (F.col("sent_utc") > F.col("first_inbound_utc")).eqNullSafe(True)
         self.openers.append(sent.where(~is_answer_or_later).select(key, "sent_utc"))
         load.upsert_rows(self.state, changed.rows, key)
+        self.openers.retire()
+        self.state.retire()
 
     def _remembered(self, touched: Staged) -> DataFrame:
         """The earlier moments of the touched conversations that can still affect their state."""
@@ -112,4 +137,4 @@ class ReplyState:
             .dropna()
         )
         openers = join_hot_keys(openers, touched, key, ["sent_utc"], "left_semi")
-        return union_all([extremes, openers])
+        return extremes.unionByName(openers)

@@ -14,7 +14,9 @@ from leadlake.model import Table
 from leadlake.params import as_utc
 from leadlake.sources.tables import StoredTable
 
-REJECTED_SCHEMA = "origin string, row_no bigint, reason string, content string"
+REJECTED_SCHEMA = (
+    "digest string, origin string, row_no bigint, reason string, column_name string, content string"
+)
 
 
 class WarehouseStore:
@@ -45,6 +47,7 @@ class Warehouse:
     """One state of the tables, together with the instant that reports take as now.
 
     Each table is opened once, on first use, so later writes to the store do not show through.
+    A run of many reports can set ``threads`` to the messages added up per conversation.
     """
 
     def __init__(
@@ -55,6 +58,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.as_of = as_utc(as_of)
+        self.threads: DataFrame | None = None
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
@@ -70,13 +74,15 @@ class Warehouse:
                 self._opened[table.name] = self._open_table(table)
             return self._opened[table.name]
 
-    def where(self, table: Table, condition: Column) -> Warehouse:
-        """The same state with one table narrowed, so that a view scans only what is asked for."""
+    def narrowed(self, table: Table, rows: DataFrame) -> Warehouse:
+        """The same state with only some ``rows`` of one table, for a view of just those."""
 
         def open_table(wanted: Table) -> DataFrame:
-            return self.rows(wanted).where(condition) if wanted == table else self.rows(wanted)
+            return rows if wanted == table else self.rows(wanted)
 
-        return Warehouse(self.spark, open_table, self.as_of)
+        part = Warehouse(self.spark, open_table, self.as_of)
+        part.threads = None if table is model.MESSAGES else self.threads
+        return part
 
     def days_ago(self, days: float) -> datetime:
         return self.as_of - timedelta(days=days)

@@ -247,9 +247,13 @@ def opened(page: dict) -> tuple[str, list[tuple[int, dict]]]:
 
 @cache
 def csv_rows(content: bytes) -> list[list[str]]:
-    """Read a file one character at a time."""
+    return [cells for cells, _ in csv_records(content)]
+
+
+def csv_records(content: bytes) -> list[tuple[list[str], str]]:
+    """Read a file one character at a time, into each row's cells and text."""
     text = content.decode("utf-8-sig", "replace")
-    rows, row, cell, quoted, place = [], [], None, False, 0
+    rows, row, cell, quoted, place, start = [], [], None, False, 0, 0
     while place < len(text):
         one, two = text[place], text[place : place + 2]
         place += 2 if two == ('""' if quoted else "\r\n") else 1
@@ -262,11 +266,12 @@ def csv_rows(content: bytes) -> list[list[str]]:
         elif one == ",":
             row, cell = [*row, cell or ""], None
         elif one == "\n" or two == "\r\n":
-            rows.append([*row, cell or ""] if row or cell is not None else [])
-            row, cell = [], None
+            line = text[start : place - (1 if one == "\n" else 2)]
+            rows.append(([*row, cell or ""] if line else [], line))
+            row, cell, start = [], None, place
         else:
             cell = (cell or "") + one
-    return rows + ([[*row, cell or ""]] if row or cell is not None else [])
+    return rows + ([([*row, cell or ""], text[start:])] if text[start:] else [])
 
 
 def header_of(file: dict) -> list[str]:
@@ -692,7 +697,59 @@ class Expected:
                     state[key] = pick(row, table.columns) | {"increment_name": name}
         return state.values()
 
-    def preload_funnel(self):
+    def build_deal_history(self):
+        table, states = model.OPPORTUNITIES, defaultdict(list)
+        for row in self._table(table.name):
+            states[row[table.key]].append((None, row))
+        for name in sorted(row["extract_name"] for row in self.audit_gate() if row["passed"]):
+            if name.startswith("Opportunities_inc_"):
+                for key, row in first_by_key(table, self._accepted(name, table)).items():
+                    states[key].append((name, row))
+
+        def tracked(state: tuple) -> dict:
+            names = "board_id stage_id assigned_to_user_id opp_status monetary_value"
+            return {n: None if value == "" else value for n, value in pick(state[1], names).items()}
+
+        for key, in_turn in states.items():
+            openers = [next(run) for _, run in groupby(in_turn, tracked)]
+            times = [row["extracted_at_utc"] for _, row in openers] + [None]
+            for number, state in enumerate(openers, start=1):
+                yield tracked(state) | {
+                    "opportunity_id": key,
+                    "version_no": number,
+                    "valid_from_utc": times[number - 1],
+                    "valid_to_utc": times[number],
+                    "increment_name": state[0],
+                }
+
+    def rejected_rows(self):
+        for file in self._table("csv_shards"):
+            table = model.ENTITIES.get(extract_of(file["file_name"]).partition("_inc_")[0])
+            header, records = header_of(file), csv_records(file["file_bytes"])[1:] if table else []
+            for row_no, (row, line) in enumerate(records, start=2):
+                cells = dict(zip(header, row, strict=False))
+                required = [field for field in table.fields if field.required]
+                nulls = [f.name for f in required if typed(f, cells.get(f.header, "")) is None]
+                found = pick(file, "file_name") | {"entity": table.entity, "row_no": row_no}
+                if len(row) != len(header):
+                    yield found | {"reason": "wrong_width", "column_name": None, "csv_line": line}
+                elif nulls:
+                    reason = "missing_key" if table.key in nulls else "missing_required"
+                    yield found | {"reason": reason, "column_name": nulls[0], "csv_line": line}
+
+    def refresh_export_folder(self):
+        keys = [("Conversations", row["conversation_id"]) for row in self.extract_conversations()]
+        for name, files in self._extracts().items():
+            if name != "Conversations":
+                rows = (row for file in files for _, row in data_rows(file))
+                keys += [(name, "".join(row[:1]) or None) for row in rows]
+        for (name, key), copies in Counter(keys).items():
+            yield {"extract_name": name, "row_id": key, "copies": copies}
+
+    def preload_funnel_by_source(self):
+        return self.preload_funnel("lead_date lead_source")
+
+    def preload_funnel(self, keys: str = "lead_date"):
         def rows(entity: str):
             for file in self._extracts()[entity]:
                 for _, row in data_rows(file):
@@ -703,23 +760,29 @@ class Expected:
                 r["ContactId"] for r in rows(entity) if not column or r[column].lower() in statuses
             }
 
-        added = [(row["ContactId"], as_iso_time(row["DateAddedUtc"])) for row in rows("Contacts")]
-        days = {key: time.date() for key, time in added if key and time and time >= ago(days=90)}
+        added = [(row, as_iso_time(row["DateAddedUtc"])) for row in rows("Contacts")]
+        groups = {
+            row["ContactId"]: (time.date(), row["Source"] or "(unknown)")[: len(keys.split())]
+            for row, time in added
+            if row["ContactId"] and time and time >= ago(days=90)
+        }
         threads = [(row["ConversationId"], row["ContactId"]) for row in rows("Conversations")]
         owners = dict(filter(all, threads))
         inbound = [row for row in rows("ConversationMessages") if row["Direction"] == "inbound"]
         reached = {
-            "leads_created": set(days),
+            "leads_created": set(groups),
             "engaged": {owners.get(row["ConversationId"], row["ContactId"]) for row in inbound},
             "booked": contacts_with("Appointments"),
             "showed": contacts_with("Appointments", "AppointmentStatus", *SHOWED_STATUSES),
             "opps_created": contacts_with("Opportunities"),
             "opps_won": contacts_with("Opportunities", "Status", "won"),
         }
-        for day in {None, *days.values()} if days else ():
-            leads = {key for key in days if day in (None, days[key])}
+        overall = (None, "(all sources)")
+        for group in {overall, *groups.values()} if groups else ():
+            leads = {key for key in groups if group in (overall, groups[key])}
             counts = {stage: len(leads & contacts) for stage, contacts in reached.items()}
-            yield {"lead_date": day, "engaged_pct": 100 * counts["engaged"] / len(leads)} | counts
+            rate = {"engaged_pct": 100 * counts["engaged"] / len(leads)}
+            yield dict(zip(keys.split(), group, strict=False)) | rate | counts
 
     def exported_lines(self):
         for table in (model.CONTACTS, model.CONVERSATIONS, model.MESSAGES):

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadlake import Warehouse, model
-from leadlake.jobs import export, quality, reporting
+from leadlake.jobs import export, quality, reporting, tags
 from leadlake.jobs.propensity import ReplyModel
 from leadlake.queries import plain_sql
 from leadlake.queries.snapshot import Snapshot
@@ -71,6 +72,28 @@ def test_an_export_reports_which_tables_pass_the_audit(spark, exports):
     assert verdicts == {"Contacts": True, "Conversations": True, "ConversationMessages": False}
 
 
+def test_single_files_are_audited_line_by_line(spark, exports):
+    state = warehouse_of(
+        spark,
+        contacts=[{"city": 'Caf\xe9, "Old Town"'}],
+        conversations=[{"contact_name": "padded "}],
+        messages=[{"body": "two\r\nlines"}],
+    )
+    verdicts = export.export_tables(state, exports, shard_size=None)
+    assert verdicts == {"Contacts": True, "Conversations": False, "ConversationMessages": False}
+
+
+def test_an_audience_goes_by_the_stored_bridge_and_a_barred_tag_wins(spark, store, tmp_path):
+    stale = [{"contact_id": k, "date_updated_utc": ago(days=100), "tag_list": "x"} for k in "abc"]
+    fill_store(store, contacts=[*stale, {"contact_id": "d"}])
+    pairs = [{"contact_id": key, "tag_slug": tag} for key, tag in ("ay", "ax", "bx", "bz", "dx")]
+    store.table(model.CONTACT_TAGS).replace(table_frame(spark, model.CONTACT_TAGS, pairs))
+    folder = str(tmp_path / "campaign")
+    audience = tags.reengagement_audience(store, folder, [" X", "y", "z"], ["Z"], as_of=NOW)
+    assert tuples(audience, "contact_id", "decay_bucket", "matched_tags") == [("a", "Cold", "x|y")]
+    assert tuples(reporting.read_report(spark, folder, "owners")) == [(None, 1)]
+
+
 def test_history_is_backfilled_window_by_window(spark, tmp_path):
     ages = {"new": 1, "edge": 7, "old": 20, "ancient": 200}
     state = warehouse_of(
@@ -108,3 +131,17 @@ def test_a_saved_model_scores_new_leads_and_names_the_tags_that_matter(spark, tm
     )
     a, b, c, d = (score for _, score in tuples(saved.score(rows)))
     assert 1 > a == b > 0.7 > c > 0.3 > d > 0
+
+
+def test_a_model_weighs_every_one_of_very_many_tags_and_scores_every_lead(spark):
+    # Each tag is on two contacts, who either both replied or both did not.
+    contacts = spark.range(120_000).select(
+        F.col("id").cast("string").alias("contact_id"),
+        F.floor(F.col("id") / 2).cast("string").alias("tag_list"),
+        F.lit("web").alias("lead_source"),
+        (F.col("id") % 4 < 2).alias("engaged"),
+    )
+    fitted = ReplyModel.fit(contacts)
+    assert fitted.weights.count() == 60_002
+    is_right = F.col("engaged") == (F.col("reply_probability") > 0.5)
+    assert fitted.score(contacts, "engaged").where(is_right).count() == 120_000

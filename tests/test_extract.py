@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.errors import AuditError, JobError
-from leadlake.jobs import extract
+from leadlake.jobs import extract, quality
 from leadlake.jobs.increments import extract_increments
 from leadlake.sources import entities, manifests
 from leadlake.sources.exports import ExportFolder
@@ -53,6 +55,51 @@ def test_a_stopped_extract_resumes_without_losing_or_doubling(spark, exports, ma
     assert is_sealed_correctly(exports)
 
 
+def test_a_manifest_built_for_a_stopped_extract_does_not_end_it(spark, exports):
+    with stopping_at(VersionedFolder, "publish", 2):
+        run(spark, exports, pages_per_step=1)
+    quality.build_manifests(exports.files(), exports.manifest_entries(), exports)
+    assert exported_keys(exports) == ALL_KEYS[:2] and not exports.is_sealed("Contacts")
+    run(spark, exports)
+    assert exported_keys(exports) == ALL_KEYS and is_sealed_correctly(exports)
+
+
+def test_a_refreshed_folder_shows_a_loader_only_the_new_shards(spark, exports):
+    run(spark, exports, shard_size=2)
+    folder = Path(exports.path)
+    outdated = {"Contacts_part_7.csv": b"Id\r\nold\r\n", "Contacts.checkpoint.json": b"{}"}
+    others = {"Contacts_inc_20240131T090000Z_part_1.csv": b"Id\r\n", "ContactsB_part_1.csv": b""}
+    for name, content in (outdated | others).items():
+        (folder / name).write_bytes(content)
+
+    for pages in (PAGES, PAGES[:1]):
+        extract.refresh_export_folder(pages_of(spark, *pages), entities.CONTACTS, exports, 4)
+    found = {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*.csv")}
+    new_rows = brute_force.csv_rows(found.pop("Contacts_part_00000001.csv"))
+    assert [row[0] for row in new_rows] == ["ContactId", "c0a", "c0b"] and found == others
+    assert [path.name for path in folder.glob("*.json")] == ["Contacts.manifest.json"]
+    listed = tuples(exports.manifest_entries(), "file_name", "listed_rows")
+    assert listed == [("Contacts_part_00000001.csv", 2)]
+    assert set(outdated.values()) <= set(contents_of(folder / "_retired").values())
+
+    before, faulty = contents_of(folder), spark.range(1).select(F.lit(" padded").alias("city"))
+    with pytest.raises(AuditError):
+        exports.replace_in_place(faulty, model.CONTACTS, PULLS[0], 4)
+    assert contents_of(folder) == before
+
+
+def test_a_dimension_is_extracted_after_any_number_of_pulls(spark, exports):
+    history = spark.range(100_001).select(
+        F.col("id").alias("page_id"),
+        F.lit("users").alias("entity"),
+        F.timestamp_seconds("id").alias("extracted_at_utc"),
+    )
+    newest = pages_of(spark, page(200_000, "users", [{"id": "u1"}]))
+    landed = newest.unionByName(history, allowMissingColumns=True)
+    extract.extract_dimension(landed, entities.USERS, exports)
+    assert tuples(exports.manifest_entries(), "listed_rows", "extracted_at_utc") == [(1, PULLS[0])]
+
+
 def test_a_finished_extract_changes_only_when_asked_to(spark, exports):
     run(spark, exports, PAGES[:1])
     finished = contents_of(exports.path)

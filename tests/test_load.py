@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from leadlake import WarehouseStore, model
 from leadlake.errors import AuditError, JobError, StepError
@@ -28,6 +29,7 @@ from tests.support import (
     pages_of,
     shard,
     stopping_at,
+    table_frame,
     tuples,
 )
 
@@ -58,13 +60,21 @@ def test_a_load_keeps_first_copies_sets_rejects_aside_and_can_be_repeated(spark,
 
     assert tuples(load.load_warehouse(files, store, [model.BOARDS]), *counts) == [(2, 4, 2, 2, 0)]
     rejected = store.rejected(model.BOARDS).read()
-    assert tuples(rejected, "origin", "row_no", "reason") == [
-        ("Pipelines_part_10.csv", 3, "wrong number of fields"),
-        ("Pipelines_part_9.csv", 3, "no board_id"),
+    assert tuples(rejected, "origin", "row_no", "reason", "column_name") == [
+        ("Pipelines_part_10.csv", 3, "wrong_width", None),
+        ("Pipelines_part_9.csv", 3, "missing_key", "board_id"),
     ]
     assert ("b,short",) in tuples(rejected, "content")
 
 
+def test_different_bad_rows_at_one_place_are_both_kept(spark, store):
+    for line in ("first,bad", "second,bad"):
+        files = files_of(spark, shard("Pipelines_part_1.csv", csv_of(model.BOARDS) + line))
+        load.load_table(files, model.BOARDS, store, truncate=True)
+    rejected = load.rejected_rows(files, store, [model.BOARDS])
+    assert tuples(rejected, "row_no", "csv_line") == [(2, "first,bad"), (2, "second,bad")]
+
+
 def test_only_truncate_replaces_stored_rows(spark, store):
     fill_store(store, boards=[board("a", "old"), board("b", "old")])
     files = files_of(
@@ -193,15 +203,16 @@ def test_each_refresh_starts_from_the_manifests_of_the_last(loaded):
     assert refreshed_tables(loaded) == AFTER_TWO_PULLS
     assert run_refresh(loaded, 2, dry_run=True).increments == []
     assert tuples(loaded.table(model.CONTACT_TAGS).read(), "tag_slug") == [("new",), ("vip",)]
-    assert tuples(loaded.rejected(model.CONVERSATIONS).read(), "origin", "row_no", "reason") == [
-        ("page 0", 2, "no location_id"),
-        ("page 10", 2, "no location_id"),
+    rejected = loaded.rejected(model.CONVERSATIONS).read()
+    assert tuples(rejected, "origin", "row_no", "reason", "column_name") == [
+        ("page 0", 2, "missing_required", "location_id"),
+        ("page 10", 2, "missing_required", "location_id"),
     ]
 
 
 @pytest.mark.parametrize(
     ("owner", "name", "call"),
-    [(StoredTable, "replace", 2), (ExportFolder, "add_manifests", 1)],
+    [(StoredTable, "upsert", 2), (ExportFolder, "add_manifests", 1)],
     ids=["between merges", "before the manifests"],
 )
 def test_a_refresh_restarted_a_week_later_ends_like_an_unbroken_one(loaded, owner, name, call):
@@ -243,3 +254,39 @@ def test_the_health_check_tries_everything_and_names_all_failures(store):
         "lead_source_roi",
         "activity_decay",
     ]
+
+
+def test_the_health_checks_read_every_column_and_the_stored_bridge(spark, store):
+    fill_store(store, contacts=[{"contact_id": "c", "tag_list": "a"}])
+    deal = {"contact_id": "c", "assigned_to_user_id": "u", "opp_status": "won"}
+    deals = table_frame(spark, model.OPPORTUNITIES, [deal])
+    store.table(model.OPPORTUNITIES).replace(deals.withColumn("monetary_value", F.lit(1.5)))
+    store.table(model.CONTACT_TAGS).replace(deals.withColumn("tag_slug", F.lit(1.5)))
+    views = "agent_leaderboard, lead_source_roi, tag_engagement"
+    for check, failed in [
+        (health.warehouse_health, f"crm_opportunities, contact_tags, {views}"),
+        (health.check_views, views),
+        (health.smoke_check_views, views),
+    ]:
+        with pytest.raises(JobError, match=f"do not answer: {failed}$"):
+            check(store.snapshot())
+
+
+def test_a_deal_gets_a_version_for_each_change_and_none_from_a_faulty_increment(
+    spark, tmp_path, caplog
+):
+    def increment(hour: int, status: str) -> dict:
+        row = {"opp_status": status, "extracted_at_utc": at(f"2024-01-31T{hour}:00")}
+        name = f"Opportunities_inc_20240131T{hour}0000Z_part_1.csv"
+        return shard(name, csv_of(model.OPPORTUNITIES, row))
+
+    statuses = {10: "open", 11: "won", 12: " padded", 13: "open"}
+    files = files_of(spark, *(increment(*each) for each in statuses.items()))
+    deals = table_frame(spark, model.OPPORTUNITIES, [{"opp_status": "open", "board_id": ""}])
+    history = load.build_deal_history(deals, files, str(tmp_path))
+    assert tuples(history, "version_no", "opp_status", "valid_to_utc") == [
+        (1, "open", at("2024-01-31T11:00")),
+        (2, "won", at("2024-01-31T13:00")),
+        (3, "open", None),
+    ]
+    assert "Opportunities_inc_20240131T120000Z is skipped" in caplog.text

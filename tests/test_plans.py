@@ -7,10 +7,13 @@ import re
 import pytest
 
 from leadlake import Warehouse, model
+from leadlake.jobs import reporting
 from leadlake.operators import audit
-from leadlake.plans import funnel, lookups, responses, tags, views
+from leadlake.plans import deals, funnel, lookups, responses, tags, views
 from leadlake.queries.snapshot import Snapshot
+from leadlake.session import BROADCAST_ROWS_SETTING
 from leadlake.sources import entities, landed, shards
+from leadlake.sources.tables import StoredTable
 from tests.support import NOW
 
 
@@ -67,8 +70,48 @@ def test_first_replies_join_by_slice_and_broadcast_only_the_list_of_hot_keys(lar
     [(funnel.funnel_window, "crm_contacts"), (tags.new_leads_by_tag, "crm_contacts")],
 )
 def test_time_windows_reach_the_scan(large, plan_of, report, table):
-    (scan,) = scans(plan_of(report(large)), table)
-    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date_added_utc", scan)
+    read = scans(plan_of(report(large)), table)
+    pushed = r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date_added_utc"
+    assert read and all(re.search(pushed, scan) for scan in read)
+
+
+def test_first_replies_scan_the_messages_twice(large, plan_of):
+    plan = plan_of(views.response_times(large), run=True)
+    assert len(scans(plan, "crm_messages")) == 2
+
+
+def test_a_run_of_reports_shares_one_sum_of_the_messages(large, tmp_path, monkeypatch):
+    readers, replace = set(), StoredTable.replace
+
+    def noting_readers(table, rows):
+        if any("crm_messages" in file for file in rows.inputFiles()):
+            readers.add(table.path.rpartition("/")[2])
+        return replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", noting_readers)
+    reporting.executive_report_run(large, str(tmp_path), ["list a"])
+    of_recent_messages = {"awaiting_reply", "agent_throughput"}
+    assert readers - of_recent_messages == {"response_sla", "hourly_message_totals"}
+
+
+def test_a_window_of_few_leads_drops_other_history_before_any_shuffle(large, plan_of):
+    lines = plan_of(funnel.recent_cohorts(large, weeks=1)).splitlines()
+    for table in ("crm_messages", "crm_opportunities"):
+        (scan,) = scans("\n".join(lines), table)
+        above = [line for line in lines[: lines.index(scan)] if re.search("Exchange|Join", line)]
+        assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
+
+
+def test_the_ledger_splits_its_joins_when_the_names_cannot_be_broadcast(snapshot, plan_of):
+    session = snapshot.spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, "1")
+    plan = plan_of(deals.wins_ledger(Warehouse.open(session, snapshot.data_dir, NOW)))
+    assert all(re.search(rf"{key}#\d+, _slice", plan) for key in ("user_id", "board_id"))
+
+
+def test_a_hot_conversation_is_cut_to_one_page_before_the_shuffle(large, plan_of):
+    before_shuffle = plan_of(lookups.search_messages(large)).rpartition("Exchange")[2]
+    assert re.search("WindowGroupLimit.*21, Partial", before_shuffle)
 
 
 def test_a_report_does_not_read_tables_whose_measures_it_drops(large, plan_of):

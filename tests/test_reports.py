@@ -7,10 +7,22 @@ from decimal import Decimal
 
 import pytest
 
-from leadlake.plans import adhoc, agents, deals, funnel, lookups, messaging, responses, tags, views
+from leadlake.plans import (
+    adhoc,
+    agents,
+    deals,
+    funnel,
+    lookups,
+    messaging,
+    profiles,
+    responses,
+    tags,
+    views,
+)
 from tests.support import NOW, ago, at, rows_of, tuples, warehouse_of
 
 THREAD = {"conversation_id": "v", "contact_id": "c"}
+NAMESAKES = [{"user_id": "u1", "full_name": "Sam"}, {"user_id": "u2", "full_name": "Sam"}]
 
 
 def message(direction: str, time, **more) -> dict:
@@ -90,6 +102,184 @@ def test_an_exact_half_is_rounded_up(spark):
     assert tuples(tags.reply_rate_by_tag(state, ["LIST A"]), "eng_pct") == [(3.13,)]
 
 
+def tagged(**tag_lists: str | None) -> list[dict]:
+    return [{"contact_id": key, "tag_list": tag_list} for key, tag_list in tag_lists.items()]
+
+
+def test_a_contact_counts_once_per_tag_with_all_its_wins(spark):
+    won = {"contact_id": "c", "opp_status": "WON", "monetary_value": Decimal("7.50")}
+    state = warehouse_of(
+        spark,
+        contacts=tagged(c="A|a| b", d="b||", e=None),
+        conversations=[THREAD],
+        messages=[message("inbound", None)] * 2,
+        opportunities=[won, won, {"contact_id": "d", "monetary_value": Decimal(99)}],
+    )
+    assert tuples(views.tag_engagement(state)) == [
+        ("a", 1, 1, 1, 2, 15, 100.0, 200.0),
+        ("b", 2, 1, 2, 2, 15, 50.0, 100.0),
+    ]
+
+
+def test_the_heatmap_keeps_spellings_and_null_types_but_no_unplaced_messages(spark):
+    placed = [message("inbound", NOW, contact_id="c"), message("inbound", NOW), message("IN", NOW)]
+    state = warehouse_of(spark, messages=[*placed, message("inbound", None), message(None, NOW)])
+    assert tuples(views.message_heatmap(state)) == [
+        ("IN", 4, 6, None, 1, 1, 0),
+        ("inbound", 4, 6, None, 2, 1, 1),
+    ]
+
+
+def test_an_hours_total_covers_all_types_even_if_one_is_asked_for(spark):
+    sent = [message("outbound", NOW, message_type=kind) for kind in ("sms", "SMS", "email", None)]
+    totals = messaging.hourly_message_totals(warehouse_of(spark, messages=sent), message_type="Sms")
+    assert tuples(totals) == [(6, "SMS", 2, 4)]
+
+
+def test_deal_health_labels_orphans_and_breaks_ties_with_nulls_first(spark):
+    places = [("b", "s", "open"), ("b", "s", "open"), ("b", "gone", ""), (None, None, "won")]
+    state = warehouse_of(
+        spark,
+        opportunities=[dict(zip(("board_id", "stage_id", "opp_status"), each)) for each in places],
+        boards=[{"board_id": "b", "board_name": "Buy"}],
+        stages=[{"stage_id": "s", "stage_name": "New"}],
+    )
+    assert tuples(deals.deal_health(state, fullest=2)) == [
+        ("stage", None, None, "?", "(unknown stage)", 1, 1),
+        ("stage", "b", "s", "Buy", "New", 2, 3),
+        ("status", None, "won", "(unknown pipeline)", None, 1, 1),
+        ("status", "b", "(empty)", "Buy", None, 1, 3),
+        ("status", "b", "open", "Buy", None, 2, 3),
+    ]
+
+
+def test_the_ledger_falls_back_on_creation_and_puts_undated_wins_last(spark):
+    won = {"opp_status": "Won", "assigned_to_user_id": "u1"}
+    state = warehouse_of(
+        spark,
+        opportunities=[
+            won | {"assigned_to_user_id": "gone"},
+            won | {"date_added_utc": at("2024-01-29T23:59"), "date_closed_utc": NOW},
+            won | {"date_added_utc": NOW},
+            {"opp_status": "lost", "date_closed_utc": NOW},
+        ],
+        users=NAMESAKES,
+    )
+    ledger = deals.wins_ledger(state)
+    assert tuples(ledger, "ledger_no", "opportunity_id", "agent", "days_to_close") == [
+        (1, "auto1", "Sam", 2),
+        (2, "auto2", "Sam", None),
+        (3, "auto0", None, None),
+    ]
+
+
+def test_throughput_merges_namesakes_and_counts_the_first_instant_of_the_week(spark):
+    owners = {"v": "u1", "w": "u2", "x": "gone"}
+    state = warehouse_of(
+        spark,
+        contacts=[{"contact_id": key, "assigned_to_user_id": user} for key, user in owners.items()],
+        conversations=[{"conversation_id": key, "contact_id": key} for key in owners],
+        messages=[
+            *(message("outbound", ago(days=7), conversation_id=key) for key in owners),
+            message("outbound", ago(days=7, seconds=1)),
+            message("inbound", NOW),
+        ],
+        users=NAMESAKES,
+    )
+    assert tuples(agents.agent_throughput(state)) == [(1, "Sam", 2, 2, 1, 0.3)]
+
+
+def test_stale_leads_of_unknown_owners_form_one_group_that_wins_a_tie(spark):
+    leads = [("u1", 91), ("u2", 181), ("gone", 91), ("lost", 180), ("lost", 90), ("", 200)]
+    contacts = [{"assigned_to_user_id": user, "date_updated_utc": ago(days=n)} for user, n in leads]
+    state = warehouse_of(spark, contacts=contacts, users=NAMESAKES)
+    assert tuples(agents.stale_leads_by_agent(state)) == [(1, None, 2, 0, 3), (2, "Sam", 1, 1, 2)]
+
+
+def test_the_tag_page_and_the_tag_extremes_differ_in_what_is_a_reply(spark):
+    state = warehouse_of(
+        spark,
+        contacts=tagged(c="a|solo", d="a|b", e="b"),
+        conversations=[THREAD],
+        messages=[
+            message("Inbound", NOW),
+            message("inbound", NOW, conversation_id="gone", contact_id="e"),
+        ],
+    )
+    shown = ("tag_slug", "eng_pct", "is_dead", "tags_shown", "dead_tags", "median_eng_pct")
+    assert tuples(tags.tag_performance(state, min_contacts=2), *shown) == [
+        ("a", 50.0, False, 2, 1, 25.0),
+        ("b", 0.0, True, 2, 1, 25.0),
+    ]
+    assert tuples(tags.tag_extremes(state, min_contacts=2, limit=1)) == [
+        ("bottom", 1, "a", 2, 0, 0.0),
+        ("top", 1, "b", 2, 1, 50.0),
+    ]
+
+
+def test_a_median_delay_lies_between_the_middle_two_and_ignores_the_unanswered(spark):
+    asked = [message("inbound", ago(seconds=60), conversation_id=key) for key in "vwx"]
+    answered = [
+        message("outbound", ago(seconds=50)),
+        message("outbound", ago(seconds=39), conversation_id="w"),
+    ]
+    threads = [{"conversation_id": key} for key in "vwx"]
+    state = warehouse_of(spark, conversations=threads, messages=asked + answered)
+    assert tuples(responses.median_response_times(state)) == [
+        ("agent", "(unknown)", 3, 2, 15.5),
+        ("conversation_type", "(unknown)", 3, 2, 15.5),
+        ("day_of_week", "4", 3, 2, 15.5),
+        ("hour_of_day", "6", 3, 2, 15.5),
+    ]
+
+
+def test_reconciliation_shows_an_undated_win_and_a_reply_in_odd_case(spark):
+    state = warehouse_of(
+        spark,
+        contacts=[{"contact_id": "c", "date_added_utc": NOW}],
+        conversations=[THREAD],
+        messages=[message("INBOUND", NOW)],
+        opportunities=[{"contact_id": "c", "opp_status": "won", "date_added_utc": NOW}],
+    )
+    assert tuples(funnel.funnel_reconciliation(state), "stage", "view_count", "difference") == [
+        ("booked", 0, 0),
+        ("engaged", 1, -1),
+        ("opps_created", 1, 0),
+        ("opps_won", 0, 1),
+        ("showed", 0, 0),
+    ]
+
+
+def test_top_values_label_missing_sources_but_skip_missing_states_and_owners(spark):
+    columns = ("lead_source", "state_code", "assigned_to_user_id")
+    values = [("b", "tx", "u2"), ("a", "TX", "u1"), (None, "ca", ""), ("", None, "")]
+    state = warehouse_of(spark, contacts=[dict(zip(columns, each)) for each in values])
+    top = profiles.warehouse_top_values(state, contact_values=1)
+    assert tuples(top, "dimension", "dimension_value", "row_count", "share_pct") == [
+        ("assigned_to_user_id", "u1", 1, 25.0),
+        ("lead_source", "(unknown)", 2, 50.0),
+        ("state_code", "TX", 2, 50.0),
+    ]
+
+
+@pytest.mark.parametrize(("newest_first", "order"), [(True, "13402"), (False, "41302")])
+def test_paging_through_a_conversation_neither_skips_nor_repeats(spark, newest_first, order):
+    sent = [message("inbound", time) for time in (None, NOW, None, NOW, ago(days=1))]
+    state = warehouse_of(spark, messages=[*sent, message("inbound", NOW, conversation_id="w")])
+    seen, after, has_more = "", None, True
+    while has_more:
+        page = lookups.search_messages(state, "v", None, 2, newest_first, after)
+        for _, after, has_more in tuples(page, "row_no", "message_id", "has_more"):
+            seen += after.removeprefix("auto")
+    assert seen == order
+
+
+def test_pages_of_users_put_the_nameless_last_and_namesakes_in_order_of_id(spark):
+    state = warehouse_of(spark, users=[{"user_id": "a"}, *NAMESAKES, {"full_name": "Zed"}])
+    page = lookups.search_users(state, descending=True, skip=2, limit=5)
+    assert tuples(page, "row_no", "user_id") == [(3, "u2"), (4, "a")]
+
+
 @pytest.fixture(scope="module")
 def shop(spark):
     """A small warehouse; its people are made up."""
@@ -192,6 +382,8 @@ def test_limits_are_clamped(spark):
         lambda state: funnel.funnel_by_date(state, "2024-1-5"),
         lambda state: funnel.funnel_by_date(state, last_day="2024-02-30"),
         lambda state: lookups.search(state, "invoices"),
+        lambda state: lookups.search_users(state, order_by="shoe_size"),
+        lambda state: lookups.search_messages(state, after="no such message"),
         lambda state: lookups.search(state, "users", shoe_size="9"),
     ],
 )

@@ -24,8 +24,10 @@ from leadlake.errors import JobError
 from leadlake.functions import csv_text
 from leadlake.jobs import quality
 from leadlake.operators import audit
-from leadlake.sources import manifests, shards
+from leadlake.sources import manifests, shards, tables
 from leadlake.sources.database import Database
+from leadlake.sources.exports import ExportFolder
+from leadlake.sources.files import Folder
 from leadlake.sources.landed import stream_landed
 from leadlake.sources.tables import StoredTable
 from tests import brute_force
@@ -78,6 +80,41 @@ def test_the_newest_of_many_versions_is_found(numbers):
         assert numbers.current().number == number
 
 
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, step int")
+    table.replace(spark.range(1_000).withColumn("step", F.lit(0)))
+    for step in (1, 2, 3):
+        table.upsert(spark.range(1).withColumn("step", F.lit(step)), "id")
+    assert spark.read.parquet(f"{tmp_path}/*-*").count() == 1_003
+    assert tuples(table.read().groupBy("step").count()) == [(0, 999), (3, 1)]
+
+
+def test_many_writes_keep_a_table_right_and_its_storage_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_BATCHES", 2)
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 1)
+    schema, expected = "id bigint, step int", dict.fromkeys(range(60), 0)
+    StoredTable(spark, str(tmp_path), schema).replace(
+        session.local_rows(spark, expected.items(), schema)
+    )
+    (of_an_earlier_run,) = tmp_path.glob("batch-*")
+    table = StoredTable(spark, str(tmp_path), schema)
+    for step in range(1, 13):
+        changed, added = {0: step, 7 * step: step}, {100 + step: step}
+        table.upsert(session.local_rows(spark, changed.items(), schema), "id")
+        table.append(session.local_rows(spark, added.items(), schema))
+        table.retire()
+        expected |= changed | added
+        assert tuples(table.read()) == sorted(expected.items())
+        assert len(table.current().batches) <= 5 and len(list(tmp_path.glob("*-*"))) <= 9
+    assert str(of_an_earlier_run) in table.superseded()
+
+
+def test_a_folder_that_this_run_did_not_make_cannot_be_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_subfolder("theirs")
+
+
 def test_only_rows_staged_inside_a_temporary_block_are_removed(spark):
     def staged_folder(_=None) -> Path:
         (file, *_) = session.stage(spark.range(1)).rows.inputFiles()
@@ -127,6 +164,25 @@ def test_shards_fill_up_in_order_and_each_has_one_mark_and_one_header(spark, exp
     assert keys == [[f"u{n:02d}" for n in range(12)][start : start + 5] for start in (0, 5, 10)]
 
 
+def test_many_shards_are_named_and_retired_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadlake.sources.files.RENAMES_PER_TASK", 2)
+    exports = ExportFolder(spark, str(tmp_path / "two words"))
+    with mock.patch.object(Folder, "rename", autospec=True, side_effect=Folder.rename) as rename:
+        exports.write(users(spark, 5), model.USERS, shard_size=1)
+        exports.write(users(spark, 3), model.USERS, shard_size=1)
+    assert not [call for call in rename.call_args_list if ".csv" in call.args[2]]
+    found = sorted(path.name for path in tmp_path.rglob("*.csv"))
+    assert found == [f"Users_part_0000000{n}.csv" for n in (1, 2, 3)]
+    assert len(list(tmp_path.rglob("*.csv.retired"))) == 5
+
+
+def test_a_file_of_no_bytes_is_audited_too(spark, tmp_path):
+    (tmp_path / "A b_part_1.csv").write_text("Id\n1\n")
+    (tmp_path / "A_part_2.csv").touch()
+    findings = audit.file_findings(shards.read_shard_files(spark, str(tmp_path)))
+    assert tuples(audit.byte_report(findings), "physical_lines", "logical_rows") == [(0, 0), (2, 2)]
+
+
 def test_every_task_heads_its_own_files(spark, exports):
     exports.write(table_frame(spark, model.USERS, [{}] * 50), model.USERS, shard_size=4)
     files = [brute_force.csv_rows(content) for content in shard_contents(exports).values()]
@@ -292,6 +348,12 @@ def test_a_database_keeps_every_value_and_skips_known_keys(spark):
     ) == database.read(table).count() == 2
 
 
+def test_text_that_a_database_would_cut_fails_the_load(spark):
+    rows = [{"user_id": "x" * 129}, {"phone": "\U0001f600" * 21, "user_role": "x" * 100}]
+    with pytest.raises(JobError, match="too long for user_id, phone$"):
+        Database.embedded(spark).write(table_frame(spark, model.USERS, rows), model.USERS)
+
+
 @pytest.mark.parametrize("doubled_attempts", [1, 3])
 def test_rows_staged_twice_by_a_retried_task_never_reach_the_table(spark, doubled_attempts):
     database, real, attempts = Database.embedded(spark), DataFrameWriter.jdbc, []

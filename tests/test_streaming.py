@@ -91,8 +91,9 @@ def test_upserts_one_increment_at_a_time_with_a_stop(spark, snapshot, seeded, tm
     chunks = [[file for file in files if extract_of(file["file_name"]) == name] for name in names]
     stream = shards.stream_shard_table(spark, land(tmp_path / "shards", "csv_shards", *chunks), 1)
     upserts = IncrementUpserts(seeded, model.OPPORTUNITIES)
-    with stopping_at(StoredTable, "replace", 2):
+    with stopping_at(StoredTable, "upsert", 2):
         await_all(upserts.start(stream))
+    upserts.current.compact()
     await_all(upserts.start(stream))
     expected = list(Expected(snapshot).stream_upsert_opportunities())
     assert_same_rows(rows_of(upserts.current.read()), expected)
@@ -116,29 +117,32 @@ def test_an_increment_that_arrives_after_its_turn_stops_the_stream(spark, store)
 def test_messages_are_stored_once_across_batches_and_a_stop(snapshot, seeded, feed_in_thirds):
     with stopping_at(StoredTable, "append", 2):
         await_all(messages.append_messages(feed_in_thirds, seeded))
+    seeded.table(model.MESSAGES).compact()
     await_all(messages.append_messages(feed_in_thirds, seeded))
     expected = f"SELECT * EXCLUDE (is_new) FROM ({plain_sql('stream_append_messages')})"
     assert_same_rows(rows_of(seeded.snapshot().messages), run_sql(snapshot, expected))
 
 
-def test_hourly_counts_survive_a_stop_between_their_two_tables(
-    spark, snapshot, feed_in_thirds, tmp_path
+@pytest.mark.parametrize("step", ["replace", "retire"], ids=["before counting", "after counting"])
+def test_hourly_counts_survive_a_stop_and_a_compaction(
+    spark, snapshot, feed_in_thirds, tmp_path, step
 ):
     volume = messages.HourlyVolume(spark, str(tmp_path / "volume"))
-    with stopping_at(StoredTable, "replace", 2):
+    with stopping_at(StoredTable, step, 2):
         await_all(volume.start(feed_in_thirds))
+    volume.counts.compact()
     await_all(volume.start(feed_in_thirds))
-    assert_same_rows(
-        rows_of(volume.counts.read()), run_sql(snapshot, plain_sql("stream_hourly_volume"))
-    )
+    assert_same_rows(rows_of(volume.read()), run_sql(snapshot, plain_sql("stream_hourly_volume")))
 
 
 def test_reply_state_survives_a_stop_between_its_two_tables(
     spark, snapshot, feed_in_thirds, tmp_path
 ):
     replies = messages.ReplyState(spark, str(tmp_path / "replies"))
-    with stopping_at(StoredTable, "replace", 2):
+    with stopping_at(StoredTable, "upsert", 2):
         await_all(replies.start(feed_in_thirds))
+    replies.state.compact()
+    replies.openers.compact()
     await_all(replies.start(feed_in_thirds))
     assert_same_rows(
         rows_of(replies.state.read()), run_sql(snapshot, plain_sql("stream_reply_state"))
