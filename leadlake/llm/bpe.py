@@ -13,6 +13,7 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Mapping
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -33,9 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The letters and numbers added after Unicode 16. The regex module knows them, while tiktoken
 # splits them as it does symbols.
 NEWER_CHARACTERS = re.compile(
-    r"(?=[^\x00-՗])"
-    r"[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    r"꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"(?=[^\x00-\u0557])"
+    r"[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
     r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
     r"\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6"
     r"\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
@@ -77,6 +78,17 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A null text has none."""
+        return pa.concat_arrays([self._encode_batch(texts[run]) for run in text_batches(texts)])
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; null if it is null or has an id that is no token's."""
+        ids = lists.flatten().fill_null(PADDING).to_numpy()
+        parts = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+
+    def _encode_batch(self, texts: pa.Array) -> pa.ListArray:
         raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
         split = [pa.array(self._split(text.decode(errors="replace")), pa.binary()) for text in raw]
         pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
@@ -87,7 +99,7 @@ class Tokenizer:
     def _split(self, text: str) -> list[str]:
         if text.isascii() or not NEWER_CHARACTERS.search(text):
             return self.pattern.findall(text, concurrent=False)
-        lengths = map(len, self.pattern.findall(NEWER_CHARACTERS.sub("�", text)))
+        lengths = map(len, self.pattern.findall(NEWER_CHARACTERS.sub("\ufffd", text)))
         return [text[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
@@ -139,28 +151,30 @@ class Tokenizer:
 
     def _merge_long(self, piece: bytes) -> list[int]:
         """The same merges in the same order, taken from a heap in O(n log n)."""
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        heap: list[tuple[int, int, int]] = []
+        # By the byte at which a token starts: where it ends, and where the one before it starts.
+        end_of, previous = array("i", range(1, len(piece) + 1)), array("i", range(-1, len(piece)))
+        heap: list[int] = []
 
-        def offer(start: int, end: int) -> None:
-            if (rank := self.ranks.get(piece[start:end])) is not None:
-                heapq.heappush(heap, (rank, start, end))
+        def rank_with_next(start: int) -> int | None:
+            middle = end_of[start]
+            has_next = start < middle < len(piece)
+            return self.ranks.get(piece[start : end_of[middle]]) if has_next else None
 
-        for start in range(len(piece) - 1):
-            offer(start, start + 2)
+        def offer(start: int) -> None:
+            if start >= 0 and (rank := rank_with_next(start)) is not None:
+                heapq.heappush(heap, rank << 32 | start)
+
+        for start in range(len(piece)):
+            offer(start)
         while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = end_of.get(start)
-            if end_of.get(middle) != end:
-                continue
-            del end_of[middle], start_of[middle]
-            end_of[start], start_of[end] = end, start
-            if start in start_of:
-                offer(start_of[start], end)
-            if end in end_of:
-                offer(start, end_of[end])
-        return [self.ranks[piece[start:end]] for start, end in end_of.items()]
+            rank, start = divmod(heapq.heappop(heap), 1 << 32)
+            if rank_with_next(start) == rank:
+                middle = end_of[start]
+                end_of[start], end_of[middle] = end_of[middle], 0
+                previous[end_of[start]] = start
+                offer(previous[start])
+                offer(start)
+        return [self.ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -173,7 +187,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([tokenizer.encode(texts[run]) for run in text_batches(texts)])
+        return tokenizer.encode(texts)
 
     encoded = docs.withColumn("token_ids", token_ids("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
@@ -185,35 +199,36 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     They are binary because a cut list of ids may end inside a character. They are null if the list
     is null, or holds a null or an id that the vocabulary lacks.
     """
-    tokens = tokenizer.tokens
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(PADDING).to_numpy()
-        parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+        return tokenizer.decode(lists)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
 def encode_with_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Encode and decode, adding ``token_ids, n_tokens, ids_sha256, decoded_sha256``.
+    """Encode and decode each row: ``doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids``.
 
     The ids are digested as little-endian unsigned 32-bit integers, as a training loader reads them.
+    Odd texts are treated as in :func:`encode`, and other columns are ignored.
     """
 
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<u4")
-        bounds = pairwise(lists.offsets.to_pylist())
-        return pa.array((hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds), pa.string())
-
-    return (
-        decode(encode(docs, tokenizer), tokenizer)
-        .withColumn("ids_sha256", ids_sha256("token_ids"))
-        .withColumn("decoded_sha256", F.sha2("decoded", 256))
-        .drop("decoded")
+    # One function does all three steps. Were they chained, Spark would encode once per result.
+    @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        lists = tokenizer.encode(texts)
+        ids, bounds = lists.values.to_numpy().astype("<u4"), pairwise(lists.offsets.to_pylist())
+        digests = pa.array((hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds), pa.string())
+        results = [lists, digests, tokenizer.decode(lists)]
+        return pa.StructArray.from_arrays(results, ["token_ids", "ids_sha256", "decoded"])
+
+    return docs.select("doc_id", round_trip("text").alias("trip")).select(
+        "doc_id",
+        F.size("trip.token_ids").cast("long").alias("n_tokens"),
+        "trip.ids_sha256",
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        "trip.token_ids",
     )
 
 
@@ -224,5 +239,4 @@ def bpe_round_trip(
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     tokenizer = Tokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = encode_with_digests(docs, tokenizer)
-    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return encode_with_digests(docs, tokenizer).drop("token_ids")
