@@ -2,7 +2,7 @@
 
 Copies collapse first, so only distinct fingerprints are searched. If the bits are dealt into one
 part more than the radius, two close fingerprints agree on a whole part, and so meet in its bucket.
-A crowded bucket is divided again in the same way, over the bits that are still free. Within the
+A crowded bucket is divided again in the same way, over the bits that vary in it. Within the
 buckets, a fingerprint is compared with 64 others at a time, one bit plane after the other.
 No link is lost, and no text is shuffled to find them.
 """
@@ -16,7 +16,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.llm.arrays import BATCH_BYTES, bounded_runs, ranges
@@ -29,6 +29,8 @@ MAX_DISTANCE = 2
 BUCKET_SIZE = 1024
 HASH_SEED = 42
 LANES = 64
+# Each bit of a fingerprint by itself, as a signed 64-bit integer.
+BITS = [1 << bit for bit in range(63)] + [-1 << 63]
 # How many shingles or fingerprints a task holds as single bits at a time.
 STEP = 1 << 14
 
@@ -102,10 +104,15 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
-def _finer_masks(mask: int, parts: int) -> list[int]:
-    """The mask with each part of its free bits added in turn, as signed 64-bit integers."""
-    free = [1 << bit if bit < 63 else -1 << bit for bit in range(64) if not mask >> bit & 1]
-    return [mask | sum(free[part::parts]) for part in range(parts)]
+def _finer_masks(varying: Column, parts: int) -> Column:
+    """For each part of the ``varying`` bits, a mask of that part and of all the other bits."""
+    free = F.filter(F.lit(BITS), lambda bit: varying.bitwiseAND(bit) != 0)
+
+    def mask_of(part: Column) -> Column:
+        own = F.filter(free, lambda _, place: place % parts == part)
+        return F.aggregate(own, F.bitwise_not(varying), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.transform(F.lit(list(range(parts))), mask_of)
 
 
 def link_fingerprints(
@@ -118,24 +125,29 @@ def link_fingerprints(
     """
     if max_distance < 0 or bucket_size < 2**max_distance:
         raise ValueError("max_distance must lie between 0 and log2(bucket_size)")
-    members = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
-    masks, settled = [0], []
-    while masks:
-        finer = F.map_from_arrays(
-            F.lit(masks).cast("array<long>"),
-            F.lit([_finer_masks(mask, max_distance + 1) for mask in masks]),
+    parts = max_distance + 1
+    bucket = F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    first_masks = F.lit([sum(BITS[part::parts]) for part in range(parts)]).cast("array<long>")
+    masked = fingerprints.select("fingerprint", F.explode(first_masks).alias("mask"))
+    members, settled = masked.select("fingerprint", bucket.alias("bucket")), []
+    # A crowded bucket has a varying bit for every part, so each division makes it smaller.
+    while True:
+        crowded = stage(
+            members.groupBy("bucket")
+            .agg(F.count("*").alias("size"), varying.alias("varying"))
+            .where(F.col("size") > bucket_size)
+            .select("bucket", _finer_masks(F.col("varying"), parts).alias("masks"))
         )
-        members = members.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
-        fixed_bits = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
-        members = members.withColumn("bucket", F.struct("mask", fixed_bits))
-        sizes = members.groupBy("bucket").count()
-        crowded = stage(sizes.where(F.col("count") > bucket_size).select("bucket"))
-        settled.append(join_hot_keys(members, crowded, "bucket", ["fingerprint"], "left_anti"))
         if not crowded.count:
             break
-        members = stage(join_hot_keys(members, crowded, "bucket", ["fingerprint"], "left_semi")).rows
-        # At most (max_distance + 1) ** depth masks, whatever the data.
-        masks = [row.mask for row in crowded.rows.select("bucket.mask").distinct().collect()]
+        settled.append(join_hot_keys(members, crowded, "bucket", ["fingerprint"], "left_anti"))
+        members = stage(
+            join_hot_keys(members, crowded, "bucket", ["fingerprint"])
+            .select("fingerprint", F.explode("masks").alias("mask"))
+            .select("fingerprint", bucket.alias("bucket"))
+            .distinct()
+        ).rows
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,9 +159,9 @@ def link_fingerprints(
                 yield pa.record_batch({"a": values[linked], "b": values[root[linked]]})
 
     return (
-        reduce(DataFrame.unionByName, settled)
+        reduce(DataFrame.unionByName, settled, members)
         .groupBy("bucket")
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.collect_set("fingerprint").alias("members"))
         .where(F.size("members") > 1)
         .select("members")
         .mapInArrow(compare, "a long, b long")
@@ -208,13 +220,24 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The first document of each group, once, with all its columns."""
-    groups = find_near_copies(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("kept")).select(F.struct("doc_id", "text_hash").alias("key"))
+    """The document that :func:`find_near_copies` keeps of each group, with all its columns.
+
+    Of rows that agree in id and text, one stays. While few documents go, no text is shuffled.
+    """
+    surplus = stage(
+        find_near_copies(docs, shingle_words, max_distance)
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"), "kept")
+        .agg((F.count("*") > 1).alias("repeated"))
+        .where(~F.col("kept") | F.col("repeated"))
+    )
+    (any_repeated,) = surplus.measure(F.bool_or("repeated"))
     # In a struct, null ids match each other, and the caller's column names cannot clash with ours.
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(keepers.distinct(), "key", "left_semi").select("row.*")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    if any_repeated:
+        rows = rows.dropDuplicates(["key"])
+    dropped = surplus.for_join(surplus.rows.where(~F.col("kept")))
+    return rows.join(dropped, "key", "left_anti").select("row.*")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
