@@ -77,8 +77,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
     tokenizer = bpe.Tokenizer.from_file(Path(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
-    encoded = bpe.encode_with_digests(docs.select("doc_id", "text"), tokenizer)
-    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
+    return bpe.encode_with_digests(docs, tokenizer)
 
 
 STAGES = [
