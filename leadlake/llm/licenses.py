@@ -115,7 +115,9 @@ TEMPLATES = (
     Template("mit", "notice", f'{_UNDER} MIT <<var;name="license";match="License|Licence">>'),
     Template("apache-2.0", "notice", f"{_UNDER} Apache License, {_VERSION} 2.0"),
     Template("mpl-2.0", "notice", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("unlicense", "notice", "free and unencumbered software released into the public domain"),
+    Template(
+        "unlicense", "notice", "free and unencumbered software released into the public domain"
+    ),
     Template("cc0-1.0", "notice", f"{_UNDER} CC0 <<beginOptional>>1.0<<endOptional>>"),
     Template("all-rights-reserved", "notice", "All rights reserved"),
     *(

@@ -45,7 +45,8 @@ class ChatTemplate:
         def advance(seen: Column, turn: Column) -> Column:
             start = seen["length"] + F.length(self.header(turn))
             end = start + F.length(self.body(turn))
-            extended = F.array_append(seen["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            extended = F.array_append(seen["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, extended).otherwise(seen["spans"])
             return F.struct(end.alias("length"), spans.alias("spans"))
 
@@ -104,8 +105,8 @@ def format_preferences(
         .select("conv_id", "part", F.lit(0).alias("prompt_turns"))
     )
 
-    agreements = F.array_append(F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b)), False)
-    common_turns = (F.array_position(agreements, False) - 1).cast("int")
+    agreements = F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b))
+    common_turns = (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
     n_shared = F.col("prompt_turns")
     divided = (
         both_sides(F.col("turn"))

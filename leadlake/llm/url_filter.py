@@ -119,7 +119,9 @@ def filter_urls(
     ).rows
     possible_hits = probed.where(F.col("canonical").isNotNull())
     entries = listed.rows.withColumn("listed", F.lit(True))
-    checked = join_hot_keys(possible_hits, entries, "canonical", ["page_id"], "left", "shuffle_hash")
+    checked = join_hot_keys(
+        possible_hits, entries, "canonical", ["page_id"], "left", strategy="shuffle_hash"
+    )
     cleared = probed.where(F.col("canonical").isNull()).withColumn("listed", F.lit(False))
 
     host, path = F.col("host"), F.col("path")

@@ -10,7 +10,8 @@ import tiktoken
 from leadlake.llm import bpe
 from tests.llm.support import ODD_DOCS, prose, write_tables
 
-ODD_ITEMS = [(1, None), (2, "?!"), (3, "One"), (10, "two, WORDS"), (9, "two words"), (4, prose(0, 60))]
+ODD_ITEMS = [(1, None), (2, "?!"), (3, "One"), (10, "two, WORDS"), (9, "two words")]
+ODD_ITEMS += [(4, prose(0, 60))]
 
 
 @pytest.fixture(params=["sf0.01", "odd", "empty"])

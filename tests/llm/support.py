@@ -64,7 +64,8 @@ ODD_TEXTS = [
 ]
 ODD_DOCS = list(enumerate(ODD_TEXTS, start=-3))
 # A row that comes twice, an id with two texts, and rows without an id.
-UNKEYED_DOCS = [(50, prose(50, 40))] * 2 + [(50, prose(51, 40)), (None, prose(52, 40)), (None, None)]
+UNKEYED_DOCS = [(50, prose(50, 40))] * 2 + [(50, prose(51, 40))]
+UNKEYED_DOCS += [(None, prose(52, 40)), (None, None)]
 
 
 def table_of(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:

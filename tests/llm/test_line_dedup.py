@@ -39,8 +39,8 @@ def test_lines_put_in_front_move_no_later_boundary(chunker):
     original = [digest for *_, digest in chunker.chunks(PASSAGE.encode())]
     assert len(original) > 5
     for n_lines in range(1, 8):
-        shifted = f"{prose(2, 10 * n_lines)}\n{PASSAGE}".encode()
-        assert [digest for *_, digest in chunker.chunks(shifted)][1 - len(original) :] == original[1:]
+        shifted = chunker.chunks(f"{prose(2, 10 * n_lines)}\n{PASSAGE}".encode())
+        assert [digest for *_, digest in shifted][1 - len(original) :] == original[1:]
 
 
 def test_a_passage_stays_in_its_first_document_and_other_lines_stay_everywhere(spark):
@@ -78,4 +78,5 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
 
 
 def test_the_lines_of_a_corpus(spark, corpus):
-    assert tuples(line_dedup.deduplicated_lines(spark, corpus)) == deduplicated(documents_in(corpus))
+    found = tuples(line_dedup.deduplicated_lines(spark, corpus))
+    assert found == deduplicated(documents_in(corpus))

@@ -29,7 +29,8 @@ def learned(row: dict, side: str) -> list[str]:
 
 def test_the_prompt_is_rendered_once_and_only_answers_are_learned(spark, capsys):
     prompt = [(1, 0, "system", "Be brief."), (1, 1, "user", "2+2?")]
-    chosen = [(1, 2, "assistant", "4 \U0001f600"), (1, 3, "user", "Sure?"), (1, 4, "assistant", "Yes")]
+    chosen = [(1, 2, "assistant", "4 \U0001f600"), (1, 3, "user", "Sure?")]
+    chosen += [(1, 4, "assistant", "Yes")]
     pairs = formatted(spark, prompt + chosen, [*prompt, (1, 2, "assistant", "5")])
     (row,) = rows_of(pairs)
     assert row["prompt"] == (

@@ -25,8 +25,8 @@ CANONICAL = {
 }
 RULES = [
     Rule("allow", "test", "/"),
-    Rule("block", "site.test", "/private"),
-    Rule("allow", "site.test", "/private/open"),
+    Rule("block", "site.test", "/shop"),
+    Rule("allow", "site.test", "/shop/open"),
     Rule("allow", "tie.example", "/"),
     Rule("block", "example", "/ties"),
 ]
@@ -45,14 +45,14 @@ def test_canonical_forms(spark):
 
 def test_the_longest_fitting_rule_decides_and_the_list_decides_the_rest(spark):
     cases = {
-        "http://A.Site.test/private/x?q": ("a.site.test", "/private/x", "site.test/private", "block"),
-        "x://site.test/private/open": ("site.test", "/private/open", "site.test/private/open", "allow"),
-        "http://website.test/private": ("website.test", "/private", "test/", "allow"),
-        "http://site.test/Private": ("site.test", "/Private", "test/", "allow"),
+        "http://A.Site.test/shop/x?q": ("a.site.test", "/shop/x", "site.test/shop", "block"),
+        "x://site.test/shop/open": ("site.test", "/shop/open", "site.test/shop/open", "allow"),
+        "http://website.test/shop": ("website.test", "/shop", "test/", "allow"),
+        "http://site.test/Shop": ("site.test", "/Shop", "test/", "allow"),
         "http://tie.example/ties": ("tie.example", "/ties", "example/ties", "block"),
         "http://site.test?to=http://x/y": ("site.test", "", None, "block"),
         "http://\xc9.example#/a": ("\xc9.example", "", None, "block"),
-        "site.test/private": ("", "", None, "allow"),
+        "site.test/shop": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
