@@ -53,7 +53,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Wordless texts are one group."""
+    """Keep the document of smallest id in each SimHash group. Wordless texts are one group."""
     spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
@@ -67,7 +67,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     overlap = decontamination.measure_overlap(docs.select(identity, "text"), benchmark)
     contaminated = stage(overlap.where(F.col("contaminated")).select("doc_id").distinct())
     rows = docs.select(identity, F.struct("*").alias("row"))
-    return rows.join(contaminated.for_join(contaminated.rows), "doc_id", "left_anti").select("row.*")
+    dropped = contaminated.for_join(contaminated.rows)
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
