@@ -181,8 +181,12 @@ def _of_leads(warehouse: Warehouse, chosen: Column) -> Warehouse:
 
     While their keys are few enough to broadcast, other contacts' history is dropped as it is read.
     Beyond that it is cheaper to aggregate the history first, as the views do, than to join it.
+    And if all contacts together are that few, the history is too short to be worth the counting.
     """
+    all_are_few = Staged(warehouse.contacts).is_small
     warehouse = warehouse.narrowed(model.CONTACTS, warehouse.contacts.where(chosen))
+    if all_are_few:
+        return warehouse
     children = {model.CONTACTS: [model.CONVERSATIONS, model.OPPORTUNITIES, model.APPOINTMENTS]}
     if warehouse.threads is None:
         children[model.CONVERSATIONS] = [model.MESSAGES]
