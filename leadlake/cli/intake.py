@@ -180,7 +180,8 @@ def rejected_rows(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(option("entity", "the table to rewrite", choices=list(model.ENTITIES)), WAREHOUSE)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table with its merges applied, which makes it cheaper to read."""
-    store_of(spark, args).table(model.ENTITIES[args.entity]).compact()
+    # Opened as the stream of upserts opens it, the table keeps the column that the stream adds.
+    IncrementUpserts(store_of(spark, args), model.ENTITIES[args.entity]).current.compact()
 
 
 @COMMANDS.add(*PAGES, WAREHOUSE)

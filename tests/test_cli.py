@@ -6,8 +6,11 @@ import shlex
 
 import pytest
 
+from leadlake import model
 from leadlake.cli import main
-from tests.support import fill_store, tuples
+from leadlake.jobs.reporting import read_report
+from leadlake.streaming.increments import IncrementUpserts
+from tests.support import NOW, csv_of, fill_store, tuples
 
 
 @pytest.fixture
@@ -36,6 +39,28 @@ def test_extracting_and_loading_agrees_with_loading_pages_directly(spark, run, s
     assert tuples(store.snapshot().contacts) == tuples(direct) != []
 
 
+def test_the_commands_that_maintain_exports_and_tables(spark, run, store, exports, tmp_path):
+    fill_store(store, contacts=[{"tag_list": "vip", "date_updated_utc": NOW}])
+    assert run("refresh-export users {pages} {exports} --shard-size 10") == 0
+    increment = "Opportunities_inc_20240131T090000Z"
+    rows = csv_of(model.OPPORTUNITIES, {"opportunity_id": "o1"}, {"opportunity_id": ""})
+    (tmp_path / "exports" / f"{increment}_part_1.csv").write_bytes(rows.encode())
+    upserts = IncrementUpserts(store, model.OPPORTUNITIES)
+
+    assert run("rejected-rows {exports} {warehouse} --save {tmp}/rejected") == 0
+    assert run("deal-history {exports} {warehouse} --output {tmp}/history") == 0
+    assert run("audience --wanted VIP {warehouse} --output {tmp} --as-of 2024-12-31") == 0
+    upserts.apply(exports.files())
+    assert run("compact Opportunities {warehouse}") == 0
+
+    assert (tmp_path / "exports/Users_part_00000002.csv").exists()
+    rejected = tuples(spark.read.parquet(f"{tmp_path}/rejected"), "entity", "row_no", "reason")
+    assert ("Opportunities", 3, "missing_key") in rejected
+    assert tuples(read_report(spark, str(tmp_path), "audience"), "matched_tags") == [("vip",)]
+    for deals in (read_report(spark, str(tmp_path), "history"), upserts.current.read()):
+        assert tuples(deals, "opportunity_id", "increment_name") == [("o1", increment)]
+
+
 def test_the_audit_fails_on_no_files_and_on_any_issue(run, tmp_path):
     assert run("audit {exports}") == 1
     (tmp_path / "good.csv").write_text("Id\r\n1\r\n")
@@ -68,6 +93,7 @@ def test_report_parameters_take_the_types_that_the_report_declares(run, store, c
         ("refresh {pages} {exports} {warehouse} --dry-run", 0),
         ("extract-increments {pages} {exports} --since 2024-02-01", 0),
         ("describe --warehouse {snapshot}", 0),
+        ("smoke-check --warehouse {tmp}/nowhere", 1),
     ],
 )
 def test_exit_status(run, line, status):
