@@ -4,7 +4,7 @@ Pages of one host with similar paths are made from one template, so the lines th
 not their content. Each page is cut into lines, one per block of text. The hashes of these lines
 are sorted by host and path, each page is aligned with its neighbours by longest common subsequence,
 and shared lines are deleted. The sorted pages are handled in short runs, so a host may be of any
-size, and the text itself is shuffled only once, to meet its deletions.
+size, and the text itself is shuffled at most once, to meet its deletions.
 
 Differencing cannot see what changes from page to page, such as reader comments and rotating
 adverts, and needs a second page of the host. So lines that the markup itself sets apart from the
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from leadlake.llm.arrays import BATCH_BYTES
 from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.ranking import number_rows
+from leadlake.session import Staged, stage
 
 PARTNERS = 6
 # Articles may share a line by chance, so inside one it takes this many partners, all agreeing.
@@ -294,12 +295,15 @@ def extract_main_text(
     first_run, own_run, last_run = (
         F.floor((F.col("rank") + shift) / pages_per_run) for shift in (-partners, 0, partners)
     )
-    deletions = (
+    deletions = stage(
         ranked.withColumn("run", F.explode(F.sequence(first_run, last_run)))
         .withColumn("is_own", F.col("run") == own_run)
         .groupBy("run")
         .applyInArrow(difference, "page struct<url: long, html: long>, deleted array<int>")
     )
+    # A page can lose any number of lines, so it is the lines that must be few for a broadcast.
+    (n_deleted,) = deletions.measure(F.sum(F.size("deleted")))
+    deletions = Staged(deletions.rows, n_deleted or 0)
 
     texts = pages.select("page_id", "url", page, content("html").alias("text"))
     staying = F.filter(F.split("text", "\n"), lambda _, n: ~F.array_contains("deleted", n))
