@@ -5,14 +5,20 @@ when its hash divides by ``spacing``. Boundaries thus depend on the content alon
 cut at the same places wherever it stands. A chunk reaches from one boundary to the next, both
 windows included, which leaves less of a repeated passage behind at its two ends.
 
+A passage seldom begins or ends on a boundary, and may have none. So each line also has two fringe
+chunks: the shortest runs of passage length that begin and that end with it. They are compared only
+where they reach a line that the ordinary chunks would leave behind.
+
 Chunks are counted by hash. Those whose hash repeats are then grouped by their bytes, so that a
 collision removes nothing, and all but the first occurrence are cut out of their documents.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -26,6 +32,8 @@ from leadlake.session import stage
 
 HASH_BASE = 1_000_003
 HASH_MODULUS = (1 << 61) - 1
+# Chunks overlap, so those of a long document are spelled out for this many lines at a time.
+LINES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -33,19 +41,19 @@ class Chunker:
     """How documents are cut. Blank lines take no part in the rolling hash.
 
     ``window`` lines make a boundary, and about one window in ``spacing`` is one. A chunk of fewer
-    than ``min_bytes``, such as two closing braces, repeats by chance and is left alone. A line of
-    more than ``paragraph_words`` is a paragraph that was never wrapped, and also a chunk by itself;
-    with None, a single line never is.
+    than ``min_bytes``, such as two closing braces, repeats by chance and is left alone. A repeated run
+    of whole lines with more than ``passage_words`` goes from end to end, even if it is one long
+    line; with None, only what lies between boundaries goes.
     """
 
     window: int = 2
     spacing: int = 2
     min_bytes: int = 40
-    paragraph_words: int | None = 50
+    passage_words: int | None = 50
     hash_bits: int = 63
 
     def spans(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
-        """The numbers of the first and the last line of each chunk."""
+        """The numbers of the first and the last line of each chunk between boundaries."""
         filled = [line_no for line_no, line in enumerate(lines) if line.strip()]
         hashes = [xxhash.xxh3_64_intdigest(lines[line_no]) for line_no in filled]
         weight_of_oldest = pow(HASH_BASE, self.window, HASH_MODULUS)
@@ -57,18 +65,48 @@ class Chunker:
             if at > start and (is_boundary or at == len(hashes) - 1):
                 yield filled[start], filled[at]
                 start = at - self.window + 1
-        if self.paragraph_words is not None:
-            for line_no in filled:
-                if len(lines[line_no].split(None, self.paragraph_words)) > self.paragraph_words:
-                    yield line_no, line_no
 
-    def chunks(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """The first line, the last line and the hash of each chunk that is large enough."""
+    def fringes(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The shortest runs of more than ``passage_words`` that begin, or end, with each line."""
+        if self.passage_words is None:
+            return
+        n_words = [len(line.split(None, self.passage_words)) for line in lines]
+        words_before = [0, *accumulate(n_words)]
+        for line_no in (line_no for line_no, count in enumerate(n_words) if count):
+            last = bisect_right(words_before, words_before[line_no] + self.passage_words) - 1
+            if last < len(lines):
+                yield line_no, last
+            first = bisect_left(words_before, words_before[line_no + 1] - self.passage_words) - 1
+            if first >= 0:
+                yield first, line_no
+
+    def chunks(self, text: bytes) -> Iterator[tuple[int, int, bool, int]]:
+        """Each chunk that is large enough: first line, last line, whether it is a fringe, hash."""
         lines = text.split(b"\n")
-        for first, last in self.spans(lines):
-            content = b"\n".join(lines[first : last + 1])
+        offsets = [0, *accumulate(len(line) + 1 for line in lines)]
+        spans = dict.fromkeys(self.fringes(lines), True) | dict.fromkeys(self.spans(lines), False)
+        for (first, last), is_fringe in sorted(spans.items()):
+            content = text[offsets[first] : offsets[last + 1] - 1]
             if len(content) >= self.min_bytes:
-                yield first, last, xxhash.xxh3_64_intdigest(content) >> (64 - self.hash_bits)
+                digest = xxhash.xxh3_64_intdigest(content) >> (64 - self.hash_bits)
+                yield first, last, is_fringe, digest
+
+
+def _suspect_chunks(chunks: DataFrame) -> DataFrame:
+    """All occurrences of the hashes whose repeats would remove a line, if their bytes agree."""
+    place = F.struct("doc", "first", "last")
+    repeated = stage(chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    repeats = stage(join_hot_keys(chunks, repeated, "hash", ["doc", "first"], "left_semi")).rows
+    earliest = stage(repeats.groupBy("hash").agg(F.min(place).alias("earliest")))
+    later_lines = (
+        join_hot_keys(repeats, earliest, "hash", ["doc", "first"])
+        .where(place != F.col("earliest"))
+        .select("doc", "hash", "is_fringe", F.explode(F.sequence("first", "last")).alias("line_no"))
+    )
+    inner = later_lines.where(~F.col("is_fringe"))
+    left_behind = later_lines.where(F.col("is_fringe")).join(inner, ["doc", "line_no"], "left_anti")
+    wanted = stage(inner.unionByName(left_behind).select("hash").distinct())
+    return join_hot_keys(repeats, wanted, "hash", ["doc", "first"], "left_semi")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
@@ -80,9 +118,11 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     id comes after all others. Rows that agree in id and text are one document and get the same
     result. A null text stays null and has no lines; a text that is wholly repeated becomes blank.
     """
-    chunk_type = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("hash", pa.int64())])
+    chunk_type = pa.struct(
+        {"first": pa.int32(), "last": pa.int32(), "is_fringe": pa.bool_(), "hash": pa.int64()}
+    )
 
-    @F.arrow_udf("array<struct<first: int, last: int, hash: long>>")
+    @F.arrow_udf("array<struct<first: int, last: int, is_fringe: boolean, hash: long>>")
     def chunks_of(texts: pa.Array) -> pa.Array:
         raw = texts.cast(pa.binary()).fill_null(b"")
         return pa.array([list(chunker.chunks(text.as_py())) for text in raw], pa.list_(chunk_type))
@@ -91,11 +131,16 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
     ).alias("doc")
     chunks = stage(docs.select(identity, F.inline(chunks_of("text")))).rows
-    repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = (
-        join_hot_keys(chunks, repeated, "hash", ["doc", "first"], "left_semi")
+    suspects = _suspect_chunks(chunks).select("doc", F.struct("first", "last").alias("span"))
+    blocks = (
+        suspects.groupBy("doc", F.floor(F.col("span.first") / LINES_PER_BLOCK))
+        .agg(
+            F.min("span.first").alias("start"),
+            F.max("span.last").alias("end"),
+            F.collect_set("span").alias("spans"),
+        )
         .groupBy("doc")
-        .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+        .agg(F.collect_list(F.struct("start", "end", "spans")).alias("blocks"))
     )
 
     # The documents are joined twice. Boxed in an array they are not pruned to different columns
@@ -104,24 +149,29 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     row = F.element_at("box", 1)
     lines = F.split(row["text"], "\n")
 
-    def with_content(lines, span):
-        numbers = F.sequence(span["first"], span["last"])
-        content = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    def excerpt(lines, block):
+        own_lines = F.transform(F.sequence(block["start"], block["end"]), lambda n: lines[n])
+        return block.withField("lines", own_lines)
+
+    def with_content(span):
+        numbers = F.sequence(span["first"] - F.col("start"), span["last"] - F.col("start"))
+        content = F.array_join(F.transform(numbers, lambda n: F.col("lines")[n]), "\n")
         return F.struct(span.alias("span"), content.alias("content"))
 
-    contents = let(lines, lambda lines: F.transform("spans", lambda s: with_content(lines, s)))
+    excerpts = let(lines, lambda lines: F.transform("blocks", lambda block: excerpt(lines, block)))
     originals = (
-        boxed.join(suspects, "doc")
-        .select("doc", F.inline(contents))
+        boxed.join(blocks, "doc")
+        .select("doc", F.inline(excerpts))
+        .select("doc", F.inline(F.transform("spans", with_content)))
         .groupBy("content")
         .agg(F.min(F.struct("doc", "span")).alias("place"))
         .select("place.doc", "place.span")
     )
     cuts = (
-        suspects.select("doc", F.explode("spans").alias("span"))
-        .join(originals, ["doc", "span"], "left_anti")
+        suspects.join(originals, ["doc", "span"], "left_anti")
+        .select("doc", F.explode(F.sequence("span.first", "span.last")).alias("line_no"))
         .groupBy("doc")
-        .agg(F.flatten(F.collect_list(F.sequence("span.first", "span.last"))).alias("cut"))
+        .agg(F.collect_set("line_no").alias("cut"))
     )
 
     def without_cut(lines):
@@ -133,9 +183,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
         row.dropFields("text").alias("row"),
         F.when(untouched, row["text"]).otherwise(let(lines, without_cut)).alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size(F.array_distinct("cut")), F.lit(0))
-        .cast("long")
-        .alias("n_lines_removed"),
+        F.coalesce(F.array_size("cut"), F.lit(0)).cast("long").alias("n_lines_removed"),
     )
 
 

@@ -18,7 +18,7 @@ def deduplicated(docs: list[tuple], chunker: Chunker = Chunker()) -> list[tuple]
     seen, results = set(), []
     for doc_id, text in sorted(docs):
         lines, cut = [] if text is None else text.encode().split(b"\n"), set()
-        for first, last in sorted(chunker.spans(lines)):
+        for first, last in sorted({*chunker.spans(lines), *chunker.fringes(lines)}):
             content = b"\n".join(lines[first : last + 1])
             if content in seen and len(content) >= chunker.min_bytes:
                 cut.update(range(first, last + 1))
@@ -36,11 +36,14 @@ def remove(spark, docs: list[tuple], chunker: Chunker = Chunker()) -> list[tuple
 
 @pytest.mark.parametrize("chunker", [Chunker(), Chunker(window=3, spacing=4)])
 def test_lines_put_in_front_move_no_later_boundary(chunker):
-    original = [digest for *_, digest in chunker.chunks(PASSAGE.encode())]
+    def digests(text: str) -> list[int]:
+        return [digest for *_, is_fringe, digest in chunker.chunks(text.encode()) if not is_fringe]
+
+    original = digests(PASSAGE)
     assert len(original) > 5
     for n_lines in range(1, 8):
-        shifted = chunker.chunks(f"{prose(2, 10 * n_lines)}\n{PASSAGE}".encode())
-        assert [digest for *_, digest in shifted][1 - len(original) :] == original[1:]
+        shifted = digests(f"{prose(2, 10 * n_lines)}\n{PASSAGE}")
+        assert shifted[1 - len(original) :] == original[1:]
 
 
 def test_a_passage_stays_in_its_first_document_and_other_lines_stay_everywhere(spark):
@@ -50,7 +53,27 @@ def test_a_passage_stays_in_its_first_document_and_other_lines_stay_everywhere(s
     assert first[:2] == docs[0]
     for doc_id, text, _, n_removed in later:
         assert text.startswith(own[doc_id][0]) and text.endswith(own[doc_id][1])
-        assert n_removed >= 54
+        assert n_removed == 60
+
+
+def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_wrapped(spark):
+    shapes = [(n_words, per_line) for n_words in (51, 64, 130) for per_line in (1, 3, 10, 26, 49)]
+    docs, expected = [], []
+    for seed, (n_words, per_line) in enumerate(shapes * 2):
+        passage = prose(seed, n_words, per_line)
+        if seed >= len(shapes):
+            passage = passage.replace("\n", "\n\n")
+        for copy in range(3):
+            head, tail = prose(1_000 + len(docs), 5 + 10 * copy), prose(2_000 + len(docs), 25)
+            docs.append((len(docs), f"{head}\n{passage}\n{tail}"))
+            expected.append(f"{head}\n{tail}" if copy else docs[-1][1])
+    assert [text for _, text, *_ in remove(spark, docs)] == expected
+
+
+def test_a_long_copy_of_very_short_lines_goes_whole(spark):
+    text = prose(7, 20_000, per_line=1)
+    found = remove(spark, [(1, text), (2, f"top\n{text}\nbottom")])
+    assert found == [(1, text, 20_000, 0), (2, "top\nbottom", 20_002, 20_000)]
 
 
 def test_a_single_line_goes_only_if_it_is_a_whole_paragraph(spark):
