@@ -41,8 +41,8 @@ class Chunker:
     """How documents are cut. Blank lines take no part in the rolling hash.
 
     ``window`` lines make a boundary, and about one window in ``spacing`` is one. A chunk of fewer
-    than ``min_bytes``, such as two closing braces, repeats by chance and is left alone. A repeated run
-    of whole lines with more than ``passage_words`` goes from end to end, even if it is one long
+    than ``min_bytes``, such as two closing braces, repeats by chance and is left alone. A repeated
+    run of whole lines with more than ``passage_words`` goes from end to end, even if it is one long
     line; with None, only what lies between boundaries goes.
     """
 
