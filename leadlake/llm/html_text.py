@@ -206,23 +206,35 @@ def template_lines(page: Outline, neighbours: list[Outline], partners: int) -> l
     """The lines that a page shares with its template, numbered among those that are no furniture.
 
     A neighbour is no partner if it is a copy of the page: if it shares all of the page's text, or
-    most of the text that the other neighbours do not all have as well.
+    most of the text that the other neighbours do not all have as well. A template puts its lines
+    at fixed places, so a line of a marked article goes only if every partner has it equally far
+    from the start of its own article, or every partner equally far from the end.
     """
     content = [place for place, zone in enumerate(page.zones) if zone >= UNMARKED]
     nearest = sorted(neighbours, key=lambda other: -len(commonprefix([page.path, other.path])))
-    aligned = [set(shared_lines(page.hashes, other.hashes)) for other in nearest[:partners]]
-    aligned = [shared for shared in aligned if not shared.issuperset(content)]
+    nearest = nearest[:partners]
+    aligned = {at: set(shared_lines(page.hashes, other.hashes)) for at, other in enumerate(nearest)}
+    aligned = {at: shared for at, shared in aligned.items() if not shared.issuperset(content)}
 
     def size(places: set[int]) -> int:
         return sum(page.sizes[place] for place in places)
 
-    own = set(content).difference(set.intersection(*aligned)) if aligned else set()
-    aligned = [shared for shared in aligned if 2 * size(shared & own) <= size(own)]
-    votes = Counter(place for shared in aligned for place in shared)
+    own = set(content).difference(set.intersection(*aligned.values())) if aligned else set()
+    aligned = {at: shared for at, shared in aligned.items() if 2 * size(shared & own) <= size(own)}
+    votes = Counter(place for shared in aligned.values() for place in shared)
     article = {place for place in content if page.zones[place] == ARTICLE}
     deleted = {place for place, n in votes.items() if 3 * n >= len(aligned)} - article
     if len(aligned) >= PARTNERS_FOR_ARTICLE:
-        unanimous = {place for place in article if votes[place] == len(aligned)}
+        theirs = [
+            [line for line, zone in zip(nearest[at].hashes, nearest[at].zones) if zone == ARTICLE]
+            for at in aligned
+        ]
+        unanimous = {
+            place
+            for step in (1, -1)
+            for place, *lines in zip(sorted(article)[::step], *(other[::step] for other in theirs))
+            if votes[place] == len(aligned) and set(lines) == {page.hashes[place]}
+        }
         # If that is most of the article, the partners are all versions of it.
         if 2 * size(unanimous) < size(article):
             deleted |= unanimous

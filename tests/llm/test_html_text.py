@@ -89,6 +89,18 @@ def test_each_section_of_each_host_loses_its_own_template(spark, pages_per_run):
     assert tuples(texts, "page_id", "text") == list(enumerate(articles))
 
 
+def test_an_article_loses_a_shared_line_only_if_it_stands_at_a_fixed_place(spark):
+    rows, articles = [], []
+    for n in range(8):
+        lines = prose(n, 100 + 20 * n).split("\n")
+        lines.insert(n, "Thank you.")
+        articles.append("\n".join(lines))
+        blocks = "<p>".join(["", "From our desk", *lines, "Tell a friend"])
+        rows.append((n, f"https://a.test/{n}", f"<article>{blocks}</article>"))
+    texts = html_text.extract_main_text(table_of(spark, "pages", rows))
+    assert tuples(texts, "page_id", "text") == list(enumerate(articles))
+
+
 def test_odd_pages_all_get_a_row(spark):
     long_article = prose(1, 100_000)
     rows = [(1, "https://a.test/same", "<p>Same")] * 60 + [
