@@ -3,7 +3,8 @@
 The turns that both sides have in common from the start are rendered once, as the prompt. What
 follows on each side is its completion, with a mask that marks the characters to learn from: what
 the assistant says, and the marker that ends its turn. All of it is built-in functions, and the text
-is shuffled once.
+is shuffled once. Where the two sides are stored together, they travel in one row, whose repeated
+prompt the shuffle's compression all but removes.
 """
 
 from __future__ import annotations
@@ -56,12 +57,11 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    conversations: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
-    """Pair two tables of turns (``conv_id, turn, role, text``) by ``conv_id``, and format them.
+    """Format the two sides of each ``conv_id``, given as rows of ``is_chosen, turn, role, text``.
 
     The columns are ``conv_id, part, prompt_turns, prompt, chosen, rejected, chosen_mask,
     rejected_mask, trainable``. A pair is one row, unless its turn numbers reach ``turns_per_row``.
@@ -72,8 +72,9 @@ def format_preferences(
     Turns are equal if their numbers, roles and texts are. A null number counts as 0, a null role as
     the template's default, and a null text as empty. Repeated turns count once, and different
     turns with one number are ordered by role and text. A side that is missing has no turns. Turns
-    without a ``conv_id`` cannot be paired and are left out. Other columns are ignored. Texts are
-    rendered as they are; the masks come from lengths, so markers inside a text do not shift them.
+    without a ``conv_id`` or a side cannot be paired and are left out. Other columns are ignored.
+    Texts are rendered as they are; the masks come from lengths, so markers inside a text do not
+    shift them.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(0))
     turn = F.struct(
@@ -82,24 +83,24 @@ def format_preferences(
         F.coalesce("text", F.lit("")).alias("text"),
     ).alias("turn")
     part = F.floor(number / turns_per_row).alias("part")
-    turns = (
-        chosen.select("conv_id", part, turn, F.lit(True).alias("is_chosen"))
-        .unionByName(rejected.select("conv_id", part, turn, F.lit(False).alias("is_chosen")))
-        .where(F.col("conv_id").isNotNull())
+    turns = conversations.select("conv_id", part, turn, "is_chosen").where(
+        F.col("conv_id").isNotNull() & F.col("is_chosen").isNotNull()
     )
 
-    def both_sides(value: Column) -> DataFrame:
+    def both_sides(turns: DataFrame, value: Column) -> DataFrame:
         return turns.groupBy("conv_id", "part").agg(
             F.sort_array(F.collect_set(F.when(F.col("is_chosen"), value))).alias("chosen"),
             F.sort_array(F.collect_set(F.when(~F.col("is_chosen"), value))).alias("rejected"),
         )
 
-    # Digests suffice to find the part in which the two sides first differ.
+    # For a pair of several parts, digests suffice to find the part in which its sides first differ.
+    long_pairs = stage(turns.where(F.col("part") != 0).select("conv_id").distinct())
+    long_turns = join_hot_keys(turns, long_pairs, "conv_id", ["part"], "left_semi")
     digest = F.unhex(F.md5(F.to_json("turn")))
     differs = (F.col("chosen") != F.col("rejected")).alias("differs")
-    outline = stage(both_sides(digest).select("conv_id", "part", differs)).rows
+    outline = stage(both_sides(long_turns, digest).select("conv_id", "part", differs)).rows
     forks = outline.where(F.col("differs")).groupBy("conv_id").agg(F.min("part").alias("fork"))
-    after_fork = (
+    after_fork = stage(
         join_hot_keys(outline, forks, "conv_id", ["part"])
         .where(F.col("part") > F.col("fork"))
         .select("conv_id", "part", F.lit(0).alias("prompt_turns"))
@@ -109,8 +110,8 @@ def format_preferences(
     common_turns = (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
     n_shared = F.col("prompt_turns")
     divided = (
-        both_sides(F.col("turn"))
-        .join(after_fork, ["conv_id", "part"], "left")
+        both_sides(turns, F.col("turn"))
+        .join(after_fork.rows, ["conv_id", "part"], "left")
         .withColumn("prompt_turns", F.coalesce("prompt_turns", common_turns))
         .withColumns(
             {

@@ -14,13 +14,14 @@ from leadlake.session import local_rows
 from tests.llm.support import with_clashing_columns
 from tests.support import rows_of, tuples
 
-TURN_SCHEMA = "conv_id long, turn int, role string, text string"
+TURN_SCHEMA = "conv_id long, turn int, role string, text string, is_chosen boolean"
 SHORT = ChatTemplate(start="[", after_role=":", end="]")
 
 
 def formatted(spark, chosen: list[tuple], rejected: list[tuple], **options):
-    sides = (local_rows(spark, turns, TURN_SCHEMA) for turns in (chosen, rejected))
-    return format_preferences(*map(with_clashing_columns, sides), **options)
+    turns = [(*turn, True) for turn in chosen] + [(*turn, False) for turn in rejected]
+    conversations = with_clashing_columns(local_rows(spark, turns, TURN_SCHEMA))
+    return format_preferences(conversations, **options)
 
 
 def learned(row: dict, side: str) -> list[str]:
@@ -85,5 +86,11 @@ def test_odd_turns(spark):
     ]
 
 
+def test_a_turn_without_a_side_is_left_out(spark):
+    turns = [(1, 0, "user", "a", True), (1, 1, "user", "b", None), (2, 0, "user", "c", None)]
+    pairs = format_preferences(local_rows(spark, turns, TURN_SCHEMA), SHORT)
+    assert tuples(pairs, "conv_id", "chosen", "rejected") == [(1, "[user:a]", "")]
+
+
 def test_no_turns_give_no_pairs(spark):
     assert tuples(formatted(spark, [], [])) == []
