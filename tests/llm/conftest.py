@@ -8,6 +8,8 @@ import pytest
 import tiktoken
 
 from leadlake.llm import bpe
+from leadlake.operators.joins import ROWS_PER_SLICE_SETTING
+from leadlake.session import BROADCAST_ROWS_SETTING
 from tests.llm.support import ODD_DOCS, prose, write_tables
 
 ODD_ITEMS = [(1, None), (2, "?!"), (3, "One"), (10, "two, WORDS"), (9, "two words")]
@@ -22,6 +24,16 @@ def corpus(request, spark, data_root, tmp_path) -> str:
     return write_tables(tmp_path) if request.param == "empty" else str(data_root / request.param)
 
 
+@pytest.fixture
+def sliced_joins(spark):
+    """The plans of a very large corpus: no lookup counts as small, and keys are cut into slices."""
+    spark.conf.set(BROADCAST_ROWS_SETTING, "0")
+    spark.conf.set(ROWS_PER_SLICE_SETTING, "5")
+    yield
+    spark.conf.unset(BROADCAST_ROWS_SETTING)
+    spark.conf.unset(ROWS_PER_SLICE_SETTING)
+
+
 @pytest.fixture(scope="session")
 def rank_file() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)

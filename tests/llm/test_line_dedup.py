@@ -76,6 +76,11 @@ def test_a_long_copy_of_very_short_lines_goes_whole(spark):
     assert found == [(1, text, 20_000, 0), (2, "top\nbottom", 20_002, 20_000)]
 
 
+def test_a_passage_that_every_document_has_goes_through_sliced_joins(spark, sliced_joins):
+    docs = [(n, f"{prose(100 + n, 15)}\n{PASSAGE}\n{prose(300 + n, 15)}") for n in range(30)]
+    assert remove(spark, docs) == deduplicated(docs)
+
+
 def test_a_single_line_goes_only_if_it_is_a_whole_paragraph(spark):
     line, paragraph = prose(1, 50, per_line=50), prose(2, 51, per_line=51)
     docs = [(n, f"a{n}\n{line}\nb{n}\n{paragraph}\nc{n}") for n in (1, 2)]

@@ -73,6 +73,13 @@ def test_the_parts_of_any_pair_join_up_to_the_whole(spark, turns_per_row):
     assert found == expected
 
 
+def test_a_long_pair_stays_apart_after_its_fork_in_sliced_joins(spark, sliced_joins):
+    chosen = [(1, n, "user", "a") for n in range(30)]
+    rejected = [(1, n, "user", "b" if n == 4 else "a") for n in range(30)]
+    pairs = formatted(spark, chosen, rejected, turns_per_row=3)
+    assert tuples(pairs, "part", "prompt_turns") == list(enumerate([3, 1] + [0] * 8))
+
+
 def test_odd_turns(spark):
     long_text = "x" * 1_000_000
     chosen = [(None, 0, "user", "lost"), (1, None, None, None), (2, 0, "assistant", long_text)]
