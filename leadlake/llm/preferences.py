@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators.joins import join_hot_keys
-from leadlake.session import stage
+from leadlake.operators.ranking import number_rows
+from leadlake.session import Staged, stage
 
 TURNS_PER_ROW = 1024
+# How much of their texts orders the turns that share a number and a role. A hash decides the rest.
+ORDERING_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,27 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance)["spans"]
 
 
+def _turn_order(turn: Column) -> Column:
+    """A turn's place among those of its side, as a key that is short however long the text is."""
+    return F.struct(
+        turn["number"].alias("number"),
+        turn["role"].alias("role"),
+        F.substring(turn["text"], 1, ORDERING_CHARS).alias("opening"),
+        F.xxhash64(turn["text"]).alias("text_hash"),
+    )
+
+
+def _parts_by_rank(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Cut sides into parts by counting their turns, for pairs whose turn numbers repeat."""
+    ordered = turns.distinct().withColumn("order", _turn_order(F.col("turn")))
+    ranked = number_rows(ordered, ["conv_id", "is_chosen", "order"], "rank")
+    ranked = ranked.withColumn("side", F.struct("conv_id", "is_chosen"))
+    starts = stage(ranked.groupBy("side").agg(F.min("rank").alias("start")))
+    part = F.floor((F.col("rank") - F.col("start")) / turns_per_row).alias("part")
+    placed = join_hot_keys(ranked, starts, "side", ["rank"])
+    return placed.select("conv_id", part, "turn", "is_chosen")
+
+
 def format_preferences(
     conversations: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -64,18 +88,21 @@ def format_preferences(
     """Format the two sides of each ``conv_id``, given as rows of ``is_chosen, turn, role, text``.
 
     The columns are ``conv_id, part, prompt_turns, prompt, chosen, rejected, chosen_mask,
-    rejected_mask, trainable``. A pair is one row, unless its turn numbers reach ``turns_per_row``.
-    Then it goes on in further parts, whose strings give the whole when joined in order, so that no
-    conversation has to fit into one task. ``trainable`` tells whether both completions of the row
-    have something to learn from; two equal conversations are all prompt.
+    rejected_mask, trainable``. A pair is one row, unless its turn numbers reach ``turns_per_row``
+    or a side has more turns than that. Then it goes on in further parts, whose strings give the
+    whole when joined in order, so that no conversation has to fit into one task. ``trainable``
+    tells whether both completions of the row have something to learn from; two equal conversations
+    are all prompt.
 
     Turns are equal if their numbers, roles and texts are. A null number counts as 0, a null role as
     the template's default, and a null text as empty. Repeated turns count once, and different
-    turns with one number are ordered by role and text. A side that is missing has no turns. Turns
-    without a ``conv_id`` or a side cannot be paired and are left out. Other columns are ignored.
-    Texts are rendered as they are; the masks come from lengths, so markers inside a text do not
-    shift them.
+    turns with one number are ordered by role, then by how their texts begin, then by a hash. A side
+    that is missing has no turns. Turns without a ``conv_id`` or a side cannot be paired and are
+    left out. Other columns are ignored. Texts are rendered as they are; the masks come from
+    lengths, so markers inside a text do not shift them.
     """
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be at least 1")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(0))
     turn = F.struct(
         number.alias("number"),
@@ -87,17 +114,36 @@ def format_preferences(
         F.col("conv_id").isNotNull() & F.col("is_chosen").isNotNull()
     )
 
+    longer_side = F.greatest(F.count_if("is_chosen"), F.count_if(~F.col("is_chosen")))
+    long_pairs = stage(
+        turns.groupBy("conv_id", "part")
+        .agg((longer_side > turns_per_row).alias("crowded"))
+        .where((F.col("part") != 0) | F.col("crowded"))
+        .groupBy("conv_id")
+        .agg(F.bool_or("crowded").alias("crowded"))
+    )
+    (n_crowded,) = long_pairs.measure(F.count_if("crowded"))
+    if n_crowded:
+        crowded = Staged(long_pairs.rows.where(F.col("crowded")).select("conv_id"), n_crowded)
+        tied = join_hot_keys(turns, crowded, "conv_id", ["turn"], "left_semi")
+        others = join_hot_keys(turns, crowded, "conv_id", ["turn"], "left_anti")
+        turns = others.unionByName(_parts_by_rank(tied, turns_per_row))
+
     def both_sides(turns: DataFrame, value: Column) -> DataFrame:
         return turns.groupBy("conv_id", "part").agg(
-            F.sort_array(F.collect_set(F.when(F.col("is_chosen"), value))).alias("chosen"),
-            F.sort_array(F.collect_set(F.when(~F.col("is_chosen"), value))).alias("rejected"),
+            F.collect_set(F.when(F.col("is_chosen"), value)).alias("chosen"),
+            F.collect_set(F.when(~F.col("is_chosen"), value)).alias("rejected"),
         )
 
+    def in_order(side: str) -> Column:
+        keyed = F.transform(side, lambda turn: F.struct(_turn_order(turn), turn.alias("turn")))
+        return F.sort_array(keyed)["turn"]
+
     # For a pair of several parts, digests suffice to find the part in which its sides first differ.
-    long_pairs = stage(turns.where(F.col("part") != 0).select("conv_id").distinct())
-    long_turns = join_hot_keys(turns, long_pairs, "conv_id", ["part"], "left_semi")
+    long_ids = long_pairs.select("conv_id")
+    long_turns = join_hot_keys(turns, long_ids, "conv_id", ["part"], "left_semi")
     digest = F.unhex(F.md5(F.to_json("turn")))
-    differs = (F.col("chosen") != F.col("rejected")).alias("differs")
+    differs = (F.sort_array("chosen") != F.sort_array("rejected")).alias("differs")
     outline = stage(both_sides(long_turns, digest).select("conv_id", "part", differs)).rows
     forks = outline.where(F.col("differs")).groupBy("conv_id").agg(F.min("part").alias("fork"))
     after_fork = stage(
@@ -111,6 +157,7 @@ def format_preferences(
     n_shared = F.col("prompt_turns")
     divided = (
         both_sides(turns, F.col("turn"))
+        .withColumns({side: in_order(side) for side in ("chosen", "rejected")})
         .join(after_fork.rows, ["conv_id", "part"], "left")
         .withColumn("prompt_turns", F.coalesce("prompt_turns", common_turns))
         .withColumns(

@@ -80,6 +80,24 @@ def test_a_long_pair_stays_apart_after_its_fork_in_sliced_joins(spark, sliced_jo
     assert tuples(pairs, "part", "prompt_turns") == list(enumerate([3, 1] + [0] * 8))
 
 
+@pytest.mark.parametrize("number", [None, 7])
+def test_turns_that_share_a_number_are_spread_over_parts(spark, sliced_joins, number):
+    texts = [f"{n:02}" for n in range(20)] + [f"{'long ' * 20}{n}" for n in range(20)]
+    chosen = [(1, number, "user", text) for text in texts] * 2 + [(2, 0, "user", "a")]
+    rejected = [turn for turn in chosen if turn[3] != "11"]
+    *parts, other = tuples(
+        formatted(spark, chosen, rejected, template=SHORT, turns_per_row=8),
+        *("conv_id", "part", "prompt", "chosen", "rejected"),
+    )
+    assert other == (2, 0, "[user:a]", "", "")
+    assert [(prompt + rest).count("[") for _, _, prompt, rest, _ in parts] == [8] * 5
+
+    whole = formatted(spark, chosen, rejected, template=SHORT)
+    joined = tuple("".join(strings) for strings in list(zip(*parts))[2:])
+    assert joined == tuples(whole, "prompt", "chosen", "rejected")[0]
+    assert joined[0] == "".join(f"[user:{text}]" for text in texts[:11])
+
+
 def test_odd_turns(spark):
     long_text = "x" * 1_000_000
     chosen = [(None, 0, "user", "lost"), (1, None, None, None), (2, 0, "assistant", long_text)]
