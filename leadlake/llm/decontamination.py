@@ -229,7 +229,8 @@ def search(
     where a document has these words in order, with at most ``slop`` others among them. The columns
     are ``segment, doc_no, doc_id, item_id, first_word, last_word, exact``, with words counted
     from 0. An item without words has no window, and a repeated item counts once. A benchmark of
-    more than ``shard_bytes`` is searched shard by shard, with the same result.
+    more than ``shard_bytes`` is searched shard by shard, with the same result. Each shard costs one
+    scan of the index, and only one at a time is held in memory.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("window_words must be at least 1, and slop at least 0")
@@ -237,9 +238,10 @@ def search(
     (n_bytes,) = items.measure(F.sum(F.octet_length("text")))
     n_shards = max(math.ceil(((n_bytes or 0) + items.count) / shard_bytes), 1)
     shard_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    shards = (items.rows.where(shard_no == number) for number in range(n_shards))
-    found = (_search_shard(index, shard, window_words, slop) for shard in shards)
-    return reduce(DataFrame.unionByName, found)
+    *earlier, last = (items.rows.where(shard_no == number) for number in range(n_shards))
+    # A plan keeps its shard's windows alive, so all but the last are run now and let go of theirs.
+    found = [stage(_search_shard(index, shard, window_words, slop)).rows for shard in earlier]
+    return reduce(DataFrame.unionByName, found, _search_shard(index, last, window_words, slop))
 
 
 def measure_overlap(
