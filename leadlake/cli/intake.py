@@ -32,10 +32,10 @@ from leadlake.jobs.refresh import daily_refresh
 from leadlake.operators.audit import require_passed
 from leadlake.params import as_utc
 from leadlake.session import checkpoint
-from leadlake.sources import entities, feed, manifests, pages, shards
+from leadlake.sources import entities, manifests, pages, shards
+from leadlake.sources.landed import stream_landed
 from leadlake.streaming import ingest, messages
-from leadlake.streaming.increments import IncrementUpserts
-from leadlake.streaming.runner import await_all
+from leadlake.streaming.ingest import IncrementUpserts, await_all
 
 COMMANDS = Commands()
 
@@ -207,7 +207,8 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(option("--feed", "the message feed, as Parquet data", required=True), WAREHOUSE)
 def append_messages(spark: SparkSession, args: Namespace) -> None:
     """Add the feed's unknown messages to the warehouse."""
-    loading.append_new_messages(feed.read_feed(spark, args.feed), store_of(spark, args))
+    feed = spark.read.schema(model.FEED_SCHEMA).parquet(args.feed)
+    loading.append_new_messages(feed, store_of(spark, args))
 
 
 @COMMANDS.add(
@@ -258,8 +259,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     elif args.job == "upserts":
         upserts = IncrementUpserts(store, model.ENTITIES[args.entity])
         await_all(upserts.start(shards.stream_shard_table(*source), args.every))
-    elif args.job == "messages":
-        await_all(messages.append_messages(feed.stream_feed(*source), store, args.every))
     else:
-        job = messages.HourlyVolume if args.job == "volume" else messages.ReplyState
-        await_all(job(spark, folder).start(feed.stream_feed(*source), args.every))
+        feed = stream_landed(spark, args.source, model.FEED_SCHEMA, args.files_per_batch)
+        if args.job == "messages":
+            await_all(messages.append_messages(feed, store, args.every))
+        else:
+            job = messages.HourlyVolume if args.job == "volume" else messages.ReplyState
+            await_all(job(spark, folder).start(feed, args.every))

@@ -10,20 +10,22 @@ import math
 from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.errors import JobError
 from leadlake.functions import text, times
+from leadlake.jobs import export
 from leadlake.operators.merge import last_per_key
 from leadlake.operators.selection import recent_appointments
-from leadlake.params import as_utc, positive
-from leadlake.session import concurrently, stage
+from leadlake.params import REPORT_TIME, as_utc, positive
+from leadlake.session import concurrently, scratch_folder, stage
 from leadlake.sources import entities, shards
 from leadlake.sources.entities import ARRIVAL, Entity, in_arrival_order
 from leadlake.sources.exports import ExportFolder
-from leadlake.sources.pages import latest_pull
+from leadlake.sources.files import Folder
+from leadlake.sources.pages import latest_pull, read_pages
 from leadlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -192,3 +194,82 @@ def resolve_referenced_users(
     found = resolved.where(F.col("found")).orderBy("user_id")
     _replace_files(exports, {model.USERS: found}, pages, entities.USERS)
     return resolved.select(*referred_to.columns, "found", "full_name", "email", "is_active")
+
+
+def run_extract_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed contacts as resumable shards; return the records."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return extract_entity(pages, entities.CONTACTS, exports)
+
+
+def run_extract_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed conversations as resumable shards; return the records."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return extract_entity(pages, entities.CONVERSATIONS, exports)
+
+
+def run_extract_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed messages, of either page shape, as resumable shards; return the records."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return extract_entity(pages, entities.MESSAGES, exports)
+
+
+def run_extract_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed deals as resumable shards; return the records."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return extract_entity(pages, entities.OPPORTUNITIES, exports)
+
+
+def run_extract_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the last 90 days of calendar events as resumable shards; return the records."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return extract_appointments(pages, exports)
+
+
+def run_extract_boards_and_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one file of boards and one of stages; return the stages with their boards."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return extract_boards_and_stages(pages, exports)
+
+
+def run_extract_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed users as one file; return the records."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return extract_dimension(pages, entities.USERS, exports)
+
+
+def run_extract_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed custom-field definitions as one file; return the records."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return extract_dimension(pages, entities.CUSTOM_FIELDS, exports)
+
+
+def run_refresh_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the conversations in a copy of the export folder; count each key that it then has."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    Folder(spark, exports.path).create_from(files)
+    refresh_export_folder(pages, entities.CONVERSATIONS, exports)
+    row_id = F.nullif("row_id", F.lit(""))
+    return (
+        export.exported_lines(exports.files())
+        .groupBy(F.col("entity").alias("extract_name"), row_id.alias("row_id"))
+        .agg(F.count("*").alias("copies"))
+    )
+
+
+def run_resolve_referenced_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the users who own contacts or deals; return every owner, found or not."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return resolve_referenced_users(warehouse, pages, exports)

@@ -14,6 +14,7 @@ from leadlake import model
 from leadlake.errors import JobError
 from leadlake.functions import crm, times
 from leadlake.operators.ranking import top_k
+from leadlake.params import REPORT_TIME
 from leadlake.plans import views
 from leadlake.session import Result, concurrently, local_rows, stage, temporary_stages
 from leadlake.warehouse import Warehouse
@@ -136,3 +137,15 @@ def _try_all(
     if failed := [name for name, result in zip(names, results, strict=True) if result is None]:
         raise JobError(f"these do not answer: {', '.join(failed)}")
     return results
+
+
+def run_smoke_check_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove that all eight views give readable values, and show a sample of each."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return smoke_check_views(warehouse)
+
+
+def run_warehouse_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and freshness of every table and view."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return warehouse_health(warehouse)

@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.params import as_utc
-from leadlake.session import concurrently, local_rows, stage
-from leadlake.sources import entities, shards
+from leadlake.params import REFRESH_TIME, as_utc
+from leadlake.session import concurrently, local_rows, scratch_folder, stage
+from leadlake.sources import entities, manifests, shards
 from leadlake.sources.entities import ARRIVAL, Entity, in_arrival_order
 from leadlake.sources.exports import ExportFolder
-from leadlake.sources.pages import pull_times
+from leadlake.sources.manifests import ENTRY_SCHEMA
+from leadlake.sources.pages import pull_times, read_pages
 
 # The entities that are pulled incrementally, each with the time that marks a record as changed.
 CHANGE_TIMES = {
@@ -114,3 +115,12 @@ def write_increments(
         exports.write(in_arrival_order(rows), first.entity.table, name, shard_size, **window)
 
     concurrently(exports.spark, write, by_name)
+
+
+def run_extract_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the conversations and deals changed since the last manifest as increments."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{data_dir}/manifest_entries.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    since = manifests.start_times(entries, REFRESH_TIME)
+    return extract_increments(pages, exports, since)

@@ -8,7 +8,7 @@ from dataclasses import astuple, dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake import model
@@ -20,12 +20,15 @@ from leadlake.model import Table
 from leadlake.operators import audit, merge
 from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.selection import changed_since, recent_appointments
+from leadlake.params import REFRESH_TIME, REPORT_TIME, UPSERT_RUN_TIME
+from leadlake.plans import views
 from leadlake.plans.adhoc import register_views
-from leadlake.session import Staged, concurrently, local_rows, stage
+from leadlake.session import Staged, concurrently, local_rows, scratch_folder, stage
 from leadlake.sources import entities, shards
+from leadlake.sources.pages import read_pages
 from leadlake.sources.shards import FILE_ORDER
 from leadlake.sources.tables import StoredTable
-from leadlake.warehouse import WarehouseStore
+from leadlake.warehouse import Warehouse, WarehouseStore
 
 log = logging.getLogger(__name__)
 
@@ -256,3 +259,58 @@ def build_deal_history(deals: DataFrame, files: DataFrame, path: str) -> DataFra
         )
     )
     return StoredTable(deals.sparkSession, path, versions.schema).replace(versions).rows
+
+
+def run_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all full extracts into an empty warehouse; return the counts per entity."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"))
+    return load_warehouse(files, store)
+
+
+def run_load_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the deals table from its shards; return it with each row's file and number."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
+    table = model.OPPORTUNITIES
+    _, origins = load_table(files, table, store, truncate=True)
+    return store.table(table).read().join(origins, table.key)
+
+
+def run_upsert_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge this run's newest increment into the conversations; return the merged table."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
+    table = model.CONVERSATIONS
+    increment = latest_increment(files, table, UPSERT_RUN_TIME)
+    return upsert_increment(files, table, store, increment)
+
+
+def run_append_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed to the stored messages, each key once; return the rows added."""
+    feed = spark.read.schema(model.FEED_SCHEMA).parquet(f"{data_dir}/message_feed.parquet")
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
+    return append_new_messages(feed, store)
+
+
+def run_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every CSV row that a load would refuse; return each with its place and reason."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"))
+    return rejected_rows(files, store)
+
+
+def run_build_deal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the versions that each deal goes through over the increments."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    folder = scratch_folder(spark, "deal-history")
+    return build_deal_history(warehouse.opportunities, files, folder)
+
+
+def run_raw_pages_to_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new warehouse from the landed pages alone, and report its daily funnel."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"))
+    load_pages(pages, store)
+    return views.daily_lead_funnel(store.snapshot(REFRESH_TIME))

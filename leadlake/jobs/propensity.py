@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from leadlake.functions import crm
 from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.ranking import top_k
-from leadlake.params import as_utc
+from leadlake.params import REPORT_TIME, as_utc
 from leadlake.plans import facts
-from leadlake.session import local_rows, stage
+from leadlake.session import local_rows, scratch_folder, stage
 from leadlake.sources.tables import StoredTable
 from leadlake.warehouse import Warehouse
 
@@ -140,4 +140,10 @@ def reply_propensity(warehouse: Warehouse, model_path: str, new_from: datetime |
     model.save(model_path)
     for tag in model.strongest_tags().collect():
         log.info("'%s' %s the odds of a reply: x %.2f", tag.tag_slug, tag.effect, tag.odds_ratio)
-    return model.score(contacts.where("is_new"), "engaged")
+    return model.score(contacts.where(F.col("is_new")), "engaged")
+
+
+def run_reply_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from older leads who replies, and score those of the last 30 days."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return reply_propensity(warehouse, scratch_folder(spark, "model"), warehouse.days_ago(30))

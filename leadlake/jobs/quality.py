@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators import audit
 from leadlake.operators.joins import join_hot_keys
-from leadlake.session import checkpoint, concurrently, stage
+from leadlake.session import checkpoint, concurrently, scratch_folder, stage
 from leadlake.sources import manifests, shards
 from leadlake.sources.exports import ExportFolder
+from leadlake.sources.manifests import ENTRY_SCHEMA
 from leadlake.sources.tables import StoredTable
 
 FINDINGS = {
@@ -61,3 +62,17 @@ def build_manifests(files: DataFrame, entries: DataFrame, exports: ExportFolder)
         "extract_rows",
         "schema_fingerprint",
     )
+
+
+def run_audit_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit every shard, store the findings, and say which extracts may be loaded."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    return audit_files(files, scratch_folder(spark, "audit"))
+
+
+def run_build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the manifests of extracts that have none; return the shards that they list."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{data_dir}/manifest_entries.parquet")
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return build_manifests(files, entries, exports)

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.errors import StepError
@@ -24,12 +24,13 @@ from leadlake.jobs.increments import CHANGE_TIMES, Increment, active_in, pages_o
 from leadlake.jobs.screening import Screened, screen_records
 from leadlake.operators import merge
 from leadlake.operators.joins import join_hot_keys
-from leadlake.params import as_utc
-from leadlake.session import concurrently, stage
+from leadlake.params import REFRESH_TIME, as_utc
+from leadlake.session import concurrently, scratch_folder, stage
 from leadlake.sources import manifests, shards
 from leadlake.sources.entities import ARRIVAL, CONVERSATIONS, MESSAGES, Entity
 from leadlake.sources.exports import ExportFolder
-from leadlake.sources.pages import pull_times
+from leadlake.sources.manifests import ENTRY_SCHEMA
+from leadlake.sources.pages import pull_times, read_pages
 from leadlake.warehouse import WarehouseStore
 
 log = logging.getLogger(__name__)
@@ -222,3 +223,12 @@ def _merge(entity: Entity, taken: DataFrame, store: WarehouseStore) -> DataFrame
         return added.for_join(added.rows.select(key, F.lit(merge.INSERTED).alias("outcome")))
     latest_pull_first = [-F.unix_micros("extracted_at_utc"), *ARRIVAL]
     return load.upsert_rows(stored, merge.first_per_key(taken, key, latest_pull_first), key)
+
+
+def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the landed pulls; return what became of each conversation, deal and message."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{data_dir}/manifest_entries.parquet")
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
+    run = daily_refresh(pages, entries, store, REFRESH_TIME)
+    return run.table_states(store)

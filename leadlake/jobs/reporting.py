@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake import model
+from leadlake.params import REPORT_TIME
 from leadlake.plans import agents, deals, facts, funnel, messaging, profiles, responses, tags
-from leadlake.session import concurrently, local_rows, stage, temporary_stages
+from leadlake.session import concurrently, local_rows, scratch_folder, stage, temporary_stages
 from leadlake.sources.tables import StoredTable, VersionedFolder
 from leadlake.warehouse import Warehouse
 
@@ -20,9 +21,6 @@ log = logging.getLogger(__name__)
 
 Report = Callable[[Warehouse], DataFrame]
 
-# The smallest tag that the dashboard's slider can ask for; larger minimums filter the stored rows.
-SMALLEST_TAG_SHOWN = 50
-
 DASHBOARD_PAGES: dict[str, dict[str, Report]] = {
     "home": {
         "kpi_totals": profiles.kpi_totals,
@@ -37,7 +35,9 @@ DASHBOARD_PAGES: dict[str, dict[str, Report]] = {
         "heatmap_matrix": messaging.heatmap_matrix,
         "hourly_message_totals": messaging.hourly_message_totals,
     },
-    "tags": {"tag_performance": partial(tags.tag_performance, min_contacts=SMALLEST_TAG_SHOWN)},
+    "tags": {
+        "tag_performance": partial(tags.tag_performance, min_contacts=tags.SMALLEST_TAG_SHOWN),
+    },
     "boards": {
         "board_overview": deals.board_overview,
         "opportunities_by_stage": deals.opportunities_by_stage,
@@ -149,3 +149,18 @@ def _deliver(
             tag_reach.unpersist()
     log.info("%d reports in %.1f s", len(reports), time.perf_counter() - run_began)
     return dict(zip(reports, deliveries, strict=True))
+
+
+def run_executive_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the owner's twenty standing reports; return the number of rows of each."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    folder = scratch_folder(spark, "executive")
+    run = executive_report_run(warehouse, folder, tags.BOUGHT_LISTS)
+    return run.drop("seconds")
+
+
+def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the data behind all dashboard pages; return the number of rows of each dataset."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    folder = scratch_folder(spark, "dashboard")
+    return dashboard_refresh(warehouse, folder)

@@ -6,13 +6,14 @@ import logging
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.functions.crm import DECAY_BUCKETS
-from leadlake.params import one_of
+from leadlake.params import REPORT_TIME, one_of
 from leadlake.plans import tags, views
+from leadlake.session import scratch_folder
 from leadlake.sources.entities import with_lineage
 from leadlake.sources.exports import ExportFolder
 from leadlake.sources.tables import StoredTable
@@ -87,3 +88,24 @@ def reengagement_audience(
     sizes = StoredTable(store.spark, f"{folder}/owners", owners.schema).replace(owners)
     log.info("%d contacts of %d owners: see %s/owners", audience.count, sizes.count, folder)
     return audience.rows
+
+
+def run_build_contact_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the bridge table of contacts and their tags, and return it."""
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
+    return build_contact_tags(store)
+
+
+def run_build_tag_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tag catalogue as an audited file, and return it."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return build_tag_taxonomy(warehouse, exports)
+
+
+def run_reengagement_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and list the cold or dormant homeowners and follow-ups who may be called."""
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
+    folder = scratch_folder(spark, "audience")
+    wanted, barred = ["homeowner", "follow up"], ["do not call"]
+    return reengagement_audience(store, folder, wanted, barred, as_of=REPORT_TIME)

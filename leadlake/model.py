@@ -330,3 +330,6 @@ PARENTS = {
 
 # The tables that can be exported and loaded, by the name that their files carry.
 ENTITIES = {table.entity: table for table in (*CORE_TABLES, CUSTOM_FIELDS, TAGS)}
+
+# The message feed: cleaned messages as pulls delivered them, numbered by arrival.
+FEED_SCHEMA = T.StructType([T.StructField("feed_no", T.LongType()), *MESSAGES.schema])

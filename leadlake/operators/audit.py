@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.errors import AuditError
@@ -232,3 +232,27 @@ def column_report(rows: DataFrame, table: Table) -> DataFrame:
             *(F.count_if(F.array_contains("issues", name)).alias(name) for name in text.ISSUES),
         )
     )
+
+
+def run_audit_file_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard, the faults of encoding and line ends that would break a bulk loader."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    return byte_report(byte_findings(files))
+
+
+def run_audit_shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard, the rows of the wrong width and the rows without a key."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    return row_report(file_findings(files))
+
+
+def run_audit_shard_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsafe cells per shard, column and kind of issue."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    return field_report(file_findings(files))
+
+
+def run_audit_long_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's five longest cells of over 1,000 characters."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    return long_cell_report(file_findings(files))

@@ -1,4 +1,4 @@
-"""Checks for the arguments that callers pass to reports and jobs."""
+"""The arguments that callers pass to reports and jobs: fixed instants, and checks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ import re
 from collections.abc import Collection
 from datetime import UTC, date, datetime
 
+# The instants at which the ready-made queries run, so that their results are repeatable. The
+# command line defaults to the real time.
+REPORT_TIME = datetime(2024, 1, 31, 6, 30, tzinfo=UTC)
+UPSERT_RUN_TIME = datetime(2024, 1, 31, 10, 0, tzinfo=UTC)
+REFRESH_TIME = datetime(2024, 2, 1, 6, 30, tzinfo=UTC)
+
 
 def clamp(limit: int, highest: int) -> int:
     """Move a row limit into the range from 1 to ``highest``."""

@@ -5,16 +5,24 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake import model
-from leadlake.params import clamp
+from leadlake.params import REPORT_TIME, clamp
 from leadlake.plans import views
 from leadlake.warehouse import Warehouse
 
 MOST_ROWS = 500
 
+STALE_LEADS_BY_OWNER_AND_SOURCE = """
+    SELECT assigned_to_user_id, lead_source, count(*) AS stale_leads
+    FROM activity_decay
+    WHERE decay_bucket IN (:bucket, :other_bucket)
+    GROUP BY assigned_to_user_id, lead_source
+    ORDER BY stale_leads DESC, assigned_to_user_id, lead_source
+"""
+
 
 def register_views(warehouse: Warehouse) -> list[str]:
     """Make the tables and views available by name in the warehouse's session; return the names."""
@@ -52,3 +60,10 @@ def adhoc_sql(
     head = spark.sql(statement, parameters).limit(cap + 1)
     has_more = F.count("*").over(Window.partitionBy()) > cap
     return head.select("*", has_more.alias("truncated")).limit(cap)
+
+
+def run_adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A parameterised statement over a view: stale leads by owner and source."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    buckets = {"bucket": "Cold", "other_bucket": "Dormant"}
+    return adhoc_sql(warehouse, STALE_LEADS_BY_OWNER_AND_SOURCE, buckets)

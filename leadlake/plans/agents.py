@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import crm
 from leadlake.functions.rates import rounded_percent, rounded_ratio
 from leadlake.operators.joins import with_totals
 from leadlake.operators.ranking import mark_top_k, top_k
-from leadlake.params import clamp, one_of
+from leadlake.params import REPORT_TIME, clamp, one_of
 from leadlake.plans import facts, views
 from leadlake.session import checkpoint
 from leadlake.warehouse import Warehouse
@@ -132,3 +132,27 @@ def _sum_by_name(warehouse: Warehouse, owners: DataFrame, how: str) -> DataFrame
     sums = [F.sum(name).alias(name) for name in owners.columns if name != "assigned_to_user_id"]
     named = owners.join(facts.agent_names(warehouse), "assigned_to_user_id", how)
     return named.groupBy("agent").agg(*sums)
+
+
+def run_rank_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top agents by deals won, and by messages sent this week."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return rank_agents(warehouse)
+
+
+def run_agent_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every agent with name and measures, the 15 most active, and team totals."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return agent_directory(warehouse)
+
+
+def run_stale_leads_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 agents with the most cold and dormant leads."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return stale_leads_by_agent(warehouse)
+
+
+def run_agent_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 agents who sent most over the last seven days."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return agent_throughput(warehouse)

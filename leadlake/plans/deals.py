@@ -6,7 +6,7 @@ counts are joined to names. Reports that group by name merge boards and stages t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import crm, times
@@ -14,6 +14,7 @@ from leadlake.functions.rates import MONEY_TOTAL, quotient, total
 from leadlake.operators.joins import join_hot_keys, join_null_safe
 from leadlake.operators.ranking import mark_top_k, number_rows, top_k
 from leadlake.operators.selection import matching
+from leadlake.params import REPORT_TIME
 from leadlake.plans import facts
 from leadlake.session import Staged, checkpoint
 from leadlake.warehouse import Warehouse
@@ -191,3 +192,45 @@ def _stage_totals(warehouse: Warehouse, deals: DataFrame) -> DataFrame:
 
 def _mean_days_idle() -> Column:
     return quotient(F.sum("days_idle"), F.sum("dated"))
+
+
+def run_deal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's deals by board and status, with those added this week."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return deal_snapshot(warehouse)
+
+
+def run_board_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every board with its number of stages and its open, lost and won deals."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return board_overview(warehouse)
+
+
+def run_opportunities_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, value and idle time of deals per stage, with the ten worst bottlenecks."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return opportunities_by_stage(warehouse)
+
+
+def run_stale_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 stages with the most open deals that have not moved for over 30 days."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return stale_opportunities(warehouse)
+
+
+def run_wins_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every won deal, latest first, with its agent, board and days to close."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return wins_ledger(warehouse)
+
+
+def run_conversion_stage_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board, the deals in texting, response, appointment and closing stages."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return conversion_stage_map(warehouse)
+
+
+def run_deal_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every board's status mix and the 25 fullest stages, orphaned deals included."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return deal_health(warehouse)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators.components import connected_components
 from leadlake.operators.joins import join_hot_keys
+from leadlake.params import REPORT_TIME
 from leadlake.session import stage
 from leadlake.warehouse import Warehouse
 
@@ -50,3 +51,9 @@ def _node_labels(handles: DataFrame) -> DataFrame:
     phones = connected_components(edges.select("phone", "node").toDF("a", "b"))
     emails = join_hot_keys(anchors, phones, "node", ["email"], "left")
     return phones.rows.union(emails.select("email", F.coalesce("component", "node")))
+
+
+def run_duplicate_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People entered as several leads, found by a shared phone or email."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return duplicate_contact_groups(warehouse)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
@@ -12,7 +12,7 @@ from leadlake.functions import crm, times
 from leadlake.functions.rates import percent
 from leadlake.operators.ranking import top_k
 from leadlake.operators.selection import matching
-from leadlake.params import as_day, clamp, one_of
+from leadlake.params import REPORT_TIME, as_day, clamp, one_of
 from leadlake.plans import facts, views
 from leadlake.session import Staged
 from leadlake.warehouse import Warehouse
@@ -198,3 +198,51 @@ def _of_leads(warehouse: Warehouse, chosen: Column) -> Warehouse:
             theirs = warehouse.rows(table).join(F.broadcast(keys.rows), parent.key, "left_semi")
             warehouse = warehouse.narrowed(table, theirs)
     return warehouse
+
+
+def run_daily_lead_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New leads per day over the last 60 and the last 30 days."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return daily_lead_trend(warehouse)
+
+
+def run_funnel_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 100 rows of the daily funnel for the first four weeks of 2024."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return funnel_by_date(warehouse, "2024-01-01", "2024-01-28")
+
+
+def run_funnel_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four funnel stages for each of the last 30 days, with totals."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return funnel_window(warehouse)
+
+
+def run_funnel_window_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four funnel stages per day and lead source over the last 30 days, with totals."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return funnel_window(warehouse, by_source=True)
+
+
+def run_funnel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the funnel view and the looser pre-load rules part, day by day."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return funnel_reconciliation(warehouse)
+
+
+def run_recent_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the 12 newest weekly cohorts are converting."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return recent_cohorts(warehouse)
+
+
+def run_rank_lead_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 sources with the most leads."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return rank_lead_sources(warehouse)
+
+
+def run_activity_decay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale the contact base is."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return activity_decay_summary(warehouse)

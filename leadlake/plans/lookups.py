@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.operators.joins import look_up
 from leadlake.operators.ranking import top_k
-from leadlake.operators.selection import Wanted, matching
-from leadlake.params import clamp, one_of
+from leadlake.operators.selection import Wanted, keyset_slice, matching
+from leadlake.params import REPORT_TIME, clamp, one_of
 from leadlake.plans import facts
 from leadlake.warehouse import Warehouse
 
@@ -192,3 +192,61 @@ def recent_messages(
 def _with_contact_names(warehouse: Warehouse, found: DataFrame) -> DataFrame:
     names = warehouse.contacts.select("contact_id", F.col("full_name").alias("contact_name"))
     return look_up(found, names, "contact_id", MOST_ROWS)
+
+
+def run_keyset_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next ten pages of contacts after a cursor."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    contacts = warehouse.contacts
+    listed = contacts.select("contact_id", "date_added_utc", "full_name")
+    cursor = ("2023-12-15T15:05:00Z", "a")
+    return keyset_slice(listed, "date_added_utc", "contact_id", cursor)
+
+
+def run_search_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 newest won deals, with their contact, board and stage."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return search_opportunities(warehouse, opp_status="won")
+
+
+def run_search_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 conversations whose last message is the newest email."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return search(warehouse, "conversations", last_message_type="TYPE_EMAIL")
+
+
+def run_search_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 latest appointments that were missed or cancelled."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    missed = ["noshow", "cancelled"]
+    return search(warehouse, "appointments", appointment_status=missed)
+
+
+def run_search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 newest text messages of every conversation, and whether it has more."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return search_messages(warehouse, message_type="TYPE_SMS")
+
+
+def run_search_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 agents of one location, by name."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return search_users(warehouse, location_id="VNNWD0nzopK")
+
+
+def run_find_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 newest contacts with a fragment in their name, email or phone."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return find_contact(warehouse, " VELMAR ")
+
+
+def run_recent_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 conversations with the latest activity."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return recent_conversations(warehouse)
+
+
+def run_recent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 latest messages, with the name of the contact."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return recent_messages(warehouse)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions import crm, times
 from leadlake.operators.ranking import top_k
 from leadlake.operators.selection import matching
-from leadlake.params import clamp
+from leadlake.params import REPORT_TIME, clamp
 from leadlake.plans import facts, views
 from leadlake.session import local_rows
 from leadlake.warehouse import Warehouse
@@ -120,3 +120,45 @@ def _chosen(
     warehouse: Warehouse, direction: str | None, message_type: str | None = None
 ) -> DataFrame:
     return matching(views.timed_messages(warehouse), direction=direction, message_type=message_type)
+
+
+def run_sms_touch_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts by how many text messages they have been sent."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return sms_touch_histogram(warehouse)
+
+
+def run_hourly_message_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which hours outbound messages go out, per type and overall."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return hourly_message_totals(warehouse)
+
+
+def run_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types of outbound message that are in use."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return message_types(warehouse)
+
+
+def run_heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday-by-hour matrix of outbound messages."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return heatmap_matrix(warehouse)
+
+
+def run_busiest_message_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 busiest combinations of direction, weekday and hour."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return busiest_message_slots(warehouse)
+
+
+def run_message_time_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message counts for every hour of the day and every weekday."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return message_time_histograms(warehouse)
+
+
+def run_approx_heatmap_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated conversations and contacts reached per weekday and hour, with subtotals."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return approx_heatmap_reach(warehouse)

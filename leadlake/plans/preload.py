@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
@@ -13,7 +13,7 @@ from leadlake.functions import crm, times
 from leadlake.functions.rates import percent
 from leadlake.operators.merge import last_per_key
 from leadlake.operators.selection import changed_since
-from leadlake.params import as_utc
+from leadlake.params import REPORT_TIME, as_utc
 from leadlake.plans import facts
 from leadlake.plans.funnel import loose_stage_counts
 from leadlake.sources import shards
@@ -80,3 +80,15 @@ def preload_funnel(
         .withColumn("engaged_pct", percent("engaged", "leads_created"))
     )
     return funnel.fillna({"lead_source": "(all sources)"}) if by_source else funnel
+
+
+def run_preload_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day lead funnel straight from the shards, before anything is loaded."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    return preload_funnel(files, REPORT_TIME)
+
+
+def run_preload_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day lead funnel per day and lead source, straight from the shards."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    return preload_funnel(files, REPORT_TIME, by_source=True)

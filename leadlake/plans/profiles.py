@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake import model
@@ -13,6 +13,7 @@ from leadlake.functions.rates import percent, total
 from leadlake.operators import audit
 from leadlake.operators.cleaning import mask_personal_columns
 from leadlake.operators.joins import side_by_side
+from leadlake.params import REPORT_TIME
 from leadlake.session import checkpoint
 from leadlake.warehouse import Warehouse
 
@@ -200,3 +201,45 @@ def _value_counts(rows: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
         .groupBy("dimension", "dimension_value")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def run_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline numbers."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return kpi_totals(warehouse)
+
+
+def run_warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of totals, date coverage and engagement."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return warehouse_summary(warehouse)
+
+
+def run_warehouse_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent sources, states, owners and kinds of conversation and message."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return warehouse_top_values(warehouse)
+
+
+def run_phone_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contacts have a missing or malformed phone number."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return phone_quality(warehouse)
+
+
+def run_audit_warehouse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored text column: how full it is, and the cells that would fail an export's audit."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return audit_warehouse_fields(warehouse)
+
+
+def run_orphaned_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link between two tables, the rows that point to no row."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return orphaned_references(warehouse)
+
+
+def run_mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, conversations and messages with their personal fields masked."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return mask_personal_data(warehouse)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions import crm, times
@@ -12,6 +12,7 @@ from leadlake.operators import quantiles
 from leadlake.operators.joins import join_hot_keys, look_up
 from leadlake.operators.ranking import top_k
 from leadlake.operators.replies import is_waiting, last_words, message_moments, reply_times
+from leadlake.params import REPORT_TIME
 from leadlake.plans import facts, views
 from leadlake.session import stage
 from leadlake.warehouse import Warehouse
@@ -157,3 +158,33 @@ def awaiting_reply(warehouse: Warehouse, hours: int = 24, limit: int = 25) -> Da
             F.col("agent").alias("assigned_to"),
         )
     )
+
+
+def run_response_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and delay of first replies per response bucket."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return response_sla(warehouse)
+
+
+def run_response_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response buckets and exact percentiles for the last 30 days, from messages alone."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return response_distribution(warehouse)
+
+
+def run_median_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median first-response time by agent, conversation type, weekday and hour."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return median_response_times(warehouse)
+
+
+def run_approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated first-response percentiles per month and overall."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return approx_response_percentiles(warehouse)
+
+
+def run_awaiting_reply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 latest leads who wrote in the last day and are still waiting for an answer."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return awaiting_reply(warehouse)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import crm, text
@@ -12,7 +13,7 @@ from leadlake.functions.rates import percent, rounded_percent, total
 from leadlake.operators import itemsets, quantiles
 from leadlake.operators.joins import with_totals
 from leadlake.operators.ranking import number_rows, top_k
-from leadlake.params import clamp, one_of
+from leadlake.params import REPORT_TIME, clamp, one_of
 from leadlake.plans import facts, views
 from leadlake.warehouse import Warehouse
 
@@ -26,6 +27,11 @@ TAG_MEASURES = (
     "win_pct",
 )
 
+# The tags by which bought lead lists are known.
+BOUGHT_LISTS = tuple(f"list {letter}" for letter in string.ascii_lowercase[:15])
+# The smallest tag that the dashboard's slider can ask for; larger minimums filter the stored rows.
+SMALLEST_TAG_SHOWN = 50
+
 
 def tag_reach(warehouse: Warehouse) -> DataFrame:
     """Contacts and engaged contacts per tag: the part of the tag view that needs no deals."""
@@ -195,3 +201,63 @@ def tag_usage(warehouse: Warehouse, limit: int = 30) -> DataFrame:
 
 def _by_reply_rate() -> list[Column | str]:
     return [percent("engaged_contacts", "contacts").desc(), "tag_slug"]
+
+
+def run_new_leads_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 tags that this week's new leads carry most."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return new_leads_by_tag(warehouse)
+
+
+def run_best_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 large lead lists whose contacts reply most."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return best_tags(warehouse)
+
+
+def run_dead_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead lists from which nobody has ever replied."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return dead_lists(warehouse)
+
+
+def run_rank_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 tags with the most contacts."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return rank_tags(warehouse)
+
+
+def run_tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply rate and wins of every tag that the dashboard can show."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return tag_performance(warehouse, SMALLEST_TAG_SHOWN)
+
+
+def run_reply_rate_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply rates of the bought lead lists."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return reply_rate_by_tag(warehouse, BOUGHT_LISTS)
+
+
+def run_tag_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 tags whose contacts reply most, and the 30 whose contacts reply least."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return tag_extremes(warehouse)
+
+
+def run_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 most used tags, and the size of the tag catalogue."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return tag_usage(warehouse)
+
+
+def run_tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 pairs of tags that most often sit on the same contact."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return tag_cooccurrence(warehouse)
+
+
+def run_frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of tags that at least 2% of tagged contacts carry."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return frequent_tag_sets(warehouse)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.functions import crm, times
 from leadlake.functions.rates import money_total, percent, total
 from leadlake.operators.replies import message_moments, reply_times
+from leadlake.params import REPORT_TIME
 from leadlake.plans import facts
 from leadlake.warehouse import Warehouse
 
@@ -279,3 +280,51 @@ VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "tag_engagement": tag_engagement,
     "activity_decay": activity_decay,
 }
+
+
+def run_daily_lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and source: the leads, and how many replied, booked, showed and won."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return daily_lead_funnel(warehouse)
+
+
+def run_funnel_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly cohort: how many leads reached each stage within a number of days."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return funnel_cohorts(warehouse)
+
+
+def run_agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, messages, appointments and deals per agent."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return agent_leaderboard(warehouse)
+
+
+def run_lead_source_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, engagement, wins and won value per lead source."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return lead_source_roi(warehouse)
+
+
+def run_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay from each conversation's first inbound message to the first answer."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return response_times(warehouse)
+
+
+def run_message_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message volume and reach by direction, weekday, hour and type."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return message_heatmap(warehouse)
+
+
+def run_tag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies, deals and wins per contact tag."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return tag_engagement(warehouse)
+
+
+def run_activity_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact's last activity, and how stale it is."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return activity_decay(warehouse)

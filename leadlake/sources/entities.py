@@ -10,16 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.functions import json_values
 from leadlake.functions.json_values import either, member
 from leadlake.functions.text import strip
-from leadlake.model import Table
+from leadlake.model import Field, Kind, Table
 from leadlake.operators.cleaning import clean_values
-from leadlake.sources.pages import page_records
+from leadlake.sources.pages import page_records, read_pages
 
 # The order in which records arrived.
 ARRIVAL = ("page_id", "record_no")
@@ -294,3 +294,55 @@ def clean_fields(pages: DataFrame, entity: Entity, fields: dict[model.Field, str
     mapped = {field.name: record[name] for field, name in fields.items()}
     table = Table(entity.table.name, entity.table.entity, tuple(fields))
     return record.clean(page_records(pages, entity.name), table, mapped).select(*ARRIVAL, *mapped)
+
+
+def run_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message bodies made safe for CSV files and databases, whole and capped at 32."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    fields = {Field("body"): "body", Field("body_capped", cap=32): "body"}
+    return clean_fields(pages, MESSAGES, fields)
+
+
+def run_flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrays, objects and booleans of contacts as the flat text that is stored."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    fields = {
+        Field("tag_list"): "tags",
+        Field("lead_source"): "source",
+        Field("custom_fields"): "customFields",
+        Field("dnd"): "dnd",
+    }
+    return clean_fields(pages, CONTACTS, fields)
+
+
+def run_clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids, email addresses and phone numbers of contacts, normalised."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    fields = {
+        Field("contact_id", Kind.ID): "id",
+        Field("assigned_to_user_id", Kind.ID): "assignedTo",
+        Field("email", Kind.EMAIL): "email",
+        Field("phone", Kind.PHONE): "phone",
+    }
+    return clean_fields(pages, CONTACTS, fields)
+
+
+def run_clean_numbers_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loosely typed counts and yes-or-no values of conversations."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    fields = {
+        Field("unread_count", Kind.INTEGER): "unreadCount",
+        Field("is_starred", Kind.FLAG): "starred",
+    }
+    return clean_fields(pages, CONVERSATIONS, fields)
+
+
+def run_clean_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISO and epoch times of contacts in UTC, and their dates of birth."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    fields = {
+        Field("date_added_utc", Kind.TIME): "dateAdded",
+        Field("date_updated_utc", Kind.TIME): "dateUpdated",
+        Field("date_of_birth", Kind.DATE): "dateOfBirth",
+    }
+    return clean_fields(pages, CONTACTS, fields)

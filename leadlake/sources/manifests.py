@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadlake import model
 from leadlake.functions import csv_text, times
 from leadlake.operators.joins import join_hot_keys
-from leadlake.params import as_utc
+from leadlake.params import REFRESH_TIME, as_utc
 from leadlake.session import local_rows
 from leadlake.sources import shards
 from leadlake.sources.files import EDITABLE_FILES, Folder
@@ -49,11 +49,6 @@ PULLED_ENTITIES = tuple(
 )
 
 
-def read_entry_table(spark: SparkSession, path: str) -> DataFrame:
-    """Manifest entries that were landed as Parquet rows."""
-    return spark.read.schema(ENTRY_SCHEMA).parquet(path)
-
-
 def read_manifests(spark: SparkSession, *paths: str) -> DataFrame:
     """The entries of the manifests among the given files and folders, however they are laid out.
 
@@ -234,3 +229,16 @@ def start_times(
     marks = high_water_marks(entries, run_time, lookback_days)
     rows = marks.select("entity", F.unix_micros("since_utc")).take(len(PULLED_ENTITIES))
     return {entity: times.instant_of(micros) for entity, micros in rows}
+
+
+def run_verify_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each shard is present, listed, complete, unchanged and of the right schema."""
+    files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{data_dir}/manifest_entries.parquet")
+    return verify_manifests(files, entries)
+
+
+def run_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the next incremental pull of each entity must start."""
+    entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{data_dir}/manifest_entries.parquet")
+    return high_water_marks(entries, REFRESH_TIME)

@@ -157,3 +157,9 @@ def validate_pages(pages: DataFrame) -> DataFrame:
         F.get("ids", 0).alias("first_id"),
         F.try_element_at("ids", F.lit(-1)).alias("last_id"),
     )
+
+
+def run_validate_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed pages are unreadable, empty, or hold records without an id."""
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
+    return validate_pages(pages)

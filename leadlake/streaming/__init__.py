@@ -4,6 +4,6 @@ Each function starts its queries and returns them. By default a query works off
 and stops; give ``every`` an interval such as ``"5 minutes"`` to keep it running.
 
 No query has a watermark: a pull re-reads whole conversations, so a message may come months late
-and must still count. What has to be remembered is therefore kept in tables rather than in Spark's
+and must still count. What has to be remembered is therefore kept for good, in a table or in Spark's
 state store, and every batch is written so that replaying it changes nothing.
 """

@@ -1,18 +1,37 @@
-"""Streaming landed pages into one clean, typed table per entity."""
+"""Streams that bring data in: landed pages into typed tables, and CSV increments as upserts."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from leadlake.sources import entities
+from leadlake import model
+from leadlake.errors import JobError
+from leadlake.jobs.load import upsert_rows
+from leadlake.jobs.screening import screen_shards
+from leadlake.model import Table
+from leadlake.operators import audit, merge
+from leadlake.operators.joins import join_hot_keys
+from leadlake.session import scratch_folder, stage, temporary_stages
+from leadlake.sources import entities, shards
 from leadlake.sources.entities import Entity
-from leadlake.streaming.runner import resumable
+from leadlake.sources.pages import stream_pages
+from leadlake.sources.tables import StoredTable
+from leadlake.warehouse import WarehouseStore
+
+log = logging.getLogger(__name__)
 
 STREAMED = (entities.CONTACTS, entities.CONVERSATIONS, entities.MESSAGES, entities.OPPORTUNITIES)
+VERDICT_SCHEMA = (
+    "extract_name string, files bigint, data_rows bigint, wrong_width_rows bigint, "
+    "field_issues bigint, total_issues bigint, passed boolean"
+)
 
 
 def ingest_pages(
@@ -23,9 +42,11 @@ def ingest_pages(
     Cleaning needs no state and no shuffle, and Spark's file sink logs which files count.
     """
     return [
-        resumable(entity.records(pages), f"{folder}/_checkpoints/{entity.name}", every).start(
-            f"{folder}/{entity.name}", format="parquet"
-        )
+        entity.records(pages)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{folder}/_checkpoints/{entity.name}")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start(f"{folder}/{entity.name}")
         for entity in streamed
     ]
 
@@ -35,3 +56,103 @@ def read_ingested(spark: SparkSession, folder: str, entity: Entity) -> DataFrame
     arrival = StructType.fromDDL("page_id bigint, record_no int")
     schema = StructType([*arrival, *entity.table.schema])
     return spark.read.schema(schema).parquet(f"{folder}/{entity.name}")
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
+class IncrementUpserts:
+    """Applies a table's increments in order of name, skipping whole any that fails the audit.
+
+    Increments must arrive oldest first, each with all its files in one batch; if they do not, the
+    stream stops rather than let older rows overwrite newer ones. The table gets one more column,
+    ``increment_name``, which says what last wrote a row.
+    """
+
+    def __init__(self, store: WarehouseStore, table: Table):
+        self.store = store
+        self.table = table
+        plain = store.table(table)
+        schema = table.schema.add("increment_name", "string")
+        self.current = StoredTable(store.spark, plain.path, schema, plain.seed)
+        audits = f"{store.path}/audits/{table.name}"
+        self.verdicts = StoredTable(store.spark, audits, VERDICT_SCHEMA)
+
+    def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        def upsert_batch(batch: DataFrame, _batch_id: int) -> None:
+            with temporary_stages(batch.sparkSession):
+                self.apply(batch)
+
+        return (
+            shards.increments_of(files, self.table)
+            .writeStream.foreachBatch(upsert_batch)
+            .option("checkpointLocation", f"{self.current.path}/_checkpoint")
+            .trigger(processingTime=every, availableNow=None if every else True)
+            .start()
+        )
+
+    def apply(self, files: DataFrame) -> None:
+        """Audit and merge one batch, which may hold any number of increments."""
+        verdicts = stage(audit.gate(audit.file_findings(files)))
+        self._record(verdicts.rows)
+        (failed,) = verdicts.measure(F.count_if(~F.col("passed")))
+        if failed:
+            log.warning("%d increments failed the audit: see %s", failed, self.verdicts.path)
+
+        named = files.select("*", shards.extract_name())
+        judged = join_hot_keys(named, verdicts, "extract_name", ["file_name"])
+        screened = screen_shards(judged.where(F.col("passed")), self.table)
+        screened.set_aside(self.store)
+
+        key = self.table.key
+        rows = screened.accepted.withColumn("increment_name", shards.extract_name())
+        counting = merge.first_per_key(rows, [key, "increment_name"], shards.FILE_ORDER)
+        upsert_rows(self.current, merge.last_per_key(counting, key, ["increment_name"]), key)
+        self.current.retire()
+        self.verdicts.retire()
+
+    def _record(self, verdicts: DataFrame) -> None:
+        """Keep a batch's verdicts. Those of a replayed batch are all known already."""
+        known = self.verdicts.read(missing_ok=True)
+        new = verdicts.subtract(known)
+        latest = known.agg(F.max("extract_name")).scalar()
+        if late := new.where(F.col("extract_name") <= latest).first():
+            raise JobError(f"files of {late.extract_name} arrived after their turn")
+        self.verdicts.append(new)
+
+
+def run_stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pages into one table per entity; return the columns that all of them have."""
+    folder = scratch_folder(spark, "ingest")
+    landed = stream_pages(spark, f"{data_dir}/api_pages.parquet")
+    await_all(*ingest_pages(landed, folder))
+    tables = (
+        read_ingested(spark, folder, entity).select(
+            "page_id",
+            "record_no",
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.table.key).alias("row_id"),
+            "location_id",
+            "contact_id",
+            "date_added_utc",
+            "extracted_at_utc",
+        )
+        for entity in STREAMED
+    )
+    return reduce(DataFrame.unionByName, tables)
+
+
+def run_stream_upsert_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deal increments that pass the audit; return the current deals."""
+    files = shards.stream_shard_table(spark, f"{data_dir}/csv_shards.parquet")
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
+    upserts = IncrementUpserts(store, model.OPPORTUNITIES)
+    upserts.start(files).awaitTermination()
+    return upserts.current.read()

@@ -11,9 +11,9 @@ from leadlake.functions import times
 from leadlake.jobs import load
 from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.replies import is_waiting, message_moments, reply_times
-from leadlake.session import Staged, stage, temporary_stages
+from leadlake.session import Staged, scratch_folder, stage, temporary_stages
+from leadlake.sources.landed import stream_landed
 from leadlake.sources.tables import StoredTable
-from leadlake.streaming.runner import for_each_batch, resumable
 from leadlake.warehouse import WarehouseStore
 
 
@@ -23,11 +23,17 @@ def append_messages(
     """Store each message of the feed exactly once. The table's own keys are the only state."""
     stored = store.table(model.MESSAGES)
 
-    def apply(batch: DataFrame) -> None:
-        load.append_new_keys(stored, batch, "message_id", ["feed_no"])
+    def append_batch(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            load.append_new_keys(stored, batch, "message_id", ["feed_no"])
         stored.retire()
 
-    return for_each_batch(feed, apply, f"{store.path}/_checkpoints/message_feed", every)
+    return (
+        feed.writeStream.foreachBatch(append_batch)
+        .option("checkpointLocation", f"{store.path}/_checkpoints/message_feed")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start()
+    )
 
 
 class HourlyVolume:
@@ -59,8 +65,13 @@ class HourlyVolume:
             .where(F.col("is_new"))
             .select("slot.*")
         )
-        writer = resumable(new_messages, f"{self.folder}/_checkpoint", every)
-        return writer.outputMode("update").foreachBatch(self._add).start()
+        return (
+            new_messages.writeStream.outputMode("update")
+            .foreachBatch(self._add)
+            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .trigger(processingTime=every, availableNow=None if every else True)
+            .start()
+        )
 
     def read(self) -> DataFrame:
         return self.counts.read(missing_ok=True).drop("batch_id")
@@ -103,8 +114,17 @@ class ReplyState:
         )
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        moments = message_moments(feed)
-        return for_each_batch(moments, self.apply, f"{self.folder}/_checkpoint", every)
+        def update_state(batch: DataFrame, _batch_id: int) -> None:
+            with temporary_stages(batch.sparkSession):
+                self.apply(batch)
+
+        return (
+            message_moments(feed)
+            .writeStream.foreachBatch(update_state)
+            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .trigger(processingTime=every, availableNow=None if every else True)
+            .start()
+        )
 
     def apply(self, moments: DataFrame) -> None:
         key = "conversation_id"
@@ -138,3 +158,30 @@ class ReplyState:
         )
         openers = join_hot_keys(openers, touched, key, ["sent_utc"], "left_semi")
         return extremes.unionByName(openers)
+
+
+def run_stream_append_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each message of the feed once; return the table, with the added rows marked."""
+    feed = stream_landed(spark, f"{data_dir}/message_feed.parquet", model.FEED_SCHEMA)
+    store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
+    stored = store.table(model.MESSAGES)
+    before = stored.read()
+    append_messages(feed, store).awaitTermination()
+    added = stored.read_batches(stored.current().batches)
+    return before.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+
+
+def run_stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep hourly counts of the feed's messages, each counted once; return them."""
+    feed = stream_landed(spark, f"{data_dir}/message_feed.parquet", model.FEED_SCHEMA)
+    volume = HourlyVolume(spark, scratch_folder(spark, "hourly-volume"))
+    volume.start(feed).awaitTermination()
+    return volume.read()
+
+
+def run_stream_reply_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each conversation's first response and waiting state current; return them."""
+    feed = stream_landed(spark, f"{data_dir}/message_feed.parquet", model.FEED_SCHEMA)
+    replies = ReplyState(spark, scratch_folder(spark, "reply-state"))
+    replies.start(feed).awaitTermination()
+    return replies.state.read(missing_ok=True)

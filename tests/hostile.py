@@ -14,7 +14,7 @@ from pathlib import Path
 
 from leadlake import model
 from leadlake.model import Field, Kind, Table
-from leadlake.sources import feed, manifests, pages, shards
+from leadlake.sources import manifests, pages, shards
 from tests import brute_force
 from tests.support import NOW, PULLS, at, shard, write_rows
 
@@ -22,7 +22,7 @@ LANDED_SCHEMAS = {
     "api_pages": pages.PAGE_SCHEMA,
     "csv_shards": shards.FILE_SCHEMA,
     "manifest_entries": manifests.ENTRY_SCHEMA,
-    "message_feed": feed.FEED_SCHEMA,
+    "message_feed": model.FEED_SCHEMA,
 }
 SIZES = {"contact": 2600, "conversation": 900, "message": 5000, "opportunity": 900}
 SIZES |= {"appointment": 300, "user": 22, "board": 6, "stage": 12}

@@ -9,7 +9,7 @@ import pytest
 from leadlake import model
 from leadlake.cli import main
 from leadlake.jobs.reporting import read_report
-from leadlake.streaming.increments import IncrementUpserts
+from leadlake.streaming.ingest import IncrementUpserts
 from tests.support import NOW, csv_of, fill_store, tuples
 
 

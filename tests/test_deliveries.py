@@ -9,7 +9,7 @@ from leadlake import Warehouse, model
 from leadlake.jobs import export, quality, reporting, tags
 from leadlake.jobs.propensity import ReplyModel
 from leadlake.queries import plain_sql
-from leadlake.queries.snapshot import Snapshot
+from leadlake.sources import shards
 from tests.brute_force import Expected
 from tests.support import (
     NOW,
@@ -29,7 +29,8 @@ def test_one_standing_report_can_be_run_by_number_and_a_rerun_replaces_it(spark,
     for contacts in (3, 1):
         state = warehouse_of(spark, contacts=[{}] * contacts)
         run = reporting.executive_report_run(state, str(tmp_path), [], only=18)
-        assert tuples(run.where("seconds > 0"), "report", "row_count") == [("phone_quality", 1)]
+        timed = run.where(F.col("seconds") > 0)
+        assert tuples(timed, "report", "row_count") == [("phone_quality", 1)]
         assert tuples(reporting.read_report(spark, str(tmp_path), "phone_quality"), "total") == [
             (contacts,)
         ]
@@ -47,7 +48,8 @@ def test_stored_dashboard_datasets_hold_their_reports_whole(spark, data_root, tm
 
 def test_an_audit_stores_all_four_kinds_of_findings(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
-    quality.audit_files(Snapshot(spark, str(folder)).shards(), str(tmp_path))
+    files = shards.read_shard_table(spark, f"{folder}/csv_shards.parquet")
+    quality.audit_files(files, str(tmp_path))
     expected = Expected(folder)
     for kind, findings in {
         "bytes": expected.audit_file_bytes(),

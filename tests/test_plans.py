@@ -10,25 +10,30 @@ from leadlake import Warehouse, model
 from leadlake.jobs import reporting
 from leadlake.operators import audit
 from leadlake.plans import deals, funnel, lookups, responses, tags, views
-from leadlake.queries.snapshot import Snapshot
 from leadlake.session import BROADCAST_ROWS_SETTING
 from leadlake.sources import entities, landed, shards
+from leadlake.sources.pages import read_pages
 from leadlake.sources.tables import StoredTable
 from tests.support import NOW
 
 
 @pytest.fixture(scope="module")
-def snapshot(spark, data_root) -> Snapshot:
-    """The tables, in a session where none of them counts as small."""
+def data_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def session(spark):
+    """A session in which no table counts as small."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return Snapshot(session, str(data_root / "sf0.001"))
+    return session
 
 
 @pytest.fixture
-def large(snapshot) -> Warehouse:
-    return Warehouse.open(snapshot.spark, snapshot.data_dir, NOW)
+def large(session, data_dir) -> Warehouse:
+    return Warehouse.open(session, data_dir, NOW)
 
 
 @pytest.fixture
@@ -102,10 +107,10 @@ def test_a_window_of_few_leads_drops_other_history_before_any_shuffle(large, pla
         assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
 
 
-def test_the_ledger_splits_its_joins_when_the_names_cannot_be_broadcast(snapshot, plan_of):
-    session = snapshot.spark.newSession()
+def test_the_ledger_splits_its_joins_when_the_names_cannot_be_broadcast(session, data_dir, plan_of):
+    session = session.newSession()
     session.conf.set(BROADCAST_ROWS_SETTING, "1")
-    plan = plan_of(deals.wins_ledger(Warehouse.open(session, snapshot.data_dir, NOW)))
+    plan = plan_of(deals.wins_ledger(Warehouse.open(session, data_dir, NOW)))
     assert all(re.search(rf"{key}#\d+, _slice", plan) for key in ("user_id", "board_id"))
 
 
@@ -130,25 +135,27 @@ def test_names_are_looked_up_without_shuffling_the_contacts(large, plan_of):
 
 
 def test_cleaning_and_parsing_stay_in_the_jvm_and_do_not_shuffle(
-    snapshot, large, plan_of, monkeypatch
+    session, data_dir, large, plan_of, monkeypatch
 ):
     monkeypatch.setattr(landed, "ENOUGH_SPLITS_PER_CORE", 0)
+    pages = read_pages(session, f"{data_dir}/api_pages.parquet")
+    files = shards.read_shard_table(session, f"{data_dir}/csv_shards.parquet")
     for rows in (
-        entities.MESSAGES.records(snapshot.pages()),
-        shards.typed_rows(snapshot.shards(), model.MESSAGES),
-        audit.byte_findings(snapshot.shards()),
+        entities.MESSAGES.records(pages),
+        shards.typed_rows(files, model.MESSAGES),
+        audit.byte_findings(files),
         views.contact_tags(large),
     ):
         assert not re.search("Python|Exchange", plan_of(rows))
 
 
-def test_a_table_of_few_splits_is_dealt_out_to_all_cores(spark, snapshot):
-    pages = Snapshot(spark, snapshot.data_dir).pages()
+def test_a_table_of_few_splits_is_dealt_out_to_all_cores(spark, data_dir):
+    pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
     assert pages.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-def test_only_the_wanted_pages_and_files_are_read(snapshot, plan_of):
-    assert "EqualTo(entity,users)" in plan_of(entities.USERS.records(snapshot.pages()))
-    assert "StringStartsWith(file_name,Users" in plan_of(
-        shards.of_extract(snapshot.shards(), "Users")
-    )
+def test_only_the_wanted_pages_and_files_are_read(session, data_dir, plan_of):
+    pages = read_pages(session, f"{data_dir}/api_pages.parquet")
+    files = shards.read_shard_table(session, f"{data_dir}/csv_shards.parquet")
+    assert "EqualTo(entity,users)" in plan_of(entities.USERS.records(pages))
+    assert "StringStartsWith(file_name,Users" in plan_of(shards.of_extract(files, "Users"))

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadlake.plans.catalogue import REPORTS, in_reading_order
 from leadlake.queries import catalogue, has_plain_sql, plain_sql
@@ -79,7 +80,7 @@ def test_matches_brute_force(folder, name, result):
 @query(*(name for name in REPORTS if name in QUERIES))
 def test_reading_order_names_columns_of_the_report(spark, name, result):
     for row in result[:1]:
-        in_reading_order(name, spark.range(0).selectExpr(*(f"0 AS {column}" for column in row)))
+        in_reading_order(name, spark.range(0).select(*(F.lit(0).alias(column) for column in row)))
 
 
 @query("export_csv_shards")

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadlake.plans import (
     adhoc,
@@ -39,7 +40,7 @@ def test_the_view_counts_seconds_crossed_and_the_distribution_seconds_elapsed(sp
     assert tuples(views.response_times(state), "response_seconds", "response_bucket") == [
         (60, "<5min")
     ]
-    filled = responses.response_distribution(state).where("convs > 0")
+    filled = responses.response_distribution(state).where(F.col("convs") > 0)
     assert tuples(filled, "response_bucket", "p50_seconds") == [("<1min", 59)]
 
 
@@ -329,7 +330,7 @@ def test_the_funnel_can_be_narrowed_by_day_and_source(shop):
 
 
 def test_the_funnel_window_holds_whole_days_only(shop):
-    leads = funnel.funnel_window(shop, days=2).where("stage = 'Leads'")
+    leads = funnel.funnel_window(shop, days=2).where(F.col("stage") == "Leads")
     assert tuples(leads, "lead_date", "contacts") == [(None, 1), (NOW.date(), 1)]
 
 

@@ -63,7 +63,7 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, numbers):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, numbers):
     numbers.replace(spark.range(1))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        numbers.replace(spark.range(8).selectExpr("1 div (id - 7) AS id"))
+        numbers.replace(spark.range(8).select((1 / (F.col("id") - 7)).cast("long").alias("id")))
     assert tuples(numbers.read()) == [(0,)]
 
 

@@ -10,11 +10,11 @@ import pytest
 from leadlake import WarehouseStore, model
 from leadlake.errors import JobError
 from leadlake.queries import plain_sql
-from leadlake.sources import entities, feed, pages, shards
+from leadlake.sources import entities, pages, shards
+from leadlake.sources.landed import stream_landed
 from leadlake.sources.tables import StoredTable
 from leadlake.streaming import ingest, messages
-from leadlake.streaming.increments import IncrementUpserts
-from leadlake.streaming.runner import await_all
+from leadlake.streaming.ingest import IncrementUpserts, await_all
 from tests.brute_force import Expected, extract_of
 from tests.hostile import LANDED_SCHEMAS, write_hostile_snapshot
 from tests.support import (
@@ -59,7 +59,7 @@ def land(folder: Path, table: str, *chunks: list[dict]) -> str:
 def feed_in_thirds(spark, snapshot, tmp_path):
     rows = sorted(read_rows(snapshot / "message_feed.parquet"), key=lambda row: row["feed_no"])
     source = land(tmp_path / "feed", "message_feed", rows[:500], rows[450:1000], rows[1000:])
-    return feed.stream_feed(spark, source, files_per_batch=1)
+    return stream_landed(spark, source, model.FEED_SCHEMA, files_per_batch=1)
 
 
 def test_ingest_carries_on_with_new_pages_only(spark, tmp_path):
@@ -156,8 +156,7 @@ def test_a_late_inbound_message_turns_an_earlier_outbound_one_into_the_answer(sp
 
     replies, answers = messages.ReplyState(spark, str(tmp_path / "replies")), []
     for chunk in (sent("outbound", 9, 7, 5), sent("inbound", 1), sent("inbound", 8)):
-        await_all(
-            replies.start(feed.stream_feed(spark, land(tmp_path / "feed", "message_feed", chunk)))
-        )
+        source = land(tmp_path / "feed", "message_feed", chunk)
+        await_all(replies.start(stream_landed(spark, source, model.FEED_SCHEMA)))
         answers.append(tuples(replies.state.read(), "first_outbound_after_utc", "is_waiting"))
     assert answers == [[], [(None, True)], [(ago(hours=7), True)]]
