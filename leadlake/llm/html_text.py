@@ -22,9 +22,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.functions.binding import let
 from leadlake.llm.arrays import BATCH_BYTES
 from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.ranking import number_rows
@@ -317,9 +318,13 @@ def extract_main_text(
     (n_deleted,) = deletions.measure(F.sum(F.size("deleted")))
     deletions = Staged(deletions.rows, n_deleted or 0)
 
+    def without_deleted(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
     texts = pages.select("page_id", "url", page, content("html").alias("text"))
-    staying = F.filter(F.split("text", "\n"), lambda _, n: ~F.array_contains("deleted", n))
-    text = F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.array_join(staying, "\n"))
+    shortened = let(F.split("text", "\n"), without_deleted)
+    text = F.when(F.col("deleted").isNull(), F.col("text")).otherwise(shortened)
     joined = join_hot_keys(texts, deletions, "page", ["page_id"], "left")
     return joined.select("page_id", "url", text.alias("text"))
 

@@ -101,6 +101,13 @@ def test_an_article_loses_a_shared_line_only_if_it_stands_at_a_fixed_place(spark
     assert tuples(texts, "page_id", "text") == list(enumerate(articles))
 
 
+def test_a_template_of_very_many_lines_goes_whole(spark):
+    template = "".join(f"<p>entry {n}" for n in range(100_000))
+    rows = [(n, f"https://a.test/{n}", f"<p>Story {n}{template}") for n in range(3)]
+    texts = html_text.extract_main_text(table_of(spark, "pages", rows))
+    assert tuples(texts, "text") == [(f"Story {n}",) for n in range(3)]
+
+
 def test_odd_pages_all_get_a_row(spark):
     long_article = prose(1, 100_000)
     rows = [(1, "https://a.test/same", "<p>Same")] * 60 + [
