@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each module holds one operator, as a function of DataFrames, and below it the ready-made job that
-applies it to the tables of a folder. Nothing else in the library imports this package.
+Each module holds one operator, as a function of DataFrames. ``python -m leadlake.llm`` applies any
+of them to the tables of a folder. Nothing else in the library imports this package.
 
 ========================  ======================================================================
 ``html_text``             the main text of web pages, by differencing pages with nearby URLs
