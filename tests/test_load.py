@@ -13,7 +13,6 @@ from leadlake import WarehouseStore, model
 from leadlake.errors import AuditError, JobError, StepError
 from leadlake.jobs import health, load, refresh, screening
 from leadlake.sources.exports import ExportFolder
-from leadlake.sources.feed import FEED_SCHEMA
 from leadlake.sources.manifests import ENTRY_SCHEMA
 from leadlake.sources.tables import StoredTable, VersionedFolder
 from tests.support import (
@@ -126,7 +125,7 @@ def test_messages_are_appended_once_whatever_stops(spark, store):
     rows = complete(
         model.MESSAGES, [{"message_id": m, "feed_no": n, "body": b} for m, n, b in copies]
     )
-    feed = frame(spark, FEED_SCHEMA, rows)
+    feed = frame(spark, model.FEED_SCHEMA, rows)
     with stopping_at(VersionedFolder, "publish"):
         load.append_new_messages(feed, store)
     assert [load.append_new_messages(feed, store).count() for _ in range(2)] == [1, 0]
