@@ -5,9 +5,10 @@ when its hash divides by ``spacing``. Boundaries thus depend on the content alon
 cut at the same places wherever it stands. A chunk reaches from one boundary to the next, both
 windows included, which leaves less of a repeated passage behind at its two ends.
 
-A passage seldom begins or ends on a boundary, and may have none. So each line also has two fringe
-chunks: the shortest runs of passage length that begin and that end with it. They are compared only
-where they reach a line that the ordinary chunks would leave behind.
+A passage seldom begins or ends on a boundary, and a short one, such as a footer, may have none. So
+each line also has two fringe chunks: the shortest runs that begin and that end with it and are
+large enough to be removed. Together they cover every longer run. They are compared only where they
+reach a line that the ordinary chunks would leave behind.
 
 Chunks are counted by hash. Those whose hash repeats are then grouped by their bytes, so that a
 collision removes nothing, and all but the first occurrence are cut out of their documents.
@@ -42,8 +43,8 @@ class Chunker:
 
     ``window`` lines make a boundary, and about one window in ``spacing`` is one. A chunk of fewer
     than ``min_bytes``, such as two closing braces, repeats by chance and is left alone. A repeated
-    run of whole lines with more than ``passage_words`` goes from end to end, even if it is one long
-    line; with None, only what lies between boundaries goes.
+    run of that size with two or more filled lines goes from end to end, wherever it stands. A line
+    that repeats on its own goes only if it has more than ``passage_words``; with None, it stays.
     """
 
     window: int = 2
@@ -67,18 +68,26 @@ class Chunker:
                 start = at - self.window + 1
 
     def fringes(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
-        """The shortest runs of more than ``passage_words`` that begin, or end, with each line."""
-        if self.passage_words is None:
-            return
-        n_words = [len(line.split(None, self.passage_words)) for line in lines]
-        words_before = [0, *accumulate(n_words)]
-        for line_no in (line_no for line_no, count in enumerate(n_words) if count):
-            last = bisect_right(words_before, words_before[line_no] + self.passage_words) - 1
-            if last < len(lines):
-                yield line_no, last
-            first = bisect_left(words_before, words_before[line_no + 1] - self.passage_words) - 1
+        """The shortest runs that begin, or end, with each line and are large enough to be removed.
+
+        Such a run has ``min_bytes`` in two or more filled lines, or is one line of passage length.
+        """
+        filled = [line_no for line_no, line in enumerate(lines) if line.strip()]
+        offsets = [0, *accumulate(len(line) + 1 for line in lines)]
+        starts = [offsets[line_no] for line_no in filled]
+        ends = [offsets[line_no + 1] - 1 for line_no in filled]
+        for at, line_no in enumerate(filled):
+            last = bisect_left(ends, starts[at] + self.min_bytes, lo=at + 1)
+            if last < len(filled):
+                yield line_no, filled[last]
+            first = bisect_right(starts, ends[at] - self.min_bytes, hi=at) - 1
             if first >= 0:
-                yield first, line_no
+                yield filled[first], line_no
+            if (
+                self.passage_words is not None
+                and len(lines[line_no].split(None, self.passage_words)) > self.passage_words
+            ):
+                yield line_no, line_no
 
     def chunks(self, text: bytes) -> Iterator[tuple[int, int, bool, int]]:
         """Each chunk that is large enough: first line, last line, whether it is a fringe, hash."""

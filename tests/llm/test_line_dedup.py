@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -70,6 +71,39 @@ def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_wrapped(spark):
     assert [text for _, text, *_ in remove(spark, docs)] == expected
 
 
+def test_a_short_block_goes_from_the_top_the_middle_and_the_end(spark):
+    # The footers are made up for the test.
+    blocks = [
+        "Thanks for reading our pages\nFollow us for more news",
+        "Share this story\n\nSign up for the letter\nBack to the top",
+        "Home\nAbout\nContact\nPrivacy\nTerms\nCareers\nHelp",
+    ]
+    docs, expected = [], []
+    for block in blocks:
+        for copy in range(12):
+            own = prose(100 + len(docs), 30).split("\n")
+            at = (copy + 1) % 4
+            docs.append((len(docs), "\n".join([*own[:at], block, *own[at:]])))
+            expected.append("\n".join(own) if copy else docs[-1][1])
+    assert [text for _, text, *_ in remove(spark, docs)] == expected
+
+
+def test_exactly_the_repeated_runs_of_two_lines_and_forty_bytes_go(spark):
+    rng = random.Random(11)
+    pool = ["", "}", "a" * 8, "b" * 19, "c" * 19, "d" * 20, "e" * 45]
+    docs = [(n, "\n".join(rng.choices(pool, k=rng.randrange(1, 12)))) for n in range(150)]
+    seen, expected = set(), []
+    for _, text in docs:
+        lines, cut = text.split("\n"), set()
+        for first, last in combinations([at for at, line in enumerate(lines) if line], 2):
+            run = "\n".join(lines[first : last + 1])
+            if run in seen and len(run) >= 40:
+                cut.update(range(first, last + 1))
+            seen.add(run)
+        expected.append("\n".join(line for at, line in enumerate(lines) if at not in cut))
+    assert [text for _, text, *_ in remove(spark, docs)] == expected
+
+
 def test_a_long_copy_of_very_short_lines_goes_whole(spark):
     text = prose(7, 20_000, per_line=1)
     found = remove(spark, [(1, text), (2, f"top\n{text}\nbottom")])
