@@ -4,7 +4,8 @@ Pages of one host with similar paths are made from one template, so the lines th
 not their content. Each page is cut into lines, one per block of text. The hashes of these lines
 are sorted by host and path, each page is aligned with its neighbours by longest common subsequence,
 and shared lines are deleted. The sorted pages are handled in short runs, so a host may be of any
-size, and the text itself is shuffled at most once, to meet its deletions.
+size, and the text itself is shuffled at most once, to meet its deletions. Pages of a host with the
+same content are sorted as one, so that no number of them crowds out a page's other neighbours.
 
 Differencing cannot see what changes from page to page, such as reader comments and rotating
 adverts, and needs a second page of the host. So lines that the markup itself sets apart from the
@@ -13,9 +14,12 @@ article are deleted as well.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import chain, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -203,32 +207,65 @@ class Outline(NamedTuple):
     zones: list[int]
 
 
-def template_lines(page: Outline, neighbours: list[Outline], partners: int) -> list[int]:
+def content_digest(lines: list[tuple[str, int]]) -> bytes:
+    """A digest of the lines that are no furniture, and of their zones."""
+    content = "\n".join(f"{zone}{text}" for text, zone in lines if zone >= UNMARKED)
+    return xxhash.xxh3_128_digest(content.encode())
+
+
+def nearest_first(outlines: list[Outline], at: int) -> Iterator[Outline]:
+    """The other pages of a page's host, those whose paths begin most like its own first.
+
+    The outlines are sorted by host and path, so the likeness only falls towards either side.
+    """
+    page = outlines[at]
+
+    def side(places: range) -> Iterator[tuple[int, int, int]]:
+        for place in places:
+            if outlines[place].host != page.host:
+                return
+            yield -len(commonprefix([page.path, outlines[place].path])), abs(place - at), place
+
+    for *_, place in heapq.merge(side(range(at - 1, -1, -1)), side(range(at + 1, len(outlines)))):
+        yield outlines[place]
+
+
+def template_lines(page: Outline, neighbours: Iterable[Outline], partners: int) -> list[int]:
     """The lines that a page shares with its template, numbered among those that are no furniture.
 
-    A neighbour is no partner if it is a copy of the page: if it shares all of the page's text, or
-    most of the text that the other neighbours do not all have as well. A template puts its lines
-    at fixed places, so a line of a marked article goes only if every partner has it equally far
-    from the start of its own article, or every partner equally far from the end.
+    ``neighbours`` come nearest first. One that is a copy of the page is passed over for the next:
+    one that shares all of the page's text, or most of the text that the nearest others do not all
+    have as well. A template puts its lines at fixed places, so a line of a marked article goes only
+    if every partner has it equally far from the start of its own article, or every partner equally
+    far from the end.
     """
     content = [place for place, zone in enumerate(page.zones) if zone >= UNMARKED]
-    nearest = sorted(neighbours, key=lambda other: -len(commonprefix([page.path, other.path])))
-    nearest = nearest[:partners]
-    aligned = {at: set(shared_lines(page.hashes, other.hashes)) for at, other in enumerate(nearest)}
-    aligned = {at: shared for at, shared in aligned.items() if not shared.issuperset(content)}
+    if not content:
+        return []
 
     def size(places: set[int]) -> int:
         return sum(page.sizes[place] for place in places)
 
-    own = set(content).difference(set.intersection(*aligned.values())) if aligned else set()
-    aligned = {at: shared for at, shared in aligned.items() if 2 * size(shared & own) <= size(own)}
-    votes = Counter(place for shared in aligned.values() for place in shared)
+    # Aligning is costly, so a further neighbour is aligned only when a copy has to be replaced.
+    alignments = ((other, set(shared_lines(page.hashes, other.hashes))) for other in neighbours)
+    differing = ((other, shared) for other, shared in alignments if not shared.issuperset(content))
+    nearest = list(islice(differing, partners))
+    if not nearest:
+        return []
+    own = set(content) - set.intersection(*(shared for _, shared in nearest))
+    eligible = (
+        (other, shared)
+        for other, shared in chain(nearest, differing)
+        if 2 * size(shared & own) <= size(own)
+    )
+    aligned = list(islice(eligible, partners))
+    votes = Counter(place for _, shared in aligned for place in shared)
     article = {place for place in content if page.zones[place] == ARTICLE}
     deleted = {place for place, n in votes.items() if 3 * n >= len(aligned)} - article
     if len(aligned) >= PARTNERS_FOR_ARTICLE:
         theirs = [
-            [line for line, zone in zip(nearest[at].hashes, nearest[at].zones) if zone == ARTICLE]
-            for at in aligned
+            [line for line, zone in zip(other.hashes, other.zones) if zone == ARTICLE]
+            for other, _ in aligned
         ]
         unanimous = {
             place
@@ -249,9 +286,9 @@ def extract_main_text(
 
     The text has one line per block, with references decoded and white space collapsed. It is empty
     if the html is null or nothing is left. A page is compared with up to ``partners`` others: of
-    as many on either side in the order of paths, those whose paths begin most like its own. A page
-    without a host, or alone on it, loses only what its markup sets apart. Rows with the same URL
-    and html count as one page, ids play no part, and other columns are ignored.
+    the pages in its run that are no copies of it, those whose paths begin most like its own. A page
+    without a host, or alone on it, loses only what its markup sets apart. Pages of a host with the
+    same content count as one, at the first of their paths. Ids and other columns play no part.
     """
     if not 0 < partners <= pages_per_run:
         raise ValueError("partners must lie between 1 and pages_per_run")
@@ -260,10 +297,11 @@ def extract_main_text(
         raw = htmls.cast(pa.binary()).fill_null(b"")
         return (page_lines(html.as_py().decode(errors="replace")) for html in raw)
 
-    @F.arrow_udf("hashes array<long>, sizes array<int>, zones array<byte>")
+    @F.arrow_udf("digest binary, hashes array<long>, sizes array<int>, zones array<byte>")
     def outline(htmls: pa.Array) -> pa.Array:
         rows = [
             (
+                content_digest(lines),
                 [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines],
                 [len(text) for text, _ in lines],
                 [zone for _, zone in lines],
@@ -271,36 +309,39 @@ def extract_main_text(
             for lines in parse(htmls)
         ]
         types = {"hashes": pa.int64(), "sizes": pa.int32(), "zones": pa.int8()}
-        return pa.array(rows, pa.struct({name: pa.list_(kind) for name, kind in types.items()}))
+        per_line = {name: pa.list_(kind) for name, kind in types.items()}
+        return pa.array(rows, pa.struct({"digest": pa.binary(), **per_line}))
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("digest binary, text string")
     def content(htmls: pa.Array) -> pa.Array:
-        texts = ([text for text, zone in lines if zone >= UNMARKED] for lines in parse(htmls))
-        return pa.array(map("\n".join, texts), pa.string())
+        rows = [
+            (content_digest(lines), "\n".join(text for text, zone in lines if zone >= UNMARKED))
+            for lines in parse(htmls)
+        ]
+        return pa.array(rows, pa.struct({"digest": pa.binary(), "text": pa.string()}))
 
     def difference(run: pa.Table) -> pa.Table:
         run = run.sort_by("rank")
         outlines = list(map(Outline, *(run[name].to_pylist() for name in Outline._fields)))
         changed, deletions = [], []
         for at in np.flatnonzero(run["is_own"]).tolist():
-            around = (at + side * step for step in range(1, partners + 1) for side in (-1, 1))
-            nearby = [outlines[other] for other in around if 0 <= other < len(outlines)]
-            same_host = [other for other in nearby if other.host == outlines[at].host]
-            if lines := template_lines(outlines[at], same_host, partners):
+            if lines := template_lines(outlines[at], nearest_first(outlines, at), partners):
                 changed.append(at)
                 deletions.append(lines)
         keys = run["page"].take(pa.array(changed, pa.int64()))
-        keys = keys.cast(pa.struct({"url": pa.int64(), "html": pa.int64()}))
+        keys = keys.cast(pa.struct({"host": pa.int64(), "digest": pa.binary()}))
         return pa.table({"page": keys, "deleted": pa.array(deletions, pa.list_(pa.int32()))})
 
-    page = F.struct(F.xxhash64("url").alias("url"), F.xxhash64("html").alias("html")).alias("page")
+    page = F.struct(F.xxhash64("host").alias("host"), "digest").alias("page")
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"://[^/?#]*([^#]*)", 1)
     outlines = (
         pages.where(host != "")
-        .select(page, host.alias("host"), path.alias("path"), outline("html").alias("lines"))
-        .select("page", "host", "path", "lines.*")
-        .distinct()
+        .select(host.alias("host"), path.alias("path"), outline("html").alias("lines"))
+        .select("host", "path", "lines.*")
+        .groupBy("host", "digest")
+        .agg(F.min(F.struct("path", "hashes", "sizes", "zones")).alias("first"))
+        .select(page, "host", "first.*")
     )
 
     # A page near the end of a run is also lent to the next run, as a neighbour only.
@@ -312,7 +353,7 @@ def extract_main_text(
         ranked.withColumn("run", F.explode(F.sequence(first_run, last_run)))
         .withColumn("is_own", F.col("run") == own_run)
         .groupBy("run")
-        .applyInArrow(difference, "page struct<url: long, html: long>, deleted array<int>")
+        .applyInArrow(difference, "page struct<host: long, digest: binary>, deleted array<int>")
     )
     # A page can lose any number of lines, so it is the lines that must be few for a broadcast.
     (n_deleted,) = deletions.measure(F.sum(F.size("deleted")))
@@ -322,7 +363,11 @@ def extract_main_text(
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    texts = pages.select("page_id", "url", page, content("html").alias("text"))
+    texts = (
+        pages.select("page_id", "url", host.alias("host"), content("html").alias("content"))
+        .select("page_id", "url", "host", "content.*")
+        .select("page_id", "url", page, "text")
+    )
     shortened = let(F.split("text", "\n"), without_deleted)
     text = F.when(F.col("deleted").isNull(), F.col("text")).otherwise(shortened)
     joined = join_hot_keys(texts, deletions, "page", ["page_id"], "left")

@@ -101,6 +101,29 @@ def test_an_article_loses_a_shared_line_only_if_it_stands_at_a_fixed_place(spark
     assert tuples(texts, "page_id", "text") == list(enumerate(articles))
 
 
+@pytest.mark.parametrize("pages_per_run", [6, 256])
+def test_a_page_among_any_number_of_its_copies_loses_its_template(spark, pages_per_run):
+    articles = {f"3?ref={n}": prose(3, 40) for n in range(600)}
+    articles |= {str(n): prose(n, 40) for n in range(8)}
+    rows = [
+        (n, f"https://a.test/{path}", f"<nav>Visit {n}</nav>{unmarked_page('us', article)}")
+        for n, (path, article) in enumerate(articles.items())
+    ]
+    texts = html_text.extract_main_text(table_of(spark, "pages", rows), pages_per_run=pages_per_run)
+    assert tuples(texts, "page_id", "text") == list(enumerate(articles.values()))
+
+
+def test_versions_of_an_article_give_way_to_further_pages(spark):
+    articles = {f"0?v={n}": f"{prose(0, 100)}\nRevision {n}" for n in range(5)}
+    articles |= {str(n): prose(n, 100) for n in range(1, 8)}
+    rows = []
+    for n, (path, article) in enumerate(articles.items()):
+        blocks = "<p>".join(["", "From our desk", *article.split("\n"), "Tell a friend"])
+        rows.append((n, f"https://a.test/{path}", f"<article>{blocks}</article>"))
+    texts = html_text.extract_main_text(table_of(spark, "pages", rows))
+    assert tuples(texts, "page_id", "text") == list(enumerate(articles.values()))
+
+
 def test_a_template_of_very_many_lines_goes_whole(spark):
     template = "".join(f"<p>entry {n}" for n in range(100_000))
     rows = [(n, f"https://a.test/{n}", f"<p>Story {n}{template}") for n in range(3)]
