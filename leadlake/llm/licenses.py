@@ -26,8 +26,6 @@ from leadlake.llm.arrays import BATCH_BYTES, split_words, text_batches
 
 # How surely each kind of match shows that the document itself is under the license.
 CONFIDENCE = {"name": 0.5, "notice": 0.8, "text": 1.0}
-# The most words that a replaceable region takes, unless its markup gives a smaller bound.
-REPLACED_WORDS = 30
 # The word number of every word that no template has. A transition on it takes any word at all.
 ANY_WORD = -1
 
@@ -204,30 +202,45 @@ class Automaton:
     def _replaceable(self, state: int, pattern: str) -> int:
         pattern = {".+": ".{1,}", ".*": ".{0,}"}.get(pattern, pattern)
         if bounds := re.fullmatch(r"\.\{(\d+),(\d*)\}", pattern):
-            least, most = int(bounds[1]), min(int(bounds[2] or REPLACED_WORDS), REPLACED_WORDS)
-            return self._joined(self._chain(state, [ANY_WORD] * max(least, most))[least:])
+            least = int(bounds[1])
+            if bounds[2]:
+                most = max(least, int(bounds[2]))
+                return self._joined(self._chain(state, [ANY_WORD] * most)[least:])
+            # The loop has a state of its own, so that no path around the region can enter it.
+            loop = self._joined([self._chain(state, [ANY_WORD] * least)[-1]])
+            self._steps[loop].append((ANY_WORD, loop))
+            return loop
         wordings = map(self._numbered, pattern.split("|"))
         return self._joined([self._chain(state, words)[-1] for words in wordings])
 
     def find(self, words: list[int]) -> dict[int, int]:
-        """The first and the last word of each match. Of matches that begin alike, the longest."""
+        """The first and the last word of each match.
+
+        Regions take as few arbitrary words as they can, so that a match does not run on from one
+        license text into the next. Of matches that take equally many, the longest counts.
+        """
         found: dict[int, int] = {}
-        # Per live state, the earliest word from which it was reached.
-        live: dict[int, int] = {}
+        fewest_replaced: dict[int, int] = {}
+        # Per live state, the best way to it: how many arbitrary words it took, and where it began.
+        live: dict[int, tuple[int, int]] = {}
         opens_anywhere = ANY_WORD in self._openers
         for place, word in enumerate(words):
             if opens_anywhere or word in self._openers:
-                live |= {state: place for state in self._reach[0] if state not in live}
+                for state in self._reach[0]:
+                    live[state] = min(live.get(state, (0, place)), (0, place))
             elif not live:
                 continue
             before, live = live, {}
-            for state, start in before.items():
+            for state, (n_replaced, start) in before.items():
                 for wanted, following in self._steps[state]:
                     if wanted in (word, ANY_WORD):
+                        way = (n_replaced + (wanted == ANY_WORD), start)
                         for reached in self._reach[following]:
-                            live.setdefault(reached, start)
+                            live[reached] = min(live.get(reached, way), way)
             if self._final in live:
-                found[live[self._final]] = place
+                n_replaced, start = live[self._final]
+                if n_replaced <= fewest_replaced.get(start, n_replaced):
+                    found[start], fewest_replaced[start] = place, n_replaced
         return found
 
 

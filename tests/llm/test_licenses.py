@@ -12,6 +12,7 @@ from leadlake.llm import licenses
 from tests.llm.support import (
     UNKEYED_DOCS,
     documents_in,
+    prose,
     table_of,
     with_clashing_columns,
     words_of,
@@ -36,6 +37,8 @@ LABELS = {
     ISC_TEXT: ("isc", 1.0),
     ISC_TEXT.replace("and/or", "and"): ("isc", 1.0),
     ISC_TEXT.replace("Example Widgets", "the authors and all their cats"): ("isc", 1.0),
+    ISC_TEXT.replace("Example Widgets", prose(1, 40)): ("isc", 1.0),
+    ISC_TEXT.replace("Example Widgets", prose(2, 6_000)): ("isc", 1.0),
     ISC_TEXT.replace("for any purpose", "for no purpose"): ("", 0.0),
     ISC_TEXT.replace("is hereby granted", "is not hereby granted"): ("", 0.0),
     ISC_TEXT.replace("shall Example Widgets be", "shall be"): ("", 0.0),
@@ -81,6 +84,28 @@ def test_an_automaton_accepts_what_the_equal_pattern_does(markup, pattern):
         assert all(re.fullmatch(pattern, text[first : last + 1]) for first, last in found.items())
 
 
+@pytest.mark.parametrize("pattern", [".+", ".*", ".{35,}", ".{2,40}", ".{0,5000}"])
+def test_a_region_has_only_the_bounds_that_its_template_states(pattern):
+    vocabulary = {}
+    automaton = licenses.Automaton(f'a <<var;name="x";match="{pattern}">> b', vocabulary)
+    for n_words in (0, 1, 2, 31, 34, 35, 40, 41, 5_000, 5_001):
+        words = [vocabulary["a"], *[licenses.ANY_WORD] * n_words, vocabulary["b"]]
+        expected = {0: n_words + 1} if re.fullmatch(pattern, "x" * n_words) else {}
+        assert automaton.find(words) == expected
+
+
+def test_a_holder_does_not_run_on_into_the_next_license():
+    vocabulary = {}
+    (markup,) = (template.markup for template in licenses.TEMPLATES if template.label == "isc")
+    automaton = licenses.Automaton(markup, vocabulary)
+    text = ISC_TEXT[ISC_TEXT.index("Permission") :]
+    whole = [vocabulary.get(word, licenses.ANY_WORD) for word in words_of(text)]
+    n = len(whole)
+    assert automaton.find(whole + whole) == {0: n - 1, n: 2 * n - 1}
+    assert automaton.find(whole + whole[5:]) == {0: n - 1}
+    assert automaton.find(whole[:-5] + whole) == {n - 5: 2 * n - 6}
+
+
 @pytest.mark.parametrize(
     "markup",
     ["a <<beginOptional>>b", "a <<endOptional>>", "a <<b>>", "<<beginOptional>>a<<endOptional>>"],
