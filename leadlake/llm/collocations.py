@@ -47,6 +47,7 @@ _NORMAL_FORM = bytes.maketrans(
 # An odd number, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _POINTER_BITS = 32
+_LOT_SCHEMA = "lot bigint, lang string, phrases array<binary>, counts array<bigint>"
 # How many lists of best phrases are merged by one task.
 _FAN_IN = 16
 
@@ -78,6 +79,12 @@ class PrefixPolynomial:
         return (hashes ^ hashes >> np.uint64(32)) * np.uint64(_BASE)
 
 
+def _hashes(strings: pa.BinaryArray) -> np.ndarray:
+    bounds = offsets_of(pc.binary_length(strings))
+    letters = np.frombuffer(strings.buffers()[2], np.uint8, bounds[-1])
+    return PrefixPolynomial(letters + np.uint64(1)).of(bounds[:-1], bounds[1:])
+
+
 def _word_edges(text: bytes) -> np.ndarray:
     data = np.frombuffer(text, np.uint8)
     in_word = (data != ord(" ")) & (data != ord("\n"))
@@ -122,10 +129,8 @@ def _distinct_ngrams(text: bytes, lang: str, max_words: int, n_prints: int) -> n
     """The fingerprint, the pointer and the count of each n-gram of a block."""
     words, piece_no = _words(text)
     coded = words.dictionary_encode()
-    word_ids, bounds = coded.indices.to_numpy(), offsets_of(pc.binary_length(coded.dictionary))
-    letters = np.frombuffer(coded.dictionary.buffers()[2], np.uint8, bounds[-1])
-    word_hashes = PrefixPolynomial(letters + np.uint64(1)).of(bounds[:-1], bounds[1:])
-    polynomial, seed = PrefixPolynomial(word_hashes[word_ids]), xxhash.xxh64_intdigest(lang.encode())
+    word_ids, seed = coded.indices.to_numpy(), xxhash.xxh64_intdigest(lang.encode())
+    polynomial = PrefixPolynomial(_hashes(coded.dictionary)[word_ids])
 
     records = []
     for length in range(1, min(max_words, len(words)) + 1):
@@ -143,6 +148,34 @@ def _distinct_ngrams(text: bytes, lang: str, max_words: int, n_prints: int) -> n
     return np.hstack(records)
 
 
+def _spell_out(block: pa.Table, found: pa.Table, max_words: int, n_lots: int) -> pa.Table:
+    """Cut the phrases that ``found`` points to from a block, and deal them into lots by hash."""
+    pointers, counts = parcels.unwrap(found) if found.num_rows else np.zeros((2, 0), np.int64)
+    starts, further = np.divmod(pointers % 2**_POINTER_BITS, max_words)
+    words, _ = _words(zstandard.decompress(block["text"][0].as_py()))
+    lists = pa.ListArray.from_arrays(offsets_of(further + 1), words.take(ranges(starts, further + 1)))
+    phrases = pc.binary_join(lists, b" ")
+
+    lot_of = (_hashes(phrases) % np.uint64(n_lots)).view(np.int64)
+    order, (lots, lengths) = np.argsort(lot_of), np.unique(lot_of, return_counts=True)
+    dealt = {
+        name: pa.ListArray.from_arrays(offsets_of(lengths), values.take(order))
+        for name, values in [("phrases", phrases), ("counts", counts)]
+    }
+    return pa.table({"lot": lots, "lang": pa.repeat(block["lang"][0], len(lots)), **dealt})
+
+
+def _add_up(lot: pa.Table, min_count: int) -> pa.Table:
+    """The phrases of a lot that are frequent when they are told apart by their very bytes."""
+    lang = lot["lang"].take(pc.list_parent_indices(lot["phrases"]))
+    phrases, counts = pc.list_flatten(lot["phrases"]), pc.list_flatten(lot["counts"])
+    groups = pa.table({"lang": lang, "phrase": phrases, "count": counts}).group_by(
+        ["lang", "phrase"], use_threads=False
+    )
+    sums = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "occurrences"})
+    return sums.filter(pc.greater_equal(sums["occurrences"], min_count))
+
+
 def _stored_blocks(docs: DataFrame, size: int) -> tuple[DataFrame, int, int]:
     """The numbered blocks of the corpus, a bound on their numbers, and the number of all words."""
     lang = F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang")
@@ -196,24 +229,20 @@ def frequent_phrases(
         return pa.table(to_blocks.send(records[1:, is_frequent]))
 
     def spell_out(block: pa.Table, found: pa.Table) -> pa.Table:
-        pointers, counts = parcels.unwrap(found) if found.num_rows else np.zeros((2, 0), np.int64)
-        starts, further = np.divmod(pointers % 2**_POINTER_BITS, max_words)
-        words, _ = _words(zstandard.decompress(block["text"][0].as_py()))
-        lists = pa.ListArray.from_arrays(
-            offsets_of(further + 1), words.take(ranges(starts, further + 1))
-        )
-        lang = pa.repeat(block["lang"][0], len(counts))
-        return pa.table({"lang": lang, "phrase": pc.binary_join(lists, b" "), "count": counts})
+        return _spell_out(block, found, max_words, n_buckets)
+
+    def add_up(lot: pa.Table) -> pa.Table:
+        return _add_up(lot, min_count)
 
     sent = blocks.mapInArrow(fingerprint, parcels.SCHEMA)
     kept = to_buckets.deliver(sent).groupBy("address").applyInArrow(keep_frequent, parcels.SCHEMA)
     counts = stage(
         blocks.groupBy("block")
         .cogroup(to_blocks.deliver(kept).groupBy("address"))
-        .applyInArrow(spell_out, "lang string, phrase binary, count bigint")
-        .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
-        .agg(F.sum("count").alias("occurrences"))
-        .where(F.col("occurrences") >= min_count)
+        .applyInArrow(spell_out, _LOT_SCHEMA)
+        .groupBy("lot")
+        .applyInArrow(add_up, "lang string, phrase binary, occurrences bigint")
+        .withColumn("phrase", F.col("phrase").cast("string"))
     )
     totals = stage(blocks.groupBy("lang").agg(F.sum("n_words").alias("n")))
     return join_hot_keys(counts.rows, totals, "lang", ["phrase"])
