@@ -58,7 +58,7 @@ class Sizes:
 
     block_bytes: int = BATCH_BYTES
     words_per_bucket: int = 1_000_000
-    # The bits that tell the fingerprints of one bucket apart. Fewer mean more phrases to verify.
+    # Up to 32 bits that tell a bucket's fingerprints apart. Fewer mean more phrases to verify.
     fingerprint_bits: int = 24
     bits_per_hop: int = parcels.BITS_PER_HOP
 
@@ -85,6 +85,12 @@ def _hashes(strings: pa.BinaryArray) -> np.ndarray:
     return PrefixPolynomial(letters + np.uint64(1)).of(bounds[:-1], bounds[1:])
 
 
+def _grouping_order(prints: np.ndarray) -> np.ndarray:
+    """The order of fingerprints by as many low bits as fit beside a position; a fast argsort."""
+    bits = len(prints).bit_length()
+    return np.sort(prints << bits | np.arange(len(prints))) & (1 << bits) - 1
+
+
 def _word_edges(text: bytes) -> np.ndarray:
     data = np.frombuffer(text, np.uint8)
     in_word = (data != ord(" ")) & (data != ord("\n"))
@@ -135,9 +141,9 @@ def _distinct_ngrams(text: bytes, lang: str, max_words: int, n_prints: int) -> n
     records = []
     for length in range(1, min(max_words, len(words)) + 1):
         starts = np.flatnonzero(piece_no[: len(words) - length + 1] == piece_no[length - 1 :])
-        prints = polynomial.of(starts, starts + length, seed) % np.uint64(n_prints)
-        order = np.argsort(prints)
-        starts, prints = starts[order], prints[order].view(np.int64)
+        prints = (polynomial.of(starts, starts + length, seed) % np.uint64(n_prints)).view(np.int64)
+        order = _grouping_order(prints)
+        starts, prints = starts[order], prints[order]
         repeats = np.flatnonzero(prints[1:] == prints[:-1]) + 1
         for offset in range(length):
             is_same = word_ids[starts[repeats] + offset] == word_ids[starts[repeats - 1] + offset]
@@ -211,7 +217,7 @@ def frequent_phrases(
     # Several buckets per task keep the tasks even.
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(math.ceil(n_words / sizes.words_per_bucket), 4 * n_tasks)
-    bits = sizes.fingerprint_bits
+    bits = min(sizes.fingerprint_bits, 32)
     to_buckets = parcels.Route(n_buckets << bits, bits, sizes.bits_per_hop)
     to_blocks = parcels.Route(n_blocks << _POINTER_BITS, _POINTER_BITS, sizes.bits_per_hop)
 
@@ -224,9 +230,11 @@ def frequent_phrases(
 
     def keep_frequent(bucket: pa.Table) -> pa.Table:
         records = parcels.unwrap(bucket)
-        _, print_no = np.unique(records[0], return_inverse=True)
-        is_frequent = np.bincount(print_no, records[2])[print_no] >= min_count
-        return pa.table(to_blocks.send(records[1:, is_frequent]))
+        order = _grouping_order(records[0])
+        firsts = np.flatnonzero(np.diff(records[0, order], prepend=-1))
+        is_frequent = np.add.reduceat(records[2, order], firsts) >= min_count
+        chosen = order[np.repeat(is_frequent, np.diff(firsts, append=len(order)))]
+        return pa.table(to_blocks.send(records[1:, chosen]))
 
     def spell_out(block: pa.Table, found: pa.Table) -> pa.Table:
         return _spell_out(block, found, max_words, n_buckets)
