@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from leadlake.cli import analysis, intake
+from leadlake.cli import analysis, intake, upkeep
 from leadlake.errors import JobError
 from leadlake.session import build_session, temporary_stages
 
@@ -23,7 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="leadlake", description="CRM extraction, loading and sales reporting on Spark."
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*intake.COMMANDS, *analysis.COMMANDS):
+    for command in (*intake.COMMANDS, *upkeep.COMMANDS, *analysis.COMMANDS):
         command.add_to(commands)
     return parser
 

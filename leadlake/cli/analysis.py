@@ -130,13 +130,13 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(WAREHOUSE, *RESULT)
 def health(spark: SparkSession, args: Namespace) -> None:
     """Check that every table and view answers, and show its size and freshness."""
-    present(warehouse_health(warehouse_of(spark, args)), args)
+    present(warehouse_health(store_of(spark, args).snapshot()), args)
 
 
 @COMMANDS.add(WAREHOUSE, AS_OF, *RESULT)
 def smoke_check(spark: SparkSession, args: Namespace) -> None:
     """Compute every view in full, and show its size and a sample. Fails if any cannot be read."""
-    present(smoke_check_views(warehouse_of(spark, args)), args)
+    present(smoke_check_views(store_of(spark, args).snapshot(args.as_of)), args)
 
 
 @COMMANDS.add(WAREHOUSE, EXPORTS, OUTPUT)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlake.params import as_utc
 from leadlake.sources import pages, shards
 from leadlake.sources.exports import ExportFolder
+from leadlake.summaries import summarised
 from leadlake.warehouse import Warehouse, WarehouseStore
 
 Option = tuple[str, dict[str, Any]]
@@ -78,7 +79,7 @@ def store_of(spark: SparkSession, args: Namespace) -> WarehouseStore:
 
 
 def warehouse_of(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse.open(spark, args.warehouse, getattr(args, "as_of", None))
+    return summarised(store_of(spark, args), getattr(args, "as_of", None))
 
 
 def present(result: DataFrame, args: Namespace) -> None:

@@ -11,6 +11,7 @@ from leadlake import model
 from leadlake.cli.commands import (
     AS_OF,
     EXPORTS,
+    OUTPUT,
     PAGES,
     RESULT,
     SHARD_SIZE,
@@ -25,14 +26,15 @@ from leadlake.cli.commands import (
     warehouse_of,
 )
 from leadlake.errors import JobError
+from leadlake.jobs import catalogues, increments, quality, single_file, tags
 from leadlake.jobs import extract as extracting
 from leadlake.jobs import load as loading
-from leadlake.jobs import increments, quality, tags
 from leadlake.jobs.refresh import daily_refresh
+from leadlake.jobs.repair import repair_shards
 from leadlake.operators.audit import require_passed
 from leadlake.params import as_utc
 from leadlake.session import checkpoint
-from leadlake.sources import entities, manifests, pages, shards
+from leadlake.sources import entities, manifests, pages, pieces, shards
 from leadlake.sources.landed import stream_landed
 from leadlake.streaming import ingest, messages
 from leadlake.streaming.ingest import IncrementUpserts, await_all
@@ -123,7 +125,7 @@ def resolve_users(spark: SparkSession, args: Namespace) -> None:
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Audit CSV shards, with the findings in <exports>/_audit. Fails on any issue or no files."""
     exports = exports_of(spark, args)
-    files = shards.read_shard_files(spark, *args.files) if args.files else exports.files()
+    files = pieces.read_pieces(spark, *args.files) if args.files else exports.pieces()
     verdicts = quality.audit_files(files, f"{args.exports}/_audit", args.strict)
     if verdicts.isEmpty():
         raise JobError("there are no files to audit")
@@ -131,6 +133,14 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     require_passed(verdicts)
 
 
+@COMMANDS.add(EXPORTS, OUTPUT, *RESULT)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Copy the shards into a new folder so that they pass the audit, and count the outcomes."""
+    exports = exports_of(spark, args)
+    rows = repair_shards(exports.files(), args.output, exports.manifest_entries())
+    present(rows.groupBy("outcome").count(), args)
+
+
 @COMMANDS.add(EXPORTS, *RESULT)
 def build_manifests(spark: SparkSession, args: Namespace) -> None:
     """Write the manifests of extracts that stopped before they got one."""
@@ -166,22 +176,33 @@ def high_water_marks(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the full extracts into the warehouse, and reconcile the row counts."""
     tables = [model.ENTITIES[args.only]] if args.only else list(model.ENTITIES.values())
-    files = exports_of(spark, args).files()
+    files = exports_of(spark, args).pieces()
     present(loading.load_warehouse(files, store_of(spark, args), tables, args.truncate), args)
 
 
 @COMMANDS.add(EXPORTS, WAREHOUSE, *RESULT)
 def rejected_rows(spark: SparkSession, args: Namespace) -> None:
     """Set aside the CSV rows that a load would refuse, and list all that have been."""
-    rejected = loading.rejected_rows(exports_of(spark, args).files(), store_of(spark, args))
+    rejected = loading.rejected_rows(exports_of(spark, args).pieces(), store_of(spark, args))
     present(rejected.orderBy("file_name", "row_no"), args)
 
 
-@COMMANDS.add(option("entity", "the table to rewrite", choices=list(model.ENTITIES)), WAREHOUSE)
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table with its merges applied, which makes it cheaper to read."""
-    # Opened as the stream of upserts opens it, the table keeps the column that the stream adds.
-    IncrementUpserts(store_of(spark, args), model.ENTITIES[args.entity]).current.compact()
+@COMMANDS.add(
+    option("entity", "the table to replace", choices=list(model.ENTITIES)),
+    option("file", "a CSV file of any size"),
+    WAREHOUSE,
+    *RESULT,
+)
+def load_file(spark: SparkSession, args: Namespace) -> None:
+    """Audit one CSV file, replace a table by its rows, and count what became of them."""
+    rows = single_file.load_file(args.file, model.ENTITIES[args.entity], store_of(spark, args))
+    present(rows.groupBy("outcome").count(), args)
+
+
+@COMMANDS.add(*PAGES, WAREHOUSE)
+def build_field_values(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of each contact's custom-field values."""
+    catalogues.build_custom_field_values(pages_of(spark, args), store_of(spark, args))
 
 
 @COMMANDS.add(*PAGES, WAREHOUSE)
@@ -199,7 +220,7 @@ def load_pages(spark: SparkSession, args: Namespace) -> None:
 )
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge one increment into its table."""
-    files, table = exports_of(spark, args).files(), model.ENTITIES[args.entity]
+    files, table = exports_of(spark, args).pieces(), model.ENTITIES[args.entity]
     increment = args.increment or loading.latest_increment(files, table, args.run_started)
     loading.upsert_increment(files, table, store_of(spark, args), increment)
 
@@ -263,6 +284,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         feed = stream_landed(spark, args.source, model.FEED_SCHEMA, args.files_per_batch)
         if args.job == "messages":
             await_all(messages.append_messages(feed, store, args.every))
+        elif args.job == "volume":
+            await_all(messages.HourlyVolume(spark, folder).start(feed, args.every))
         else:
-            job = messages.HourlyVolume if args.job == "volume" else messages.ReplyState
-            await_all(job(spark, folder).start(feed, args.every))
+            await_all(*messages.ReplyState(spark, folder).start(feed, args.every))

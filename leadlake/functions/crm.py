@@ -16,6 +16,9 @@ UNKNOWN = "(unknown)"
 SHOWED_STATUSES = ("showed", "confirmed", "completed")
 CLOSED_STATUSES = ("won", "lost", "abandoned")
 
+# The columns of a contact in which a search text is looked for.
+SEARCHED_COLUMNS = ("full_name", "email", "phone")
+
 
 def is_any_of(column: str, *words: str) -> Column:
     """Whether a column equals one of ``words``. The CRM is careless about case, so this is too."""

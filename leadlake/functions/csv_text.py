@@ -94,12 +94,16 @@ def format_row(table: Table) -> Column:
     return F.array_join(F.array(*(_format_cell(field) for field in table.fields)), ",", "")
 
 
+def quote_if_needed(cell: Column) -> Column:
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)
+    return F.when(cell.rlike(r'\A(?>[^,"\r\n]*)(?!\z)'), quoted).otherwise(cell)
+
+
 def _format_cell(field: Field) -> Column:
     value = F.col(field.name)
     if field.is_text:
-        quote = F.lit('"')
-        quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-        return F.when(value.rlike(r'\A(?>[^,"\r\n]*)(?!\z)'), quoted).otherwise(value)
+        return quote_if_needed(value)
     if field.kind is Kind.TIME:
         return times.iso_text(value)
     return (value.cast("int") if field.kind is Kind.FLAG else value).cast("string")

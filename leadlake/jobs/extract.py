@@ -19,7 +19,7 @@ from leadlake.functions import text, times
 from leadlake.jobs import export
 from leadlake.operators.merge import last_per_key
 from leadlake.operators.selection import recent_appointments
-from leadlake.params import REPORT_TIME, as_utc, positive
+from leadlake.params import REPORT_TIME, positive
 from leadlake.session import concurrently, scratch_folder, stage
 from leadlake.sources import entities, shards
 from leadlake.sources.entities import ARRIVAL, Entity, in_arrival_order
@@ -124,7 +124,7 @@ def refresh_export_folder(
     if entity.table is model.APPOINTMENTS:
         records = recent_appointments(records)
     rows, pulled = in_arrival_order(stage(records).rows), latest_pull(pages, entity.name)
-    exports.replace_in_place(rows, entity.table, as_utc(pulled), shard_size)
+    exports.replace_in_place(rows, entity.table, pulled, shard_size)
 
 
 def extract_dimension(pages: DataFrame, entity: Entity, exports: ExportFolder) -> DataFrame:

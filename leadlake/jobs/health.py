@@ -15,7 +15,7 @@ from leadlake.errors import JobError
 from leadlake.functions import crm, times
 from leadlake.operators.ranking import top_k
 from leadlake.params import REPORT_TIME
-from leadlake.plans import views
+from leadlake.plans import facts, views
 from leadlake.session import Result, concurrently, local_rows, stage, temporary_stages
 from leadlake.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def warehouse_health(warehouse: Warehouse, views_only: bool = False) -> DataFram
     objects = views.VIEWS if views_only else _TABLES | views.VIEWS
 
     def measure(name: str) -> tuple:
-        rows = objects[name](warehouse)
+        rows = objects[name](state)
         has_lineage = "extracted_at_utc" in rows.columns
         latest = F.unix_micros(F.max("extracted_at_utc")) if has_lineage else F.lit(None)
         # For a count alone Spark would read no column, and leave out most of a view's joins.
@@ -51,7 +51,9 @@ def warehouse_health(warehouse: Warehouse, views_only: bool = False) -> DataFram
         extracted_at = None if micros is None else times.instant_of(micros)
         return name, "view" if name in views.VIEWS else "table", count, extracted_at
 
-    return local_rows(warehouse.spark, _try_all(warehouse.spark, measure, objects), HEALTH_SCHEMA)
+    with temporary_stages(warehouse.spark):
+        state = _sharing_threads(warehouse)
+        return local_rows(state.spark, _try_all(state.spark, measure, objects), HEALTH_SCHEMA)
 
 
 def check_views(warehouse: Warehouse) -> DataFrame:
@@ -101,7 +103,7 @@ def smoke_check_views(warehouse: Warehouse) -> DataFrame:
     }
 
     def show(name: str) -> list[tuple]:
-        view, sample = stage(views.VIEWS[name](warehouse)), samples[name]
+        view, sample = stage(views.VIEWS[name](state)), samples[name]
         rows = view.rows if sample.among is None else view.rows.where(sample.among)
         if sample.measure is None:
             rows = rows.groupBy(*sample.label).count()
@@ -117,10 +119,20 @@ def smoke_check_views(warehouse: Warehouse) -> DataFrame:
         return [(name, *row, view.count) for row in found]
 
     with temporary_stages(warehouse.spark):
+        state = _sharing_threads(warehouse)
         found = _try_all(warehouse.spark, show, samples)
     return local_rows(warehouse.spark, [row for rows in found for row in rows], SAMPLE_SCHEMA)
 
 
+def _sharing_threads(warehouse: Warehouse) -> Warehouse:
+    """Add the messages up once for all views. If that fails, each view still gets its own try."""
+    try:
+        return facts.sharing_threads(warehouse)
+    except Exception:
+        log.exception("the messages cannot be added up")
+        return warehouse
+
+
 def _try_all(
     spark: SparkSession, check: Callable[[str], Result], names: Collection[str]
 ) -> list[Result]:

@@ -26,8 +26,10 @@ from leadlake.plans.adhoc import register_views
 from leadlake.session import Staged, concurrently, local_rows, scratch_folder, stage
 from leadlake.sources import entities, shards
 from leadlake.sources.pages import read_pages
+from leadlake.sources.partitioned import PartitionedTable
 from leadlake.sources.shards import FILE_ORDER
 from leadlake.sources.tables import StoredTable
+from leadlake.summaries.keys import KeyIndex
 from leadlake.warehouse import Warehouse, WarehouseStore
 
 log = logging.getLogger(__name__)
@@ -64,23 +66,34 @@ def load_table(
     so a rerun adds nothing. Also returns the file and row of each key's first copy.
     """
     files = shards.of_extract(files, table.entity)
-    screened = screen_shards(files, table)
-    screened.set_aside(store)
+    n_files = shards.first_pieces(files).count()
+    return load_screened(screen_shards(files, table), n_files, store, truncate)
 
-    stored = store.table(table)
+
+def load_screened(
+    screened: Screened, n_files: int, store: WarehouseStore, truncate: bool
+) -> tuple[LoadReport, DataFrame]:
+    """As :func:`load_table`, for the rows of files that have been screened already."""
+    screened.set_aside(store)
+    table, stored = screened.table, store.table(screened.table)
     firsts = merge.first_per_key(screened.accepted, table.key, FILE_ORDER)
     before = 0 if truncate else stored.count()
     if before:
-        firsts = stage(merge.unknown_keys(stage(firsts), stored.read(), table.key)).rows
+        offered = stage(firsts)
+        known = stored.join(offered.select(table.key), "left_semi").select(table.key)
+        firsts = stage(offered.rows.join(offered.for_join(known), table.key, "left_anti")).rows
     # Counting needs only the keys. It is done apart from the write, so that it can check it.
     loaded = firsts.count()
-    write = stored.replace if truncate else stored.append
-    filled_cells = sum(write(_by_time(firsts, table)).measure(*map(F.count, table.columns)))
+    if before:
+        written = stored.append(firsts)
+    else:
+        written = stored.replace(firsts, stored.grid_for(screened.accepted, loaded))
+    filled_cells = sum(written.measure(*map(F.count, table.columns)))
     if (found := stored.count()) != before + loaded:
         raise JobError(f"{table.name} holds {found} rows, not the {before + loaded} expected")
     report = LoadReport(
         entity=table.entity,
-        files=files.count(),
+        files=n_files,
         rows_read=screened.read,
         rejected=screened.rejected,
         duplicates=screened.read - screened.rejected - loaded,
@@ -92,11 +105,6 @@ def load_table(
     return report, merge.first_per_key(origins, table.key, FILE_ORDER)
 
 
-def _by_time(rows: DataFrame, table: Table) -> DataFrame:
-    """Sort each file by time, without a shuffle, so that "last week" reads only the end of it."""
-    return rows.sortWithinPartitions(table.time) if table.time else rows
-
-
 def load_warehouse(
     files: DataFrame,
     store: WarehouseStore,
@@ -128,10 +136,10 @@ def load_pages(pages: DataFrame, store: WarehouseStore) -> None:
         return screen_records(records, entity.table)
 
     def load(screened: Screened) -> None:
-        table = screened.table
+        table, stored = screened.table, store.table(screened.table)
         screened.set_aside(store)
         firsts = merge.first_per_key(screened.accepted, table.key, entities.ARRIVAL)
-        written = store.table(table).replace(_by_time(firsts, table))
+        written = stored.replace(firsts, stored.grid_for(screened.accepted, screened.read))
         log.info("%s: %d of %d records loaded", table.name, written.count, screened.read)
 
     concurrently(store.spark, load, concurrently(store.spark, screen, entities.GROWING))
@@ -161,27 +169,31 @@ def upsert_increment(
     screened.set_aside(store)
     log.info("%s: %d rows staged, %d rejected", increment, screened.read, screened.rejected)
     firsts = merge.first_per_key(screened.accepted, table.key, FILE_ORDER)
-    outcomes = upsert_rows(stored, firsts, table.key)
-    return merge.with_outcomes(stored.read(), outcomes, table.key)
+    return with_outcomes(stored, upsert_rows(stored, firsts))
 
 
-def upsert_rows(stored: StoredTable, batch: DataFrame, key: str) -> DataFrame:
+def upsert_rows(stored: PartitionedTable, batch: DataFrame) -> Staged:
     """Let each row of ``batch`` replace its stored row whole, or add it; return each outcome."""
-    before = stored.read(missing_ok=True)
+    before, key = stored.pinned(), stored.key
     written = stored.upsert(batch, key)
     log.info("%s: %d rows affected", stored.path, written.count)
-    return merge.upsert_outcomes(before, written, key)
+    return merge.upsert_outcomes(written, before.join(written.select(key), "left_semi"), key)
+
+
+def with_outcomes(stored: PartitionedTable, outcomes: Staged) -> DataFrame:
+    """A merged table with each row's ``outcome``; rows that the merge passed by are ``kept``."""
+    return stored.join(outcomes, "left").fillna(merge.KEPT, "outcome")
 
 
-def append_new_keys(stored: StoredTable, rows: DataFrame, key: str, order: Sequence[str]) -> Staged:
-    """Add the first copy of each key that the table lacks, and return the rows added.
+def append_new_keys(keys: KeyIndex, rows: DataFrame, order: Sequence[str]) -> Staged:
+    """Add the first copy of each key that the indexed table lacks, and return the rows added.
 
-    Stored rows never change, so the cost of writing follows the new rows alone.
+    Stored rows are neither read nor changed, so the cost follows the offered rows alone.
     """
-    firsts = stage(merge.first_per_key(rows, key, order, "_copies"))
+    stored = keys.source
+    firsts = stage(merge.first_per_key(rows, stored.key, order, "_copies"))
     (offered,) = firsts.measure(total("_copies"))
-    unknown = merge.unknown_keys(firsts, stored.read(missing_ok=True), key)
-    added = stage(unknown.select(*rows.columns)).rows
+    added = stage(keys.unknown(firsts).select(*rows.columns)).rows
     count = stored.append(added).count
     log.info("%s: %d rows inserted, %d duplicates skipped", stored.path, count, offered - count)
     return Staged(added, count)
@@ -190,7 +202,7 @@ def append_new_keys(stored: StoredTable, rows: DataFrame, key: str, order: Seque
 def append_new_messages(feed: DataFrame, store: WarehouseStore) -> DataFrame:
     """Store each message of overlapping pulls once, however old it is; return those added."""
     table = model.MESSAGES
-    added = append_new_keys(store.table(table), feed, table.key, ["feed_no"])
+    added = append_new_keys(KeyIndex(store.table(table)), feed, ["feed_no"])
     return added.rows.select(*table.columns, "feed_no")
 
 

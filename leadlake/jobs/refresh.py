@@ -1,15 +1,16 @@
 """The daily refresh: bring conversations, deals and messages up to date from the landed pulls.
 
-The steps are plan, extract, audit, merge, manifests, tags and views. No table changes before the
-audit has passed. The manifests are the only record of progress, and they are written after the
-merges, which can safely be repeated; so a run that stops anywhere can simply be started again.
-However many pulls are waiting, each table is merged once.
+The steps are plan, extract, audit, merge, manifests, tags, summaries and views. No table changes
+before the audit has passed. The manifests are the only record of progress, and they are written
+after the merges, which can safely be repeated; so a run that stops anywhere can simply be started
+again. However many pulls are waiting, each table is merged once. The new messages are folded into
+the stored summaries, so that the views need not add up all messages again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -25,12 +26,16 @@ from leadlake.jobs.screening import Screened, screen_records
 from leadlake.operators import merge
 from leadlake.operators.joins import join_hot_keys
 from leadlake.params import REFRESH_TIME, as_utc
-from leadlake.session import concurrently, scratch_folder, stage
+from leadlake.session import Staged, concurrently, scratch_folder, stage
 from leadlake.sources import manifests, shards
 from leadlake.sources.entities import ARRIVAL, CONVERSATIONS, MESSAGES, Entity
 from leadlake.sources.exports import ExportFolder
 from leadlake.sources.manifests import ENTRY_SCHEMA
 from leadlake.sources.pages import pull_times, read_pages
+from leadlake.summaries import summarised
+from leadlake.summaries.keys import KeyIndex
+from leadlake.summaries.reach import ReachBitmaps
+from leadlake.summaries.threads import ThreadSummaries
 from leadlake.warehouse import WarehouseStore
 
 log = logging.getLogger(__name__)
@@ -46,17 +51,17 @@ class Refresh:
     """What a run set out to apply and, per entity, what became of the keys that it touched."""
 
     increments: list[Increment]
-    outcomes: dict[Entity, DataFrame] = field(default_factory=dict)
+    outcomes: dict[Entity, Staged] = field(default_factory=dict)
 
     def table_states(self, store: WarehouseStore) -> DataFrame:
         """Every row of the three tables: whether the run kept, replaced or inserted it."""
 
         def states(entity: Entity, time: str) -> DataFrame:
-            table, rows = entity.table, store.table(entity.table).read()
+            table, stored = entity.table, store.table(entity.table)
             if entity in self.outcomes:
-                rows = merge.with_outcomes(rows, self.outcomes[entity], table.key)
+                rows = load.with_outcomes(stored, self.outcomes[entity])
             else:
-                rows = rows.withColumn("outcome", F.lit(merge.KEPT))
+                rows = stored.read().withColumn("outcome", F.lit(merge.KEPT))
             return rows.select(
                 F.lit(table.name).alias("table_name"),
                 F.col(table.key).alias("row_id"),
@@ -108,10 +113,17 @@ def daily_refresh(
 
     if plans:
         refresh.outcomes = _apply(pages, plans, store, exports)
-    with _step("tags"):
-        tags.build_contact_tags(store)
+
+    def derive(step: tuple[str, Callable[[], None]]) -> None:
+        with _step(step[0]):
+            step[1]()
+
+    steps = [("tags", tags.TagBridge(store).refresh), ("summaries", ThreadSummaries(store).refresh)]
+    if (reach := ReachBitmaps(store)).stored.exists():
+        steps.append(("summaries", reach.refresh))
+    concurrently(spark, derive, steps)
     with _step("views"):
-        health.check_views(store.snapshot(run_time))
+        health.check_views(summarised(store, run_time))
     return refresh
 
 
@@ -156,7 +168,7 @@ def _plan(
 
 def _apply(
     pages: DataFrame, plans: Plans, store: WarehouseStore, exports: ExportFolder
-) -> dict[Entity, DataFrame]:
+) -> dict[Entity, Staged]:
     spark = store.spark
 
     def take(entity: Entity) -> DataFrame:
@@ -212,17 +224,17 @@ def _taken(entity: Entity, screened: dict[Entity, Screened], planned: list[Incre
     return taken if threads.is_small else stage(taken).rows
 
 
-def _merge(entity: Entity, taken: DataFrame, store: WarehouseStore) -> DataFrame:
+def _merge(entity: Entity, taken: DataFrame, store: WarehouseStore) -> Staged:
     """Merge all pulls at once. Within a pull a key's first record counts.
 
     Across pulls the latest wins, as if they had been applied in turn; but a message never changes.
     """
     stored, key = store.table(entity.table), entity.table.key
     if entity is MESSAGES:
-        added = load.append_new_keys(stored, taken, key, ["extracted_at_utc", *ARRIVAL])
-        return added.for_join(added.rows.select(key, F.lit(merge.INSERTED).alias("outcome")))
+        added = load.append_new_keys(KeyIndex(stored), taken, ["extracted_at_utc", *ARRIVAL])
+        return added.select(key, F.lit(merge.INSERTED).alias("outcome"))
     latest_pull_first = [-F.unix_micros("extracted_at_utc"), *ARRIVAL]
-    return load.upsert_rows(stored, merge.first_per_key(taken, key, latest_pull_first), key)
+    return load.upsert_rows(stored, merge.first_per_key(taken, key, latest_pull_first))
 
 
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

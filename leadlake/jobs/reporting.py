@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlake import model
 from leadlake.params import REPORT_TIME
 from leadlake.plans import agents, deals, facts, funnel, messaging, profiles, responses, tags
-from leadlake.session import concurrently, local_rows, scratch_folder, stage, temporary_stages
+from leadlake.session import concurrently, local_rows, scratch_folder, temporary_stages
 from leadlake.sources.tables import StoredTable, VersionedFolder
 from leadlake.warehouse import Warehouse
 
@@ -125,10 +125,9 @@ def _deliver(
 ) -> dict[str, Delivery]:
     """Store reports side by side, all from one state and one sum of messages per conversation."""
     spark, run_began = warehouse.spark, time.perf_counter()
-    state = Warehouse(spark, warehouse.rows, warehouse.as_of)
     # Opening every table now fixes the state that all reports will see.
     for table in model.CORE_TABLES:
-        state.rows(table)
+        warehouse.rows(table)
 
     def deliver(name: str) -> Delivery:
         began = time.perf_counter()
@@ -139,8 +138,7 @@ def _deliver(
         return delivery
 
     with temporary_stages(spark):
-        if len(reports) > 1:
-            state.threads = stage(facts.thread_activity(state)).rows
+        state = facts.sharing_threads(warehouse) if len(reports) > 1 else warehouse
         # Several reports are cuts of the same reach per tag. It is computed when one first asks.
         tag_reach = tags.tag_reach(state).persist()
         try:

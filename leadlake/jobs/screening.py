@@ -42,11 +42,12 @@ class Screened:
             kept.append(unknown_keys(rejected, kept.read(missing_ok=True), "digest"))
 
 
-def screen_shards(files: DataFrame, table: Table) -> Screened:
+def screen_shards(files: DataFrame, table: Table, **measures: Column) -> Screened:
     """Type the rows of CSV shards. Those of the wrong width or without a required value fail."""
     origin, content = F.col("file_name"), F.col("row_text")
     rejection = _rejection(table, origin, F.col("row_no"), content, F.col("wrong_width"))
-    rows = shards.typed_rows(files, table).select(*table.columns, *shards.FILE_ORDER, rejection)
+    typed = shards.typed_rows(files, table, **measures)
+    rows = typed.select(*table.columns, *shards.FILE_ORDER, rejection, *measures)
     staged = stage(rows)
     (rejected,) = staged.measure(F.count("rejection.reason"))
     return Screened(table, staged.rows, staged.count, rejected)

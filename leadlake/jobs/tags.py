@@ -12,22 +12,34 @@ from pyspark.sql import functions as F
 from leadlake import model
 from leadlake.functions.crm import DECAY_BUCKETS
 from leadlake.params import REPORT_TIME, one_of
-from leadlake.plans import tags, views
+from leadlake.plans import facts, tags, views
 from leadlake.session import scratch_folder
 from leadlake.sources.entities import with_lineage
 from leadlake.sources.exports import ExportFolder
+from leadlake.sources.partitioned import PartitionedTable
 from leadlake.sources.tables import StoredTable
+from leadlake.summaries.base import Summary
 from leadlake.warehouse import Warehouse, WarehouseStore
 
 log = logging.getLogger(__name__)
 
 
+class TagBridge(Summary):
+    """The bridge table of contacts and their tags. A refresh rebuilds it if any contact changed."""
+
+    def __init__(self, store: WarehouseStore):
+        super().__init__(store.table(model.CONTACTS), store.table(model.CONTACT_TAGS))
+
+    def _rebuild(self, source: PartitionedTable, covers: int) -> None:
+        written = self.stored.replace(facts.by_tag(source.read()), covers=covers)
+        log.info("%s: %d rows", model.CONTACT_TAGS.name, written.count)
+
+
 def build_contact_tags(store: WarehouseStore) -> DataFrame:
     """Replace the bridge table of contacts and their tags, and return it."""
-    bridge = store.table(model.CONTACT_TAGS)
-    written = bridge.replace(views.contact_tags(store.snapshot()))
-    log.info("%s: %d rows", model.CONTACT_TAGS.name, written.count)
-    return bridge.read()
+    bridge = TagBridge(store)
+    bridge.rebuild()
+    return bridge.stored.read()
 
 
 def build_tag_taxonomy(warehouse: Warehouse, exports: ExportFolder) -> DataFrame:

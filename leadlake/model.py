@@ -65,13 +65,15 @@ class Field:
 class Table:
     """One table: ``name`` in the warehouse and ``entity`` in file names. Its key comes first.
 
-    ``time`` is the column by which its rows count as new or old.
+    ``time`` is the column by which its rows count as new or old, and ``looked_up_by`` the id by
+    which they are most often asked for. The two decide how the table is laid out on disk.
     """
 
     name: str
     entity: str
     fields: tuple[Field, ...]
     time: str | None = None
+    looked_up_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -153,6 +155,7 @@ CONVERSATIONS = Table(
         *LINEAGE,
     ),
     time="last_message_date_utc",
+    looked_up_by="contact_id",
 )
 
 MESSAGES = Table(
@@ -172,6 +175,7 @@ MESSAGES = Table(
         *LINEAGE,
     ),
     time="date_added_utc",
+    looked_up_by="conversation_id",
 )
 
 OPPORTUNITIES = Table(
@@ -196,6 +200,7 @@ OPPORTUNITIES = Table(
         *LINEAGE,
     ),
     time="date_added_utc",
+    looked_up_by="contact_id",
 )
 
 APPOINTMENTS = Table(
@@ -217,6 +222,7 @@ APPOINTMENTS = Table(
         *LINEAGE,
     ),
     time="start_time_utc",
+    looked_up_by="contact_id",
 )
 
 USERS = Table(
@@ -307,6 +313,20 @@ CONTACT_TAGS = Table(
     (Field("contact_id", Kind.ID, required=True), Field("tag_slug", cap=128, required=True)),
 )
 
+# Each contact's values of the custom fields. The first two columns form the key.
+CUSTOM_FIELD_VALUES = Table(
+    "crm_custom_field_values",
+    "CustomFieldValues",
+    (
+        Field("contact_id", Kind.ID, required=True),
+        Field("custom_field_id", Kind.ID, required=True),
+        Field("field_value"),
+        *CUSTOM_FIELDS.only("field_key", "field_name", "data_type").fields,
+        Field("is_defined", Kind.FLAG, required=True),
+        *LINEAGE,
+    ),
+)
+
 # The tables that views and reports read.
 CORE_TABLES = (
     CONTACTS,

@@ -17,6 +17,8 @@ from leadlake.errors import AuditError
 from leadlake.functions import csv_text, text
 from leadlake.functions.rates import total
 from leadlake.model import Table
+from leadlake.operators.ranking import first_per_group
+from leadlake.session import stage
 from leadlake.sources import shards
 
 LONG_CELL = 1_000
@@ -36,12 +38,19 @@ def byte_findings(files: DataFrame) -> DataFrame:
     return files.withColumns({**_byte_checks(), "logical_rows": logical_rows}).drop("file_bytes")
 
 
-def file_findings(files: DataFrame, long_cell: int = LONG_CELL, **measures: Column) -> DataFrame:
-    """One row per file, with everything that the audit finds in it, and any further ``measures``.
+def file_findings(files: DataFrame, long_cell: int = LONG_CELL) -> DataFrame:
+    """One row per file, with everything that the audit finds in it. Files may come in pieces."""
+    if not shards.in_pieces(files):
+        return _findings(files, long_cell, _byte_checks())
+    of_pieces = _findings(files, long_cell, _byte_checks("lent_bytes"), *shards.PIECE_PLACE)
+    return _combined(stage(of_pieces).rows)
 
-    Nearly all rows are plainly sound, which one pattern shows. Only the others are split up.
-    """
-    of_file = {**_byte_checks(), "header_fields": F.size("header"), **measures}
+
+def _findings(
+    files: DataFrame, long_cell: int, byte_checks: dict[str, Column], *place: str
+) -> DataFrame:
+    """Nearly all rows are plainly sound, which one pattern shows. Only the others are split up."""
+    of_file = {**byte_checks, "header_fields": F.size("header")}
     rows = shards.text_rows(
         shards.with_header(files).withColumns(of_file).withColumn("sound_row", _sound_row())
     )
@@ -53,11 +62,11 @@ def file_findings(files: DataFrame, long_cell: int = LONG_CELL, **measures: Colu
     def first_few(findings: Column) -> Column:
         return F.slice(F.sort_array(findings), 1, EXAMPLES)
 
-    # Each list is drawn from one file, which has already fitted into one row.
+    # Each list is drawn from one file or piece, which has already fitted into one row.
     return (
         shards.with_cells(examined)
         .withColumns(_row_checks(long_cell))
-        .groupBy("file_name")
+        .groupBy("file_name", *place)
         .agg(
             *(F.max(name).alias(name) for name in (*of_file, "logical_rows")),
             F.greatest(F.max("logical_rows") - 1, F.lit(0)).alias("data_rows"),
@@ -71,11 +80,35 @@ def file_findings(files: DataFrame, long_cell: int = LONG_CELL, **measures: Colu
     )
 
 
+def _combined(pieces: DataFrame) -> DataFrame:
+    """The findings of whole files from those of their pieces. No list grows with a file."""
+    summed = ["size", "nul_bytes", "crlf_count", "physical_lines", "data_rows"]
+    summed += ["wrong_width_rows", "empty_key_rows", "field_issues"]
+    files = pieces.groupBy("file_name").agg(
+        *(F.min(name).alias(name) for name in ("has_bom", "valid_utf8", "header_fields")),
+        *(F.sum(name).alias(name) for name in summed),
+        (F.sum("data_rows") + F.least(F.max("logical_rows"), F.lit(1))).alias("logical_rows"),
+    )
+
+    def first_few(name: str) -> DataFrame:
+        items = pieces.select("file_name", F.explode(name).alias("item"))
+        return first_per_group(items, "file_name", ["item"], EXAMPLES, "item")
+
+    counted = field_report(pieces).withColumn("item", F.struct("column_name", "issue", "cells"))
+    lists = {name: first_few(name) for name in ("wrong_rows", "long_cells")}
+    for name, items in (lists | {"unsafe_cells": counted}).items():
+        gathered = items.groupBy("file_name").agg(F.sort_array(F.collect_list("item")).alias(name))
+        files = files.join(gathered, "file_name", "left")
+    return files
+
+
 @cache
-def _byte_checks() -> dict[str, Column]:
-    content = F.col("file_bytes")
+def _byte_checks(lent: str | None = None) -> dict[str, Column]:
+    """The checks of a file's own bytes, which follow any that are ``lent`` to a piece."""
+    content = F.substr("file_bytes", F.col(lent).cast("int") + 1) if lent else F.col("file_bytes")
     return {
-        "has_bom": csv_text.has_byte_order_mark(content),
+        "has_bom": csv_text.has_byte_order_mark(F.col("file_bytes")),
+        "size": F.octet_length(content).cast("long"),
         "nul_bytes": csv_text.count_bytes(content, "\0"),
         "valid_utf8": F.is_valid_utf8(content.cast("string")),
         "crlf_count": csv_text.count_bytes(content, "\r\n"),
@@ -112,8 +145,8 @@ def _column_name(position: Column) -> Column:
 def _unsafe_cells() -> Column:
     def issues(cell: Column, position: Column) -> Column:
         names = F.when(text.may_have_issues(cell), text.issue_names(cell)).otherwise(F.array())
-        column_name = _column_name(position)
-        return F.transform(names, lambda name: F.struct(column_name, name.alias("issue")))
+        column_name, one = _column_name(position), F.lit(1).cast("long").alias("cells")
+        return F.transform(names, lambda name: F.struct(column_name, name.alias("issue"), one))
 
     return F.flatten(F.transform("cells", issues))
 
@@ -160,7 +193,7 @@ def row_report(findings: DataFrame) -> DataFrame:
 def field_report(findings: DataFrame) -> DataFrame:
     """The number of unsafe cells per file, column and issue. A cell may have several issues."""
     cells = findings.select("file_name", F.inline("unsafe_cells"))
-    return cells.groupBy("file_name", "column_name", "issue").agg(F.count("*").alias("cells"))
+    return cells.groupBy("file_name", "column_name", "issue").agg(F.sum("cells").alias("cells"))
 
 
 def long_cell_report(findings: DataFrame) -> DataFrame:
@@ -211,10 +244,14 @@ def faulty_lines(lines: DataFrame, table: Table) -> DataFrame:
     return doubtful.where((F.size("cells") != len(table.fields)) | is_unsafe).select("row_text")
 
 
+def issue_count(cells: Column) -> Column:
+    """The number of issues in an array of cells."""
+    return F.size(F.flatten(F.transform(F.filter(cells, text.may_have_issues), text.issue_names)))
+
+
 def row_issue_count(table: Table) -> Column:
     """The number of issues in the text columns of a typed row, for rows that are in no file."""
-    cells = F.array(*(field.name for field in table.fields if field.is_text))
-    return F.size(F.flatten(F.transform(F.filter(cells, text.may_have_issues), text.issue_names)))
+    return issue_count(F.array(*(field.name for field in table.fields if field.is_text)))
 
 
 def column_report(rows: DataFrame, table: Table) -> DataFrame:

@@ -61,13 +61,8 @@ def upsert(stored: DataFrame, batch: Staged, key: str) -> DataFrame:
     return untouched.unionByName(batch.rows.select(*stored.columns))
 
 
-def upsert_outcomes(stored: DataFrame, batch: Staged, key: str) -> DataFrame:
-    """For each key of ``batch``, whether an upsert finds it ``replaced`` or ``inserted``."""
-    replaced = known_keys(batch, stored, key).withColumn("outcome", F.lit(REPLACED))
+def upsert_outcomes(batch: Staged, known: DataFrame, key: str) -> Staged:
+    """For each key of ``batch``: ``replaced`` if it is among its ``known`` keys, else ``inserted``."""
+    replaced = batch.for_join(known.select(key, F.lit(REPLACED).alias("outcome")))
     outcomes = batch.rows.select(key).join(replaced, key, "left").fillna(INSERTED, "outcome")
-    return batch.for_join(outcomes)
-
-
-def with_outcomes(merged: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
-    """A merged table with each row's ``outcome``; rows that the merge passed by are ``kept``."""
-    return merged.join(outcomes, key, "left").fillna(KEPT, "outcome")
+    return Staged(outcomes, batch.count)

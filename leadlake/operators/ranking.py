@@ -12,6 +12,9 @@ from leadlake.session import checkpoint
 
 Order = Sequence[Column | str]
 
+# Over how many slices a group is spread when Spark would not cut it before the shuffle.
+GROUP_SLICES = 1_024
+
 
 def top_k(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows by ``order``, numbered from 1 in a leading column ``rank``.
@@ -22,6 +25,22 @@ def top_k(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
+def first_per_group(rows: DataFrame, group: str, order: Order, k: int, spread_by: str) -> DataFrame:
+    """The first ``k`` rows of every group, numbered from 1 by ``row_no``. No task gets a whole group.
+
+    Spark itself lets each task send on only its own best, but just for a small ``k``. For a larger
+    one, slices of each group, by a hash of ``spread_by``, are cut first.
+    """
+
+    def cut(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("row_no", row_no).where(F.col("row_no") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, group, F.pmod(F.xxhash64(spread_by), GROUP_SLICES))
+    return cut(rows, group)
+
+
 def mark_top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """All rows, with a column ``rank`` that numbers the first ``k`` and is null for the rest.
 

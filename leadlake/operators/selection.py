@@ -46,6 +46,14 @@ def changed_since(rows: DataFrame, time: str, since: datetime | str) -> DataFram
     return rows.where(F.col(time) >= as_utc(since))
 
 
+def in_window(
+    rows: DataFrame, time: str, since: datetime | str | None, until: datetime | str | None
+) -> DataFrame:
+    """The dated rows from ``since`` to ``until``, both included. None leaves an end open."""
+    rows = changed_since(rows, time, since) if since else rows.where(F.isnotnull(time))
+    return rows.where(F.col(time) <= as_utc(until)) if until else rows
+
+
 def recent_appointments(
     appointments: DataFrame,
     days: int = 90,

@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 REPORT_TIME = datetime(2024, 1, 31, 6, 30, tzinfo=UTC)
 UPSERT_RUN_TIME = datetime(2024, 1, 31, 10, 0, tzinfo=UTC)
 REFRESH_TIME = datetime(2024, 2, 1, 6, 30, tzinfo=UTC)
+UPKEEP_TIME = datetime(2024, 2, 3, 6, 30, tzinfo=UTC)
 
 
 def clamp(limit: int, highest: int) -> int:

@@ -27,7 +27,7 @@ STALE_LEADS_BY_OWNER_AND_SOURCE = """
 def register_views(warehouse: Warehouse) -> list[str]:
     """Make the tables and views available by name in the warehouse's session; return the names."""
     named = {table.name: warehouse.rows(table) for table in model.CORE_TABLES}
-    for table in (model.CUSTOM_FIELDS, model.TAGS):
+    for table in (model.CUSTOM_FIELDS, model.CUSTOM_FIELD_VALUES, model.TAGS):
         try:
             named[table.name] = warehouse.rows(table)
         except FileNotFoundError:

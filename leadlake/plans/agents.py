@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake import model
 from leadlake.functions import crm
 from leadlake.functions.rates import rounded_percent, rounded_ratio
 from leadlake.operators.joins import with_totals
@@ -110,7 +111,7 @@ def stale_leads_by_agent(warehouse: Warehouse, limit: int = 10) -> DataFrame:
 def agent_throughput(warehouse: Warehouse, days: int = 7, limit: int = 10) -> DataFrame:
     """The known agents who sent most in the last ``days`` days, with their conversations."""
     outbound, inbound = f"outbound_{days}d", f"inbound_{days}d"
-    recent = warehouse.messages.where(warehouse.added_within(days))
+    recent = warehouse.recent(model.MESSAGES, days)
     threads = recent.groupBy("conversation_id").agg(
         F.count_if(crm.is_outbound()).alias(outbound), F.count_if(crm.is_inbound()).alias(inbound)
     )

@@ -87,6 +87,8 @@ _READING_ORDERS: dict[Callable[..., DataFrame], str] = {
     lookups.search_opportunities: "row_no",
     lookups.search_users: "row_no",
     lookups.search_messages: "conversation_id row_no",
+    lookups.search_boards: "board_name board_id stage_position",
+    lookups.search_custom_fields: "model field_position",
     lookups.find_contact: "row_no",
     lookups.recent_conversations: "row_no",
     lookups.recent_messages: "row_no",

@@ -8,6 +8,8 @@ that it uses, since Spark prunes the others.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from leadlake.functions.crm import (
     tag_slugs,
 )
 from leadlake.operators.joins import join_hot_keys
+from leadlake.session import stage
 from leadlake.warehouse import Warehouse
 
 
@@ -46,6 +49,14 @@ def thread_activity(warehouse: Warehouse, needed: Column | None = None) -> DataF
     )
 
 
+def sharing_threads(warehouse: Warehouse) -> Warehouse:
+    """The same state with the messages added up once, for a run of many views or reports."""
+    state = copy.copy(warehouse)
+    if state.threads is None:
+        state.threads = stage(thread_activity(state)).rows
+    return state
+
+
 def replies(warehouse: Warehouse) -> DataFrame:
     """Contacts with an inbound message in one of their conversations: ``engaged``, and when first.
 

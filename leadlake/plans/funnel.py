@@ -41,7 +41,7 @@ def daily_lead_trend(warehouse: Warehouse, windows: tuple[int, ...] = (60, 30))
     """New leads per day, in one column per window. Each window's oldest day is partial."""
     counts = [F.count_if(warehouse.added_within(n)).alias(f"new_leads_{n}d") for n in windows]
     return (
-        warehouse.contacts.where(warehouse.added_within(max(windows)))
+        warehouse.recent(model.CONTACTS, max(windows))
         .groupBy(times.utc_day("date_added_utc").alias("lead_date"))
         .agg(*counts)
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake import model
+from leadlake.functions.crm import SEARCHED_COLUMNS
 from leadlake.operators.joins import look_up
-from leadlake.operators.ranking import top_k
+from leadlake.operators.ranking import first_per_group, top_k
 from leadlake.operators.selection import Wanted, keyset_slice, matching
-from leadlake.params import REPORT_TIME, clamp, one_of
+from leadlake.params import REPORT_TIME, clamp, one_of, positive
 from leadlake.plans import facts
 from leadlake.warehouse import Warehouse
 
@@ -40,7 +41,20 @@ def search(
     Nulls come last in either direction, and ties go by the key, so pages neither skip nor repeat a
     row. Any text column can be filtered, by one value or several, as in
     ``search(warehouse, "messages", conversation_id="c1", message_type=["TYPE_SMS", "TYPE_CALL"])``.
+    A page has at most ``MOST_ROWS`` rows.
     """
+    return _page(warehouse, table, clamp(limit, MOST_ROWS), order_by, descending, skip, filters)
+
+
+def _page(
+    warehouse: Warehouse,
+    table: str,
+    limit: int,
+    order_by: str | None,
+    descending: bool,
+    skip: int,
+    filters: dict[str, Wanted],
+) -> DataFrame:
     searched = SEARCHABLE[one_of(table, SEARCHABLE, "table")]
     for column in filters:
         one_of(column, [field.name for field in searched.fields if field.is_text], "a filter")
@@ -49,7 +63,7 @@ def search(
     value = F.col(one_of(order_by or searched.time, searched.columns, "order_by"))
     order = [value.desc_nulls_last() if descending else value.asc_nulls_last(), searched.key]
     found = matching(warehouse.rows(searched), **filters)
-    first = top_k(found, order, skip + clamp(limit, MOST_ROWS), "row_no")
+    first = top_k(found, order, skip + positive(limit, "limit"), "row_no")
     return first.where(F.col("row_no") > skip)
 
 
@@ -64,7 +78,7 @@ def search_users(
 ) -> DataFrame:
     """A page of the agent directory, inactive users included, for a location or a list of ids."""
     filters = {"location_id": location_id, "user_id": user_ids}
-    return search(warehouse, "users", limit, order_by, descending, skip, **filters).select(
+    return _page(warehouse, "users", limit, order_by, descending, skip, filters).select(
         "row_no",
         "user_id",
         "location_id",
@@ -102,11 +116,9 @@ def search_messages(
             (place > cursor.place) | ((place == cursor.place) & (F.col("message_id") > after))
         )
 
-    size, conversation = clamp(page_size, MOST_ROWS), Window.partitionBy("conversation_id")
-    # With a constant bound on the number, each task sends on only one page of a hot conversation.
+    size, conversation = positive(page_size, "page_size"), Window.partitionBy("conversation_id")
     return (
-        found.withColumn("row_no", F.row_number().over(conversation.orderBy(place, "message_id")))
-        .where(F.col("row_no") <= size + 1)
+        first_per_group(found, "conversation_id", [place, "message_id"], size + 1, "message_id")
         .withColumn("has_more", F.max("row_no").over(conversation) > size)
         .where(F.col("row_no") <= size)
         .select(
@@ -138,14 +150,34 @@ def search_opportunities(warehouse: Warehouse, limit: int = 10, **filters: Wante
     )
 
 
+def search_boards(warehouse: Warehouse, location_id: str) -> DataFrame:
+    """The boards of a location, with one row per stage. A board without stages keeps one row."""
+    board = ["location_id", "board_name", "date_added_utc", "date_updated_utc"]
+    stage = ["stage_name", "stage_position", "show_in_funnel", "show_in_pie_chart"]
+    boards = matching(warehouse.boards, location_id=location_id).select("board_id", *board)
+    stages = warehouse.stages.select("board_id", "stage_id", *stage)
+    return boards.join(stages, "board_id", "left").select("board_id", "stage_id", *board, *stage)
+
+
+def search_custom_fields(
+    warehouse: Warehouse, location_id: str, field_model: str | None = None
+) -> DataFrame:
+    """All custom-field definitions of a location, or those of one model, such as ``contact``."""
+    found = matching(warehouse.rows(model.CUSTOM_FIELDS), location_id=location_id, model=field_model)
+    return found.drop(*(field.name for field in model.LINEAGE))
+
+
 def find_contact(warehouse: Warehouse, text: str, limit: int = 10) -> DataFrame:
     """The newest contacts whose name, email or phone contains ``text``, in any case.
 
-    In the text, ``%`` stands for any run of characters and ``_`` for one.
+    In the text, ``%`` stands for any run of characters and ``_`` for one. Where the warehouse has
+    a current search index, only the contacts that it names are read.
     """
     pattern = "%" + text.strip().replace("\\", "\\\\") + "%"
-    name, email, phone = (F.col(c).ilike(pattern) for c in ("full_name", "email", "phone"))
-    matches = warehouse.narrowed(model.CONTACTS, warehouse.contacts.where(name | email | phone))
+    name, email, phone = (F.col(column).ilike(pattern) for column in SEARCHED_COLUMNS)
+    indexed = warehouse.contacts_like
+    contacts = indexed(text.strip()) if indexed else warehouse.contacts
+    matches = warehouse.narrowed(model.CONTACTS, contacts.where(name | email | phone))
     return (
         search(matches, "contacts", clamp(limit, 100))
         .join(facts.agent_names(warehouse), "assigned_to_user_id", "left")
@@ -197,9 +229,9 @@ def _with_contact_names(warehouse: Warehouse, found: DataFrame) -> DataFrame:
 def run_keyset_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next ten pages of contacts after a cursor."""
     warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
-    contacts = warehouse.contacts
-    listed = contacts.select("contact_id", "date_added_utc", "full_name")
     cursor = ("2023-12-15T15:05:00Z", "a")
+    contacts = warehouse.window(model.CONTACTS, since=cursor[0])
+    listed = contacts.select("contact_id", "date_added_utc", "full_name")
     return keyset_slice(listed, "date_added_utc", "contact_id", cursor)
 
 
@@ -234,6 +266,12 @@ def run_search_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_users(warehouse, location_id="VNNWD0nzopK")
 
 
+def run_search_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boards of one location, each with its stages."""
+    warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)
+    return search_boards(warehouse, "xGdbOCpxDfL")
+
+
 def run_find_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 newest contacts with a fragment in their name, email or phone."""
     warehouse = Warehouse.open(spark, data_dir, REPORT_TIME)

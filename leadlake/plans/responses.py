@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadlake import model
 from leadlake.functions import crm, times
 from leadlake.functions.crm import RESPONSE_BUCKETS
 from leadlake.functions.rates import percent, quotient, rounded_percent, total
@@ -139,7 +140,7 @@ def approx_response_percentiles(warehouse: Warehouse, accuracy: int = 10_000) ->
 def awaiting_reply(warehouse: Warehouse, hours: int = 24, limit: int = 25) -> DataFrame:
     """The leads who wrote most recently within the last ``hours`` and have had no answer since."""
     # An older message can be neither the lead's last word nor its answer, so it is not read.
-    recent = message_moments(warehouse.messages.where(warehouse.added_within(hours / 24)))
+    recent = message_moments(warehouse.recent(model.MESSAGES, hours / 24))
     ends = recent.groupBy("conversation_id").agg(*last_words())
     threads = warehouse.conversations.select("conversation_id", "contact_id", "contact_name")
     waiting = ends.where(F.isnotnull("last_inbound_utc") & is_waiting())

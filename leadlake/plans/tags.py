@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake import model
 from leadlake.functions import crm, text
 from leadlake.functions.rates import percent, rounded_percent, total
 from leadlake.operators import itemsets, quantiles
@@ -45,7 +46,7 @@ def tag_reach(warehouse: Warehouse) -> DataFrame:
 
 def new_leads_by_tag(warehouse: Warehouse, days: int = 7, limit: int = 15) -> DataFrame:
     """The tags that the leads of the last ``days`` days carry most."""
-    recent = warehouse.contacts.where(warehouse.added_within(days))
+    recent = warehouse.recent(model.CONTACTS, days)
     counts = facts.by_tag(recent).groupBy("tag_slug").agg(F.count("*").alias("new_leads"))
     return top_k(counts, [F.desc("new_leads"), "tag_slug"], limit, "tag_rank")
 

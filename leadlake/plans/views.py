@@ -153,9 +153,13 @@ def lead_source_roi(warehouse: Warehouse) -> DataFrame:
 def response_times(warehouse: Warehouse) -> DataFrame:
     """The delay from each known conversation's first inbound message to the first answer."""
     seconds = times.seconds_between("first_inbound_utc", "first_outbound_after_utc")
+    threads = warehouse.threads
+    if threads is not None and "first_outbound_after_utc" in threads.columns:
+        opened = threads.where(F.isnotnull("first_inbound_utc"))
+    else:
+        opened = reply_times(message_moments(warehouse.messages), threads)
     return (
-        reply_times(message_moments(warehouse.messages), warehouse.threads)
-        .join(warehouse.conversations, "conversation_id")
+        opened.join(warehouse.conversations, "conversation_id")
         .select(
             "conversation_id",
             "location_id",
@@ -170,15 +174,27 @@ def response_times(warehouse: Warehouse) -> DataFrame:
 
 
 def message_heatmap(warehouse: Warehouse) -> DataFrame:
-    """Message volume and exact reach by direction, weekday, hour and type, all as stored."""
+    """Message volume and exact reach by direction, weekday, hour and type, all as stored.
+
+    Stored bitmaps give it without any messages. Otherwise these are first reduced to one row per
+    slot, conversation and contact, as two distinct counts would copy every message three times.
+    """
+    if warehouse.heatmap is not None:
+        return warehouse.heatmap
     slot = ["direction", "day_of_week", "hour_of_day", "message_type"]
+    ids, is_contact = ["conversation_id", "contact_id"], F.col("kind") == 1
     return (
         timed_messages(warehouse)
+        .groupBy(*slot, *ids)
+        .agg(F.count("*").alias("messages"))
+        .select(*slot, "messages", F.posexplode(F.array(*ids)).alias("kind", "id"))
+        .groupBy(*slot, "kind", "id")
+        .agg(F.sum("messages").alias("messages"))
         .groupBy(*slot)
         .agg(
-            F.count("*").alias("msg_count"),
-            F.count_distinct("conversation_id").alias("distinct_convs"),
-            F.count_distinct("contact_id").alias("distinct_contacts"),
+            total(F.when(~is_contact, F.col("messages"))).alias("msg_count"),
+            F.count_if(~is_contact & F.isnotnull("id")).alias("distinct_convs"),
+            F.count_if(is_contact & F.isnotnull("id")).alias("distinct_contacts"),
         )
     )
 

@@ -4,7 +4,8 @@ Each extract is a versioned folder, so replacing or extending it takes effect in
 
     exports/
       Contacts/
-        batch-5f0c.../Contacts_part_00000001.csv
+        batch-5f0c.../Contacts_part_<step><task><number>.csv
+        _receipts/batch-5f0c.../part-00000.snappy.parquet
         _versions/00000002.json
       _manifests/batch-91ab.../Contacts.manifest.json
 
@@ -14,7 +15,6 @@ alone. A replaced shard is never deleted. It is retired, by a suffix that no loa
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
@@ -22,14 +22,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.errors import AuditError
+from leadlake.functions import times
 from leadlake.model import Table
 from leadlake.operators import audit
-from leadlake.session import local_rows, stage
-from leadlake.sources import manifests, shards
+from leadlake.session import local_rows, scratch_folder, stage
+from leadlake.sources import manifests, pieces, shards
 from leadlake.sources.files import Folder
 from leadlake.sources.tables import VersionedFolder
-
-RETIRED = ".retired"
+from leadlake.tasks.shard_files import NUMBER_DIGITS, RETIRED
 
 
 class ExportFolder:
@@ -45,8 +46,7 @@ class ExportFolder:
 
     def extract_names(self, prefix: str = "") -> list[str]:
         """The extracts that have been written through this class."""
-        names = (name for name in self._root.names() if name.startswith(prefix))
-        return [name for name in names if not name.endswith((".csv", ".json"))]
+        return self._root.matching(f"{prefix}*/_versions")
 
     def notes(self, name: str) -> dict[str, Any]:
         """What the extract's writer last noted about its progress."""
@@ -69,46 +69,60 @@ class ExportFolder:
         name = name or table.entity
         extract = self.extract(name)
         version, batch = extract.current(), extract.new_batch()
-        kept, count = (version.batches, version.notes.get("shards", 0)) if append else ([], 0)
-        (path,) = extract.paths([batch])
-        count += shards.write_shards(rows, table, path, name, shard_size, count + 1)
-        extract.publish(version, [*kept, batch], {**notes, "shards": count})
-        self._retire_superseded(extract)
+        kept, (path,) = version.batches if append else [], extract.paths([batch])
+        receipts = self._receipts(name, batch)
+        shards.write_shards(rows, table, path, name, receipts, shard_size, step=len(kept) + 1)
+        if not append:
+            self._retire_loose(name)
+        extract.publish(version, [*kept, batch], notes)
+        self._retire_superseded(name)
 
     def replace_in_place(
-        self, rows: DataFrame, table: Table, extracted_at: datetime, shard_size: int
+        self, rows: DataFrame, table: Table, extracted_at: datetime | None, shard_size: int
     ) -> None:
         """Make ``rows`` the table's full extract, as sealed shards directly in the folder.
 
-        They are written and audited out of sight, so a failure changes nothing. Then the old
-        manifest goes first and the new one comes last: an extract with a manifest is whole.
+        Rows that would fail the audit are refused before anything changes. Then the old manifest
+        goes first and the new one comes last: an extract with a manifest is whole. Without a time
+        of extraction the old manifest's is kept, so that no high-water mark moves.
         """
-        name, root = table.entity, self._root
-        with root.temporary_subfolder("_incoming") as incoming:
-            draft = ExportFolder(self.spark, incoming)
-            draft.write(rows, table, shard_size=shard_size)
-            draft.seal({name: extracted_at}, shard_size)
-
-            extract = self.extract(name)
-            if (version := extract.current()).number:
-                extract.publish(version, [], {})
-            self._retire_superseded(extract)
-            present, shelf = root.names(), f"_retired/{extract.new_batch()}"
-            for pattern in (rf"{name}\.\w+\.json", rf"{name}_part_\d+\.csv"):
-                outdated = (file for file in present if re.fullmatch(pattern, file))
-                root.rename_all({file: f"{shelf}/{file}{RETIRED}" for file in outdated})
-
-            hidden, written = incoming.rpartition("/")[2], draft.extract(name).current()
-            batch = f"{hidden}/{name}/{written.batches[0]}"
-            fresh = (file for file in root.names(batch) if file.endswith(".csv"))
-            root.rename_all({f"{batch}/{file}": file for file in fresh})
-            root.rename(f"{hidden}/{written.notes['manifest']}", name + manifests.SUFFIX)
-
-    def _retire_superseded(self, extract: VersionedFolder) -> None:
-        for path in extract.superseded():
-            batch = Folder(self.spark, path)
-            outdated = (file for file in batch.names() if file.endswith(".csv"))
-            batch.rename_all({file: file + RETIRED for file in outdated})
+        name = table.entity
+        if faulty := audit.faulty_lines(shards.csv_lines(rows, table), table).count():
+            raise AuditError(f"the audit failed for {name} ({faulty} faulty rows)")
+        extracted_at = extracted_at or self._extracted_at(name)
+
+        extract = self.extract(name)
+        if (version := extract.current()).number:
+            extract.publish(version, [], {})
+        self._retire_superseded(name)
+        self._retire_loose(name)
+        receipts = scratch_folder(self.spark, "receipts")
+        shards.write_shards(rows, table, self.path, name, receipts, shard_size, step=0)
+        written = self._pieces_of([f"{self.path}/{name}_part_{'[0-9]' * NUMBER_DIGITS}.csv"])
+        listed = self._inspect(written, [receipts], {name: extracted_at}, shard_size)
+        batch = f"_manifests/{extract.new_batch()}"
+        for file in manifests.write_manifests(listed, f"{self.path}/{batch}"):
+            self._root.rename(f"{batch}/{file}", file)
+
+    def _extracted_at(self, name: str) -> datetime | None:
+        own = self.manifest_entries().where(F.col("extract_name") == name)
+        (micros,) = own.agg(F.unix_micros(F.max("extracted_at_utc"))).first()
+        return None if micros is None else times.instant_of(micros)
+
+    def _receipts(self, name: str, batch: str) -> str:
+        return f"{self.path}/{name}/_receipts/{batch}"
+
+    def _retire_superseded(self, name: str) -> None:
+        for path in self.extract(name).superseded():
+            shards.retire_shards(Folder(self.spark, path), name)
+
+    def _retire_loose(self, name: str) -> None:
+        """Shelve what lies directly in the folder of an extract: manifest, resume state, shards."""
+        root, shelf = self._root, f"_retired/{VersionedFolder.new_batch()}/"
+        for file in root.matching(f"{name}.*.json"):
+            root.make(shelf)
+            root.rename(file, f"{shelf}{file}{RETIRED}")
+        shards.retire_shards(root, name, shelf)
 
     def seal(self, extracted_at: Mapping[str, datetime], shard_size: int | None) -> None:
         """Audit the named extracts and, only if all of them pass, write their manifests."""
@@ -116,10 +130,38 @@ class ExportFolder:
 
     def inspect(self, extracted_at: Mapping[str, datetime], shard_size: int | None) -> DataFrame:
         """Audit the named extracts as they are on disk; return what their manifests will list."""
-        measures = manifests.shard_measures()
-        findings = stage(audit.file_findings(self.files_of(*extracted_at), **measures)).rows
-        audit.require_passed(audit.gate(findings))
-        measured = findings.select("file_name", shards.extract_name(), *measures)
+        receipts = [
+            self._receipts(name, batch)
+            for name in extracted_at
+            for batch in self.extract(name).current().batches
+        ]
+        written = self._pieces_of(self.shard_folders(*extracted_at))
+        return self._inspect(written, receipts, extracted_at, shard_size)
+
+    def _pieces_of(self, paths: list[str]) -> DataFrame:
+        return pieces.read_pieces(self.spark, *paths, with_empty=False)
+
+    def _inspect(
+        self,
+        files: DataFrame,
+        receipts: list[str],
+        extracted_at: Mapping[str, datetime | None],
+        shard_size: int | None,
+    ) -> DataFrame:
+        """The files must pass the audit, and be the very ones that the writing tasks committed."""
+        committed = shards.read_receipts(self.spark, *receipts)
+        findings = stage(audit.file_findings(files).join(committed, "file_name", "full"))
+        strays, issues = findings.measure(
+            F.count_if(~F.equal_null("size", "byte_count")),
+            F.sum("wrong_width_rows") + F.sum("field_issues"),
+        )
+        if strays:
+            raise AuditError(f"{strays} shards in {self.path} are not as they were written")
+        if issues:
+            audit.require_passed(audit.gate(findings.rows))
+        measured = findings.rows.select(*committed.columns, shards.extract_name()).withColumns(
+            {"header_fingerprint": manifests.header_fingerprint(), "modified_at_utc": F.lit(None)}
+        )
         began = local_rows(
             self.spark, extracted_at.items(), "extract_name string, extracted_at_utc timestamp"
         )
@@ -147,13 +189,19 @@ class ExportFolder:
         return [path for extract in extracts for path in extract.paths(extract.current().batches)]
 
     def files_of(self, *names: str) -> DataFrame:
-        """The current shards of the named extracts. As written, each has at least its header."""
-        return shards.read_shard_files(self.spark, *self.shard_folders(*names), with_empty=False)
+        """The current shards of the named extracts, one row each."""
+        return shards.read_shard_files(self.spark, *self.shard_folders(*names))
 
     def files(self) -> DataFrame:
-        """All current shards."""
-        folders = self.shard_folders(*self.extract_names())
-        return shards.read_shard_files(self.spark, *folders, *self._loose(".csv"))
+        """All current shards, one row each."""
+        return shards.read_shard_files(self.spark, *self._places())
+
+    def pieces(self) -> DataFrame:
+        """All current shards for an audit or a load, which take files of any size."""
+        return pieces.read_pieces(self.spark, *self._places())
+
+    def _places(self) -> list[str]:
+        return self.shard_folders(*self.extract_names()) + self._loose(".csv")
 
     def manifest_entries(self) -> DataFrame:
         """The entries of all current manifests."""
@@ -164,5 +212,4 @@ class ExportFolder:
 
     def _loose(self, suffix: str) -> list[str]:
         """A glob for the files that lie directly in the folder; none if it would match nothing."""
-        found = any(name.endswith(suffix) for name in self._root.names())
-        return [f"{self.path}/*{suffix}"] if found else []
+        return [f"{self.path}/*{suffix}"] if self._root.has_any(f"*{suffix}") else []

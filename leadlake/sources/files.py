@@ -6,14 +6,11 @@ The library overwrites no file, and deletes nothing but folders that the same ru
 
 from __future__ import annotations
 
-import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from py4j.java_collections import JavaArray
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -24,14 +21,8 @@ EDITABLE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# On an object store a rename is a slow copy. More than this many are shared out over tasks.
-RENAMES_PER_TASK = 100
-
-
-def file_names(spark: SparkSession, paths: JavaArray) -> list[str]:
-    """The last part of each path, fetched from the JVM in one call however many there are."""
-    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
-    return [path.rpartition("/")[2] for path in sequence.mkString("\0").split("\0") if path]
+# Hadoop's names for S3, which PyArrow calls plain "s3:".
+HADOOP_S3 = r"\As3[an]:"
 
 
 class Folder:
@@ -57,16 +48,40 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._system.isFile(self._entry(name))
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         return self._system.getFileStatus(self._entry(name)).getLen()
 
+    def make(self, subfolder: str = "") -> None:
+        self._system.mkdirs(self._entry(subfolder))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The names in a folder, sorted, without those that Spark regards as hidden."""
         if not self.exists(subfolder):
             return []
-        entries = self._system.listStatus(self._entry(subfolder))
-        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        return sorted(name for name in file_names(self.spark, paths) if name[0] not in "._")
+        paths = self._paths(self._system.listStatus(self._entry(subfolder)))
+        return sorted(name for path in paths if (name := path.split("/")[-1])[0] not in "._")
+
+    def matching(self, glob: str) -> list[str]:
+        """The sorted names in this folder that begin a path which ``glob`` matches."""
+        depth = glob.count("/") + 1
+        return sorted({path.split("/")[-depth] for path in self._paths(self._glob(glob))})
+
+    def has_any(self, glob: str) -> bool:
+        """Whether ``glob`` matches anything, without fetching what it matches."""
+        return bool(self._glob(glob))
+
+    def _glob(self, glob: str):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._system.globStatus(self._new_path(f"{literal}/{glob}"))
+
+    def _paths(self, entries) -> list[str]:
+        """The paths of listed entries, fetched from the JVM in one call however many there are."""
+        if not entries:
+            return []
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        sequence = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sequence.mkString("\0").split("\0")
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._entry(name))
@@ -93,36 +108,12 @@ class Folder:
         if not self._system.rename(self._entry(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def rename_all(self, new_names: Mapping[str, str]) -> None:
-        """Give any number of files other names, which must be free."""
-        for parent in {name.rpartition("/")[0] for name in new_names.values()}:
-            self._system.mkdirs(self._entry(parent))
-        if len(new_names) <= RENAMES_PER_TASK:
-            for name, new_name in new_names.items():
-                self.rename(name, new_name)
-            return
-        address = self._address_for_tasks()
-
-        def rename_each(rows: Iterator[Row]) -> None:
-            store, root = FileSystem.from_uri(address)
-            for row in rows:
-                old, new = store.get_file_info([f"{root}/{row.old}", f"{root}/{row.new}"])
-                # A retried task finds some of its files under their new names already.
-                if not new.is_file:
-                    store.move(old.path, new.path)
-                elif old.is_file:
-                    raise FileExistsError(new.path)
-
-        pairs = pa.table({"old": list(new_names), "new": list(new_names.values())})
-        tasks = math.ceil(len(new_names) / RENAMES_PER_TASK)
-        self.spark.createDataFrame(pairs).repartition(tasks, "old").foreachPartition(rename_each)
-
     def create_from(self, files: DataFrame) -> None:
         """Create this folder, with a file for each row of ``file_name`` and ``file_bytes``."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._system.mkdirs(self._entry(""))
-        address = self._address_for_tasks()
+        self.make()
+        address = self.address()
 
         def write_each(rows: Iterator[Row]) -> None:
             store, root = FileSystem.from_uri(address)
@@ -134,10 +125,10 @@ class Folder:
 
         files.select("file_name", "file_bytes").foreachPartition(write_each)
 
-    def _address_for_tasks(self) -> str:
+    def address(self) -> str:
         """The folder as PyArrow spells it, since Python tasks cannot call Hadoop's file systems."""
         qualified = self._system.makeQualified(self._entry("")).toUri().toASCIIString()
-        return re.sub(r"\As3[an]:", "s3:", qualified)
+        return re.sub(HADOOP_S3, "s3:", qualified)
 
     def new_subfolder(self, purpose: str) -> str:
         """A new random name for a subfolder. Only such subfolders can be removed."""
@@ -155,7 +146,7 @@ class Folder:
     def temporary_subfolder(self, purpose: str) -> Iterator[str]:
         """Make a subfolder under a new random name, and delete just that when the block ends."""
         name = self.new_subfolder(purpose)
-        self._system.mkdirs(self._entry(name))
+        self.make(name)
         try:
             yield f"{self.path}/{name}"
         finally:

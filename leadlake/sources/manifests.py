@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import cache
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake import model
@@ -35,6 +36,8 @@ _DOCUMENT_SCHEMA = (
     "entity string, extracted_at_utc string, created_at_utc string, schema_fingerprint string, "
     f"shard_size int, shards array<{_SHARD_SCHEMA}>"
 )
+# The three kinds of line in a manifest as this module writes it.
+_OWN_LINE = r'\A(?:\{"entity":.*,"shards":\[|\{"file":[^{}]*\},?|\]\})\z'
 
 # The entities that are pulled again and again.
 PULLED_ENTITIES = tuple(
@@ -52,13 +55,20 @@ PULLED_ENTITIES = tuple(
 def read_manifests(spark: SparkSession, *paths: str) -> DataFrame:
     """The entries of the manifests among the given files and folders, however they are laid out.
 
-    Each manifest is parsed as one row. :func:`read_written_manifests` has no such limit.
+    Those that :func:`write_manifests` wrote are read line by line. Any other is parsed as one row.
     """
     if not paths:
         return local_rows(spark, [], ENTRY_SCHEMA)
+    text = spark.read.options(**EDITABLE_FILES).text(list(paths), pathGlobFilter=f"*{SUFFIX}")
+    is_own = F.bool_and(F.col("value").rlike(_OWN_LINE))
+    layouts = text.groupBy("_metadata.file_path").agg(is_own).collect()
+    own, others = ([unquote(path) for path, it in layouts if it == kind] for kind in (True, False))
+    entries = read_written_manifests(spark, *own)
+    if not others:
+        return entries
     reader = spark.read.schema(_DOCUMENT_SCHEMA).options(mode="FAILFAST", **EDITABLE_FILES)
-    documents = reader.json(list(paths), multiLine=True, pathGlobFilter=f"*{SUFFIX}")
-    return _entries(documents.withColumn("shard", F.explode("shards")))
+    documents = reader.json(others, multiLine=True)
+    return entries.unionByName(_entries(documents.withColumn("shard", F.explode("shards"))))
 
 
 def read_written_manifests(spark: SparkSession, *paths: str) -> DataFrame:
@@ -90,6 +100,10 @@ def _entries(listed: DataFrame) -> DataFrame:
     )
 
 
+def header_fingerprint() -> Column:
+    return F.sha2(F.array_join("header", "\n"), 256)
+
+
 def shard_measures() -> dict[str, Column]:
     """What a manifest records of a file that has its ``header`` beside it.
 
@@ -102,7 +116,7 @@ def shard_measures() -> dict[str, Column]:
         "row_count": F.greatest(lines - 1, F.lit(0)),
         "byte_count": F.octet_length(content).cast("long"),
         "sha256": F.sha2(content, 256),
-        "header_fingerprint": F.sha2(F.array_join("header", "\n"), 256),
+        "header_fingerprint": header_fingerprint(),
         "header": F.col("header"),
         "modified_at_utc": F.col("modified_at_utc"),
     }
@@ -181,9 +195,13 @@ def _manifest_line() -> Column:
 
 
 def verify_manifests(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """A ``verdict`` for every file that exists or is listed: the first way in which it is wrong."""
+    """A ``verdict`` for every file that exists or is listed: the first way in which it is wrong.
+
+    A name that occurs twice is ``repeated``, since a loader would take both files.
+    """
     verdict = (
         F.when(F.isnull("sha256"), "missing")
+        .when(F.col("copies") > 1, "repeated")
         .when(F.isnull("listed_sha256"), "unlisted")
         .when(F.col("schema_fingerprint") != F.col("header_fingerprint"), "schema_differs")
         .when(F.col("listed_rows") != F.col("row_count"), "rows_differ")
@@ -191,7 +209,8 @@ def verify_manifests(files: DataFrame, entries: DataFrame) -> DataFrame:
         .when(F.col("listed_sha256") != F.col("sha256"), "digest_differs")
         .otherwise("ok")
     )
-    compared = measure_shards(files).join(entries, "file_name", "full")
+    copies = F.count("*").over(Window.partitionBy("file_name"))
+    compared = measure_shards(files).withColumn("copies", copies).join(entries, "file_name", "full")
     return compared.select("file_name", shards.extract_name(), verdict.alias("verdict"))
 
 

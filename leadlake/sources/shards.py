@@ -1,7 +1,7 @@
 """CSV shards: how they are named, read and written.
 
 Shards travel as a DataFrame with one row per file, whether they come from a folder or were landed
-in a table. A file is the unit of work, which is why shards are kept to a bounded number of rows.
+in a table. A file too large for that travels as several rows: see :mod:`leadlake.sources.pieces`.
 
 A shard is named ``<extract>_part_<number>.csv``. The extract is an entity's name for a full
 extract, and ``<entity>_inc_<time of the pull>`` for an increment.
@@ -9,9 +9,10 @@ extract, and ``<entity>_inc_<time of the pull>`` for an increment.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,21 @@ from pyspark.sql import functions as F
 from leadlake.functions import csv_text, times
 from leadlake.model import Field, Kind, Table
 from leadlake.params import as_utc, positive
-from leadlake.session import local_rows
-from leadlake.sources.files import EDITABLE_FILES, Folder, file_names
+from leadlake.session import local_rows, stage
+from leadlake.sources.files import EDITABLE_FILES, Folder
 from leadlake.sources.landed import read_landed, stream_landed
+from leadlake.tasks import shard_files
 
 FILE_SCHEMA = "file_name string, modified_at_utc timestamp, file_bytes binary"
+RECEIPT_SCHEMA = "file_name string, row_count bigint, byte_count bigint, sha256 string"
 SHARD_SIZE = 5_000
+# On an object store a rename is a slow copy, so a task does only so many.
+RENAMES_PER_TASK = 100
 
 # The order in which rows were exported.
 FILE_ORDER = ("file_name", "row_no")
+# The columns that place a piece in its file.
+PIECE_PLACE = ("rows_before", "lent_bytes")
 
 
 def read_shard_table(spark: SparkSession, path: str) -> DataFrame:
@@ -41,25 +48,54 @@ def stream_shard_table(
     return stream_landed(spark, path, FILE_SCHEMA, files_per_batch, spread_by="file_name")
 
 
-def read_shard_files(spark: SparkSession, *paths: str, with_empty: bool = True) -> DataFrame:
-    """The CSV files among the given files, folders and globs.
-
-    A file is opened only if its bytes are used. Spark lists files of no bytes at all but never
-    scans them, so they are added from its listing, without a time.
-    """
+def read_shard_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The CSV files among the given files, folders and globs. One is opened only if it is used."""
     if not paths:
         return local_rows(spark, [], FILE_SCHEMA)
-    found = spark.read.load(list(paths), "binaryFile", pathGlobFilter="*.csv", **EDITABLE_FILES)
-    files = found.select(
+    found = find_files(spark, *paths)
+    return whole_files(found).unionByName(empty_files(found))
+
+
+def find_files(spark: SparkSession, *paths: str, named: str = "*.csv") -> DataFrame:
+    """The files that are not empty, each with its ``uri`` and ``length`` too."""
+    found = spark.read.load(list(paths), "binaryFile", pathGlobFilter=named, **EDITABLE_FILES)
+    return found.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("modificationTime").alias("modified_at_utc"),
         F.col("content").alias("file_bytes"),
+        F.col("_metadata.file_path").alias("uri"),
+        "length",
     )
-    if not with_empty:
-        return files
-    listed = [(name, None, b"") for name in file_names(spark, found._jdf.inputFiles())]
-    empty = local_rows(spark, listed, FILE_SCHEMA).join(files, "file_name", "left_anti")
-    return files.unionByName(empty)
+
+
+def whole_files(found: DataFrame) -> DataFrame:
+    return found.drop("uri", "length")
+
+
+def empty_files(found: DataFrame) -> DataFrame:
+    """The files of no bytes, without a time. Spark lists them, but its scans pass them over.
+
+    The listing is turned into rows inside the JVM, where Spark holds it anyway.
+    """
+    spark, jvm = found.sparkSession, found.sparkSession._jvm
+    sequences = getattr(jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(found._jdf.inputFiles())
+    as_text = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    return listed.select(
+        F.substring_index("value", "/", -1).alias("file_name"),
+        F.lit(None).cast("timestamp").alias("modified_at_utc"),
+        F.lit(b"").alias("file_bytes"),
+    ).join(found, "file_name", "left_anti")
+
+
+def in_pieces(files: DataFrame) -> bool:
+    return set(PIECE_PLACE) <= set(files.columns)
+
+
+def first_pieces(files: DataFrame) -> DataFrame:
+    """One row per file, whether or not some come in pieces."""
+    return files.where(F.col("lent_bytes") == 0) if in_pieces(files) else files
 
 
 def extract_name() -> Column:
@@ -99,13 +135,17 @@ def with_header(files: DataFrame) -> DataFrame:
 def text_rows(files: DataFrame) -> DataFrame:
     """One row per CSV row, as ``row_text`` with its ``row_no``; the header is row 1.
 
-    ``logical_rows`` is their number in the file. An empty file keeps one row, without a text.
+    ``logical_rows`` is their number in the file or piece. An empty file keeps one row, without a
+    text, and every piece repeats row 1.
     """
+    place = F.col("row_no").cast("long")
+    if in_pieces(files):
+        place += F.when(place > 0, F.col("rows_before")).otherwise(0)
     split = files.withColumn("_rows", _applied(csv_text.split_rows, "file_bytes"))
     return (
         split.withColumn("logical_rows", F.size("_rows").cast("long"))
         .select("*", F.posexplode_outer("_rows").alias("row_no", "row_text"))
-        .withColumn("row_no", F.col("row_no").cast("long") + 1)
+        .withColumn("row_no", place + 1)
         .drop("file_bytes", "_rows")
     )
 
@@ -123,24 +163,21 @@ def is_data_row() -> Column:
     return F.col("row_no") > 1
 
 
-def typed_rows(files: DataFrame, table: Table) -> DataFrame:
+def typed_rows(files: DataFrame, table: Table, **measures: Column) -> DataFrame:
     """The data rows of ``files`` in the columns and types of ``table``.
 
     Cells are found by each file's own header, so swapped columns do no harm, and a missing cell
-    is null. Each row also has its ``file_name``, ``row_no``, ``row_text`` and ``wrong_width``.
+    is null. Each row also has its ``file_name``, ``row_no``, ``row_text`` and ``wrong_width``,
+    and any ``measures`` of its ``cells``.
     """
     places = F.transform(F.lit(table.headers), lambda name: F.array_position("header", name) - 1)
-    layouts = with_header(files).select(
-        "file_name",
-        "file_bytes",
-        F.size("header").alias("width"),
-        places.cast("array<int>").alias("places"),
-    )
+    layout = {"width": F.size("header"), "places": places.cast("array<int>")}
+    layouts = with_header(files).withColumns(layout).drop("header")
     rows = with_cells(text_rows(layouts).where(is_data_row()))
     instants, values = _typed_cells(table)
     wrong_width = (F.size("cells") != F.col("width")).alias("wrong_width")
-    rows = rows.withColumn("instants", instants)
-    return rows.select(*values, *FILE_ORDER, "row_text", wrong_width)
+    rows = rows.withColumns({"instants": instants, **measures})
+    return rows.select(*values, *FILE_ORDER, "row_text", wrong_width, *measures)
 
 
 @cache
@@ -161,54 +198,70 @@ def _typed_cells(table: Table) -> tuple[Column, list[Column]]:
     return instants, [value(field).alias(field.name) for field in table.fields]
 
 
+def csv_lines(rows: DataFrame, table: Table) -> DataFrame:
+    """Each row as its ``row_text``. Extra columns are dropped, and missing ones left empty."""
+    absent = {f.name: F.lit(None).cast(f.type) for f in table.fields if f.name not in rows.columns}
+    return rows.withColumns(absent).select(csv_text.format_row(table).alias("row_text"))
+
+
 def write_shards(
     rows: DataFrame,
     table: Table,
     path: str,
     extract: str,
+    receipts_path: str,
     shard_size: int | None = SHARD_SIZE,
-    first_number: int = 1,
-) -> int:
-    """Write ``rows`` as shards into the new folder ``path``; return the number of files.
-
-    Each task writes its own rows, so nothing is shuffled and the files sort in the order of the
-    rows. Without a ``shard_size`` one task writes one file, which suits only small tables.
-    Columns that ``table`` lacks are dropped, and those that ``rows`` lacks are left empty.
+    step: int = 1,
+) -> None:
+    """Write ``rows`` as shards into the folder ``path``, and a receipt for each as Parquet.
+
+    Tasks name, write and measure their own files, so nothing is shuffled, listed or renamed, and the
+    names sort by ``step`` and then in the order of the rows. The receipts are a task's commit message:
+    Spark keeps only those of its successful attempt. Without a ``shard_size`` one task writes one
+    file, and without rows there is one file with the header.
     """
-    spark = rows.sparkSession
-    absent = {f.name: F.lit(None).cast(f.type) for f in table.fields if f.name not in rows.columns}
-    # The generator keeps the optimizer from numbering local rows before they are dealt to tasks.
-    line = F.explode(F.array(csv_text.format_row(table))).alias("line")
-    lines = rows.withColumns(absent).select(line)
-
-    # The writer opens a new file every shard_size rows of a task, and those rows carry the header.
-    place = F.monotonically_increasing_id() % 2**33
-    if shard_size is None:
-        lines = lines.coalesce(1)
-    else:
-        place %= positive(shard_size, "shard_size")
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    folder.make()
     header = csv_text.BYTE_ORDER_MARK + ",".join(table.headers) + csv_text.LINE_END
-    headed = lines.select(F.concat(F.when(place == 0, header).otherwise(""), "line"))
-    headed.write.option("maxRecordsPerFile", shard_size or 0).text(
-        path, compression="none", lineSep=csv_text.LINE_END
+    write = partial(
+        shard_files.write_shards,
+        address=folder.address(),
+        extract=extract,
+        step=step,
+        header=header.encode(),
+        shard_size=None if shard_size is None else positive(shard_size, "shard_size"),
     )
 
-    folder = Folder(spark, path)
-    written = sorted(folder.names(), key=_task_and_file_number)
-    # The first task, and only that, leaves a file even if it has no rows.
-    if written and not folder.size(written[0]):
-        del written[0]
+    def run(lines: DataFrame) -> None:
+        receipts = lines.toDF("line").mapInArrow(write, RECEIPT_SCHEMA)
+        receipts.withColumn("header", F.lit(table.headers)).write.parquet(receipts_path, "append")
+
+    line = F.concat("row_text", F.lit(csv_text.LINE_END)).cast("binary")
+    lines = csv_lines(rows, table).select(line)
+    run(lines.coalesce(1) if shard_size is None else lines)
+    # The first task's first shard nearly always shows, without a job, that there were rows.
+    has_first = folder.exists(shard_files.shard_name(extract, step, 0, 1))
+    if not has_first and read_receipts(spark, receipts_path).isEmpty():
+        run(spark.range(1, numPartitions=1).select(F.lit(b"")))
 
-    def shard_name(index: int) -> str:
-        return f"{extract}_part_{first_number + index:08d}.csv"
 
-    if not written:
-        folder.create_text(shard_name(0), header)
-    folder.rename_all({name: shard_name(index) for index, name in enumerate(written)})
-    return len(written) or 1
+def read_receipts(spark: SparkSession, *paths: str) -> DataFrame:
+    """What the writing tasks measured of each shard, and its ``header``."""
+    schema = f"{RECEIPT_SCHEMA}, header array<string>"
+    return spark.read.schema(schema).parquet(*paths) if paths else local_rows(spark, [], schema)
 
 
-def _task_and_file_number(name: str) -> tuple[int, int]:
-    """The two counters in a name like ``part-00007-<job id>-c012.txt``."""
-    pieces = name.removesuffix(".txt").split("-")
-    return int(pieces[1]), int(pieces[-1].removeprefix("c"))
+def retire_shards(folder: Folder, extract: str, shelf: str = "") -> None:
+    """Give an extract's shards in ``folder`` a suffix that no loader looks for; tasks do it all.
+
+    With a ``shelf``, which ends in a slash, they also move to that subfolder.
+    """
+    if not folder.has_any(f"{extract}_part_*.csv"):
+        return
+    folder.make(shelf)
+    address, one_task = folder.address(), folder.spark.range(1, numPartitions=1)
+    listed = one_task.mapInArrow(partial(shard_files.list_names, address=address), "name string")
+    files = of_extract(listed.toDF("file_name"), extract)
+    outdated = stage(files.where(F.col("file_name").rlike(r"_part_\d+\.csv\z")))
+    shares = outdated.rows.repartition(max(1, math.ceil(outdated.count / RENAMES_PER_TASK)))
+    shares.foreachPartition(partial(shard_files.retire_each, address=address, shelf=shelf))

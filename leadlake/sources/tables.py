@@ -10,18 +10,20 @@ file name the batches that now make up the table::
 
 A delta is a batch whose rows replace earlier ones with the same key, so an upsert writes only its
 own rows. A job that stops before its marker leaves the table as it was, and a reader keeps the
-version that it opened. One writer per table at a time is assumed.
+version that it opened. A marker also names the batch that it has ``added``, so that summaries can
+follow a table's appends. One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from leadlake.operators import merge
 from leadlake.session import Staged, local_rows
 from leadlake.sources.files import Folder
 
-BATCH, DELTA = "batch", "delta"
+BASE, BATCH, DELTA = KINDS = "base", "batch", "delta"
 # Beyond this many appended batches, or deltas, the smaller ones are combined into one.
 MOST_BATCHES = 8
 # If the deltas then hold this share of the table's rows, the whole table is rewritten instead.
@@ -73,7 +75,10 @@ class VersionedFolder:
         first_free = bisect_left(
             range(beyond), True, beyond // 2 + 1, key=lambda n: not self._markers.exists(_marker(n))
         )
-        return Version(**json.loads(self._markers.read_text(_marker(first_free - 1))))
+        return self.version(first_free - 1)
+
+    def version(self, number: int) -> Version:
+        return Version(**json.loads(self._markers.read_text(_marker(number))))
 
     def publish(self, previous: Version, batches: Sequence[str], notes: dict[str, Any]) -> Version:
         """Make ``batches`` current. Fails if someone else has published since ``previous``."""
@@ -84,7 +89,7 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """The batch folders that do not count, for a retention policy to clear between runs."""
         others = set(self._folder.names()) - set(self.current().batches)
-        return self.paths(sorted(name for name in others if name.startswith((BATCH, DELTA))))
+        return self.paths(sorted(name for name in others if name.startswith(KINDS)))
 
     def paths(self, batches: Sequence[str]) -> list[str]:
         return [f"{self.path}/{batch}" for batch in batches]
@@ -109,6 +114,7 @@ class StoredTable(VersionedFolder):
         self.seed = seed
         # The batches written through this object, each with the last version that it counted in.
         self._written: dict[str, int | None] = {}
+        self._pinned: Version | None = None
 
     def publish(self, previous: Version, batches: Sequence[str], notes: dict[str, Any]) -> Version:
         version = super().publish(previous, batches, notes)
@@ -116,6 +122,8 @@ class StoredTable(VersionedFolder):
         return version
 
     def current(self) -> Version:
+        if self._pinned:
+            return self._pinned
         version = super().current()
         if version.number == 0 and self.seed:
             seed = Folder(self.spark, self.seed)
@@ -123,48 +131,70 @@ class StoredTable(VersionedFolder):
                 return Version(notes={"seed": seed.uri()})
         return version
 
+    def pinned(self) -> Self:
+        """The table as it is now, for a reader that opens it several times."""
+        table = copy.copy(self)
+        table._pinned = self.current()
+        return table
+
+    def exists(self) -> bool:
+        return self.current() != Version()
+
     def create(self) -> None:
         """Make the table exist, empty, unless it does already."""
-        version = self.current()
-        if version == Version():
-            self.publish(version, [], {})
+        if not self.exists():
+            self.publish(Version(), [], {})
 
     def read(self, missing_ok: bool = False) -> DataFrame:
         """The current rows. With ``missing_ok``, a table that does not exist is empty."""
-        version = self.current()
-        if version == Version() and not missing_ok:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        if not (deltas := [batch for batch in version.batches if batch.startswith(DELTA)]):
-            return self._before_deltas(version)
-        key, sizes = version.notes["key"], version.notes["sizes"]
-        changes = Staged(self._latest_rows(deltas, key), sum(sizes[delta] for delta in deltas))
-        return merge.upsert(self._before_deltas(version), changes, key).select(*self.schema.names)
+        version = self._existing(missing_ok)
+        rows, changes = self._before_deltas(version), self._changes(version)
+        if changes is None:
+            return rows
+        return merge.upsert(rows, changes, version.notes["key"]).select(*self.schema.names)
 
     def count(self) -> int:
         """The number of rows in the table's files; 0 if it does not exist."""
-        return 0 if self.current() == Version() else self.read().count()
+        return self.read().count() if self.exists() else 0
 
     def read_batches(self, batches: Sequence[str]) -> DataFrame:
         return self._scan(self.paths(batches))
 
-    def replace(self, rows: DataFrame) -> Staged:
-        """Make ``rows`` the whole table, and return them as written."""
+    def added_since(self, number: int) -> DataFrame | None:
+        """The rows appended after a version, whatever has been compacted since.
+
+        None if rows have been replaced too, or if the appended batches have been cleared away.
+        """
+        newest, added = self.current().number, []
+        for later in range(number + 1, newest + 1):
+            batches = self.version(later).notes.get("added")
+            if batches is None or not all(map(self._folder.exists, batches)):
+                return None
+            added += batches
+        return self.read_batches(added) if number <= newest else None
+
+    def replace(self, rows: DataFrame, **notes: Any) -> Staged:
+        """Make ``rows`` the whole table, and return them as written.
+
+        Here and below, ``notes`` are published in the same step as the rows.
+        """
         version = self.current()
         batch, written = self._write(rows, BATCH)
-        self.publish(version, [batch], {})
+        self.publish(version, [batch], notes)
         return written
 
-    def append(self, rows: DataFrame) -> Staged:
+    def append(self, rows: DataFrame, **notes: Any) -> Staged:
         """Add ``rows`` to the table, and return them as written."""
-        return self._add(rows, BATCH)
+        return self._add(rows, BATCH, **notes)
 
-    def upsert(self, rows: DataFrame, key: str) -> Staged:
+    def upsert(self, rows: DataFrame, key: str, **notes: Any) -> Staged:
         """Let ``rows``, one per key, replace or join the stored ones; return them as written."""
-        return self._add(rows, DELTA, key=key)
+        return self._add(rows, DELTA, key=key, **notes)
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that readers need not apply any deltas."""
-        self.replace(self.read())
+        notes = self.current().notes | {"sizes": {}, "added": []}
+        self.replace(self.read(), **{name: notes[name] for name in notes if name != "seed"})
 
     def retire(self) -> None:
         """Delete the batches that this very object wrote, once they have long ceased to count.
@@ -179,15 +209,22 @@ class StoredTable(VersionedFolder):
                 self._folder.remove_subfolder(batch)
                 del self._written[batch]
 
-    def _add(self, rows: DataFrame, kind: str, **notes: str) -> Staged:
+    def _existing(self, missing_ok: bool = False) -> Version:
+        version = self.current()
+        if version == Version() and not missing_ok:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return version
+
+    def _add(self, rows: DataFrame, kind: str, **notes: Any) -> Staged:
         version = self.current()
         batch, written = self._write(rows, kind)
         if not written.count:
-            self.create()
+            if version == Version() or not notes.items() <= version.notes.items():
+                self.publish(version, version.batches, version.notes | notes | {"added": []})
             return written
         sizes = {**version.notes.get("sizes", {}), batch: written.count}
-        notes = {**version.notes, **notes, "sizes": sizes}
-        version = self.publish(version, [*version.batches, batch], notes)
+        notes |= {"sizes": sizes, "added": [batch] if kind == BATCH else None}
+        version = self.publish(version, [*version.batches, batch], version.notes | notes)
         if sum(batch.startswith(kind) for batch in sizes) > MOST_BATCHES:
             self._combine(version, kind)
         return written
@@ -208,12 +245,19 @@ class StoredTable(VersionedFolder):
             batch, written = self._write(self.read_batches(parts), kind)
         others = [other for other in version.batches if other not in parts]
         sizes = {other: sizes[other] for other in others if other in sizes} | {batch: written.count}
-        self.publish(version, [*others, batch], {**version.notes, "sizes": sizes})
+        self.publish(version, [*others, batch], version.notes | {"sizes": sizes, "added": []})
 
     def _before_deltas(self, version: Version) -> DataFrame:
         seed = [version.notes["seed"]] if "seed" in version.notes else []
         return self._scan(seed + self.paths([b for b in version.batches if b.startswith(BATCH)]))
 
+    def _changes(self, version: Version) -> Staged | None:
+        """The latest row of each key in the deltas; None if there are no deltas."""
+        if not (deltas := [batch for batch in version.batches if batch.startswith(DELTA)]):
+            return None
+        key, sizes = version.notes["key"], version.notes["sizes"]
+        return Staged(self._latest_rows(deltas, key), sum(sizes[delta] for delta in deltas))
+
     def _latest_rows(self, deltas: Sequence[str], key: str) -> DataFrame:
         if len(deltas) == 1:
             return self.read_batches(deltas)
@@ -223,13 +267,20 @@ class StoredTable(VersionedFolder):
         )
         return merge.last_per_key(reduce(DataFrame.unionByName, numbered), key, ["_delta_no"])
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, paths: list[str], **options: bool) -> DataFrame:
         if not paths:
             return local_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, **options)
 
-    def _write(self, rows: DataFrame, kind: str) -> tuple[str, Staged]:
+    def _new_batch(self, kind: str) -> str:
         batch = self._folder.new_subfolder(kind)
         self._written[batch] = None
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{batch}")
+        return batch
+
+    def _save(self, rows: DataFrame, batch: str) -> None:
+        rows.write.parquet(f"{self.path}/{batch}")
+
+    def _write(self, rows: DataFrame, kind: str) -> tuple[str, Staged]:
+        batch = self._new_batch(kind)
+        self._save(rows.select(*self.schema.names), batch)
         return batch, Staged(self.read_batches([batch]))

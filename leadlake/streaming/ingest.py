@@ -9,11 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from leadlake import model
 from leadlake.errors import JobError
-from leadlake.jobs.load import upsert_rows
 from leadlake.jobs.screening import screen_shards
 from leadlake.model import Table
 from leadlake.operators import audit, merge
@@ -28,6 +27,7 @@ from leadlake.warehouse import WarehouseStore
 log = logging.getLogger(__name__)
 
 STREAMED = (entities.CONTACTS, entities.CONVERSATIONS, entities.MESSAGES, entities.OPPORTUNITIES)
+INCREMENT_NAME = StructField("increment_name", StringType())
 VERDICT_SCHEMA = (
     "extract_name string, files bigint, data_rows bigint, wrong_width_rows bigint, "
     "field_issues bigint, total_issues bigint, passed boolean"
@@ -79,9 +79,7 @@ class IncrementUpserts:
     def __init__(self, store: WarehouseStore, table: Table):
         self.store = store
         self.table = table
-        plain = store.table(table)
-        schema = table.schema.add("increment_name", "string")
-        self.current = StoredTable(store.spark, plain.path, schema, plain.seed)
+        self.current = store.table(table, INCREMENT_NAME)
         audits = f"{store.path}/audits/{table.name}"
         self.verdicts = StoredTable(store.spark, audits, VERDICT_SCHEMA)
 
@@ -114,7 +112,7 @@ class IncrementUpserts:
         key = self.table.key
         rows = screened.accepted.withColumn("increment_name", shards.extract_name())
         counting = merge.first_per_key(rows, [key, "increment_name"], shards.FILE_ORDER)
-        upsert_rows(self.current, merge.last_per_key(counting, key, ["increment_name"]), key)
+        self.current.upsert(merge.last_per_key(counting, key, ["increment_name"]), key)
         self.current.retire()
         self.verdicts.retire()
 

@@ -9,24 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake import model
 from leadlake.functions import times
 from leadlake.jobs import load
-from leadlake.operators.joins import join_hot_keys
-from leadlake.operators.replies import is_waiting, message_moments, reply_times
-from leadlake.session import Staged, scratch_folder, stage, temporary_stages
-from leadlake.sources.landed import stream_landed
+from leadlake.operators.replies import is_waiting, message_moments
+from leadlake.session import scratch_folder, stage, temporary_stages
+from leadlake.sources.landed import file_stream, stream_landed
+from leadlake.sources.partitioned import PartitionedTable
 from leadlake.sources.tables import StoredTable
+from leadlake.streaming.ingest import await_all
+from leadlake.summaries.keys import KeyIndex
+from leadlake.tasks import reply_times
 from leadlake.warehouse import WarehouseStore
 
+_KEPT_FOR_GOOD = {
+    "outputStructType": f"conversation_id string, {reply_times.STATE_SCHEMA}",
+    "stateStructType": reply_times.STATE_SCHEMA,
+    "outputMode": "append",
+    "timeoutConf": "NoTimeout",
+}
+
 
 def append_messages(
     feed: DataFrame, store: WarehouseStore, every: str | None = None
 ) -> StreamingQuery:
-    """Store each message of the feed exactly once. The table's own keys are the only state."""
-    stored = store.table(model.MESSAGES)
+    """Store each message of the feed exactly once. The index of the table's keys is all its state."""
+    keys = KeyIndex(store.table(model.MESSAGES))
 
     def append_batch(batch: DataFrame, _batch_id: int) -> None:
         with temporary_stages(batch.sparkSession):
-            load.append_new_keys(stored, batch, "message_id", ["feed_no"])
-        stored.retire()
+            load.append_new_keys(keys, batch, ["feed_no"])
+        keys.source.retire()
+        keys.stored.retire()
 
     return (
         feed.writeStream.foreachBatch(append_batch)
@@ -95,69 +106,85 @@ class HourlyVolume:
 class ReplyState:
     """Each conversation's first response and whether it is waiting, whatever order messages take.
 
-    A late inbound message can make any earlier outbound one the first answer. So besides the four
-    times in ``state``, the table ``openers`` keeps the outbound times that no inbound message
-    precedes. Nothing else can ever matter again, and only touched conversations are recomputed.
+    A late inbound message can make any earlier outbound one the first answer, so those times are
+    kept in Spark's state store, and a batch touches only the state of its own conversations. An
+    automated line is narrowed three times: in each task, per hour, and only then per conversation.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.state = StoredTable(
+        self.state = PartitionedTable(
             spark,
             f"{folder}/state",
             "conversation_id string, first_inbound_utc timestamp, "
             "first_outbound_after_utc timestamp, response_seconds bigint, "
             "last_inbound_utc timestamp, last_outbound_utc timestamp, is_waiting boolean",
+            key="conversation_id",
+            time="last_inbound_utc",
         )
-        self.openers = StoredTable(
-            spark, f"{folder}/openers", "conversation_id string, sent_utc timestamp"
-        )
-
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        def update_state(batch: DataFrame, _batch_id: int) -> None:
-            with temporary_stages(batch.sparkSession):
-                self.apply(batch)
 
+    def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start two queries, as Spark allows each only one such state. Files link them."""
+        trigger = {"processingTime": every, "availableNow": None if every else True}
+        link, hours = f"{self.folder}/hours", self._changed_hours(feed)
+        by_hour = hours.writeStream.trigger(**trigger).start(
+            link, "parquet", checkpointLocation=f"{self.folder}/_checkpoints/hours"
+        )
+        if not every:
+            by_hour.awaitTermination()
+        linked = file_stream(feed.sparkSession, None).schema(hours.schema).parquet(link)
+        by_conversation = (
+            self._changed_conversations(linked)
+            .writeStream.foreachBatch(self._store)
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{self.folder}/_checkpoints/conversations")
+        )
+        return [by_hour, by_conversation]
+
+    @staticmethod
+    def _changed_hours(feed: DataFrame) -> DataFrame:
+        """The few times that matter of each hour of a conversation that a batch touches."""
+        key, inbound, micros = "conversation_id", F.col("is_inbound"), F.col("micros")
+        moments = message_moments(feed.where(F.isnotnull(key))).select(
+            key, F.col("inbound").alias("is_inbound"), F.unix_micros("sent_utc").alias("micros")
+        )
         return (
-            message_moments(feed)
-            .writeStream.foreachBatch(update_state)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start()
+            moments.mapInPandas(reply_times.drop_settled, moments.schema)
+            .select(
+                key,
+                (micros - F.pmod(micros, reply_times.HOUR_MICROS)).alias("hour"),
+                F.array_compact(F.array(F.when(inbound, micros))).alias("inbound"),
+                F.array_compact(F.array(F.when(~inbound, micros))).alias("outbound"),
+            )
+            .groupBy(key, "hour")
+            .applyInPandasWithState(reply_times.remember_hour, **_KEPT_FOR_GOOD)
         )
 
-    def apply(self, moments: DataFrame) -> None:
+    @staticmethod
+    def _changed_conversations(hours: DataFrame) -> DataFrame:
+        """The new row of every touched conversation that has had an inbound message."""
         key = "conversation_id"
-        moments = stage(moments.drop("message_id").distinct()).rows
-        earlier = self._remembered(stage(moments.select(key).distinct()))
+        conversations = hours.groupBy(key).applyInPandasWithState(
+            reply_times.remember_conversation, **_KEPT_FOR_GOOD
+        )
+        first = F.array_min("inbound")
+        extremes = {
+            "first_inbound_utc": first,
+            "first_outbound_after_utc": F.array_min(F.filter("outbound", lambda sent: sent > first)),
+            "last_inbound_utc": F.array_max("inbound"),
+            "last_outbound_utc": F.array_max("outbound"),
+        }
         delay = times.seconds_between("first_inbound_utc", "first_outbound_after_utc")
-        derived = {"response_seconds": delay, "is_waiting": is_waiting()}
-        changed = stage(reply_times(moments.unionByName(earlier)).withColumns(derived))
-
-        # Openers go first: a replay may list one twice, which is harmless, but must not lose one.
-        firsts = changed.select(key, "first_inbound_utc")
-        sent = join_hot_keys(moments.where(~F.col("inbound")), firsts, key, ["sent_utc"], "left")
-        is_answer_or_later = (F.col("sent_utc") > F.col("first_inbound_utc")).eqNullSafe(True)
-        self.openers.append(sent.where(~is_answer_or_later).select(key, "sent_utc"))
-        load.upsert_rows(self.state, changed.rows, key)
-        self.openers.retire()
-        self.state.retire()
-
-    def _remembered(self, touched: Staged) -> DataFrame:
-        """The earlier moments of the touched conversations that can still affect their state."""
-        key = "conversation_id"
-        openers = self.openers.read(missing_ok=True).withColumn("inbound", F.lit(False))
-        inbound = ["first_inbound_utc", "last_inbound_utc"]
-        outbound = ["first_outbound_after_utc", "last_outbound_utc"]
-        extremes = (
-            self.state.read(missing_ok=True)
-            .join(touched.for_join(touched.rows), key, "left_semi")
-            .unpivot(key, inbound + outbound, "role", "sent_utc")
-            .select(key, F.col("role").isin(inbound).alias("inbound"), "sent_utc")
-            .dropna()
+        return (
+            conversations.where(first.isNotNull())
+            .select(key, *(F.timestamp_micros(time).alias(name) for name, time in extremes.items()))
+            .withColumns({"response_seconds": delay, "is_waiting": is_waiting()})
         )
-        openers = join_hot_keys(openers, touched, key, ["sent_utc"], "left_semi")
-        return extremes.unionByName(openers)
+
+    def _store(self, changed: DataFrame, _batch_id: int) -> None:
+        with temporary_stages(changed.sparkSession):
+            self.state.upsert(stage(changed).rows, self.state.key)
+        self.state.retire()
 
 
 def run_stream_append_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,5 +210,5 @@ def run_stream_reply_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each conversation's first response and waiting state current; return them."""
     feed = stream_landed(spark, f"{data_dir}/message_feed.parquet", model.FEED_SCHEMA)
     replies = ReplyState(spark, scratch_folder(spark, "reply-state"))
-    replies.start(feed).awaitTermination()
+    await_all(*replies.start(feed))
     return replies.state.read(missing_ok=True)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import copy
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from leadlake import model
 from leadlake.model import Table
+from leadlake.operators.selection import in_window
 from leadlake.params import as_utc
+from leadlake.sources.partitioned import PartitionedTable
 from leadlake.sources.tables import StoredTable
 
 REJECTED_SCHEMA = (
@@ -31,23 +35,37 @@ class WarehouseStore:
         self.path = path
         self.seed = seed or path
 
-    def table(self, table: Table) -> StoredTable:
-        seed = f"{self.seed}/{table.name}.parquet"
-        return StoredTable(self.spark, f"{self.path}/{table.name}", table.schema, seed)
+    def table(self, table: Table, *extra: StructField) -> PartitionedTable:
+        """The stored table, with any ``extra`` columns that a job keeps beside the declared ones."""
+        path, seed = f"{self.path}/{table.name}", f"{self.seed}/{table.name}.parquet"
+        schema, layout = StructType([*table.schema, *extra]), (table.time, table.looked_up_by)
+        return PartitionedTable(self.spark, path, schema, table.key, *layout, seed)
 
     def rejected(self, table: Table) -> StoredTable:
         """The rows refused for ``table``: where each came from, why, and what it held."""
         return StoredTable(self.spark, f"{self.path}/rejected/{table.name}", REJECTED_SCHEMA)
 
-    def snapshot(self, as_of: datetime | str | None = None) -> Warehouse:
-        return Warehouse(self.spark, lambda table: self.table(table).read(), as_of)
+    def snapshot(
+        self,
+        as_of: datetime | str | None = None,
+        pinned: Mapping[Table, PartitionedTable] | None = None,
+    ) -> Warehouse:
+        """The state of each table when it is first used, or as it has been ``pinned`` already."""
+        opened = dict(pinned or {})
+
+        def stored(table: Table) -> PartitionedTable:
+            return opened.get(table) or opened.setdefault(table, self.table(table).pinned())
+
+        return Warehouse(self.spark, lambda table: stored(table).read(), as_of, stored)
 
 
 class Warehouse:
     """One state of the tables, together with the instant that reports take as now.
 
     Each table is opened once, on first use, so later writes to the store do not show through.
-    A run of many reports can set ``threads`` to the messages added up per conversation.
+    Whoever has worked out something that reports would otherwise compute can set it here:
+    ``threads``, the messages added up per conversation; the ``heatmap`` view; and ``contacts_like``,
+    which gives the contacts that match a search text.
     """
 
     def __init__(
@@ -55,12 +73,17 @@ class Warehouse:
         spark: SparkSession,
         open_table: Callable[[Table], DataFrame],
         as_of: datetime | str | None = None,
+        stored: Callable[[Table], PartitionedTable] | None = None,
     ):
         self.spark = spark
         self.as_of = as_utc(as_of)
         self.threads: DataFrame | None = None
+        self.heatmap: DataFrame | None = None
+        self.contacts_like: Callable[[str], DataFrame] | None = None
         self._open_table = open_table
+        self._stored = stored
         self._opened: dict[str, DataFrame] = {}
+        self._narrowed: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
 
     @staticmethod
@@ -69,19 +92,33 @@ class Warehouse:
         return WarehouseStore(spark, path).snapshot(as_of)
 
     def rows(self, table: Table) -> DataFrame:
+        if table.name in self._narrowed:
+            return self._narrowed[table.name]
         with self._lock:
             if table.name not in self._opened:
                 self._opened[table.name] = self._open_table(table)
             return self._opened[table.name]
 
-    def narrowed(self, table: Table, rows: DataFrame) -> Warehouse:
-        """The same state with only some ``rows`` of one table, for a view of just those."""
+    def window(
+        self, table: Table, since: datetime | str | None, until: datetime | str | None = None
+    ) -> DataFrame:
+        """The rows whose time is from ``since`` to ``until``, out of only those periods' files."""
+        if self._stored is None or table.name in self._narrowed:
+            return in_window(self.rows(table), table.time, since, until)
+        return self._stored(table).window(since, until)
 
-        def open_table(wanted: Table) -> DataFrame:
-            return rows if wanted == table else self.rows(wanted)
+    def recent(self, table: Table, days: float) -> DataFrame:
+        """The rows of the last ``days`` days. Future times count as recent."""
+        return self.window(table, self.days_ago(days))
 
-        part = Warehouse(self.spark, open_table, self.as_of)
-        part.threads = None if table is model.MESSAGES else self.threads
+    def narrowed(self, table: Table, rows: DataFrame) -> Warehouse:
+        """The same state with only some ``rows`` of one table, for a view of just those."""
+        part = copy.copy(self)
+        part._narrowed = self._narrowed | {table.name: rows}
+        if table is model.MESSAGES:
+            part.threads = part.heatmap = None
+        elif table is model.CONTACTS:
+            part.contacts_like = None
         return part
 
     def days_ago(self, days: float) -> datetime:

@@ -319,12 +319,16 @@ def typed(field: Field, cell: str):
     return cell or None
 
 
+def quoted(text: str) -> str:
+    return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text
+
+
 def csv_line(table: Table, row: dict) -> str:
     def cell(value) -> str:
         if isinstance(value, datetime):
             return value.replace(tzinfo=None).isoformat(timespec="milliseconds") + "Z"
         text = "" if value is None else str(int(value) if type(value) is bool else value)
-        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text
+        return quoted(text)
 
     return ",".join(cell(row[name]) for name in table.columns)
 
@@ -354,6 +358,39 @@ def pick(row: dict, names) -> dict:
     return {name: row[name] for name in (names.split() if isinstance(names, str) else names)}
 
 
+def contacts_like(contacts: list[dict], text: str) -> list[dict]:
+    """The contacts that a search text matches, newest first."""
+    wild = {"%": ".*", "_": "."}
+    pattern = re.compile("".join(wild.get(c, re.escape(c)) for c in text.lower()), re.DOTALL)
+
+    def matches(row: dict) -> bool:
+        values = (row[name] for name in ("full_name", "email", "phone"))
+        return any(pattern.search(value.lower()) for value in values if value is not None)
+
+    def place(row: dict) -> tuple:
+        added = row["date_added_utc"]
+        return added is None, EPOCH - (added or EPOCH), row["contact_id"]
+
+    return sorted(filter(matches, contacts), key=place)
+
+
+def loaded_file(table: Table, content: bytes) -> list[dict]:
+    """What becomes of each data row when a table is loaded from one file."""
+    file, seen, rows = {"file_bytes": content}, set(), []
+    header = header_of(file)
+    for row_no, row in data_rows(file):
+        cells = dict(zip(header, row, strict=False))
+        values = {field.name: typed(field, cells.get(field.header, "")) for field in table.fields}
+        outcome = "rejected"
+        if len(row) == len(header) and loadable(table, values):
+            outcome = "duplicate" if values[table.key] in seen else "loaded"
+            seen.add(values[table.key])
+        found = {"row_no": row_no, "field_count": len(row), "outcome": outcome}
+        found["field_issues"] = sum(len(issues_of(cell)) for cell in row)
+        rows.append(found | (values if outcome == "loaded" else dict.fromkeys(values)))
+    return rows
+
+
 class Expected:
     """One method per query, over the snapshot in ``folder``."""
 
@@ -784,6 +821,84 @@ class Expected:
             rate = {"engaged_pct": 100 * counts["engaged"] / len(leads)}
             yield dict(zip(keys.split(), group, strict=False)) | rate | counts
 
+    def compact_warehouse(self):
+        feed = sorted(self._table("message_feed"), key=lambda row: row["feed_no"])
+        messages = first_by_key(model.MESSAGES, self._table("crm_messages") + feed).values()
+        deals, since = self.stream_upsert_opportunities(), at("2024-01-27T06:30")
+
+        def is_recent(row: dict) -> bool:
+            return row["date_added_utc"] is not None and row["date_added_utc"] >= since
+
+        threads = ("sEjODgV5Pt9", "qCVyoBGog61")
+        for lookup, rows, matches in [
+            ("messages_7d", messages, is_recent),
+            ("deals_7d", deals, is_recent),
+            ("conversation_messages", messages, lambda row: row["conversation_id"] in threads),
+            ("contact_deals", deals, lambda row: row["contact_id"] == "fCXYOvERoQ7"),
+        ]:
+            for row in filter(matches, rows):
+                yield pick(row, "contact_id date_added_utc extracted_at_utc") | {
+                    "lookup": lookup,
+                    "row_id": row.get("message_id", row.get("opportunity_id")),
+                    "row_status": row.get("message_status", row.get("opp_status")),
+                    "table_rows": len(rows),
+                }
+
+    def match_unlinked_conversations(self):
+        contacts, shown = self._table("crm_contacts"), "contact_id full_name email phone"
+        known, shown = {row["contact_id"] for row in contacts}, [*shown.split(), "date_added_utc"]
+        for thread in self._table("crm_conversations"):
+            for clue in ("contact_name", "contact_email", "contact_phone"):
+                text = (thread[clue] or "").strip(SPACES)
+                if text and thread["contact_id"] not in known:
+                    found = contacts_like(contacts, text)
+                    search = pick(thread, "conversation_id") | {"searched_by": clue}
+                    search |= {"search_text": text, "matches": len(found)}
+                    for row_no, row in [*enumerate(found[:10], 1)] or [(0, dict.fromkeys(shown))]:
+                        yield search | pick(row, shown) | {"row_no": row_no}
+
+    def repair_export_shards(self):
+        for file in self._table("csv_shards"):
+            width = len(header_of(file))
+            for row_no, row in data_rows(file):
+                found = {"outcome": "set_aside", "cells_repaired": 0, "csv_line": None}
+                if len(row) == width:
+                    cells = [(as_text(cell) or "") if issues_of(cell) else cell for cell in row]
+                    n_unsafe = sum(bool(issues_of(cell)) for cell in row)
+                    line = '""' if cells == [""] else ",".join(map(quoted, cells))
+                    outcome = "repaired" if n_unsafe else "kept"
+                    found = {"outcome": outcome, "cells_repaired": n_unsafe, "csv_line": line}
+                yield found | {"file_name": file["file_name"], "row_no": row_no}
+
+    def field_definitions(self) -> dict[str, dict]:
+        table = model.CUSTOM_FIELDS
+        usable = (row for row in self.extract_custom_fields() if loadable(table, row))
+        return first_by_key(table, (pick(row, table.columns[:-3]) for row in usable))
+
+    def search_custom_fields(self):
+        for row in self.field_definitions().values():
+            if row["location_id"] == "VNNWD0nzopK" and (row["model"] or "").lower() == "contact":
+                yield row
+
+    def build_custom_field_values(self):
+        an_id, definitions, counting = Field("id", Kind.ID), self.field_definitions(), {}
+        by_pull = sorted(self._raw("contacts"), key=lambda raw: EPOCH - raw[2]["extracted_at_utc"])
+        for _, record, page in by_pull:
+            counting.setdefault(cleaned(an_id, record.get("id")), (record.get("customFields"), page))
+        counting.pop(None, None)
+        about = ["field_key", "field_name", "data_type"]
+        for contact_id, (items, page) in counting.items():
+            objects = [i for i in items if isinstance(i, dict)] if isinstance(items, list) else []
+            values = {cleaned(an_id, item.get("id")): item.get("value") for item in objects[::-1]}
+            for field_id in values.keys() - {None}:
+                yield pick(definitions.get(field_id, dict.fromkeys(about)), about) | {
+                    "contact_id": contact_id,
+                    "custom_field_id": field_id,
+                    "field_value": cleaned(Field("value"), values[field_id]),
+                    "is_defined": field_id in definitions,
+                    "extracted_at_utc": page["extracted_at_utc"],
+                }
+
     def exported_lines(self):
         for table in (model.CONTACTS, model.CONVERSATIONS, model.MESSAGES):
             for row in self._table(table.name):

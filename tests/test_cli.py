@@ -10,6 +10,7 @@ from leadlake import model
 from leadlake.cli import main
 from leadlake.jobs.reporting import read_report
 from leadlake.streaming.ingest import IncrementUpserts
+from leadlake.tasks.shard_files import shard_name
 from tests.support import NOW, csv_of, fill_store, tuples
 
 
@@ -53,7 +54,7 @@ def test_the_commands_that_maintain_exports_and_tables(spark, run, store, export
     upserts.apply(exports.files())
     assert run("compact Opportunities {warehouse}") == 0
 
-    assert (tmp_path / "exports/Users_part_00000002.csv").exists()
+    assert (tmp_path / "exports" / shard_name("Users", 0, 0, 2)).exists()
     rejected = tuples(spark.read.parquet(f"{tmp_path}/rejected"), "entity", "row_no", "reason")
     assert ("Opportunities", 3, "missing_key") in rejected
     assert tuples(read_report(spark, str(tmp_path), "audience"), "matched_tags") == [("vip",)]
@@ -61,6 +62,15 @@ def test_the_commands_that_maintain_exports_and_tables(spark, run, store, export
         assert tuples(deals, "opportunity_id", "increment_name") == [("o1", increment)]
 
 
+def test_a_single_file_is_loaded_and_looked_up(spark, run, tmp_path):
+    deals = [{"contact_id": key, "date_added_utc": NOW} for key in "aab"]
+    (tmp_path / "deals.txt").write_bytes(csv_of(model.OPPORTUNITIES, *deals).encode())
+    assert run("load-file Opportunities {tmp}/deals.txt {warehouse}") == 0
+    assert run("load-file Opportunities {tmp}/none.csv {warehouse}") == 1
+    assert run("look-up Opportunities {warehouse} --id a --since 2024-01-31 --save {tmp}/a") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/a"), "contact_id") == [("a",), ("a",)]
+
+
 def test_the_audit_fails_on_no_files_and_on_any_issue(run, tmp_path):
     assert run("audit {exports}") == 1
     (tmp_path / "good.csv").write_text("Id\r\n1\r\n")
@@ -92,6 +102,7 @@ def test_report_parameters_take_the_types_that_the_report_declares(run, store, c
         ("query phone_quality {snapshot}", 0),
         ("refresh {pages} {exports} {warehouse} --dry-run", 0),
         ("extract-increments {pages} {exports} --since 2024-02-01", 0),
+        ("summarise threads --warehouse {tmp}/nowhere", 1),
         ("describe --warehouse {snapshot}", 0),
         ("smoke-check --warehouse {tmp}/nowhere", 1),
     ],

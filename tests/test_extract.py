@@ -14,6 +14,7 @@ from leadlake.jobs.increments import extract_increments
 from leadlake.sources import entities, manifests
 from leadlake.sources.exports import ExportFolder
 from leadlake.sources.tables import VersionedFolder
+from leadlake.tasks.shard_files import shard_name
 from tests import brute_force
 from tests.support import PULLS, contents_of, page, pages_of, stopping_at, tuples, warehouse_of
 
@@ -75,11 +76,11 @@ def test_a_refreshed_folder_shows_a_loader_only_the_new_shards(spark, exports):
     for pages in (PAGES, PAGES[:1]):
         extract.refresh_export_folder(pages_of(spark, *pages), entities.CONTACTS, exports, 4)
     found = {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*.csv")}
-    new_rows = brute_force.csv_rows(found.pop("Contacts_part_00000001.csv"))
+    new_rows = brute_force.csv_rows(found.pop(shard_name("Contacts", 0, 0, 1)))
     assert [row[0] for row in new_rows] == ["ContactId", "c0a", "c0b"] and found == others
     assert [path.name for path in folder.glob("*.json")] == ["Contacts.manifest.json"]
     listed = tuples(exports.manifest_entries(), "file_name", "listed_rows")
-    assert listed == [("Contacts_part_00000001.csv", 2)]
+    assert listed == [(shard_name("Contacts", 0, 0, 1), 2)]
     assert set(outdated.values()) <= set(contents_of(folder / "_retired").values())
 
     before, faulty = contents_of(folder), spark.range(1).select(F.lit(" padded").alias("city"))
@@ -88,6 +89,19 @@ def test_a_refreshed_folder_shows_a_loader_only_the_new_shards(spark, exports):
     assert contents_of(folder) == before
 
 
+def test_any_order_of_refresh_and_extract_leaves_one_copy(spark, exports):
+    extract.refresh_export_folder(pages_of(spark, *PAGES), entities.CONTACTS, exports, 4)
+    run(spark, exports, fresh=True)
+    assert exported_keys(exports) == ALL_KEYS and is_sealed_correctly(exports)
+    assert not list(Path(exports.path).glob("Contacts*.*"))
+
+
+def test_a_refresh_without_a_pull_moves_no_mark(spark, exports):
+    for pages in (PAGES, []):
+        extract.refresh_export_folder(pages_of(spark, *pages), entities.CONTACTS, exports)
+    assert tuples(exports.manifest_entries(), "listed_rows", "extracted_at_utc") == [(0, PULLS[2])]
+
+
 def test_a_dimension_is_extracted_after_any_number_of_pulls(spark, exports):
     history = spark.range(100_001).select(
         F.col("id").alias("page_id"),

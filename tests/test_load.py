@@ -14,6 +14,7 @@ from leadlake.errors import AuditError, JobError, StepError
 from leadlake.jobs import health, load, refresh, screening
 from leadlake.sources.exports import ExportFolder
 from leadlake.sources.manifests import ENTRY_SCHEMA
+from leadlake.sources.partitioned import PartitionedTable
 from leadlake.sources.tables import StoredTable, VersionedFolder
 from tests.support import (
     PULLS,
@@ -87,7 +88,8 @@ def test_only_truncate_replaces_stored_rows(spark, store):
 
 
 def test_a_load_notices_rows_that_did_not_reach_the_table(spark, store, monkeypatch):
-    monkeypatch.setattr(load, "_by_time", lambda rows, _: rows.limit(1))
+    replace = PartitionedTable.replace
+    monkeypatch.setattr(PartitionedTable, "replace", lambda it, rows, _: replace(it, rows.limit(1)))
     files = files_of(spark, shard("Pipelines_part_1.csv", csv_of(model.BOARDS, {}, {})))
     with pytest.raises(JobError, match="holds 1 rows, not the 2 expected"):
         load.load_table(files, model.BOARDS, store)

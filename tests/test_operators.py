@@ -164,9 +164,8 @@ def test_the_first_copy_replaces_a_stored_row_whole(spark):
     copies = [(1, "later", 9), (1, None, 2), (2, "new", 5)]
     copies = local_rows(spark, copies, "id int, text string, n int")
     batch = stage(merge.first_per_key(copies, "id", ["n"]))
-    merged = merge.with_outcomes(
-        merge.upsert(stored, batch, "id"), merge.upsert_outcomes(stored, batch, "id"), "id"
-    )
+    outcomes = merge.upsert_outcomes(batch, merge.known_keys(batch, stored, "id"), "id").rows
+    merged = merge.upsert(stored, batch, "id").join(outcomes, "id", "left").fillna("kept", "outcome")
     assert tuples(merged) == [(1, None, "replaced"), (2, "new", "inserted"), (3, "same", "kept")]
     assert tuples(merge.unknown_keys(batch, stored, "id")) == [(2, "new", 5)]
 

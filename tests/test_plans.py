@@ -56,7 +56,7 @@ def scans(plan: str, table: str) -> list[str]:
 @pytest.mark.parametrize("name", [name for name in views.VIEWS if name != "response_times"])
 def test_views_scan_each_table_once_and_neither_broadcast_nor_gather(large, plan_of, name):
     plan = plan_of(views.VIEWS[name](large))
-    assert not re.search("Python|Cartesian|Broadcast|SinglePartition|Window", plan)
+    assert not re.search("Python|Cartesian|Broadcast|SinglePartition|Window|Expand", plan)
     assert all(len(scans(plan, table.name)) <= 1 for table in model.CORE_TABLES)
     assert "body" not in plan
 
@@ -119,6 +119,11 @@ def test_a_hot_conversation_is_cut_to_one_page_before_the_shuffle(large, plan_of
     assert re.search("WindowGroupLimit.*21, Partial", before_shuffle)
 
 
+def test_a_hot_conversation_is_sliced_for_a_very_large_page(large, plan_of):
+    first_shuffle = plan_of(lookups.search_messages(large, page_size=5_000)).rpartition("Exchange")[2]
+    assert re.match(r" hashpartitioning\(conversation_id#\d+, _w", first_shuffle)
+
+
 def test_a_report_does_not_read_tables_whose_measures_it_drops(large, plan_of):
     assert not scans(plan_of(funnel.rank_lead_sources(large)), "crm_appointments")
     assert not scans(plan_of(funnel.funnel_window(large)), "crm_appointments")

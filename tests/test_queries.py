@@ -26,6 +26,7 @@ WITH_OWN_TEST = [
     "approx_heatmap_reach",
     "approx_response_percentiles",
     "export_csv_shards",
+    "load_catalogues",
     "raw_pages_to_funnel",
     "reply_propensity",
 ]
@@ -91,6 +92,24 @@ def test_exported_files_hold_every_row_exactly(folder, result):
     assert_same_rows(result, list(Expected(folder).exported_lines()))
 
 
+@query("load_catalogues")
+def test_the_catalogues_come_through_their_files_unchanged(folder, result):
+    names = {"custom_field_id": "row_id", "field_name": "display_name"}
+    names |= {"tag_id": "row_id", "tag_name": "display_name"}
+    tables = {
+        "custom_fields": Expected(folder).field_definitions().values(),
+        "tags": run_sql(folder, f"SELECT * EXCLUDE usage_rank FROM ({plain_sql('build_tag_taxonomy')})"),
+    }
+    expected = [
+        dict.fromkeys(result[0] if result else [])
+        | {names.get(name, name): value for name, value in row.items()}
+        | {"table_name": table}
+        for table, rows in tables.items()
+        for row in rows
+    ]
+    assert_same_rows(result, expected)
+
+
 @query("raw_pages_to_funnel")
 def test_funnel_from_pages_is_the_funnel_of_their_first_records(folder, result, tmp_path):
     tables = Expected(folder).tables_from_pages()

@@ -6,6 +6,7 @@ import csv
 import hashlib
 import io
 import json
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from leadlake import model, session
-from leadlake.errors import JobError
+from leadlake.errors import AuditError, JobError
 from leadlake.functions import csv_text
 from leadlake.jobs import quality
 from leadlake.operators import audit
@@ -30,6 +31,7 @@ from leadlake.sources.exports import ExportFolder
 from leadlake.sources.files import Folder
 from leadlake.sources.landed import stream_landed
 from leadlake.sources.tables import StoredTable
+from leadlake.tasks.shard_files import shard_name
 from tests import brute_force
 from tests.support import (
     NOW,
@@ -155,7 +157,7 @@ def shard_contents(exports) -> dict[str, bytes]:
 def test_shards_fill_up_in_order_and_each_has_one_mark_and_one_header(spark, exports):
     exports.write(users(spark, 12), model.USERS, shard_size=5)
     files = shard_contents(exports)
-    assert list(files) == [f"Users_part_0000000{n}.csv" for n in (1, 2, 3)]
+    assert list(files) == [shard_name("Users", 1, 0, n) for n in (1, 2, 3)]
     keys = []
     for content in files.values():
         assert content.startswith(b"\xef\xbb\xbfUserId,") and content.count(b"\xef\xbb\xbf") == 1
@@ -165,14 +167,19 @@ def test_shards_fill_up_in_order_and_each_has_one_mark_and_one_header(spark, exp
 
 
 def test_many_shards_are_named_and_retired_by_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("leadlake.sources.files.RENAMES_PER_TASK", 2)
+    monkeypatch.setattr("leadlake.sources.shards.RENAMES_PER_TASK", 2)
     exports = ExportFolder(spark, str(tmp_path / "two words"))
+    fetched, fetch = [], Folder._paths
+    monkeypatch.setattr(Folder, "_paths", lambda *args: fetched.extend(fetch(*args)) or fetch(*args))
     with mock.patch.object(Folder, "rename", autospec=True, side_effect=Folder.rename) as rename:
         exports.write(users(spark, 5), model.USERS, shard_size=1)
         exports.write(users(spark, 3), model.USERS, shard_size=1)
+        exports.seal({"Users": NOW}, 1)
+        assert exports.files().count() == 3
     assert not [call for call in rename.call_args_list if ".csv" in call.args[2]]
+    assert not [path for path in fetched if ".csv" in path]
     found = sorted(path.name for path in tmp_path.rglob("*.csv"))
-    assert found == [f"Users_part_0000000{n}.csv" for n in (1, 2, 3)]
+    assert found == [shard_name("Users", 1, 0, n) for n in (1, 2, 3)]
     assert len(list(tmp_path.rglob("*.csv.retired"))) == 5
 
 
@@ -205,6 +212,39 @@ def test_tasks_that_die_half_way_leave_no_trace_in_shards_or_counts(spark, expor
     assert session.stage(flaky).count == 40
 
 
+def test_a_lost_attempt_with_more_rows_leaves_no_extra_shard_or_receipt(spark, exports):
+    def longer_at_first(batches):
+        (batch,) = batches
+        yield batch
+        if TaskContext.get().attemptNumber() == 0:
+            yield from [batch] * 20
+            time.sleep(2)
+            raise RuntimeError("the executor is lost")
+
+    keys = spark.range(10_000, numPartitions=1).select(F.col("id").cast("string").alias("user_id"))
+    exports.write(keys.mapInArrow(longer_at_first, keys.schema), model.USERS, shard_size=6_000)
+    exports.seal({"Users": NOW}, 6_000)
+    assert tuples(exports.manifest_entries(), "listed_rows") == [(4_000,), (6_000,)]
+    assert len(list(Path(exports.path).rglob("*.csv"))) == 2
+
+
+def test_a_shard_that_no_task_committed_stops_the_manifest(spark, exports):
+    exports.write(users(spark, 1), model.USERS)
+    (written,) = Path(exports.path).rglob("*.csv")
+    written.with_name("Users_part_9.csv").write_bytes(written.read_bytes())
+    with pytest.raises(AuditError, match="1 shards .* not as they were written"):
+        exports.seal({"Users": NOW}, 2)
+
+
+def test_a_file_name_that_occurs_twice_fails_verification(spark, exports):
+    exports.write(users(spark, 1), model.USERS)
+    exports.seal({"Users": NOW}, 2)
+    (written,) = Path(exports.path).rglob("*.csv")
+    Path(exports.path, written.name).write_bytes(written.read_bytes())
+    verdicts = manifests.verify_manifests(exports.files(), exports.manifest_entries())
+    assert tuples(verdicts, "verdict") == [("repeated",)] * 2
+
+
 def test_an_export_is_replaced_or_extended(spark, exports):
     exports.write(users(spark, 9).repartition(3), model.USERS, shard_size=2)
     exports.write(users(spark, 9).repartition(3), model.USERS, shard_size=None)
@@ -212,7 +252,7 @@ def test_an_export_is_replaced_or_extended(spark, exports):
     assert [content.count(b"\n") for content in first.values()] == [10]
     exports.write(users(spark, 0), model.USERS, append=True)
     header_only = csv_of(model.USERS).encode()
-    assert shard_contents(exports) == first | {"Users_part_00000002.csv": header_only}
+    assert shard_contents(exports) == first | {shard_name("Users", 2, 0, 1): header_only}
 
 
 def test_text_survives_export_for_any_csv_reader(spark, exports):
@@ -303,7 +343,7 @@ def test_a_manifest_describes_its_shards_and_exposes_later_edits(spark, exports)
             for (name, data), n in zip(shard_contents(exports).items(), (2, 1), strict=True)
         ],
     }
-    edited = next(Path(exports.path).rglob("Users_part_00000002.csv"))
+    edited = next(Path(exports.path).rglob(shard_name("Users", 1, 0, 2)))
     edited.write_bytes(edited.read_bytes().replace(b"u02", b"u99"))
     verdicts = manifests.verify_manifests(exports.files(), exports.manifest_entries())
     assert [verdict for *_, verdict in tuples(verdicts)] == ["ok", "digest_differs"]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 from pathlib import Path
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from leadlake import WarehouseStore, model
@@ -15,6 +18,7 @@ from leadlake.sources.landed import stream_landed
 from leadlake.sources.tables import StoredTable
 from leadlake.streaming import ingest, messages
 from leadlake.streaming.ingest import IncrementUpserts, await_all
+from leadlake.tasks import reply_times
 from tests.brute_force import Expected, extract_of
 from tests.hostile import LANDED_SCHEMAS, write_hostile_snapshot
 from tests.support import (
@@ -135,15 +139,17 @@ def test_hourly_counts_survive_a_stop_and_a_compaction(
     assert_same_rows(rows_of(volume.read()), run_sql(snapshot, plain_sql("stream_hourly_volume")))
 
 
-def test_reply_state_survives_a_stop_between_its_two_tables(
-    spark, snapshot, feed_in_thirds, tmp_path
-):
+def test_reply_state_survives_a_stop_and_a_compaction(spark, snapshot, tmp_path):
+    rows = sorted(read_rows(snapshot / "message_feed.parquet"), key=lambda row: row["feed_no"])
+    source = land(tmp_path / "feed", "message_feed", rows[:500])
+    feed = stream_landed(spark, source, model.FEED_SCHEMA, files_per_batch=1)
     replies = messages.ReplyState(spark, str(tmp_path / "replies"))
-    with stopping_at(StoredTable, "upsert", 2):
-        await_all(replies.start(feed_in_thirds))
+    await_all(*replies.start(feed))
+    land(tmp_path / "feed", "message_feed", rows[450:1000], rows[1000:])
+    with stopping_at(StoredTable, "upsert"):
+        await_all(*replies.start(feed))
     replies.state.compact()
-    replies.openers.compact()
-    await_all(replies.start(feed_in_thirds))
+    await_all(*replies.start(feed))
     assert_same_rows(
         rows_of(replies.state.read()), run_sql(snapshot, plain_sql("stream_reply_state"))
     )
@@ -157,6 +163,52 @@ def test_a_late_inbound_message_turns_an_earlier_outbound_one_into_the_answer(sp
     replies, answers = messages.ReplyState(spark, str(tmp_path / "replies")), []
     for chunk in (sent("outbound", 9, 7, 5), sent("inbound", 1), sent("inbound", 8)):
         source = land(tmp_path / "feed", "message_feed", chunk)
-        await_all(replies.start(stream_landed(spark, source, model.FEED_SCHEMA)))
+        await_all(*replies.start(stream_landed(spark, source, model.FEED_SCHEMA)))
         answers.append(tuples(replies.state.read(), "first_outbound_after_utc", "is_waiting"))
     assert answers == [[], [(None, True)], [(ago(hours=7), True)]]
+
+
+def test_a_batch_touches_only_the_state_of_its_own_conversations(spark, tmp_path):
+    def chunk(conversations: range) -> list[dict]:
+        row = {"direction": "inbound", "date_added_utc": ago(hours=1)}
+        return [row | {"conversation_id": f"v{number}"} for number in conversations]
+
+    replies = messages.ReplyState(spark, str(tmp_path / "replies"))
+    for size in (90, 2):
+        source = land(tmp_path / "feed", "message_feed", chunk(range(size)))
+        queries = replies.start(stream_landed(spark, source, model.FEED_SCHEMA))
+        await_all(*queries)
+    stores = [query.lastProgress.stateOperators[0] for query in queries]
+    assert [(store.numRowsTotal, store.numRowsUpdated) for store in stores] == [(90, 2)] * 2
+
+
+def test_an_automated_line_is_reduced_before_the_shuffle():
+    line = pd.DataFrame({"conversation_id": "hot", "micros": range(10_000)})
+    (kept,) = reply_times.drop_settled([line.assign(is_inbound=line["micros"] % 3 == 2)])
+    assert kept["micros"].tolist() == [0, 1, 2, 3, 9_998, 9_999]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_two_levels_of_state_give_the_first_answer_after_every_message(seed):
+    rng, states, seen = random.Random(seed), {}, {True: [], False: []}
+
+    def through(remember, key: tuple, batch: pd.DataFrame) -> pd.DataFrame:
+        state = SimpleNamespace(exists=key in states, get=states.get(key))
+        state.update = lambda value: states.update({key: value})
+        return next(remember(key, [batch], state))
+
+    for step in range(60):
+        is_inbound = step > 15 and rng.random() < 0.3
+        micros = rng.randrange(-8, 60 - step * is_inbound) * reply_times.HOUR_MICROS // 8
+        seen[is_inbound].append(micros)
+        times = {"inbound": [micros] * is_inbound, "outbound": [micros] * (not is_inbound)}
+        hour = ("v", micros // reply_times.HOUR_MICROS)
+        of_hour = through(reply_times.remember_hour, hour, pd.DataFrame([times]))
+        reported = through(reply_times.remember_conversation, ("v",), of_hour).iloc[0]
+        if seen[True]:
+            found, expected = (
+                min((sent for sent in outbound if sent > min(seen[True])), default=None)
+                for outbound in (reported["outbound"], seen[False])
+            )
+            assert (min(reported["inbound"]), found) == (min(seen[True]), expected)
+        assert len(states["v",][1]) <= 11
