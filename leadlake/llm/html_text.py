@@ -9,7 +9,7 @@ same content are sorted as one, so that no number of them crowds out a page's ot
 
 Differencing cannot see what changes from page to page, such as reader comments and rotating
 adverts, and needs a second page of the host. So lines that the markup itself sets apart from the
-article are deleted as well.
+article are deleted as well. Neither way ever takes what holds most of a page's main text.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
-from itertools import chain, islice
+from itertools import chain, filterfalse, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -38,7 +38,11 @@ from leadlake.session import Staged, stage
 PARTNERS = 6
 # Articles may share a line by chance, so inside one it takes this many partners, all agreeing.
 PARTNERS_FOR_ARTICLE = 4
+# Partners are sought among this many distinct pages on either side, in the order of their paths.
+NEIGHBOURHOOD = 24
 PAGES_PER_RUN = 256
+# Where no markup names the main text, lines of this length count as its prose.
+PROSE_CHARS = 20
 
 # Where a line stands, as far as the markup tells.
 HIDDEN, FURNITURE, FORM, UNMARKED, MAIN, ARTICLE = range(6)
@@ -68,6 +72,9 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sidebar social
     sponsor sponsored subscribe""".split()
 )
+# Words that say nothing about an element's content.
+LAYOUT_WORDS = frozenset("area bar block box buttons container links list posts section".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -79,44 +86,103 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
-def _zone_inside(tag: str, attribute_text: str, outer: int) -> int:
-    """The zone of an element's content, given the zone that the element stands in."""
+def _is_named_furniture(attributes: dict[str, str], outer: int) -> bool:
+    for key in ("class", "id", "role"):
+        for name in attributes.get(key, "").split():
+            words = re.findall("[a-z]+", name) or [""]
+            describes_layout = words[0] in ("has", "no", "with", "tag", "category")
+            # In a text, an id such as "related-work" is an anchor that was made from a heading.
+            own_words = set(words) - FURNITURE_WORDS - LAYOUT_WORDS
+            is_anchor = key == "id" and outer >= MAIN and own_words
+            if FURNITURE_WORDS & {words[0], words[-1]} and not (describes_layout or is_anchor):
+                return True
+    return False
+
+
+def _zone_inside(tag: str, attribute_text: str, outer: int, trusted: bool) -> tuple[int, bool]:
+    """The zone of an element's content, and whether that is only a guess from a name or a form.
+
+    No such guess is made about an element that is ``trusted``.
+    """
     if outer == HIDDEN or tag in HIDDEN_TAGS:
-        return HIDDEN
+        return HIDDEN, False
+    attributes = {}
     if attribute_text and tag not in ("html", "body"):
         found = _ATTRIBUTE.findall(attribute_text.lower())
         attributes = {name: "".join(value) for name, *value in found}
         if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-            return HIDDEN
-        if tag == "main" or attributes.get("role") == "main":
-            return max(outer, MAIN)
-        for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-            words = re.findall("[a-z]+", name) or [""]
-            describes_layout = words[0] in ("has", "no", "with", "tag", "category")
-            if not describes_layout and FURNITURE_WORDS.intersection((words[0], words[-1])):
-                return FURNITURE if tag in BLOCK_TAGS else HIDDEN
-    if tag == "main":
-        return max(outer, MAIN)
-    if outer == FURNITURE or tag in FURNITURE_TAGS or (tag == "header" and outer < MAIN):
-        return FURNITURE
-    return {"article": ARTICLE, "form": FORM}.get(tag, outer)
+            return HIDDEN, False
+    if tag == "main" or attributes.get("role") == "main":
+        return max(outer, MAIN), False
+    if tag in FURNITURE_TAGS or (tag == "header" and outer == UNMARKED):
+        return FURNITURE, False
+    if not trusted and tag not in HEADING_TAGS:
+        if attributes and _is_named_furniture(attributes, outer):
+            return (FURNITURE, True) if tag in BLOCK_TAGS else (HIDDEN, False)
+        if tag == "form":
+            return FORM, True
+    return ARTICLE if tag == "article" and outer != FURNITURE else outer, False
+
+
+class _Line(NamedTuple):
+    text: str
+    zone: int
+    is_title: bool
+    # The number of the nearest element that is only guessed to be no content; 0 if there is none.
+    guess: int
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
     """The visible blocks of text of a page, in order, each with its zone. Any text is accepted."""
-    lines: list[tuple[str, int]] = []
+    parts = _MARKUP.split(html) + [None] * 4
+    lines, n_articles, enclosing = _read_lines(parts, set())
+    if trusted := _holders_of_main_text(lines, enclosing):
+        lines, n_articles, _ = _read_lines(parts, trusted)
+
+    def size(zone: int) -> int:
+        return sum(len(line.text) for line in lines if line.zone == zone)
+
+    # Several articles, or a slight one without the title, are teasers beside the real text.
+    has_title = any(line.is_title and line.zone == ARTICLE for line in lines)
+    is_story = n_articles == 1 and (has_title or 2 * size(ARTICLE) > size(UNMARKED))
+    outside = FURNITURE if is_story or size(MAIN) else UNMARKED
+    return [(text, outside if zone == UNMARKED else zone) for text, zone, *_ in lines]
+
+
+def _holders_of_main_text(lines: list[_Line], enclosing: dict[int, int]) -> set[int]:
+    """The elements that were wrongly guessed to be no content, as little is left without them."""
+    held = Counter()
+    for line in lines:
+        if line.guess:
+            held[line.guess] += len(line.text)
+    if not held or any(line.zone == ARTICLE for line in lines):
+        return set()
+    ((guess, size),) = held.most_common(1)
+    left = sum(len(line.text) for line in lines if line.zone >= UNMARKED)
+    has_title = any(line.is_title and line.guess == guess for line in lines)
+    holders = set()
+    while guess and size > left * (1 if has_title else 10):
+        holders.add(guess)
+        guess = enclosing[guess]
+    return holders
+
+
+def _read_lines(parts: list, trusted: set[int]) -> tuple[list[_Line], int, dict[int, int]]:
+    """The lines of a split page, its number of articles, and the guess around each guess."""
+    lines: list[_Line] = []
     pieces: list[str] = []
-    # The open elements: tag, zone, and the depth of the nearest block at or above them.
-    stack = [("", UNMARKED, 0)]
+    # The open elements: tag, zone, the depth of the nearest block at or above them, and the guess.
+    stack = [("", UNMARKED, 0, 0)]
     n_open: Counter[str] = Counter()
-    n_articles, only_links = 0, True
+    n_articles, only_links, enclosing = 0, True, {}
 
     def end_line() -> None:
         nonlocal only_links
         if text := " ".join("".join(pieces).split()):
-            block, zone, _ = stack[stack[-1][2]]
-            is_menu = only_links and zone in (UNMARKED, MAIN) and block != "h1"
-            lines.append((text, FURNITURE if is_menu else zone))
+            block, zone, _, guess = stack[stack[-1][2]]
+            if only_links and zone != ARTICLE and block != "h1":
+                zone, guess = FURNITURE, 0
+            lines.append(_Line(text, zone, block == "h1", guess))
         pieces.clear()
         only_links = True
 
@@ -128,8 +194,8 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             closed = stack.pop()[0]
             n_open[closed] -= 1
 
-    parts = _MARKUP.split(html) + [None] * 4
-    for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+    elements = zip(parts[::5], parts[2::5], parts[3::5], parts[4::5])
+    for number, (text, is_end, tag, attributes) in enumerate(elements, start=1):
         if text and stack[-1][1] != HIDDEN:
             pieces.append(_decode_references(text) if "&" in text else text)
             only_links = only_links and (n_open["a"] > 0 or not any(map(str.isalnum, text)))
@@ -146,17 +212,20 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         while tag in ENDED_BY.get(block := stack[stack[-1][2]][0], ()):
             close(block)
         if tag not in VOID_TAGS and (is_block or not attributes.endswith("/")):
-            _, outer, block_depth = stack[-1]
-            zone = _zone_inside(tag, attributes, outer)
+            _, outer, block_depth, guess = stack[-1]
+            is_trusted = number in trusted or n_open["pre"] > 0 or n_open["code"] > 0
+            zone, is_guess = _zone_inside(tag, attributes, outer, is_trusted)
+            if is_guess and outer == FURNITURE and not guess:
+                zone = FURNITURE
+            elif is_guess:
+                enclosing[number], guess, zone = guess, number, min(zone, outer)
+            elif zone != outer or tag in FURNITURE_TAGS:
+                guess = 0
             n_articles += zone == ARTICLE and outer != ARTICLE
-            stack.append((tag, zone, len(stack) if is_block else block_depth))
+            stack.append((tag, zone, len(stack) if is_block else block_depth, guess))
             n_open[tag] += 1
     end_line()
-
-    # Several articles are a list of teasers, which says nothing about the text around them.
-    if n_articles == 1 or any(zone == MAIN for _, zone in lines):
-        return [(text, FURNITURE if zone == UNMARKED else zone) for text, zone in lines]
-    return lines
+    return lines, n_articles, enclosing
 
 
 def _decode_references(text: str) -> str:
@@ -214,7 +283,7 @@ def content_digest(lines: list[tuple[str, int]]) -> bytes:
 
 
 def nearest_first(outlines: list[Outline], at: int) -> Iterator[Outline]:
-    """The other pages of a page's host, those whose paths begin most like its own first.
+    """A page's neighbourhood on its host, those whose paths begin most like its own first.
 
     The outlines are sorted by host and path, so the likeness only falls towards either side.
     """
@@ -226,18 +295,18 @@ def nearest_first(outlines: list[Outline], at: int) -> Iterator[Outline]:
                 return
             yield -len(commonprefix([page.path, outlines[place].path])), abs(place - at), place
 
-    for *_, place in heapq.merge(side(range(at - 1, -1, -1)), side(range(at + 1, len(outlines)))):
+    before, after = range(at - 1, -1, -1), range(at + 1, len(outlines))
+    for *_, place in heapq.merge(side(before[:NEIGHBOURHOOD]), side(after[:NEIGHBOURHOOD])):
         yield outlines[place]
 
 
 def template_lines(page: Outline, neighbours: Iterable[Outline], partners: int) -> list[int]:
     """The lines that a page shares with its template, numbered among those that are no furniture.
 
-    ``neighbours`` come nearest first. One that is a copy of the page is passed over for the next:
-    one that shares all of the page's text, or most of the text that the nearest others do not all
-    have as well. A template puts its lines at fixed places, so a line of a marked article goes only
-    if every partner has it equally far from the start of its own article, or every partner equally
-    far from the end.
+    ``neighbours`` come nearest first. A version of the page is passed over for the next. That is
+    one that has most of its main text, or of the text that the nearest others do not all have as
+    well. A template has its lines at fixed places, so a marked article loses a line only if every
+    partner has it equally far from the start of its own article, or equally far from the end.
     """
     content = [place for place, zone in enumerate(page.zones) if zone >= UNMARKED]
     if not content:
@@ -246,8 +315,16 @@ def template_lines(page: Outline, neighbours: Iterable[Outline], partners: int)
     def size(places: set[int]) -> int:
         return sum(page.sizes[place] for place in places)
 
+    marked = {place for place in content if page.zones[place] > UNMARKED}
+    body = marked | {place for place in content if page.sizes[place] >= PROSE_CHARS}
+
+    def is_version(other: Outline) -> bool:
+        theirs = set(other.hashes)
+        return 2 * size({place for place in body if page.hashes[place] in theirs}) > size(body)
+
     # Aligning is costly, so a further neighbour is aligned only when a copy has to be replaced.
-    alignments = ((other, set(shared_lines(page.hashes, other.hashes))) for other in neighbours)
+    others = filterfalse(is_version, neighbours)
+    alignments = ((other, set(shared_lines(page.hashes, other.hashes))) for other in others)
     differing = ((other, shared) for other, shared in alignments if not shared.issuperset(content))
     nearest = list(islice(differing, partners))
     if not nearest:
@@ -284,14 +361,17 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per row of ``pages`` (``page_id, url, html``): ``page_id, url, text``.
 
-    The text has one line per block, with references decoded and white space collapsed. It is empty
-    if the html is null or nothing is left. A page is compared with up to ``partners`` others: of
-    the pages in its run that are no copies of it, those whose paths begin most like its own. A page
-    without a host, or alone on it, loses only what its markup sets apart. Pages of a host with the
-    same content count as one, at the first of their paths. Ids and other columns play no part.
+    The text has one line per block, with references decoded and white space collapsed, however
+    long the page. It is empty if the html is null or nothing is left, and no pages give no rows.
+
+    A page is compared with up to ``partners`` others: of those in its neighbourhood that are no
+    versions of it, the ones whose paths begin most like its own. Among equals, the closer in
+    the order of paths comes first, then the earlier. A page without partners loses only what its
+    markup sets apart. Pages of a host with the same content, repeated rows too, count as one, at
+    the first of their paths. Other hosts, ``pages_per_run``, ids and other columns play no part.
     """
-    if not 0 < partners <= pages_per_run:
-        raise ValueError("partners must lie between 1 and pages_per_run")
+    if min(partners, pages_per_run) < 1:
+        raise ValueError("partners and pages_per_run must be at least 1")
 
     def parse(htmls: pa.Array):
         raw = htmls.cast(pa.binary()).fill_null(b"")
@@ -347,7 +427,7 @@ def extract_main_text(
     # A page near the end of a run is also lent to the next run, as a neighbour only.
     ranked = number_rows(outlines, ["host", "path", "page"], "rank")
     first_run, own_run, last_run = (
-        F.floor((F.col("rank") + shift) / pages_per_run) for shift in (-partners, 0, partners)
+        F.floor((F.col("rank") + side * NEIGHBOURHOOD) / pages_per_run) for side in (-1, 0, 1)
     )
     deletions = stage(
         ranked.withColumn("run", F.explode(F.sequence(first_run, last_run)))
@@ -368,6 +448,9 @@ def extract_main_text(
         .select("page_id", "url", "host", "content.*")
         .select("page_id", "url", page, "text")
     )
+    if not deletions.is_small:
+        # A sliced join reads its rows twice, and parsing them costs more than storing them.
+        texts = stage(texts).rows
     shortened = let(F.split("text", "\n"), without_deleted)
     text = F.when(F.col("deleted").isNull(), F.col("text")).otherwise(shortened)
     joined = join_hot_keys(texts, deletions, "page", ["page_id"], "left")

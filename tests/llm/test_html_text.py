@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from functools import cache
 from html import unescape
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -28,6 +29,14 @@ BY_MARKUP = {
     "<form><main><p>Text</main></form>": "Text",
     "<article><p>Cut off in a <a href='": "Cut off in a",
     "</div></p>Text<script>never closed": "Text",
+    '<div class="right-sidebar"><article>The story<div class="ad">Buy</div></article>': "The story",
+    '<article class="post comments-open"><h1>Title</h1>Story<p class="comment">No': "Title\nStory",
+    "<form><nav>Home</nav><div>Text</div></form>": "Text",
+    '<article><h2 id="related-work">Work</h2><section id="social-policy">Policy': "Work\nPolicy",
+    '<article>Text<div id="related-posts">More</div></article>': "Text",
+    '<pre>x = 1 <span class="hljs-comment"># one</span></pre>': "x = 1 # one",
+    "<p>A long story of its own<article>Teaser</article>": "A long story of its own\nTeaser",
+    '<nav><div class="menu">Nothing but a menu</div></nav>': "",
 }
 PIECES = [*"<>/&#;='\" a1", "<p", "</p>", "<!--", "<script", "<li>", "<nav>", "<article>", "\0"]
 
@@ -124,6 +133,22 @@ def test_versions_of_an_article_give_way_to_further_pages(spark):
     assert tuples(texts, "page_id", "text") == list(enumerate(articles.values()))
 
 
+def test_any_number_of_near_copies_keep_their_article_whatever_the_runs(spark):
+    story, rows = prose(0, 200), []
+    for tag, n_versions in product(["main", "div"], [2, 7, 300]):
+        site = f"{tag}{n_versions}.test"
+        for n in range(n_versions):
+            blocks = "<p>".join(["", *story.split("\n"), f"Viewed {n} times"])
+            html = f"Open daily<{tag}>{blocks}</{tag}>"
+            rows.append((len(rows), f"https://{site}/a?v={n}", html))
+        rows += [(None, f"https://{site}/b{n}", unmarked_page(site, prose(n, 40))) for n in (1, 2)]
+    pages = table_of(spark, "pages", rows)
+    found = tuples(html_text.extract_main_text(pages))
+    assert all(f"{story}\nViewed" in text for page_id, _, text in found if page_id is not None)
+    alone = html_text.extract_main_text(pages.where("url LIKE '%div300%'"), pages_per_run=5)
+    assert tuples(alone) == [row for row in found if "div300" in row[1]]
+
+
 def test_a_template_of_very_many_lines_goes_whole(spark):
     template = "".join(f"<p>entry {n}" for n in range(100_000))
     rows = [(n, f"https://a.test/{n}", f"<p>Story {n}{template}") for n in range(3)]
