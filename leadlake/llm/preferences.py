@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.ranking import number_rows
-from leadlake.session import Staged, stage
+from leadlake.session import stage
 
 TURNS_PER_ROW = 1024
 # How much of their texts orders the turns that share a number and a role. A hash decides the rest.
@@ -70,7 +70,7 @@ def _turn_order(turn: Column) -> Column:
 
 
 def _parts_by_rank(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Cut sides into parts by counting their turns, for pairs whose turn numbers repeat."""
+    """Cut sides into parts by counting their turns, however those are numbered."""
     ordered = turns.distinct().withColumn("order", _turn_order(F.col("turn")))
     ranked = number_rows(ordered, ["conv_id", "is_chosen", "order"], "rank")
     ranked = ranked.withColumn("side", F.struct("conv_id", "is_chosen"))
@@ -87,19 +87,18 @@ def format_preferences(
 ) -> DataFrame:
     """Format the two sides of each ``conv_id``, given as rows of ``is_chosen, turn, role, text``.
 
-    The columns are ``conv_id, part, prompt_turns, prompt, chosen, rejected, chosen_mask,
-    rejected_mask, trainable``. A pair is one row, unless its turn numbers reach ``turns_per_row``
-    or a side has more turns than that. Then it goes on in further parts, whose strings give the
-    whole when joined in order, so that no conversation has to fit into one task. ``trainable``
-    tells whether both completions of the row have something to learn from; two equal conversations
-    are all prompt.
+    The columns are ``conv_id, part, n_parts, prompt_turns, prompt, chosen, rejected, chosen_mask,
+    rejected_mask, trainable``. A pair is one row, unless a side has over ``turns_per_row`` turns.
+    Then it goes on in further parts, whose strings give the whole when joined in order, so that no
+    conversation has to fit into one task. A row is ``trainable`` if it is a whole pair and both its
+    completions have something to learn from; two equal conversations are all prompt.
 
     Turns are equal if their numbers, roles and texts are. A null number counts as 0, a null role as
     the template's default, and a null text as empty. Repeated turns count once, and different
     turns with one number are ordered by role, then by how their texts begin, then by a hash. A side
     that is missing has no turns. Turns without a ``conv_id`` or a side cannot be paired and are
-    left out. Other columns are ignored. Texts are rendered as they are; the masks come from
-    lengths, so markers inside a text do not shift them.
+    left out. Other columns are ignored, and an empty table gives an empty one. Texts of any length
+    are rendered as they are; the masks come from lengths, so markers in a text do not shift them.
     """
     if turns_per_row < 1:
         raise ValueError("turns_per_row must be at least 1")
@@ -109,25 +108,19 @@ def format_preferences(
         F.coalesce("role", F.lit(template.default_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     ).alias("turn")
-    part = F.floor(number / turns_per_row).alias("part")
+    part = F.lit(0).cast("long").alias("part")
     turns = conversations.select("conv_id", part, turn, "is_chosen").where(
         F.col("conv_id").isNotNull() & F.col("is_chosen").isNotNull()
     )
 
     longer_side = F.greatest(F.count_if("is_chosen"), F.count_if(~F.col("is_chosen")))
-    long_pairs = stage(
-        turns.groupBy("conv_id", "part")
-        .agg((longer_side > turns_per_row).alias("crowded"))
-        .where((F.col("part") != 0) | F.col("crowded"))
-        .groupBy("conv_id")
-        .agg(F.bool_or("crowded").alias("crowded"))
-    )
-    (n_crowded,) = long_pairs.measure(F.count_if("crowded"))
-    if n_crowded:
-        crowded = Staged(long_pairs.rows.where(F.col("crowded")).select("conv_id"), n_crowded)
-        tied = join_hot_keys(turns, crowded, "conv_id", ["turn"], "left_semi")
-        others = join_hot_keys(turns, crowded, "conv_id", ["turn"], "left_anti")
-        turns = others.unionByName(_parts_by_rank(tied, turns_per_row))
+    sizes = turns.groupBy("conv_id").agg(longer_side.alias("turns"))
+    long_ids = stage(sizes.where(F.col("turns") > turns_per_row).select("conv_id"))
+    long_turns = turns.limit(0)
+    if long_ids.count:
+        uncut = join_hot_keys(turns, long_ids, "conv_id", ["turn"], "left_semi")
+        long_turns = _parts_by_rank(uncut, turns_per_row)
+        turns = join_hot_keys(turns, long_ids, "conv_id", ["turn"], "left_anti").union(long_turns)
 
     def both_sides(turns: DataFrame, value: Column) -> DataFrame:
         return turns.groupBy("conv_id", "part").agg(
@@ -140,17 +133,14 @@ def format_preferences(
         return F.sort_array(keyed)["turn"]
 
     # For a pair of several parts, digests suffice to find the part in which its sides first differ.
-    long_ids = long_pairs.select("conv_id")
-    long_turns = join_hot_keys(turns, long_ids, "conv_id", ["part"], "left_semi")
     digest = F.unhex(F.md5(F.to_json("turn")))
     differs = (F.sort_array("chosen") != F.sort_array("rejected")).alias("differs")
     outline = stage(both_sides(long_turns, digest).select("conv_id", "part", differs)).rows
-    forks = outline.where(F.col("differs")).groupBy("conv_id").agg(F.min("part").alias("fork"))
-    after_fork = stage(
-        join_hot_keys(outline, forks, "conv_id", ["part"])
-        .where(F.col("part") > F.col("fork"))
-        .select("conv_id", "part", F.lit(0).alias("prompt_turns"))
-    )
+    fork = F.min(F.when(F.col("differs"), F.col("part"))).alias("fork")
+    forks = outline.groupBy("conv_id").agg(fork, F.count("*").alias("n_parts"))
+    no_prompt = F.when(F.col("part") > F.col("fork"), 0).alias("prompt_turns")
+    placed = join_hot_keys(outline, forks, "conv_id", ["part"])
+    long_parts = stage(placed.select("conv_id", "part", "n_parts", no_prompt))
 
     agreements = F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b))
     common_turns = (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
@@ -158,7 +148,8 @@ def format_preferences(
     divided = (
         both_sides(turns, F.col("turn"))
         .withColumns({side: in_order(side) for side in ("chosen", "rejected")})
-        .join(after_fork.rows, ["conv_id", "part"], "left")
+        .join(long_parts.rows, ["conv_id", "part"], "left")
+        .fillna(1, "n_parts")
         .withColumn("prompt_turns", F.coalesce("prompt_turns", common_turns))
         .withColumns(
             {
@@ -168,10 +159,12 @@ def format_preferences(
             }
         )
     )
+    has_answers = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
     return divided.select(
         "conv_id",
         "part",
+        "n_parts",
         "prompt_turns",
         *(template.render(F.col(name)).alias(name) for name in ("prompt", "chosen", "rejected")),
         *(template.mask(F.col(side)).alias(f"{side}_mask") for side in ("chosen", "rejected")),
-    ).withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+    ).withColumn("trainable", (F.col("n_parts") == 1) & has_answers)

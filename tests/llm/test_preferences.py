@@ -98,6 +98,21 @@ def test_turns_that_share_a_number_are_spread_over_parts(spark, sliced_joins, nu
     assert joined[0] == "".join(f"[user:{text}]" for text in texts[:11])
 
 
+def test_only_a_whole_pair_is_trainable_however_its_turns_are_numbered(spark):
+    def side(answer: str) -> list[tuple]:
+        chats = {1: (1_000, 2_000), 2: (-1, 0), 3: (0, 1, 2)}
+        asked = [(key, n, "user", "Q") for key, numbers in chats.items() for n in numbers[:-1]]
+        return asked + [(key, numbers[-1], "assistant", answer) for key, numbers in chats.items()]
+
+    pairs = formatted(spark, side("good"), side("bad"), template=SHORT, turns_per_row=2)
+    assert tuples(pairs, "conv_id", "part", "n_parts", "prompt", "trainable") == [
+        (1, 0, 1, "[user:Q]", True),
+        (2, 0, 1, "[user:Q]", True),
+        (3, 0, 2, "[user:Q][user:Q]", False),
+        (3, 1, 2, "", False),
+    ]
+
+
 def test_odd_turns(spark):
     long_text = "x" * 1_000_000
     chosen = [(None, 0, "user", "lost"), (1, None, None, None), (2, 0, "assistant", long_text)]
