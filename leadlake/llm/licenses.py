@@ -210,6 +210,8 @@ class Automaton:
             loop = self._joined([self._chain(state, [ANY_WORD] * least)[-1]])
             self._steps[loop].append((ANY_WORD, loop))
             return loop
+        if re.search(r"[\\\[\](){}?*+^$]", pattern):
+            raise ValueError(f"a region takes plain wordings or a number of words, not {pattern}")
         wordings = map(self._numbered, pattern.split("|"))
         return self._joined([self._chain(state, words)[-1] for words in wordings])
 
@@ -250,6 +252,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     A match is ``label, kind, first_word, last_word``, with words counted from 0, and the score is
     the greatest ``CONFIDENCE`` among them, or 0. Matches of different templates may overlap. A null
     text has no words. Repeated rows and other columns stay as they are.
+
+    A text of any length is scanned whole, and an empty table gives an empty one.
     """
     vocabulary: dict[str, int] = {}
     automata = [(template, Automaton(template.markup, vocabulary)) for template in templates]

@@ -115,6 +115,12 @@ def test_faulty_markup_is_refused(markup):
         licenses.Automaton(markup, {})
 
 
+@pytest.mark.parametrize("pattern", ["[0-9]{4}", "Materials?", "(a|b) c", r"\d+"])
+def test_a_pattern_that_would_be_misread_is_refused(pattern):
+    with pytest.raises(ValueError, match="plain wordings"):
+        licenses.Automaton(f'since <<var;name="year";match="{pattern}">>', {})
+
+
 def test_only_optional_and_replaceable_wording_may_differ(spark, tmp_path):
     found = licenses.license_findings(spark, write_tables(tmp_path, documents=enumerate(LABELS)))
     assert [row[1:] for row in tuples(found, "doc_id", "labels", "score")] == list(LABELS.values())
