@@ -14,6 +14,9 @@ of them to the tables of a folder. Nothing else in the library imports this pack
 ``decontamination``       benchmark passages, by a positional inverted index
 ``preferences``           chosen and rejected conversations as prompt and masked completions
 ``bpe``                   token ids and back, by byte-level byte-pair encoding
+``sentence_pieces``       SentencePiece ids and back, by a table of distinct chunks
+``collocations``          frequent phrases and their tightness, by Rabin-Karp fingerprints
+``conversation_repair``   the cheapest edits that make a chat well formed, by block tables
 ========================  ======================================================================
 """
 

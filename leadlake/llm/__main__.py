@@ -6,6 +6,7 @@
 Most jobs read ``documents.parquet``. ``toxicity`` also reads ``labels``, and ``contamination`` also
 reads ``benchmark``. ``page-texts`` reads ``pages``, and ``urls`` reads ``pages`` and a
 ``block_list`` of URLs. ``preferences`` reads the turns of both sides from ``preferences``.
+``repaired-chats`` and ``chat-faults`` read ``conversations``.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark.sql import SparkSession
 
 from leadlake.llm import (
     bpe,
+    collocations,
+    conversation_repair,
     decontamination,
     exact_dedup,
     html_text,
     licenses,
     line_dedup,
+    sentence_pieces,
     simhash,
     toxicity,
 )
@@ -38,6 +42,11 @@ JOBS = {
     "repeated-lines": line_dedup.deduplicated_lines,
     "near-copies": simhash.simhash_components,
     "contamination": decontamination.benchmark_overlap,
+    "collocations": collocations.top_collocations,
+}
+CHAT_JOBS = {
+    "repaired-chats": conversation_repair.repaired_turns,
+    "chat-faults": conversation_repair.repair_report,
 }
 
 
@@ -47,10 +56,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         description=__doc__,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=[*JOBS, "urls", "preferences", "tokens"])
+    jobs = [*JOBS, *CHAT_JOBS, "urls", "preferences", "tokens", "pieces"]
+    parser.add_argument("job", choices=jobs)
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("output_dir", help="a new folder for the result")
     parser.add_argument("--ranks", help="tokens: the vocabulary, as a .tiktoken file")
+    parser.add_argument("--model", help="pieces: the SentencePiece .model file")
     parser.add_argument(
         "--rule",
         nargs=3,
@@ -62,6 +73,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if args.job == "tokens" and not args.ranks:
         parser.error("tokens needs --ranks")
+    if args.job == "pieces" and not args.model:
+        parser.error("pieces needs --model")
     if any(verdict not in ("allow", "block") for verdict, _, _ in args.rule):
         parser.error("a rule's verdict must be allow or block")
 
@@ -77,6 +90,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         docs = spark.read.parquet(f"{args.data_dir}/documents.parquet")
         result = bpe.encode_with_digests(docs, bpe.Tokenizer.from_file(args.ranks))
+    elif args.job == "pieces":
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        docs = spark.read.parquet(f"{args.data_dir}/documents.parquet")
+        model = sentence_pieces.PieceModel.from_file(args.model)
+        result = sentence_pieces.encode_with_digests(docs, model)
+    elif args.job in CHAT_JOBS:
+        turns = spark.read.parquet(f"{args.data_dir}/conversations.parquet")
+        result = CHAT_JOBS[args.job](conversation_repair.repair_segments(turns))
     else:
         result = JOBS[args.job](spark, args.data_dir)
     result.write.parquet(args.output_dir)

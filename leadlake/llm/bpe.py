@@ -183,6 +183,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null text encodes like an empty one, to no ids, and bytes that are not UTF-8 count as U+FFFD.
     There are no special tokens. Every row stays, repeated or not, and other columns pass through
     unless they have the name of a new one.
+
+    A text of any length is encoded whole, and an empty table gives an empty one.
     """
 
     @F.arrow_udf("array<int>")

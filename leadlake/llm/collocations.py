@@ -159,7 +159,8 @@ def _spell_out(block: pa.Table, found: pa.Table, max_words: int, n_lots: int) ->
     pointers, counts = parcels.unwrap(found) if found.num_rows else np.zeros((2, 0), np.int64)
     starts, further = np.divmod(pointers % 2**_POINTER_BITS, max_words)
     words, _ = _words(zstandard.decompress(block["text"][0].as_py()))
-    lists = pa.ListArray.from_arrays(offsets_of(further + 1), words.take(ranges(starts, further + 1)))
+    chosen = words.take(ranges(starts, further + 1))
+    lists = pa.ListArray.from_arrays(offsets_of(further + 1), chosen)
     phrases = pc.binary_join(lists, b" ")
 
     lot_of = (_hashes(phrases) % np.uint64(n_lots)).view(np.int64)
@@ -274,7 +275,11 @@ def mine_collocations(
     """
     counts = stage(frequent_phrases(docs, min_count, max_words, sizes))
     candidates = counts.rows.where(F.col("phrase").contains(" ")).select(
-        "lang", "phrase", F.split("phrase", " ").alias("words"), F.col("occurrences").alias("a"), "n"
+        "lang",
+        "phrase",
+        F.split("phrase", " ").alias("words"),
+        F.col("occurrences").alias("a"),
+        "n",
     )
     covers = candidates.select("lang", F.explode(_inner_phrases()).alias("phrase"), "a")
     fullest = covers.groupBy("lang", "phrase").agg(F.max("a").alias("covered"))
@@ -345,7 +350,7 @@ def _best_per_language(scored: Staged, top: int) -> DataFrame:
 
 
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language, the 2,000 tightest phrases of two to five words that occur 100 times or more."""
+    """Per language, the 2,000 tightest phrases of two to five words with 100 or more uses."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return mine_collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))
 

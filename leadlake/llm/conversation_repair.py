@@ -1,13 +1,13 @@
 """Repairing chats into an optional system turn and then user and assistant turns in strict pairs.
 
 The cheapest edits are a shortest path through an automaton of four states. What the rest of a chat
-costs from each state is a vector, and once its least entry is subtracted only a few such vectors can
+costs from each state is a vector, and once its least entry is subtracted only a few vectors can
 occur. So the effect of every block of four rows on every vector is tabulated beforehand, in the
 manner of the Four Russians, and a chat takes one lookup per block. Each block is then expanded
 backward into the vectors of its rows, so that tracing forward can take the first of equal edits.
 
 A chat too long for one task is cut into segments. The same tables say what a segment does to any
-vector and any state, so only these summaries are chained, and each segment is repaired where it lies.
+vector and state, so only these summaries are chained, and each segment is repaired where it lies.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ LEGAL_NEIGHBOURS = ("su", "ua", "au")
 WHITE_SPACE = " \t\n\v\f\r"
 SENTENCE_ENDS = (".", "!", "?")
 
-# The states, and for each the role that is due, the state after it, and the turns that it still owes.
+# The states, and for each the role that is due, the state after it, and the turns still owed.
 START, PROMPTED, ASKED, ANSWERED = STATES = range(4)
 DUE = ("user", "user", "assistant", "user")
 AFTER_DUE = (ASKED, ASKED, ANSWERED, ASKED)
@@ -282,7 +282,8 @@ def _cut_chats(rows: DataFrame, segment_rows: int) -> DataFrame:
     firsts = stage(copies.where(F.col("n") > 1).drop("n"))
     segments = stage(
         join_hot_keys(placed, firsts, "content", ["place"], "left")
-        .groupBy("chat", F.call_function("div", F.col("place"), F.lit(segment_rows)).alias("segment"))
+        .withColumn("segment", F.call_function("div", F.col("place"), F.lit(segment_rows)))
+        .groupBy("chat", "segment")
         .agg(_gathered_rows(F.col("place") > F.coalesce("first", "place")))
     ).rows
 
@@ -326,7 +327,8 @@ def _chained(summaries: DataFrame, order: Column, name: str, initial: int) -> Da
             yield batch.append_column(name, pa.array(values, pa.int32()))
 
     schema = StructType([*summaries.schema]).add(name, "integer")
-    return summaries.repartition("chat").sortWithinPartitions("chat", order).mapInArrow(chain, schema)
+    in_order = summaries.repartition("chat").sortWithinPartitions("chat", order)
+    return in_order.mapInArrow(chain, schema)
 
 
 def _repaired(segments: DataFrame) -> DataFrame:
@@ -421,7 +423,8 @@ def _join_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for at, segment in enumerate(batch.to_pylist()):
             if segment["is_first"]:
-                totals, audits, digest, joint = dict.fromkeys(MEASURES, 0), [], hashlib.sha256(), b""
+                totals, audits = dict.fromkeys(MEASURES, 0), []
+                digest, joint = hashlib.sha256(), b""
             totals = {name: total + segment[name] for name, total in totals.items()}
             audits.append(segment["audit"])
             if segment["text"]:

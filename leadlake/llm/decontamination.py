@@ -257,6 +257,9 @@ def measure_overlap(
     word, and one in ``one_in``, is hit. ``item_ids`` lists the items that occur, in order; one with
     a null id hits words but is not listed. Other columns are ignored. The index is built for this
     one search and then removed.
+
+    A null or empty text has no words, and one of any length is indexed whole. No documents give no
+    rows, and without benchmark items nothing is hit.
     """
     spark = docs.sparkSession
     result_path = scratch_folder(spark, "overlap")

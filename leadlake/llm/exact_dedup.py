@@ -59,6 +59,8 @@ def find_exact_copies(
 
     The bitmap errs only by letting a few more texts be digested, so neither its size nor the
     length of the prefix changes the result.
+
+    Texts of any length are compared whole, and an empty table gives an empty one.
     """
     length = F.coalesce(F.octet_length("text"), F.lit(0))
     prefix_hash = F.xxhash64(length, fold_case(F.substring("text", 1, prefix_chars)))

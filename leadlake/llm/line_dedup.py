@@ -126,6 +126,8 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     earliest in the document with the smallest id stays, so no line vanishes from the corpus. A null
     id comes after all others. Rows that agree in id and text are one document and get the same
     result. A null text stays null and has no lines; a text that is wholly repeated becomes blank.
+
+    A text of any length is chunked whole, and an empty table gives an empty one.
     """
     chunk_type = pa.struct(
         {"first": pa.int32(), "last": pa.int32(), "is_fringe": pa.bool_(), "hash": pa.int64()}

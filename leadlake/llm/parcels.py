@@ -26,7 +26,7 @@ BITS_PER_HOP = 12
 
 @dataclass(frozen=True)
 class Route:
-    """The way of records with keys below ``n_keys``, of which all but ``low_bits`` are the address."""
+    """The way of records with keys below ``n_keys``. All but ``low_bits`` are the address."""
 
     n_keys: int
     low_bits: int
@@ -75,7 +75,7 @@ def _wrap(records: np.ndarray, shift: int) -> pa.RecordBatch:
 
 
 def _pack(records: np.ndarray) -> bytes:
-    """The number of fields, each field's width and least value, and then the rest plane by plane."""
+    """The number of fields, each field's width and least value, and the rest plane by plane."""
     least = records.min(axis=1)
     rest = np.ascontiguousarray(records - least[:, None], "<i8")
     rest[0, 1:] = np.diff(rest[0])

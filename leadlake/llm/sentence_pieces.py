@@ -104,14 +104,14 @@ def split_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 class PieceModel:
-    """A byte-pair model with byte fallback that puts a marker before a text and keeps all spaces."""
+    """A byte-pair model with byte fallback that marks a text's start and keeps all its spaces."""
 
     def __init__(self, pieces: Sequence[Piece], begin_id: int, end_id: int, unknown_text: str):
         self.size, self.begin_id, self.end_id = len(pieces), begin_id, end_id
         self.kinds = np.array([piece.kind for piece in pieces], np.int8)
         self.byte_ids = np.flatnonzero(self.kinds == BYTE)
         if len(self.byte_ids) != 256 or set(self.kinds.tolist()) - {NORMAL, UNKNOWN, CONTROL, BYTE}:
-            raise ValueError("the model must have byte fallback, and no user-defined or unused piece")
+            raise ValueError("the model needs byte fallback, and no user-defined or unused piece")
         if any(MARKER in piece.text.lstrip(MARKER) for piece in pieces):
             raise ValueError("the model has pieces that cross from one word into the next")
 
@@ -144,7 +144,8 @@ class PieceModel:
         """Read a ``.model`` file. One that this class would encode differently is refused."""
         fields = list(_fields(Path(path).read_bytes()))
         trainer, normaliser = (dict(_fields(dict(fields)[number])) for number in (2, 3))
-        rules, marks_start, drops_spaces = (normaliser.get(*field) for field in [(2,), (3, 1), (4, 1)])
+        rules, marks_start = normaliser.get(2), normaliser.get(3, True)
+        drops_spaces = normaliser.get(4, True)
         if trainer.get(3) != BPE or rules or drops_spaces or not marks_start:
             raise ValueError("only byte-pair models that leave text as it is are supported")
         entries = (dict(_fields(entry)) for number, entry in fields if number == 1)
@@ -245,9 +246,10 @@ class PieceModel:
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids; null if it is null or has an id that is no piece's."""
         lengths = lists.value_lengths().fill_null(0).to_numpy()
-        ids, owners = lists.flatten().fill_null(-1).to_numpy(), np.repeat(range(len(lists)), lengths)
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        owners = np.repeat(np.arange(len(lists)), lengths)
         is_void, is_foreign = lists.is_null().to_numpy(False), (ids < 0) | (ids >= self.size)
-        is_void[owners[is_foreign].astype(np.int64)] = True
+        is_void[owners[is_foreign]] = True
         ids = np.where(is_foreign, self.end_id, ids)
 
         # Bytes do not join into a character across a control id, so stretches end there too.
@@ -304,7 +306,7 @@ def encode(docs: DataFrame, model: PieceModel, shared_chunks: int = SHARED_CHUNK
     """Add ``token_ids``, with the begin and end ids, and ``n_tokens`` for each row's ``text``.
 
     A text is encoded whole, however long. A null text counts as empty and gets just those two ids,
-    and each byte that is not UTF-8 counts as U+FFFD. Of pairs with equal scores the leftmost merges.
+    and each byte that is not UTF-8 counts as U+FFFD. Of equally good pairs the leftmost merges.
     Every row stays, repeated or not, so an empty table gives an empty one. Other columns pass
     through unless they have the name of a new one. ``shared_chunks`` never changes an id.
     """

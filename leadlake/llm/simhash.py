@@ -181,6 +181,8 @@ def find_near_copies(
     other. ``component_id`` is the smallest id in the document's group, and ``kept`` marks that
     document. A null id comes after all others, and ``text_hash`` decides between rows that share an
     id. Repeated rows get the same answer. Other columns are ignored.
+
+    Every shingle of a text counts, however long it is. An empty table gives an empty one.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")

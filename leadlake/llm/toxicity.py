@@ -292,6 +292,8 @@ def assess(text: Column | str, model: ToxicityModel) -> Column:
     The evidence lists the neighbours, nearest first, as ``doc_id, toxic, similarity``. A text that
     is null, is empty or has no telling term has none, and scores as such examples do. The result
     depends on nothing but the text.
+
+    So repeated rows score alike, other columns play no part, and an empty table stays empty.
     """
     neighbour = pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", "double")])
     result = pa.struct([("score", pa.float64()), ("evidence", pa.list_(neighbour))])

@@ -91,6 +91,8 @@ def filter_urls(
     that is null or has no ``://`` has an empty host and path, and is never listed. Repeats in the
     list count once, repeated pages all stay, and other columns are ignored. The size of the filter
     decides how many rows are shuffled, never the result.
+
+    A URL of any length is judged whole. No pages give no rows, and an empty list blocks nothing.
     """
     canonical = canonical_url(F.col("url")).alias("canonical")
     listed = stage(block_list.select(canonical).distinct().dropna())

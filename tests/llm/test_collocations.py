@@ -46,19 +46,21 @@ def brute_force(rows, min_count, covered_percent=100, top=2_000) -> list[tuple]:
             for (other, longer), count in candidates.items()
             if other == lang and len(longer) > len(words)
         ):
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            halves = ((words[:k], words[k:]) for k in range(1, len(words)))
+            cuts = [(counts[lang, left], counts[lang, right]) for left, right in halves]
             left, right = min(cuts, key=lambda cut: 1000 * a * n // (cut[0] * cut[1]))
             found[lang].append((phrase, a, left, right, n, 1000 * a * n // (left * right)))
     return sorted(
         (lang, rank, *row)
         for lang, own in found.items()
-        for rank, row in enumerate(sorted(own, key=lambda r: (-r[5], -r[1], r[0].encode()))[:top], 1)
+        for rank, row in enumerate(sorted(own, key=lambda r: (-r[5], -r[1], r[0].encode())), 1)
+        if rank <= top
     )
 
 
 def babble(seed: int) -> list[tuple]:
     rng = random.Random(seed)
-    parts = ["a", "A", "b", "c", "\xc9", "\xe9", "\U0001f600", "￮", "x\0", "x", "new York city"]
+    parts = [*"aAbc\xc9\xe9\U0001f600￮", "x\0", "x", "new York city"]
     parts += ["q r s t u v", "z z z"]
     gaps = [" "] * 12 + ["  ", "\t", ", ", ".", "\n", "\x0b", "\x0c", "\r", "\xa0"]
 

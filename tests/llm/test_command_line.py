@@ -43,7 +43,7 @@ def test_preferences_are_read_from_one_table(run, tmp_path):
     assert tuples(run("preferences"), "conv_id", "prompt", "trainable") == [(1, "", True)]
 
 
-@pytest.mark.parametrize("line", ["tokens", "urls --rule deny a.example /"])
+@pytest.mark.parametrize("line", ["tokens", "pieces", "urls --rule deny a.example /"])
 def test_wrong_options_are_refused(run, line):
     with pytest.raises(SystemExit, match="2"):
         run(*line.split())

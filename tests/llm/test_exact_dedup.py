@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from leadlake.llm import exact_dedup
-from tests.llm.support import UNKEYED_DOCS, table_of, with_clashing_columns
+from tests.llm.support import UNKEYED_DOCS, documents_in, folded, table_of, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, run_sql, tuples
 
 
 def test_the_copies_of_a_corpus(spark, corpus):
     expected = run_sql(Path(corpus), exact_dedup.EXACT_COPIES_SQL)
-    assert_same_rows(rows_of(exact_dedup.exact_copies(spark, corpus)), expected)
+    found = rows_of(exact_dedup.exact_copies(spark, corpus))
+    assert_same_rows(found, expected)
+
+    groups = defaultdict(list)
+    for doc_id, text in documents_in(corpus):
+        groups[folded(text)].append(doc_id)
+    by_brute_force = {doc_id: (max(ids), len(ids)) for ids in groups.values() for doc_id in ids}
+    assert {row["doc_id"]: (row["keep_id"], row["group_size"]) for row in found} == by_brute_force
 
 
 @pytest.mark.parametrize(("prefix_chars", "bitmap_words"), [(64, 1 << 20), (1, 1)])

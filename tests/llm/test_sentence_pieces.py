@@ -67,7 +67,7 @@ def test_any_ids_decode_as_in_the_library(model, library, lists):
 def test_chunks_of_every_length_merge_their_leftmost_best_pair(model, library):
     rng = random.Random(1)
     lengths = [*range(1, 70), 127, 128, 129, 3_000]
-    texts = ["".join(rng.choices("eh\xe9int中\U0001f9ea", k=length)) for length in lengths]
+    texts = ["".join(rng.choices("eh\xe9int\u4e2d\U0001f9ea", k=length)) for length in lengths]
     texts += [filler * length + "the" for length in lengths for filler in " -a"]
     assert encoded(model, texts) == [library.encode(text) for text in texts]
 
