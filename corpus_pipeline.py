@@ -24,9 +24,11 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below one half, as null and empty texts do on a sane corpus.
+    """Keep the documents that score below one half.
 
-    The examples are the labelled documents of ``sf_dir`` that are not held out.
+    The examples are the labelled documents of ``sf_dir`` that are not held out. A null or empty
+    text has no neighbours, and scores as the examples without a telling term do. Texts of any
+    length are scored whole, and repeated rows stay or go together.
     """
     spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -39,6 +41,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the runs of lines that an earlier document has, and recount ``n_chars`` where any go.
 
     A document that this leaves blank is dropped. One that was null or blank before stays.
+
+    Texts of any length are read whole, and repeated rows count as one document.
     """
     spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
     untouched = F.col("n_lines_removed") == 0
@@ -53,13 +57,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each SimHash group. Wordless texts are one group."""
+    """Keep the document of smallest id in each SimHash group. Wordless texts are one group.
+
+    Null and empty texts are wordless, long ones count whole, and of repeated rows one stays.
+    """
     spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth of their words in benchmark passages. Null texts stay."""
+    """Drop the documents with a twentieth of their words in benchmark passages. Null texts stay.
+
+    So do empty ones. Texts of any length are searched whole, and repeated rows fare alike.
+    """
     spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     # With its hash, a text is told from another that has the same id or none.
@@ -75,6 +85,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Every document's token ids, with the digests of the ids and of the text they decode to.
 
     A null text has no tokens. The vocabulary lies in the folder that ``TOKENIZER_DIR`` names.
+
+    Texts of any length are encoded whole, and a repeated row is encoded each time.
     """
     spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
     tokenizer = bpe.Tokenizer.from_file(Path(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
