@@ -65,7 +65,9 @@ def reach(spark: SparkSession, args: Namespace) -> None:
     present(bitmaps.reach().orderBy("period", "period_start", "direction", ascending=False), args)
 
 
-@COMMANDS.add(option("texts", "parts of names, emails or phones", nargs="+"), WAREHOUSE, _LIMIT, *RESULT)
+@COMMANDS.add(
+    option("texts", "parts of names, emails or phones", nargs="+"), WAREHOUSE, _LIMIT, *RESULT
+)
 def find_contacts(spark: SparkSession, args: Namespace) -> None:
     """Search the contacts for several texts at once, through the stored index."""
     index = ContactIndex(store_of(spark, args))

@@ -1,4 +1,4 @@
-"""The custom fields and the tag catalogue as tables, and the values that contacts give the fields."""
+"""The custom fields and the tag catalogue as tables, and the contacts' values of those fields."""
 
 from __future__ import annotations
 
@@ -81,10 +81,10 @@ def build_custom_field_values(pages: DataFrame, store: WarehouseStore) -> DataFr
     definitions = stage(field_definitions(pages).select("custom_field_id", *about))
     identified = values.rows.dropna(subset="custom_field_id")
     described = join_hot_keys(identified, definitions, "custom_field_id", ["contact_id"], "left")
-    rows, stored = entities.with_lineage(described, table), store.table(table)
-    written = stored.replace(rows.fillna(False, "is_defined"), stored.grid_for(rows, values.count))
+    rows = entities.with_lineage(described, table).fillna(False, "is_defined")
+    written = store.derived(table).replace(rows)
     log.info("%s: %d rows", table.name, written.count)
-    return stored.read()
+    return written.rows
 
 
 def run_load_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def match_unlinked_conversations(store: WarehouseStore, path: str, limit: int =
     state, index = store.snapshot(), ContactIndex(store)
     index.refresh()
     known = state.contacts.select("contact_id")
-    unlinked = join_hot_keys(state.conversations, known, "contact_id", ["conversation_id"], "left_anti")
+    threads = state.conversations
+    unlinked = join_hot_keys(threads, known, "contact_id", ["conversation_id"], "left_anti")
     clues = (
         unlinked.unpivot("conversation_id", CLUES, "searched_by", "search_text")
         .withColumn("search_text", strip(F.col("search_text")))

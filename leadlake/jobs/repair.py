@@ -44,14 +44,16 @@ def repair_shards(files: DataFrame, path: str, entries: DataFrame | None = None)
         .when(F.col("cells_repaired") > 0, "repaired")
         .otherwise("kept")
     )
-    return data_rows.select(*shards.FILE_ORDER, outcome.alias("outcome"), "cells_repaired", "csv_line")
+    judged = data_rows.withColumn("outcome", outcome)
+    return judged.select(*shards.FILE_ORDER, "outcome", "cells_repaired", "csv_line")
 
 
 def _repaired_rows(files: DataFrame) -> DataFrame:
     """Every row, headers included, with the ``csv_line`` to write or else its ``row_text``."""
 
     def is_unsafe(cell: Column) -> Column:
-        return shards.is_data_row() & text.may_have_issues(cell) & (F.size(text.issue_names(cell)) > 0)
+        has_issues = text.may_have_issues(cell) & (F.size(text.issue_names(cell)) > 0)
+        return shards.is_data_row() & has_issues
 
     def mended(cell: Column, unsafe: Column) -> Column:
         return F.when(unsafe, text.clean_text(cell)).otherwise(cell)
@@ -67,7 +69,7 @@ def _repaired_rows(files: DataFrame) -> DataFrame:
         .withColumn("line", F.array_join(cells, ",", ""))
         .select(
             *shards.FILE_ORDER,
-            F.when(fits, F.size(F.array_remove("unsafe", False))).otherwise(0).alias("cells_repaired"),
+            (F.size(F.array_remove("unsafe", False)) * fits.cast("int")).alias("cells_repaired"),
             F.when(fits & F.isnotnull("row_text"), line).alias("csv_line"),
             F.when(~fits, F.col("row_text")).alias("row_text"),
         )

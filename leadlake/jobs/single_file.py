@@ -27,7 +27,7 @@ def load_file(
     """Replace a table by the rows of one CSV file, and say what became of each of them.
 
     Returns one row per data row: its ``row_no``, ``field_count`` and ``field_issues``, its
-    ``outcome`` (``rejected``, ``duplicate`` or ``loaded``) and, if it was loaded, its stored values.
+    ``outcome`` (``rejected``, ``duplicate`` or ``loaded``) and, if loaded, its stored values.
     The audit's findings go to ``<warehouse>/file_audits/<table>`` and do not stop the load. By
     default the file is cut into enough pieces to keep all cores busy.
     """
@@ -53,5 +53,6 @@ def load_file(
         .when(F.isnull(table.key), "duplicate")
         .otherwise("loaded")
     )
-    rows = screened.rows.select("row_no", *measures, "rejection.reason").join(loaded, "row_no", "left")
+    read = screened.rows.select("row_no", *measures, "rejection.reason")
+    rows = read.join(loaded, "row_no", "left")
     return rows.select("row_no", *measures, outcome.alias("outcome"), *table.columns)

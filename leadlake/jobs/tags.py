@@ -28,7 +28,7 @@ class TagBridge(Summary):
     """The bridge table of contacts and their tags. A refresh rebuilds it if any contact changed."""
 
     def __init__(self, store: WarehouseStore):
-        super().__init__(store.table(model.CONTACTS), store.table(model.CONTACT_TAGS))
+        super().__init__(store.table(model.CONTACTS), store.derived(model.CONTACT_TAGS))
 
     def _rebuild(self, source: PartitionedTable, covers: int) -> None:
         written = self.stored.replace(facts.by_tag(source.read()), covers=covers)

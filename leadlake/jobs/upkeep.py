@@ -72,14 +72,17 @@ def run_compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def answers(table: Table, status: str, by_time: str, by_id: str, *ids: str) -> list[DataFrame]:
         stored = store.table(table).pinned()
-        found = {by_time: stored.window(UPKEEP_TIME - timedelta(days=7)), by_id: stored.look_up(ids)}
+        last_week = stored.window(UPKEEP_TIME - timedelta(days=7))
+        found = [(by_time, last_week), (by_id, stored.look_up(ids))]
         shown = [F.col(table.key).alias("row_id"), "contact_id", F.col(status).alias("row_status")]
         shown += ["date_added_utc", "extracted_at_utc"]
         size = F.lit(stored.count()).cast("long").alias("table_rows")
-        return [rows.select(F.lit(name).alias("lookup"), *shown, size) for name, rows in found.items()]
+        return [rows.select(F.lit(name).alias("lookup"), *shown, size) for name, rows in found]
 
     threads, contact = ("sEjODgV5Pt9", "qCVyoBGog61"), "fCXYOvERoQ7"
-    lookups = answers(model.MESSAGES, "message_status", "messages_7d", "conversation_messages", *threads)
+    lookups = answers(
+        model.MESSAGES, "message_status", "messages_7d", "conversation_messages", *threads
+    )
     lookups += answers(model.OPPORTUNITIES, "opp_status", "deals_7d", "contact_deals", contact)
     return reduce(DataFrame.unionByName, lookups)
 

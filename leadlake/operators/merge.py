@@ -62,7 +62,7 @@ def upsert(stored: DataFrame, batch: Staged, key: str) -> DataFrame:
 
 
 def upsert_outcomes(batch: Staged, known: DataFrame, key: str) -> Staged:
-    """For each key of ``batch``: ``replaced`` if it is among its ``known`` keys, else ``inserted``."""
+    """For each key of ``batch``: ``replaced`` if it is ``known``, and otherwise ``inserted``."""
     replaced = batch.for_join(known.select(key, F.lit(REPLACED).alias("outcome")))
     outcomes = batch.rows.select(key).join(replaced, key, "left").fillna(INSERTED, "outcome")
     return Staged(outcomes, batch.count)

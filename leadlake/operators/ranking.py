@@ -26,7 +26,7 @@ def top_k(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
 
 
 def first_per_group(rows: DataFrame, group: str, order: Order, k: int, spread_by: str) -> DataFrame:
-    """The first ``k`` rows of every group, numbered from 1 by ``row_no``. No task gets a whole group.
+    """The first ``k`` rows of every group, numbered by ``row_no``. No task gets a whole group.
 
     Spark itself lets each task send on only its own best, but just for a small ``k``. For a larger
     one, slices of each group, by a hash of ``spread_by``, are cut first.

@@ -163,7 +163,8 @@ def search_custom_fields(
     warehouse: Warehouse, location_id: str, field_model: str | None = None
 ) -> DataFrame:
     """All custom-field definitions of a location, or those of one model, such as ``contact``."""
-    found = matching(warehouse.rows(model.CUSTOM_FIELDS), location_id=location_id, model=field_model)
+    fields = warehouse.rows(model.CUSTOM_FIELDS)
+    found = matching(fields, location_id=location_id, model=field_model)
     return found.drop(*(field.name for field in model.LINEAGE))
 
 

@@ -62,9 +62,10 @@ class Folder:
         return sorted(name for path in paths if (name := path.split("/")[-1])[0] not in "._")
 
     def matching(self, glob: str) -> list[str]:
-        """The sorted names in this folder that begin a path which ``glob`` matches."""
+        """The sorted names here that begin a path which ``glob`` matches, if not hidden."""
         depth = glob.count("/") + 1
-        return sorted({path.split("/")[-depth] for path in self._paths(self._glob(glob))})
+        names = {path.split("/")[-depth] for path in self._paths(self._glob(glob))}
+        return sorted(name for name in names if name[0] not in "._")
 
     def has_any(self, glob: str) -> bool:
         """Whether ``glob`` matches anything, without fetching what it matches."""

@@ -1,6 +1,6 @@
 """Stored tables in which any number of keys can be looked up without a scan.
 
-Each batch is dealt by a hash of the key into folders of one file, sorted by key, in small row groups.
+A batch is dealt by a hash of the key into folders of one file, sorted by key, in small row groups.
 The hash thus names a key's file, and the least and greatest keys in its footer name the row group.
 A lookup reads at most one row group per key and batch, however large the table has grown.
 """

@@ -8,7 +8,7 @@
 The bulk of the rows, the base, is never shuffled again. Deltas too large to broadcast are dealt to
 its buckets instead. A time window opens only the folders of its periods. Inside a file rows are
 sorted by the id that they are looked up by, with a Bloom filter on it, so a lookup passes over the
-rest. Compacting rewrites the periods that changes have touched, and leaves the others where they are.
+rest. Compacting rewrites the periods that changes have touched, and leaves the others in place.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from leadlake.functions import times
 from leadlake.operators import merge
 from leadlake.operators.selection import in_window
-from leadlake.params import as_utc, positive
+from leadlake.params import as_utc, clamp, positive
 from leadlake.session import Staged
 from leadlake.sources.tables import BASE, BATCH, DELTA, DELTA_SHARE, StoredTable, Version
 
@@ -40,6 +40,8 @@ ALL_DAYS = date.max.toordinal()
 ROWS_PER_FILE_SETTING = "spark.leadlake.table.rowsPerFile"
 ROWS_PER_FILE = 100_000
 FILES_PER_TASK = 20
+# Spark refuses more buckets than this; beyond it the files grow instead.
+MOST_BUCKETS = 100_000
 # A table that has grown by this factor gets a new grid when it is compacted.
 REGRID_GROWTH = 4
 # Up to this many keys per bucket are joined from a hash table, which spares sorting the base.
@@ -124,10 +126,11 @@ class PartitionedTable(StoredTable):
         n_rows = rows.count() if n_rows is None else n_rows
         n_files, most_days = n_rows // self._rows_per_file(), positive(most_days, "most_days")
         if n_files <= 1 or self.time is None:
-            return Grid(most_days, max(n_files, 1), n_rows)
+            return Grid(most_days, clamp(n_files, MOST_BUCKETS), n_rows)
         n_days = rows.agg(F.approx_count_distinct(times.utc_day(self.time))).first()[0] or 1
         days = min(math.ceil(n_days / math.isqrt(n_files)), most_days)
-        return Grid(days, math.ceil(n_files / math.ceil(n_days / days)), n_rows)
+        buckets = math.ceil(n_files / math.ceil(n_days / days))
+        return Grid(days, clamp(buckets, MOST_BUCKETS), n_rows)
 
     def replace(self, rows: DataFrame, grid: Grid | None = None, **notes: Any) -> Staged:
         return self._publish_base(self.current(), rows, grid or self.grid_for(rows), {}, 0, notes)
@@ -198,7 +201,8 @@ class PartitionedTable(StoredTable):
     def _appended(self, version: Version, wanted: Callable[[str], bool] = bool) -> DataFrame:
         batches = (batch for batch in version.batches if batch.startswith(BATCH))
         parts = ((batch, period) for batch in batches for period in self._periods_in(batch))
-        return self.read_batches([f"{b}/{PERIOD}={period}" for b, period in parts if wanted(period)])
+        folders = [f"{batch}/{PERIOD}={period}" for batch, period in parts if wanted(period)]
+        return self.read_batches(folders)
 
     def _base(
         self, version: Version, wanted: Callable[[str], bool] = bool, joins: Sequence[Join] = ()
@@ -286,7 +290,7 @@ class PartitionedTable(StoredTable):
         n_kept: int,
         notes: dict[str, Any],
     ) -> Staged:
-        """Write ``rows`` as new parts, which together with the ``kept`` ones are the whole table."""
+        """Write ``rows`` as new parts, which with the ``kept`` ones are the whole table."""
         batch, bucket = self._new_batch(BASE), F.pmod(F.hash(self.key), grid.buckets)
         cores = self.spark.sparkContext.defaultParallelism if grid.days < ALL_DAYS else 1
         n_tasks = max(grid.rows // (FILES_PER_TASK * self._rows_per_file()), cores)
@@ -296,7 +300,7 @@ class PartitionedTable(StoredTable):
             writer = self._writer(dealt.sortWithinPartitions(PERIOD, *self._order))
             writer.partitionBy(PERIOD).parquet(path)
         else:
-            # Only a table can be written in buckets. It is external, so dropping it keeps its files.
+            # Only a table can be written in buckets. It is external, so its files outlive it.
             name = f"leadlake_{batch.replace('-', '_')}"
             writer = self._writer(dealt).partitionBy(PERIOD).bucketBy(grid.buckets, self.key)
             writer.sortBy(*self._order).saveAsTable(name, "parquet", path=path)

@@ -46,7 +46,8 @@ def read_pieces(
     if not n_ranges:
         return files
     at_start = dict.fromkeys(shards.PIECE_PLACE, F.lit(0).cast("long"))
-    return files.withColumns(at_start).unionByName(_cut(found.where(is_large), piece_bytes, n_ranges))
+    large = _cut(found.where(is_large), piece_bytes, n_ranges)
+    return files.withColumns(at_start).unionByName(large)
 
 
 def _cut(found: DataFrame, piece_bytes: int, n_ranges: int) -> DataFrame:
@@ -74,7 +75,8 @@ def _cut(found: DataFrame, piece_bytes: int, n_ranges: int) -> DataFrame:
         size.alias("size"),
         F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))).alias("start"),
     ).withColumn("end", F.least(start + piece_bytes, "size"))
-    piece_schema = f"file {ranges.schema['file'].dataType.simpleString()}, {csv_ranges.PIECE_SCHEMA}"
+    file_type = ranges.schema["file"].dataType.simpleString()
+    piece_schema = f"file {file_type}, {csv_ranges.PIECE_SCHEMA}"
     pieces = stage(
         ranges.repartition(n_ranges)
         .withColumn("survey", survey("file.address", "start", "end"))

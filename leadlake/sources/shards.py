@@ -215,8 +215,8 @@ def write_shards(
 ) -> None:
     """Write ``rows`` as shards into the folder ``path``, and a receipt for each as Parquet.
 
-    Tasks name, write and measure their own files, so nothing is shuffled, listed or renamed, and the
-    names sort by ``step`` and then in the order of the rows. The receipts are a task's commit message:
+    Tasks name, write and measure their own files, so nothing is shuffled or listed, and the names
+    sort by ``step`` and then in the order of the rows. The receipts are a task's commit message:
     Spark keeps only those of its successful attempt. Without a ``shard_size`` one task writes one
     file, and without rows there is one file with the header.
     """

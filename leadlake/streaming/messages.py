@@ -30,7 +30,7 @@ _KEPT_FOR_GOOD = {
 def append_messages(
     feed: DataFrame, store: WarehouseStore, every: str | None = None
 ) -> StreamingQuery:
-    """Store each message of the feed exactly once. The index of the table's keys is all its state."""
+    """Store each message of the feed exactly once. The table's key index is the only state."""
     keys = KeyIndex(store.table(model.MESSAGES))
 
     def append_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -170,7 +170,7 @@ class ReplyState:
         first = F.array_min("inbound")
         extremes = {
             "first_inbound_utc": first,
-            "first_outbound_after_utc": F.array_min(F.filter("outbound", lambda sent: sent > first)),
+            "first_outbound_after_utc": F.array_min(F.filter("outbound", lambda at: at > first)),
             "last_inbound_utc": F.array_max("inbound"),
             "last_outbound_utc": F.array_max("outbound"),
         }

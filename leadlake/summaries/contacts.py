@@ -86,7 +86,8 @@ class ContactIndex(Summary):
         wanted = stage(self._shortest_lists(needles)).rows
         lists = stage(self.postings.find(wanted.select("slice_key").distinct())).rows
         listed = join_hot_keys(wanted, lists, "slice_key", ["needle"])
-        pairs = stage(listed.select("needle", F.explode("contact_ids").alias("contact_id")).distinct())
+        named = listed.select("needle", F.explode("contact_ids").alias("contact_id"))
+        pairs = stage(named.distinct())
         cards = stage(self.stored.find(pairs.rows.select("contact_id").distinct()))
 
         needle = F.col("needle")
@@ -110,8 +111,9 @@ class ContactIndex(Summary):
         it is the rarest and leads nowhere.
         """
         by_length = [_runs(F.col("needle"), size, "[^%_]") for size in (LONG_GRAM, 3, 2, 1)]
-        anchors = F.coalesce(*(F.when(F.size(runs) > 0, runs) for runs in by_length), F.lit([PADDING]))
-        options = stage(needles.select("needle", F.explode(F.array_distinct(anchors)).alias("anchor")))
+        usable = (F.when(F.size(runs) > 0, runs) for runs in by_length)
+        anchors = F.array_distinct(F.coalesce(*usable, F.lit([PADDING])))
+        options = stage(needles.select("needle", F.explode(anchors).alias("anchor")))
         sizes = stage(self.sizes.find(options.rows.select("anchor").distinct())).rows
         costs = stage(sizes.groupBy("anchor").agg(F.sum("contacts").alias("cost")))
         rarest = (

@@ -14,7 +14,8 @@ class KeyIndex(Summary):
     """Tells the new keys of a batch at a cost that follows the batch, not the table."""
 
     def __init__(self, table: PartitionedTable):
-        super().__init__(table, LookupTable(table.spark, f"{table.path}/_keys", f"{table.key} string"))
+        keys = LookupTable(table.spark, f"{table.path}/_keys", f"{table.key} string")
+        super().__init__(table, keys)
 
     def unknown(self, batch: Staged) -> DataFrame:
         """The rows of ``batch``, one per key, whose key the table lacks."""

@@ -1,7 +1,7 @@
 """Exact counts of the conversations and contacts reached, from bitmaps that merge across days.
 
-Every id gets a number, in the order of first sighting, so that the ids of one hour lie close together.
-An hour's bitmap is stored as its non-empty 64-bit words, one row each. Words merge by ``bit_or`` and
+Every id gets a number, in order of first sighting, so that the ids of one hour lie close together.
+An hour's bitmap is stored as its non-empty 64-bit words, a row each. They merge by ``bit_or`` and
 are counted by ``bit_count``, in ordinary hash aggregates, and a lone id costs one word rather than
 the four kilobytes of Spark's fixed bitmaps.
 """

@@ -64,7 +64,8 @@ class ThreadSummaries(Summary):
             .where(~F.equal_null("opened_utc", "first_inbound_utc"))
             .where(F.col("last_outbound_utc") > F.col("opened_utc"))
         )
-        span = reopened.measure(*map(F.unix_micros, [F.min("opened_utc"), F.max("last_outbound_utc")]))
+        ends = [F.min("opened_utc"), F.max("last_outbound_utc")]
+        span = reopened.measure(*map(F.unix_micros, ends))
         if reopened.count:
             sent = _outbound_times(source.window(*map(times.instant_of, span)))
             own = join_hot_keys(sent, reopened.select(KEY), KEY, ["message_id"], "left_semi")

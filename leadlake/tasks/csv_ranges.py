@@ -1,4 +1,4 @@
-"""Finding where the rows of a CSV file end, from ranges of its bytes that are read independently."""
+"""Finding where the rows of a CSV file end, from ranges of bytes that are read independently."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def read_ranges(address: str, *spans: tuple[int, int]) -> list[bytes]:
 
 
 def row_ends(data: bytes, state: int) -> tuple[np.ndarray, int]:
-    """The offsets just behind the row ends in ``data``, read from ``state``, and the state after it.
+    """The offsets just behind the row ends in ``data``, read from ``state``, and the next state.
 
     Only runs of quotes matter. One of even length changes nothing. One of odd length at the start
     of a cell switches between inside and outside of quoted text, and anywhere else it ends outside.
@@ -48,7 +48,7 @@ def row_ends(data: bytes, state: int) -> tuple[np.ndarray, int]:
 
 
 def survey_range(address: str, start: int, end: int) -> list[dict[str, int]]:
-    """For each state in which a range may begin: the state after it, and the rows that end in it."""
+    """For each state in which a range may begin: the state after it, and the rows ending in it."""
     mark, data = read_ranges(address, (0, 3 * (start < 3)), (start, end))
     if mark == codecs.BOM_UTF8:
         data, start = data[3 - start :], 3
@@ -62,7 +62,7 @@ def survey_range(address: str, start: int, end: int) -> list[dict[str, int]]:
 
 
 def chain_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each ``file`` through the surveys of its ranges, and yield its pieces of whole rows."""
+    """Follow each ``file`` through the surveys of its ranges, and yield pieces of whole rows."""
     for batch in batches:
         owners, pieces = [], []
         for at, row in enumerate(batch.drop_columns("file").to_pylist()):

@@ -36,11 +36,15 @@ class WarehouseStore:
         self.seed = seed or path
 
     def table(self, table: Table, *extra: StructField) -> PartitionedTable:
-        """The stored table, with any ``extra`` columns that a job keeps beside the declared ones."""
+        """The stored table, with any ``extra`` columns that a job keeps in it."""
         path, seed = f"{self.path}/{table.name}", f"{self.seed}/{table.name}.parquet"
         schema, layout = StructType([*table.schema, *extra]), (table.time, table.looked_up_by)
         return PartitionedTable(self.spark, path, schema, table.key, *layout, seed)
 
+    def derived(self, table: Table) -> StoredTable:
+        """A table that is only ever replaced whole, for a writer that spares it the layout."""
+        return StoredTable(self.spark, f"{self.path}/{table.name}", table.schema)
+
     def rejected(self, table: Table) -> StoredTable:
         """The rows refused for ``table``: where each came from, why, and what it held."""
         return StoredTable(self.spark, f"{self.path}/rejected/{table.name}", REJECTED_SCHEMA)
@@ -64,7 +68,7 @@ class Warehouse:
 
     Each table is opened once, on first use, so later writes to the store do not show through.
     Whoever has worked out something that reports would otherwise compute can set it here:
-    ``threads``, the messages added up per conversation; the ``heatmap`` view; and ``contacts_like``,
+    ``threads``, the messages added up per conversation; the ``heatmap``; and ``contacts_like``,
     which gives the contacts that match a search text.
     """
 

@@ -884,7 +884,8 @@ class Expected:
         an_id, definitions, counting = Field("id", Kind.ID), self.field_definitions(), {}
         by_pull = sorted(self._raw("contacts"), key=lambda raw: EPOCH - raw[2]["extracted_at_utc"])
         for _, record, page in by_pull:
-            counting.setdefault(cleaned(an_id, record.get("id")), (record.get("customFields"), page))
+            contact_id = cleaned(an_id, record.get("id"))
+            counting.setdefault(contact_id, (record.get("customFields"), page))
         counting.pop(None, None)
         about = ["field_key", "field_name", "data_type"]
         for contact_id, (items, page) in counting.items():

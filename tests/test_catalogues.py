@@ -17,7 +17,8 @@ def test_a_second_load_adds_nothing_and_both_tables_can_be_queried(spark, store)
     )
     assert [catalogues.load_catalogues(files, store).count() for _ in range(2)] == [3, 3]
     assert tuples(spark.sql("SELECT length(tag_id) FROM crm_tags")) == [(300,)]
-    found = [lookups.search_custom_fields(store.snapshot(), "x", kind) for kind in ("contact", None)]
+    state = store.snapshot()
+    found = [lookups.search_custom_fields(state, "x", kind) for kind in ("contact", None)]
     assert [rows.count() for rows in found] == [1, 2]
 
 

@@ -82,7 +82,8 @@ def test_repaired_shards_pass_and_a_second_repair_changes_nothing(spark, tmp_pat
         ("kept",)
     }
     for folder in ("once", "twice"):
-        assert [path.read_bytes().decode() for path in sorted(Path(tmp_path, folder).glob("*.csv"))] == [
+        written = sorted(Path(tmp_path, folder).glob("*.csv"))
+        assert [path.read_bytes().decode() for path in written] == [
             '\ufeffId,X\r\n1,"a, b"\r\n2,two  spaces\r\n,\ufffd\r\n6,\r\n',
             "\ufeff",
             '\ufeffId\r\n""\r\n',

@@ -165,7 +165,8 @@ def test_the_first_copy_replaces_a_stored_row_whole(spark):
     copies = local_rows(spark, copies, "id int, text string, n int")
     batch = stage(merge.first_per_key(copies, "id", ["n"]))
     outcomes = merge.upsert_outcomes(batch, merge.known_keys(batch, stored, "id"), "id").rows
-    merged = merge.upsert(stored, batch, "id").join(outcomes, "id", "left").fillna("kept", "outcome")
+    merged = merge.upsert(stored, batch, "id").join(outcomes, "id", "left")
+    merged = merged.fillna(merge.KEPT, "outcome")
     assert tuples(merged) == [(1, None, "replaced"), (2, "new", "inserted"), (3, "same", "kept")]
     assert tuples(merge.unknown_keys(batch, stored, "id")) == [(2, "new", 5)]
 

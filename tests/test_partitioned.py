@@ -81,7 +81,7 @@ def test_a_seed_is_laid_out_once_a_merge_is_too_large_to_broadcast(session, tmp_
     assert tuples(table.read()) == listed(rows | changed)
 
 
-def test_compaction_rewrites_only_touched_periods_and_windows_open_only_theirs(session, table, rows):
+def test_compaction_rewrites_touched_periods_and_windows_open_only_theirs(session, table, rows):
     moved, late = {"k9": (ago(days=1), "moved")}, {"late": (ago(days=5), "o1")}
     table.upsert(frame_of(session, moved), "id")
     table.append(frame_of(session, late))
@@ -133,7 +133,8 @@ def test_the_grid_follows_the_size_of_the_table(session, tmp_path):
 
 def test_a_bloom_filter_shows_that_a_file_lacks_an_id(session, tmp_path):
     table = PartitionedTable(session, str(tmp_path), "id bigint, owner string", "id", None, "owner")
-    table.replace(session.range(30_000).withColumn("owner", F.sha2(F.col("id").cast("string"), 256)))
+    owner = F.sha2(F.col("id").cast("string"), 256)
+    table.replace(session.range(30_000).withColumn("owner", owner))
     (file,) = Path(tmp_path).rglob("*.parquet")
     probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{file}', 'owner', '8')"
     assert duckdb.sql(probe).fetchall() == [(True,)]

@@ -120,7 +120,8 @@ def test_a_hot_conversation_is_cut_to_one_page_before_the_shuffle(large, plan_of
 
 
 def test_a_hot_conversation_is_sliced_for_a_very_large_page(large, plan_of):
-    first_shuffle = plan_of(lookups.search_messages(large, page_size=5_000)).rpartition("Exchange")[2]
+    plan = plan_of(lookups.search_messages(large, page_size=5_000))
+    first_shuffle = plan.rpartition("Exchange")[2]
     assert re.match(r" hashpartitioning\(conversation_id#\d+, _w", first_shuffle)
 
 

@@ -98,7 +98,9 @@ def test_the_catalogues_come_through_their_files_unchanged(folder, result):
     names |= {"tag_id": "row_id", "tag_name": "display_name"}
     tables = {
         "custom_fields": Expected(folder).field_definitions().values(),
-        "tags": run_sql(folder, f"SELECT * EXCLUDE usage_rank FROM ({plain_sql('build_tag_taxonomy')})"),
+        "tags": run_sql(
+            folder, f"SELECT * EXCLUDE usage_rank FROM ({plain_sql('build_tag_taxonomy')})"
+        ),
     }
     expected = [
         dict.fromkeys(result[0] if result else [])

@@ -370,7 +370,8 @@ def test_pages_of_users_and_messages_have_the_size_that_was_asked_for(spark):
     crowd = warehouse_of(spark, users=[{}] * 600, messages=[{}] * 1_300)
     pages = [tuples(lookups.search_users(crowd, skip=n, limit=300), "user_id") for n in (0, 300)]
     assert len(set(pages[0] + pages[1])) == 600
-    page = tuples(lookups.search_messages(crowd, page_size=1_200), "row_no", "message_id", "has_more")
+    found = lookups.search_messages(crowd, page_size=1_200)
+    page = tuples(found, "row_no", "message_id", "has_more")
     in_order = sorted(f"auto{number}" for number in range(1_300))
     assert page == [(row_no, key, True) for row_no, key in enumerate(in_order[:1_200], 1)]
 

@@ -170,7 +170,7 @@ def test_many_shards_are_named_and_retired_by_tasks(spark, tmp_path, monkeypatch
     monkeypatch.setattr("leadlake.sources.shards.RENAMES_PER_TASK", 2)
     exports = ExportFolder(spark, str(tmp_path / "two words"))
     fetched, fetch = [], Folder._paths
-    monkeypatch.setattr(Folder, "_paths", lambda *args: fetched.extend(fetch(*args)) or fetch(*args))
+    monkeypatch.setattr(Folder, "_paths", lambda *it: fetched.extend(fetch(*it)) or fetch(*it))
     with mock.patch.object(Folder, "rename", autospec=True, side_effect=Folder.rename) as rename:
         exports.write(users(spark, 5), model.USERS, shard_size=1)
         exports.write(users(spark, 3), model.USERS, shard_size=1)

@@ -162,26 +162,30 @@ def test_messages_in_order_are_folded_in_without_reading_stored_ones(shop):
     summaries.source.append(table_frame(shop.spark, model.MESSAGES, in_order))
     with mock.patch.multiple(PartitionedTable, read=None, window=None):
         summaries.refresh()
-    found = tuples(summaries.stored.read(), "conversation_id", "messages", "first_outbound_after_utc")
+    stored = summaries.stored.read()
+    found = tuples(stored, "conversation_id", "messages", "first_outbound_after_utc")
     assert ("quiet", 3, ago(hours=1)) in found
 
 
 def test_the_contact_index_finds_what_a_scan_finds_and_reads_only_candidates(store, monkeypatch):
     monkeypatch.setattr(contacts, "CONTACTS_PER_SLICE", 400)
     # These people are made up.
-    names = ["Ann Velmar", "ann", "\xc9mile", "Emile", "50% off_", "a\\b", "x\ny", "\U0001f600z", ""]
-    people = [{"full_name": name, "date_added_utc": ago(days=n % 3)} for n, name in enumerate(names)]
+    names = ["Ann Velmar", "ann", "\xc9mile", "Emile", "50% off_", "a\\b", "x\ny", "\U0001f600z"]
+    names.append("")
+    people = [{"full_name": it, "date_added_utc": ago(days=n % 3)} for n, it in enumerate(names)]
     people += [{"email": f"p{n}@example.test", "phone": f"+1555{n * 7:07d}"} for n in range(900)]
     fill_store(store, contacts=[*people, {}])
     index = ContactIndex(store)
     index.refresh()
 
-    texts = [" ANN ", "\xe9mile", "emile", "n", "z", "_z", "ar", "%", "", "____", "a%r", "x_y", "a\\b"]
+    texts = [" ANN ", "\xe9mile", "emile", "n", "z", "_z", "ar", "%", "", "____", "a%r", "x_y"]
+    texts.append("a\\b")
     texts += ["p7@example.test", "@example.test", "+1555000_007", "0% o", "nobody", "velmar" * 500]
     found = index.search(local_rows(store.spark, [(t,) for t in texts], "search_text string"), 3)
     expected = []
     for text in texts:
-        ids = [row["contact_id"] for row in contacts_like(complete(model.CONTACTS, people), text.strip())]
+        matches = contacts_like(complete(model.CONTACTS, people), text.strip())
+        ids = [row["contact_id"] for row in matches]
         expected += [(text, len(ids), *hit) for hit in [*enumerate(ids[:3], 1)] or [(0, None)]]
     assert tuples(found, "search_text", "matches", "row_no", "contact_id") == sorted(expected)
 
