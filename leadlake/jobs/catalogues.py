@@ -17,7 +17,7 @@ from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.merge import first_per_key
 from leadlake.params import REPORT_TIME
 from leadlake.plans.lookups import search_custom_fields
-from leadlake.session import concurrently, scratch_folder, stage
+from leadlake.session import concurrently, scratch_folder, stage, together
 from leadlake.sources import entities
 from leadlake.sources.entities import ARRIVAL, Record
 from leadlake.sources.exports import ExportFolder
@@ -91,11 +91,11 @@ def run_load_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the files of the custom fields and the tags, load both, and return what is stored."""
     pages = read_pages(spark, f"{data_dir}/api_pages.parquet")
     exports = ExportFolder(spark, scratch_folder(spark, "exports"))
-    writers = [
+    together(
+        spark,
         lambda: extract_dimension(pages, entities.CUSTOM_FIELDS, exports),
         lambda: build_tag_taxonomy(Warehouse.open(spark, data_dir, REPORT_TIME), exports),
-    ]
-    concurrently(spark, lambda write: write(), writers)
+    )
     store = WarehouseStore(spark, scratch_folder(spark, "warehouse"))
     return load_catalogues(exports.pieces(), store)
 

@@ -10,7 +10,7 @@ the stored summaries, so that the views need not add up all messages again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -26,7 +26,7 @@ from leadlake.jobs.screening import Screened, screen_records
 from leadlake.operators import merge
 from leadlake.operators.joins import join_hot_keys
 from leadlake.params import REFRESH_TIME, as_utc
-from leadlake.session import Staged, concurrently, scratch_folder, stage
+from leadlake.session import Staged, concurrently, scratch_folder, stage, together
 from leadlake.sources import manifests, shards
 from leadlake.sources.entities import ARRIVAL, CONVERSATIONS, MESSAGES, Entity
 from leadlake.sources.exports import ExportFolder
@@ -113,15 +113,13 @@ def daily_refresh(
 
     if plans:
         refresh.outcomes = _apply(pages, plans, store, exports)
-
-    def derive(step: tuple[str, Callable[[], None]]) -> None:
-        with _step(step[0]):
-            step[1]()
-
-    steps = [("tags", tags.TagBridge(store).refresh), ("summaries", ThreadSummaries(store).refresh)]
-    if (reach := ReachBitmaps(store)).stored.exists():
-        steps.append(("summaries", reach.refresh))
-    concurrently(spark, derive, steps)
+    reach = ReachBitmaps(store)
+    summaries = [ThreadSummaries(store), *([reach] if reach.stored.exists() else [])]
+    together(
+        spark,
+        _step("tags")(tags.TagBridge(store).refresh),
+        *(_step("summaries")(summary.refresh) for summary in summaries),
+    )
     with _step("views"):
         health.check_views(summarised(store, run_time))
     return refresh
@@ -178,7 +176,10 @@ def _apply(
         return rows
 
     with _step("extract"):
-        screened = _screen(pages, plans)
+        # The index of the stored messages' keys catches up while the pages are cleaned.
+        keys = KeyIndex(store.table(MESSAGES.table))
+        indexing = [keys.refresh] if MESSAGES in plans and keys.source.exists() else []
+        screened, *_ = together(spark, lambda: _screen(pages, plans), *indexing)
         taken = dict(zip(plans, concurrently(spark, take, plans), strict=True))
     with _step("audit"):
         pulls = {each.name: each.pull for planned in plans.values() for each in planned}

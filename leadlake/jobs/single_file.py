@@ -11,7 +11,7 @@ from leadlake.jobs import load, quality
 from leadlake.jobs.screening import screen_shards
 from leadlake.model import Table
 from leadlake.operators import audit
-from leadlake.session import concurrently
+from leadlake.session import together
 from leadlake.sources import pieces
 from leadlake.sources.files import Folder
 from leadlake.warehouse import WarehouseStore
@@ -39,11 +39,11 @@ def load_file(
     content = pieces.read_pieces(spark, path, piece_bytes=piece_bytes, named="*")
 
     measures = {"field_count": F.size("cells"), "field_issues": audit.issue_count(F.col("cells"))}
-    readings = [
+    verdict, screened = together(
+        spark,
         lambda: quality.audit_files(content, f"{store.path}/file_audits/{table.name}").first(),
         lambda: screen_shards(content, table, **measures),
-    ]
-    verdict, screened = concurrently(spark, lambda read: read(), readings)
+    )
     log.log(logging.INFO if verdict.passed else logging.WARNING, "%s: %s", path, verdict)
     _, origins = load.load_screened(screened, 1, store, truncate=True)
 

@@ -14,7 +14,7 @@ from leadlake import model
 from leadlake.jobs.load import append_new_messages
 from leadlake.model import Table
 from leadlake.params import UPKEEP_TIME
-from leadlake.session import concurrently, scratch_folder
+from leadlake.session import concurrently, scratch_folder, together
 from leadlake.sources import shards
 from leadlake.streaming.ingest import INCREMENT_NAME, IncrementUpserts
 from leadlake.summaries.base import Summary
@@ -62,12 +62,12 @@ def run_compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     store = WarehouseStore(spark, scratch_folder(spark, "warehouse"), seed=data_dir)
     files = shards.read_shard_table(spark, f"{data_dir}/csv_shards.parquet")
     increments = shards.increments_of(files, model.OPPORTUNITIES)
-    changes = [
+    compact_warehouse(store)
+    together(
+        spark,
         lambda: append_new_messages(_feed(spark, data_dir), store),
         lambda: IncrementUpserts(store, model.OPPORTUNITIES).apply(increments),
-    ]
-    compact_warehouse(store)
-    concurrently(spark, lambda change: change(), changes)
+    )
     compact_warehouse(store)
 
     def answers(table: Table, status: str, by_time: str, by_id: str, *ids: str) -> list[DataFrame]:

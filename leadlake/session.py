@@ -178,3 +178,8 @@ def concurrently(
             for item in items
         ]
         return [run.result() for run in runs]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """As :func:`concurrently`, for different actions that take no argument."""
+    return concurrently(spark, lambda action: action(), actions)
