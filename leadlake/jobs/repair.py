@@ -26,14 +26,18 @@ def repair_shards(files: DataFrame, path: str, entries: DataFrame | None = None)
 
     A repair is no extraction, so a manifest keeps the time of the original, from its ``entries``
     if they are given, or else from an increment's name or the oldest original file.
+
+    Files may come in pieces. Many tasks then repair a file, and one only joins the parts.
     """
     spark = files.sparkSession
     rows = stage(_repaired_rows(files)).rows
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "csv_line")))["csv_line"]
     lines = F.transform(in_order, lambda line: F.concat(line, F.lit(csv_text.LINE_END)))
-    content = F.concat(F.lit(csv_text.BYTE_ORDER_MARK), F.array_join(lines, "")).cast("binary")
-    # Each list is drawn from one file, which has already fitted into one row.
-    Folder(spark, path).create_from(rows.groupBy("file_name").agg(content.alias("file_bytes")))
+    mark = F.when(F.col("rows_before") == 0, csv_text.BYTE_ORDER_MARK).otherwise("")
+    content = F.concat(mark, F.array_join(lines, "")).cast("binary")
+    # Each list is drawn from one file or piece, which has already fitted into one row.
+    parts = rows.groupBy("file_name", "rows_before").agg(content.alias("file_bytes"))
+    Folder(spark, path).create_from(parts, "rows_before" if shards.in_pieces(files) else None)
 
     data_rows = rows.where(shards.is_data_row())
     set_aside = StoredTable(spark, f"{path}/_set_aside", SET_ASIDE_SCHEMA)
@@ -58,6 +62,8 @@ def _repaired_rows(files: DataFrame) -> DataFrame:
     def mended(cell: Column, unsafe: Column) -> Column:
         return F.when(unsafe, text.clean_text(cell)).otherwise(cell)
 
+    if not shards.in_pieces(files):
+        files = files.withColumns(dict.fromkeys(shards.PIECE_PLACE, F.lit(0)))
     fits = F.size("cells") == F.size("header")
     cells = F.transform(F.zip_with("cells", "unsafe", mended), csv_text.quote_if_needed)
     # A lone empty cell needs quotes, or it would read back as a row of no fields.
@@ -65,10 +71,12 @@ def _repaired_rows(files: DataFrame) -> DataFrame:
     line = F.when(is_lone_blank, '""').otherwise(F.col("line"))
     return (
         shards.with_cells(shards.text_rows(shards.with_header(files)))
+        .where(shards.is_data_row() | (F.col("lent_bytes") == 0))
         .withColumn("unsafe", F.transform("cells", is_unsafe))
         .withColumn("line", F.array_join(cells, ",", ""))
         .select(
             *shards.FILE_ORDER,
+            "rows_before",
             (F.size(F.array_remove("unsafe", False)) * fits.cast("int")).alias("cells_repaired"),
             F.when(fits & F.isnotnull("row_text"), line).alias("csv_line"),
             F.when(~fits, F.col("row_text")).alias("row_text"),
@@ -77,15 +85,14 @@ def _repaired_rows(files: DataFrame) -> DataFrame:
 
 
 def _seal(copies: ExportFolder, originals: DataFrame, entries: DataFrame | None) -> None:
-    written = copies.files()
-    audit.require_passed(audit.gate(audit.file_findings(written)))
+    audit.require_passed(audit.gate(audit.file_findings(copies.pieces())))
     oldest = originals.groupBy(shards.extract_name()).agg(F.min("modified_at_utc").alias("oldest"))
     known = [shards.increment_time(), F.col("oldest")]
     if entries is not None:
         noted = entries.groupBy("extract_name").agg(F.max("extracted_at_utc").alias("noted"))
         oldest, known = oldest.join(noted, "extract_name", "left"), [F.col("noted"), *known]
     began = stage(oldest.select("extract_name", F.coalesce(*known).alias("extracted_at_utc")))
-    listed = manifests.with_extract_totals(stage(manifests.measure_shards(written)).rows)
+    listed = manifests.with_extract_totals(stage(manifests.measure_shards(copies.outlines())).rows)
     dated = join_hot_keys(listed, began, "extract_name", ["file_name"], "left")
     copies.add_manifests(dated.withColumn("shard_size", F.col("fullest_shard")))
 

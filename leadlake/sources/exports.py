@@ -34,11 +34,15 @@ from leadlake.tasks.shard_files import NUMBER_DIGITS, RETIRED
 
 
 class ExportFolder:
-    """Writes extracts, seals them with an audit and a manifest, and reads them back."""
+    """Writes extracts, seals them with an audit and a manifest, and reads them back.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A file of more than ``piece_bytes`` is read in parts, other than by :meth:`files`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, piece_bytes: int = pieces.PIECE_BYTES):
         self.spark = spark
         self.path = path
+        self.piece_bytes = piece_bytes
         self._root = Folder(spark, path)
 
     def extract(self, name: str) -> VersionedFolder:
@@ -139,7 +143,9 @@ class ExportFolder:
         return self._inspect(written, receipts, extracted_at, shard_size)
 
     def _pieces_of(self, paths: list[str]) -> DataFrame:
-        return pieces.read_pieces(self.spark, *paths, with_empty=False)
+        return pieces.read_pieces(
+            self.spark, *paths, piece_bytes=self.piece_bytes, with_empty=False
+        )
 
     def _inspect(
         self,
@@ -197,8 +203,12 @@ class ExportFolder:
         return shards.read_shard_files(self.spark, *self._places())
 
     def pieces(self) -> DataFrame:
-        """All current shards for an audit or a load, which take files of any size."""
-        return pieces.read_pieces(self.spark, *self._places())
+        """All current shards for an audit, a load or a repair, which take files of any size."""
+        return pieces.read_pieces(self.spark, *self._places(), piece_bytes=self.piece_bytes)
+
+    def outlines(self) -> DataFrame:
+        """All current shards, of any size, for building and verifying manifests."""
+        return pieces.read_outlines(self.spark, *self._places(), piece_bytes=self.piece_bytes)
 
     def _places(self) -> list[str]:
         return self.shard_folders(*self.extract_names()) + self._loose(".csv")

@@ -10,9 +10,11 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlake.tasks import shard_files
 
 # Reader options for files that people may have edited. On a mounted disk Hadoop keeps a checksum
 # beside each file that it wrote, and would refuse an edited one instead of letting it be audited.
@@ -109,22 +111,18 @@ class Folder:
         if not self._system.rename(self._entry(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def create_from(self, files: DataFrame) -> None:
-        """Create this folder, with a file for each row of ``file_name`` and ``file_bytes``."""
+    def create_from(self, files: DataFrame, part: str | None = None) -> None:
+        """Create this folder, with a file for each row of ``file_name`` and ``file_bytes``.
+
+        A file may come as several rows, which the column ``part`` puts in order.
+        """
         if self.exists():
             raise FileExistsError(self.path)
         self.make()
-        address = self.address()
-
-        def write_each(rows: Iterator[Row]) -> None:
-            store, root = FileSystem.from_uri(address)
-            for name, content in rows:
-                if "/" in name:
-                    raise ValueError(f"{name!r} is a path, not a file name")
-                with store.open_output_stream(f"{root}/{name}", compression=None) as stream:
-                    stream.write(content)
-
-        files.select("file_name", "file_bytes").foreachPartition(write_each)
+        if part:
+            files = files.repartition("file_name").sortWithinPartitions("file_name", part)
+        write = partial(shard_files.write_parts, address=self.address())
+        files.select("file_name", "file_bytes").foreachPartition(write)
 
     def address(self) -> str:
         """The folder as PyArrow spells it, since Python tasks cannot call Hadoop's file systems."""

@@ -123,9 +123,18 @@ def shard_measures() -> dict[str, Column]:
 
 
 def measure_shards(files: DataFrame) -> DataFrame:
-    """Each file's name, its extract and its :func:`shard_measures`."""
-    measures = (measure.alias(name) for name, measure in shard_measures().items())
-    return shards.with_header(files).select("file_name", shards.extract_name(), *measures)
+    """Each file's name, its extract and its :func:`shard_measures`.
+
+    Files come whole, or from :func:`~leadlake.sources.pieces.read_outlines` if they may be large.
+    """
+    if shards.in_pieces(files):
+        raise ValueError("a digest cannot be put together from pieces; pass the files' outlines")
+    measures = shard_measures()
+    if "outline" in files.columns:
+        for name in measures.keys() & files.schema["outline"].dataType.names:
+            measures[name] = F.coalesce(F.col("outline")[name], measures[name])
+    named = (measure.alias(name) for name, measure in measures.items())
+    return shards.with_header(files).select("file_name", shards.extract_name(), *named)
 
 
 def with_extract_totals(measured: DataFrame) -> DataFrame:

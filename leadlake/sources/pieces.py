@@ -6,13 +6,17 @@ these few numbers then gives each range's true state, its first row and that row
 
 The result is pieces of whole rows. Each has the file's header lent to it and so reads like a shard
 of its own. Two more columns place it: ``lent_bytes``, and the data rows that came ``rows_before``.
+
+Manifests need no rows, only a file's outline: its header, lines, size and digest.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from leadlake.params import positive
 from leadlake.session import stage
@@ -50,6 +54,38 @@ def read_pieces(
     return files.withColumns(at_start).unionByName(large)
 
 
+def read_outlines(spark: SparkSession, *paths: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Files of any size, one row each, for building and verifying manifests.
+
+    Of a large file, ``file_bytes`` is only the header row, and ``outline`` has its measures.
+    """
+    if not paths:
+        return shards.read_shard_files(spark)
+    found = shards.find_files(spark, *paths)
+    is_large = F.col("length") > positive(piece_bytes, "piece_bytes")
+    files = shards.whole_files(found.where(~is_large)).unionByName(shards.empty_files(found))
+    large = found.where(is_large).select("file_name", "modified_at_utc", _address())
+    if not (n_large := large.count()):
+        return files
+    outline_type = to_arrow_type(StructType.fromDDL(csv_ranges.OUTLINE_SCHEMA))
+
+    @F.arrow_udf(csv_ranges.OUTLINE_SCHEMA)
+    def outline(addresses: pa.Array) -> pa.Array:
+        outlines = [csv_ranges.outline_file(file, piece_bytes) for file in addresses.to_pylist()]
+        return pa.array(outlines, outline_type)
+
+    outlined = (
+        large.repartitionByRange(n_large, "address")
+        .select("file_name", "modified_at_utc", outline("address").alias("outline"))
+        .withColumn("file_bytes", F.col("outline.header_row"))
+    )
+    return files.unionByName(outlined, allowMissingColumns=True)
+
+
+def _address() -> Column:
+    return F.regexp_replace("uri", HADOOP_S3, "s3:").alias("address")
+
+
 def _cut(found: DataFrame, piece_bytes: int, n_ranges: int) -> DataFrame:
     def rows_of(*columns: pa.Array):
         return zip(*(column.to_pylist() for column in columns), strict=True)
@@ -66,9 +102,7 @@ def _cut(found: DataFrame, piece_bytes: int, n_ranges: int) -> DataFrame:
         parts = (csv_ranges.read_ranges(file, (0, n), (a, b)) for file, n, a, b in rows)
         return pa.array(map(b"".join, parts), pa.binary())
 
-    file = F.struct(
-        F.regexp_replace("uri", HADOOP_S3, "s3:").alias("address"), "file_name", "modified_at_utc"
-    )
+    file = F.struct(_address(), "file_name", "modified_at_utc")
     size, start = F.col("length"), F.col("start")
     ranges = found.select(
         file.alias("file"),

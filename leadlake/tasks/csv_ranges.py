@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ _LEAD_INS = (b",", b"x", b',"x')
 
 SURVEY_SCHEMA = "array<struct<state: bigint, rows: bigint, first_end: bigint, last_end: bigint>>"
 PIECE_SCHEMA = "start bigint, end bigint, rows_before bigint, lent_bytes bigint"
+OUTLINE_SCHEMA = "header_row binary, row_count bigint, byte_count bigint, sha256 string"
 
 
 def read_ranges(address: str, *spans: tuple[int, int]) -> list[bytes]:
@@ -61,6 +63,28 @@ def survey_range(address: str, start: int, end: int) -> list[dict[str, int]]:
     return [survey(state) for state in (OPENS, IS_TEXT, CLOSES)]
 
 
+def outline_file(address: str, block_bytes: int) -> tuple[bytes, int, int, str]:
+    """A file's header row, its physical lines after the first, its size and its SHA-256.
+
+    A digest cannot be shared out, so the file streams through one task, a block at a time.
+    """
+    store, path = FileSystem.from_uri(address)
+    digest, header, state = hashlib.sha256(), bytearray(), OPENS
+    n_bytes, n_line_ends, ends_line = 0, 0, False
+    with store.open_input_stream(path, compression=None) as stream:
+        while data := stream.read(block_bytes if n_bytes else len(codecs.BOM_UTF8)):
+            if not n_bytes and data == codecs.BOM_UTF8:
+                header += data
+            elif state is not None:
+                ends, after = row_ends(data, state)
+                header += data[: ends[0]] if len(ends) else data
+                state = None if len(ends) else after
+            digest.update(data)
+            n_bytes, n_line_ends = n_bytes + len(data), n_line_ends + data.count(b"\n")
+            ends_line = data.endswith(b"\n")
+    return bytes(header), n_line_ends - ends_line, n_bytes, digest.hexdigest()
+
+
 def chain_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Follow each ``file`` through the surveys of its ranges, and yield pieces of whole rows."""
     for batch in batches:

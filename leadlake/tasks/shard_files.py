@@ -55,6 +55,17 @@ def write_shards(
         store.move(f"{root}/{name}", f"{root}/{name}{RETIRED}")
 
 
+def write_parts(rows: Iterable[Row], address: str) -> None:
+    """Write rows of a name and bytes as files. Neighbouring rows of one name make one file."""
+    store, root = FileSystem.from_uri(address)
+    for name, parts in groupby(rows, itemgetter(0)):
+        if "/" in name:
+            raise ValueError(f"{name!r} is a path, not a file name")
+        with _whole_file(store, root, name) as stream:
+            for _, content in parts:
+                stream.write(content)
+
+
 def _parts_by_shard(
     batches: Iterable[pa.RecordBatch], shard_size: int | None
 ) -> Iterator[tuple[int, bytes]]:

@@ -97,3 +97,48 @@ def test_repaired_shards_pass_and_a_second_repair_changes_nothing(spark, tmp_pat
     assert set(tuples(entries, "extracted_at_utc")) == {(NOW,)}
     with pytest.raises(FileExistsError):
         repair.repair_shards(files, once.path)
+
+
+def test_outlines_give_the_measures_of_whole_files(spark, tmp_path):
+    rng = random.Random(6)
+    contents = [b"", b"Id", b"\n" * 40, b"no line end " * 10, b'"never closed\n' * 15]
+    contents += [b'\xef\xbb\xbf"' + b"a long\nheader " * 5 + b'",X\r\n' + b"1,2\r\n" * 30]
+    contents += [b"".join(rng.choices(BITS, k=80)) for _ in range(12)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"A b_part_{number}.csv").write_bytes(content)
+    exports = ExportFolder(spark, str(tmp_path), piece_bytes=16)
+    outlined, whole = map(manifests.measure_shards, (exports.outlines(), exports.files()))
+    assert tuples(outlined) == tuples(whole)
+    with pytest.raises(ValueError, match="outlines"):
+        manifests.measure_shards(exports.pieces())
+
+
+def test_a_large_file_gets_a_manifest_that_notices_one_changed_byte(spark, tmp_path):
+    file, content = tmp_path / "A.csv", b"Id,X\r\n" + b"1,2\r\n" * 500
+    file.write_bytes(content)
+    exports = ExportFolder(spark, str(tmp_path), piece_bytes=100)
+    assert tuples(exports.outlines(), "file_bytes") == [(b"Id,X\r\n",)]
+    listed = quality.build_manifests(exports.outlines(), exports.manifest_entries(), exports)
+    assert tuples(listed, "row_count", "byte_count") == [(500, len(content))]
+    for edited, verdict in [(content, "ok"), (content[:-3] + b"3\r\n", "digest_differs")]:
+        file.write_bytes(edited)
+        verdicts = manifests.verify_manifests(exports.outlines(), exports.manifest_entries())
+        assert tuples(verdicts, "verdict") == [(verdict,)]
+
+
+def test_a_repair_in_pieces_writes_the_same_files(spark, tmp_path):
+    rng, folder = random.Random(7), tmp_path / "edited"
+    folder.mkdir()
+    contents = [b"", b"Id\r\n1", b"Id,X\r\n" + b"1,2,3\r\n" * 30 + b'4," a\nb"\r\n' * 30]
+    contents += [b"Id," + b"X" * 50 + b"\r\n" + b"".join(rng.choices(BITS, k=300))]
+    for number, content in enumerate(contents):
+        (folder / f"A_part_{number}.csv").write_bytes(content)
+    exports = ExportFolder(spark, str(folder), piece_bytes=64)
+
+    def repaired(files, name: str) -> tuple[list, dict]:
+        outcomes = tuples(repair.repair_shards(files, str(tmp_path / name)))
+        return outcomes, {path.name: path.read_bytes() for path in tmp_path.glob(f"{name}/*.csv")}
+
+    outcomes, written = repaired(exports.pieces(), "cut")
+    assert (outcomes, written) == repaired(exports.files(), "whole")
+    assert len(written) == len(contents)
