@@ -26,7 +26,7 @@ from leadlake.cli.commands import (
     warehouse_of,
 )
 from leadlake.errors import JobError
-from leadlake.jobs import catalogues, increments, quality, single_file, tags
+from leadlake.jobs import catalogues, contacts, increments, quality, single_file, tags
 from leadlake.jobs import extract as extracting
 from leadlake.jobs import load as loading
 from leadlake.jobs.refresh import daily_refresh
@@ -137,7 +137,7 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Copy the shards into a new folder so that they pass the audit, and count the outcomes."""
     exports = exports_of(spark, args)
-    rows = repair_shards(exports.files(), args.output, exports.manifest_entries())
+    rows = repair_shards(exports.pieces(), args.output, exports.manifest_entries())
     present(rows.groupBy("outcome").count(), args)
 
 
@@ -145,14 +145,14 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 def build_manifests(spark: SparkSession, args: Namespace) -> None:
     """Write the manifests of extracts that stopped before they got one."""
     exports = exports_of(spark, args)
-    present(quality.build_manifests(exports.files(), exports.manifest_entries(), exports), args)
+    present(quality.build_manifests(exports.outlines(), exports.manifest_entries(), exports), args)
 
 
 @COMMANDS.add(EXPORTS, *RESULT)
 def verify_manifests(spark: SparkSession, args: Namespace) -> None:
     """List the shards that differ from their manifests. Fails if there are any."""
     exports = exports_of(spark, args)
-    verdicts = manifests.verify_manifests(exports.files(), exports.manifest_entries())
+    verdicts = manifests.verify_manifests(exports.outlines(), exports.manifest_entries())
     faulty = checkpoint(verdicts.where(F.col("verdict") != "ok"))
     present(faulty, args)
     if count := faulty.count():
@@ -254,6 +254,13 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@COMMANDS.add(*PAGES, WAREHOUSE, *RESULT)
+def refresh_contacts(spark: SparkSession, args: Namespace) -> None:
+    """Merge the newly pulled contacts, and bring their tags and search index up to date."""
+    merged = contacts.refresh_contacts(pages_of(spark, args), store_of(spark, args))
+    present(merged.rows.groupBy("outcome").count(), args)
+
+
 @COMMANDS.add(WAREHOUSE, EXPORTS, AS_OF)
 def build_tags(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the contact-tag bridge, and export the tag catalogue."""

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 class TagBridge(Summary):
-    """The bridge table of contacts and their tags. A refresh rebuilds it if any contact changed."""
+    """The bridge table of contacts and their tags. New contacts extend it; a merge rebuilds it."""
 
     def __init__(self, store: WarehouseStore):
         super().__init__(store.table(model.CONTACTS), store.derived(model.CONTACT_TAGS))
@@ -34,6 +34,9 @@ class TagBridge(Summary):
         written = self.stored.replace(facts.by_tag(source.read()), covers=covers)
         log.info("%s: %d rows", model.CONTACT_TAGS.name, written.count)
 
+    def _fold(self, added: DataFrame, source: PartitionedTable, covers: int) -> None:
+        self.stored.append(facts.by_tag(added), covers=covers)
+
 
 def build_contact_tags(store: WarehouseStore) -> DataFrame:
     """Replace the bridge table of contacts and their tags, and return it."""

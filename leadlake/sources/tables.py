@@ -11,7 +11,7 @@ file name the batches that now make up the table::
 A delta is a batch whose rows replace earlier ones with the same key, so an upsert writes only its
 own rows. A job that stops before its marker leaves the table as it was, and a reader keeps the
 version that it opened. A marker also names the batch that it has ``added``, so that summaries can
-follow a table's appends. One writer per table at a time is assumed.
+follow a table's appends and merges. One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
@@ -165,13 +165,18 @@ class StoredTable(VersionedFolder):
 
         None if rows have been replaced too, or if the appended batches have been cleared away.
         """
-        newest, added = self.current().number, []
-        for later in range(number + 1, newest + 1):
-            batches = self.version(later).notes.get("added")
-            if batches is None or not all(map(self._folder.exists, batches)):
-                return None
-            added += batches
-        return self.read_batches(added) if number <= newest else None
+        batches = self._written_since(number)
+        if batches is None or any(batch.startswith(DELTA) for batch in batches):
+            return None
+        return self.read_batches(batches)
+
+    def changed_since(self, number: int, key: str) -> DataFrame | None:
+        """The current row of each key that was appended or merged after a version.
+
+        None if the table has been replaced whole, or if those batches have been cleared away.
+        """
+        batches = self._written_since(number)
+        return None if batches is None else self._latest_rows(batches, key).drop("_delta_no")
 
     def replace(self, rows: DataFrame, **notes: Any) -> Staged:
         """Make ``rows`` the whole table, and return them as written.
@@ -215,6 +220,17 @@ class StoredTable(VersionedFolder):
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
+    def _written_since(self, number: int) -> list[str] | None:
+        """The batches that brought rows after a version, oldest first, if all can still be read."""
+        newest, written = self.current().number, []
+        for version in map(self.version, range(number + 1, newest + 1)):
+            if "added" not in version.notes:
+                return None
+            # A merge notes no added batch. Its delta is the last one that its marker names.
+            added = version.notes["added"]
+            written += version.batches[-1:] if added is None else added
+        return written if number <= newest and all(map(self._folder.exists, written)) else None
+
     def _add(self, rows: DataFrame, kind: str, **notes: Any) -> Staged:
         version = self.current()
         batch, written = self._write(rows, kind)
@@ -259,7 +275,7 @@ class StoredTable(VersionedFolder):
         return Staged(self._latest_rows(deltas, key), sum(sizes[delta] for delta in deltas))
 
     def _latest_rows(self, deltas: Sequence[str], key: str) -> DataFrame:
-        if len(deltas) == 1:
+        if len(deltas) <= 1:
             return self.read_batches(deltas)
         numbered = (
             self.read_batches([delta]).withColumn("_delta_no", F.lit(number))

@@ -14,7 +14,7 @@ class Summary(ABC):
     """A table ``stored`` that follows the table ``source``.
 
     It notes the version of the source that it ``covers`` in the same marker as its own rows. So it
-    never misses or repeats an append, whoever made it and wherever a run has stopped.
+    never misses or repeats a change, whoever made it and wherever a run has stopped.
     """
 
     def __init__(self, source: PartitionedTable, stored: StoredTable):
@@ -25,16 +25,19 @@ class Summary(ABC):
         return self.stored.current().notes.get("covers") == source.current().number
 
     def refresh(self) -> None:
-        """Fold in the rows appended since the last refresh, or start over if any have changed."""
+        """Take in the rows appended or merged since the last refresh, or else start over."""
         source = self.source.pinned()
         if self.covers(source):
             return
         covered, number = self.stored.current().notes.get("covers"), source.current().number
-        added = None if covered is None else source.added_since(covered)
-        if added is None:
+        if covered is None:
             self._rebuild(source, covers=number)
-        else:
+        elif (added := source.added_since(covered)) is not None:
             self._fold(added, source, covers=number)
+        elif (changed := source.changed_since(covered, source.key)) is not None:
+            self._revise(changed, source, covers=number)
+        else:
+            self._rebuild(source, covers=number)
 
     def rebuild(self) -> None:
         """Start over, even if the summary is up to date."""
@@ -46,5 +49,9 @@ class Summary(ABC):
         """Replace the summary by one of all rows."""
 
     def _fold(self, added: DataFrame, source: PartitionedTable, covers: int) -> None:
-        """Extend the summary by the ``added`` rows; one that cannot is made anew."""
+        """Extend the summary by the ``added`` rows, whose keys are all new."""
+        self._revise(added, source, covers)
+
+    def _revise(self, changed: DataFrame, source: PartitionedTable, covers: int) -> None:
+        """Take in ``changed`` rows, new or not. A summary that cannot is made anew."""
         self._rebuild(source, covers)

@@ -4,6 +4,10 @@ Posting lists name the contacts that have each trigram. A search reads the short
 text calls for, fetches just those contacts, and checks them exactly. Phone numbers have only a
 thousand trigrams, whose lists grow with the table, so runs of eight characters are listed as well.
 A fragment of one or two characters takes the lists of the trigrams that begin with it.
+
+A changed contact gets a newer card, and is added to the lists that it was not on. It stays on those
+that it has left, since the exact check turns it away there. So upkeep costs what the changes do,
+until so many cards are outdated that the index is built anew.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from leadlake import model
 from leadlake.functions.crm import SEARCHED_COLUMNS
 from leadlake.functions.text import strip
 from leadlake.operators.joins import join_hot_keys
+from leadlake.operators.merge import last_per_key
 from leadlake.operators.ranking import first_per_group
 from leadlake.params import positive
 from leadlake.session import concurrently, local_rows, stage
@@ -28,6 +33,8 @@ LONG_GRAM = 8
 PADDING = "\x03" * 3
 # A longer posting list is cut into slices, which lie in different files.
 CONTACTS_PER_SLICE = 1_000
+# The most outdated cards that the index carries, as a share of the current ones.
+OUTDATED_SHARE = 0.5
 
 CARD = ("contact_id", *SEARCHED_COLUMNS, "lead_source", "city", "state_code", "assigned_to_user_id")
 
@@ -37,6 +44,21 @@ def _runs(text: Column, size: int, character: str = ".") -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=({character}{{{size}}}))."), 1)
 
 
+def _grams(card: Column) -> Column:
+    """The distinct runs that a card is listed under. A null card has none."""
+
+    def grams_of(value: Column) -> Column:
+        padded = F.concat(F.lower(value), F.lit(PADDING))
+        return F.concat(_runs(padded, 3), _runs(F.lower(value), LONG_GRAM))
+
+    values = F.array_compact(F.array(*(card[name] for name in SEARCHED_COLUMNS)))
+    return F.array_distinct(F.flatten(F.transform(values, grams_of)))
+
+
+def _card() -> Column:
+    return F.struct(*CARD, F.unix_micros("date_added_utc").alias("added_micros")).alias("card")
+
+
 def _slice_key(slice_no: Column, gram: Column | str) -> Column:
     return F.concat(slice_no.cast("string"), F.lit(":"), gram).alias("slice_key")
 
@@ -46,7 +68,7 @@ class ContactIndex(Summary):
 
     def __init__(self, store: WarehouseStore):
         spark, path = store.spark, f"{store.path}/summaries/contact_search"
-        card = ", ".join([*(f"{name} string" for name in CARD), "added_micros bigint"])
+        card = "".join(f"{name} string, " for name in CARD) + "added_micros bigint, version bigint"
         super().__init__(store.table(model.CONTACTS), LookupTable(spark, f"{path}/cards", card))
         self.sizes = LookupTable(
             spark, f"{path}/sizes", "anchor string, gram string, contacts bigint, slices bigint"
@@ -88,7 +110,7 @@ class ContactIndex(Summary):
         listed = join_hot_keys(wanted, lists, "slice_key", ["needle"])
         named = listed.select("needle", F.explode("contact_ids").alias("contact_id"))
         pairs = stage(named.distinct())
-        cards = stage(self.stored.find(pairs.rows.select("contact_id").distinct()))
+        cards = stage(self._current_cards(pairs.rows.select("contact_id").distinct()))
 
         needle = F.col("needle")
         pattern = F.concat(F.lit("%"), F.replace(needle, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
@@ -104,6 +126,9 @@ class ContactIndex(Summary):
             .select("needle", *CARD, F.timestamp_micros("added_micros").alias("date_added_utc"))
         )
 
+    def _current_cards(self, ids: DataFrame) -> DataFrame:
+        return last_per_key(self.stored.find(ids), "contact_id", ["version"]).drop("version")
+
     def _shortest_lists(self, needles: DataFrame) -> DataFrame:
         """The ``slice_key`` of every posting under each needle's rarest anchor.
 
@@ -114,7 +139,11 @@ class ContactIndex(Summary):
         usable = (F.when(F.size(runs) > 0, runs) for runs in by_length)
         anchors = F.array_distinct(F.coalesce(*usable, F.lit([PADDING])))
         options = stage(needles.select("needle", F.explode(anchors).alias("anchor")))
-        sizes = stage(self.sizes.find(options.rows.select("anchor").distinct())).rows
+        sizes = stage(
+            self.sizes.find(options.rows.select("anchor").distinct())
+            .groupBy("anchor", "gram")
+            .agg(F.sum("contacts").alias("contacts"), F.max("slices").alias("slices"))
+        ).rows
         costs = stage(sizes.groupBy("anchor").agg(F.sum("contacts").alias("cost")))
         rarest = (
             join_hot_keys(options.rows, costs, "anchor", ["needle"], "left")
@@ -126,13 +155,41 @@ class ContactIndex(Summary):
         return slices.select("needle", _slice_key(F.col("slice_no"), "gram"))
 
     def _rebuild(self, source: PartitionedTable, covers: int) -> None:
-        def grams_of(value: Column) -> Column:
-            padded = F.concat(F.lower(value), F.lit(PADDING))
-            return F.concat(_runs(padded, 3), _runs(F.lower(value), LONG_GRAM))
-
-        contacts, gram = source.read(), F.col("gram")
-        values = F.array_compact(F.array(*SEARCHED_COLUMNS))
-        own_grams = F.array_distinct(F.flatten(F.transform(values, grams_of)))
+        contacts = source.read().select("contact_id", _card())
+        lists = self._lists(contacts, _grams(F.col("card")))
+        concurrently(source.spark, lambda table: table.replace(lists[table], built=covers), lists)
+        cards = contacts.select("card.*", F.lit(covers).cast("long").alias("version"))
+        self.stored.replace(cards, covers=covers, built=covers, current=cards.count(), outdated=0)
+
+    def _revise(self, changed: DataFrame, source: PartitionedTable, covers: int) -> None:
+        notes = self.stored.current().notes
+        # A rebuild that stopped halfway has left lists that do not go with the cards.
+        builds = {table.current().notes.get("built") for table in (self.postings, self.sizes)}
+        if builds != {notes["built"]}:
+            self._rebuild(source, covers)
+            return
+
+        offered = stage(changed.select("contact_id", _card()))
+        held = self._current_cards(offered.rows).select("contact_id", F.struct("*").alias("held"))
+        compared = offered.rows.join(offered.for_join(held), "contact_id", "left")
+        revised = stage(compared.where(~F.equal_null("card", "held")))
+        (n_replaced,) = revised.measure(F.count("held"))
+        current = notes["current"] + revised.count - n_replaced
+        outdated = notes["outdated"] + n_replaced
+        if outdated > OUTDATED_SHARE * current:
+            self._rebuild(source, covers)
+            return
+
+        # The cards come last. Lists that a stopped run has extended only name a contact twice.
+        gained = F.array_except(_grams(F.col("card")), _grams(F.col("held")))
+        lists = self._lists(revised.rows, gained) if revised.count else {}
+        concurrently(source.spark, lambda table: table.append(lists[table]), lists)
+        cards = revised.rows.select("card.*", F.lit(covers).cast("long").alias("version"))
+        self.stored.append(cards, covers=covers, current=current, outdated=outdated)
+
+    def _lists(self, contacts: DataFrame, own_grams: Column) -> dict[LookupTable, DataFrame]:
+        """The rows of postings and of sizes that put each contact on the lists of its grams."""
+        gram = F.col("gram")
         grams = contacts.select("contact_id", F.explode(own_grams).alias("gram"))
         counted = grams.groupBy("gram").agg(F.count("*").alias("contacts"))
         sizes = stage(counted.withColumn("slices", F.ceil(F.col("contacts") / CONTACTS_PER_SLICE)))
@@ -146,10 +203,7 @@ class ContactIndex(Summary):
         )
         beginnings = F.array(gram, *(F.left(gram, F.lit(size)) for size in (1, 2)))
         anchors = F.when(F.length(gram) == 3, beginnings).otherwise(F.array(gram))
-        contents = {
+        return {
             self.postings: postings.rows,
             self.sizes: sizes.rows.withColumn("anchor", F.explode(anchors)),
         }
-        concurrently(source.spark, lambda table: table.replace(contents[table]), contents)
-        cards = contacts.withColumn("added_micros", F.unix_micros("date_added_utc"))
-        self.stored.replace(cards, covers=covers)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from leadlake.session import Staged
+from leadlake.session import Staged, stage
 from leadlake.sources.lookup import LookupTable
 from leadlake.sources.partitioned import PartitionedTable
 from leadlake.summaries.base import Summary
@@ -22,6 +22,9 @@ class KeyIndex(Summary):
         if not self.source.exists():
             return batch.rows
         self.refresh()
+        return self._unlisted(batch)
+
+    def _unlisted(self, batch: Staged) -> DataFrame:
         known = batch.for_join(self.stored.find(batch.rows))
         return batch.rows.join(known, self.source.key, "left_anti")
 
@@ -30,3 +33,7 @@ class KeyIndex(Summary):
 
     def _fold(self, added: DataFrame, source: PartitionedTable, covers: int) -> None:
         self.stored.append(added, covers=covers)
+
+    def _revise(self, changed: DataFrame, source: PartitionedTable, covers: int) -> None:
+        unlisted = self._unlisted(stage(changed.select(source.key)))
+        self._fold(stage(unlisted).rows, source, covers)

@@ -857,6 +857,33 @@ class Expected:
                     for row_no, row in [*enumerate(found[:10], 1)] or [(0, dict.fromkeys(shown))]:
                         yield search | pick(row, shown) | {"row_no": row_no}
 
+    def refresh_contacts(self):
+        table = model.CONTACTS
+        stored = first_by_key(table, self._table("crm_contacts"))
+        rows = {key: row | {"outcome": "kept"} for key, row in stored.items()}
+        for record in self._records("contacts"):
+            key, pull = record["contact_id"], record["extracted_at_utc"]
+            is_newer = key not in rows or pull > rows[key]["extracted_at_utc"]
+            if is_newer and loadable(table, record):
+                outcome = "replaced" if key in stored else "inserted"
+                rows[key] = pick(record, table.columns) | {"outcome": outcome}
+        return list(rows.values())
+
+    def refresh_contact_search(self):
+        stored = first_by_key(model.CONTACTS, self._table("crm_contacts"))
+        contacts = self.refresh_contacts()
+        shown = ["contact_id", "full_name", "email", "phone", "date_added_utc"]
+        for pulled in (row for row in contacts if row["outcome"] != "kept"):
+            now, before = pick(pulled, "email phone"), stored.get(pulled["contact_id"], pulled)
+            former = {f"former_{name}": before[name] for name in now if before[name] != now[name]}
+            for clue, text in (now | former).items():
+                if any(map(str.isalnum, text or "")):
+                    found = contacts_like(contacts, text.strip(SPACES))
+                    search = {"pulled_contact_id": pulled["contact_id"], "searched_by": clue}
+                    search |= {"search_text": text, "matches": len(found)}
+                    for row_no, row in [*enumerate(found[:3], 1)] or [(0, dict.fromkeys(shown))]:
+                        yield search | pick(row, shown) | {"row_no": row_no}
+
     def repair_export_shards(self):
         for file in self._table("csv_shards"):
             width = len(header_of(file))
