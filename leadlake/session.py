@@ -127,16 +127,18 @@ class Staged:
         return Staged(self.rows.select(*columns), self.count)
 
 
-def stage(rows: DataFrame) -> Staged:
+def stage(rows: DataFrame, rows_per_group: int | None = None) -> Staged:
     """Compute ``rows`` once, into shared scratch space.
 
     Readers of the copy get column pruning and pushed filters, and the planner learns its true
-    size, which it needs in order to choose between a broadcast and a shuffle.
+    size, which it needs in order to choose between a broadcast and a shuffle. For rows of
+    megabytes, ``rows_per_group`` bounds how many a writer or a reader holds at a time.
     """
     spark = rows.sparkSession
     enclosing = _stage_folder.get()
     path = f"{enclosing}/{uuid.uuid4().hex}" if enclosing else scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    limits = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    rows.write.options(**limits).parquet(path)
     return Staged(spark.read.schema(rows.schema).parquet(path))
 
 
