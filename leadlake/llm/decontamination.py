@@ -1,12 +1,12 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
-The index is a table of posting lists, partitioned by document as in a search engine: a segment
-covers a few megabytes of whole documents and has one row per term, with that term's positions.
-It is built without a shuffle, and no list grows with the corpus, however common its term.
+The index is partitioned by document, as in a search engine. Each of its rows is a segment: a few
+megabytes of whole documents, with the list of positions of each of their terms. No list grows with
+the corpus, however common its term, and no posting is shuffled, either to build or to search it.
 
-A search fetches only the lists of the benchmark's terms. In each segment, a phrase starts from the
-list of its rarest term, shifted by that term's offset in the phrase, and the other lists thin
-these candidates out, the rarer ones first. One stored index serves any number of benchmarks.
+A search goes to the segments where they lie, and opens only the lists of the benchmark's terms. A
+phrase starts from the list of its rarest term, shifted by that term's offset in the phrase, and the
+other lists thin these candidates out, the rarer ones first. One stored index serves any benchmark.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,8 +40,8 @@ CONTAMINATED_ONE_IN = 20
 SHARD_BYTES = 2 << 20
 # How many candidate positions a task checks at a time.
 CANDIDATES = 1 << 20
-# The term of the row that lists a segment's documents and where each begins. No word is empty.
-DIRECTORY = ""
+# How many segments a task holds when it writes or reads the index.
+SEGMENTS_PER_GROUP = 4
 NO_TERM = -1
 
 # The result of benchmark_overlap, for DuckDB.
@@ -80,41 +81,52 @@ SELECT *, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated FROM counted
 
 
 def build_index(docs: DataFrame, segment_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The postings of all words of ``docs``: ``segment, term, positions, doc_ids``.
+    """One row per ``segment`` of ``docs``: ``doc_ids, doc_offsets, terms, list_sizes, positions``.
 
-    Positions count the words of the whole segment. Only the ``DIRECTORY`` row has ``doc_ids``, and
-    its positions are the offsets of these documents. Every row of ``docs`` is a document of its
-    own, even if its id is null or repeated, and a null text has no words. Segment numbers depend on
-    how Spark splits the input, so write the index before searching it.
+    Positions and offsets count the words of the whole segment. The last three columns are packed,
+    and :func:`posting_lists` opens them. Every row of ``docs`` is a document of its own, even if
+    its id is null or repeated, and a null text has no words. Segment numbers depend on how Spark
+    splits the input, so write the index before searching it, ``SEGMENTS_PER_GROUP`` to a row group.
     """
 
     def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             for run in text_batches(batch["text"], segment_bytes):
                 segment = batch[run]
                 words, doc_offsets = split_words(segment["text"])
-                terms = words.dictionary_encode()
-                term_nos = terms.indices.to_numpy().astype(np.int64)
+                coded = words.cast(pa.binary()).dictionary_encode()
+                term_nos = coded.indices.to_numpy().astype(np.int64)
                 postings = np.sort(term_nos << 32 | np.arange(len(words)))
-                lengths = np.concatenate([[len(doc_offsets)], np.bincount(term_nos)])
-                positions = np.concatenate([doc_offsets, postings & 0xFFFFFFFF]).astype(np.int32)
-                ids = pa.ListArray.from_arrays([0, len(segment)], segment["doc_id"])
+                terms = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
                 yield pa.record_batch(
                     {
-                        "segment": pa.repeat(segment["row_no"][0], len(lengths)),
-                        "term": pa.concat_arrays([pa.array([DIRECTORY]), terms.dictionary]),
-                        "positions": pa.ListArray.from_arrays(offsets_of(lengths), positions),
-                        "doc_ids": pa.concat_arrays([ids, pa.nulls(len(lengths) - 1, ids.type)]),
+                        "segment": segment["row_no"][:1],
+                        "doc_ids": pa.ListArray.from_arrays([0, len(segment)], segment["doc_id"]),
+                        "doc_offsets": [doc_offsets.astype(np.int64)],
+                        "terms": pc.binary_join(terms, b" "),
+                        "list_sizes": [np.bincount(term_nos).astype("<i4").tobytes()],
+                        "positions": [(postings & 0xFFFFFFFF).astype("<i4").tobytes()],
                     }
                 )
 
     rows = docs.select(F.monotonically_increasing_id(), "doc_id", "text")
     id_type = rows.schema[1].dataType.simpleString()
     return rows.toDF("row_no", "doc_id", "text").mapInArrow(
-        index_segments, f"segment long, term string, positions array<int>, doc_ids array<{id_type}>"
+        index_segments,
+        f"segment long, doc_ids array<{id_type}>, doc_offsets array<long>,"
+        " terms binary, list_sizes binary, positions binary",
     )
 
 
+def posting_lists(segment: pa.StructScalar) -> tuple[pa.BinaryArray, pa.ListArray]:
+    """The terms of one row of the index, and the ascending positions of each."""
+    sizes, positions = (
+        np.frombuffer(segment[name].as_buffer(), "<i4") for name in ("list_sizes", "positions")
+    )
+    terms = pc.split_pattern(segment["terms"], " ").values[: len(sizes)]
+    return terms, pa.ListArray.from_arrays(offsets_of(sizes), positions)
+
+
 def match_phrases(
     postings: np.ndarray, phrases: np.ndarray, slop: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -181,18 +193,20 @@ def _search_shard(index: DataFrame, items: DataFrame, window_words: int, slop: i
         " first_word long, last_word long, exact boolean"
     )
     arrow_occurrence = to_arrow_schema(occurrence)
-
-    def search_segment(lists: pa.Table) -> pa.Table:
-        lists = lists.sort_by("term_no")
-        doc_ids = lists["doc_ids"][0].values
-        doc_offsets = lists["positions"][0].values.to_numpy()
-        positions = lists["positions"].combine_chunks()[1:]
-        term_nos = lists["term_no"].to_numpy()[1:].repeat(positions.value_lengths().to_numpy())
+    wanted = terms.dictionary.cast(pa.binary())
+
+    def search_segment(segment: pa.StructScalar) -> pa.RecordBatch:
+        doc_ids, doc_offsets = segment["doc_ids"].values, segment["doc_offsets"].values.to_numpy()
+        own_terms, lists = posting_lists(segment)
+        term_of_list = pc.index_in(own_terms, wanted).cast(pa.int64())
+        opened = pc.sort_indices(term_of_list)[: len(lists) - term_of_list.null_count]
+        positions = lists.take(opened)
+        term_nos = term_of_list.take(opened).to_numpy().repeat(positions.value_lengths().to_numpy())
         postings = term_nos << 32 | positions.flatten().to_numpy()
         phrase, first, last = map(np.concatenate, zip(*match_phrases(postings, phrases, slop)))
         doc_no = np.searchsorted(doc_offsets, first, "right") - 1
         found = {
-            "segment": pa.repeat(lists["segment"][0], len(doc_no)),
+            "segment": pa.repeat(segment["segment"], len(doc_no)),
             "doc_no": doc_no,
             "doc_id": doc_ids.take(doc_no),
             "item_id": item_ids.take(item_nos[phrase]),
@@ -200,20 +214,13 @@ def _search_shard(index: DataFrame, items: DataFrame, window_words: int, slop: i
             "last_word": last - doc_offsets[doc_no],
             "exact": last - first < (phrases[phrase] != NO_TERM).sum(axis=1),
         }
-        return pa.table(found).filter(last < doc_offsets[doc_no + 1]).cast(arrow_occurrence)
+        return pa.record_batch(found).filter(last < doc_offsets[doc_no + 1]).cast(arrow_occurrence)
 
-    wanted = pa.table(
-        {
-            "term": pa.concat_arrays([pa.array([DIRECTORY]), terms.dictionary]),
-            "term_no": np.arange(NO_TERM, len(terms.dictionary), dtype=np.int64),
-        }
-    )
-    return (
-        index.join(F.broadcast(index.sparkSession.createDataFrame(wanted)), "term")
-        .drop("term")
-        .groupBy("segment")
-        .applyInArrow(search_segment, occurrence)
-    )
+    def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(search_segment, batch.to_struct_array())
+
+    return index.mapInArrow(search_segments, occurrence)
 
 
 def search(
@@ -230,7 +237,7 @@ def search(
     are ``segment, doc_no, doc_id, item_id, first_word, last_word, exact``, with words counted
     from 0. An item without words has no window, and a repeated item counts once. A benchmark of
     more than ``shard_bytes`` is searched shard by shard, with the same result. Each shard costs one
-    scan of the index, and only one at a time is held in memory.
+    scan of the index but no shuffle, and only one at a time is held in memory.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("window_words must be at least 1, and slop at least 0")
@@ -264,7 +271,7 @@ def measure_overlap(
     spark = docs.sparkSession
     result_path = scratch_folder(spark, "overlap")
     with temporary_stages(spark):
-        index = stage(build_index(docs)).rows
+        index = stage(build_index(docs), SEGMENTS_PER_GROUP).rows
         earlier = (
             Window.partitionBy("segment", "doc_no")
             .orderBy("first_word", "last_word")
@@ -279,11 +286,11 @@ def measure_overlap(
         )
 
         def entry(doc_id, doc_no):
-            n_words = F.col("positions")[doc_no + 1] - F.col("positions")[doc_no]
-            return F.struct(doc_no, doc_id, n_words.cast("long"))
+            n_words = F.col("doc_offsets")[doc_no + 1] - F.col("doc_offsets")[doc_no]
+            return F.struct(doc_no, doc_id, n_words)
 
         entries = F.inline(F.transform("doc_ids", entry)).alias("doc_no", "doc_id", "n_words")
-        directory = index.where(F.col("term") == DIRECTORY).select("segment", entries)
+        directory = index.select("segment", entries)
         n_hit = F.coalesce("n_hit", F.lit(0))
         directory.join(hits, ["segment", "doc_no"], "left").select(
             "doc_id",

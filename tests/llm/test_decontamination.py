@@ -58,11 +58,18 @@ def test_phrases_and_proximity_matches_are_exact(spark, index, slop, shard_bytes
 
 
 def test_the_index_holds_every_word_in_lists_of_bounded_length(index):
-    lists = [row["positions"] for row in rows_of(index) if row["term"]]
+    segments = map(decontamination.posting_lists, index.toArrow().to_struct_array())
+    lists = [positions for _, own in segments for positions in own]
     assert sum(map(len, lists)) == sum(len(words_of(text)) for _, text in DOCS)
     assert max(map(len, lists)) < 100
 
 
+def test_a_search_shuffles_no_postings(spark, index, capsys):
+    decontamination.search(index, table_of(spark, "benchmark", ITEMS), 4).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 def test_the_overlap_of_a_corpus(spark, corpus):
     expected = run_sql(Path(corpus), decontamination.BENCHMARK_OVERLAP_SQL)
     assert_same_rows(rows_of(decontamination.benchmark_overlap(spark, corpus)), expected)
