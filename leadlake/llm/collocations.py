@@ -10,7 +10,7 @@ Nearly all n-grams of a corpus are rare, so they are counted as numbers and neve
 3. Only the phrases that they point to are cut from the text, and are added up again by their words.
    That parts the phrases that merely shared a fingerprint, so all counts are exact.
 
-Nothing is broadcast, and a phrase that fills a third of the corpus is one record per block.
+No fingerprint is broadcast, and a phrase that fills a third of the corpus is one record per block.
 """
 
 from __future__ import annotations

@@ -1,11 +1,12 @@
 """Toxicity scores from a document's nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. The vectors span only the terms
-that the labels single out, because abuse is a word or two in a hundred, and over all words the
-nearest texts are merely those on the same subject. The examples are held in an inverted index that
-knows each term's greatest weight in each block of examples, so a search opens only the blocks that
-could still hold a nearer one. The neighbours vote, the nearer the louder, and a logistic curve
-turns the vote into a probability. They are also returned, as the evidence for the score.
+Texts are compared by the exact cosine of their TF-IDF vectors. These stress the terms that the
+labels single out, because abuse is a word or two in a hundred, and with all words alike the nearest
+texts are merely those on the same subject. By default other words weigh nothing: see :func:`fit`.
+The examples are held in an inverted index that knows each term's greatest weight in each block of
+examples, so a search opens only the blocks that could still hold a nearer one. The neighbours vote,
+the nearer the louder, and a logistic curve turns the vote into a probability. They are also
+returned, as the evidence for the score.
 
 The examples are a sample of bounded size. Document frequencies and scores cover the whole corpus,
 in two scans that shuffle none of it.
@@ -197,6 +198,16 @@ def _telling_terms(examples: DataFrame, min_association: float, min_lift: float)
     return telling.select("term").toArrow()["term"].combine_chunks().sort()
 
 
+def _all_terms(examples: DataFrame) -> pa.Array:
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in text_batches(batch[0]):
+                yield pa.record_batch({"term": split_words(batch[0][run])[0].unique()})
+
+    words = examples.select("text").mapInArrow(distinct_words, "term string").distinct()
+    return words.toArrow()["term"].combine_chunks().sort()
+
+
 def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     """The smoothed IDF of each term over all documents."""
 
@@ -254,17 +265,24 @@ def fit(
     neighbours: int = NEIGHBOURS,
     min_association: float = MIN_ASSOCIATION,
     min_lift: float = MIN_LIFT,
+    other_weight: float = 0.0,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` of the ``docs`` that ``labels`` (``doc_id, toxic``) covers.
 
     Labels that are null, or name no document, are skipped, and a document labelled both ways is
     toxic. Equal texts are one example, with their majority's label. With no examples, every score
     is ``ASSUMED_BASE_RATE``.
+
+    A word that is not telling weighs ``other_weight`` times its IDF. With a small weight, such as
+    0.01, every text that shares a word with an example gets neighbours. The verdicts hardly change,
+    but searches then walk the long lists of common words, and take tens of times as long.
     """
     with temporary_stages(docs.sparkSession):
         examples = stage(_sample_examples(docs, labels, max_examples)).rows
-        terms = _telling_terms(examples, min_association, min_lift)
-        idf = _inverse_document_frequencies(docs, terms)
+        telling = _telling_terms(examples, min_association, min_lift)
+        terms = _all_terms(examples) if other_weight > 0 else telling
+        emphasis = np.where(pc.is_in(terms, telling).to_numpy(False), 1.0, other_weight)
+        idf = emphasis * _inverse_document_frequencies(docs, terms)
 
         @F.arrow_udf("struct<terms: array<long>, weights: array<double>>")
         def vector(texts: pa.Array) -> pa.Array:
@@ -290,8 +308,8 @@ def assess(text: Column | str, model: ToxicityModel) -> Column:
     """A struct of the whole text's ``score``, from 0 to 1, and its ``evidence``.
 
     The evidence lists the neighbours, nearest first, as ``doc_id, toxic, similarity``. A text that
-    is null, is empty or has no telling term has none, and scores as such examples do. The result
-    depends on nothing but the text.
+    is null, is empty or has none of the model's terms has none, and scores as such examples do. The
+    result depends on nothing but the text.
 
     So repeated rows score alike, other columns play no part, and an empty table stays empty.
     """

@@ -79,6 +79,33 @@ def test_the_evidence_is_the_examples_of_greatest_cosine(spark, model):
     assert found["score"] > 0.9
 
 
+@pytest.mark.parametrize("other_weight", [0.0, 0.01])
+def test_scores_are_those_of_comparing_a_text_with_every_example(spark, other_weight):
+    asked = [(n, prose(n, 40) + f" {ABUSE[n % 4]}" * (n % 2)) for n in range(900, 920)]
+    docs = table_of(spark, "documents", DOCS + asked)
+    fitted = toxicity.fit(docs, table_of(spark, "labels", LABELS), other_weight=other_weight)
+
+    counts = [Counter(words_of(text)) for _, text in DOCS + asked]
+    terms = sorted(set().union(*counts[: len(DOCS)]))
+    dense = np.array([[own[t] and 1 + math.log(own[t]) for t in terms] for own in counts])
+    dense *= 1 + np.log((1 + len(dense)) / (1 + (dense > 0).sum(axis=0)))
+    dense *= [1 if term in ABUSE else other_weight for term in terms]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True).clip(1e-12)
+    toxic, prior = np.array([label for _, label in LABELS]), toxicity.BASE_RATE_WEIGHT
+
+    assessed = docs.select("doc_id", toxicity.assess("text", fitted))
+    for vector, (_, found) in list(zip(dense, tuples(assessed), strict=True))[len(DOCS) :]:
+        cosines = dense[: len(DOCS)] @ vector
+        nearest = [n for n in np.argsort(-cosines)[: toxicity.NEIGHBOURS] if cosines[n]]
+        votes = cosines[nearest] ** 2
+        share = (votes @ toxic[nearest] + prior * fitted.base_rate) / (votes.sum() + prior)
+        log_odds = fitted.slope * math.log(share / (1 - share)) + fitted.intercept
+        assert found["score"] == pytest.approx(1 / (1 + math.exp(-log_odds)))
+        similarities = [each["similarity"] for each in found["evidence"]]
+        assert similarities == pytest.approx(cosines[nearest].tolist())
+        assert similarities or not other_weight
+
+
 def test_odd_texts_are_clean_and_abuse_counts_at_the_very_end(spark, model):
     rows = [*ODD_DOCS, *UNKEYED_DOCS, (77, f"{prose(7, 100_000)} {ABUSE[1]}")]
     docs = table_of(spark, "documents", rows)
