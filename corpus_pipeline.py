@@ -21,6 +21,8 @@ from leadlake.llm.arrays import BATCH_BYTES
 from leadlake.session import build_session, scratch_folder, stage
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A document that loses this share of its characters as repeated lines is a near copy of others.
+NEAR_COPY_SHARE = 0.8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the runs of lines that an earlier document has, and recount ``n_chars`` where any go.
 
-    A document that this leaves blank is dropped. One that was null or blank before stays.
+    A document that this leaves blank is dropped. So is one that loses ``NEAR_COPY_SHARE`` of its
+    text, as no later stage could tell its remains for a copy's. One that was null or blank stays.
 
     Texts of any length are read whole, and repeated rows count as one document.
     """
@@ -49,9 +52,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(F.length("text"))
+    before = F.col("n_chars_before")
+    is_remnant = before - F.length("text") >= NEAR_COPY_SHARE * before
     return (
         line_dedup.remove_repeated_chunks(docs)
-        .where(untouched | F.col("text").rlike(r"\S"))
+        .where(untouched | (F.col("text").rlike(r"\S") & ~is_remnant))
         .select(*(value.alias(name) for name, value in columns.items()))
     )
 

@@ -119,7 +119,7 @@ def _suspect_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Every document as ``row, text, n_lines, n_lines_removed``.
+    """Every document as ``row, text, n_lines, n_lines_removed, n_chars_before``.
 
     ``row`` is a struct of the document's other columns, whatever their names, and ``text`` is what
     is left of its text. Lines end at LF. Of equal chunks, within one document or across many, the
@@ -195,6 +195,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
         F.when(untouched, row["text"]).otherwise(let(lines, without_cut)).alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("cut"), F.lit(0)).cast("long").alias("n_lines_removed"),
+        F.length(row["text"]).cast("long").alias("n_chars_before"),
     )
 
 

@@ -15,7 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_tables,
 )
-from tests.support import rows_of, tuples
+from tests.support import read_rows, rows_of, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
 QUESTION, PARAGRAPH = prose(1, 20, per_line=20), prose(2, 60, per_line=60)
@@ -62,5 +62,20 @@ def test_lengths_are_recounted_only_where_lines_go(spark, data_dir):
     assert tuples(kept, "doc_id", "n_chars") == [(501, -1), (502, len(prose(502, 30)))]
 
 
+def test_the_remains_of_a_near_copy_go_with_its_lines(spark, data_dir):
+    original = prose(7, 200)
+    docs = [(1, original), (2, f"{original}\nViewed twice."), (3, f"{original}\n{prose(8, 80)}")]
+    kept = STAGES["line_dedup"](spark, table_of(spark, "documents", docs), data_dir)
+    assert tuples(kept, "doc_id", "text") == [(1, original), (3, prose(8, 80))]
+
+
+def test_a_realistic_corpus_comes_out_without_copies(spark, data_root, tiktoken_ids):
+    folder = data_root / "sf0.01"
+    texts = {row["doc_id"]: row["text"] for row in read_rows(folder / "documents.parquet")}
+    tokens = tuples(corpus_pipeline.run(spark, str(folder)), "doc_id", "token_ids")
+    assert len({tuple(ids) for _, ids in tokens}) == len(dict(tokens)) == len(tokens) < len(texts)
+    assert sum(ids == tiktoken_ids(texts[doc_id]) for doc_id, ids in tokens) > len(texts) / 2
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
