@@ -57,6 +57,17 @@ def look_up(spark: SparkSession, args: Namespace) -> None:
     present(matching(rows, **{stored.sorted_by or stored.key: args.id}), args)
 
 
+@COMMANDS.add(
+    option("entity", "the table", choices=list(model.ENTITIES)),
+    option("keys", "the keys of the rows", nargs="+"),
+    WAREHOUSE,
+    *RESULT,
+)
+def get(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows of some keys, from only the buckets that can hold them."""
+    present(store_of(spark, args).table(model.ENTITIES[args.entity]).get(args.keys), args)
+
+
 @COMMANDS.add(WAREHOUSE, *RESULT)
 def reach(spark: SparkSession, args: Namespace) -> None:
     """Show exactly how many conversations and contacts each day, week and month has reached."""

@@ -115,6 +115,10 @@ class PartitionedTable(StoredTable):
         """The rows that have one of ``ids`` in the column that the files are sorted by."""
         return self.read().where(F.col(self.sorted_by or self.key).isin(list(ids)))
 
+    def get(self, keys: Collection[str]) -> DataFrame:
+        """The rows of some ``keys``. Of the base, only the buckets of these keys are opened."""
+        return self._rows(self._existing(), by_bucket=True).where(F.col(self.key).isin(list(keys)))
+
     def join(self, other: Staged, how: str) -> DataFrame:
         """A left, semi or anti join to rows with the table's key. Only those are ever moved."""
         return self._rows(self.current(), joins=[(other, how)])
@@ -179,7 +183,11 @@ class PartitionedTable(StoredTable):
         return None
 
     def _rows(
-        self, version: Version, wanted: Callable[[str], bool] = bool, joins: Sequence[Join] = ()
+        self,
+        version: Version,
+        wanted: Callable[[str], bool] = bool,
+        joins: Sequence[Join] = (),
+        by_bucket: bool = False,
     ) -> DataFrame:
         """The rows of the ``wanted`` periods and of all deltas, after the ``joins``."""
         has_base = self._grid(version) is not None
@@ -191,7 +199,8 @@ class PartitionedTable(StoredTable):
         if not has_base:
             return rest
         replaced = [(self._delta_keys(version), "left_anti")] if changes else []
-        return self._base(version, wanted, [*replaced, *joins]).select(rest.columns).union(rest)
+        base = self._base(version, wanted, [*replaced, *joins], by_bucket)
+        return base.select(rest.columns).union(rest)
 
     def _before_deltas(self, version: Version) -> DataFrame:
         if self._grid(version) is None:
@@ -205,11 +214,16 @@ class PartitionedTable(StoredTable):
         return self.read_batches(folders)
 
     def _base(
-        self, version: Version, wanted: Callable[[str], bool] = bool, joins: Sequence[Join] = ()
+        self,
+        version: Version,
+        wanted: Callable[[str], bool] = bool,
+        joins: Sequence[Join] = (),
+        by_bucket: bool = False,
     ) -> DataFrame:
         buckets, parts = self._grid(version).buckets, version.notes["parts"]
         periods = list(filter(wanted, parts))
-        if buckets == 1 or not periods or all(other.is_small for other, _ in joins):
+        needs_buckets = by_bucket or not all(other.is_small for other, _ in joins)
+        if buckets == 1 or not periods or not needs_buckets:
             rows = self.read_batches([f"{parts[period]}/{PERIOD}={period}" for period in periods])
             for other, how in joins:
                 rows = rows.join(other.for_join(other.rows), self.key, how)

@@ -69,6 +69,8 @@ def test_a_single_file_is_loaded_and_looked_up(spark, run, tmp_path):
     assert run("load-file Opportunities {tmp}/none.csv {warehouse}") == 1
     assert run("look-up Opportunities {warehouse} --id a --since 2024-01-31 --save {tmp}/a") == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/a"), "contact_id") == [("a",), ("a",)]
+    assert run("get Opportunities auto2 unknown {warehouse} --save {tmp}/b") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/b"), "contact_id") == [("b",)]
 
 
 def test_the_audit_fails_on_no_files_and_on_any_issue(run, tmp_path):
@@ -102,6 +104,7 @@ def test_report_parameters_take_the_types_that_the_report_declares(run, store, c
         ("query phone_quality {snapshot}", 0),
         ("refresh {pages} {exports} {warehouse} --dry-run", 0),
         ("extract-increments {pages} {exports} --since 2024-02-01", 0),
+        ("refresh-contacts {pages} {warehouse}", 0),
         ("summarise threads --warehouse {tmp}/nowhere", 1),
         ("describe --warehouse {snapshot}", 0),
         ("smoke-check --warehouse {tmp}/nowhere", 1),

@@ -150,3 +150,19 @@ def test_reports_on_recent_days_open_only_those_days(session, tmp_path):
     state = store.snapshot(NOW)
     for report in (funnel.daily_lead_trend(state, (7,)), export.active_conversations(state, 7)):
         assert periods_opened(report) == {"2024-01-24", "2024-01-31"} and report.count() == 2
+
+
+def test_rows_are_fetched_by_key_from_their_own_buckets(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "key string, value bigint", "key")
+    rows = spark.range(200).selectExpr("string(id) AS key", "id AS value")
+    table.replace(rows, Grid(days=1, buckets=8, rows=200))
+    table.upsert(rows.where("value = 7").selectExpr("key", "-value AS value"), "key")
+
+    ((bucket,),) = tuples(spark.sql("SELECT pmod(hash('42'), 8)"))
+    ((merged_bucket,),) = tuples(spark.sql("SELECT pmod(hash('7'), 8)"))
+    # Made-up damage to all other buckets shows that they stay closed.
+    for other in set(range(8)) - {bucket, merged_bucket}:
+        (file,) = tmp_path.glob(f"base-*/*/part-*_{other:05d}.*")
+        file.write_bytes(b"not Parquet")
+    assert tuples(table.get(["42", "7"])) == [("42", 42), ("7", -7)]
+    assert tuples(table.get([])) == []
