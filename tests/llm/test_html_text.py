@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from functools import cache
 from html import unescape
 from itertools import product
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -149,6 +151,55 @@ def test_any_number_of_near_copies_keep_their_article_whatever_the_runs(spark):
     assert tuples(alone) == [row for row in found if "div300" in row[1]]
 
 
+def differenced(site: dict[str, tuple[str, ...]], lines: tuple[str, ...]) -> str:
+    """A page's text by brute force, on a site whose pages have their lines once and in one order.
+
+    There the longest common subsequence of two pages is simply all lines that both have.
+    """
+
+    def size(some: set[str]) -> int:
+        return sum(map(len, some))
+
+    first_paths = {site[path]: path for path in sorted(site, reverse=True)}
+    paths, own = sorted(first_paths.values()), set(lines)
+    at = paths.index(first_paths[lines])
+    near = [n for n in range(len(paths)) if 0 < abs(n - at) <= html_text.NEIGHBOURHOOD]
+    near.sort(key=lambda n: (-len(commonprefix([paths[at], paths[n]])), abs(n - at), n))
+    body = {line for line in own if len(line) >= html_text.PROSE_CHARS}
+    overlaps = [own.intersection(site[paths[n]]) for n in near]
+    overlaps = [both for both in overlaps if both != own and 2 * size(both & body) <= size(body)]
+    particular = own - own.intersection(*overlaps[: html_text.PARTNERS])
+    partners = [both for both in overlaps if 2 * size(both & particular) <= size(particular)]
+    partners = partners[: html_text.PARTNERS]
+    votes = {line: sum(line in both for both in partners) for line in lines}
+    return "\n".join(line for line, n in votes.items() if n == 0 or 3 * n < len(partners))
+
+
+def test_pairing_and_deleting_match_brute_force(spark):
+    rng = random.Random(5)
+
+    def page(section: str) -> tuple[str, ...]:
+        menu = [f"Menu {section} {n}" for n in range(4) if rng.random() < 0.5]
+        article = prose(rng.randrange(25), 30).split("\n")
+        return ("Welcome", *menu, *article, f"Seen {rng.randrange(3)} times")
+
+    sites = {
+        host: {f"/{s}/{rng.randrange(500)}": page(s) for s in rng.choices("abc", k=n_pages)}
+        for host, n_pages in [("lone.test", 1), ("small.test", 4), ("large.test", 150)]
+    }
+    sites["large.test"] |= {f"/b/copy{n}": min(sites["large.test"].values()) for n in range(9)}
+    pages, expected = [], {}
+    for host, site in sites.items():
+        for path, lines in site.items():
+            url = f"https://{host}{path}"
+            pages.append((len(pages), url, "".join(f"<div>{line}</div>" for line in lines)))
+            expected[url] = differenced(site, lines)
+
+    found = html_text.extract_main_text(table_of(spark, "pages", pages), pages_per_run=16)
+    assert dict(tuples(found, "url", "text")) == expected
+    assert 0 < sum("Menu" in text for text in expected.values()) < len(expected) / 2
+
+
 def test_a_template_of_very_many_lines_goes_whole(spark):
     template = "".join(f"<p>entry {n}" for n in range(100_000))
     rows = [(n, f"https://a.test/{n}", f"<p>Story {n}{template}") for n in range(3)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,29 @@ def test_exactly_the_listed_urls_are_blocked(spark, capsys, max_blocks):
     assert not re.search("Python|Arrow|SortMergeJoin", capsys.readouterr().out)
 
 
+def test_rules_and_list_together_match_brute_force(spark):
+    hosts = ["site.test", "a.site.test", "website.test", "tie.example", "b.example", "c.invalid"]
+    folders = ["", "/shop", "/shop/open", "/Shop", "/ties", "/other"]
+    places = [(host, f"{folder}/{n}") for host, folder, n in product(hosts, folders, range(20))]
+    listed = set(random.Random(9).sample(places, 200))
+
+    def by_brute_force(host: str, path: str) -> tuple:
+        fitting = [
+            (len(rule.host + rule.path), rule.verdict, rule.host + rule.path)
+            for rule in RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        is_listed = (host, path) in listed
+        _, verdict, rule = max(fitting, default=(0, "block" if is_listed else "allow", None))
+        return host, path, rule, is_listed, verdict
+
+    urls = [f"http://{host.upper()}{path}#top" for host, path in places]
+    block_list = [f"https://{host}{path}" for host, path in sorted(listed)]
+    found = judged(spark, urls, block_list, *RULES, max_blocks=1)
+    expected = sorted(by_brute_force(*place) for place in places)
+    assert sorted(tuples(found, "host", "path", "rule", "listed", "verdict")) == expected
+
+
 def test_repeated_unnamed_and_very_long_pages_all_stay(spark):
     url = "http://site.test/" + "a/" * 20_000
     pages = local_rows(spark, [(None, url)] * 3, "page_id long, url string")
