@@ -28,11 +28,12 @@ _LIMIT = option("--limit", "most contacts per search text", type=int, default=10
     option("entities", "the tables to compact", choices=list(model.ENTITIES), nargs="+"),
     WAREHOUSE,
     option("--most-days", "the longest period", type=int, default=MOST_DAYS_PER_PERIOD),
+    option("--least-share", "skip periods with a smaller share changed", type=float, default=0.0),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold appends and merges into the periods that they touch, which makes reading cheaper."""
     tables = [model.ENTITIES[entity] for entity in dict.fromkeys(args.entities)]
-    compact_warehouse(store_of(spark, args), tables, args.most_days)
+    compact_warehouse(store_of(spark, args), tables, args.most_days, args.least_share)
 
 
 @COMMANDS.add(option("summaries", "what to refresh", choices=_SUMMARIES, nargs="+"), WAREHOUSE)

@@ -31,14 +31,16 @@ def compact_warehouse(
     store: WarehouseStore,
     tables: Sequence[Table] = (model.MESSAGES, model.OPPORTUNITIES),
     most_days: int = MOST_DAYS_PER_PERIOD,
+    least_share: float = 0,
 ) -> None:
     """Fold each table's appends and merges into the periods that they touch. No row changes.
 
     The first time, plain Parquet data is laid out whole, in periods of at most ``most_days``.
+    Later, a period whose changes are fewer than ``least_share`` of its rows is left to wait.
     """
     # Opened with it, a table keeps the column that the stream of upserts adds.
     stored = [store.table(table, INCREMENT_NAME) for table in tables]
-    concurrently(store.spark, lambda table: table.compact(most_days), stored)
+    concurrently(store.spark, lambda table: table.compact(most_days, least_share), stored)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

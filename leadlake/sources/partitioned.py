@@ -9,6 +9,7 @@ The bulk of the rows, the base, is never shuffled again. Deltas too large to bro
 its buckets instead. A time window opens only the folders of its periods. Inside a file rows are
 sorted by the id that they are looked up by, with a Bloom filter on it, so a lookup passes over the
 rest. Compacting rewrites the periods that changes have touched, and leaves the others in place.
+Late rows and edits touch all of history a little, so a period with few changes can be left to wait.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import hashlib
 import json
 import math
 import threading
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
@@ -46,6 +47,9 @@ MOST_BUCKETS = 100_000
 REGRID_GROWTH = 4
 # Up to this many keys per bucket are joined from a hash table, which spares sorting the base.
 HASHED_KEYS_PER_BUCKET = 5_000_000
+# A table that compacts itself rewrites a period only for changes to this share of its rows. What
+# is left waiting is then at most half of what sets off the next compaction.
+DUE_SHARE = DELTA_SHARE / 2
 
 _EPOCH_DAY = date(1970, 1, 1).toordinal() - 1
 _REGISTRATION = threading.Lock()
@@ -139,8 +143,14 @@ class PartitionedTable(StoredTable):
     def replace(self, rows: DataFrame, grid: Grid | None = None, **notes: Any) -> Staged:
         return self._publish_base(self.current(), rows, grid or self.grid_for(rows), {}, 0, notes)
 
-    def compact(self, most_days: int = ALL_DAYS) -> None:
-        """Fold appends and deltas into the base, whose periods then have at most ``most_days``."""
+    def compact(self, most_days: int = ALL_DAYS, least_share: float = 0) -> None:
+        """Fold appends and deltas into the base, whose periods then have at most ``most_days``.
+
+        A period whose changes are fewer than ``least_share`` of its rows is not rewritten, which
+        bounds the rows written per change. Such changes wait in one batch and one delta.
+        """
+        if not 0 <= least_share <= 1:
+            raise ValueError("least_share must be from 0 to 1")
         version = self._existing()
         grid, notes = self._grid(version), version.notes | {"added": []}
         n_rows = notes.get("base_rows", 0) + sum(notes.get("sizes", {}).values())
@@ -150,11 +160,7 @@ class PartitionedTable(StoredTable):
             grid = self.grid_for(self._before_deltas(version), rows.count(), most_days)
             self._publish_base(version, rows, grid, {}, 0, notes)
         elif notes["sizes"]:
-            touched = self._touched_periods(version, grid)
-            kept = {period: b for period, b in notes["parts"].items() if period not in touched}
-            n_kept = notes["base_rows"] - self._base(version, touched.__contains__).count()
-            rows = self._rows(version, touched.__contains__)
-            self._publish_base(version, rows, grid, kept, n_kept, notes)
+            self._rewrite_due_periods(version, grid, least_share, notes)
 
     def superseded(self) -> list[str]:
         parts = self.current().notes.get("parts", {})
@@ -253,28 +259,65 @@ class PartitionedTable(StoredTable):
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return self.spark.table(name)
 
-    def _touched_periods(self, version: Version, grid: Grid) -> set[str]:
-        """The periods that new rows go to, and those of the rows that they replace."""
-        touched = self.read_batches(list(version.notes["sizes"]))
+    def _rewrite_due_periods(
+        self, version: Version, grid: Grid, least_share: float, notes: dict[str, Any]
+    ) -> None:
+        def per_period(rows: DataFrame) -> dict[str, int]:
+            return dict(rows.groupBy(grid.period_of(self.time)).count().collect())
+
+        # A change counts in the period that it goes to, and in that of the row that it replaces.
+        touched = self.read_batches(list(notes["sizes"]))
         if keys := self._delta_keys(version):
             touched = touched.unionByName(self._base(version, joins=[(keys, "left_semi")]))
-        return {row[0] for row in touched.select(grid.period_of(self.time)).distinct().collect()}
+        changes = per_period(touched)
+        stored = per_period(self._base(version, changes.__contains__))
+        due = {period for period, n in changes.items() if n >= least_share * stored.get(period, 0)}
+        if not due:
+            return
+        waiting = self._write_waiting(version, grid, due) if len(due) < len(changes) else {}
+        kept = {period: batch for period, batch in notes["parts"].items() if period not in due}
+        n_kept = notes["base_rows"] - sum(stored.get(period, 0) for period in due)
+        rows = self._rows(version, due.__contains__).where(grid.period_of(self.time).isin(due))
+        self._publish_base(version, rows, grid, kept, n_kept, notes, waiting)
+
+    def _write_waiting(self, version: Version, grid: Grid, due: set[str]) -> dict[str, int]:
+        """Write the changes that rewriting the ``due`` periods does not settle; return their sizes.
+
+        A row that has moved into a due period is among them, as it still has to hide its old self.
+        """
+
+        def rests(period: str) -> bool:
+            return period not in due
+
+        waiting = {BATCH: self._appended(version, rests)}
+        if changes := self._changes(version):
+            keys = self._delta_keys(version)
+            hidden = self._base(version, rests, [(keys, "left_semi")]).select(self.key)
+            unplaced = changes.rows.where(~grid.period_of(self.time).isin(due)).select(self.key)
+            unsettled = keys.for_join(hidden.union(unplaced))
+            waiting[BATCH] = waiting[BATCH].join(keys.for_join(keys.rows), self.key, "left_anti")
+            waiting[DELTA] = changes.rows.join(unsettled, self.key, "left_semi")
+        written = dict(self._write(rows, kind) for kind, rows in waiting.items())
+        return {batch: rows.count for batch, rows in written.items() if rows.count}
 
     def _add(self, rows: DataFrame, kind: str, **notes: Any) -> Staged:
         version = self.current()
         if not version.batches and "seed" not in version.notes:
             return self.replace(rows, **notes)
         written = super()._add(rows, kind, **notes)
-        if self._needs_compaction(self.current()):
+        version = self.current()
+        if self._readers_would_shuffle_base(version):
             self.compact()
+        elif self._changes_rival_base(version):
+            self.compact(least_share=DUE_SHARE)
         return written
 
-    def _needs_compaction(self, version: Version) -> bool:
-        """Whether readers would have to shuffle the base, or the changes have come to rival it."""
+    def _readers_would_shuffle_base(self, version: Version) -> bool:
         grid, keys = self._grid(version), self._delta_keys(version)
-        if keys and not keys.is_small and (grid is None or grid.buckets == 1):
-            return True
-        if grid is None:
+        return keys is not None and not keys.is_small and (grid is None or grid.buckets == 1)
+
+    def _changes_rival_base(self, version: Version) -> bool:
+        if self._grid(version) is None:
             return False
         tolerated = max(DELTA_SHARE * version.notes["base_rows"], self._rows_per_file())
         return sum(version.notes["sizes"].values()) > tolerated
@@ -303,8 +346,9 @@ class PartitionedTable(StoredTable):
         kept: dict[str, str],
         n_kept: int,
         notes: dict[str, Any],
+        waiting: Mapping[str, int] | None = None,
     ) -> Staged:
-        """Write ``rows`` as new parts, which with the ``kept`` ones are the whole table."""
+        """Write ``rows`` as new parts. With those ``kept`` and ``waiting``, they are the table."""
         batch, bucket = self._new_batch(BASE), F.pmod(F.hash(self.key), grid.buckets)
         cores = self.spark.sparkContext.defaultParallelism if grid.days < ALL_DAYS else 1
         n_tasks = max(grid.rows // (FILES_PER_TASK * self._rows_per_file()), cores)
@@ -323,5 +367,7 @@ class PartitionedTable(StoredTable):
         written = Staged(self.read_batches([batch]))
         parts = dict(sorted((kept | dict.fromkeys(self._periods_in(batch), batch)).items()))
         layout = {"grid": vars(grid), "parts": parts, "base_rows": n_kept + written.count}
-        self.publish(version, sorted(set(parts.values())), notes | layout | {"sizes": {}})
+        sizes = dict(waiting or {})
+        batches = [*sorted(set(parts.values())), *sizes]
+        self.publish(version, batches, notes | layout | {"sizes": sizes})
         return written

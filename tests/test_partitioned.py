@@ -118,6 +118,51 @@ def test_any_run_of_writes_keeps_the_table_right(session, table, rows, monkeypat
     assert tuples(table.window()) == [row for row in listed(rows) if row[1]]
 
 
+def test_periods_with_few_changes_wait_and_no_old_row_comes_back(session, table, rows):
+    today, parts = "2024-01-31", table.current().notes["parts"]
+    late = {f"late{n}": (ago(days=n), "late") for n in range(1, 10)}
+    fresh = {f"fresh{n}": (NOW, "fresh") for n in range(12)}
+    moved = {
+        "k9": (NOW, "from a period that rests"),
+        "late3": (NOW, "from a batch that waits"),
+        "k10": (ago(days=4), "to a period that rests"),
+        "k20": (NOW, "within the due period"),
+    }
+    table.append(frame_of(session, late | fresh))
+    followed = table.current().number
+    table.upsert(frame_of(session, moved), "id")
+    rows |= late | fresh | moved
+
+    table.compact(least_share=0.5)
+    version = table.current()
+    assert {p for p, batch in version.notes["parts"].items() if batch != parts[p]} == {today}
+    assert sorted(version.notes["sizes"].values()) == [2, 8]
+    assert tuples(table.read()) == listed(rows)
+    assert tuples(table.window(NOW)) == [row for row in listed(rows) if row[1] == NOW]
+    assert tuples(table.changed_since(followed, "id")) == listed(moved)
+
+    table.compact(least_share=0.5)
+    assert table.current() == version
+    table.compact()
+    assert tuples(table.read()) == listed(rows) and not table.current().notes["sizes"]
+    assert table.current().notes["base_rows"] == len(rows)
+
+
+def test_a_table_that_compacts_itself_spares_its_history(session, tmp_path, rows):
+    session = session.newSession()
+    session.conf.set(ROWS_PER_FILE_SETTING, "10")
+    table = PartitionedTable(session, str(tmp_path), SCHEMA, "id", "added")
+    table.replace(frame_of(session, rows), DAILY)
+    history = set(table.window(until=ago(days=1)).inputFiles())
+
+    added = {f"late{n}": (ago(days=n), "late") for n in range(1, 10)}
+    added |= {f"fresh{n}": (NOW, "fresh") for n in range(50)}
+    table.append(frame_of(session, added))
+    assert history < set(table.read().inputFiles())
+    assert list(table.current().notes["sizes"].values()) == [9]
+    assert tuples(table.read()) == listed(rows | added)
+
+
 def test_the_grid_follows_the_size_of_the_table(session, tmp_path):
     session = session.newSession()
     session.conf.set(ROWS_PER_FILE_SETTING, "10")
