@@ -31,7 +31,7 @@ from leadlake.functions import times
 from leadlake.operators import merge
 from leadlake.operators.selection import in_window
 from leadlake.params import as_utc, clamp, positive
-from leadlake.session import Staged
+from leadlake.session import Staged, local_rows
 from leadlake.sources.tables import BASE, BATCH, DELTA, DELTA_SHARE, StoredTable, Version
 
 PERIOD, UNDATED = "period", "undated"
@@ -41,7 +41,7 @@ ALL_DAYS = date.max.toordinal()
 ROWS_PER_FILE_SETTING = "spark.leadlake.table.rowsPerFile"
 ROWS_PER_FILE = 100_000
 FILES_PER_TASK = 20
-# Spark refuses more buckets than this; beyond it the files grow instead.
+# Spark refuses more buckets than this; beyond it the buckets grow instead.
 MOST_BUCKETS = 100_000
 # A table that has grown by this factor gets a new grid when it is compacted.
 REGRID_GROWTH = 4
@@ -259,18 +259,18 @@ class PartitionedTable(StoredTable):
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return self.spark.table(name)
 
+    def _rows_per_period(self, rows: DataFrame, grid: Grid) -> dict[str, int]:
+        return dict(rows.groupBy(grid.period_of(self.time)).count().collect())
+
     def _rewrite_due_periods(
         self, version: Version, grid: Grid, least_share: float, notes: dict[str, Any]
     ) -> None:
-        def per_period(rows: DataFrame) -> dict[str, int]:
-            return dict(rows.groupBy(grid.period_of(self.time)).count().collect())
-
         # A change counts in the period that it goes to, and in that of the row that it replaces.
         touched = self.read_batches(list(notes["sizes"]))
         if keys := self._delta_keys(version):
             touched = touched.unionByName(self._base(version, joins=[(keys, "left_semi")]))
-        changes = per_period(touched)
-        stored = per_period(self._base(version, changes.__contains__))
+        changes = self._rows_per_period(touched, grid)
+        stored = self._rows_per_period(self._base(version, changes.__contains__), grid)
         due = {period for period, n in changes.items() if n >= least_share * stored.get(period, 0)}
         if not due:
             return
@@ -338,6 +338,28 @@ class PartitionedTable(StoredTable):
         writer = self._writer(dealt.sortWithinPartitions(PERIOD, *self._order))
         writer.partitionBy(PERIOD).parquet(path)
 
+    def _dealt_to_files(self, rows: DataFrame, grid: Grid) -> DataFrame:
+        """The rows with their period, and those of each file together in one task.
+
+        The buckets are sized for an average period. A crowded one, such as the day of a bulk
+        import, gets several files per bucket, so that many tasks share it.
+        """
+        per_file = self._rows_per_file()
+        cores = self.spark.sparkContext.defaultParallelism if grid.days < ALL_DAYS else 1
+        n_tasks = max(grid.rows // (FILES_PER_TASK * per_file), cores)
+        placed = rows.select(*self.schema.names, grid.period_of(self.time))
+        bucket, per_slice = F.pmod(F.hash(self.key), grid.buckets), grid.buckets * per_file
+
+        sizes = self._rows_per_period(rows, grid) if grid.rows >= 2 * per_slice else {}
+        crowded = [(period, n // per_slice) for period, n in sizes.items() if n >= 2 * per_slice]
+        if not crowded:
+            return placed.repartition(n_tasks, PERIOD, bucket)
+        # There is at most one row for each day of the calendar, however large the table.
+        slices = F.broadcast(local_rows(self.spark, crowded, f"{PERIOD} string, _slices bigint"))
+        own_slice = F.pmod(F.xxhash64(self.key), "_slices")
+        sliced = placed.join(slices, PERIOD, "left")
+        return sliced.repartition(n_tasks, PERIOD, bucket, own_slice).select(placed.columns)
+
     def _publish_base(
         self,
         version: Version,
@@ -349,11 +371,8 @@ class PartitionedTable(StoredTable):
         waiting: Mapping[str, int] | None = None,
     ) -> Staged:
         """Write ``rows`` as new parts. With those ``kept`` and ``waiting``, they are the table."""
-        batch, bucket = self._new_batch(BASE), F.pmod(F.hash(self.key), grid.buckets)
-        cores = self.spark.sparkContext.defaultParallelism if grid.days < ALL_DAYS else 1
-        n_tasks = max(grid.rows // (FILES_PER_TASK * self._rows_per_file()), cores)
-        placed = rows.select(*self.schema.names, grid.period_of(self.time))
-        dealt, path = placed.repartition(n_tasks, PERIOD, bucket), f"{self._folder.uri()}/{batch}"
+        batch = self._new_batch(BASE)
+        dealt, path = self._dealt_to_files(rows, grid), f"{self._folder.uri()}/{batch}"
         if grid.buckets == 1:
             writer = self._writer(dealt.sortWithinPartitions(PERIOD, *self._order))
             writer.partitionBy(PERIOD).parquet(path)

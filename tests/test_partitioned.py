@@ -163,6 +163,25 @@ def test_a_table_that_compacts_itself_spares_its_history(session, tmp_path, rows
     assert tuples(table.read()) == listed(rows | added)
 
 
+def test_a_crowded_day_is_shared_by_many_tasks_and_still_merges_by_bucket(session, tmp_path):
+    session = session.newSession()
+    session.conf.set(ROWS_PER_FILE_SETTING, "50")
+    session.conf.set(BROADCAST_ROWS_SETTING, "5")
+    table = PartitionedTable(session, str(tmp_path), SCHEMA, "id", "added")
+    rows = {f"k{n}": (ago(days=1 + n % 10), "usual") for n in range(1_000)}
+    rows |= {f"bulk{n}": (NOW, "imported") for n in range(1_000)}
+    table.replace(frame_of(session, rows), Grid(days=1, buckets=2, rows=16_000))
+
+    sizes = dict(tuples(table.read().select(F.input_file_name().alias("f")).groupBy("f").count()))
+    writers = re.findall(r"period=2024-01-31/part-(\d+)", " ".join(sizes))
+    assert max(sizes.values()) <= 300 and len(set(writers)) > 2
+    assert len(table.window(until=ago(days=1)).inputFiles()) == 10 * 2
+
+    changed = {f"bulk{n}": (NOW, "merged") for n in range(0, 1_000, 20)}
+    table.upsert(frame_of(session, changed), "id")
+    assert tuples(table.read()) == listed(rows | changed)
+
+
 def test_the_grid_follows_the_size_of_the_table(session, tmp_path):
     session = session.newSession()
     session.conf.set(ROWS_PER_FILE_SETTING, "10")
