@@ -3,6 +3,8 @@
 A batch is dealt by a hash of the key into folders of one file, sorted by key, in small row groups.
 The hash thus names a key's file, and the least and greatest keys in its footer name the row group.
 A lookup reads at most one row group per key and batch, however large the table has grown.
+
+Where keys are looked up by their beginning, a batch is sorted across all its files instead.
 """
 
 from __future__ import annotations
@@ -12,15 +14,23 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from leadlake.session import stage
 from leadlake.sources.tables import StoredTable
-from leadlake.tasks import row_groups
+from leadlake.tasks import key_ranges, row_groups
 
 # The session setting for the rows of a row group, and its default.
 ROWS_PER_GROUP_SETTING = "spark.leadlake.lookup.rowsPerGroup"
 ROWS_PER_GROUP = 4_096
 GROUPS_PER_FILE = 500
+SLICES_PER_TASK = 10_000
+
+
+def _layout(rows: DataFrame) -> tuple[int, int]:
+    """The rows per row group, and the number of files, for a batch of these rows."""
+    per_group = int(rows.sparkSession.conf.get(ROWS_PER_GROUP_SETTING, str(ROWS_PER_GROUP)))
+    return per_group, max(1, math.ceil(rows.count() / (per_group * GROUPS_PER_FILE)))
 
 
 class LookupTable(StoredTable):
@@ -60,8 +70,7 @@ class LookupTable(StoredTable):
         return super()._scan(paths, recursiveFileLookup=True)
 
     def _save(self, rows: DataFrame, batch: str) -> None:
-        per_group = int(self.spark.conf.get(ROWS_PER_GROUP_SETTING, str(ROWS_PER_GROUP)))
-        slots = max(1, math.ceil(rows.count() / (per_group * GROUPS_PER_FILE)))
+        per_group, slots = _layout(rows)
         (
             rows.withColumn("slot", self._slot(slots))
             .repartitionById(slots, "slot")
@@ -71,3 +80,53 @@ class LookupTable(StoredTable):
             .parquet(f"{self.path}/{batch}")
         )
         self._folder.create_text(f"{batch}/_slots", str(slots))
+
+
+class PrefixTable(StoredTable):
+    """A stored table of a short text key and a number, neither null, searched by key prefixes.
+
+    Keys that begin alike lie next to each other. A very common key is spread over several files.
+    """
+
+    def locate(self, prefixes: DataFrame) -> DataFrame:
+        """For each distinct ``prefix``, its rows in each ``file``: from ``start`` up to ``stop``.
+
+        Only the row groups at both ends are read, so counting a common prefix is cheap.
+        """
+        address, batches = self._folder.address(), self.current().batches
+        find = partial(key_ranges.locate, address=address, folders=batches)
+        spans = "prefix string, file string, start bigint, stop bigint"
+        return prefixes.select("prefix").orderBy("prefix").mapInArrow(find, spans)
+
+    def values(self, spans: DataFrame, rows_per_slice: int) -> DataFrame:
+        """The numbers in located ``spans``, each with the other columns of its span.
+
+        Long spans are cut into slices, and neighbouring slices are read by the same task.
+        """
+        start, stop, value = F.col("start"), F.col("stop"), self.schema[1]
+        others = spans.drop("file", "start", "stop")
+        starts = F.explode(F.sequence(start, stop - 1, F.lit(rows_per_slice).cast("long")))
+        slices = stage(
+            spans.withColumn("start", starts).withColumn(
+                "stop", F.least(stop, start + rows_per_slice)
+            )
+        )
+        tasks = max(1, math.ceil(slices.count / SLICES_PER_TASK))
+        read = partial(key_ranges.read_values, address=self._folder.address())
+        return (
+            slices.rows.repartitionByRange(tasks, "file", "start")
+            .sortWithinPartitions("file", "start")
+            .mapInArrow(read, StructType([*others.schema]).add("values", ArrayType(value.dataType)))
+            .select(*others.columns, F.explode("values").alias(value.name))
+        )
+
+    def _save(self, rows: DataFrame, batch: str) -> None:
+        per_group, files = _layout(rows)
+        (
+            rows.repartitionByRange(files, *self.schema.names)
+            .sortWithinPartitions(*self.schema.names)
+            .write.option("parquet.block.row.count.limit", per_group)
+            # This version stores only what tells a key from the one before it.
+            .option("parquet.writer.version", "v2")
+            .parquet(f"{self.path}/{batch}")
+        )

@@ -1,17 +1,19 @@
 """Finding contacts by fragments of their name, email or phone, without reading the others.
 
-Posting lists name the contacts that have each trigram. A search reads the shortest list that its
-text calls for, fetches just those contacts, and checks them exactly. Phone numbers have only a
-thousand trigrams, whose lists grow with the table, so runs of eight characters are listed as well.
-A fragment of one or two characters takes the lists of the trigrams that begin with it.
+A contact is listed under every suffix of its values, cut to sixteen characters, and the suffixes are
+stored in order. All contacts that hold a text of up to that length thus lie in one run, however
+short the text is. A longer text, or one with wildcards, takes the run of its rarest part. A search
+fetches just those contacts, and checks them exactly.
 
-A changed contact gets a newer card, and is added to the lists that it was not on. It stays on those
+A changed contact gets a newer card, and is added to the lists of its new values. It stays on those
 that it has left, since the exact check turns it away there. So upkeep costs what the changes do,
 until so many cards are outdated that the index is built anew.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,60 +24,89 @@ from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.merge import last_per_key
 from leadlake.operators.ranking import first_per_group
 from leadlake.params import positive
-from leadlake.session import concurrently, local_rows, stage
-from leadlake.sources.lookup import LookupTable
+from leadlake.session import local_rows, stage
+from leadlake.sources.lookup import LookupTable, PrefixTable
 from leadlake.sources.partitioned import PartitionedTable
 from leadlake.summaries.base import Summary
 from leadlake.warehouse import WarehouseStore
 
-LONG_GRAM = 8
-# Put behind each value, so that its last characters begin trigrams too, and every value has one.
-PADDING = "\x03" * 3
-# A longer posting list is cut into slices, which lie in different files.
+SUFFIX_LENGTH = 16
+# Put behind each value, so that even an empty one has a suffix, and all values share one.
+PADDING = "\x03"
+# A longer posting list is cut into slices, which different tasks can read.
 CONTACTS_PER_SLICE = 1_000
+# A task lists the suffixes of so many contacts, which it can shuffle without spilling.
+CONTACTS_PER_TASK = 50_000
 # The most outdated cards that the index carries, as a share of the current ones.
 OUTDATED_SHARE = 0.5
 
 CARD = ("contact_id", *SEARCHED_COLUMNS, "lead_source", "city", "state_code", "assigned_to_user_id")
 
 
-def _runs(text: Column, size: int, character: str = ".") -> Column:
-    """All runs of ``size`` such characters, overlapping ones included."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({character}{{{size}}}))."), 1)
+def _card_no() -> Column:
+    """What the lists call a contact: four bytes, whatever the length of its id.
+
+    Contacts that share a number are fetched together, and told apart by the exact check.
+    """
+    return F.hash("contact_id").alias("card_no")
+
+
+def _card_key(card_no: Column) -> Column:
+    return card_no.cast("string").alias("card_key")
+
+
+def _values(card: Column) -> Column:
+    """The texts that a card is found by. A null card has none."""
+    return F.array_compact(F.array(*(F.lower(card[name]) for name in SEARCHED_COLUMNS)))
+
 
+def _postings(contacts: DataFrame, n_contacts: int, values: Column) -> DataFrame:
+    """The rows that list each contact under the suffixes of its ``values``."""
+    tasks = max(1, math.ceil(n_contacts / CONTACTS_PER_TASK))
+    value, start = F.col("value"), F.col("start")
+    return (
+        contacts.select(_card_no(), F.explode(values).alias("value"))
+        .withColumn("value", F.concat(value, F.lit(PADDING)))
+        .repartition(tasks, "card_no")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(value))))
+        .select(F.substring(value, start, SUFFIX_LENGTH).alias("suffix"), "card_no")
+    )
 
-def _grams(card: Column) -> Column:
-    """The distinct runs that a card is listed under. A null card has none."""
 
-    def grams_of(value: Column) -> Column:
-        padded = F.concat(F.lower(value), F.lit(PADDING))
-        return F.concat(_runs(padded, 3), _runs(F.lower(value), LONG_GRAM))
+def _anchors(needle: Column) -> Column:
+    """Parts of a needle that every match holds: its runs without a wildcard, as long as suffixes.
 
-    values = F.array_compact(F.array(*(card[name] for name in SEARCHED_COLUMNS)))
-    return F.array_distinct(F.flatten(F.transform(values, grams_of)))
+    The parts of a longer run overlap by half, so that a rare stretch lies whole in one of them.
+    """
+
+    def parts(run: Column) -> Column:
+        last = F.greatest(F.length(run) - SUFFIX_LENGTH + 1, F.lit(1))
+        starts = F.array_append(F.sequence(F.lit(1), last, F.lit(SUFFIX_LENGTH // 2)), last)
+        return F.transform(starts, lambda start: F.substring(run, start, SUFFIX_LENGTH))
+
+    runs = F.array_remove(F.split(needle, "[%_]"), "")
+    anchors = F.array_distinct(F.flatten(F.transform(runs, parts)))
+    return F.when(F.size(runs) > 0, anchors).otherwise(F.lit([PADDING]))
 
 
 def _card() -> Column:
     return F.struct(*CARD, F.unix_micros("date_added_utc").alias("added_micros")).alias("card")
 
 
-def _slice_key(slice_no: Column, gram: Column | str) -> Column:
-    return F.concat(slice_no.cast("string"), F.lit(":"), gram).alias("slice_key")
+def _stored_cards(contacts: DataFrame, version: int) -> DataFrame:
+    numbered = F.lit(version).cast("long").alias("version")
+    return contacts.select(_card_key(_card_no()), "card.*", numbered)
 
 
 class ContactIndex(Summary):
-    """The posting lists, their sizes, and a card for each contact with what searches show."""
+    """The posting lists, and a card for each contact with what searches show."""
 
     def __init__(self, store: WarehouseStore):
-        spark, path = store.spark, f"{store.path}/summaries/contact_search"
-        card = "".join(f"{name} string, " for name in CARD) + "added_micros bigint, version bigint"
-        super().__init__(store.table(model.CONTACTS), LookupTable(spark, f"{path}/cards", card))
-        self.sizes = LookupTable(
-            spark, f"{path}/sizes", "anchor string, gram string, contacts bigint, slices bigint"
-        )
-        self.postings = LookupTable(
-            spark, f"{path}/postings", "slice_key string, contact_ids array<string>"
-        )
+        spark, path = store.spark, f"{store.path}/summaries/contact_suffixes"
+        texts = "".join(f"{name} string, " for name in ("card_key", *CARD))
+        cards = LookupTable(spark, f"{path}/cards", texts + "added_micros bigint, version bigint")
+        super().__init__(store.table(model.CONTACTS), cards)
+        self.postings = PrefixTable(spark, f"{path}/postings", "suffix string, card_no int")
 
     def search(self, texts: DataFrame, limit: int = 10) -> DataFrame:
         """For each row's ``search_text``: its number of ``matches``, and the newest by ``row_no``.
@@ -105,12 +136,9 @@ class ContactIndex(Summary):
 
     def _matches(self, needles: DataFrame) -> DataFrame:
         """Each distinct lower-case ``needle`` with the card of each contact that it matches."""
-        wanted = stage(self._shortest_lists(needles)).rows
-        lists = stage(self.postings.find(wanted.select("slice_key").distinct())).rows
-        listed = join_hot_keys(wanted, lists, "slice_key", ["needle"])
-        named = listed.select("needle", F.explode("contact_ids").alias("contact_id"))
-        pairs = stage(named.distinct())
-        cards = stage(self._current_cards(pairs.rows.select("contact_id").distinct()))
+        named = self.postings.values(self._shortest_lists(needles), CONTACTS_PER_SLICE)
+        pairs = stage(named.distinct().select("needle", _card_key(F.col("card_no"))))
+        cards = stage(self._current_cards(pairs.rows))
 
         needle = F.col("needle")
         pattern = F.concat(F.lit("%"), F.replace(needle, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
@@ -121,56 +149,50 @@ class ContactIndex(Summary):
             return wild.otherwise(F.lower(value).contains(needle))
 
         return (
-            join_hot_keys(pairs.rows, cards, "contact_id", ["needle"])
+            join_hot_keys(pairs.rows, cards, "card_key", ["needle"])
             .where(F.exists(F.array(*SEARCHED_COLUMNS), holds_needle))
             .select("needle", *CARD, F.timestamp_micros("added_micros").alias("date_added_utc"))
         )
 
-    def _current_cards(self, ids: DataFrame) -> DataFrame:
-        return last_per_key(self.stored.find(ids), "contact_id", ["version"]).drop("version")
+    def _current_cards(self, wanted: DataFrame) -> DataFrame:
+        """The newest card of each contact whose ``card_key`` is wanted."""
+        cards = self.stored.find(wanted.select("card_key").distinct()).dropna(subset="contact_id")
+        return last_per_key(cards, "contact_id", ["version"]).drop("version")
 
     def _shortest_lists(self, needles: DataFrame) -> DataFrame:
-        """The ``slice_key`` of every posting under each needle's rarest anchor.
+        """The spans of the postings under each needle's rarest anchor.
 
-        Anchors are the longest runs without a wildcard that are listed. If nobody has one of them,
-        it is the rarest and leads nowhere.
+        If nobody has one of the anchors, it is the rarest and leads nowhere.
         """
-        by_length = [_runs(F.col("needle"), size, "[^%_]") for size in (LONG_GRAM, 3, 2, 1)]
-        usable = (F.when(F.size(runs) > 0, runs) for runs in by_length)
-        anchors = F.array_distinct(F.coalesce(*usable, F.lit([PADDING])))
-        options = stage(needles.select("needle", F.explode(anchors).alias("anchor")))
-        sizes = stage(
-            self.sizes.find(options.rows.select("anchor").distinct())
-            .groupBy("anchor", "gram")
-            .agg(F.sum("contacts").alias("contacts"), F.max("slices").alias("slices"))
-        ).rows
-        costs = stage(sizes.groupBy("anchor").agg(F.sum("contacts").alias("cost")))
+        anchors = F.explode(_anchors(F.col("needle"))).alias("prefix")
+        options = stage(needles.select("needle", anchors)).rows
+        spans = stage(self.postings.locate(options.select("prefix").distinct())).rows
+        length = F.col("stop") - F.col("start")
+        costs = stage(spans.groupBy("prefix").agg(F.sum(length).alias("cost")))
         rarest = (
-            join_hot_keys(options.rows, costs, "anchor", ["needle"], "left")
+            join_hot_keys(options, costs, "prefix", ["needle"], "left")
             .groupBy("needle")
-            .agg(F.min(F.struct("cost", "anchor"))["anchor"].alias("anchor"))
+            .agg(F.min(F.struct("cost", "prefix"))["prefix"].alias("prefix"))
         )
-        slice_no = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice_no")
-        slices = rarest.join(sizes, "anchor").select("needle", "gram", slice_no)
-        return slices.select("needle", _slice_key(F.col("slice_no"), "gram"))
+        return rarest.join(spans, "prefix").drop("prefix")
 
     def _rebuild(self, source: PartitionedTable, covers: int) -> None:
         contacts = source.read().select("contact_id", _card())
-        lists = self._lists(contacts, _grams(F.col("card")))
-        concurrently(source.spark, lambda table: table.replace(lists[table], built=covers), lists)
-        cards = contacts.select("card.*", F.lit(covers).cast("long").alias("version"))
-        self.stored.replace(cards, covers=covers, built=covers, current=cards.count(), outdated=0)
+        current = contacts.count()
+        self.postings.replace(_postings(contacts, current, _values(F.col("card"))), built=covers)
+        cards = _stored_cards(contacts, covers)
+        self.stored.replace(cards, covers=covers, built=covers, current=current, outdated=0)
 
     def _revise(self, changed: DataFrame, source: PartitionedTable, covers: int) -> None:
         notes = self.stored.current().notes
         # A rebuild that stopped halfway has left lists that do not go with the cards.
-        builds = {table.current().notes.get("built") for table in (self.postings, self.sizes)}
-        if builds != {notes["built"]}:
+        if self.postings.current().notes.get("built") != notes["built"]:
             self._rebuild(source, covers)
             return
 
         offered = stage(changed.select("contact_id", _card()))
-        held = self._current_cards(offered.rows).select("contact_id", F.struct("*").alias("held"))
+        known = self._current_cards(offered.rows.select(_card_key(_card_no()))).drop("card_key")
+        held = known.select("contact_id", F.struct("*").alias("held"))
         compared = offered.rows.join(offered.for_join(held), "contact_id", "left")
         revised = stage(compared.where(~F.equal_null("card", "held")))
         (n_replaced,) = revised.measure(F.count("held"))
@@ -181,29 +203,8 @@ class ContactIndex(Summary):
             return
 
         # The cards come last. Lists that a stopped run has extended only name a contact twice.
-        gained = F.array_except(_grams(F.col("card")), _grams(F.col("held")))
-        lists = self._lists(revised.rows, gained) if revised.count else {}
-        concurrently(source.spark, lambda table: table.append(lists[table]), lists)
-        cards = revised.rows.select("card.*", F.lit(covers).cast("long").alias("version"))
+        if revised.count:
+            gained = F.array_except(_values(F.col("card")), _values(F.col("held")))
+            self.postings.append(_postings(revised.rows, revised.count, gained))
+        cards = _stored_cards(revised.rows, covers)
         self.stored.append(cards, covers=covers, current=current, outdated=outdated)
-
-    def _lists(self, contacts: DataFrame, own_grams: Column) -> dict[LookupTable, DataFrame]:
-        """The rows of postings and of sizes that put each contact on the lists of its grams."""
-        gram = F.col("gram")
-        grams = contacts.select("contact_id", F.explode(own_grams).alias("gram"))
-        counted = grams.groupBy("gram").agg(F.count("*").alias("contacts"))
-        sizes = stage(counted.withColumn("slices", F.ceil(F.col("contacts") / CONTACTS_PER_SLICE)))
-
-        common = stage(sizes.rows.where(F.col("slices") > 1).select("gram", "slices"))
-        slice_no = F.pmod(F.xxhash64("contact_id"), F.coalesce("slices", F.lit(1)))
-        postings = stage(
-            join_hot_keys(grams, common, "gram", ["contact_id"], "left")
-            .groupBy(_slice_key(slice_no, gram))
-            .agg(F.collect_list("contact_id").alias("contact_ids"))
-        )
-        beginnings = F.array(gram, *(F.left(gram, F.lit(size)) for size in (1, 2)))
-        anchors = F.when(F.length(gram) == 3, beginnings).otherwise(F.array(gram))
-        return {
-            self.postings: postings.rows,
-            self.sizes: sizes.rows.withColumn("anchor", F.explode(anchors)),
-        }
