@@ -1,7 +1,7 @@
 """Finding contacts by fragments of their name, email or phone, without reading the others.
 
-A contact is listed under every suffix of its values, cut to sixteen characters, and the suffixes are
-stored in order. All contacts that hold a text of up to that length thus lie in one run, however
+A contact is listed under every suffix of its values, cut to sixteen characters, and the suffixes
+are stored in order. All contacts that hold a text of up to that length thus lie in one run, however
 short the text is. A longer text, or one with wildcards, takes the run of its rarest part. A search
 fetches just those contacts, and checks them exactly.
 
@@ -13,6 +13,7 @@ until so many cards are outdated that the index is built anew.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ CONTACTS_PER_TASK = 50_000
 # The most outdated cards that the index carries, as a share of the current ones.
 OUTDATED_SHARE = 0.5
 
-CARD = ("contact_id", *SEARCHED_COLUMNS, "lead_source", "city", "state_code", "assigned_to_user_id")
+HIT = ("contact_id", *SEARCHED_COLUMNS)
+CARD = (*HIT, "lead_source", "city", "state_code", "assigned_to_user_id")
 
 
 def _card_no() -> Column:
@@ -114,9 +116,9 @@ class ContactIndex(Summary):
         Texts match as in ``find_contact``. A text without a match keeps one row, numbered 0.
         """
         asked = texts.withColumn("needle", F.lower(strip(F.col("search_text"))))
-        matches = stage(self._matches(asked.select("needle").dropna().distinct())).rows
+        matches = stage(self._matches(asked.select("needle").dropna().distinct(), HIT)).rows
         order = [F.desc_nulls_last("date_added_utc"), "contact_id"]
-        hit = F.struct("row_no", "contact_id", *SEARCHED_COLUMNS, "date_added_utc")
+        hit = F.struct("row_no", *HIT, "date_added_utc")
         newest = first_per_group(matches, "needle", order, positive(limit, "limit"), "contact_id")
         answers = stage(
             newest.groupBy("needle")
@@ -134,11 +136,14 @@ class ContactIndex(Summary):
         asked = local_rows(self.stored.spark, [(text,)], "needle string")
         return self._matches(asked.select(F.lower("needle").alias("needle"))).drop("needle")
 
-    def _matches(self, needles: DataFrame) -> DataFrame:
-        """Each distinct lower-case ``needle`` with the card of each contact that it matches."""
+    def _matches(self, needles: DataFrame, shown: Sequence[str] = CARD) -> DataFrame:
+        """Each distinct lower-case ``needle`` with the ``shown`` columns of each of its matches.
+
+        Common names together match most contacts, so no other column is carried along.
+        """
         named = self.postings.values(self._shortest_lists(needles), CONTACTS_PER_SLICE)
         pairs = stage(named.distinct().select("needle", _card_key(F.col("card_no"))))
-        cards = stage(self._current_cards(pairs.rows))
+        cards = stage(self._current_cards(pairs.rows, shown))
 
         needle = F.col("needle")
         pattern = F.concat(F.lit("%"), F.replace(needle, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
@@ -151,12 +156,13 @@ class ContactIndex(Summary):
         return (
             join_hot_keys(pairs.rows, cards, "card_key", ["needle"])
             .where(F.exists(F.array(*SEARCHED_COLUMNS), holds_needle))
-            .select("needle", *CARD, F.timestamp_micros("added_micros").alias("date_added_utc"))
+            .select("needle", *shown, F.timestamp_micros("added_micros").alias("date_added_utc"))
         )
 
-    def _current_cards(self, wanted: DataFrame) -> DataFrame:
+    def _current_cards(self, wanted: DataFrame, shown: Sequence[str] = CARD) -> DataFrame:
         """The newest card of each contact whose ``card_key`` is wanted."""
         cards = self.stored.find(wanted.select("card_key").distinct()).dropna(subset="contact_id")
+        cards = cards.select("card_key", *shown, "added_micros", "version")
         return last_per_key(cards, "contact_id", ["version"]).drop("version")
 
     def _shortest_lists(self, needles: DataFrame) -> DataFrame:

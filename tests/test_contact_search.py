@@ -7,8 +7,10 @@ from unittest import mock
 from pyspark.sql import functions as F
 
 from leadlake import WarehouseStore, model
+from leadlake.jobs.matching import match_unlinked_conversations
 from leadlake.session import local_rows
 from leadlake.sources import lookup
+from leadlake.summaries import contacts
 from leadlake.summaries.contacts import ContactIndex
 from tests.support import fill_store, table_frame, tuples
 
@@ -33,6 +35,18 @@ def test_a_short_text_fetches_no_contact_that_has_only_its_parts(store):
     assert find.call_args.args[0].count() == 1
 
 
+def test_matching_stages_only_the_matching_contacts_and_the_columns_it_shows(store, tmp_path):
+    people = [{"contact_id": f"c{n}", "full_name": f"Hapo {n} Posk"} for n in range(120)]
+    people.append({"contact_id": "own", "full_name": "Ysk Haposk", "city": "Traleton"})
+    fill_store(store, contacts=people, conversations=[{"contact_name": "Haposk"}])
+    with mock.patch.object(contacts, "stage", wraps=contacts.stage) as stage:
+        found = match_unlinked_conversations(store, str(tmp_path / "candidates"))
+    assert tuples(found, "matches", "contact_id") == [(1, "own")]
+    staged = [call.args[0] for call in stage.call_args_list]
+    assert [rows.count() for rows in staged if "full_name" in rows.columns] == [1, 1]
+    assert not any("city" in rows.columns for rows in staged)
+
+
 def test_contacts_that_share_a_card_number_stay_apart(spark, store):
     ids = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("id"))
     alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("one"), F.max("id").alias("other"))
