stream_reply_state: keep no hourly state for a lone outbound message

Symptom: Keeping reply state took 11,699 CPU seconds per GB of feed, 11,348 of them in Python.
Evidence: On 157,856 feed rows the hourly stage took 102 task seconds for 59,276 pandas state calls; 49,902 of those hours held one outbound time and had nothing to narrow.
Fix: Gather a batch's hours in bulk and pass lone outbound times straight to their conversation's state; crowded hours and hours with an inbound message keep their own. The conversation state gains a list, so a stream begun before this change needs a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1539 -> 789 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 7711 -> 2593 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1373 -> 757 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -19,9 +19,11 @@ from leadlake.summaries.keys import KeyIndex
 from leadlake.tasks import reply_times
 from leadlake.warehouse import WarehouseStore
 
+# A task gathers its hours in so many bundles, of which Python holds one at a time.
+BUNDLES_PER_TASK = 16
+
 _KEPT_FOR_GOOD = {
-    "outputStructType": f"conversation_id string, {reply_times.STATE_SCHEMA}",
-    "stateStructType": reply_times.STATE_SCHEMA,
+    "outputStructType": reply_times.REPORT_SCHEMA,
     "outputMode": "append",
     "timeoutConf": "NoTimeout",
 }
@@ -143,21 +145,38 @@ class ReplyState:
 
     @staticmethod
     def _changed_hours(feed: DataFrame) -> DataFrame:
-        """The few times that matter of each hour of a conversation that a batch touches."""
+        """The few times that matter of each hour of a conversation that a batch touches.
+
+        An hour's state costs a Python call, and a lone outbound time leaves it nothing to narrow.
+        Such times go straight on to their conversation, which remembers them instead.
+        """
         key, inbound, micros = "conversation_id", F.col("is_inbound"), F.col("micros")
         moments = message_moments(feed.where(F.isnotnull(key))).select(
             key, F.col("inbound").alias("is_inbound"), F.unix_micros("sent_utc").alias("micros")
         )
+        unsettled = moments.mapInPandas(reply_times.drop_settled, moments.schema).select(
+            key,
+            (micros - F.pmod(micros, reply_times.HOUR_MICROS)).alias("hour"),
+            F.when(inbound, micros).alias("inbound"),
+            F.when(~inbound, micros).alias("outbound"),
+        )
+        # In a stream, Spark's own aggregates would keep a state for every hour.
+        tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bundle = F.pmod(F.xxhash64(key, "hour"), tasks * BUNDLES_PER_TASK)
+        hours = unsettled.groupBy(bundle).applyInArrow(
+            reply_times.gather_hours, f"{key} string, hour bigint, {reply_times.HOUR_STATE}"
+        )
+        is_lone = (F.size("inbound") == 0) & (F.size("outbound") == 1)
+        lone = hours.where(is_lone).select(
+            key, "inbound", F.array().alias("outbound"), F.col("outbound").alias("lone")
+        )
         return (
-            moments.mapInPandas(reply_times.drop_settled, moments.schema)
-            .select(
-                key,
-                (micros - F.pmod(micros, reply_times.HOUR_MICROS)).alias("hour"),
-                F.array_compact(F.array(F.when(inbound, micros))).alias("inbound"),
-                F.array_compact(F.array(F.when(~inbound, micros))).alias("outbound"),
-            )
+            hours.where(~is_lone)
             .groupBy(key, "hour")
-            .applyInPandasWithState(reply_times.remember_hour, **_KEPT_FOR_GOOD)
+            .applyInPandasWithState(
+                reply_times.remember_hour, stateStructType=reply_times.HOUR_STATE, **_KEPT_FOR_GOOD
+            )
+            .unionByName(lone)
         )
 
     @staticmethod
@@ -165,7 +184,9 @@ class ReplyState:
         """The new row of every touched conversation that has had an inbound message."""
         key = "conversation_id"
         conversations = hours.groupBy(key).applyInPandasWithState(
-            reply_times.remember_conversation, **_KEPT_FOR_GOOD
+            reply_times.remember_conversation,
+            stateStructType=reply_times.CONVERSATION_STATE,
+            **_KEPT_FOR_GOOD,
         )
         first = F.array_min("inbound")
         extremes = {

@@ -6,15 +6,22 @@ including the first answer: a late inbound message can make any of those the ans
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
-STATE_SCHEMA = "inbound array<bigint>, outbound array<bigint>"
+HOUR_STATE = "inbound array<bigint>, outbound array<bigint>"
+# The lone times are outbound ones that no hour's state holds.
+CONVERSATION_STATE = f"{HOUR_STATE}, lone array<bigint>"
+REPORT_SCHEMA = f"conversation_id string, {CONVERSATION_STATE}"
 HOUR_MICROS = 3_600_000_000
 
+_REPORT_COLUMNS = pd.Index(["conversation_id", "inbound", "outbound", "lone"])
+
 
 def drop_settled(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Of rows ``conversation_id, is_inbound, micros``, keep those that can still matter."""
@@ -27,34 +34,60 @@ def drop_settled(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows[~is_open | is_first | ~kinds.duplicated(keep="last")]
 
 
+def gather_hours(rows: pa.Table) -> pa.Table:
+    """Per ``conversation_id`` and ``hour``, the distinct ``inbound`` and ``outbound`` times."""
+    keys, kinds = ["conversation_id", "hour"], ["inbound", "outbound"]
+    hours = rows.group_by(keys, use_threads=False).aggregate([(kind, "distinct") for kind in kinds])
+    return hours.rename_columns([name.removesuffix("_distinct") for name in hours.column_names])
+
+
 def remember_hour(
     key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Keep what matters of one hour of a conversation, which bounds the state of the busiest."""
-    yield _remember(key[0], batches, state, spacing=1)
+    inbound, outbound = _known_times(batches, state, "inbound", "outbound")
+    kept, reported = _narrow(inbound, outbound, spacing=1)
+    state.update((_ends(inbound), kept))
+    yield _report(key[0], inbound, reported)
 
 
 def remember_conversation(
     key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep one early outbound time per hour. An hour that gets a late message names its answer."""
-    yield _remember(key[0], batches, state, spacing=HOUR_MICROS)
-
-
-def _remember(
-    conversation_id: str, batches: Iterable[pd.DataFrame], state: GroupState, spacing: int
-) -> pd.DataFrame:
-    """Update the state, and report the first and last times in each direction, and the answer."""
-    known = [state.get] if state.exists else []
-    known += [row for batch in batches for row in zip(batch["inbound"], batch["outbound"])]
-    inbound, outbound = (
-        np.unique(np.concatenate([np.asarray(part, np.int64) for part in parts]))
-        for parts in zip(*known, strict=True)
-    )
-    inbound = np.union1d(inbound[:1], inbound[-1:])
-    answer = np.searchsorted(outbound, inbound[0], side="right") if len(inbound) else len(outbound)
-    openers = outbound[np.unique(outbound[:answer] // spacing, return_index=True)[1]]
-    reported = np.concatenate([outbound[:1], outbound[answer : answer + 1], outbound[-1:]])
-    state.update((inbound.tolist(), np.union1d(openers, reported).tolist()))
-    row = {"conversation_id": conversation_id, "inbound": inbound, "outbound": reported}
-    return pd.DataFrame([row])
+    """Keep one early outbound time per hour. An hour that gets a late message names its answer.
+
+    No hour can name a lone time, so all the early ones of those are kept.
+    """
+    inbound, outbound, lone = _known_times(batches, state, "inbound", "outbound", "lone")
+    kept, reported = _narrow(inbound, outbound, spacing=HOUR_MICROS)
+    kept_lone, reported_lone = _narrow(inbound, lone, spacing=1)
+    state.update((_ends(inbound), kept, kept_lone))
+    yield _report(key[0], inbound, reported + reported_lone)
+
+
+def _known_times(
+    batches: Iterable[pd.DataFrame], state: GroupState, *columns: str
+) -> list[list[int]]:
+    """For each of the state's ``columns``, its distinct old and new times in order."""
+    known = [set(times) for times in state.get] if state.exists else [set() for _ in columns]
+    for batch in batches:
+        for times, column in zip(known, columns, strict=True):
+            times.update(map(int, chain.from_iterable(batch[column])))
+    return [sorted(times) for times in known]
+
+
+def _narrow(inbound: list[int], outbound: list[int], spacing: int) -> tuple[list[int], list[int]]:
+    """The outbound times to keep, and those to report: the first, the last and the answer."""
+    answer = bisect_right(outbound, inbound[0]) if inbound else len(outbound)
+    openers = {time // spacing: time for time in reversed(outbound[:answer])}
+    reported = _ends(outbound) + outbound[answer : answer + 1]
+    return sorted({*openers.values(), *reported}), reported
+
+
+def _ends(times: list[int]) -> list[int]:
+    return sorted({*times[:1], *times[-1:]})
+
+
+def _report(conversation_id: str, inbound: list[int], outbound: list[int]) -> pd.DataFrame:
+    row = (conversation_id, _ends(inbound), outbound, [])
+    return pd.DataFrame([row], columns=_REPORT_COLUMNS, dtype=object)

@@ -182,6 +182,41 @@ def test_a_batch_touches_only_the_state_of_its_own_conversations(spark, tmp_path
     assert [(store.numRowsTotal, store.numRowsUpdated) for store in stores] == [(90, 2)] * 2
 
 
+def test_only_hours_with_something_to_narrow_get_a_state(spark, tmp_path):
+    def sent(conversation: str, minutes: range) -> list[dict]:
+        row = {"conversation_id": conversation, "direction": "outbound"}
+        return [row | {"date_added_utc": ago(minutes=n)} for n in minutes]
+
+    chunk = sent("daily", range(0, 14_400, 1_440)) + sent("automated", range(20))
+    source = land(tmp_path / "feed", "message_feed", chunk, chunk)
+    replies = messages.ReplyState(spark, str(tmp_path / "replies"))
+    queries = replies.start(stream_landed(spark, source, model.FEED_SCHEMA))
+    await_all(*queries)
+    assert [query.lastProgress.stateOperators[0].numRowsTotal for query in queries] == [1, 2]
+    assert [query.lastProgress.numInputRows for query in queries] == [2 * len(chunk), 11]
+
+
+def test_lone_and_crowded_times_of_one_hour_give_the_first_answer_among_odd_rows(spark, tmp_path):
+    rng, arrived = random.Random(0), []
+    replies = messages.ReplyState(spark, str(tmp_path / "replies"))
+    for directions in (["outbound"], ["Outbound", None], ["outbound", "inbound"], ["INBOUND", ""]):
+        chunk = [
+            {
+                "conversation_id": rng.choice([None, "", *map(str, range(150))]),
+                "direction": rng.choice(directions),
+                "date_added_utc": rng.choice([None, *(ago(minutes=5 * n) for n in range(30))]),
+            }
+            for _ in range(400)
+        ]
+        source = land(tmp_path / "feed", "message_feed", chunk, chunk[:50], [])
+        await_all(*replies.start(stream_landed(spark, source, model.FEED_SCHEMA)))
+        arrived += [row for row in chunk if row["conversation_id"] is not None]
+    write_rows(tmp_path / "message_feed.parquet", model.FEED_SCHEMA, arrived)
+    assert_same_rows(
+        rows_of(replies.state.read()), run_sql(tmp_path, plain_sql("stream_reply_state"))
+    )
+
+
 def test_an_automated_line_is_reduced_before_the_shuffle():
     line = pd.DataFrame({"conversation_id": "hot", "micros": range(10_000)})
     (kept,) = reply_times.drop_settled([line.assign(is_inbound=line["micros"] % 3 == 2)])
