@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from leadlake.session import stage
-from leadlake.sources.tables import StoredTable
+from leadlake.session import Staged, stage
+from leadlake.sources.tables import BATCH, StoredTable
 from leadlake.tasks import key_ranges, row_groups
 
 # The session setting for the rows of a row group, and its default.
@@ -27,10 +28,10 @@ GROUPS_PER_FILE = 500
 SLICES_PER_TASK = 10_000
 
 
-def _layout(rows: DataFrame) -> tuple[int, int]:
-    """The rows per row group, and the number of files, for a batch of these rows."""
-    per_group = int(rows.sparkSession.conf.get(ROWS_PER_GROUP_SETTING, str(ROWS_PER_GROUP)))
-    return per_group, max(1, math.ceil(rows.count() / (per_group * GROUPS_PER_FILE)))
+def _layout(spark: SparkSession, size: int) -> tuple[int, int]:
+    """The rows per row group, and the number of files, for a batch of this size."""
+    per_group = int(spark.conf.get(ROWS_PER_GROUP_SETTING, str(ROWS_PER_GROUP)))
+    return per_group, max(1, math.ceil(size / (per_group * GROUPS_PER_FILE)))
 
 
 class LookupTable(StoredTable):
@@ -70,7 +71,7 @@ class LookupTable(StoredTable):
         return super()._scan(paths, recursiveFileLookup=True)
 
     def _save(self, rows: DataFrame, batch: str) -> None:
-        per_group, slots = _layout(rows)
+        per_group, slots = _layout(self.spark, rows.count())
         (
             rows.withColumn("slot", self._slot(slots))
             .repartitionById(slots, "slot")
@@ -83,27 +84,35 @@ class LookupTable(StoredTable):
 
 
 class PrefixTable(StoredTable):
-    """A stored table of a short text key and a number, neither null, searched by key prefixes.
+    """A stored table of a short text key and some numbers, none null, searched by key prefixes.
 
     Keys that begin alike lie next to each other. A very common key is spread over several files.
     """
 
+    def replace(self, rows: DataFrame, n_rows: int | None = None, **notes: Any) -> Staged:
+        """Given an estimate of ``n_rows``, the rows are not computed once more to be counted."""
+        version, batch = self.current(), self._new_batch(BATCH)
+        self._save(rows.select(*self.schema.names), batch, n_rows)
+        self.publish(version, [batch], notes)
+        return Staged(self.read_batches([batch]))
+
     def locate(self, prefixes: DataFrame) -> DataFrame:
-        """For each distinct ``prefix``, its rows in each ``file``: from ``start`` up to ``stop``.
+        """Each row with the span of its ``prefix`` in each ``file``: from ``start`` up to ``stop``.
 
         Only the row groups at both ends are read, so counting a common prefix is cheap.
         """
         address, batches = self._folder.address(), self.current().batches
         find = partial(key_ranges.locate, address=address, folders=batches)
-        spans = "prefix string, file string, start bigint, stop bigint"
-        return prefixes.select("prefix").orderBy("prefix").mapInArrow(find, spans)
+        spans = f"{prefixes.schema.toDDL()}, file string, start bigint, stop bigint"
+        return prefixes.orderBy("prefix").mapInArrow(find, spans)
 
     def values(self, spans: DataFrame, rows_per_slice: int) -> DataFrame:
         """The numbers in located ``spans``, each with the other columns of its span.
 
         Long spans are cut into slices, and neighbouring slices are read by the same task.
         """
-        start, stop, value = F.col("start"), F.col("stop"), self.schema[1]
+        start, stop, numbers = F.col("start"), F.col("stop"), self.schema[1:]
+        lists = [StructField(number.name, ArrayType(number.dataType)) for number in numbers]
         others = spans.drop("file", "start", "stop")
         starts = F.explode(F.sequence(start, stop - 1, F.lit(rows_per_slice).cast("long")))
         slices = stage(
@@ -112,16 +121,18 @@ class PrefixTable(StoredTable):
             )
         )
         tasks = max(1, math.ceil(slices.count / SLICES_PER_TASK))
-        read = partial(key_ranges.read_values, address=self._folder.address())
+        read = partial(key_ranges.read_values, address=self._folder.address(), names=numbers.names)
         return (
             slices.rows.repartitionByRange(tasks, "file", "start")
             .sortWithinPartitions("file", "start")
-            .mapInArrow(read, StructType([*others.schema]).add("values", ArrayType(value.dataType)))
-            .select(*others.columns, F.explode("values").alias(value.name))
+            .mapInArrow(read, StructType([*others.schema, *lists]))
+            .select(*others.columns, F.inline(F.arrays_zip(*numbers.names)))
         )
 
-    def _save(self, rows: DataFrame, batch: str) -> None:
-        per_group, files = _layout(rows)
+    def _save(self, rows: DataFrame, batch: str, n_rows: int | None = None) -> None:
+        # One task sorts each file, so files are sized by their numbers rather than their rows.
+        n_numbers = Staged(rows, n_rows).count * len(self.schema[1:])
+        per_group, files = _layout(self.spark, n_numbers)
         (
             rows.repartitionByRange(files, *self.schema.names)
             .sortWithinPartitions(*self.schema.names)

@@ -1,9 +1,10 @@
 """Finding contacts by fragments of their name, email or phone, without reading the others.
 
-A contact is listed under every suffix of its values, cut to sixteen characters, and the suffixes
-are stored in order. All contacts that hold a text of up to that length thus lie in one run, however
-short the text is. A longer text, or one with wildcards, takes the run of its rarest part. A search
-fetches just those contacts, and checks them exactly.
+A contact is listed under every second suffix of its values, cut to sixteen characters, with the
+character that leads up to it. The suffixes are stored in order. All contacts that hold a text of up
+to that length thus lie in two runs: that of the text, and that of the text without its first
+character, where that character must be the lead. A longer text, or one with wildcards, takes the
+runs of its rarest part. A search fetches just those contacts, and checks them exactly.
 
 A changed contact gets a newer card, and is added to the lists of its new values. It stays on those
 that it has left, since the exact check turns it away there. So upkeep costs what the changes do,
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from leadlake import model
 from leadlake.functions.crm import SEARCHED_COLUMNS
+from leadlake.functions.rates import total
 from leadlake.functions.text import strip
 from leadlake.operators.joins import join_hot_keys
 from leadlake.operators.merge import last_per_key
@@ -62,16 +64,41 @@ def _values(card: Column) -> Column:
     return F.array_compact(F.array(*(F.lower(card[name]) for name in SEARCHED_COLUMNS)))
 
 
+def _may_be_skipped(suffix: Column) -> Column:
+    """Whether a suffix begins with printable ASCII. All others are always listed.
+
+    That bounds how many texts share a run; in a script of thousands of characters too many would.
+    """
+    return F.ascii(suffix).between(ord(" "), ord("~"))
+
+
 def _postings(contacts: DataFrame, n_contacts: int, values: Column) -> DataFrame:
-    """The rows that list each contact under the suffixes of its ``values``."""
+    """The rows that list each contact under the suffixes of its ``values``.
+
+    They are counted from the end, so a skipped suffix is always followed by a listed one.
+    """
     tasks = max(1, math.ceil(n_contacts / CONTACTS_PER_TASK))
     value, start = F.col("value"), F.col("start")
+    suffix = F.substring(value, start, SUFFIX_LENGTH)
+    lead = F.when(start > 1, F.ascii(F.substring(value, start - 1, 1))).otherwise(0)
     return (
         contacts.select(_card_no(), F.explode(values).alias("value"))
         .withColumn("value", F.concat(value, F.lit(PADDING)))
         .repartition(tasks, "card_no")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(value))))
-        .select(F.substring(value, start, SUFFIX_LENGTH).alias("suffix"), "card_no")
+        .select("*", F.posexplode(F.sequence(F.length(value), F.lit(1))).alias("from_end", "start"))
+        .where((F.col("from_end") % 2 == 0) | ~_may_be_skipped(suffix))
+        .select(suffix.alias("suffix"), "card_no", lead.alias("lead"))
+    )
+
+
+def _lookups(anchors: DataFrame) -> DataFrame:
+    """Each ``prefix`` under which an ``anchor`` may be listed, and the lead it needs there."""
+    anchor = F.col("anchor")
+    shifts = F.explode(F.when(_may_be_skipped(anchor), F.lit([0, 1])).otherwise(F.lit([0])))
+    return anchors.withColumn("skipped", shifts).select(
+        anchor,
+        F.substr(anchor, F.col("skipped") + 1).alias("prefix"),
+        F.when(F.col("skipped") == 1, F.ascii(anchor)).alias("needed_lead"),
     )
 
 
@@ -104,11 +131,12 @@ class ContactIndex(Summary):
     """The posting lists, and a card for each contact with what searches show."""
 
     def __init__(self, store: WarehouseStore):
-        spark, path = store.spark, f"{store.path}/summaries/contact_suffixes"
+        spark, path = store.spark, f"{store.path}/summaries/contact_search"
         texts = "".join(f"{name} string, " for name in ("card_key", *CARD))
         cards = LookupTable(spark, f"{path}/cards", texts + "added_micros bigint, version bigint")
         super().__init__(store.table(model.CONTACTS), cards)
-        self.postings = PrefixTable(spark, f"{path}/postings", "suffix string, card_no int")
+        listed = "suffix string, card_no int, lead int"
+        self.postings = PrefixTable(spark, f"{path}/postings", listed)
 
     def search(self, texts: DataFrame, limit: int = 10) -> DataFrame:
         """For each row's ``search_text``: its number of ``matches``, and the newest by ``row_no``.
@@ -141,7 +169,11 @@ class ContactIndex(Summary):
 
         Common names together match most contacts, so no other column is carried along.
         """
-        named = self.postings.values(self._shortest_lists(needles), CONTACTS_PER_SLICE)
+        named = (
+            self.postings.values(self._shortest_lists(needles), CONTACTS_PER_SLICE)
+            .where(F.isnull("needed_lead") | (F.col("needed_lead") == F.col("lead")))
+            .select("needle", "card_no")
+        )
         pairs = stage(named.distinct().select("needle", _card_key(F.col("card_no"))))
         cards = stage(self._current_cards(pairs.rows, shown))
 
@@ -170,22 +202,26 @@ class ContactIndex(Summary):
 
         If nobody has one of the anchors, it is the rarest and leads nowhere.
         """
-        anchors = F.explode(_anchors(F.col("needle"))).alias("prefix")
+        anchors = F.explode(_anchors(F.col("needle"))).alias("anchor")
         options = stage(needles.select("needle", anchors)).rows
-        spans = stage(self.postings.locate(options.select("prefix").distinct())).rows
+        lookups = _lookups(options.select("anchor").distinct())
+        spans = stage(self.postings.locate(lookups).drop("prefix")).rows
         length = F.col("stop") - F.col("start")
-        costs = stage(spans.groupBy("prefix").agg(F.sum(length).alias("cost")))
+        costs = stage(spans.groupBy("anchor").agg(F.sum(length).alias("cost")))
         rarest = (
-            join_hot_keys(options, costs, "prefix", ["needle"], "left")
+            join_hot_keys(options, costs, "anchor", ["needle"], "left")
             .groupBy("needle")
-            .agg(F.min(F.struct("cost", "prefix"))["prefix"].alias("prefix"))
+            .agg(F.min(F.struct("cost", "anchor"))["anchor"].alias("anchor"))
         )
-        return rarest.join(spans, "prefix").drop("prefix")
+        return rarest.join(spans, "anchor").drop("anchor")
 
     def _rebuild(self, source: PartitionedTable, covers: int) -> None:
         contacts = source.read().select("contact_id", _card())
-        current = contacts.count()
-        self.postings.replace(_postings(contacts, current, _values(F.col("card"))), built=covers)
+        values = _values(F.col("card"))
+        # There is about one posting for every two bytes, whichever the script.
+        size = F.octet_length(F.array_join(values, "")) + 2 * F.size(values)
+        current, n_bytes = contacts.agg(F.count("*"), total(size)).first()
+        self.postings.replace(_postings(contacts, current, values), n_bytes // 2, built=covers)
         cards = _stored_cards(contacts, covers)
         self.stored.replace(cards, covers=covers, built=covers, current=current, outdated=0)
 

@@ -16,12 +16,14 @@ from pyarrow.fs import FileSelector, FileSystem
 KEPT_READS = 16
 # A byte that no UTF-8 text holds. Behind a prefix, it sorts after all texts that begin so.
 BEYOND = b"\xff"
+# The values of so many spans are held at a time.
+SPANS_PER_BATCH = 1_000
 
-SPANS = pa.schema({"prefix": "string", "file": "string", "start": "int64", "stop": "int64"})
+SPAN = pa.schema({"file": "string", "start": "int64", "stop": "int64"})
 
 
 class _SortedFiles:
-    """The files under one address, each holding sorted keys and a value for each."""
+    """The files under one address, each holding sorted keys and some values for each."""
 
     def __init__(self, address: str):
         self.store, self.root = FileSystem.from_uri(address)
@@ -45,10 +47,10 @@ class _SortedFiles:
         within = bisect_left(self.column(name, group, 0), key) if group < len(last_keys) else 0
         return starts[group] + within
 
-    def values(self, name: str, start: int, stop: int) -> np.ndarray:
+    def values(self, name: str, start: int, stop: int, column: int) -> np.ndarray:
         _, starts = self.groups(name)
         parts = [
-            self.column(name, group, 1)[max(start - starts[group], 0) : stop - starts[group]]
+            self.column(name, group, column)[max(start - starts[group], 0) : stop - starts[group]]
             for group in range(bisect_right(starts, start) - 1, bisect_left(starts, stop))
         ]
         return np.concatenate(parts)
@@ -73,26 +75,32 @@ class _SortedFiles:
 def locate(
     requests: Iterable[pa.RecordBatch], address: str, folders: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """For each ``prefix``, the rows from ``start`` up to ``stop`` whose keys begin with it."""
+    """Each request with the rows from ``start`` up to ``stop`` that begin with its ``prefix``."""
     files = _SortedFiles(address)
     listings = [files.names(folder) for folder in folders]
     for batch in requests:
-        prefixes, spans = batch["prefix"].to_pylist(), []
+        rows, spans = batch.to_pylist(), []
         for names in listings:
-            for prefix in prefixes:
-                bounds = prefix.encode(), prefix.encode() + BEYOND
+            for row in rows:
+                bounds = row["prefix"].encode(), row["prefix"].encode() + BEYOND
                 first, last = (bisect_left(names, key, key=files.last_key) for key in bounds)
                 for name in names[first : last + 1]:
                     start, stop = (files.rows_before(name, key) for key in bounds)
                     if start < stop:
-                        spans.append({"prefix": prefix, "file": name, "start": start, "stop": stop})
-        yield pa.RecordBatch.from_pylist(spans, SPANS)
+                        spans.append(row | {"file": name, "start": start, "stop": stop})
+        yield pa.RecordBatch.from_pylist(spans, pa.schema([*batch.schema, *SPAN]))
 
 
-def read_values(spans: Iterable[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
-    """Each row with the ``values`` of its span in place of ``file``, ``start`` and ``stop``."""
-    files, place = _SortedFiles(address), SPANS.names[1:]
+def read_values(
+    spans: Iterable[pa.RecordBatch], address: str, names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Each row with a list per value column, in place of ``file``, ``start`` and ``stop``."""
+    files = _SortedFiles(address)
     for batch in spans:
-        if batch.num_rows:
-            values = map(files.values, *(batch[name].to_pylist() for name in place))
-            yield batch.drop_columns(place).append_column("values", pa.array(list(values)))
+        for offset in range(0, batch.num_rows, SPANS_PER_BATCH):
+            part = batch.slice(offset, SPANS_PER_BATCH)
+            places = list(zip(*(part[name].to_pylist() for name in SPAN.names), strict=True))
+            for column, name in enumerate(names, 1):
+                values = [files.values(*place, column) for place in places]
+                part = part.append_column(name, pa.array(values))
+            yield part.drop_columns(SPAN.names)

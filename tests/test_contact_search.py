@@ -47,6 +47,44 @@ def test_matching_stages_only_the_matching_contacts_and_the_columns_it_shows(sto
     assert not any("city" in rows.columns for rows in staged)
 
 
+def test_half_of_the_suffixes_find_every_part_of_a_value_and_nothing_else(store):
+    names = ["abcdefgh", "xbcdefg", "aab", "ab", "z\xf6\xeb li", "\u738b\u82b3", "a\x03b\tc"]
+    names += ["q", "", "velmar.quorra@example.test", "ysk.quorra@example.test"]
+    index = indexed(store, [{"contact_id": f"c{it}", "full_name": it} for it in names])
+    listed = index.postings.read().where(F.col("card_no") == F.hash(F.lit("cabcdefgh")))
+    assert [len(suffix) for (suffix,) in tuples(listed, "suffix")] == [1, 9, 7, 5, 3]
+
+    parts = {it[a : b + 1].strip() for it in names for b in range(len(it)) for a in range(b + 1)}
+    asked = local_rows(store.spark, [(part,) for part in parts], "search_text string")
+    with mock.patch.object(index, "_current_cards", wraps=index._current_cards) as fetch:
+        found = tuples(index.search(asked, len(names)), "search_text", "full_name")
+    assert found == sorted((part, it) for part in parts for it in names if part in it)
+    fetched = fetch.call_args.args[0].where(F.length("needle") <= contacts.SUFFIX_LENGTH)
+    short = [part for part in parts if len(part) <= contacts.SUFFIX_LENGTH]
+    assert fetched.count() == sum(part in it + contacts.PADDING for part in short for it in names)
+
+
+def test_a_rebuild_does_not_list_the_suffixes_just_to_count_them(spark, store):
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as count:
+        indexed(store, [{"full_name": "Ann Velmar"}])
+    assert not any("suffix" in call.args[0].columns for call in count.call_args_list)
+
+
+def test_matching_counts_a_repeated_contact_once_and_passes_over_nulls(store, tmp_path):
+    ann = {"contact_id": "ann", "full_name": "Ann Velmar"}
+    people = [ann, ann, ann | {"contact_id": None}, {"contact_id": "blank", "email": ""}, {}]
+    threads = [
+        {"conversation_id": "linked", "contact_id": "ann", "contact_name": "Ann"},
+        {"conversation_id": "lost", "contact_id": "gone", "contact_name": "nn V"},
+        {"conversation_id": "unknown", "contact_name": " ", "contact_phone": "5"},
+    ]
+    fill_store(store, contacts=people, conversations=threads)
+    found = match_unlinked_conversations(store, str(tmp_path / "candidates"))
+    expected = [("lost", 1, "ann"), ("unknown", 0, None)]
+    assert tuples(found, "conversation_id", "matches", "contact_id") == expected
+
+
 def test_contacts_that_share_a_card_number_stay_apart(spark, store):
     ids = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("id"))
     alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("one"), F.max("id").alias("other"))
