@@ -52,7 +52,7 @@ def warehouse_health(warehouse: Warehouse, views_only: bool = False) -> DataFram
         return name, "view" if name in views.VIEWS else "table", count, extracted_at
 
     with temporary_stages(warehouse.spark):
-        state = _sharing_threads(warehouse)
+        state = _sharing_journeys(_sharing_threads(warehouse))
         return local_rows(state.spark, _try_all(state.spark, measure, objects), HEALTH_SCHEMA)
 
 
@@ -119,7 +119,7 @@ def smoke_check_views(warehouse: Warehouse) -> DataFrame:
         return [(name, *row, view.count) for row in found]
 
     with temporary_stages(warehouse.spark):
-        state = _sharing_threads(warehouse)
+        state = _sharing_journeys(_sharing_threads(warehouse))
         found = _try_all(warehouse.spark, show, samples)
     return local_rows(warehouse.spark, [row for rows in found for row in rows], SAMPLE_SCHEMA)
 
@@ -133,6 +133,15 @@ def _sharing_threads(warehouse: Warehouse) -> Warehouse:
         return warehouse
 
 
+def _sharing_journeys(warehouse: Warehouse) -> Warehouse:
+    """Likewise for the contacts' facts, of which a view may need only those that can be read."""
+    try:
+        return views.sharing_journeys(warehouse)
+    except Exception:
+        log.exception("the contacts cannot be joined to their facts")
+        return warehouse
+
+
 def _try_all(
     spark: SparkSession, check: Callable[[str], Result], names: Collection[str]
 ) -> list[Result]:

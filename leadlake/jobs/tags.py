@@ -32,7 +32,8 @@ class TagBridge(Summary):
 
     def _rebuild(self, source: PartitionedTable, covers: int) -> None:
         written = self.stored.replace(facts.by_tag(source.read()), covers=covers)
-        log.info("%s: %d rows", model.CONTACT_TAGS.name, written.count)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows", model.CONTACT_TAGS.name, written.count)
 
     def _fold(self, added: DataFrame, source: PartitionedTable, covers: int) -> None:
         self.stored.append(facts.by_tag(added), covers=covers)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake import model
+from leadlake import model, session
 from leadlake.functions import crm, times
 from leadlake.functions.rates import money_total, percent, total
 from leadlake.operators.replies import message_moments, reply_times
@@ -17,6 +18,8 @@ from leadlake.warehouse import Warehouse
 
 # For each funnel stage, the numbers of days within which a cohort is measured.
 COHORT_WINDOWS = {"engaged": (7, 30, 90), "booked": (14, 30, 90), "opp": (30, 90), "won": (30, 90)}
+# What the views over journeys use of the contact itself.
+JOURNEY_COLUMNS = ("date_added_utc", "lead_source", "tag_list")
 
 
 def daily_lead_funnel(warehouse: Warehouse) -> DataFrame:
@@ -201,9 +204,11 @@ def message_heatmap(warehouse: Warehouse) -> DataFrame:
 
 def tag_engagement(warehouse: Warehouse) -> DataFrame:
     """Replies, deals and wins per tag. A contact's whole value counts for each of its tags."""
-    contacts = warehouse.contacts.join(facts.replies(warehouse), "contact_id", "left").join(
-        facts.deals(warehouse.opportunities), "contact_id", "left"
-    )
+    contacts = warehouse.journeys
+    if contacts is None:
+        contacts = warehouse.contacts.join(facts.replies(warehouse), "contact_id", "left").join(
+            facts.deals(warehouse.opportunities), "contact_id", "left"
+        )
     tags = (
         facts.by_tag(contacts)
         .groupBy("tag_slug")
@@ -278,7 +283,17 @@ def timed_messages(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def sharing_journeys(warehouse: Warehouse) -> Warehouse:
+    """The same state with the contacts joined to their facts once, for a run of all views."""
+    state = copy.copy(warehouse)
+    unused = (name for name in model.CONTACTS.columns if name not in JOURNEY_COLUMNS)
+    state.journeys = session.stage(_journeys(warehouse).drop(*unused)).rows
+    return state
+
+
 def _journeys(warehouse: Warehouse) -> DataFrame:
+    if warehouse.journeys is not None:
+        return warehouse.journeys
     return (
         warehouse.contacts.join(facts.replies(warehouse), "contact_id", "left")
         .join(facts.bookings(warehouse.appointments), "contact_id", "left")

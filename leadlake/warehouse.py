@@ -68,8 +68,9 @@ class Warehouse:
 
     Each table is opened once, on first use, so later writes to the store do not show through.
     Whoever has worked out something that reports would otherwise compute can set it here:
-    ``threads``, the messages added up per conversation; the ``heatmap``; and ``contacts_like``,
-    which gives the contacts that match a search text.
+    ``threads``, the messages added up per conversation; ``journeys``, the contacts with their
+    replies, bookings and deals; the ``heatmap``; and ``contacts_like``, which gives the contacts
+    that match a search text.
     """
 
     def __init__(
@@ -82,6 +83,7 @@ class Warehouse:
         self.spark = spark
         self.as_of = as_utc(as_of)
         self.threads: DataFrame | None = None
+        self.journeys: DataFrame | None = None
         self.heatmap: DataFrame | None = None
         self.contacts_like: Callable[[str], DataFrame] | None = None
         self._open_table = open_table
@@ -119,6 +121,7 @@ class Warehouse:
         """The same state with only some ``rows`` of one table, for a view of just those."""
         part = copy.copy(self)
         part._narrowed = self._narrowed | {table.name: rows}
+        part.journeys = None
         if table is model.MESSAGES:
             part.threads = part.heatmap = None
         elif table is model.CONTACTS:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +14,18 @@ from pyspark.sql import functions as F
 
 from leadlake import WarehouseStore, model
 from leadlake.errors import AuditError, JobError, StepError
-from leadlake.jobs import health, load, refresh, screening
+from leadlake.jobs import health, load, refresh, screening, tags
+from leadlake.plans import views
+from leadlake.session import Staged
 from leadlake.sources.exports import ExportFolder
 from leadlake.sources.manifests import ENTRY_SCHEMA
 from leadlake.sources.partitioned import PartitionedTable
 from leadlake.sources.tables import StoredTable, VersionedFolder
 from tests.support import (
+    NOW,
     PULLS,
+    ago,
+    assert_same_rows,
     at,
     complete,
     contents_of,
@@ -27,10 +35,12 @@ from tests.support import (
     frame,
     page,
     pages_of,
+    rows_of,
     shard,
     stopping_at,
     table_frame,
     tuples,
+    warehouse_of,
 )
 
 
@@ -241,6 +251,48 @@ def test_a_dry_run_plans_and_writes_nothing(loaded):
     assert contents_of(loaded.path) == before
 
 
+def test_a_refresh_joins_the_contacts_to_their_facts_once_for_four_views(store, monkeypatch):
+    fill_store(store, messages=[{"direction": "inbound", "date_added_utc": NOW}])
+    reads_tables = {}
+
+    def noting_tables(name, view, state):
+        rows = view(state)
+        reads_tables[name] = any("/crm_" in file for file in rows.inputFiles())
+        return rows
+
+    for name, view in views.VIEWS.items():
+        monkeypatch.setitem(views.VIEWS, name, partial(noting_tables, name, view))
+    run_refresh(store, 0)
+    sharing = ("daily_lead_funnel", "funnel_cohorts", "lead_source_roi", "tag_engagement")
+    assert reads_tables == {name: name not in sharing for name in views.VIEWS}
+
+
+def test_shared_journeys_change_no_view_despite_null_and_repeated_keys(spark):
+    lead = {"contact_id": "c", "date_added_utc": ago(days=9), "lead_source": "", "tag_list": "A|b"}
+    keys = [{"contact_id": key, "date_added_utc": NOW} for key in ("c", "c", None, "gone")]
+    won = {"opp_status": "Won", "monetary_value": Decimal("1.25"), "date_closed_utc": NOW}
+    alone = warehouse_of(
+        spark,
+        contacts=[lead, lead, lead | {"contact_id": None}, {"tag_list": "a"}, {}],
+        conversations=[key | {"conversation_id": "v"} for key in keys],
+        messages=[key | {"conversation_id": "v", "direction": "inbound"} for key in keys],
+        opportunities=[key | won for key in keys],
+        appointments=keys,
+    )
+    shared = views.sharing_journeys(alone)
+    for name in ("daily_lead_funnel", "funnel_cohorts", "lead_source_roi", "tag_engagement"):
+        assert_same_rows(rows_of(views.VIEWS[name](shared)), rows_of(views.VIEWS[name](alone)))
+    assert views.lead_source_roi(shared.narrowed(model.CONTACTS, alone.contacts.limit(0))).isEmpty()
+
+
+@pytest.mark.parametrize(("level", "counts"), [("WARNING", 0), ("INFO", 1)])
+def test_the_tag_bridge_is_counted_only_for_a_log_that_shows_it(loaded, caplog, level, counts):
+    caplog.set_level(level, tags.log.name)
+    with mock.patch.object(Staged, "count", mock.PropertyMock(return_value=2)) as count:
+        tags.TagBridge(loaded).refresh()
+    assert count.call_count == counts
+
+
 def test_the_health_check_tries_everything_and_names_all_failures(store):
     for table in model.CORE_TABLES:
         if table is not model.APPOINTMENTS:
